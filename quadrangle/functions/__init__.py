@@ -1 +1,5 @@
-"""Column expressions shared by the jobs. All are built from Spark's own functions."""
+"""Expressions shared by the jobs, all built from Spark's own functions.
+
+A name that ends in ``_sql`` gives SQL text instead of a column. These serve view definitions and
+the wide expressions that are generated from table specs.
+"""

@@ -12,28 +12,36 @@ SUGGESTION = "q3"
 
 _STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+"?)'
 _TAG = "s"
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "corrupt",
+}
 
 
 def parse_answers(text: Column | str) -> Column:
     """A value to pass to ``answer_to``; null unless the text is exactly one valid JSON object.
 
-    ``from_json`` alone is too lenient in two ways. It turns numbers and nested values into text,
-    so every real string is first tagged with a letter that no other JSON value starts with. It
-    also ignores whatever follows the first value, so the text is parsed as the head of an array
-    whose only other element must be the text's own digest, which the text cannot contain.
+    ``from_json`` alone is too lenient in three ways:
+
+    * It turns numbers and nested values into text. So every real string is first tagged with a
+      letter that no other JSON value starts with.
+    * It ignores whatever follows the first value. So the text is parsed as the head of an array
+      whose only other element must be the text's own digest, which the text cannot contain.
+    * It carries on after some errors. So its column for corrupt records must stay null.
     """
     tagged = F.regexp_replace(text, _STRING_TOKEN, f'"{_TAG}$1')
     digest = F.md5(text)
-    wrapped = F.concat(F.lit("["), tagged, F.lit(',{"digest":"'), digest, F.lit('"}]'))
+    wrapped = F.concat(F.lit('{"items":['), tagged, F.lit(',{"digest":"'), digest, F.lit('"}]}'))
     fields = ", ".join(f"{_TAG}{question}: string" for question in QUESTIONS)
-    parsed = F.from_json(wrapped, f"array<struct<{fields}, digest: string>>", _STRICT)
+    parsed = F.from_json(wrapped, f"items array<struct<{fields}, digest: string>>, corrupt string", _STRICT)
 
-    def head_if_whole(values: Column) -> Column:
-        is_whole = (F.size(values) == 2) & (F.get(values, 1)["digest"] == digest)
-        return F.when(is_whole, F.get(values, 0))
+    def head_if_whole(document: Column) -> Column:
+        items = document["items"]
+        is_whole = document["corrupt"].isNull() & (F.size(items) == 2) & (F.get(items, 1)["digest"] == digest)
+        return F.when(is_whole, F.get(items, 0))
 
-    # Binding the parsed array to a lambda variable parses the text once for its three uses.
+    # Binding the document to a lambda variable parses the text once for all its uses.
     return F.get(F.transform(F.array(parsed), head_if_whole), 0)
 
 

@@ -3,13 +3,13 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from quadrangle.functions.text import email_address, folded
+from quadrangle.functions.text import email_address, folded_sql, sql_strings
 from quadrangle.functions.times import day_of, minutes_between
 from quadrangle.model.tables import HIGHEST_RATING, LOWEST_RATING
 
 
 def has_status(*statuses: str) -> Column:
-    return folded("ticket_status").isin([status.lower() for status in statuses])
+    return F.expr(f"{folded_sql('ticket_status')} IN ({sql_strings(*statuses).lower()})")
 
 
 def is_attended() -> Column:

@@ -1,28 +1,26 @@
-"""Reading the name and value pairs in the ``cells`` column of an intake line.
+"""Reading the name and value pairs in the ``cells`` column of an intake line, as SQL text.
 
-Names match in any case, untrimmed. The first cell of a name gives the value.
+Names match in any case, untrimmed. The first cell of a name gives the value. ``names`` is
+``CELL_NAMES_SQL``, or a column that holds its result.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from quadrangle.functions.text import sql_strings
 
+CELL_NAMES_SQL = "coalesce(transform(cells, cell -> lower(cell.name)), array())"
+"""The lower-cased names in cell order. A null list is empty; a null cell has a null name."""
 
-def cell_names() -> Column:
-    """The lower-cased names in cell order. A null list is empty; a null cell has a null name."""
-    return F.coalesce(F.transform("cells", lambda cell: F.lower(cell["name"])), F.array())
 
+def has_cell_sql(names: str, column: str) -> str:
+    return f"array_position({names}, '{column}') > 0"
 
-def has_cell(names: Column, column: str) -> Column:
-    return F.array_position(names, column) > 0
 
-
-def cell_text(names: Column, column: str) -> Column:
+def cell_text_sql(names: str, column: str) -> str:
     """The text supplied for a column; null if it is omitted or explicitly null."""
-    return F.get("cells", (F.array_position(names, column) - 1).cast("int"))["value"]
+    return f"get(cells, int(array_position({names}, '{column}')) - 1).value"
 
 
-def has_stray_cell(names: Column, columns: Sequence[str]) -> Column:
+def has_stray_cell_sql(names: str, columns: Iterable[str]) -> str:
     """Whether any name is null, repeated or not among ``columns``."""
-    return F.size(F.array_intersect(names, F.lit(list(columns)))) < F.size(names)
+    return f"size(array_intersect({names}, array({sql_strings(*columns)}))) < size({names})"

@@ -1,12 +1,9 @@
-"""Strict conversion of text to column types.
+"""Strict conversion of offered values to column types, as SQL text.
 
 Spark's casts accept much that an insert must refuse, such as ``1e2`` for a price or ``2025-9``
 for a date. Text is therefore matched against the notation of its type before it is cast.
 """
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 _DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _TIME = r"([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\.[0-9]{1,6})?"
 
@@ -20,7 +17,7 @@ NOTATIONS = {
 }
 
 
-def from_text(text: Column, sql_type: str) -> Column:
+def from_text_sql(text: str, sql_type: str) -> str:
     """The typed value, or null if the text is null, malformed, no real date or too large.
 
     Decimals are rounded half away from zero to the scale of the type.
@@ -28,5 +25,13 @@ def from_text(text: Column, sql_type: str) -> Column:
     if sql_type == "string":
         return text
     notation = NOTATIONS[sql_type.partition("(")[0]]
-    trimmed = F.trim(text)
-    return F.when(trimmed.rlike(rf"\A{notation}\z"), trimmed.try_cast(sql_type))
+    return rf"if(trim({text}) RLIKE r'\A{notation}\z', try_cast(trim({text}) AS {sql_type}), NULL)"
+
+
+def conversion_sql(value: str, offered_type: str, declared_type: str) -> str:
+    """A value of any type in the declared one, or null if it does not fit."""
+    if offered_type == "string":
+        return from_text_sql(value, declared_type)
+    converted = f"try_cast({value} AS {declared_type})"
+    # A cast to a whole number would silently drop a fraction.
+    return f"if({converted} = {value}, {converted}, NULL)" if declared_type.endswith("int") else converted

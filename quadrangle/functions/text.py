@@ -4,9 +4,18 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def folded(text: Column | str) -> Column:
+def sql_strings(*texts: str) -> str:
+    """The texts as SQL string literals, separated by commas."""
+    return ", ".join("'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'" for text in texts)
+
+
+def folded_sql(text: str) -> str:
     """The form in which statuses and category names compare: no case, no trailing spaces."""
-    return F.lower(F.rtrim(text))
+    return f"lower(rtrim({text}))"
+
+
+def folded(text: str) -> Column:
+    return F.expr(folded_sql(text))
 
 
 def normalized(text: Column | str) -> Column:
@@ -23,11 +32,6 @@ def email_address(text: Column | str) -> Column:
     return F.when(F.contains(text, F.lit("@")), normalized(text))
 
 
-def utf16_length(text: Column | str) -> Column:
-    """The length in UTF-16 code units, in which a typical emoji counts twice."""
-    return F.shiftright(F.octet_length(F.encode(text, "UTF-16LE")), 1)
-
-
 def words(text: Column | str) -> Column:
     """The maximal runs of Unicode letters in the lower-cased text, in order."""
     return F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}+"), 0)

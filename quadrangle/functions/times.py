@@ -59,8 +59,3 @@ def months_apart(earlier: Column | str, later: Column | str) -> Column:
 def midnight(day: date) -> Column:
     """The wall-clock start of a day."""
     return F.lit(day.isoformat()).cast("timestamp_ntz")
-
-
-def load_date(today: date | None = None) -> Column:
-    """The date of a load: the current date, unless ``today`` pins it for a repeatable run."""
-    return F.current_date() if today is None else midnight(today).cast("date")

@@ -16,7 +16,7 @@ class Field:
     max_units: int | None = None  # length limit in UTF-16 code units
     max_chars: int | None = None  # length limit in code points
     at_least: int | None = None
-    at_most: int | None = None
+    between: tuple[int, int] | None = None  # both ends included
     allowed: tuple[str, ...] = ()  # compared ignoring case and trailing spaces
     parent: str | None = None  # the table whose key of the same name this column refers to
     default: str | None = None  # text that stands in when an insert omits the column

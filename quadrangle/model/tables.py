@@ -134,7 +134,7 @@ FEEDBACK = _entity(
     "feedback_id",
     _EVENT,
     _STUDENT,
-    Field("rating", "int", required=True, at_least=LOWEST_RATING, at_most=HIGHEST_RATING),
+    Field("rating", "int", required=True, between=(LOWEST_RATING, HIGHEST_RATING)),
     Field("comment", "string"),
     unique=("event_id", "student_id"),
 )

@@ -1,11 +1,13 @@
 """Fitting an offered DataFrame to a table: its column list, defaults and types."""
 
 from collections import Counter
+from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quadrangle.functions.conversion import from_text
+from quadrangle.functions.conversion import conversion_sql
+from quadrangle.functions.text import sql_strings
 from quadrangle.model.spec import LOAD_DATE, Field, TableSpec
 from quadrangle.operators.rules import names_where
 
@@ -14,25 +16,28 @@ class ColumnListError(ValueError):
     """An insert names a column that is generated, computed, unknown or repeated."""
 
 
-def default_text(field: Field, load_date: Column) -> Column:
+def default_sql(field: Field, load_date: str) -> str:
     """The text that an omitted column takes: its default, or else null."""
-    default = load_date if field.default == LOAD_DATE else F.lit(field.default)
-    return default.cast("string")
+    if field.default == LOAD_DATE:
+        return f"string({load_date})"
+    return "string(NULL)" if field.default is None else sql_strings(field.default)
 
 
-def align(rows: DataFrame, spec: TableSpec, load_date: Column) -> DataFrame:
+def align(rows: DataFrame, spec: TableSpec, today: date | None = None) -> DataFrame:
     """Match columns by name in any case, and fill in the omitted ones.
 
-    A column that is present keeps its nulls; only an omitted one takes its default.
+    A column that is present keeps its nulls; only an omitted one takes its default. The load date
+    is the current date, unless ``today`` pins it for a repeatable run.
     """
     names = [name.lower() for name in rows.columns]
     insertable = {field.name for field in spec.supplied_fields}
     refused = [name for name, n in Counter(names).items() if n > 1 or name not in insertable]
     if refused:
         raise ColumnListError(f"cannot insert into {spec.name} with columns {', '.join(refused)}")
-    return rows.toDF(*names).select(
+    load_date = "current_date()" if today is None else f"DATE '{today.isoformat()}'"
+    return rows.toDF(*names).selectExpr(
         [
-            field.name if field.name in names else default_text(field, load_date).alias(field.name)
+            field.name if field.name in names else f"{default_sql(field, load_date)} AS {field.name}"
             for field in spec.supplied_fields
         ]
     )
@@ -41,28 +46,12 @@ def align(rows: DataFrame, spec: TableSpec, load_date: Column) -> DataFrame:
 def coerce(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """Convert columns to their declared types, naming those that fail in ``unconverted``."""
     types = dict(rows.dtypes)
-    offered = {
-        field: f"_offered_{field.name}"
-        for field in spec.supplied_fields
-        if types[field.name] != field.type
-    }
-    converted = rows.withColumnsRenamed({field.name: raw for field, raw in offered.items()})
-    converted = converted.withColumns(
-        {
-            field.name: _convert(F.col(raw), types[field.name], field.type)
-            for field, raw in offered.items()
-        }
+    raw = {field.name: f"_raw_{field.name}" for field in spec.supplied_fields if types[field.name] != field.type}
+    converted = {name: F.expr(conversion_sql(raw[name], types[name], spec.field(name).type)) for name in raw}
+    failures = {f"conversion:{name}": f"{raw[name]} IS NOT NULL AND {name} IS NULL" for name in raw}
+    return (
+        rows.withColumnsRenamed(raw)
+        .withColumns(converted)
+        .withColumn("unconverted", names_where(failures))
+        .drop(*raw.values())
     )
-    failures = {
-        f"conversion:{field.name}": F.col(raw).isNotNull() & F.col(field.name).isNull()
-        for field, raw in offered.items()
-    }
-    return converted.select(*rows.columns, names_where(failures).alias("unconverted"))
-
-
-def _convert(value: Column, offered_type: str, declared_type: str) -> Column:
-    if offered_type == "string":
-        return from_text(value, declared_type)
-    converted = value.try_cast(declared_type)
-    # A cast to a whole number would silently drop a fraction.
-    return F.when(converted == value, converted) if declared_type.endswith("int") else converted

@@ -1,12 +1,11 @@
-"""Finding repeated keys and choosing the one row of each that stays."""
+"""Finding repeated keys and choosing the one row of each that stays. Keys are SQL expressions."""
 
 from collections.abc import Hashable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quadrangle.operators.joins import union_all
-from quadrangle.operators.rules import any_of
+from quadrangle.operators.joins import not_null, union_all
 
 MAX_WINDOW_ROWS = 100_000
 """The most rows of one key that may meet in a single task."""
@@ -14,10 +13,10 @@ MAX_WINDOW_ROWS = 100_000
 _SALTS = 4096
 
 
-def repeated_keys(rows: DataFrame, key: Sequence[Column]) -> DataFrame:
+def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The keys held by several rows, with ``n_rows``. A key with a null is never a repeat."""
-    complete = rows.where(~any_of(part.isNull() for part in key))
-    return complete.groupBy(*key).agg(F.count("*").alias("n_rows")).where(F.col("n_rows") > 1)
+    groups = not_null(rows, *key).groupBy(*map(F.expr, key))
+    return groups.agg(F.count("*").alias("n_rows")).where("n_rows > 1")
 
 
 def most_repeats(keys: Mapping[Hashable, DataFrame]) -> dict[Hashable, int]:
@@ -26,36 +25,27 @@ def most_repeats(keys: Mapping[Hashable, DataFrame]) -> dict[Hashable, int]:
     All are measured in one job that shuffles a 64-bit hash per key. A collision only raises a bound.
     """
     hashed = union_all(
-        rows.select(F.lit(number).alias("number"), F.xxhash64("*").alias("hash"))
-        for number, rows in enumerate(keys.values())
+        rows.selectExpr(f"{number} AS number", "xxhash64(*) AS hash") for number, rows in enumerate(keys.values())
     )
     largest = dict(hashed.groupBy("number", "hash").count().groupBy("number").max("count").collect())
     return {name: largest.get(number, 0) for number, name in enumerate(keys)}
 
 
 def flag_repeats(
-    rows: DataFrame,
-    key: Sequence[Column],
-    order_by: Sequence[Column | str],
-    *,
-    among: Column,
-    largest_group: int,
+    rows: DataFrame, key: Sequence[str], *, order_by: Sequence[str], among: str, largest_group: int
 ) -> DataFrame:
-    """Add ``is_repeat``: true for each row in ``among`` that is not the first of its key there.
+    """Add ``is_repeat``: true for each row meeting ``among`` that is not the first such of its key.
 
-    ``largest_group`` bounds the rows per key and picks the cheapest safe plan: no shuffle if
-    nothing repeats, one window if groups are small, and otherwise a salted window first, whose
-    few winners per key then meet in a second one.
+    ``largest_group`` bounds the rows per key. If it is small, one window decides. Otherwise each key
+    first competes in salted heats, and only their few winners meet in the final.
     """
-    rows = rows.withColumn("is_repeat", F.lit(False))
-    if largest_group <= 1:
-        return rows
+    order = ", ".join(order_by)
     # Exact copies differ in nothing but their place, so the salt has to include the partition.
-    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *order_by), F.lit(_SALTS))
-    rows = rows.withColumn("_salt", salt)
-    competing = among & ~F.col("is_repeat")
-    final_heat = F.when(~competing, F.col("_salt"))
-    for heat in [F.col("_salt"), final_heat] if largest_group > MAX_WINDOW_ROWS else [final_heat]:
-        place = F.row_number().over(Window.partitionBy(*key, competing, heat).orderBy(*order_by))
-        rows = rows.withColumn("is_repeat", F.col("is_repeat") | (competing & (place > 1)))
+    salt = F.expr(f"pmod(xxhash64(spark_partition_id(), {order}), {_SALTS})")
+    rows = rows.withColumns({"is_repeat": F.lit(False), "_salt": salt})
+    competing = f"(({among}) AND NOT is_repeat)"
+    final = f"if({competing}, NULL, _salt)"
+    for heat in ("_salt", final) if largest_group > MAX_WINDOW_ROWS else (final,):
+        place = f"row_number() OVER (PARTITION BY {', '.join(key)}, {competing}, {heat} ORDER BY {order})"
+        rows = rows.withColumn("is_repeat", F.expr(f"is_repeat OR ({competing} AND {place} > 1)"))
     return rows.drop("_salt")

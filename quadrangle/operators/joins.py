@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quadrangle.functions.text import sql_strings
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, whose keys may be hot, to a ``table`` with one row per key.
@@ -18,7 +20,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     the keys differently from any grouping, so this join gets shuffles of its own and passes both.
     """
     aliases = {key: f"_lookup_{key}" for key in keys}
-    same_key = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
+    same_key = F.expr(" AND ".join(f"{key} <=> {alias}" for key, alias in aliases.items()))
     return rows.join(table.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
@@ -35,12 +37,12 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 def name_rows(spark: SparkSession, column: str, names: Iterable[str]) -> DataFrame:
     """A row per name. Stacked under a grouping, it makes groups without data appear as well."""
-    return spark.range(1, numPartitions=1).select(F.explode(F.lit(list(names))).alias(column))
+    return spark.range(1, numPartitions=1).selectExpr(f"explode(array({sql_strings(*names)})) AS {column}")
 
 
 def not_null(rows: DataFrame, *columns: str) -> DataFrame:
     """The rows that have all the named values. Unlike ``dropna`` this reaches the file scan."""
-    return rows.where(reduce(lambda a, b: a & b, (F.col(name).isNotNull() for name in columns)))
+    return rows.where(" AND ".join(f"{name} IS NOT NULL" for name in columns))
 
 
 def distinct_keys(rows: DataFrame, *columns: str) -> DataFrame:

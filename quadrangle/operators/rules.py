@@ -1,50 +1,44 @@
-"""The rules of a table spec as Spark expressions and joins.
+"""The rules of a table spec as Spark SQL conditions and joins.
 
-Parquet enforces none of them, so loads, inserts and audits all judge rows with these.
+Parquet enforces none of them, so loads, inserts and audits all judge rows with these. Conditions
+are SQL text, which reaches the JVM in one call however many rules a table has.
 """
 
 from collections.abc import Callable, Iterable, Mapping
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quadrangle.functions.text import folded, utf16_length
+from quadrangle.functions.text import folded_sql, sql_strings
 from quadrangle.model.spec import Field, TableSpec
 from quadrangle.operators.joins import lookup, not_null
 from quadrangle.sources.staged import Tables
 
-Breaches = dict[str, Column]
+Breaches = dict[str, str]
 """For each column under a rule, a condition that is true where the rule is broken."""
 
 
 def missing_values(spec: TableSpec) -> Breaches:
-    return {field.name: F.isnull(field.name) for field in spec.fields if field.required}
+    return {field.name: f"{field.name} IS NULL" for field in spec.fields if field.required}
 
 
 def overlong_text(spec: TableSpec) -> Breaches:
-    def too_long(field: Field) -> Column:
-        measure = utf16_length if field.max_units else F.length
-        return _may_exceed_limit(field) & (measure(F.rtrim(field.name)) > field.max_length)
-
-    return {field.name: too_long(field) for field in spec.fields if field.max_length}
-
-
-def below_minimum(spec: TableSpec) -> Breaches:
-    """Breaches in the columns that have only a lower bound."""
     return {
-        field.name: F.col(field.name) < field.at_least
+        field.name: f"{_may_exceed_limit(field)} AND {_length_used(field)} > {field.max_length}"
         for field in spec.fields
-        if field.at_least is not None and field.at_most is None
+        if field.max_length
     }
 
 
+def below_minimum(spec: TableSpec) -> Breaches:
+    return {field.name: f"{field.name} < {field.at_least}" for field in spec.fields if field.at_least is not None}
+
+
 def outside_interval(spec: TableSpec) -> Breaches:
-    """Breaches in the columns that have an upper bound."""
     return {
-        field.name: ~F.col(field.name).between(F.lit(field.at_least), field.at_most)
+        field.name: f"{field.name} NOT BETWEEN {field.between[0]} AND {field.between[1]}"
         for field in spec.fields
-        if field.at_most is not None
+        if field.between
     }
 
 
@@ -54,7 +48,7 @@ def out_of_range(spec: TableSpec) -> Breaches:
 
 def unlisted_values(spec: TableSpec) -> Breaches:
     return {
-        field.name: ~folded(field.name).isin([value.lower() for value in field.allowed])
+        field.name: f"{folded_sql(field.name)} NOT IN ({sql_strings(*field.allowed).lower()})"
         for field in spec.fields
         if field.allowed
     }
@@ -64,7 +58,7 @@ def misordered_times(spec: TableSpec) -> Breaches:
     if not spec.period:
         return {}
     start, end = spec.period
-    return {end: F.col(end) <= F.col(start)}
+    return {end: f"{end} <= {start}"}
 
 
 # The families of rules that judge a row by itself.
@@ -77,20 +71,19 @@ ROW_RULES: dict[str, Callable[[TableSpec], Breaches]] = {
 }
 
 
-def any_of(conditions: Iterable[Column]) -> Column:
-    return reduce(lambda a, b: a | b, conditions, F.lit(False))
+def any_of(conditions: Iterable[str]) -> str:
+    return " OR ".join(f"({condition})" for condition in conditions) or "false"
 
 
-def names_where(conditions: Mapping[str, Column]) -> Column:
+def names_where(conditions: Mapping[str, str]) -> Column:
     """The names of the conditions that hold, separated by commas; null if none does."""
-    names = (F.when(condition, name) for name, condition in conditions.items())
-    return F.nullif(F.concat_ws(", ", *names), F.lit(""))
+    return F.expr(f"nullif(concat_ws(', ', {_names_or_nulls(conditions)}), '')")
 
 
-def one_row_per_breach(rows: DataFrame, breaches: Mapping[str, Column], column: str) -> DataFrame:
+def one_row_per_breach(rows: DataFrame, breaches: Mapping[str, str], column: str) -> DataFrame:
     """Each row once for every condition that holds on it, with that condition's name in ``column``."""
-    names = F.array(*(F.when(condition, name) for name, condition in breaches.items()))
-    return rows.where(any_of(breaches.values())).withColumn(column, F.explode(F.array_compact(names)))
+    names = F.expr(f"explode(array_compact(array({_names_or_nulls(breaches)})))")
+    return rows.where(any_of(breaches.values())).withColumn(column, names)
 
 
 def broken_row_rules(spec: TableSpec, ignoring: str | None = None) -> Column:
@@ -113,33 +106,39 @@ def with_missing_parents(rows: DataFrame, spec: TableSpec, parents: Tables) -> D
 
     Each parent table must hold its keys once.
     """
-    missing = {}
-    joined = rows
-    for field in spec.foreign_keys:
-        found = f"_found_{field.name}"
-        keys = not_null(parents[field.parent], field.name).select(field.name, F.lit(True).alias(found))
-        joined = lookup(joined, keys, [field.name], "left")
-        missing[f"parent:{field.name}"] = F.col(field.name).isNotNull() & F.col(found).isNull()
-    return joined.select(*rows.columns, names_where(missing).alias("missing_parents"))
+    flags = {field.name: f"_found_{field.name}" for field in spec.foreign_keys}
+    for key, flag in flags.items():
+        known = not_null(parents[spec.field(key).parent], key).selectExpr(key, f"true AS {flag}")
+        rows = lookup(rows, known, [key], "left")
+    missing = {f"parent:{key}": f"{key} IS NOT NULL AND {flag} IS NULL" for key, flag in flags.items()}
+    return rows.withColumn("missing_parents", names_where(missing)).drop(*flags.values())
 
 
-def key_values(spec: TableSpec, key: Iterable[str]) -> list[Column]:
+def key_values(spec: TableSpec, key: Iterable[str]) -> list[str]:
     """The columns of a key in the form in which they are compared."""
-    return [folded(name) if spec.field(name).type == "string" else F.col(name) for name in key]
+    return [folded_sql(name) if spec.field(name).type == "string" else name for name in key]
 
 
 def as_stored(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """Drop trailing spaces beyond each length limit. Nothing else is ever cut from a value."""
 
     def fitted(field: Field) -> Column:
-        content = F.rtrim(field.name)
-        used = utf16_length(content) if field.max_units else F.length(content)
-        kept = F.length(content) + F.greatest(field.max_length - used, F.lit(0))
-        return F.when(_may_exceed_limit(field), F.left(field.name, kept)).otherwise(F.col(field.name))
+        kept = f"length(rtrim({field.name})) + greatest({field.max_length} - {_length_used(field)}, 0)"
+        return F.expr(f"if({_may_exceed_limit(field)}, left({field.name}, {kept}), {field.name})")
 
     return rows.withColumns({field.name: fitted(field) for field in spec.fields if field.max_length})
 
 
-def _may_exceed_limit(field: Field) -> Column:
+def _names_or_nulls(conditions: Mapping[str, str]) -> str:
+    return ", ".join(f"if({condition}, '{name}', NULL)" for name, condition in conditions.items()) or "NULL"
+
+
+def _length_used(field: Field) -> str:
+    """The length without trailing spaces, in the unit of the field's limit."""
+    content = f"rtrim({field.name})"
+    return f"int(octet_length(encode({content}, 'UTF-16LE')) DIV 2)" if field.max_units else f"length({content})"
+
+
+def _may_exceed_limit(field: Field) -> str:
     """A constant-time test that spares most values from being measured."""
-    return F.octet_length(field.name) > field.max_length
+    return f"octet_length({field.name}) > {field.max_length}"

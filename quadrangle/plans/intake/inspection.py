@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quadrangle.functions.cells import cell_names, has_cell, has_stray_cell
-from quadrangle.functions.conversion import from_text
+from quadrangle.functions.cells import CELL_NAMES_SQL, has_cell_sql, has_stray_cell_sql
+from quadrangle.functions.conversion import from_text_sql
 from quadrangle.functions.times import day_of, minutes_between
 from quadrangle.model.tables import REGISTRATION
 from quadrangle.operators.rules import any_of
@@ -26,7 +26,7 @@ def _cells(lines: DataFrame) -> DataFrame:
     """One row per cell, with its lower-cased ``column_name`` and whether it is that name's first."""
     return (
         without_copies(lines.select("line_id", "target_table", "cells"))
-        .withColumn("names", cell_names())
+        .withColumn("names", F.expr(CELL_NAMES_SQL))
         .select("line_id", "target_table", "names", F.posexplode("cells").alias("offset", "cell"))
         .withColumn("column_name", F.get("names", "offset"))
         .withColumn("is_first", F.array_position("names", F.col("column_name")) == F.col("offset") + 1)
@@ -38,7 +38,6 @@ def check_column_list(spark: SparkSession, source: Source) -> DataFrame:
     name = F.col("column_name")
     suspect, problems = [], []
     for spec in FEED_TARGETS:
-        addressed = F.col("target_table") == spec.name
         insertable = [field.name for field in spec.value_fields]
         problem = (
             F.when(name == F.lit(spec.identity), "identity")
@@ -46,8 +45,8 @@ def check_column_list(spark: SparkSession, source: Source) -> DataFrame:
             .when(name.isNull() | ~name.isin(insertable), "unknown")
             .when(~F.col("is_first"), "repeated")
         )
-        suspect.append(addressed & has_stray_cell(cell_names(), insertable))
-        problems.append(F.when(addressed, problem))
+        suspect.append(f"target_table = '{spec.name}' AND {has_stray_cell_sql(CELL_NAMES_SQL, insertable)}")
+        problems.append(F.when(F.col("target_table") == spec.name, problem))
     cells = _cells(open_tables(spark, source)["intake_line"].where(any_of(suspect)))
     return cells.select(
         "line_id",
@@ -63,25 +62,29 @@ def coerce_types(spark: SparkSession, source: Source) -> DataFrame:
 
     The result is in the value column of its type. A null does not fail; ranges are not checked.
     """
-    raw = F.col("cell.value")
-    typed = [
-        (field.type, (F.col("target_table") == spec.name) & (F.col("column_name") == field.name))
+    types = {
+        f"target_table = '{spec.name}' AND column_name = '{field.name}'": field.type
         for spec in FEED_TARGETS
         for field in spec.value_fields
         if field.type != "string"
-    ]
+    }
 
     def converted(kind: str) -> Column:
-        of_kind = [(sql_type, applies) for sql_type, applies in typed if sql_type.startswith(kind)]
-        return F.coalesce(*(F.when(applies, from_text(raw, sql_type)) for sql_type, applies in of_kind))
+        cases = (
+            f"WHEN {applies} THEN {from_text_sql('raw_value', sql_type)}"
+            for applies, sql_type in types.items()
+            if sql_type.startswith(kind)
+        )
+        return F.expr(f"CASE {' '.join(cases)} END")
 
     values = {name: converted(kind).cast(shown) for kind, (name, shown) in _VALUE_COLUMNS.items()}
-    is_converted = any_of(F.col(name).isNotNull() for name in values)
+    is_converted = any_of(f"{name} IS NOT NULL" for name in values)
     return (
         _cells(open_tables(spark, source)["intake_line"])
-        .where(F.col("is_first") & any_of(applies for _, applies in typed))
-        .withColumns({"raw_value": raw, **values})
-        .withColumn("failed", raw.isNotNull() & ~is_converted)
+        .where(f"is_first AND ({any_of(types)})")
+        .withColumn("raw_value", F.col("cell.value"))
+        .withColumns(values)
+        .withColumn("failed", F.expr(f"raw_value IS NOT NULL AND NOT ({is_converted})"))
         .select("line_id", "column_name", "raw_value", *values, "failed")
     )
 
@@ -112,7 +115,7 @@ def ticket_load_dates(spark: SparkSession, source: Source) -> DataFrame:
         .groupBy(day_of("received_at").alias("load_date"))
         .agg(
             F.count("*").alias("n_lines"),
-            F.count_if(~has_cell(cell_names(), "registration_date")).alias("dated_on_load"),
+            F.count_if(~F.expr(has_cell_sql(CELL_NAMES_SQL, "registration_date"))).alias("dated_on_load"),
         )
     )
 

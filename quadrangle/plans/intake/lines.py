@@ -3,11 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quadrangle.functions.cells import cell_names, cell_text, has_cell, has_stray_cell
-from quadrangle.functions.conversion import from_text
-from quadrangle.functions.times import day_of
+from quadrangle.functions.cells import CELL_NAMES_SQL, cell_text_sql, has_cell_sql, has_stray_cell_sql
+from quadrangle.functions.conversion import from_text_sql
 from quadrangle.model.spec import Field, TableSpec
-from quadrangle.operators.binding import default_text
+from quadrangle.operators.binding import default_sql
 from quadrangle.plans.loading.inserts import judge_offered_rows
 from quadrangle.sources.staged import Tables
 
@@ -22,7 +21,7 @@ FAULTS = {
 
 def cell_value(field: Field) -> Column:
     """One converted cell of a line; null if it is omitted, null or cannot be converted."""
-    return from_text(cell_text(cell_names(), field.name), field.type).alias(field.name)
+    return F.expr(from_text_sql(cell_text_sql(CELL_NAMES_SQL, field.name), field.type)).alias(field.name)
 
 
 def spread_cells(lines: DataFrame, spec: TableSpec, use_defaults: bool = True) -> DataFrame:
@@ -31,30 +30,31 @@ def spread_cells(lines: DataFrame, spec: TableSpec, use_defaults: bool = True) -
     An omitted column takes its default, the load date being the day the line was received. An
     explicit null stays null.
     """
-    names = F.col("_names")
 
-    def text(field: Field) -> Column:
-        supplied = cell_text(names, field.name)
+    def text(field: Field) -> str:
+        supplied = cell_text_sql("_names", field.name)
         if not (use_defaults and field.default):
             return supplied
-        default = default_text(field, day_of("received_at"))
-        return F.when(has_cell(names, field.name), supplied).otherwise(default)
-
-    columns = {field.name: text(field) for field in spec.value_fields}
-    stray = F.when(has_stray_cell(names, list(columns)), "column_list")
-    named = lines.withColumn("_names", cell_names())
-    return named.withColumns({**columns, "stray_cells": stray}).drop("_names")
+        default = default_sql(field, load_date="date(received_at)")
+        return f"if({has_cell_sql('_names', field.name)}, {supplied}, {default})"
+
+    values = [f"{text(field)} AS {field.name}" for field in spec.value_fields]
+    is_stray = has_stray_cell_sql("_names", [field.name for field in spec.value_fields])
+    return (
+        lines.selectExpr("*", f"{CELL_NAMES_SQL} AS _names")
+        .selectExpr("*", *values, f"if({is_stray}, 'column_list', NULL) AS stray_cells")
+        .drop("_names")
+    )
 
 
 def judge_lines(lines: DataFrame, spec: TableSpec, parents: Tables) -> DataFrame:
     """Each line with its row's stored values, and its ``fault`` and ``reason`` if it has one."""
-    judged = judge_offered_rows(spread_cells(lines, spec), spec, parents)
-    faults = (F.when(F.col(details).isNotNull(), fault) for fault, details in FAULTS.items())
-    return judged.select(
+    faults = " ".join(f"WHEN {details} IS NOT NULL THEN '{fault}'" for fault, details in FAULTS.items())
+    return judge_offered_rows(spread_cells(lines, spec), spec, parents).selectExpr(
         "line_id",
         "batch_id",
         *(field.name for field in spec.supplied_fields),
         "cells",
-        F.coalesce(*faults).alias("fault"),
-        F.coalesce(*FAULTS.values()).alias("reason"),
+        f"CASE {faults} END AS fault",
+        f"coalesce({', '.join(FAULTS.values())}) AS reason",
     )

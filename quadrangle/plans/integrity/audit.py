@@ -33,12 +33,12 @@ def _violations(tables: Tables, spec: TableSpec) -> DataFrame:
     rows = tables[spec.name]
     parents = {key.parent: distinct_keys(tables[key.parent], key.name) for key in spec.foreign_keys}
     broken = {name: rules.any_of(family(spec).values()) for name, family in rules.ROW_RULES.items()}
-    broken["reference"] = F.col("missing_parents").isNotNull()
+    broken["reference"] = "missing_parents IS NOT NULL"
     checked = rules.with_missing_parents(rows, spec, parents)
     breaches = rules.one_row_per_breach(checked, broken, "rule_family")
 
-    found = [breaches.select("rule_family", F.lit(1).alias("n_rows"))]
+    found = [breaches.selectExpr("rule_family", "bigint(1) AS n_rows")]
     for family, key in spec.keys.items():
         repeated = repeated_keys(rows, rules.key_values(spec, key))
-        found.append(repeated.select(F.lit(family).alias("rule_family"), "n_rows"))
+        found.append(repeated.selectExpr(f"'{family}' AS rule_family", "n_rows"))
     return union_all(found).withColumn("table_name", F.lit(spec.name))

@@ -23,11 +23,9 @@ def check_primary_key(spark: SparkSession, source: Source) -> DataFrame:
     def versions(spec: TableSpec) -> DataFrame:
         rows = tables[spec.name]
         # Ids alone find the repeats, so that only repeated rows are compared whole.
-        repeated = repeated_keys(rows, [F.col(spec.identity)])
+        repeated = repeated_keys(rows, [spec.identity])
         copies = lookup(rows, repeated, [spec.identity], "semi").groupBy(spec.columns).count()
-        return copies.select(
-            F.lit(spec.name).alias("table_name"), F.col(spec.identity).alias("row_id"), "count"
-        )
+        return copies.selectExpr(f"'{spec.name}' AS table_name", f"{spec.identity} AS row_id", "count")
 
     return (
         union_all(versions(spec) for spec in TABLES.values() if spec.identity)
@@ -103,10 +101,8 @@ def _missing_ids(tables: Tables, keys: list[tuple[TableSpec, Field]]) -> DataFra
     """Check any number of foreign keys with one join, after reducing children to a row per id."""
 
     def ids(table: str, column: str) -> DataFrame:
-        return not_null(tables[table], column).select(
-            F.lit(table).alias("table_name"),
-            F.lit(column).alias("column_name"),
-            F.col(column).alias("missing_id"),
+        return not_null(tables[table], column).selectExpr(
+            f"'{table}' AS table_name", f"'{column}' AS column_name", f"{column} AS missing_id"
         )
 
     named = union_all(ids(spec.name, field.name) for spec, field in keys)

@@ -20,13 +20,13 @@ def _offenders(tables: Tables, family: Callable[[TableSpec], rules.Breaches]) ->
     found = []
     for spec in TABLES.values():
         if breaches := family(spec):
-            member_id = F.lit(None) if spec.identity else F.col(spec.primary_key[1])
+            row_id, member_id = (*spec.primary_key, "bigint(NULL)")[:2]
             found.append(
-                rules.one_row_per_breach(tables[spec.name], breaches, "column_name").select(
-                    F.lit(spec.name).alias("table_name"),
+                rules.one_row_per_breach(tables[spec.name], breaches, "column_name").selectExpr(
+                    f"'{spec.name}' AS table_name",
                     "column_name",
-                    F.col(spec.primary_key[0]).alias("row_id"),
-                    member_id.cast("bigint").alias("member_id"),
+                    f"{row_id} AS row_id",
+                    f"{member_id} AS member_id",
                 )
             )
     offences = union_all(found)
@@ -64,11 +64,7 @@ def check_allowed_values(spark: SparkSession, source: Source) -> DataFrame:
     return union_all(
         tables[spec.name]
         .where(unlisted)
-        .select(
-            F.lit(spec.name).alias("table_name"),
-            F.col(spec.primary_key[0]).alias("row_id"),
-            F.col(column).alias("bad_value"),
-        )
+        .selectExpr(f"'{spec.name}' AS table_name", f"{spec.identity} AS row_id", f"{column} AS bad_value")
         for spec in TABLES.values()
         for column, unlisted in rules.unlisted_values(spec).items()
     )

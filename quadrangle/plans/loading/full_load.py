@@ -25,29 +25,30 @@ def judge_staged_rows(
 ) -> DataFrame:
     """Add ``rejection`` and ``reason``, both null for the rows that load.
 
-    ``repeats`` gives the most rows that share a value of each of the table's keys.
+    ``repeats`` gives the most rows that share a value of each of the table's keys. A key without
+    repeats needs no shuffle of the rows.
     """
     checked = rules.with_missing_parents(rows, spec, parents)
-    judged = checked.withColumn("broken_rules", rules.broken_row_rules(spec)).select(
+    judged = checked.withColumn("broken_rules", rules.broken_row_rules(spec)).selectExpr(
         *spec.columns,
-        F.when(F.col("broken_rules").isNotNull(), "invalid")
-        .when(F.col("missing_parents").isNotNull(), "orphaned")
-        .alias("rejection"),
-        F.coalesce("broken_rules", "missing_parents").alias("reason"),
+        "CASE WHEN broken_rules IS NOT NULL THEN 'invalid'"
+        " WHEN missing_parents IS NOT NULL THEN 'orphaned' END AS rejection",
+        "coalesce(broken_rules, missing_parents) AS reason",
     )
     for family, key in spec.keys.items():
-        # The id is the first column, so the smallest wins. The rest make a rerun choose the same row.
-        flagged = flag_repeats(
-            judged,
-            rules.key_values(spec, key),
-            order_by=spec.columns,
-            among=F.col("rejection").isNull(),
-            largest_group=repeats[family],
-        )
-        verdict = {"rejection": "duplicate", "reason": f"{family}:{'+'.join(key)}"}
-        judged = flagged.withColumns(
-            {name: F.when(F.col("is_repeat"), text).otherwise(F.col(name)) for name, text in verdict.items()}
-        ).drop("is_repeat")
+        if repeats[family] > 1:
+            # The id is the first column, so the smallest wins. The rest make a rerun choose alike.
+            judged = flag_repeats(
+                judged,
+                rules.key_values(spec, key),
+                order_by=spec.columns,
+                among="rejection IS NULL",
+                largest_group=repeats[family],
+            ).selectExpr(
+                *spec.columns,
+                "if(is_repeat, 'duplicate', rejection) AS rejection",
+                f"if(is_repeat, '{family}:{'+'.join(key)}', reason) AS reason",
+            )
     return judged
 
 
@@ -60,7 +61,7 @@ def load_tables(staged: Tables, warehouse: Warehouse, names: Iterable[str] = TAB
     waiting = with_ancestors(names)
     repeats = most_repeats(
         {
-            (spec.name, family): staged[spec.name].select(rules.key_values(spec, key))
+            (spec.name, family): staged[spec.name].selectExpr(rules.key_values(spec, key))
             for spec in waiting
             for family, key in spec.keys.items()
         }
@@ -83,9 +84,7 @@ def load_summary(warehouse: Warehouse) -> DataFrame:
 
     def fates(name: str) -> DataFrame:
         last_load = warehouse.offered(name, warehouse.files(name).current_writes()[:1])
-        return last_load.select(
-            F.lit(name).alias("table_name"), F.coalesce("rejection", F.lit("loaded")).alias("fate")
-        )
+        return last_load.selectExpr(f"'{name}' AS table_name", "coalesce(rejection, 'loaded') AS fate")
 
     counts = [F.count_if(F.col("fate") == fate).alias(f"{fate}_rows") for fate in FATES]
     return (

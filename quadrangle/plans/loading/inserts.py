@@ -6,7 +6,6 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quadrangle.functions.times import load_date
 from quadrangle.model.spec import TableSpec
 from quadrangle.model.tables import TABLES
 from quadrangle.operators import rules
@@ -52,8 +51,8 @@ def create_tables(warehouse: Warehouse) -> None:
     """Create the stored tables that do not exist yet, empty."""
 
     def create(spec: TableSpec) -> None:
-        columns = [F.lit(None).cast(field.type).alias(field.name) for field in spec.fields]
-        warehouse.replace(spec.name, warehouse.spark.range(0).select(columns))
+        columns = [f"CAST(NULL AS {field.type}) AS {field.name}" for field in spec.fields]
+        warehouse.replace(spec.name, warehouse.spark.range(0).selectExpr(columns))
 
     missing = [spec for spec in TABLES.values() if spec.name not in warehouse]
     map_concurrently(warehouse.spark, create, missing)
@@ -74,7 +73,7 @@ def insert(
     Raises ``ColumnListError`` or ``RejectedInsert`` without storing anything or using up a key.
     """
     spec, stored = TABLES[table], warehouse[table]
-    offered = align(rows, spec, load_date(today))
+    offered = align(rows, spec, today)
     judged = _with_key_conflicts(judge_offered_rows(offered, spec, warehouse), spec, stored)
     reason = F.coalesce("unconverted", "broken_rules", "missing_parents", "key_conflict")
     judged, found = materialize_measured(
@@ -93,9 +92,9 @@ def _with_key_conflicts(rows: DataFrame, spec: TableSpec, stored: DataFrame) ->
     key = spec.supplied_key
     if not key:
         return rows.withColumn("key_conflict", F.lit(None))
-    compared = dict(zip((f"_key_{name}" for name in key), rules.key_values(spec, key)))
+    compared = dict(zip((f"_key_{name}" for name in key), map(F.expr, rules.key_values(spec, key))))
     together = rows.select(*key).unionByName(stored.select(*key)).withColumns(compared)
-    conflicts = repeated_keys(together, [F.col(name) for name in compared]).select(
+    conflicts = repeated_keys(together, list(compared)).select(
         *compared, F.lit(f"duplicate:{'+'.join(key)}").alias("key_conflict")
     )
     return lookup(rows.withColumns(compared), conflicts, list(compared), "left").drop(*compared)

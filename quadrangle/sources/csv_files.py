@@ -16,6 +16,8 @@ _DIALECT = {
     "header": "true",
     "encoding": "UTF-8",
     "escape": '"',
+    # Left unset, this would be NUL, and a NUL before a quote would be lost.
+    "charToEscapeQuoteEscaping": '"',
     # Naming the separator stops the parser from rewriting carriage returns inside values.
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",

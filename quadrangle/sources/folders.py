@@ -3,15 +3,22 @@
 import logging
 import tempfile
 import uuid
+from functools import cache
 
 from pyspark.sql import SparkSession
 
 log = logging.getLogger(__name__)
 
 
+@cache
+def _hadoop(spark: SparkSession):
+    return spark._jvm.org.apache.hadoop.fs.Path, spark._jsc.hadoopConfiguration()
+
+
 def _resolve(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+    path_class, configuration = _hadoop(spark)
+    location = path_class(path)
+    return location.getFileSystem(configuration), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -58,9 +65,10 @@ def make_scratch_folder(spark: SparkSession) -> str:
 
 
 def output_folder(spark: SparkSession, target: str | None) -> str:
-    """Where a job writes: ``target``, or else a new folder in the shared one."""
+    """Where a job writes: ``target`` as an absolute path, or else a new folder in the shared one."""
     if target is not None:
-        return str(target).rstrip("/")
+        file_system, location = _resolve(spark, str(target))
+        return file_system.makeQualified(location).toString()
     folder = _unused_path(spark, "output")
     log.info("no target given, writing to %s", folder)
     return folder

@@ -4,7 +4,6 @@ import os
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quadrangle.model.tables import TABLES
 from quadrangle.sources.folders import is_file
@@ -55,8 +54,8 @@ class StagedTables:
 
     def __getitem__(self, name: str) -> DataFrame:
         if name in LINK_KINDS:
-            of_kind = self["event_assignment"].where(F.col("kind") == LINK_KINDS[name])
-            return of_kind.select(TABLES[name].columns)
+            of_kind = self["event_assignment"].where(f"kind = '{LINK_KINDS[name]}'")
+            return of_kind.selectExpr(TABLES[name].columns)
         if name not in self._opened:
             reader = self.spark.read.schema(STAGED_SCHEMAS[name])
             self._opened.setdefault(name, reader.parquet(f"{self.folder}/{name}.parquet"))

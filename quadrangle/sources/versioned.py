@@ -87,4 +87,4 @@ class VersionedTable:
         write_id = f"{last + 1:010d}-{kind}"
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(self.path(write_id), partitionBy=list(partition_by))
-        return self.read(rows.schema, [write_id]).select(rows.columns)
+        return self.read(rows.schema, [write_id]).selectExpr([f"`{name}`" for name in rows.columns])

@@ -4,8 +4,8 @@ import hashlib
 import re
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from quadrangle.functions.text import sql_strings
 from quadrangle.model.tables import TABLES
 from quadrangle.sources.folders import output_folder
 from quadrangle.sources.staged import CELLS_TYPE
@@ -34,12 +34,13 @@ class Warehouse:
         self.database = database or f"campus_{hashlib.sha256(self.root.encode()).hexdigest()[:12]}"
         if not re.fullmatch(r"\w+", self.database):
             raise ValueError(f"not a plain database name: {self.database!r}")
+        self._registered: set[str] = set()
 
     def __contains__(self, name: str) -> bool:
         return bool(self.files(name).current_writes())
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.stored(name).select(TABLES[name].columns)
+        return self.stored(name).selectExpr(TABLES[name].columns)
 
     def files(self, name: str) -> VersionedTable:
         """The files of a stored table, or of a ledger or report kept beside the tables."""
@@ -51,11 +52,11 @@ class Warehouse:
 
     def stored(self, name: str) -> DataFrame:
         """The rows of a table with the audit columns, which say where each came from."""
-        return self.offered(name).where(F.col("section") == _STORED)
+        return self.offered(name).where(f"section = '{_STORED}'")
 
     def quarantine(self, name: str) -> DataFrame:
         """The rows rejected since the table was last replaced, with their reasons."""
-        return self.offered(name).where(F.col("section") == _QUARANTINE).drop("section")
+        return self.offered(name).where(f"section = '{_QUARANTINE}'").drop("section")
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the contents of a table, and return them as written."""
@@ -75,13 +76,15 @@ class Warehouse:
 
     def register(self, name: str) -> str:
         """Expose a table as an external catalog table that follows later writes."""
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {_quoted(self.root)}")
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.qualified(name)} "
-            f"({TABLES[name].ddl}, {WRITE_ID} string) USING parquet "
-            f"PARTITIONED BY ({WRITE_ID}) LOCATION {_quoted(self.files(name).folder)}"
-        )
-        self.refresh_catalog(name)
+        if name not in self._registered:
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {sql_strings(self.root)}")
+            self.spark.sql(
+                f"CREATE TABLE IF NOT EXISTS {self.qualified(name)} "
+                f"({TABLES[name].ddl}, {WRITE_ID} string) USING parquet "
+                f"PARTITIONED BY ({WRITE_ID}) LOCATION {sql_strings(self.files(name).folder)}"
+            )
+            self.refresh_catalog(name)
+            self._registered.add(name)
         return self.qualified(name)
 
     def refresh_catalog(self, name: str) -> None:
@@ -95,16 +98,12 @@ class Warehouse:
         for write_id in sorted(registered - current, reverse=True):
             self.spark.sql(f"ALTER TABLE {table} DROP PARTITION ({WRITE_ID} = '{write_id}')")
         for write_id in sorted(current - registered):
-            location = _quoted(f"{files.path(write_id)}/section={_STORED}")
+            location = sql_strings(f"{files.path(write_id)}/section={_STORED}")
             self.spark.sql(
                 f"ALTER TABLE {table} ADD PARTITION ({WRITE_ID} = '{write_id}') LOCATION {location}"
             )
 
 
 def _with_section(rows: DataFrame) -> DataFrame:
-    rejected = F.col("rejection").isNotNull() if "rejection" in rows.columns else F.lit(False)
-    return rows.withColumn("section", F.when(rejected, _QUARANTINE).otherwise(_STORED))
-
-
-def _quoted(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    is_rejected = "rejection IS NOT NULL" if "rejection" in rows.columns else "false"
+    return rows.selectExpr("*", f"if({is_rejected}, '{_QUARANTINE}', '{_STORED}') AS section")
