@@ -23,7 +23,7 @@ from quadrangle.sources.scratch import materialize, materialize_counted, materia
 CLAIMS_PER_TASK = 500_000
 
 # A batch that spans blocks takes the greatest of the verdicts on its parts.
-_WINS, _WAITS, _LOSES = range(3)
+_VERDICTS = _WINS, _WAITS, _LOSES = range(3)
 
 
 def losing_batches(
@@ -39,16 +39,17 @@ def losing_batches(
             _block_verdicts(contested, key, math.ceil(n_claims / claims_per_task)),
             waiting=F.count_if(F.col("verdict") == _WAITS),
         )
-        losers.append(verdicts.where(F.col("verdict") == _LOSES).select("batch_id"))
+        winners, waiting, lost = (verdicts.where(f"verdict = {code}").drop("verdict") for code in _VERDICTS)
+        losers.append(lost)
         if measured["waiting"] == 0:
             return union_all(losers)
 
-        judged = lookup(contested, verdicts, ["batch_id"])
-        taken = judged.where(F.col("verdict") == _WINS).select(*key)
-        waiting = judged.where(F.col("verdict") == _WAITS).select("batch_id", *key)
-        beaten = materialize(lookup(waiting, taken, key, "semi").select("batch_id").distinct())
+        taken = lookup(contested, winners, ["batch_id"]).select(*key)
+        undecided = lookup(contested, waiting, ["batch_id"])
+        beaten = materialize(lookup(undecided, taken, key, "semi").select("batch_id").distinct())
         losers.append(beaten)
-        claims = lookup(waiting, beaten, ["batch_id"], "anti")
+        still_open = waiting.join(beaten, "batch_id", "anti")
+        claims = lookup(contested, still_open, ["batch_id"]).drop("first_claimant")
 
 
 def _contested(claims: DataFrame, key: Sequence[str]) -> DataFrame:

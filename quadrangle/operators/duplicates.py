@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quadrangle.operators.joins import not_null, union_all
 
-MAX_WINDOW_ROWS = 100_000
+MAX_WINDOW_ROWS = 10_000
 """The most rows of one key that may meet in a single task."""
 
 _SALTS = 4096

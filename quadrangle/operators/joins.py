@@ -18,6 +18,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     no later step relies on the join's partitioning. A plain join to an aggregate fails the first
     test, and one followed by a grouping on its key fails the second. Null-safe equality hashes
     the keys differently from any grouping, so this join gets shuffles of its own and passes both.
+    Two lookups in a row on the same keys would share theirs: join the two tables first instead.
     """
     aliases = {key: f"_lookup_{key}" for key in keys}
     same_key = F.expr(" AND ".join(f"{key} <=> {alias}" for key, alias in aliases.items()))

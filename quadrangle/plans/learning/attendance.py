@@ -38,13 +38,15 @@ def predict_attendance(
     record bear on attendance. It is saved with its area under the ROC curve on the scored events
     that start before ``settled_before``. Without ``retrain`` the saved model is used instead.
     """
-    tickets = _labelled_tickets(open_tables(spark, source), split_date, settled_before)
+    tables = open_tables(spark, source)
+    tickets = _labelled_tickets(tables, split_date, settled_before)
     model = SavedModel.open(Warehouse(spark, target), "attendance", new=retrain)
     if retrain:
         model.keep_history(_student_records(tickets))
     features = _features()
+    enrolled = tables["student"].select("student_id", F.lit(True).alias("is_enrolled"))
     examples = materialize(
-        lookup(tickets, model.history(), ["student_id"], "left").select(
+        lookup(tickets, enrolled.join(model.history(), "student_id", "left"), ["student_id"], "left").select(
             "registration_id", "event_id", "label", "period", feature_vector(features).alias("features")
         )
     )
@@ -71,8 +73,7 @@ def _labelled_tickets(tables: Tables, split_date: date, settled_before: date) ->
         .otherwise("open")
     )
     events = not_null(tables["campus_event"], "scheduled_start").withColumn("period", period)
-    students = tables["student"].select("student_id", F.lit(True).alias("is_enrolled"))
-    tickets = lookup(lookup(tables["registration"], events, ["event_id"]), students, ["student_id"], "left")
+    tickets = lookup(tables["registration"], events, ["event_id"])
     return tickets.withColumn("label", F.when(has_status(*TICKET_STATUSES), is_attended().cast("int")))
 
 

@@ -70,10 +70,9 @@ def _stock_shelves(shelved: DataFrame, training: DataFrame, n_training: int, dep
     """The first ``depth`` events of each shelf, with the two shares that make up a score."""
     fans = training.groupBy("event_id").agg(F.count("*").alias("fans"))
     events = shelved.join(fans, "event_id", "left").withColumn("fans", or_zero("fans"))
-    shelf_fans = events.groupBy("shelf").agg(F.greatest(F.sum("fans"), F.lit(1)).alias("shelf_fans"))
-    leading = top_per_group(events, ["shelf"], [F.desc("fans"), "event_id"], depth)
+    events = with_group_totals(events, ["shelf"], shelf_fans=F.greatest(F.sum("fans"), F.lit(1)))
     organizer_share = F.when(F.col("shelf") != _GENERAL_SHELF, F.col("fans") / F.col("shelf_fans"))
-    return lookup(leading, shelf_fans, ["shelf"]).select(
+    return top_per_group(events, ["shelf"], [F.desc("fans"), "event_id"], depth).select(
         "shelf",
         F.floor(F.col("place") / _PAGE_SIZE).alias("page"),
         F.col("place").alias("depth"),

@@ -4,6 +4,10 @@ A line carries its foreign keys as columns and its other values as text cells. A
 lines with one ``target_table`` and ``batch_id``. A redelivered line is an exact copy.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,8 +23,17 @@ def lines_for(feed: DataFrame, spec: TableSpec) -> DataFrame:
 
 
 def without_copies(lines: DataFrame) -> DataFrame:
-    """Each line once. A stream remembers only ids; a batch groups whole lines, which needs no sort."""
-    return lines.dropDuplicates(["line_id"]) if lines.isStreaming else lines.distinct()
+    """Each line once. A stream remembers the ids that it has seen."""
+    if not lines.isStreaming:
+        return lines.distinct()
+
+    # A stream's deduplication has no step before its shuffle, so without this thinning every copy
+    # of a line that a faulty sender repeats endlessly would travel to the same task.
+    def thin_out(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks:
+            yield chunk.take(np.unique(chunk["line_id"], return_index=True)[1])
+
+    return lines.mapInArrow(thin_out, lines.schema).dropDuplicates(["line_id"])
 
 
 def distinct_lines(feed: DataFrame, spec: TableSpec) -> DataFrame:

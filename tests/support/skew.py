@@ -41,8 +41,11 @@ _SETTINGS = {
     "spark.shuffle.compress": "false",
 }
 
+_EVENT = {"event_id": "1"}
+# The hot student stays away from the largest events, where the profile would square their rows.
+_STUDENT = {"student_id": "if(event_id <= 2, student_id, 1)"}
+_EMAIL = "'shared@campus.example'"
 # Per table, the values given to the first and to the second third of its rows.
-_EVENT, _STUDENT, _EMAIL = {"event_id": "1"}, {"student_id": "1"}, "'shared@campus.example'"
 _HOT_KEYS = {
     "student": [{"email": _EMAIL, "name": "'Same Name'"}],
     "campus_event": [{"venue_id": "1", "organizer_id": "1", "category_id": "1"}],
@@ -73,7 +76,8 @@ def _skewed_query(table: str, mode: str) -> str:
     own_id = f"REPLACE (t.{first_column} AS {first_column})" if table in ("registration", "feedback") else ""
     return f"""
         FROM {table} t WHERE {third} > 0 UNION ALL
-        SELECT one.* {own_id} FROM (FROM {table} t WHERE {third} = 0) t, (FROM {table} ORDER BY ALL LIMIT 1) one
+        SELECT one.* {own_id} FROM (FROM {table} t WHERE {third} = 0) t,
+            (FROM {table} WHERE event_id IS NOT NULL AND student_id IS NOT NULL ORDER BY ALL LIMIT 1) one
     """
 
 
