@@ -9,23 +9,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quadrangle.operators.joins import lookup, with_group_totals
+from quadrangle.operators.parallel import map_concurrently
 from quadrangle.sources.scratch import materialize_counted, materialize_measured
 
 
-def member_communities(memberships: DataFrame, min_gain: float, max_sweeps: int) -> DataFrame:
+def member_communities(memberships: DataFrame, hints: DataFrame, min_gain: float, max_sweeps: int) -> DataFrame:
     """Label the members in distinct rows of ``set_id, member``.
 
-    Returns ``member, community, degree, links``: how many sets the member is in, and how many of
-    those were of the community when it joined. Sweeps end once modularity, which is at most 1,
-    grows by less than ``min_gain``.
+    The search only climbs, so it starts from the better of two groupings of the sets: the one in
+    ``hints`` (``set_id, community``) and every set by itself. Sweeps end once modularity, which is
+    at most 1, grows by less than ``min_gain``. Returns ``member, community, degree, links``: how
+    many sets the member is in, and how many of those are of their community.
     """
     edges = with_group_totals(memberships, ["member"], member_degree=F.count("*"))
     edges = with_group_totals(edges, ["set_id"], set_id_degree=F.count("*"))
     edges, n_edges = materialize_counted(edges)
     sets = edges.groupBy("set_id").agg(F.count("*").alias("degree"))
-    sets = sets.withColumn("community", F.col("set_id"))
+    starts = map_concurrently(
+        edges.sparkSession,
+        lambda grouping: _choose(edges, n_edges, "member", grouping, "set_id"),
+        [sets.join(hints, "set_id"), sets.withColumn("community", F.col("set_id"))],
+    )
 
-    members, modularity = _choose(edges, n_edges, "member", sets, "set_id")
+    members, modularity = max(starts, key=lambda start: start[1])
     for _ in range(max_sweeps):
         sets, _ = _choose(edges, n_edges, "set_id", members, "member")
         members, improved = _choose(edges, n_edges, "member", sets, "set_id")

@@ -15,6 +15,7 @@ from quadrangle.plans.intake.inspection import (
     coerce_types,
     defaulted_tickets,
     intake_delays,
+    intake_fault_summary,
     offered_tickets,
     provisional_keys,
     ticket_load_dates,
@@ -32,6 +33,7 @@ __all__ = [
     "event_ranking_after_append",
     "event_totals_after_append",
     "intake_delays",
+    "intake_fault_summary",
     "offered_tickets",
     "provisional_keys",
     "resume_intake_after_stop",

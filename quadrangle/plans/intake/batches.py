@@ -21,6 +21,7 @@ from quadrangle.sources.versioned import WRITE_ID
 from quadrangle.sources.warehouse import Warehouse
 
 _INTAKE_LABEL = "intake"
+_LATE = "late"
 _LEDGER_SCHEMA = (
     "target_table string, batch_id bigint, n_lines bigint, outcome string, first_id bigint, "
     "last_id bigint, faulty_lines bigint, reason string"
@@ -40,29 +41,40 @@ def apply_batches(
 
     The outcome is that of taking them one by one in ascending ``batch_id``, up to and including
     ``through_batch``. Parents are looked up in ``staged``. A batch is decided on the lines present
-    at that moment, so batches that are still arriving should be held back with ``through_batch``.
+    at that moment; a line that turns up afterwards is quarantined as ``late``.
     """
     ensure_stored(warehouse, staged, spec.name)
-    pending = distinct_lines(staged["intake_line"], spec)
+    lines = distinct_lines(staged["intake_line"], spec)
     if through_batch is not None:
-        pending = pending.where(F.col("batch_id") <= through_batch)
-    ledger = _completed_ledger(warehouse, spec)
-    if ledger is not None:
-        pending = lookup(pending, ledger.select("batch_id"), ["batch_id"], "anti")
+        lines = lines.where(F.col("batch_id") <= through_batch)
 
-    lines, n_lines = materialize_counted(judge_lines(pending, spec, staged))
-    if ledger is not None and n_lines == 0:
-        warehouse.refresh_catalog(spec.name)
-        return ledger
-    warehouse.append(spec.name, _decide(lines, spec, warehouse[spec.name]), _INTAKE_LABEL)
+    ledger, late = _completed_ledger(warehouse, spec), []
+    if ledger is not None:
+        lines, n_unseen = materialize_counted(_unseen(lines, warehouse.offered(spec.name), ledger))
+        if n_unseen == 0:
+            warehouse.refresh_catalog(spec.name)
+            return ledger
+        late, lines = [lines.where("rejection IS NOT NULL")], lines.where("rejection IS NULL")
+
+    decided = _decide(materialize(judge_lines(lines, spec, staged)), spec, warehouse[spec.name])
+    warehouse.append(spec.name, union_all([decided, *late]), _INTAKE_LABEL)
     return _completed_ledger(warehouse, spec)
 
 
 def appended_rows(warehouse: Warehouse, spec: TableSpec) -> DataFrame:
     """The stored rows that came from the feed: key, ``line_id``, then the other columns."""
     others = [name for name in spec.columns if name not in spec.primary_key]
-    from_feed = warehouse.stored(spec.name).where(F.col(WRITE_ID).endswith(_INTAKE_LABEL))
-    return from_feed.select(*spec.primary_key, "line_id", *others)
+    return _from_feed(warehouse.stored(spec.name)).select(*spec.primary_key, "line_id", *others)
+
+
+def _from_feed(rows: DataFrame) -> DataFrame:
+    return rows.where(F.col(WRITE_ID).endswith(_INTAKE_LABEL))
+
+
+def _unseen(lines: DataFrame, offered: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The lines that no earlier run has handled, with a ``rejection`` if their batch is decided."""
+    unseen = lines.join(_from_feed(offered).select("line_id"), "line_id", "anti")
+    return lookup(unseen, ledger.selectExpr("batch_id", f"'{_LATE}' AS rejection"), ["batch_id"], "left")
 
 
 def _decide(lines: DataFrame, spec: TableSpec, stored: DataFrame) -> DataFrame:
@@ -112,7 +124,8 @@ def _completed_ledger(warehouse: Warehouse, spec: TableSpec) -> DataFrame | None
 def _ledger_entries(decided: DataFrame, spec: TableSpec) -> DataFrame:
     new_id = F.col(spec.identity) if spec.identity else F.lit(None).cast("bigint")
     key_conflict = F.when(F.max("rejection") == "duplicate", f"duplicate:{'+'.join(spec.supplied_key)}")
-    return decided.groupBy(F.lit(spec.name).alias("target_table"), "batch_id").agg(
+    on_time = decided.where(f"rejection IS DISTINCT FROM '{_LATE}'")
+    return on_time.groupBy(F.lit(spec.name).alias("target_table"), "batch_id").agg(
         F.count("*").alias("n_lines"),
         F.coalesce(F.max("rejection"), F.lit("accepted")).alias("outcome"),
         F.min(new_id).alias("first_id"),

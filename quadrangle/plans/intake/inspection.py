@@ -7,8 +7,9 @@ from quadrangle.functions.cells import CELL_NAMES_SQL, has_cell_sql, has_stray_c
 from quadrangle.functions.conversion import from_text_sql
 from quadrangle.functions.times import day_of, minutes_between
 from quadrangle.model.tables import REGISTRATION
+from quadrangle.operators.joins import union_all
 from quadrangle.operators.rules import any_of
-from quadrangle.plans.intake.lines import spread_cells
+from quadrangle.plans.intake.lines import FAULTS, judge_lines, spread_cells
 from quadrangle.plans.loading.inserts import with_identity
 from quadrangle.sources.feed import FEED_TARGETS, distinct_lines, lines_for, without_copies
 from quadrangle.sources.staged import Source, open_tables
@@ -89,6 +90,33 @@ def coerce_types(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def intake_fault_summary(spark: SparkSession, source: Source) -> DataFrame:
+    """Show per table and kind of fault how many lines and batches it spoils, before any is applied.
+
+    ``good_lines_held_up`` counts the faultless lines that would be rejected with those batches.
+    """
+    tables = open_tables(spark, source)
+    lines = union_all(
+        judge_lines(distinct_lines(tables["intake_line"], spec), spec, tables).selectExpr(
+            f"'{spec.name}' AS target_table", "batch_id", "fault"
+        )
+        for spec in FEED_TARGETS
+    )
+    faults = [F.count_if(F.col("fault") == fault).alias(fault) for fault in FAULTS]
+    return (
+        lines.groupBy("target_table", "batch_id")
+        .agg(F.count_if(F.isnull("fault")).alias("good"), *faults)
+        .unpivot(["target_table", "good"], list(FAULTS), "fault", "n_lines")
+        .where("n_lines > 0")
+        .groupBy("target_table", "fault")
+        .agg(
+            F.sum("n_lines").alias("faulty_lines"),
+            F.count("*").alias("batches"),
+            F.sum("good").alias("good_lines_held_up"),
+        )
+    )
+
+
 def _ticket_lines(spark: SparkSession, source: Source) -> DataFrame:
     return distinct_lines(open_tables(spark, source)["intake_line"], REGISTRATION)
 

@@ -64,7 +64,7 @@ def predict_rating_from_comment(
 def _train(model: SavedModel, examples: DataFrame) -> None:
     stages = [
         HashingTF(inputCol="words", outputCol="features", numFeatures=_WORD_BUCKETS, binary=True),
-        LinearRegression(labelCol="rating", regParam=1e-3, standardization=False, tol=1e-3),
+        LinearRegression(labelCol="rating", regParam=1e-3, standardization=False, maxIter=30),
     ]
     mid_scale = (LOWEST_RATING + HIGHEST_RATING) / 2
     model.train(stages, examples, words=F.array().cast("array<string>"), rating=F.lit(mid_scale))

@@ -8,6 +8,7 @@ from quadrangle.plans.loading.full_load import (
     load_dataset_strict,
 )
 from quadrangle.plans.loading.renumbering import renumber_keys
+from quadrangle.plans.loading.triage import rejection_root_causes
 
 __all__ = [
     "export_student_profiles",
@@ -16,5 +17,6 @@ __all__ = [
     "load_dataset",
     "load_dataset_strict",
     "load_events_from_files",
+    "rejection_root_causes",
     "renumber_keys",
 ]

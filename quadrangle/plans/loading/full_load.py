@@ -14,7 +14,7 @@ from quadrangle.operators.parallel import map_concurrently
 from quadrangle.plans.integrity.audit import audit
 from quadrangle.plans.reports import publishing
 from quadrangle.sources.staged import Source, Tables, open_tables
-from quadrangle.sources.warehouse import Warehouse
+from quadrangle.sources.warehouse import Reload, Warehouse
 
 # What can become of a staged row. Of the three rejections, the first that applies is recorded.
 FATES = ("loaded", "invalid", "orphaned", "duplicate")
@@ -56,7 +56,8 @@ def load_tables(staged: Tables, warehouse: Warehouse, names: Iterable[str] = TAB
     """Replace the named tables and their ancestors, quarantining the rows that break a rule.
 
     Children are checked against the parents as loaded, so rejections cascade. Tables whose
-    parents are all loaded are written side by side, each in a single pass.
+    parents are all loaded are written side by side, each in a single pass. Readers keep seeing the
+    earlier tables until the last new one is complete.
     """
     waiting = with_ancestors(names)
     repeats = most_repeats(
@@ -66,17 +67,19 @@ def load_tables(staged: Tables, warehouse: Warehouse, names: Iterable[str] = TAB
             for family, key in spec.keys.items()
         }
     )
+    reload = Reload(warehouse)
 
     def load(spec: TableSpec) -> None:
         own_repeats = {family: repeats[spec.name, family] for family in spec.keys}
-        judged = judge_staged_rows(staged[spec.name], spec, warehouse, own_repeats)
-        warehouse.replace(spec.name, rules.as_stored(judged, spec))
+        judged = judge_staged_rows(staged[spec.name], spec, reload, own_repeats)
+        reload.stage(spec.name, rules.as_stored(judged, spec))
 
     while waiting:
         unloaded = {spec.name for spec in waiting}
         ready = [spec for spec in waiting if unloaded.isdisjoint(spec.parents)]
         map_concurrently(warehouse.spark, load, ready)
         waiting = [spec for spec in waiting if spec not in ready]
+    reload.commit()
 
 
 def load_summary(warehouse: Warehouse) -> DataFrame:
@@ -120,12 +123,12 @@ def load_dataset_strict(
     staged, warehouse = open_tables(spark, source), Warehouse(spark, target, database)
     report = warehouse.files("load_audit").replace(audit(spark, staged))
     is_clean = report.where(F.col("violating_rows") > 0).isEmpty()
-
-    def store(spec: TableSpec) -> None:
-        warehouse.replace(spec.name, rules.as_stored(staged[spec.name], spec))
-
     if is_clean:
-        map_concurrently(spark, store, TABLES.values())
+        reload = Reload(warehouse)
+        map_concurrently(
+            spark, lambda name: reload.stage(name, rules.as_stored(staged[name], TABLES[name])), TABLES
+        )
+        reload.commit()
         publishing.publish_all(warehouse)
     return report.withColumn("published", F.lit(is_clean))
 

@@ -8,7 +8,7 @@ from quadrangle.operators.joins import lookup
 from quadrangle.operators.ordering import number_rows
 from quadrangle.operators.parallel import map_concurrently
 from quadrangle.sources.staged import Source, open_tables
-from quadrangle.sources.warehouse import Warehouse
+from quadrangle.sources.warehouse import Reload, Warehouse
 
 
 def renumber_keys(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
@@ -31,11 +31,14 @@ def renumber_keys(spark: SparkSession, source: Source, target: str | None = None
         tickets = numbered[REGISTRATION].withColumnRenamed(parent.identity, _old_id(parent))
         numbered[REGISTRATION] = lookup(tickets, id_maps[parent], [_old_id(parent)], "left")
 
+    reload = Reload(warehouse)
+
     def store(spec: TableSpec) -> DataFrame:
         warehouse.files(f"{spec.name}_id_map").replace(id_maps[spec])
-        return warehouse.replace(spec.name, numbered[spec].select(*spec.columns, _old_id(spec)))
+        return reload.stage(spec.name, numbered[spec].select(*spec.columns, _old_id(spec)))
 
     *_, tickets = map_concurrently(spark, store, specs)
+    reload.commit()
     return tickets.select("old_registration_id", "registration_id", "event_id", "student_id")
 
 

@@ -30,7 +30,7 @@ rejections AS (
     SELECT *, CASE WHEN invalid THEN 'invalid' WHEN orphaned THEN 'orphaned' END AS rejection
     FROM judged LEFT JOIN orphans USING (table_name, doc)
 )
-SELECT table_name, row_id, n_rows, rejection,
+SELECT table_name, doc, row_id, n_rows, rejection,
        rejection IS NULL AND 1 = row_number() OVER (
            PARTITION BY table_name, rejection, coalesce(unique_key, concat(row_id, '/', member_id))
            ORDER BY row_id

@@ -34,8 +34,9 @@ def audience_communities(
     tables = open_tables(spark, source)
     tickets = only_known(tables["registration"].where(is_active()), tables, "student", "campus_event")
     memberships = distinct_keys(tickets, *PAIR).toDF("set_id", "member")
+    by_organizer = tables["campus_event"].select("event_id", "organizer_id").toDF("set_id", "community")
     members = with_group_totals(
-        member_communities(memberships, min_gain, max_sweeps),
+        member_communities(memberships, by_organizer, min_gain, max_sweeps),
         ["community"],
         community_id=F.min("member"),
         community_size=F.count("*"),

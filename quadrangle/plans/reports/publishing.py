@@ -4,10 +4,15 @@ Nothing here is stored. The views are evaluated on read, so they follow appends
 without being published again. Each function returns the SQL name of what it published.
 """
 
+import logging
+
 from quadrangle.model.tables import CAMPUS_EVENT, TABLES
+from quadrangle.operators.parallel import map_concurrently
 from quadrangle.plans.reports import definitions
 from quadrangle.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 
 def publish_event_ranking(warehouse: Warehouse) -> str:
     """Publish the view ``event_ranking``."""
@@ -41,15 +46,15 @@ def publish_computed_columns(warehouse: Warehouse) -> str:
 def publish_all(warehouse: Warehouse) -> None:
     """Make a fully loaded warehouse available to SQL users: tables, function and views."""
     _register(warehouse, *TABLES)
-    publish_computed_columns(warehouse)
-    publish_event_ranking(warehouse)
-    publish_student_profile(warehouse)
+    publishers = (publish_computed_columns, publish_event_ranking, publish_student_profile)
+    map_concurrently(warehouse.spark, lambda publish: publish(warehouse), publishers)
 
 
 def _register(warehouse: Warehouse, *names: str) -> dict[str, str]:
-    return {name: warehouse.register(name) for name in names}
+    return dict(zip(names, map_concurrently(warehouse.spark, warehouse.register, names)))
 
 
 def _publish_view(warehouse: Warehouse, name: str, query: str) -> str:
     warehouse.spark.sql(f"CREATE OR REPLACE VIEW {warehouse.qualified(name)} AS {query}")
+    log.info("published the view %s", warehouse.qualified(name))
     return warehouse.qualified(name)

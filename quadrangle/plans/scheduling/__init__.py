@@ -1,9 +1,15 @@
 """Venues, equipment and staff over time."""
 
-from quadrangle.plans.scheduling.resources import coordinator_workload, equipment_peak_demand, event_run_sheet
+from quadrangle.plans.scheduling.resources import (
+    coordinator_schedule_clashes,
+    coordinator_workload,
+    equipment_peak_demand,
+    event_run_sheet,
+)
 from quadrangle.plans.scheduling.venues import venue_double_bookings, venue_monthly_usage
 
 __all__ = [
+    "coordinator_schedule_clashes",
     "coordinator_workload",
     "equipment_peak_demand",
     "event_run_sheet",

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from quadrangle.functions.campus import duration_minutes, ends_after_start
 from quadrangle.functions.numbers import or_zero
 from quadrangle.functions.times import day_of, month_start
+from quadrangle.operators.intervals import overlapping_pairs
 from quadrangle.operators.joins import distinct_keys, lookup, not_null
 from quadrangle.operators.ordering import top_per_group, with_sum_before
 from quadrangle.plans.facts import count_tickets
@@ -76,6 +77,14 @@ def coordinator_workload(spark: SparkSession, source: Source) -> DataFrame:
     return workload.join(distinct_keys(tables["coordinator"], "coordinator_id"), "coordinator_id")
 
 
+def coordinator_schedule_clashes(spark: SparkSession, source: Source) -> DataFrame:
+    """Find coordinators who are assigned to two events at once."""
+    tables = open_tables(spark, source)
+    assigned = distinct_keys(tables["event_coordinator"], "event_id", "coordinator_id")
+    duties = lookup(assigned, tables["campus_event"].where(ends_after_start()), ["event_id"])
+    return overlapping_pairs(duties, "coordinator_id", "event_id", "scheduled_start", "scheduled_end")
+
+
 def event_run_sheet(spark: SparkSession, source: Source) -> DataFrame:
     """Gather each event's category, venue, organizer, staff, equipment and volunteers in one row.
 

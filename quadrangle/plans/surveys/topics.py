@@ -1,8 +1,11 @@
-"""Themes in the free-text suggestions."""
+"""Themes in the free-text suggestions.
 
-from pyspark.ml import Pipeline
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, CountVectorizer, Normalizer, StopWordsRemover
+Suggestions are a few words long, too short for topic models, so they are grouped by their frequent
+phrases instead (Beil, Ester and Xu, "Frequent term-based text clustering", 2002). This needs no
+number of themes, no iterations and no seed, and every theme comes with a readable name.
+"""
+
+from pyspark.ml.feature import NGram, StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,47 +13,38 @@ from quadrangle.functions.answers import SUGGESTION, answer_to, parse_answers
 from quadrangle.functions.text import words
 from quadrangle.operators.joins import lookup, not_null, with_group_totals
 from quadrangle.operators.ordering import top_per_group
-from quadrangle.sources.scratch import materialize, materialize_counted
+from quadrangle.sources.scratch import materialize
 from quadrangle.sources.staged import Source, Tables, open_tables
 
 _CLAUSE_BREAK = r"[,;.!?\n]+"
-_KEYWORDS_PER_TOPIC = 4
-_RESULT_SCHEMA = "organizer_id bigint, topic int, keywords string, mentions bigint, weight double"
+# A pair of words says more than one, so it wins over a word that is up to this much more common.
+_PAIR_PREFERENCE = 3
 
 
-def survey_suggestion_topics(
-    spark: SparkSession, source: Source, *, topics: int = 16, seed: int = 0
-) -> DataFrame:
+def survey_suggestion_topics(spark: SparkSession, source: Source, *, min_mentions: int = 3) -> DataFrame:
     """Discover recurring themes in the suggestions and give their weight for each organizer.
 
-    One suggestion often makes several points, so it is cut into clauses, which are clustered by
-    k-means on unit TF-IDF vectors. ``keywords`` are a theme's commonest words, ``mentions`` counts
-    the organizer's clauses in it, and ``weight`` is their share of all the organizer's clauses.
+    One suggestion often makes several points, so it is cut into clauses. A clause's ``theme`` is
+    its most widely used word or pair of neighbouring words, stop words aside, or null if none has
+    ``min_mentions``. ``example`` is the theme's commonest clause, ``mentions`` counts the
+    organizer's clauses in the theme, and ``weight`` is their share of all the organizer's clauses.
     """
-    clauses, n_clauses = materialize_counted(_clauses(open_tables(spark, source)))
-    if n_clauses == 0:
-        return spark.createDataFrame([], _RESULT_SCHEMA)
-    steps = [
-        CountVectorizer(inputCol="terms", outputCol="counts"),
-        IDF(inputCol="counts", outputCol="weighted"),
-        Normalizer(inputCol="weighted", outputCol="features"),
-        KMeans(k=topics, seed=seed, predictionCol="topic"),
-    ]
-    clustered = Pipeline(stages=steps).fit(clauses).transform(clauses)
-    themed = materialize(clustered.select("organizer_id", "topic", "terms"))
+    said = materialize(_clause_mentions(open_tables(spark, source)))
+    total = F.sum("mentions").alias("mentions")
+    themes = materialize(_themes(said.groupBy("clause").agg(total), min_mentions))
+    examples = top_per_group(themes, ["theme"], [F.desc("mentions"), "clause"], 1)
 
-    mentions = (
-        not_null(themed, "organizer_id").groupBy("organizer_id", "topic").agg(F.count("*").alias("mentions"))
-    )
+    themed = lookup(not_null(said, "organizer_id"), themes.drop("mentions"), ["clause"], "left")
+    mentions = themed.groupBy("organizer_id", "theme").agg(total)
     totalled = with_group_totals(mentions, ["organizer_id"], overall=F.sum("mentions"))
-    weight = (F.col("mentions") / F.col("overall")).alias("weight")
-    named = lookup(totalled, _keywords(themed), ["topic"])
-    return named.select("organizer_id", "topic", "keywords", "mentions", weight)
+    return totalled.join(examples.selectExpr("theme", "clause AS example"), "theme", "left").selectExpr(
+        "organizer_id", "theme", "example", "mentions", "mentions / overall AS weight"
+    )
 
 
-def _clauses(tables: Tables) -> DataFrame:
-    """``organizer_id, terms`` for every clause of a suggestion that has more than stop words."""
-    stop_words = F.split(F.lit(" ".join(StopWordsRemover.loadDefaultStopWords("english"))), " ")
+def _clause_mentions(tables: Tables) -> DataFrame:
+    """Per organizer and clause, the number of responses whose suggestion holds the clause."""
+    clauses = F.transform(F.split("suggestion", _CLAUSE_BREAK), lambda part: F.array_join(words(part), " "))
     suggestions = (
         tables["survey_response"]
         .distinct()
@@ -59,14 +53,23 @@ def _clauses(tables: Tables) -> DataFrame:
     )
     return (
         lookup(suggestions, tables["campus_event"], ["event_id"], "left")
-        .withColumn("clause", F.explode(F.split("suggestion", _CLAUSE_BREAK)))
-        .select("organizer_id", F.array_except(words("clause"), stop_words).alias("terms"))
-        .where(F.size("terms") > 0)
+        .withColumn("clause", F.explode(F.array_except(clauses, F.array(F.lit("")))))
+        .groupBy("organizer_id", "clause")
+        .agg(F.count("*").alias("mentions"))
     )
 
 
-def _keywords(themed: DataFrame) -> DataFrame:
-    usage = themed.select("topic", F.explode("terms").alias("term")).groupBy("topic", "term").count()
-    commonest = top_per_group(usage, ["topic"], [F.desc("count"), "term"], _KEYWORDS_PER_TOPIC)
-    in_order = F.sort_array(F.collect_list(F.struct("place", "term")))["term"]
-    return commonest.groupBy("topic").agg(F.array_join(in_order, ", ").alias("keywords"))
+def _themes(clauses: DataFrame, min_mentions: int) -> DataFrame:
+    """``clause, mentions, theme`` of the clauses that hold a recurring phrase."""
+    terms = StopWordsRemover(inputCol="words", outputCol="terms", caseSensitive=True)
+    pairs = NGram(n=2, inputCol="terms", outputCol="pairs")
+    phrases = pairs.transform(terms.transform(clauses.withColumn("words", F.split("clause", " "))))
+    # A digest stands in for the clause, which would otherwise be copied for each of its phrases.
+    uses = phrases.select(
+        F.md5("clause").alias("digest"), "mentions", F.explode(F.array_union("terms", "pairs")).alias("theme")
+    )
+    supported = with_group_totals(uses, ["theme"], support=F.sum("mentions"))
+    strength = F.col("support") * F.when(F.col("theme").contains(" "), _PAIR_PREFERENCE).otherwise(1)
+    recurring = supported.where(F.col("support") >= min_mentions)
+    strongest = top_per_group(recurring, ["digest"], [strength.desc(), "theme"], 1).select("digest", "theme")
+    return clauses.join(strongest, F.md5("clause") == F.col("digest")).drop("digest")

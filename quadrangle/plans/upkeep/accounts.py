@@ -1,7 +1,7 @@
 """Merging and removing student accounts without leaving a child row behind.
 
-Both jobs write the child tables before ``student``. With a warehouse as both source and target, a
-stopped run therefore never strands a child, and running again finishes the work.
+Both jobs write all five tables before they switch to any. A warehouse can therefore be both source
+and target, and running again after a stop finishes the work.
 """
 
 from collections.abc import Iterable
@@ -14,7 +14,7 @@ from quadrangle.functions.text import email_address, normalized
 from quadrangle.operators.joins import lookup, name_rows, not_null, union_all
 from quadrangle.operators.parallel import map_concurrently
 from quadrangle.sources.staged import Source, Tables, open_tables
-from quadrangle.sources.warehouse import Warehouse
+from quadrangle.sources.warehouse import Reload, Warehouse
 
 # The tables that name a student, and what the merge report calls their rows.
 _CHILDREN = {
@@ -41,14 +41,16 @@ def merge_duplicate_students(spark: SparkSession, source: Source, target: str |
         rows = lookup(before[name], retired, ["student_id"], "left")
         return rows.withColumn("kept_student_id", F.coalesce("kept_student_id", "student_id"))
 
-    def move_rows(name: str) -> None:
-        moved = with_kept_id(name).withColumn("student_id", F.col("kept_student_id"))
-        warehouse.replace(name, moved.drop("kept_student_id"))
+    def merged(name: str) -> DataFrame:
+        if name == "student":
+            return before[name].join(retired, "student_id", "anti")
+        return with_kept_id(name).withColumn("student_id", F.col("kept_student_id")).drop("kept_student_id")
 
     paired = {name: with_kept_id(name) for name in ("feedback", "event_volunteer")}
     warehouse.files("merge_collisions").replace(_collisions(paired, retired))
-    map_concurrently(spark, move_rows, _CHILDREN)
-    warehouse.replace("student", before["student"].join(retired, "student_id", "anti"))
+    reload = Reload(warehouse)
+    map_concurrently(spark, lambda name: reload.stage(name, merged(name)), before)
+    reload.commit()
 
     counts = [F.count_if(F.col("table_name") == name).alias(rows) for name, rows in _CHILDREN.items()]
     mentions = lookup(_student_mentions(before, _CHILDREN), retired, ["student_id"], "semi")
@@ -92,31 +94,33 @@ def purge_graduated_students(
     """Delete the students who graduated before a year, together with all that names them.
 
     Their tickets are anonymized instead, so event totals do not change. The written tables are
-    checked for any remaining mention. Returns the rows before, deleted, anonymized and after.
+    checked for any remaining mention before they take effect. Returns the rows before, deleted,
+    anonymized and after. Replaced files keep the old rows until their folders are expired.
     """
     before, warehouse = _snapshot(open_tables(spark, source)), Warehouse(spark, target)
     has_graduated = F.coalesce(F.col("year") < before_year, F.lit(False))
     purged = before["student"].where(has_graduated).select("student_id", F.lit(True).alias("purged"))
     stays = F.col("purged").isNull()
 
-    def purge(name: str) -> None:
+    def remaining(name: str) -> DataFrame:
+        if name == "student":
+            return before[name].where(~has_graduated)
         rows = lookup(before[name], purged, ["student_id"], "left")
         if name == "registration":
-            rows = rows.withColumns({column: F.when(stays, F.col(column)) for column in _TICKET_HOLDER_COLUMNS})
-        else:
-            rows = rows.where(stays)
-        warehouse.replace(name, rows.drop("purged"))
+            holder = {column: F.when(stays, F.col(column)) for column in _TICKET_HOLDER_COLUMNS}
+            return rows.withColumns(holder).drop("purged")
+        return rows.where(stays).drop("purged")
 
-    map_concurrently(spark, purge, _CHILDREN)
-    warehouse.replace("student", before["student"].where(~has_graduated))
-
-    report = warehouse.files("purge_report").replace(_purge_report(before, warehouse, purged))
+    reload = Reload(warehouse)
+    map_concurrently(spark, lambda name: reload.stage(name, remaining(name)), before)
+    report = warehouse.files("purge_report").replace(_purge_report(before, reload, purged))
     if not report.where(F.col("left_behind") > 0).isEmpty():
-        raise RuntimeError(f"rows in {warehouse.root} still name purged students; see purge_report")
+        raise RuntimeError(f"written rows still name purged students; see {warehouse.root}/purge_report")
+    reload.commit()
     return report.drop("left_behind")
 
 
-def _purge_report(before: dict[str, DataFrame], after: Warehouse, purged: DataFrame) -> DataFrame:
+def _purge_report(before: dict[str, DataFrame], after: Tables, purged: DataFrame) -> DataFrame:
     was, is_now = F.col("moment") == "before", F.col("moment") == "after"
     is_ticket = F.col("table_name") == "registration"
     mentions = union_all(
@@ -125,7 +129,7 @@ def _purge_report(before: dict[str, DataFrame], after: Warehouse, purged: DataFr
     )
     marked = lookup(mentions, purged, ["student_id"], "left")
     return (
-        union_all([marked, name_rows(after.spark, "table_name", before)])
+        union_all([marked, name_rows(purged.sparkSession, "table_name", before)])
         .groupBy("table_name")
         .agg(
             F.count_if(was).alias("rows_before"),

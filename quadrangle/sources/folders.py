@@ -21,22 +21,20 @@ def _resolve(spark: SparkSession, path: str):
     return location.getFileSystem(configuration), location
 
 
-def exists(spark: SparkSession, path: str) -> bool:
+def is_file(spark: SparkSession, path: str) -> bool:
     file_system, location = _resolve(spark, path)
-    return file_system.exists(location)
+    return file_system.isFile(location)
 
 
-def is_file(spark: SparkSession, path: str) -> bool:
+def touch(spark: SparkSession, path: str) -> None:
+    """Make an empty file that must not exist yet."""
     file_system, location = _resolve(spark, path)
-    return file_system.isFile(location)
+    file_system.create(location, False).close()
 
 
-def child_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder; none if it does not exist."""
-    file_system, location = _resolve(spark, folder)
-    if not file_system.exists(location):
-        return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    file_system, location = _resolve(spark, pattern)
+    return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -1,26 +1,28 @@
 """Parquet output that can be replaced or extended without ever being half written.
 
-Each write goes to a new numbered subfolder, and counts only once Spark has left its ``_SUCCESS``
-marker there. Nothing is overwritten, so a job can be stopped at any point and can replace the
-table that it is reading. There must be one writer per table at a time.
+Each write goes to a new numbered subfolder, and counts only once a marker file is put there.
+Nothing is overwritten, so a job can be stopped at any point and can replace the table that it is
+reading. There must be one writer per table at a time.
 """
 
 import re
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from quadrangle.sources.folders import child_names, exists
+from quadrangle.sources.folders import matching_paths, touch
 
 WRITE_ID = "write_id"
 """The partition column that names the write of a row. Later writes sort higher."""
 
-_SUBFOLDER = re.compile(rf"{WRITE_ID}=(\d+-(?:replace|append)(?:-[\w-]+)?)")
+REPLACE = "replace"
+_MARKER = "_COMMITTED"
 
 
 class VersionedTable:
-    """A table made of its newest finished replacement and the finished appends after it."""
+    """A table made of its newest committed replacement and the committed appends after it."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -31,44 +33,39 @@ class VersionedTable:
 
     def current_writes(self) -> list[str]:
         """The ids of the writes that make up the table, oldest first."""
-        current = []
-        for write_id in reversed(self._all_writes()):
-            if exists(self.spark, f"{self.path(write_id)}/_SUCCESS"):
-                current.append(write_id)
-                if write_id.split("-")[1] == "replace":
-                    break
-        return current[::-1]
+        committed = self._write_ids(f"*/{_MARKER}")
+        newest_replacement = max((name for name in committed if name.partition("-")[2] == REPLACE), default="")
+        return [name for name in committed if name >= newest_replacement]
 
     def superseded_folders(self) -> list[str]:
         """Replaced or abandoned folders, which may be expired once no query reads them."""
         current = self.current_writes()
-        newest = max(current, default="")
-        older = {write_id for write_id in self._all_writes() if write_id < newest}
-        return [self.path(write_id) for write_id in sorted(older.difference(current))]
+        older = {name for name in self._write_ids("*") if name < max(current, default="")}
+        return [self.path(name) for name in sorted(older.difference(current))]
 
     def has_append(self, label: str) -> bool:
-        """Whether an append with this label has finished, so that a rerun can skip it."""
-        return any(
-            exists(self.spark, f"{self.path(write_id)}/_SUCCESS")
-            for write_id in self._all_writes()
-            if write_id.endswith(f"-append-{label}")
-        )
+        """Whether an append with this label is committed, so that a rerun can skip it."""
+        return bool(self._write_ids(f"*-append-{label}/{_MARKER}"))
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make ``rows`` the whole table, and return them as read from the new files."""
-        return self._write(rows, "replace", partition_by)
+        return self.stage(rows, REPLACE, partition_by).commit()
 
-    def append(
-        self, rows: DataFrame, label: str = "rows", partition_by: Sequence[str] = ()
-    ) -> DataFrame:
+    def append(self, rows: DataFrame, label: str = "rows", partition_by: Sequence[str] = ()) -> DataFrame:
         """Add ``rows`` to the table, and return them as read from the new files."""
         if not re.fullmatch(r"[\w-]+", label):
             raise ValueError(f"a label may hold only letters, digits, '_' and '-': {label!r}")
-        return self._write(rows, f"append-{label}", partition_by)
+        return self.stage(rows, f"append-{label}", partition_by).commit()
 
-    def read(
-        self, schema: StructType | str | None = None, writes: Sequence[str] | None = None
-    ) -> DataFrame:
+    def stage(self, rows: DataFrame, kind: str, partition_by: Sequence[str] = ()) -> "StagedWrite":
+        """Write the files of a replacement or an append without making them part of the table yet."""
+        last = max((int(name.partition("-")[0]) for name in self._write_ids("*")), default=0)
+        write_id = f"{last + 1:010d}-{kind}"
+        rows.write.parquet(self.path(write_id), partitionBy=list(partition_by))
+        written = self.read(rows.schema, [write_id]).selectExpr([f"`{name}`" for name in rows.columns])
+        return StagedWrite(self.path(write_id), written)
+
+    def read(self, schema: StructType | str | None = None, writes: Sequence[str] | None = None) -> DataFrame:
         """The rows of the table, or of some of its writes, with their ``write_id``."""
         writes = self.current_writes() if writes is None else writes
         if not writes:
@@ -78,13 +75,19 @@ class VersionedTable:
             reader = reader.schema(schema)
         return reader.parquet(*map(self.path, writes))
 
-    def _all_writes(self) -> list[str]:
-        found = map(_SUBFOLDER.fullmatch, child_names(self.spark, self.folder))
-        return [match[1] for match in found if match]
+    def _write_ids(self, pattern: str) -> list[str]:
+        paths = matching_paths(self.spark, self.path(pattern))
+        return sorted(path.rpartition(f"/{WRITE_ID}=")[2].partition("/")[0] for path in paths)
 
-    def _write(self, rows: DataFrame, kind: str, partition_by: Sequence[str]) -> DataFrame:
-        last = max((int(write_id.split("-")[0]) for write_id in self._all_writes()), default=0)
-        write_id = f"{last + 1:010d}-{kind}"
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(self.path(write_id), partitionBy=list(partition_by))
-        return self.read(rows.schema, [write_id]).selectExpr([f"`{name}`" for name in rows.columns])
+
+@dataclass(frozen=True)
+class StagedWrite:
+    """Complete files that readers of the table do not see yet."""
+
+    folder: str
+    rows: DataFrame
+
+    def commit(self) -> DataFrame:
+        """Make the write part of its table, and return its rows."""
+        touch(self.rows.sparkSession, f"{self.folder}/{_MARKER}")
+        return self.rows

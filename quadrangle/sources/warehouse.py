@@ -9,7 +9,7 @@ from quadrangle.functions.text import sql_strings
 from quadrangle.model.tables import TABLES
 from quadrangle.sources.folders import output_folder
 from quadrangle.sources.staged import CELLS_TYPE
-from quadrangle.sources.versioned import WRITE_ID, VersionedTable
+from quadrangle.sources.versioned import REPLACE, WRITE_ID, StagedWrite, VersionedTable
 
 # What the files may hold besides a table's own columns: why a row was rejected, the intake line
 # that it came from, and the two partition columns.
@@ -60,9 +60,10 @@ class Warehouse:
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the contents of a table, and return them as written."""
-        written = self.files(name).replace(_with_section(rows), ["section"])
-        self.refresh_catalog(name)
-        return written.drop("section")
+        reload = Reload(self)
+        written = reload.stage(name, rows)
+        reload.commit()
+        return written
 
     def append(self, name: str, rows: DataFrame, label: str = "rows") -> DataFrame:
         """Add ``rows`` to a table, and return them as written."""
@@ -104,6 +105,34 @@ class Warehouse:
             )
 
 
+class Reload:
+    """New contents for several tables, kept from readers until all of them are written.
+
+    Writing takes nearly all the time of a job, and a stop during it changes no table.
+    """
+
+    def __init__(self, warehouse: Warehouse):
+        self.warehouse = warehouse
+        self._staged: dict[str, StagedWrite] = {}
+
+    def __getitem__(self, name: str) -> DataFrame:
+        """The rows that a staged table is going to hold."""
+        return self._staged[name].rows.where(f"section = '{_STORED}'").selectExpr(TABLES[name].columns)
+
+    def stage(self, name: str, rows: DataFrame) -> DataFrame:
+        """Write the new contents of a table, and return them as written."""
+        self._staged[name] = self.warehouse.files(name).stage(_with_section(rows), REPLACE, ["section"])
+        return self._staged[name].rows.drop("section")
+
+    def commit(self) -> None:
+        """Switch to the new contents, children first so that a removed parent strands none."""
+        names = [name for name in reversed(TABLES) if name in self._staged]
+        for name in names:
+            self._staged[name].commit()
+        for name in names:
+            self.warehouse.refresh_catalog(name)
+
+
 def _with_section(rows: DataFrame) -> DataFrame:
     is_rejected = "rejection IS NOT NULL" if "rejection" in rows.columns else "false"
     return rows.selectExpr("*", f"if({is_rejected}, '{_QUARANTINE}', '{_STORED}') AS section")

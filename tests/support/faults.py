@@ -3,7 +3,7 @@
 from contextlib import contextmanager
 from unittest.mock import patch
 
-from quadrangle.sources.versioned import VersionedTable
+from quadrangle.sources.versioned import StagedWrite
 
 
 class Stopped(Exception):
@@ -11,16 +11,16 @@ class Stopped(Exception):
 
 
 @contextmanager
-def stopping_at(folder_part: str, after_write: bool = False):
-    """Fail just before, or just after, any write to a table with ``folder_part`` in its path."""
-    write = VersionedTable._write
-
-    def interrupted(table, *arguments):
-        is_victim = f"/{folder_part}/" in f"{table.folder}/"
-        written = write(table, *arguments) if after_write or not is_victim else None
-        if is_victim:
-            raise Stopped(table.folder)
-        return written
-
-    with patch.object(VersionedTable, "_write", interrupted):
+def stopping_at(folder_part: str, after_commit: bool = False):
+    """Fail just before, or just after, committing any write with ``folder_part`` in its path."""
+    commit = StagedWrite.commit
+
+    def interrupted(write: StagedWrite):
+        if f"/{folder_part}/" not in write.folder:
+            return commit(write)
+        if after_commit:
+            commit(write)
+        raise Stopped(write.folder)
+
+    with patch.object(StagedWrite, "commit", interrupted):
         yield

@@ -2,7 +2,7 @@
 
 import pytest
 
-from quadrangle import StagedTables, Warehouse
+from quadrangle import StagedTables
 from quadrangle.model.tables import FEEDBACK, REGISTRATION
 from quadrangle.plans import intake
 from quadrangle.plans.intake.batches import appended_rows, apply_batches
@@ -44,7 +44,7 @@ def test_a_rejected_batch_blocks_nothing_and_uses_no_key(spark, stage, warehouse
 def test_a_run_stopped_anywhere_resumes_to_the_result_of_an_unbroken_one(spark, messy, target, warehouse):
     with stopping_at("intake_ledger/feedback"), pytest.raises(Stopped):
         intake.resume_intake_after_stop(spark, messy, target, through_batch=60)
-    with stopping_at("target/event_volunteer"), stopping_at("target/registration", after_write=True):
+    with stopping_at("target/event_volunteer"), stopping_at("target/registration", after_commit=True):
         with pytest.raises(Stopped):
             intake.resume_intake_after_stop(spark, messy, target)
 
@@ -59,11 +59,14 @@ def test_a_run_stopped_anywhere_resumes_to_the_result_of_an_unbroken_one(spark,
         assert warehouse[spec.name].count() == staged.count() + accepted[spec.name]
 
 
-def test_a_later_run_applies_only_new_batches(spark, stage, target):
+def test_a_later_run_applies_new_batches_and_quarantines_late_lines(spark, stage, target, warehouse):
     first = line(1, 1, "registration")
     folder = stage(**parents(), registration=[ticket(7, 1, 1)], intake_line=[first])
     assert_rows(intake.event_totals_after_append(spark, folder, target), [(1, 1, 2)])
     assert_rows(intake.event_totals_after_append(spark, folder, target), [(1, 2, 2)])
-    add_file(folder, "intake_line", [first, line(2, 2, "registration")])
+    add_file(folder, "intake_line", [first, line(2, 2, "registration"), line(3, 1, "registration")])
     assert_rows(intake.event_totals_after_append(spark, folder, target), [(1, 2, 3)])
-    assert_rows(Warehouse(spark, target)["registration"].select("registration_id"), [(7,), (8,), (9,)])
+    assert_rows(warehouse["registration"].select("registration_id"), [(7,), (8,), (9,)])
+    assert_rows(warehouse.quarantine("registration").select("line_id", "rejection"), [(3, "late")])
+    ledger = apply_batches(warehouse, StagedTables(spark, folder), REGISTRATION)
+    assert_rows(ledger.select("batch_id", "n_lines", "outcome"), [(1, 1, "accepted"), (2, 1, "accepted")])

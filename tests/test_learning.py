@@ -195,15 +195,20 @@ def test_planted_communities_are_found_despite_an_event_that_everyone_attends(sp
 def test_planted_suggestion_themes_are_found_and_weighed(spark, stage):
     # Made-up suggestions: organizer 1 hears mostly about food, organizer 2 only about transport.
     said = [(1, "Free vegan snacks")] * 4 + [(1, "Vegan snacks please, and a late bus")] * 2
-    said += [(2, "A late bus home")] * 3 + [(2, "the")]
+    said += [(2, "A late bus home! " * 50)] * 3 + [(2, "Juggling"), (2, "123")]
     responses = [
         {"survey_id": number, "event_id": event_id, "answers": json.dumps({"q3": text})}
         for number, (event_id, text) in enumerate(said)
     ]
     folder = stage(campus_event=[event(1), event(2, organizer_id=2)], survey_response=responses + responses[:2])
     assert_rows(
-        survey_suggestion_topics(spark, folder, topics=2).drop("topic"),
-        [(1, "snacks, vegan, free, please", 6, 0.75), (1, "bus, late, home", 2, 0.25), (2, "bus, late, home", 3, 1.0)],
+        survey_suggestion_topics(spark, folder),
+        [
+            (1, "vegan snacks", "free vegan snacks", 6, 0.75),
+            (1, "late bus", "a late bus home", 2, 0.25),
+            (2, "late bus", "a late bus home", 3, 0.75),
+            (2, None, None, 1, 0.25),
+        ],
     )
 
 

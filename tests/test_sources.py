@@ -13,6 +13,7 @@ from quadrangle.plans.loading.exchange import import_csv
 from quadrangle.sources.folders import shared_folder
 from quadrangle.sources.scratch import materialize_counted
 from quadrangle.sources.versioned import VersionedTable
+from quadrangle.sources.warehouse import Reload
 from tests.support.compare import assert_rows
 from tests.support.rows import event, student
 
@@ -38,14 +39,25 @@ def test_a_table_is_its_last_replacement_and_the_appends_after_it(spark, target)
 def test_a_write_without_its_marker_is_invisible(spark, target):
     table = VersionedTable(spark, target)
     table.replace(spark.range(1))
-    unmarked = spark.range(7, 8).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-    unmarked.parquet(table.path("0000000002-replace"))
-    unmarked.parquet(table.path("0000000003-append-late"))
+    table.stage(spark.range(7, 8), "replace")
+    table.stage(spark.range(7, 8), "append-late")
     assert ids(table) == [0] and not table.has_append("late")
     table.append(spark.range(7, 8), "late")
     assert ids(table) == [0, 7]
 
 
+def test_a_reload_changes_no_table_until_it_is_committed(spark, stage, warehouse):
+    staged = StagedTables(spark, stage(student=[student(1)], campus_event=[event(1)]))
+    warehouse.replace("student", staged["student"].where("false"))
+    reload = Reload(warehouse)
+    for name in ("student", "campus_event"):
+        reload.stage(name, staged[name])
+    assert (reload["student"].count(), warehouse["student"].count()) == (1, 0)
+    assert "campus_event" not in warehouse
+    reload.commit()
+    assert (warehouse["student"].count(), warehouse["campus_event"].count()) == (1, 1)
+
+
 def test_a_registered_table_follows_writes_under_an_awkward_path(spark, stage, tmp_path):
     warehouse = Warehouse(spark, tmp_path / "dean's office")
     students = StagedTables(spark, stage(student=[student(1)]))["student"]

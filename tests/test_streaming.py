@@ -37,7 +37,7 @@ def test_a_split_stream_stopped_after_a_write_resumes_exactly(spark, stage, targ
     job(spark, folder, target)
 
     add_file(folder, streamed, rows[1::3])
-    with stopping_at(sink, after_write=True), pytest.raises(StreamingQueryException, match="Stopped"):
+    with stopping_at(sink, after_commit=True), pytest.raises(StreamingQueryException, match="Stopped"):
         job(spark, folder, target)
 
     add_file(folder, streamed, rows[2::3])
