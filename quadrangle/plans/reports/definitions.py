@@ -62,14 +62,17 @@ EVENT_RANKING = f"""
 # In effect students are left-joined to tickets, events and feedback. Spark cannot split a hot
 # key on the right of a left join, though, so the two one-to-many steps are each written as an
 # inner join, which it can split on both sides, plus the rows that found no partner.
+# `tickets` keeps its columns' names and order, which lets both of its readers share one shuffle.
 STUDENT_PROFILE = f"""
-    WITH tickets AS (
-        SELECT r.student_id, r.registration_id, r.registration_date, r.ticket_status, r.price,
-               e.event_id, e.title AS event_title, e.category_id, e.organizer_id,
-               e.scheduled_start, e.scheduled_end, e.duration_minutes
+    WITH events AS (
+        SELECT event_id, title AS event_title, category_id, organizer_id,
+               scheduled_start, scheduled_end, {DURATION_MINUTES} AS duration_minutes
+        FROM {{campus_event}}
+    ),
+    tickets AS (
+        SELECT r.registration_id, r.student_id, r.registration_date, r.ticket_status, r.price, e.*
         FROM {{registration}} r
-        LEFT JOIN (SELECT *, {DURATION_MINUTES} AS duration_minutes FROM {{campus_event}}) e
-            ON e.event_id = r.event_id
+        LEFT JOIN events e ON e.event_id = r.event_id
         WHERE r.student_id IS NOT NULL
     ),
     ratings AS (
