@@ -3,7 +3,7 @@
 In all of them, redelivered lines count once and one faulty line rejects its whole batch. Accepted
 lines get consecutive keys by ``batch_id`` and then ``line_id``, after the largest stored key. A
 table that ``target`` lacks starts as a copy of the staged one. Rejected lines are in the table's
-quarantine, and each batch's outcome and reason under ``<target>/intake_ledger``.
+quarantine, and the outcomes and reasons of all batches under ``<target>/intake_ledger``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -73,7 +73,7 @@ def resume_intake_after_stop(
     ledgers = map_concurrently(
         spark, lambda spec: apply_batches(warehouse, staged, spec, through_batch), FEED_TARGETS
     )
-    return union_all(ledgers).drop("faulty_lines", "reason")
+    return union_all(ledgers).drop("reason")
 
 
 def event_totals_after_append(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:

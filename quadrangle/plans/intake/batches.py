@@ -1,9 +1,10 @@
 """Applying the feed's batches to a stored table, each all or nothing and exactly once.
 
 One run decides all pending batches of a table together and stores the decision in a single write:
-accepted rows in the table, the lines of rejected batches in its quarantine. The ledger entries are
-derived from that write. A run that stops before the write has changed nothing, and one that stops
-after it leaves the next run only the ledger to complete.
+accepted rows in the table, the lines of rejected batches in its quarantine. The outcome of each
+line is then copied from that write to the ledger, which outlives later rewrites of the table. A run
+that stops before the write has changed nothing, and one that stops after it leaves the next run
+only the ledger to complete.
 """
 
 from pyspark.sql import DataFrame
@@ -13,7 +14,7 @@ from quadrangle.model.spec import TableSpec
 from quadrangle.operators.claims import losing_batches
 from quadrangle.operators.joins import distinct_keys, lookup, union_all
 from quadrangle.plans.intake.lines import judge_lines
-from quadrangle.plans.loading.inserts import with_identity
+from quadrangle.plans.loading.inserts import key_conflict_reason, with_identity
 from quadrangle.sources.feed import distinct_lines
 from quadrangle.sources.scratch import materialize, materialize_counted
 from quadrangle.sources.staged import Tables
@@ -22,10 +23,7 @@ from quadrangle.sources.warehouse import Warehouse
 
 _INTAKE_LABEL = "intake"
 _LATE = "late"
-_LEDGER_SCHEMA = (
-    "target_table string, batch_id bigint, n_lines bigint, outcome string, first_id bigint, "
-    "last_id bigint, faulty_lines bigint, reason string"
-)
+_LEDGER_SCHEMA = "line_id bigint, batch_id bigint, outcome string, new_id bigint, reason string"
 
 
 def ensure_stored(warehouse: Warehouse, staged: Tables, name: str) -> None:
@@ -37,7 +35,7 @@ def ensure_stored(warehouse: Warehouse, staged: Tables, name: str) -> None:
 def apply_batches(
     warehouse: Warehouse, staged: Tables, spec: TableSpec, through_batch: int | None = None
 ) -> DataFrame:
-    """Apply the batches for one table that its ledger does not list yet, and return the ledger.
+    """Apply the batches for one table that its ledger does not list yet; returns all batch outcomes.
 
     The outcome is that of taking them one by one in ascending ``batch_id``, up to and including
     ``through_batch``. Parents are looked up in ``staged``. A batch is decided on the lines present
@@ -50,38 +48,36 @@ def apply_batches(
 
     ledger, late = _completed_ledger(warehouse, spec), []
     if ledger is not None:
-        lines, n_unseen = materialize_counted(_unseen(lines, warehouse.offered(spec.name), ledger))
+        lines, n_unseen = materialize_counted(_unseen(lines, ledger))
         if n_unseen == 0:
             warehouse.refresh_catalog(spec.name)
-            return ledger
+            return _batch_outcomes(ledger, spec)
         late, lines = [lines.where("rejection IS NOT NULL")], lines.where("rejection IS NULL")
 
     decided = _decide(materialize(judge_lines(lines, spec, staged)), spec, warehouse[spec.name])
     warehouse.append(spec.name, union_all([decided, *late]), _INTAKE_LABEL)
-    return _completed_ledger(warehouse, spec)
+    return _batch_outcomes(_completed_ledger(warehouse, spec), spec)
 
 
 def appended_rows(warehouse: Warehouse, spec: TableSpec) -> DataFrame:
     """The stored rows that came from the feed: key, ``line_id``, then the other columns."""
     others = [name for name in spec.columns if name not in spec.primary_key]
-    return _from_feed(warehouse.stored(spec.name)).select(*spec.primary_key, "line_id", *others)
+    from_feed = warehouse.stored(spec.name).where(F.col(WRITE_ID).endswith(_INTAKE_LABEL))
+    return from_feed.select(*spec.primary_key, "line_id", *others)
 
 
-def _from_feed(rows: DataFrame) -> DataFrame:
-    return rows.where(F.col(WRITE_ID).endswith(_INTAKE_LABEL))
-
-
-def _unseen(lines: DataFrame, offered: DataFrame, ledger: DataFrame) -> DataFrame:
+def _unseen(lines: DataFrame, ledger: DataFrame) -> DataFrame:
     """The lines that no earlier run has handled, with a ``rejection`` if their batch is decided."""
-    unseen = lines.join(_from_feed(offered).select("line_id"), "line_id", "anti")
-    return lookup(unseen, ledger.selectExpr("batch_id", f"'{_LATE}' AS rejection"), ["batch_id"], "left")
+    decided = ledger.selectExpr("batch_id", f"'{_LATE}' AS rejection").distinct()
+    return lookup(lines.join(ledger, "line_id", "anti"), decided, ["batch_id"], "left")
 
 
 def _decide(lines: DataFrame, spec: TableSpec, stored: DataFrame) -> DataFrame:
     """Accepted lines as keyed rows, and the others with their cells and ``rejection``."""
     rejections = _rejected_batches(lines, spec, stored)
     accepted = lookup(lines.drop("cells", "fault", "reason"), rejections, ["batch_id"], "anti")
-    rejected = lookup(lines.drop("fault"), rejections, ["batch_id"])
+    reason = F.expr(f"if(rejection = 'duplicate', '{key_conflict_reason(spec)}', reason)")
+    rejected = lookup(lines.drop("fault"), rejections, ["batch_id"]).withColumn("reason", reason)
     return union_all([with_identity(accepted, spec, stored, ["batch_id", "line_id"]), rejected])
 
 
@@ -109,27 +105,32 @@ def _rejected_batches(lines: DataFrame, spec: TableSpec, stored: DataFrame) -> D
 
 
 def _completed_ledger(warehouse: Warehouse, spec: TableSpec) -> DataFrame | None:
-    """Record any feed writes that the ledger lacks, and read it; None before the first one.
-
-    Each replacement of the table has a ledger of its own, so a full reload starts the feed afresh.
-    """
-    table_writes = warehouse.files(spec.name).current_writes()
-    ledger = warehouse.files(f"intake_ledger/{spec.name}/{table_writes[0]}")
-    for write_id in table_writes:
-        if write_id.endswith(_INTAKE_LABEL) and not ledger.has_append(write_id):
-            ledger.append(_ledger_entries(warehouse.offered(spec.name, [write_id]), spec), write_id)
-    return ledger.read(_LEDGER_SCHEMA).drop(WRITE_ID) if ledger.current_writes() else None
-
-
-def _ledger_entries(decided: DataFrame, spec: TableSpec) -> DataFrame:
-    new_id = F.col(spec.identity) if spec.identity else F.lit(None).cast("bigint")
-    key_conflict = F.when(F.max("rejection") == "duplicate", f"duplicate:{'+'.join(spec.supplied_key)}")
-    on_time = decided.where(f"rejection IS DISTINCT FROM '{_LATE}'")
-    return on_time.groupBy(F.lit(spec.name).alias("target_table"), "batch_id").agg(
-        F.count("*").alias("n_lines"),
-        F.coalesce(F.max("rejection"), F.lit("accepted")).alias("outcome"),
-        F.min(new_id).alias("first_id"),
-        F.max(new_id).alias("last_id"),
-        F.count("reason").alias("faulty_lines"),
-        F.coalesce(F.min("reason"), key_conflict).alias("reason"),
+    """Record any feed writes that the ledger lacks, and read it; None before the first one."""
+    ledger = warehouse.files(f"intake_ledger/{spec.name}")
+    recorded = ledger.current_writes()
+    for write_id in warehouse.files(spec.name).appends(_INTAKE_LABEL):
+        if not any(entry.endswith(write_id) for entry in recorded):
+            outcomes = warehouse.offered(spec.name, [write_id]).selectExpr(
+                "line_id",
+                "batch_id",
+                "coalesce(rejection, 'accepted') AS outcome",
+                f"bigint({spec.identity or 'NULL'}) AS new_id",
+                "reason",
+            )
+            ledger.append(outcomes, label=write_id)
+    recorded = ledger.current_writes()
+    return ledger.read(_LEDGER_SCHEMA, recorded) if recorded else None
+
+
+def _batch_outcomes(ledger: DataFrame, spec: TableSpec) -> DataFrame:
+    return (
+        ledger.where(F.col("outcome") != _LATE)
+        .groupBy(F.lit(spec.name).alias("target_table"), "batch_id", "outcome")
+        .agg(
+            F.count("*").alias("n_lines"),
+            F.min("new_id").alias("first_id"),
+            F.max("new_id").alias("last_id"),
+            F.min("reason").alias("reason"),
+        )
+        .select("target_table", "batch_id", "n_lines", "outcome", "first_id", "last_id", "reason")
     )

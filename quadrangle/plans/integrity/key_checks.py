@@ -11,24 +11,34 @@ from quadrangle.model.tables import EVENT_VOLUNTEER, FEEDBACK, TABLES
 from quadrangle.operators.duplicates import repeated_keys
 from quadrangle.operators.joins import lookup, not_null, union_all
 from quadrangle.sources.feed import lines_for
+from quadrangle.sources.scratch import materialize_measured
 from quadrangle.sources.staged import Source, Tables, open_tables
 
 _FOREIGN_KEYS = [(spec, field) for spec in TABLES.values() for field in spec.foreign_keys]
 
 
 def check_primary_key(spark: SparkSession, source: Source) -> DataFrame:
-    """Report repeated ids, telling copies (``n_versions`` is 1) from conflicting rows."""
+    """Report repeated ids, telling copies (``n_versions`` is 1) from conflicting rows.
+
+    A first pass over the ids alone finds the repeats, so a table without any is never read whole.
+    """
     tables = open_tables(spark, source)
+    specs = [spec for spec in TABLES.values() if spec.identity]
+
+    def labelled(rows: DataFrame, spec: TableSpec, *columns: str) -> DataFrame:
+        return rows.selectExpr(f"'{spec.name}' AS table_name", f"{spec.identity} AS row_id", *columns)
+
+    ids = union_all(labelled(tables[spec.name], spec) for spec in specs)
+    repeated, found = materialize_measured(repeated_keys(ids, ids.columns), tables=F.collect_set("table_name"))
 
     def versions(spec: TableSpec) -> DataFrame:
-        rows = tables[spec.name]
-        # Ids alone find the repeats, so that only repeated rows are compared whole.
-        repeated = repeated_keys(rows, [spec.identity])
-        copies = lookup(rows, repeated, [spec.identity], "semi").groupBy(spec.columns).count()
-        return copies.selectExpr(f"'{spec.name}' AS table_name", f"{spec.identity} AS row_id", "count")
+        wanted = repeated.where(F.col("table_name") == spec.name).selectExpr(f"row_id AS {spec.identity}")
+        rows = tables[spec.name].where(F.lit(spec.name in found["tables"]))
+        copies = lookup(rows, wanted, [spec.identity], "semi").groupBy(spec.columns).count()
+        return labelled(copies, spec, "count")
 
     return (
-        union_all(versions(spec) for spec in TABLES.values() if spec.identity)
+        union_all(map(versions, specs))
         .groupBy("table_name", "row_id")
         .agg(F.sum("count").alias("n_rows"), F.count("*").alias("n_versions"))
     )

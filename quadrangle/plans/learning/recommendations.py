@@ -53,8 +53,7 @@ def recommend_events(
     stock = materialize(_stock_shelves(shelved, training, counted["training"], depth))
 
     picks = output.files("recommendations").replace(_best_unbooked(followed, stock, training, places))
-    popular = _best_unbooked(followed.where(F.col("shelf") == _GENERAL_SHELF), stock, training, places)
-    report_quality(output, "recommendation", _hit_rates(interests.where("held_out"), picks, popular))
+    report_quality(output, "recommendation", _hit_rates(interests, picks, stock, places))
     return picks
 
 
@@ -86,10 +85,19 @@ def _best_unbooked(followed: DataFrame, stock: DataFrame, training: DataFrame, p
     # Looking one event deeper for each that is booked already leaves enough to fill every place.
     reach = F.col("booked") + places
     score = F.col("booked") * F.col("organizer_share") + _PRIOR_INTERESTS * F.col("general_share")
+    last_page = F.floor(reach / _PAGE_SIZE)
+    # Any one shelf can fill the list by itself, so no event below the end of its reach is needed.
+    cutoffs = (
+        followed.withColumn("depth", reach)
+        .join(stock, ["shelf", "depth"], "left")
+        .groupBy("student_id")
+        .agg(F.coalesce(F.max(score), F.lit(0.0)).alias("cutoff"))
+    )
     offers = (
-        followed.withColumn("page", F.explode(F.sequence(F.lit(0), F.floor(reach / _PAGE_SIZE))))
+        lookup(followed, cutoffs, ["student_id"])
+        .withColumn("page", F.explode(F.sequence(F.lit(0), last_page)))
         .join(stock, ["shelf", "page"])
-        .where(F.col("depth") <= reach)
+        .where((F.col("depth") <= reach) & (score >= F.col("cutoff")))
         .select(*PAIR, score.alias("score"))
     )
     unbooked = (
@@ -102,8 +110,19 @@ def _best_unbooked(followed: DataFrame, stock: DataFrame, training: DataFrame, p
     return best.select("student_id", "place", "event_id", "score")
 
 
-def _hit_rates(held_out: DataFrame, picks: DataFrame, popular: DataFrame) -> DataFrame:
-    rates = {"hit_rate": picks, "baseline_hit_rate": popular}
-    for name, lists in rates.items():
-        held_out = held_out.join(lists.select(*PAIR, F.lit(1).alias(name)), list(PAIR), "left")
-    return held_out.agg(F.count("*").alias("held_out"), *(F.avg(or_zero(name)).alias(name) for name in rates))
+def _hit_rates(interests: DataFrame, picks: DataFrame, stock: DataFrame, places: int) -> DataFrame:
+    """A hidden event's place in the popularity list is its depth less the booked events ahead of it."""
+    depths = stock.where(F.col("shelf") == _GENERAL_SHELF).select("event_id", "depth")
+    placed = lookup(interests, depths, ["event_id"], "left")
+    hidden = placed.where("held_out").join(picks, list(PAIR), "left")
+    hidden = hidden.selectExpr("student_id", "depth AS hidden_depth", "place IS NOT NULL AS is_hit")
+    return (
+        lookup(placed, hidden, ["student_id"])
+        .groupBy("student_id", "hidden_depth", "is_hit")
+        .agg(F.count_if(F.col("depth") < F.col("hidden_depth")).alias("skipped"))
+        .selectExpr(
+            "count(*) AS held_out",
+            "avg(int(is_hit)) AS hit_rate",
+            f"avg(if(hidden_depth - skipped <= {places}, 1, 0)) AS baseline_hit_rate",
+        )
+    )

@@ -37,6 +37,10 @@ def judge_offered_rows(rows: DataFrame, spec: TableSpec, parents: Tables) -> Dat
     return rules.with_missing_parents(checked, spec, parents)
 
 
+def key_conflict_reason(spec: TableSpec) -> str:
+    return f"duplicate:{'+'.join(spec.supplied_key)}"
+
+
 def with_identity(
     rows: DataFrame, spec: TableSpec, stored: DataFrame, order_by: Sequence[Column | str]
 ) -> DataFrame:
@@ -95,6 +99,6 @@ def _with_key_conflicts(rows: DataFrame, spec: TableSpec, stored: DataFrame) ->
     compared = dict(zip((f"_key_{name}" for name in key), map(F.expr, rules.key_values(spec, key))))
     together = rows.select(*key).unionByName(stored.select(*key)).withColumns(compared)
     conflicts = repeated_keys(together, list(compared)).select(
-        *compared, F.lit(f"duplicate:{'+'.join(key)}").alias("key_conflict")
+        *compared, F.lit(key_conflict_reason(spec)).alias("key_conflict")
     )
     return lookup(rows.withColumns(compared), conflicts, list(compared), "left").drop(*compared)

@@ -1,10 +1,6 @@
 """What ratings and comments say about events and organizers."""
 
-from quadrangle.plans.ratings.follow_up import (
-    complaint_keywords,
-    feedback_reminders,
-    feedback_without_attendance,
-)
+from quadrangle.plans.ratings.follow_up import complaint_keywords, feedback_reminders, feedback_without_attendance
 from quadrangle.plans.ratings.scores import (
     category_top_events,
     event_ranking_exact_mean,

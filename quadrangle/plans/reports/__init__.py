@@ -10,12 +10,7 @@ from quadrangle.plans.reports.computed import (
     ticket_counts,
     total_registrations_function,
 )
-from quadrangle.plans.reports.profile import (
-    student_directory,
-    student_profile,
-    student_tickets,
-    ticket_ratings,
-)
+from quadrangle.plans.reports.profile import student_directory, student_profile, student_tickets, ticket_ratings
 from quadrangle.plans.reports.ranking import (
     average_ratings,
     event_ranking,

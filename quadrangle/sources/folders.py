@@ -3,6 +3,8 @@
 import logging
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
 
 from pyspark.sql import SparkSession
@@ -37,13 +39,17 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
 
 
+def is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if not is_local(spark):
         raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="quadrangle-"))
     return context.getCheckpointDir()
@@ -62,6 +68,18 @@ def make_scratch_folder(spark: SparkSession) -> str:
     return folder
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession) -> Iterator[str]:
+    """Make a new, empty folder that is removed again at the end of the block."""
+    folder = _unused_path(spark, "scratch")
+    file_system, location = _resolve(spark, folder)
+    file_system.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        file_system.delete(location, True)
+
+
 def output_folder(spark: SparkSession, target: str | None) -> str:
     """Where a job writes: ``target`` as an absolute path, or else a new folder in the shared one."""
     if target is not None:

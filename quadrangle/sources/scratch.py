@@ -5,13 +5,15 @@ an RDD checkpoint it can be read column by column, and it gives the optimizer it
 """
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from quadrangle.sources.folders import make_scratch_folder
+from quadrangle.sources.folders import make_scratch_folder, temporary_folder
 
 
 @cache
@@ -19,12 +21,22 @@ def _session_folder(spark: SparkSession) -> str:
     return make_scratch_folder(spark)
 
 
-def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
-    """Compute ``rows`` once and read them back, in their own session or in ``reader``."""
-    spark = reader or rows.sparkSession
-    path = f"{_session_folder(spark)}/{uuid.uuid4().hex}"
+def _write_and_read(rows: DataFrame, path: str, reader: SparkSession) -> DataFrame:
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return reader.read.schema(rows.schema).parquet(path)
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once and read them back. They stay readable until the application exits."""
+    spark = rows.sparkSession
+    return _write_and_read(rows, f"{_session_folder(spark)}/{uuid.uuid4().hex}", spark)
+
+
+@contextmanager
+def temporary_copy(rows: DataFrame, reader: SparkSession) -> Iterator[DataFrame]:
+    """Compute ``rows`` once and read them in the session ``reader`` for the length of a block."""
+    with temporary_folder(reader) as folder:
+        yield _write_and_read(rows, f"{folder}/rows", reader)
 
 
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:

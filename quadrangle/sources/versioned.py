@@ -6,6 +6,7 @@ reading. There must be one writer per table at a time.
 """
 
 import re
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -15,7 +16,7 @@ from pyspark.sql.types import StructType
 from quadrangle.sources.folders import matching_paths, touch
 
 WRITE_ID = "write_id"
-"""The partition column that names the write of a row. Later writes sort higher."""
+"""The partition column that names a row's write as ``<number>-<token>-<kind>``; later sorts higher."""
 
 REPLACE = "replace"
 _MARKER = "_COMMITTED"
@@ -34,8 +35,8 @@ class VersionedTable:
     def current_writes(self) -> list[str]:
         """The ids of the writes that make up the table, oldest first."""
         committed = self._write_ids(f"*/{_MARKER}")
-        newest_replacement = max((name for name in committed if name.partition("-")[2] == REPLACE), default="")
-        return [name for name in committed if name >= newest_replacement]
+        replacements = [name for name in committed if _kind(name) == REPLACE]
+        return [name for name in committed if name >= max(replacements, default="")]
 
     def superseded_folders(self) -> list[str]:
         """Replaced or abandoned folders, which may be expired once no query reads them."""
@@ -43,9 +44,10 @@ class VersionedTable:
         older = {name for name in self._write_ids("*") if name < max(current, default="")}
         return [self.path(name) for name in sorted(older.difference(current))]
 
-    def has_append(self, label: str) -> bool:
-        """Whether an append with this label is committed, so that a rerun can skip it."""
-        return bool(self._write_ids(f"*-append-{label}/{_MARKER}"))
+    def appends(self, label: str) -> list[str]:
+        """The ids of all appends ever committed with this label, which a rerun can then skip."""
+        committed = self._write_ids(f"*-{label}/{_MARKER}")
+        return [name for name in committed if _kind(name) == f"append-{label}"]
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make ``rows`` the whole table, and return them as read from the new files."""
@@ -60,7 +62,7 @@ class VersionedTable:
     def stage(self, rows: DataFrame, kind: str, partition_by: Sequence[str] = ()) -> "StagedWrite":
         """Write the files of a replacement or an append without making them part of the table yet."""
         last = max((int(name.partition("-")[0]) for name in self._write_ids("*")), default=0)
-        write_id = f"{last + 1:010d}-{kind}"
+        write_id = f"{last + 1:010d}-{uuid.uuid4().hex[:8]}-{kind}"
         rows.write.parquet(self.path(write_id), partitionBy=list(partition_by))
         written = self.read(rows.schema, [write_id]).selectExpr([f"`{name}`" for name in rows.columns])
         return StagedWrite(self.path(write_id), written)
@@ -80,6 +82,10 @@ class VersionedTable:
         return sorted(path.rpartition(f"/{WRITE_ID}=")[2].partition("/")[0] for path in paths)
 
 
+def _kind(write_id: str) -> str:
+    return write_id.split("-", 2)[2]
+
+
 @dataclass(frozen=True)
 class StagedWrite:
     """Complete files that readers of the table do not see yet."""

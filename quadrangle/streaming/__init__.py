@@ -7,11 +7,7 @@ without losing or double-counting a row. Results never depend on the order of ar
 
 from quadrangle.streaming.intake import stream_intake_hourly, stream_one_feedback, stream_registration_intake
 from quadrangle.streaming.journeys import stream_student_sessions, stream_ticket_feedback
-from quadrangle.streaming.totals import (
-    stream_event_ranking,
-    stream_sold_out_events,
-    stream_total_registrations,
-)
+from quadrangle.streaming.totals import stream_event_ranking, stream_sold_out_events, stream_total_registrations
 
 __all__ = [
     "stream_event_ranking",

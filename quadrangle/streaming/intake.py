@@ -10,7 +10,7 @@ from quadrangle.operators.joins import distinct_keys, lookup, not_null
 from quadrangle.plans.facts import PAIR
 from quadrangle.plans.intake.lines import cell_value, judge_lines
 from quadrangle.sources.feed import distinct_lines, lines_for, without_copies
-from quadrangle.sources.scratch import materialize
+from quadrangle.sources.scratch import temporary_copy
 from quadrangle.sources.staged import Tables
 from quadrangle.streaming.runner import CATCH_UP, Pace, StreamJob
 from quadrangle.streaming.sinks import AppendOnceTable, UpsertTable
@@ -28,9 +28,10 @@ def stream_registration_intake(
     lines = distinct_lines(job.read("intake_line"), REGISTRATION)
     tickets = AppendOnceTable(job.files("tickets"), _judge_tickets(lines, job.staged).schema, ["outcome"])
 
-    def store(new_lines: DataFrame, batch_id: int) -> None:
+    def store(batch: DataFrame, batch_id: int) -> None:
         # The joins run in the caller's session, because a stream's own cannot split a hot event.
-        tickets.append(_judge_tickets(materialize(new_lines, reader=spark), job.staged), batch_id)
+        with temporary_copy(batch, reader=spark) as new:
+            tickets.append(_judge_tickets(new, job.staged), batch_id)
 
     job.run(lines, store)
     return tickets.read().select("line_id", "outcome", *PAIR, "registration_date", "ticket_status", "price")

@@ -10,7 +10,7 @@ from quadrangle.model.tables import CAMPUS_EVENT, FEEDBACK, REGISTRATION
 from quadrangle.operators.joins import not_null
 from quadrangle.plans.facts import PAIR
 from quadrangle.sources.feed import lines_for, without_copies
-from quadrangle.sources.scratch import materialize
+from quadrangle.sources.scratch import temporary_copy
 from quadrangle.streaming.runner import CATCH_UP, Pace, StreamJob
 from quadrangle.streaming.sinks import AppendOnceTable, UpsertTable
 
@@ -79,26 +79,33 @@ def stream_ticket_feedback(
     lines = without_copies(
         not_null(job.read("intake_line"), *PAIR, "submitted_at")
         .where(F.col("target_table").isin(REGISTRATION.name, FEEDBACK.name))
-        .select("line_id", "target_table", *PAIR, "submitted_at", epoch_minute("submitted_at").alias("minute"))
+        .select("line_id", "target_table", *PAIR, "submitted_at")
+        .withColumn("minute", epoch_minute("submitted_at"))
     )
-    seen = AppendOnceTable(job.files("lines"), lines.withColumn("arrival", F.lit(0).cast("bigint")).schema)
+
+    def stamped(batch: DataFrame, batch_id: int) -> DataFrame:
+        return batch.withColumn("arrival", F.lit(batch_id).cast("bigint"))
+
+    seen = AppendOnceTable(job.files("lines"), stamped(lines, 0).schema)
     pairs = AppendOnceTable(job.files("pairs"), _follow_ups(lines, lines).schema)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        new = materialize(batch.withColumn("arrival", F.lit(batch_id).cast("bigint")), reader=spark)
-        first, last = new.agg(F.min("minute"), F.max("minute")).first()
-        if first is None:
-            return
-        is_near = F.col("minute").between(first - _FEEDBACK_WITHIN_MINUTES, last + _FEEDBACK_WITHIN_MINUTES)
-        earlier = seen.read().where(is_near & (F.col("arrival") < batch_id))
-        found = _follow_ups(new, earlier.unionByName(new)).unionByName(_follow_ups(earlier, new))
-        pairs.append(found, batch_id)
-        seen.append(new, batch_id)
+        with temporary_copy(stamped(batch, batch_id), reader=spark) as new:
+            pairs.append(_completed_pairs(new, seen.read().where(F.col("arrival") < batch_id)), batch_id)
+            seen.append(new, batch_id)
 
     job.run(lines, store)
     return pairs.read()
 
 
+def _completed_pairs(new: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The pairs of which at least one line is new."""
+    reach = _FEEDBACK_WITHIN_MINUTES
+    first, last = new.agg(F.min("minute") - reach, F.max("minute") + reach).first()
+    near = earlier.where(F.col("minute").between(F.lit(first), F.lit(last)))
+    return _follow_ups(new, near.unionByName(new)).unionByName(_follow_ups(near, new))
+
+
 def _follow_ups(ticket_side: DataFrame, feedback_side: DataFrame) -> DataFrame:
     """Match on 30-day periods as well, so that lines far apart in time are never compared."""
     period = F.floor(F.col("minute") / _FEEDBACK_WITHIN_MINUTES)

@@ -6,18 +6,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quadrangle.sources.folders import output_folder
+from quadrangle.sources.folders import is_local, output_folder
 from quadrangle.sources.staged import StagedTables
 from quadrangle.sources.versioned import VersionedTable
 
-# No row is ever too late for these jobs, so their state grows and must be kept on disk, not in
-# the heap. Each setting applies only if the session has not chosen its own value.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_FEWEST_CLUSTER_PARTITIONS = 200
 
 
 @dataclass(frozen=True)
@@ -60,7 +54,7 @@ class StreamJob:
             .trigger(**trigger)
             .foreachBatch(store)
         )
-        with _defaults(self.spark, _STATE_SETTINGS):
+        with _state_defaults(self.spark):
             query = writer.start()
         try:
             query.awaitTermination()
@@ -69,7 +63,18 @@ class StreamJob:
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Supply the state settings that the session has not chosen, for a query started in the block.
+
+    No row is ever too late for these jobs, so their state grows and belongs on disk, not in the
+    heap. Its partitions are fixed at the first start and never adapted, so each core gets one.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    settings = {
+        "spark.sql.streaming.stateStore.providerClass": _STATE_STORE,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        "spark.sql.shuffle.partitions": cores if is_local(spark) else max(cores, _FEWEST_CLUSTER_PARTITIONS),
+    }
     unset = [key for key in settings if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, settings[key])

@@ -48,7 +48,7 @@ class AppendOnceTable:
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         label = f"batch-{batch_id}"
-        if not self.files.has_append(label):
+        if not self.files.appends(label):
             self.files.append(rows, label, self.partition_by)
 
     def read(self) -> DataFrame:

@@ -66,7 +66,7 @@ def stream_sold_out_events(
 
     def store(changed: DataFrame, _: int) -> None:
         affected = days.upsert(changed).select("event_id").distinct()
-        alerts.upsert(_sold_out(days.read(), capacities.join(affected, "event_id")))
+        alerts.upsert(_sold_out(days.read().join(affected, "event_id", "semi"), capacities))
 
     job.run(running, store)
     return alerts.read()

@@ -68,5 +68,8 @@ def test_a_later_run_applies_new_batches_and_quarantines_late_lines(spark, stage
     assert_rows(intake.event_totals_after_append(spark, folder, target), [(1, 2, 3)])
     assert_rows(warehouse["registration"].select("registration_id"), [(7,), (8,), (9,)])
     assert_rows(warehouse.quarantine("registration").select("line_id", "rejection"), [(3, "late")])
+
+    warehouse.replace("registration", warehouse["registration"])
     ledger = apply_batches(warehouse, StagedTables(spark, folder), REGISTRATION)
     assert_rows(ledger.select("batch_id", "n_lines", "outcome"), [(1, 1, "accepted"), (2, 1, "accepted")])
+    assert warehouse.offered("registration").count() == 3

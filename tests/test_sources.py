@@ -29,7 +29,7 @@ def test_a_table_is_its_last_replacement_and_the_appends_after_it(spark, target)
     table.replace(spark.range(2))
     table.append(spark.range(5, 6), "monday")
     assert ids(table) == [0, 1, 5]
-    assert table.has_append("monday") and not table.has_append("day")
+    assert table.appends("monday") and not table.appends("day")
 
     table.replace(table.read().selectExpr("id * 10 AS id"))
     assert ids(table) == [0, 10, 50]
@@ -41,7 +41,7 @@ def test_a_write_without_its_marker_is_invisible(spark, target):
     table.replace(spark.range(1))
     table.stage(spark.range(7, 8), "replace")
     table.stage(spark.range(7, 8), "append-late")
-    assert ids(table) == [0] and not table.has_append("late")
+    assert ids(table) == [0] and not table.appends("late")
     table.append(spark.range(7, 8), "late")
     assert ids(table) == [0, 7]
 
@@ -69,6 +69,14 @@ def test_a_registered_table_follows_writes_under_an_awkward_path(spark, stage, t
     assert spark.table(name).count() == 0
 
 
+def test_a_database_can_be_pointed_at_another_warehouse(spark, stage, tmp_path):
+    for student_id in (1, 2):
+        warehouse = Warehouse(spark, tmp_path / str(student_id), database="moved")
+        warehouse.replace("student", StagedTables(spark, stage(student=[student(student_id)]))["student"])
+        assert_rows(spark.table(warehouse.register("student")).select("student_id"), [(student_id,)])
+    assert Warehouse(spark, tmp_path / "1")["student"].count() == 1
+
+
 def test_scratch_tables_go_to_the_shared_folder(spark):
     written, n_rows = materialize_counted(spark.range(3))
     assert n_rows == 3
