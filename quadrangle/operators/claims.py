@@ -63,6 +63,8 @@ def _contested(claims: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 def _block_verdicts(contested: DataFrame, key: Sequence[str], n_blocks: int) -> DataFrame:
+    """``batch_id, verdict``. The task's function is nested so that it ships without this package."""
+
     def settle_block(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         claims = (claim for chunk in chunks for claim in zip(*chunk.to_pydict().values()))
         # Batches up to the horizon may have claims in earlier blocks, so their fate is unknown.
@@ -70,11 +72,11 @@ def _block_verdicts(contested: DataFrame, key: Sequence[str], n_blocks: int) ->
         taken, in_doubt, verdicts = set(), set(), {}
         for batch, own_claims in groupby(claims, itemgetter(0)):
             horizon = batch if horizon is None else horizon
-            first_claimants = {claim[2:]: claim[1] for claim in own_claims}
-            earliest = min(first_claimants.values())
+            first_claimants = {tuple(claimed): first for _, first, *claimed in own_claims}
+            has_unseen_rival = any(first < batch and first <= horizon for first in first_claimants.values())
             if not taken.isdisjoint(first_claimants):
                 verdicts[batch] = _LOSES
-            elif batch > earliest <= horizon or not in_doubt.isdisjoint(first_claimants):
+            elif has_unseen_rival or not in_doubt.isdisjoint(first_claimants):
                 verdicts[batch] = _WAITS
                 in_doubt.update(first_claimants)
             else:

@@ -50,10 +50,13 @@ def _simplified(edges: DataFrame) -> DataFrame:
 
 
 def _merge_targets(edges: DataFrame, n_blocks: int, seed: int) -> DataFrame:
+    """``node, component``. The task's function is nested so that it ships without this package."""
+
     def block_roots(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunks = list(chunks)
         if not chunks:
             return
+        # Number the block's nodes by priority, so that the lowest number of a component is its root.
         a, b, *priorities = (part.to_numpy() for part in pa.Table.from_batches(chunks).columns)
         nodes, seen_at, ends = np.unique(np.append(a, b), return_index=True, return_inverse=True)
         priority = np.concatenate(priorities)[seen_at]
@@ -61,6 +64,7 @@ def _merge_targets(edges: DataFrame, n_blocks: int, seed: int) -> DataFrame:
         nodes, priority = nodes[by_priority], priority[by_priority]
         left, right = np.split(np.argsort(by_priority)[ends], 2)
 
+        # Hook the higher root of every edge onto the lower one, then flatten the resulting trees.
         root = np.arange(len(nodes))
         while (root[left] != root[right]).any():
             lower, higher = np.sort([root[left], root[right]], axis=0)

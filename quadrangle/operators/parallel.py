@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -11,11 +12,13 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 
-def map_concurrently(
-    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
-) -> list[Result]:
-    """Call ``work`` on each of a few items in its own thread, keeping the caller's job group."""
-    items = list(items)
-    with ThreadPoolExecutor(max_workers=max(len(items), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+def run_concurrently(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
+    """Call a few steps, each in its own thread and under the caller's job group."""
+    with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [future.result() for future in running]
+
+
+def map_concurrently(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+    """``run_concurrently`` for the same work on each of a few items."""
+    return run_concurrently(spark, *(partial(work, item) for item in items))

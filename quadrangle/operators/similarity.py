@@ -57,8 +57,11 @@ def most_similar_sets(
 def _count_shared(ordinary: DataFrame) -> DataFrame:
     """The number of ordinary members that two sets share, smaller id first."""
     later_sets = F.slice("sets", F.col("position") + 2, F.size("sets"))
+    # Rows multiply after this shuffle, so its partitions must not be merged for being small.
+    partitions = int(ordinary.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        ordinary.groupBy("member")
+        ordinary.repartition(partitions, "member")
+        .groupBy("member")
         .agg(F.sort_array(F.collect_list("set_id")).alias("sets"))
         .select("sets", F.posexplode("sets").alias("position", "set_id"))
         .select("set_id", F.explode(later_sets).alias("other_id"))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from quadrangle.model.spec import TableSpec
 from quadrangle.operators.claims import losing_batches
 from quadrangle.operators.joins import distinct_keys, lookup, union_all
+from quadrangle.operators.parallel import run_concurrently
 from quadrangle.plans.intake.lines import judge_lines
 from quadrangle.plans.loading.inserts import key_conflict_reason, with_identity
 from quadrangle.sources.feed import distinct_lines
@@ -41,7 +42,6 @@ def apply_batches(
     ``through_batch``. Parents are looked up in ``staged``. A batch is decided on the lines present
     at that moment; a line that turns up afterwards is quarantined as ``late``.
     """
-    ensure_stored(warehouse, staged, spec.name)
     lines = distinct_lines(staged["intake_line"], spec)
     if through_batch is not None:
         lines = lines.where(F.col("batch_id") <= through_batch)
@@ -54,7 +54,12 @@ def apply_batches(
             return _batch_outcomes(ledger, spec)
         late, lines = [lines.where("rejection IS NOT NULL")], lines.where("rejection IS NULL")
 
-    decided = _decide(materialize(judge_lines(lines, spec, staged)), spec, warehouse[spec.name])
+    stored = warehouse[spec.name] if spec.name in warehouse else staged[spec.name]
+    _, decided = run_concurrently(
+        warehouse.spark,
+        lambda: ensure_stored(warehouse, staged, spec.name),
+        lambda: _decide(materialize(judge_lines(lines, spec, staged)), spec, stored),
+    )
     warehouse.append(spec.name, union_all([decided, *late]), _INTAKE_LABEL)
     return _batch_outcomes(_completed_ledger(warehouse, spec), spec)
 
@@ -91,7 +96,9 @@ def _rejected_batches(lines: DataFrame, spec: TableSpec, stored: DataFrame) -> D
     claims = lines.groupBy("batch_id", *key).agg(
         F.bool_or(is_faulty).alias("faulty"), (F.count("*") > 1).alias("repeated")
     )
-    stored_keys = distinct_keys(stored, *key).withColumn("stored", F.lit(True))
+    # Narrowing the table to the offered keys first lets a small feed be checked without shuffling it.
+    offered_before = lookup(stored.select(*key), distinct_keys(lines, *key), key, "semi")
+    stored_keys = offered_before.distinct().withColumn("stored", F.lit(True))
     rejection = F.when(F.bool_or("faulty"), "faulty").otherwise("duplicate")
     hopeless = materialize(
         lookup(claims, stored_keys, key, "left")

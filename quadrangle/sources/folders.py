@@ -29,9 +29,9 @@ def is_file(spark: SparkSession, path: str) -> bool:
 
 
 def touch(spark: SparkSession, path: str) -> None:
-    """Make an empty file that must not exist yet."""
+    """Make an empty file, unless there is one already."""
     file_system, location = _resolve(spark, path)
-    file_system.create(location, False).close()
+    file_system.createNewFile(location)
 
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:

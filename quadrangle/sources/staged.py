@@ -67,7 +67,8 @@ class StagedTables:
         if is_file(self.spark, path):
             # A file stream takes a folder or a pattern, but not the plain name of a file.
             path = f"{self.folder}/{{{name}.parquet}}"
-        reader = self.spark.readStream.schema(STAGED_SCHEMAS[name])
+        # By default a file is skipped if it was last modified a week before the newest one seen.
+        reader = self.spark.readStream.schema(STAGED_SCHEMAS[name]).option("maxFileAge", "36500d")
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         return reader.parquet(path)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quadrangle.functions.text import sql_strings
 from quadrangle.model.tables import TABLES
-from quadrangle.sources.folders import output_folder
+from quadrangle.sources.folders import matching_paths, output_folder, touch
 from quadrangle.sources.staged import CELLS_TYPE
 from quadrangle.sources.versioned import REPLACE, WRITE_ID, StagedWrite, VersionedTable
 
@@ -19,6 +19,7 @@ _AUDIT_COLUMNS = (
 )
 _STORED = "stored"
 _QUARANTINE = "quarantine"
+_PUBLISHED_IN = "_published-in-"
 
 
 class Warehouse:
@@ -26,12 +27,16 @@ class Warehouse:
 
     Rows written with a non-null ``rejection`` go to the table's quarantine instead of the table.
     Both are sections of one write, so they appear together or not at all.
+
+    ``database`` is where tables and views are published. The warehouse remembers it, so that later
+    jobs keep the published tables current without being told the name.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None, database: str | None = None):
         self.spark = spark
         self.root = output_folder(spark, root)
-        self.database = database or f"campus_{hashlib.sha256(self.root.encode()).hexdigest()[:12]}"
+        own_name = f"campus_{hashlib.sha256(self.root.encode()).hexdigest()[:12]}"
+        self.database = database or min(self._published_in(), default=own_name)
         if not re.fullmatch(r"\w+", self.database):
             raise ValueError(f"not a plain database name: {self.database!r}")
         self._registered: set[str] = set()
@@ -40,6 +45,8 @@ class Warehouse:
         return bool(self.files(name).current_writes())
 
     def __getitem__(self, name: str) -> DataFrame:
+        if name not in TABLES:
+            raise KeyError(f"{name} is not a stored table; read it from a staged folder")
         return self.stored(name).selectExpr(TABLES[name].columns)
 
     def files(self, name: str) -> VersionedTable:
@@ -78,6 +85,7 @@ class Warehouse:
     def register(self, name: str) -> str:
         """Expose a table as an external catalog table that follows later writes."""
         if name not in self._registered:
+            touch(self.spark, f"{self.root}/{name}/{_PUBLISHED_IN}{self.database}")
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {sql_strings(self.root)}")
             self.spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {self.qualified(name)} "
@@ -89,20 +97,14 @@ class Warehouse:
         return self.qualified(name)
 
     def refresh_catalog(self, name: str) -> None:
-        """Point the partitions of a registered table at its current writes."""
-        table, files = self.qualified(name), self.files(name)
-        if not self.spark.catalog.tableExists(table):
-            return
-        listed = self.spark.sql(f"SHOW PARTITIONS {table}").collect()
-        registered = {row.partition.partition("=")[2] for row in listed}
-        current = set(files.current_writes())
-        for write_id in sorted(registered - current, reverse=True):
-            self.spark.sql(f"ALTER TABLE {table} DROP PARTITION ({WRITE_ID} = '{write_id}')")
-        for write_id in sorted(current - registered):
-            location = sql_strings(f"{files.path(write_id)}/section={_STORED}")
-            self.spark.sql(
-                f"ALTER TABLE {table} ADD PARTITION ({WRITE_ID} = '{write_id}') LOCATION {location}"
-            )
+        """Point a table's partitions at its current writes wherever it is registered."""
+        for database in self._published_in(name):
+            if self.spark.catalog.tableExists(f"{database}.{name}"):
+                _point_partitions(f"{database}.{name}", self.files(name))
+
+    def _published_in(self, name: str = "*") -> list[str]:
+        notes = matching_paths(self.spark, f"{self.root}/{name}/{_PUBLISHED_IN}*")
+        return [path.rpartition(_PUBLISHED_IN)[2] for path in notes]
 
 
 class Reload:
@@ -133,6 +135,18 @@ class Reload:
             self.warehouse.refresh_catalog(name)
 
 
+def _point_partitions(table: str, files: VersionedTable) -> None:
+    """The table is external, so dropping a partition leaves its files alone."""
+    sql = files.spark.sql
+    registered = {row.partition.partition("=")[2] for row in sql(f"SHOW PARTITIONS {table}").collect()}
+    current = set(files.current_writes())
+    for write_id in sorted(registered - current, reverse=True):
+        sql(f"ALTER TABLE {table} DROP PARTITION ({WRITE_ID} = '{write_id}')")
+    for write_id in sorted(current - registered):
+        location = sql_strings(f"{files.path(write_id)}/section={_STORED}")
+        sql(f"ALTER TABLE {table} ADD PARTITION ({WRITE_ID} = '{write_id}') LOCATION {location}")
+
+
 def _with_section(rows: DataFrame) -> DataFrame:
     is_rejected = "rejection IS NOT NULL" if "rejection" in rows.columns else "false"
     return rows.selectExpr("*", f"if({is_rejected}, '{_QUARANTINE}', '{_STORED}') AS section")

@@ -13,6 +13,7 @@ from quadrangle.plans import learning
 from quadrangle.plans.networks import audience_communities
 from quadrangle.plans.ratings import rater_adjusted_scores
 from quadrangle.plans.surveys import survey_suggestion_topics
+from quadrangle.statements import statement
 from tests.support.compare import assert_rows, rows_of, run_sql
 from tests.support.messy import messy_tables
 from tests.support.rows import event, parents, ticket
@@ -26,6 +27,11 @@ def sample(request, data_root) -> str:
     return str(data_root / (request.config.getoption("tables") or ["sf0.01"])[-1])
 
 
+@pytest.fixture(params=["sample", "messy"])
+def folder(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
 def quality(warehouse, name: str):
     return warehouse.files(f"{name}_quality").read().first()
 
@@ -149,14 +155,14 @@ def test_recommendations_are_the_best_of_all_events(spark, messy):
     assert_rows(learning.recommend_events(spark, messy), expected)
 
 
-def test_segments_are_tight_and_settled(spark, sample, target, warehouse):
+def test_segments_are_tight_and_settled(spark, folder, target, warehouse):
     query = """
         SELECT student_id, category_id, count(*) AS n
         FROM registration JOIN campus_event USING (event_id) SEMI JOIN student USING (student_id)
         WHERE category_id IS NOT NULL GROUP BY ALL
     """
-    counts = run_sql(sample, query).to_pandas().pivot(index="student_id", columns="category_id").fillna(0)
-    found = learning.student_segments(spark, sample, target).toPandas().set_index("student_id").sort_index()
+    counts = run_sql(folder, query).to_pandas().pivot(index="student_id", columns="category_id").fillna(0)
+    found = learning.student_segments(spark, folder, target).toPandas().set_index("student_id").sort_index()
     assert (found.tickets == counts.sum(axis=1)).all() and set(found.segment) == set(range(8))
 
     mixes = counts.div(found.tickets, axis=0)
@@ -169,15 +175,15 @@ def test_segments_are_tight_and_settled(spark, sample, target, warehouse):
     assert_rows(written, [(segment, size, 1.0) for segment, size in Counter(found.segment).items()])
 
 
-def test_adjusted_scores_are_the_fixed_point_of_both_effects(spark, sample):
+def test_adjusted_scores_are_the_fixed_point_of_both_effects(spark, folder):
     query = "FROM feedback WHERE rating BETWEEN 1 AND 5 AND event_id IS NOT NULL AND student_id IS NOT NULL"
-    rows = run_sql(sample, query).to_pandas()
+    rows = run_sql(folder, query).to_pandas()
     events, students = (np.unique(rows[key], return_inverse=True)[1] for key in ("event_id", "student_id"))
     surplus, effects = (rows.rating - rows.rating.mean()).to_numpy(), np.zeros(events.max() + 1)
     for _ in range(200):
         leanings = np.bincount(students, surplus - effects[events]) / (np.bincount(students) + 5)
         effects = np.bincount(events, surplus - leanings[students]) / (np.bincount(events) + 5)
-    found = rater_adjusted_scores(spark, sample).toPandas().sort_values("event_id")
+    found = rater_adjusted_scores(spark, folder).toPandas().sort_values("event_id")
     assert list(found.ratings) == list(np.bincount(events))
     assert list(found.adjusted_score) == pytest.approx(rows.rating.mean() + effects, abs=1e-7)
 
@@ -192,6 +198,25 @@ def test_planted_communities_are_found_despite_an_event_that_everyone_attends(sp
     assert_rows(found, [(key, circle or 3, 30, 6) for key, circle in circles.items()])
 
 
+def test_communities_cover_each_active_student_once(spark, messy):
+    query = f"""
+        SELECT student_id, count(DISTINCT event_id) FROM ({statement("classified_tickets")})
+        SEMI JOIN student USING (student_id) SEMI JOIN campus_event USING (event_id) WHERE is_active GROUP BY ALL
+    """
+    found = audience_communities(spark, messy).toPandas()
+    assert_rows(found[["student_id", "events"]].to_numpy().tolist(), run_sql(messy, query))
+    members = found.groupby("community_id").student_id
+    assert (members.transform("min") == found.community_id).all()
+    assert (members.transform("size") == found.community_size).all()
+    assert found.loyalty.between(0, 1, inclusive="right").all()
+
+
+def test_theme_weights_sum_to_one_despite_unreadable_answers(spark, messy):
+    found = survey_suggestion_topics(spark, messy).toPandas()
+    assert set(found.example) == {"open earlier", "more chairs", "tab"}
+    assert np.allclose(found.groupby("organizer_id").weight.sum(), 1)
+
+
 def test_planted_suggestion_themes_are_found_and_weighed(spark, stage):
     # Made-up suggestions: organizer 1 hears mostly about food, organizer 2 only about transport.
     said = [(1, "Free vegan snacks")] * 4 + [(1, "Vegan snacks please, and a late bus")] * 2

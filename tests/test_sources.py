@@ -58,11 +58,13 @@ def test_a_reload_changes_no_table_until_it_is_committed(spark, stage, warehouse
     assert (warehouse["student"].count(), warehouse["campus_event"].count()) == (1, 1)
 
 
-def test_a_registered_table_follows_writes_under_an_awkward_path(spark, stage, tmp_path):
-    warehouse = Warehouse(spark, tmp_path / "dean's office")
+def test_a_registered_table_follows_the_writes_of_jobs_that_do_not_name_its_database(spark, stage, tmp_path):
+    warehouse = Warehouse(spark, tmp_path / "dean's office", database="deanery")
     students = StagedTables(spark, stage(student=[student(1)]))["student"]
     warehouse.replace("student", students)
     name = warehouse.register("student")
+    warehouse = Warehouse(spark, warehouse.root)
+    assert warehouse.database == "deanery"
     warehouse.append("student", students)
     assert spark.table(name).count() == 2
     warehouse.replace("student", students.where("false"))

@@ -1,6 +1,9 @@
 """Streams give the same result however their input is split, and across stops."""
 
+import os
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 
 import pytest
@@ -13,7 +16,7 @@ from quadrangle.streaming.sinks import UpsertTable
 from tests.support.compare import assert_matches_statement, assert_rows
 from tests.support.faults import stopping_at
 from tests.support.messy import messy_tables
-from tests.support.rows import NOON, add_file, line
+from tests.support.rows import NOON, add_file, feedback, line, parents, write_file
 
 # Each job, the table that it streams, and the first table that a micro-batch writes.
 STREAMS = [
@@ -56,6 +59,32 @@ def test_a_late_line_unites_two_sessions(spark, stage, target):
     assert_rows(streaming.stream_student_sessions(spark, folder, target).select("n_lines"), [(3,), (1,)])
 
 
+def test_a_running_stream_picks_up_a_new_file_however_old(spark, stage, target, tmp_path):
+    folder = stage(**parents(), feedback=[feedback(1, 1, 1, 5)])
+    spark.catalog.dropTempView("live_event_ranking")
+
+    def wait_for_average(expected: int) -> None:
+        query = f"SELECT 1 FROM live_event_ranking WHERE AverageRating = {expected}"
+        deadline = time.monotonic() + 120
+        while not spark.catalog.tableExists("live_event_ranking") or spark.sql(query).isEmpty():
+            assert not running.done() and time.monotonic() < deadline
+            time.sleep(0.2)
+
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        running = pool.submit(streaming.stream_event_ranking, spark, folder, target, pace=Pace(every="1 second"))
+        try:
+            wait_for_average(5)
+            old_file = tmp_path / "old.parquet"
+            write_file(old_file, "feedback", [feedback(2, 1, 2, 1)])
+            os.utime(old_file, (1e9, 1e9))
+            os.link(old_file, f"{folder}/feedback.parquet/old.parquet")
+            wait_for_average(3)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert_rows(running.result().select("TotalFeedbacks"), [(2,)])
+
+
 def test_upserts_keep_the_latest_value_through_compaction(spark, target):
     def batch(number: int):
         return spark.range(number, number + 2).selectExpr("id", f"{number} AS version")
