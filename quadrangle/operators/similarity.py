@@ -37,14 +37,20 @@ def most_similar_sets(
     busy, n_busy = materialize_counted(
         memberships.groupBy("member").count().where(F.col("count") > busy_above).select("member")
     )
+    is_enough = F.col("shared") >= min_shared
     if n_busy:
-        pairs = _count_shared(lookup(memberships, busy, ["member"], "anti"))
-        of_busy = lookup(memberships, busy, ["member"], "semi")
-        pairs = _add_busy_members(_both_ways(pairs), of_busy, sizes, limit, min_shared)
+        classes, in_common = _classify(lookup(memberships, busy, ["member"], "semi"))
+        ordinary = _count_shared(lookup(memberships, busy, ["member"], "anti"))
+        pairs = (
+            _both_ways(_with_busy_counted(ordinary, classes, in_common).where(is_enough))
+            .unionByName(_best_through_busy(classes, in_common.where(is_enough), sizes, limit))
+            .groupBy("set_id", "other_id")
+            .agg(F.max("shared").alias("shared"))
+        )
     else:
-        pairs = _both_ways(_count_shared(memberships))
+        pairs = _both_ways(_count_shared(memberships).where(is_enough))
 
-    candidates = lookup(pairs.where(F.col("shared") >= min_shared), sizes, ["set_id"])
+    candidates = lookup(pairs, sizes, ["set_id"])
     candidates = lookup(candidates, sizes.toDF("other_id", "other_size"), ["other_id"])
     shared = F.col("shared")
     union = F.col("size") + F.col("other_size") - shared
@@ -75,35 +81,33 @@ def _both_ways(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.inline(F.array(F.struct("set_id", "other_id"), reverse)), "shared")
 
 
-def _add_busy_members(
-    pairs: DataFrame, of_busy: DataFrame, sizes: DataFrame, limit: int, min_shared: int
-) -> DataFrame:
-    """Complete the counts of ``pairs``, and add the best pairs that share only busy members."""
+def _classify(of_busy: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each set's ``class``, and the number of busy members ``shared`` by each two classes."""
     # A class is named by a 128-bit digest of its members, which can be built without listing them.
     halves = (F.hex(F.bit_xor(F.xxhash64(F.lit(half), "member"))) for half in range(2))
     classes = materialize(of_busy.groupBy("set_id").agg(F.concat_ws("-", *halves).alias("class")))
-    other_classes = classes.toDF("other_id", "other_class")
-    class_members = lookup(of_busy, classes, ["set_id"]).select("class", "member").distinct()
-    in_common = materialize(_class_overlaps(materialize(class_members)))
+    class_members = materialize(lookup(of_busy, classes, ["set_id"]).select("class", "member").distinct())
+    return classes, materialize(_class_overlaps(class_members))
+
+
+def _with_busy_counted(pairs: DataFrame, classes: DataFrame, in_common: DataFrame) -> DataFrame:
+    """Add the busy members that each pair shares to its ordinary ones."""
+    classified = lookup(pairs, classes, ["set_id"], "left")
+    classified = lookup(classified, classes.toDF("other_id", "other_class"), ["other_id"], "left")
+    counted = lookup(classified, in_common.withColumnRenamed("shared", "busy"), ["class", "other_class"], "left")
+    return counted.select("set_id", "other_id", (F.col("shared") + or_zero("busy")).alias("shared"))
 
-    classified = lookup(lookup(pairs, classes, ["set_id"], "left"), other_classes, ["other_id"], "left")
-    completed = lookup(classified, in_common, ["class", "other_class"], "left").select(
-        "set_id", "other_id", (F.col("shared") + or_zero("common")).alias("shared")
-    )
 
-    # One more than the limit is kept, because a set can be among its own class's best partners.
+def _best_through_busy(classes: DataFrame, in_common: DataFrame, sizes: DataFrame, limit: int) -> DataFrame:
+    """For each set, the partners that could be among its best on busy members alone."""
+
     def smallest(sets: DataFrame, *group: str) -> DataFrame:
+        # One more than the limit is kept, because a set can be among its own class's best partners.
         return top_per_group(sets, group, ["size", "other_id"], limit + 1).drop("place")
 
-    delegates = smallest(other_classes.join(sizes.toDF("other_id", "size"), "other_id"), "other_class")
-    offers = in_common.where(F.col("common") >= min_shared).join(delegates, "other_class")
-    through_busy = (
-        classes.join(materialize(smallest(offers, "class", "common")), "class")
-        .where(F.col("set_id") != F.col("other_id"))
-        .select("set_id", "other_id", F.col("common").alias("shared"))
-    )
-    both = completed.unionByName(through_busy)
-    return both.groupBy("set_id", "other_id").agg(F.max("shared").alias("shared"))
+    delegates = smallest(classes.join(sizes, "set_id").toDF("other_id", "other_class", "size"), "other_class")
+    offers = materialize(smallest(in_common.join(delegates, "other_class"), "class", "shared"))
+    return classes.join(offers, "class").where("set_id <> other_id").select("set_id", "other_id", "shared")
 
 
 def _class_overlaps(class_members: DataFrame) -> DataFrame:
@@ -121,5 +125,5 @@ def _class_overlaps(class_members: DataFrame) -> DataFrame:
     return (
         one_shard.join(every_shard, ["member", "shard"])
         .groupBy("class", "other_class")
-        .agg(F.count("*").alias("common"))
+        .agg(F.count("*").alias("shared"))
     )

@@ -10,8 +10,7 @@ from contextlib import contextmanager
 from functools import cache
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from quadrangle.sources.folders import make_scratch_folder, temporary_folder
 
@@ -40,13 +39,16 @@ def temporary_copy(rows: DataFrame, reader: SparkSession) -> Iterator[DataFrame]
 
 
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """``materialize``, also returning whole-table aggregates taken during the same pass."""
-    observation = Observation()
-    named = [measure.alias(name) for name, measure in measures.items()]
-    return materialize(rows.observe(observation, *named)), observation.get
+    """``materialize``, also returning aggregates over the whole result.
+
+    They are read back from the files. An ``Observation`` would save that small job, but it waits for
+    a listener event, which a busy application may drop.
+    """
+    written = materialize(rows)
+    return written, written.agg(*(measure.alias(name) for name, measure in measures.items())).first().asDict()
 
 
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     """``materialize``, also returning the number of rows."""
-    written, measured = materialize_measured(rows, n_rows=F.count("*"))
-    return written, measured["n_rows"]
+    written = materialize(rows)
+    return written, written.count()
