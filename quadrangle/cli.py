@@ -5,6 +5,7 @@ result are shown.
 """
 
 import argparse
+import dataclasses
 import inspect
 import logging
 import typing
@@ -44,6 +45,7 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     if kind is Pace:
         command.add_argument("--files-per-batch", type=int, help="most files in one micro-batch")
         command.add_argument("--every", help="keep running with a micro-batch this often, e.g. '1 minute'")
+        command.add_argument("--read-only", action="store_true", help="show the stored result without streaming")
         return
     parsing = {bool: {"action": argparse.BooleanOptionalAction}, date: {"type": date.fromisoformat}}
     command.add_argument(
@@ -64,7 +66,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     if options.pop("stored", False):
         source = Warehouse(spark, source)
     if "every" in options:
-        options["pace"] = Pace(options.pop("files_per_batch"), options.pop("every"))
+        options["pace"] = Pace(*(options.pop(field.name) for field in dataclasses.fields(Pace)))
 
     result = JOBS[name](spark, source, **options)
     if output:

@@ -3,7 +3,7 @@
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -12,7 +12,7 @@ from quadrangle.functions.numbers import or_zero
 from quadrangle.functions.times import midnight
 from quadrangle.model.tables import TICKET_STATUSES
 from quadrangle.operators.joins import lookup, not_null
-from quadrangle.plans.learning.models import DEFAULT_SPLIT_DATE, SavedModel, feature_vector
+from quadrangle.plans.learning.models import DEFAULT_SPLIT_DATE, SavedModel, as_numbers, feature_vector
 from quadrangle.sources.scratch import materialize
 from quadrangle.sources.staged import Source, Tables, open_tables
 from quadrangle.sources.warehouse import Warehouse
@@ -43,25 +43,30 @@ def predict_attendance(
     model = SavedModel.open(Warehouse(spark, target), "attendance", new=retrain)
     if retrain:
         model.keep_history(_student_records(tickets))
-    features = _features()
     enrolled = tables["student"].select("student_id", F.lit(True).alias("is_enrolled"))
-    examples = materialize(
-        lookup(tickets, enrolled.join(model.history(), "student_id", "left"), ["student_id"], "left").select(
-            "registration_id", "event_id", "label", "period", feature_vector(features).alias("features")
-        )
-    )
+    students = enrolled.join(model.history(), "student_id", "left")
+    examples = lookup(tickets, students, ["student_id"], "left").withColumn("numbers", as_numbers(_features()))
     if retrain:
-        model.train(
-            [LogisticRegression(regParam=1e-4, tol=1e-4)],
-            not_null(examples, "label").where(F.col("period") == "past"),
-            features=feature_vector([F.lit(0)] * len(features)),
-            label=F.explode(F.lit([0, 1])),
-        )
-    scored = model.score(examples.where(F.col("period") != "past"))
-    scored = scored.withColumn("probability", vector_to_array(F.col("probability"))[1])
+        _train(model, not_null(examples, "label").where("period = 'past'"))
+
+    later = examples.where("period <> 'past'").withColumn("features", array_to_vector(F.col("numbers")))
+    probability = vector_to_array(F.col("probability"))[1].alias("probability")
+    scored = materialize(model.score(later).select("registration_id", "event_id", probability, "label", "period"))
     if retrain:
-        model.publish(_quality(scored.where(F.col("period") == "settled")))
-    return scored.select("registration_id", "event_id", "probability")
+        model.publish(_quality(scored.where("period = 'settled'")))
+    return scored.drop("label", "period")
+
+
+def _train(model: SavedModel, examples: DataFrame) -> None:
+    """Features take few values, so equal examples are merged and each iteration reads far fewer rows."""
+    merged = materialize(examples.groupBy("numbers", "label").count())
+    model.train(
+        [LogisticRegression(weightCol="count", regParam=1e-4, tol=1e-4)],
+        merged.withColumn("features", array_to_vector(F.col("numbers"))),
+        features=feature_vector([F.lit(0)] * len(_features())),
+        label=F.explode(F.lit([0, 1])),
+        count=F.lit(1),
+    )
 
 
 def _labelled_tickets(tables: Tables, split_date: date, settled_before: date) -> DataFrame:

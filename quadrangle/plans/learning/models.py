@@ -69,6 +69,10 @@ def report_quality(output: Warehouse, name: str, quality: DataFrame) -> None:
         log.info("%s quality: %s", name, written.first().asDict())
 
 
+def as_numbers(features: Sequence[Column]) -> Column:
+    """An array of the given numbers or conditions, a missing one counting as 0."""
+    return F.array(*(F.coalesce(feature.cast("double"), F.lit(0.0)) for feature in features))
+
+
 def feature_vector(features: Sequence[Column]) -> Column:
-    """A dense vector of the given numbers or conditions, a missing one counting as 0."""
-    return array_to_vector(F.array(*(F.coalesce(feature.cast("double"), F.lit(0.0)) for feature in features)))
+    return array_to_vector(as_numbers(features))

@@ -20,6 +20,7 @@ class Pace:
 
     files_per_batch: int | None = None
     every: str | None = None  # an interval such as "1 minute": keep running until stopped
+    read_only: bool = False  # only return the stored result, even while another application streams
 
 
 CATCH_UP = Pace()
@@ -47,6 +48,8 @@ class StreamJob:
         After a stop the last batch may be handed over again, so ``store`` must be idempotent. It
         must also read the whole batch exactly once, since that is what advances the stream's state.
         """
+        if self.pace.read_only:
+            return
         trigger = {"processingTime": self.pace.every} if self.pace.every else {"availableNow": True}
         writer = (
             changes.writeStream.outputMode("update")

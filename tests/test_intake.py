@@ -1,11 +1,15 @@
 """Applying the feed: batch outcomes, the ledger, and resuming after a stop."""
 
+from collections import ChainMap
+
 import pytest
 
 from quadrangle import StagedTables
 from quadrangle.model.tables import FEEDBACK, REGISTRATION
 from quadrangle.plans import intake
 from quadrangle.plans.intake.batches import appended_rows, apply_batches
+from quadrangle.plans.integrity.audit import audit
+from quadrangle.plans.loading import load_dataset
 from quadrangle.sources.feed import FEED_TARGETS
 from tests.support.compare import assert_matches_statement, assert_rows
 from tests.support.faults import Stopped, stopping_at
@@ -59,6 +63,17 @@ def test_a_run_stopped_anywhere_resumes_to_the_result_of_an_unbroken_one(spark,
         assert warehouse[spec.name].count() == staged.count() + accepted[spec.name]
 
 
+def test_a_feed_checked_against_a_loaded_warehouse_keeps_it_valid_and_published(spark, messy, target, warehouse):
+    load_dataset(spark, messy, target, database="fed")
+    tickets_before = warehouse["registration"].count()
+    feed = {"intake_line": StagedTables(spark, messy)["intake_line"]}
+    intake.resume_intake_after_stop(spark, ChainMap(feed, warehouse), target)
+
+    assert audit(spark, warehouse).where("violating_rows > 0").isEmpty()
+    published = spark.sql("SELECT sum(total_registrations) FROM fed.event").first()[0]
+    assert published == warehouse["registration"].count() > tickets_before
+
+
 def test_a_later_run_applies_new_batches_and_quarantines_late_lines(spark, stage, target, warehouse):
     first = line(1, 1, "registration")
     folder = stage(**parents(), registration=[ticket(7, 1, 1)], intake_line=[first])

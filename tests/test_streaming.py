@@ -56,6 +56,7 @@ def test_a_late_line_unites_two_sessions(spark, stage, target):
     sessions = streaming.stream_student_sessions(spark, folder, target, pace=Pace(files_per_batch=1))
     assert_rows(sessions.select("n_lines"), [(1,), (1,), (1,)])
     add_file(folder, "intake_line", [at(4, minutes=30), at(1)])
+    assert streaming.stream_student_sessions(spark, folder, target, pace=Pace(read_only=True)).count() == 3
     assert_rows(streaming.stream_student_sessions(spark, folder, target).select("n_lines"), [(3,), (1,)])
 
 
