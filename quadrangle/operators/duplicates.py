@@ -1,6 +1,7 @@
 """Finding repeated keys and choosing the one row of each that stays. Keys are SQL expressions."""
 
 from collections.abc import Hashable, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,16 +20,22 @@ def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return groups.agg(F.count("*").alias("n_rows")).where("n_rows > 1")
 
 
-def most_repeats(keys: Mapping[Hashable, DataFrame]) -> dict[Hashable, int]:
-    """For each DataFrame of key columns, an upper bound on the rows that share one key.
+class KeyCensus(NamedTuple):
+    n_rows: int = 0
+    largest_group: int = 0  # an upper bound on the rows that share one key
 
-    All are measured in one job that shuffles a 64-bit hash per key. A collision only raises a bound.
+
+def take_census(keys: Mapping[Hashable, DataFrame]) -> dict[Hashable, KeyCensus]:
+    """Measure each of a few DataFrames of key columns.
+
+    One job serves all of them and shuffles a 64-bit hash per key. A collision only raises a bound.
     """
     hashed = union_all(
         rows.selectExpr(f"{number} AS number", "xxhash64(*) AS hash") for number, rows in enumerate(keys.values())
     )
-    largest = dict(hashed.groupBy("number", "hash").count().groupBy("number").max("count").collect())
-    return {name: largest.get(number, 0) for number, name in enumerate(keys)}
+    measured = hashed.groupBy("number", "hash").count().groupBy("number").agg(F.sum("count"), F.max("count"))
+    found = {number: KeyCensus(*figures) for number, *figures in measured.collect()}
+    return {name: found.get(number, KeyCensus()) for number, name in enumerate(keys)}
 
 
 def flag_repeats(

@@ -1,7 +1,6 @@
 """Joins and unions that hold up when one key has a large share of the rows."""
 
 from collections.abc import Iterable, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,7 +32,12 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) ->
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack DataFrames by column name; a column that one of them lacks is null there."""
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+    frames = list(frames)
+    if len(frames) <= 1:
+        return frames[0]
+    # Each union analyses all that is below it, so halving is much faster than adding one by one.
+    half = len(frames) // 2
+    return union_all(frames[:half]).unionByName(union_all(frames[half:]), allowMissingColumns=True)
 
 
 def name_rows(spark: SparkSession, column: str, names: Iterable[str]) -> DataFrame:

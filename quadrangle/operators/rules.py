@@ -4,7 +4,7 @@ Parquet enforces none of them, so loads, inserts and audits all judge rows with
 are SQL text, which reaches the JVM in one call however many rules a table has.
 """
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Container, Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from quadrangle.functions.text import folded_sql, sql_strings
 from quadrangle.model.spec import Field, TableSpec
 from quadrangle.operators.joins import lookup, not_null
+from quadrangle.sources.scratch import materialize
 from quadrangle.sources.staged import Tables
 
 Breaches = dict[str, str]
@@ -101,17 +102,24 @@ def broken_row_rules(spec: TableSpec, ignoring: str | None = None) -> Column:
     )
 
 
-def with_missing_parents(rows: DataFrame, spec: TableSpec, parents: Tables) -> DataFrame:
+def with_missing_parents(rows: DataFrame, spec: TableSpec, parents: Tables, large: Container[str] = ()) -> DataFrame:
     """Add ``missing_parents``: the non-null foreign keys that match no parent; null if none.
 
-    Each parent table must hold its keys once.
+    Each parent table must hold its keys once. For those named in ``large``, the missing ids are
+    found first from the key column alone. They are usually few, and Spark, which then knows their
+    true size, broadcasts them instead of shuffling whole rows.
     """
-    flags = {field.name: f"_found_{field.name}" for field in spec.foreign_keys}
-    for key, flag in flags.items():
-        known = not_null(parents[spec.field(key).parent], key).selectExpr(key, f"true AS {flag}")
-        rows = lookup(rows, known, [key], "left")
-    missing = {f"parent:{key}": f"{key} IS NOT NULL AND {flag} IS NULL" for key, flag in flags.items()}
-    return rows.withColumn("missing_parents", names_where(missing)).drop(*flags.values())
+    flagged, missing = rows, {}
+    for field in spec.foreign_keys:
+        key, flag = field.name, f"_listed_{field.name}"
+        ids = not_null(parents[field.parent], key)
+        if field.parent in large:
+            ids = materialize(distinct_keys(rows, key).join(ids, key, "anti"))
+            missing[f"parent:{key}"] = flag
+        else:
+            missing[f"parent:{key}"] = f"{key} IS NOT NULL AND {flag} IS NULL"
+        flagged = lookup(flagged, ids.selectExpr(key, f"true AS {flag}"), [key], "left")
+    return flagged.withColumn("missing_parents", names_where(missing)).selectExpr(*rows.columns, "missing_parents")
 
 
 def key_values(spec: TableSpec, key: Iterable[str]) -> list[str]:

@@ -60,13 +60,16 @@ def most_similar_sets(
     )
 
 
+def _spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle rows that are about to multiply, into partitions that are not merged for being small."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def _count_shared(ordinary: DataFrame) -> DataFrame:
     """The number of ordinary members that two sets share, smaller id first."""
     later_sets = F.slice("sets", F.col("position") + 2, F.size("sets"))
-    # Rows multiply after this shuffle, so its partitions must not be merged for being small.
-    partitions = int(ordinary.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        ordinary.repartition(partitions, "member")
+        _spread(ordinary, "member")
         .groupBy("member")
         .agg(F.sort_array(F.collect_list("set_id")).alias("sets"))
         .select("sets", F.posexplode("sets").alias("position", "set_id"))
@@ -123,7 +126,8 @@ def _class_overlaps(class_members: DataFrame) -> DataFrame:
         F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard"),
     )
     return (
-        one_shard.join(every_shard, ["member", "shard"])
+        _spread(every_shard, "member", "shard")
+        .join(_spread(one_shard, "member", "shard"), ["member", "shard"])
         .groupBy("class", "other_class")
         .agg(F.count("*").alias("shared"))
     )

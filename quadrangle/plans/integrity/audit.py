@@ -7,7 +7,7 @@ from quadrangle.model.spec import TableSpec
 from quadrangle.model.tables import TABLES
 from quadrangle.operators import rules
 from quadrangle.operators.duplicates import repeated_keys
-from quadrangle.operators.joins import distinct_keys, name_rows, union_all
+from quadrangle.operators.joins import distinct_keys, name_rows, not_null, union_all
 from quadrangle.sources.staged import Tables
 
 RULE_FAMILIES = (*rules.ROW_RULES, "primary_key", "unique", "reference")
@@ -31,13 +31,12 @@ def audit(spark: SparkSession, tables: Tables) -> DataFrame:
 
 def _violations(tables: Tables, spec: TableSpec) -> DataFrame:
     rows = tables[spec.name]
-    parents = {key.parent: distinct_keys(tables[key.parent], key.name) for key in spec.foreign_keys}
     broken = {name: rules.any_of(family(spec).values()) for name, family in rules.ROW_RULES.items()}
-    broken["reference"] = "missing_parents IS NOT NULL"
-    checked = rules.with_missing_parents(rows, spec, parents)
-    breaches = rules.one_row_per_breach(checked, broken, "rule_family")
-
-    found = [breaches.selectExpr("rule_family", "bigint(1) AS n_rows")]
+    found = [rules.one_row_per_breach(rows, broken, "rule_family").selectExpr("rule_family", "bigint(1) AS n_rows")]
+    if spec.foreign_keys:
+        parents = {key.parent: distinct_keys(tables[key.parent], key.name) for key in spec.foreign_keys}
+        orphans = not_null(rules.with_missing_parents(rows, spec, parents), "missing_parents")
+        found.append(orphans.selectExpr("'reference' AS rule_family", "bigint(1) AS n_rows"))
     for family, key in spec.keys.items():
         repeated = repeated_keys(rows, rules.key_values(spec, key))
         found.append(repeated.selectExpr(f"'{family}' AS rule_family", "n_rows"))

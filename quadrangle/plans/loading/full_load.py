@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quadrangle.model.spec import TableSpec
 from quadrangle.model.tables import TABLES, with_ancestors
 from quadrangle.operators import rules
-from quadrangle.operators.duplicates import flag_repeats, most_repeats
+from quadrangle.operators.duplicates import KeyCensus, flag_repeats, take_census
 from quadrangle.operators.joins import name_rows, union_all
 from quadrangle.operators.parallel import map_concurrently
 from quadrangle.plans.integrity.audit import audit
@@ -19,16 +19,20 @@ from quadrangle.sources.warehouse import Reload, Warehouse
 # What can become of a staged row. Of the three rejections, the first that applies is recorded.
 FATES = ("loaded", "invalid", "orphaned", "duplicate")
 
+# From about this many rows on, a parent's keys are too many to broadcast.
+LARGE_PARENT_ROWS = 1_000_000
+
 
 def judge_staged_rows(
-    rows: DataFrame, spec: TableSpec, parents: Tables, repeats: dict[str, int]
+    rows: DataFrame, spec: TableSpec, parents: Tables, census: dict[tuple[str, str], KeyCensus]
 ) -> DataFrame:
     """Add ``rejection`` and ``reason``, both null for the rows that load.
 
-    ``repeats`` gives the most rows that share a value of each of the table's keys. A key without
-    repeats needs no shuffle of the rows.
+    ``census`` measures each key by table and rule. With it, whole rows are shuffled only for a key
+    that has repeats, or for a large parent of which many ids are missing.
     """
-    checked = rules.with_missing_parents(rows, spec, parents)
+    large = [name for name in spec.parents if census[name, "primary_key"].n_rows > LARGE_PARENT_ROWS]
+    checked = rules.with_missing_parents(rows, spec, parents, large)
     judged = checked.withColumn("broken_rules", rules.broken_row_rules(spec)).selectExpr(
         *spec.columns,
         "CASE WHEN broken_rules IS NOT NULL THEN 'invalid'"
@@ -36,14 +40,15 @@ def judge_staged_rows(
         "coalesce(broken_rules, missing_parents) AS reason",
     )
     for family, key in spec.keys.items():
-        if repeats[family] > 1:
+        largest_group = census[spec.name, family].largest_group
+        if largest_group > 1:
             # The id is the first column, so the smallest wins. The rest make a rerun choose alike.
             judged = flag_repeats(
                 judged,
                 rules.key_values(spec, key),
                 order_by=spec.columns,
                 among="rejection IS NULL",
-                largest_group=repeats[family],
+                largest_group=largest_group,
             ).selectExpr(
                 *spec.columns,
                 "if(is_repeat, 'duplicate', rejection) AS rejection",
@@ -60,7 +65,7 @@ def load_tables(staged: Tables, warehouse: Warehouse, names: Iterable[str] = TAB
     earlier tables until the last new one is complete.
     """
     waiting = with_ancestors(names)
-    repeats = most_repeats(
+    census = take_census(
         {
             (spec.name, family): staged[spec.name].selectExpr(rules.key_values(spec, key))
             for spec in waiting
@@ -70,8 +75,7 @@ def load_tables(staged: Tables, warehouse: Warehouse, names: Iterable[str] = TAB
     reload = Reload(warehouse)
 
     def load(spec: TableSpec) -> None:
-        own_repeats = {family: repeats[spec.name, family] for family in spec.keys}
-        judged = judge_staged_rows(staged[spec.name], spec, reload, own_repeats)
+        judged = judge_staged_rows(staged[spec.name], spec, reload, census)
         reload.stage(spec.name, rules.as_stored(judged, spec))
 
     while waiting:

@@ -14,6 +14,7 @@ def pytest_addoption(parser):
         action="append",
         help="folder under TEST_DATA_DIR on which to compare the jobs with their SQL (default: sf0.001)",
     )
+    parser.addoption("--messy-seed", type=int, default=1, help="compare the jobs with their SQL on other messy rows")
 
 
 @pytest.fixture(scope="session")
@@ -43,9 +44,9 @@ def data_root() -> Path:
 
 
 @pytest.fixture(scope="session")
-def messy(tmp_path_factory) -> str:
+def messy(request, tmp_path_factory) -> str:
     """A folder of small staged tables that are dense with awkward rows."""
-    return write_tables(tmp_path_factory.mktemp("messy"), **messy_tables())
+    return write_tables(tmp_path_factory.mktemp("messy"), **messy_tables(request.config.getoption("messy_seed")))
 
 
 @pytest.fixture(scope="session")

@@ -35,6 +35,12 @@ def test_a_stopped_load_is_completed_by_a_rerun_and_stores_only_valid_rows(spark
     assert {"duration_minutes", "total_registrations"}.isdisjoint(stored_columns)
 
 
+def test_the_plans_for_large_parents_and_large_groups_load_the_same_rows(spark, messy, monkeypatch):
+    monkeypatch.setattr("quadrangle.plans.loading.full_load.LARGE_PARENT_ROWS", 0)
+    monkeypatch.setattr("quadrangle.operators.duplicates.MAX_WINDOW_ROWS", 1)
+    assert_matches_statement(loading.load_dataset(spark, messy), "load_dataset", messy)
+
+
 def test_rejections_cascade_and_are_quarantined_with_their_reason(spark, stage, warehouse):
     tables = parents() | {
         "event_category": [category(1, category_name="Talk"), category(2, category_name="talk ")],
