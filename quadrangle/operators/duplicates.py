@@ -26,18 +26,29 @@ class KeyCensus(NamedTuple):
 
 
 def take_census(keys: Mapping[Hashable, DataFrame]) -> dict[Hashable, KeyCensus]:
-    """Measure each of a few DataFrames of key columns.
+    """Measure each of a few DataFrames of key columns, all in one job.
 
-    One job serves all of them and shuffles a 64-bit hash per key. A collision only raises a bound.
+    Keys are counted in runs of 64 neighbouring values, each with a bitmap of those that occur. Ids
+    that lie close together thus shrink up to 64-fold before the shuffle. A run holds a repeat
+    exactly if it has more rows than bits, and the surplus bounds its largest group.
     """
-    hashed = union_all(
-        rows.selectExpr(f"{number} AS number", "xxhash64(*) AS hash") for number, rows in enumerate(keys.values())
+    codes = union_all(_coded(rows, number) for number, rows in enumerate(keys.values()))
+    measured = (
+        codes.groupBy("number", F.shiftright("code", 6))
+        .agg(F.count("*").alias("n_rows"), F.expr("bit_or(shiftleft(1L, int(code & 63)))").alias("seen"))
+        .groupBy("number")
+        .agg(F.sum("n_rows"), F.max(F.col("n_rows") - F.bit_count("seen") + 1))
     )
-    measured = hashed.groupBy("number", "hash").count().groupBy("number").agg(F.sum("count"), F.max("count"))
     found = {number: KeyCensus(*figures) for number, *figures in measured.collect()}
     return {name: found.get(number, KeyCensus()) for number, name in enumerate(keys)}
 
 
+def _coded(keys: DataFrame, number: int) -> DataFrame:
+    """A bigint stands for itself and any other key is hashed. A collision can only raise the bound."""
+    is_id = [sql_type for _, sql_type in keys.dtypes] == ["bigint"]
+    return keys.selectExpr(f"{number} AS number", f"{keys.columns[0] if is_id else 'xxhash64(*)'} AS code")
+
+
 def flag_repeats(
     rows: DataFrame, key: Sequence[str], *, order_by: Sequence[str], among: str, largest_group: int
 ) -> DataFrame:

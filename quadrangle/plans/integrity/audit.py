@@ -8,6 +8,7 @@ from quadrangle.model.tables import TABLES
 from quadrangle.operators import rules
 from quadrangle.operators.duplicates import repeated_keys
 from quadrangle.operators.joins import distinct_keys, name_rows, not_null, union_all
+from quadrangle.plans.integrity.key_checks import tables_with_unique_ids
 from quadrangle.sources.staged import Tables
 
 RULE_FAMILIES = (*rules.ROW_RULES, "primary_key", "unique", "reference")
@@ -22,14 +23,15 @@ def audit(spark: SparkSession, tables: Tables) -> DataFrame:
     zeros = name_rows(spark, "table_name", TABLES).withColumns(
         {"rule_family": F.explode(F.lit(list(RULE_FAMILIES))), "n_rows": F.lit(0)}
     )
+    sound = tables_with_unique_ids(tables)
     return (
-        union_all([zeros, *(_violations(tables, spec) for spec in TABLES.values())])
+        union_all([zeros, *(_violations(tables, spec, spec.name in sound) for spec in TABLES.values())])
         .groupBy("table_name", "rule_family")
         .agg(F.sum("n_rows").alias("violating_rows"))
     )
 
 
-def _violations(tables: Tables, spec: TableSpec) -> DataFrame:
+def _violations(tables: Tables, spec: TableSpec, has_unique_ids: bool) -> DataFrame:
     rows = tables[spec.name]
     broken = {name: rules.any_of(family(spec).values()) for name, family in rules.ROW_RULES.items()}
     found = [rules.one_row_per_breach(rows, broken, "rule_family").selectExpr("rule_family", "bigint(1) AS n_rows")]
@@ -38,6 +40,8 @@ def _violations(tables: Tables, spec: TableSpec) -> DataFrame:
         orphans = not_null(rules.with_missing_parents(rows, spec, parents), "missing_parents")
         found.append(orphans.selectExpr("'reference' AS rule_family", "bigint(1) AS n_rows"))
     for family, key in spec.keys.items():
+        if has_unique_ids and key == spec.primary_key:
+            continue
         repeated = repeated_keys(rows, rules.key_values(spec, key))
         found.append(repeated.selectExpr(f"'{family}' AS rule_family", "n_rows"))
     return union_all(found).withColumn("table_name", F.lit(spec.name))

@@ -8,37 +8,36 @@ from pyspark.sql import functions as F
 from quadrangle.functions.text import folded
 from quadrangle.model.spec import Field, TableSpec
 from quadrangle.model.tables import EVENT_VOLUNTEER, FEEDBACK, TABLES
-from quadrangle.operators.duplicates import repeated_keys
+from quadrangle.operators.duplicates import repeated_keys, take_census
 from quadrangle.operators.joins import lookup, not_null, union_all
 from quadrangle.sources.feed import lines_for
-from quadrangle.sources.scratch import materialize_measured
 from quadrangle.sources.staged import Source, Tables, open_tables
 
 _FOREIGN_KEYS = [(spec, field) for spec in TABLES.values() for field in spec.foreign_keys]
 
 
+def tables_with_unique_ids(tables: Tables) -> set[str]:
+    """The tables whose single-column key has no repeat, found by one cheap pass over the ids."""
+    ids = {spec.name: tables[spec.name].selectExpr(spec.identity) for spec in TABLES.values() if spec.identity}
+    return {name for name, census in take_census(ids).items() if census.largest_group <= 1}
+
+
 def check_primary_key(spark: SparkSession, source: Source) -> DataFrame:
     """Report repeated ids, telling copies (``n_versions`` is 1) from conflicting rows.
 
-    A first pass over the ids alone finds the repeats, so a table without any is never read whole.
+    A table without any is never read whole, and in the others only repeated rows are compared.
     """
     tables = open_tables(spark, source)
-    specs = [spec for spec in TABLES.values() if spec.identity]
-
-    def labelled(rows: DataFrame, spec: TableSpec, *columns: str) -> DataFrame:
-        return rows.selectExpr(f"'{spec.name}' AS table_name", f"{spec.identity} AS row_id", *columns)
-
-    ids = union_all(labelled(tables[spec.name], spec) for spec in specs)
-    repeated, found = materialize_measured(repeated_keys(ids, ids.columns), tables=F.collect_set("table_name"))
+    sound = tables_with_unique_ids(tables)
 
     def versions(spec: TableSpec) -> DataFrame:
-        wanted = repeated.where(F.col("table_name") == spec.name).selectExpr(f"row_id AS {spec.identity}")
-        rows = tables[spec.name].where(F.lit(spec.name in found["tables"]))
-        copies = lookup(rows, wanted, [spec.identity], "semi").groupBy(spec.columns).count()
-        return labelled(copies, spec, "count")
+        rows = tables[spec.name].where(F.lit(spec.name not in sound))
+        repeated = lookup(rows, repeated_keys(rows, spec.primary_key), spec.primary_key, "semi")
+        copies = repeated.groupBy(spec.columns).count()
+        return copies.selectExpr(f"'{spec.name}' AS table_name", f"{spec.identity} AS row_id", "count")
 
     return (
-        union_all(map(versions, specs))
+        union_all(versions(spec) for spec in TABLES.values() if spec.identity)
         .groupBy("table_name", "row_id")
         .agg(F.sum("count").alias("n_rows"), F.count("*").alias("n_versions"))
     )
