@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quadrangle.operators.joins import lookup
-from quadrangle.sources.scratch import materialize, materialize_counted
+from quadrangle.sources.scratch import Generations, materialize
 
 EDGES_PER_TASK = 1_000_000
 
@@ -26,22 +26,23 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     The label is an arbitrary member of the component. Edges from a node to itself are ignored.
     """
     merges: list[DataFrame] = []
-    edges, n_edges = materialize_counted(_simplified(edges))
-    while n_edges:
-        n_blocks = math.ceil(n_edges / edges_per_task)
-        merged = materialize(_merge_targets(edges, n_blocks, seed=len(merges)))
-        merges.append(merged)
-        for end in ("a", "b"):
-            renamed = lookup(edges, merged.withColumnRenamed("node", end), [end])
-            edges = renamed.drop(end).withColumnRenamed("component", end)
-        edges, n_edges = materialize_counted(_simplified(edges))
-
-    # Later passes are smaller, so the merges are composed from the last to the first.
-    labels = merges.pop() if merges else edges.toDF("node", "component")
-    for merged in reversed(merges):
-        resolved = lookup(merged, labels.toDF("component", "final"), ["component"], "left")
-        labels = resolved.select("node", F.coalesce("final", "component").alias("component"))
-    return labels
+    with Generations() as scratch:
+        edges = scratch.advance("edges", _simplified(edges))
+        while (n_blocks := math.ceil(edges.count() / edges_per_task)) > 1:
+            blocks = edges.repartitionByRange(n_blocks, "a", "b")
+            merged = scratch.advance(f"merges {len(merges)}", _merge_targets(blocks, seed=len(merges)))
+            merges.append(merged)
+            for end in ("a", "b"):
+                renamed = lookup(edges, merged.withColumnRenamed("node", end), [end])
+                edges = renamed.drop(end).withColumnRenamed("component", end)
+            edges = scratch.advance("edges", _simplified(edges))
+
+        # One block settles what is left. Later passes are smaller, so the merges are composed from the last.
+        labels = _merge_targets(edges.coalesce(1), seed=len(merges))
+        for merged in reversed(merges):
+            resolved = lookup(merged, labels.toDF("component", "final"), ["component"], "left")
+            labels = resolved.select("node", F.coalesce("final", "component").alias("component"))
+        return materialize(labels)
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
@@ -49,7 +50,7 @@ def _simplified(edges: DataFrame) -> DataFrame:
     return proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def _merge_targets(edges: DataFrame, n_blocks: int, seed: int) -> DataFrame:
+def _merge_targets(blocks: DataFrame, seed: int) -> DataFrame:
     """``node, component``. The task's function is nested so that it ships without this package."""
 
     def block_roots(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -74,8 +75,7 @@ def _merge_targets(edges: DataFrame, n_blocks: int, seed: int) -> DataFrame:
         yield pa.record_batch({"node": nodes, "root": nodes[root], "priority": priority[root]})
 
     return (
-        edges.repartitionByRange(n_blocks, "a", "b")
-        .select("a", "b", *(F.xxhash64(F.lit(seed), end).alias(f"{end}_priority") for end in "ab"))
+        blocks.select("a", "b", *(F.xxhash64(F.lit(seed), end).alias(f"{end}_priority") for end in "ab"))
         .mapInArrow(block_roots, "node bigint, root bigint, priority bigint")
         .groupBy("node")
         .agg(F.min_by("root", "priority").alias("component"))

@@ -6,7 +6,7 @@ an RDD checkpoint it can be read column by column, and it gives the optimizer it
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from functools import cache
 from typing import Any
 
@@ -52,3 +52,28 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     """``materialize``, also returning the number of rows."""
     written = materialize(rows)
     return written, written.count()
+
+
+class Generations:
+    """The working tables of an iterative job, of which only the newest copy of each is kept.
+
+    Use it in a ``with`` block, and ``materialize`` the job's result before the block ends.
+    """
+
+    def __init__(self) -> None:
+        self._copies: dict[str, ExitStack] = {}
+
+    def __enter__(self) -> "Generations":
+        return self
+
+    def __exit__(self, *_) -> None:
+        while self._copies:
+            self._copies.popitem()[1].close()
+
+    def advance(self, name: str, rows: DataFrame) -> DataFrame:
+        """Write the next copy of the table ``name``, which may be made from the last, and then free that."""
+        with ExitStack() as copy:
+            written = copy.enter_context(temporary_copy(rows, rows.sparkSession))
+            self._copies.pop(name, ExitStack()).close()
+            self._copies[name] = copy.pop_all()
+        return written
