@@ -1,6 +1,6 @@
 """Grading how toxic a text is by ordinal regression on its words.
 
-The features of a text are its hashed words and word stems, each with the square root of its share
+The features of a text are its hashed words and word stems, each with the cube root of its share
 of the words. Spark samples the graded texts, extracts their features and picks those that move
 with the grade. Only that reduced sample is collected for the fit, and every text is then scored
 whole where it lies.
@@ -25,6 +25,8 @@ MAX_GRADES = 16
 STEM_CHARS = 5
 
 _FEATURE_BITS = 40
+# Each feature is taken to have occurred in this many more texts of average grade.
+_PRIOR_TEXTS = 5
 
 
 @dataclass(frozen=True)
@@ -60,8 +62,8 @@ def fit_severity(
         raise ValueError(f"severity takes at most {MAX_GRADES} different grades")
     samples = [_sample(graded.where(F.col("grade") == grade), n, examples_per_grade) for grade, n in n_graded.items()]
     chosen = sized_for_join(union_all([graded.limit(0), *samples]))
-    texts = docs.select("doc_id", "text").join(chosen, "doc_id").groupBy("doc_id", "grade").agg(F.max("text").alias("text"))
-    sample = materialize(texts)
+    texts = docs.select("doc_id", "text").join(chosen, "doc_id")
+    sample = materialize(texts.groupBy("doc_id", "grade").agg(F.max("text").alias("text")))
 
     n_sampled = dict(sorted(sample.groupBy("grade").count().collect()))
     seen = list(n_sampled)
@@ -112,7 +114,7 @@ def _sample(rows: DataFrame, n_rows: int, limit: int) -> DataFrame:
 def _select_features(sample: DataFrame, n_sampled: dict[int, int], limit: int) -> tuple[np.ndarray, np.ndarray]:
     """The features whose presence has the strongest trend over the grades, and the leverage of each.
 
-    Leverage is the size of a smoothed log odds ratio. Scaling a feature by it (Wang and Manning, "Baselines
+    Leverage is the square of a smoothed log odds ratio. Scaling a feature by it (Wang and Manning, "Baselines
     and bigrams", 2012) lets the ridge penalty spare telling words and hold down incidental ones.
     """
     lowest, highest, n_texts = min(n_sampled), max(n_sampled), sum(n_sampled.values())
@@ -120,7 +122,7 @@ def _select_features(sample: DataFrame, n_sampled: dict[int, int], limit: int) -
     severity = (F.col("grade") - lowest) / (highest - lowest)
     n, total = F.col("n"), F.col("total")
     trend = F.pow(total - n * mean, 2) / (n * (n_texts + 1 - n))
-    log_odds_ratio = F.log((total / mean + 1) / ((n - total) / (1 - mean) + 1))
+    log_odds_ratio = F.log((total / mean + _PRIOR_TEXTS) / ((n - total) / (1 - mean) + _PRIOR_TEXTS))
     best = (
         sample.select(severity.alias("severity"), F.explode(_feature_lists()["features"]).alias("feature"))
         .groupBy("feature")
@@ -128,7 +130,7 @@ def _select_features(sample: DataFrame, n_sampled: dict[int, int], limit: int) -
         .where(n > 1)
         .orderBy(F.round(trend, 12).desc(), "feature")
         .limit(limit)
-        .select("feature", F.abs(log_odds_ratio).alias("leverage"))
+        .select("feature", F.pow(log_odds_ratio, 2).alias("leverage"))
         .toArrow()
         .sort_by("feature")
     )
@@ -146,7 +148,7 @@ def _sparse_features(texts: pa.Array, wanted: np.ndarray | None) -> tuple[np.nda
         cells.append(words.rows[used] << _FEATURE_BITS | features[words.codes[used]])
     cells, counts = np.unique(np.concatenate(cells), return_counts=True)
     rows, features = np.divmod(cells, 1 << _FEATURE_BITS)
-    return rows, features, np.sqrt(counts / words.per_text[rows])
+    return rows, features, np.cbrt(counts / words.per_text[rows])
 
 
 def _feature_lists(wanted: np.ndarray | None = None) -> Column:
