@@ -80,7 +80,8 @@ def close_pairs(left: CoverTree, right: CoverTree, least_cosine: float) -> Itera
     pending = [(np.array([0]), np.array([0]))]
     while pending:
         ours, theirs = pending.pop()
-        near = chord(left.centres[ours] @ right.centres[theirs].T) - right.reach[theirs] <= left.reach[ours, None] + limit
+        distances = chord(left.centres[ours] @ right.centres[theirs].T)
+        near = distances - right.reach[theirs] <= left.reach[ours, None] + limit
         our_leaves, their_leaves = left.is_leaf[ours], right.is_leaf[theirs]
         for row in np.flatnonzero(~our_leaves & near.any(axis=1)):
             pending.append((left.children[ours[row]], theirs[near[row]]))

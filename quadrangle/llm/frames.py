@@ -43,5 +43,5 @@ def with_running_totals(rows: DataFrame, order_by: Sequence[str], totals: Mappin
 
 def with_component(rows: DataFrame, labels: DataFrame, node: str = "node", name: str = "component") -> DataFrame:
     """Set ``name`` to the label of each row's ``node``. A node without a label is its own component."""
-    labelled = lookup(rows, labels.select(F.col("node").alias(node), F.col("component").alias("_label")), [node], "left")
+    labelled = lookup(rows, labels.select("node", "component").toDF(node, "_label"), [node], "left")
     return labelled.withColumn(name, F.coalesce("_label", node)).drop("_label")

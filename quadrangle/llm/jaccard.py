@@ -62,7 +62,8 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8
     Rows that tie on the id are told apart by their text's hash. Wordless rows are in no group and all stay.
     """
     rank = F.struct(F.col("doc_id").isNull().alias("lacks_id"), *DOCUMENT_KEY)
-    held = _grouped(_Join(docs, width, threshold, **tuning)).where("n_shingles > 0").groupBy("group", *DOCUMENT_KEY).count()
+    grouped = _grouped(_Join(docs, width, threshold, **tuning))
+    held = grouped.where("n_shingles > 0").groupBy("group", *DOCUMENT_KEY).count()
     judged = with_group_totals(held, ["group"], best=F.min(rank)).withColumn("stays", rank == F.col("best"))
     # Only the rows that lose or come twice are listed. The others pass an anti join, unshuffled if the list is short.
     contested = materialize(judged.where("NOT stays OR count > 1").select(*DOCUMENT_KEY, "stays"))
@@ -140,7 +141,8 @@ class _Join:
 
         common, sizes = F.size(F.array_intersect("of_a.shared", "of_b.shared")), F.col("of_a.size") + F.col("of_b.size")
         compared = self._with_both(survivors, F.struct("size", "shared"))
-        return compared.where(self._is_enough(common, sizes)).select("a", "b", (common / (sizes - common)).alias("jaccard"))
+        links = compared.where(self._is_enough(common, sizes))
+        return links.select("a", "b", (common / (sizes - common)).alias("jaccard"))
 
     def _is_enough(self, common: Column, sizes: Column) -> Column:
         return common.cast("bigint") * self.threshold.denominator >= (sizes - common) * self.threshold.numerator
@@ -149,7 +151,7 @@ class _Join:
         """From their first common shingle on, both sets must have enough shingles left to reach the threshold."""
         in_reach = self._is_enough(F.least("a.remaining", "b.remaining"), F.col("a.size") + F.col("b.size"))
         different = met.where(in_reach & (F.col("a.node") != F.col("b.node")))
-        return different.select(F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b")).distinct()
+        return different.select(F.least("a.node", "b.node"), F.greatest("a.node", "b.node")).toDF("a", "b").distinct()
 
     def _with_both(self, pairs: DataFrame, value: Column) -> DataFrame:
         for end in ("a", "b"):

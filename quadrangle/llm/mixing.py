@@ -55,9 +55,10 @@ def mix_sources(
     def in_blocks(of: DataFrame) -> DataFrame:
         return lookup(of, plan, ["source"]).withColumn("block", F.pmod("draw", "n_blocks"))
 
-    in_order = Window.partitionBy("source", "block").orderBy("draw", "n_tokens").rowsBetween(Window.unboundedPreceding, 0)
+    in_order = Window.partitionBy("source", "block").orderBy("draw", "n_tokens")
     counted = F.greatest("n_tokens", F.lit(0))
-    placed = in_blocks(rows).withColumn("middle", F.when(counted > 0, F.sum(counted).over(in_order) - counted / 2))
+    reached = F.sum(counted).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+    placed = in_blocks(rows).withColumn("middle", F.when(counted > 0, reached - counted / 2))
     readings = sized_for_join(_readings(in_blocks(sizes), seed), 96 + F.length(F.to_json(F.struct("source"))))
     return (
         lookup(placed, readings, ["source", "block"])
@@ -97,7 +98,8 @@ def source_weights(
         low, high, normalizer = mixes[too_flat].exponent, mixes[allowed].exponent, mixes[allowed].normalizer
 
     weight = F.pow(share, high) / normalizer
-    return totals.withColumns({"exponent": F.lit(high), "weight": weight, "quota": F.round(weight * budget).cast("bigint")})
+    quota = F.round(weight * budget).cast("bigint")
+    return totals.withColumns({"exponent": F.lit(high), "weight": weight, "quota": quota})
 
 
 def _measure_mixes(totals: DataFrame, share: Column, exponents: list[float]) -> list:

@@ -68,7 +68,9 @@ def scan_secrets(
     # Three narrowing steps, each combined before its shuffle, so a value in every document is no burden.
     holdings = candidates.select("secret_hash", "owner", "repository").distinct()
     per_owner = holdings.groupBy("secret_hash", "owner").count()
-    spread = per_owner.groupBy("secret_hash").agg(F.sum("count").alias("n_repositories"), F.count("*").alias("n_owners"))
+    spread = per_owner.groupBy("secret_hash").agg(
+        F.sum("count").alias("n_repositories"), F.count("*").alias("n_owners")
+    )
 
     widely_copied = (F.col("n_repositories") >= example_repositories) & (F.col("n_owners") >= example_owners)
     looks_live = (F.col("n_owners") == 1) & F.col("looks_random")

@@ -52,9 +52,10 @@ def link_tool_calls(messages: DataFrame, tools: Tools) -> DataFrame:
     calls = materialize(_calls(rows.where("role = 'assistant' AND contains(text, '<tool_call>')"), tools))
     results = materialize(_results(rows.where("role = 'tool'")))
     first_calls, first_results = _first_places(calls, "call_place"), _first_places(results, "result_place")
+    exchanges = lookup(first_calls, first_results, _CALL_KEY, "left").hint("shuffle_hash")
 
     def linked(side: DataFrame) -> DataFrame:
-        return lookup(side, lookup(first_calls, first_results, _CALL_KEY, "left").hint("shuffle_hash"), _CALL_KEY, "left")
+        return lookup(side, exchanges, _CALL_KEY, "left")
 
     needs = calls.select("conv_id", "place", F.explode("depends_on").alias("call_id"))
     resolved = lookup(needs, first_calls, _CALL_KEY, "left")
@@ -71,6 +72,8 @@ def link_tool_calls(messages: DataFrame, tools: Tools) -> DataFrame:
         linked(results), orphan=has_id & F.col("call_place").isNull(), duplicate_result=place != F.col("result_place")
     )
     after_call = F.when(place == F.col("result_place"), F.col("call_place").withField("is_result", F.lit(True)))
+    result_lines = result_lines.withColumn("place", after_call.otherwise(place))
+
     content = F.when(F.col("role") == "assistant", F.regexp_replace("text", _CALL, "")).otherwise(F.col("text"))
     plain_lines = rows.where("role != 'tool'").withColumns(
         {
@@ -79,7 +82,7 @@ def link_tool_calls(messages: DataFrame, tools: Tools) -> DataFrame:
             "json": F.to_json(F.struct(content.alias("content"), "role")),
         }
     )
-    lines = {"message": plain_lines, "call": call_lines, "result": result_lines.withColumn("place", after_call.otherwise(place))}
+    lines = {"message": plain_lines, "call": call_lines, "result": result_lines}
     return union_all(
         frame.select("conv_id", "place", F.lit(kind).alias("kind"), "problems", "json") for kind, frame in lines.items()
     )
@@ -96,7 +99,8 @@ def format_conversations(messages: DataFrame, tools: Tools, messages_per_part: i
     long_ones = sized_for_join(lines.groupBy("conv_id").count().where(F.col("count") > messages_per_part).drop("count"))
     parts = lines.withColumn("part", F.lit(0).cast("bigint"))
     if not long_ones.isEmpty():
-        numbered = number_within(lookup(lines, long_ones, ["conv_id"], "left_semi").distinct(), ["conv_id"], ["place"], "n")
+        long_lines = lookup(lines, long_ones, ["conv_id"], "left_semi").distinct()
+        numbered = number_within(long_lines, ["conv_id"], ["place"], "n")
         continued = numbered.withColumn("part", F.expr(f"(n - 1) div {messages_per_part}")).drop("n")
         parts = lookup(parts, long_ones, ["conv_id"], "left_anti").unionByName(continued)
 
@@ -196,11 +200,13 @@ def _calls(rows: DataFrame, tools: Tools) -> DataFrame:
 def _results(rows: DataFrame) -> DataFrame:
     """``conv_id, call_id, place, problems, json`` for each result, still at the place where it was logged."""
     call_id, role = _field("result", "id", "string"), F.lit("tool").alias("role")
-    well_formed = F.to_json(F.struct(_field("result", "content", "variant").alias("content"), call_id.alias("id"), role))
+    content = _field("result", "content", "variant").alias("content")
+    well_formed = F.to_json(F.struct(content, call_id.alias("id"), role))
+    malformed = F.to_json(F.struct(F.col("text").alias("raw"), role))
     return rows.withColumn("result", F.try_parse_json("text")).select(
         "conv_id",
         call_id.alias("call_id"),
         _place().alias("place"),
         F.array_compact(F.array(F.when(call_id.isNull(), "malformed"))).alias("problems"),
-        F.when(call_id.isNull(), F.to_json(F.struct(F.col("text").alias("raw"), role))).otherwise(well_formed).alias("json"),
+        F.when(call_id.isNull(), malformed).otherwise(well_formed).alias("json"),
     )
