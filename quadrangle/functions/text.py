@@ -1,5 +1,7 @@
 """How text is compared, measured and split. "Space" always means U+0020."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -35,3 +37,9 @@ def email_address(text: Column | str) -> Column:
 def words(text: Column | str) -> Column:
     """The maximal runs of Unicode letters in the lower-cased text, in order."""
     return F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}+"), 0)
+
+
+def row_digest(columns: Iterable[str]) -> Column:
+    """32 bytes that are equal for rows with exactly the same values, a null equalling only a null."""
+    values = F.array(*(F.col(name).cast("string") for name in columns))
+    return F.unhex(F.sha2(F.to_json(values), 256))

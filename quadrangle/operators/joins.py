@@ -42,7 +42,8 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 def name_rows(spark: SparkSession, column: str, names: Iterable[str]) -> DataFrame:
     """A row per name. Stacked under a grouping, it makes groups without data appear as well."""
-    return spark.range(1, numPartitions=1).selectExpr(f"explode(array({sql_strings(*names)})) AS {column}")
+    listed = f"CAST(array({sql_strings(*names)}) AS array<string>)"
+    return spark.range(1, numPartitions=1).selectExpr(f"explode({listed}) AS {column}")
 
 
 def not_null(rows: DataFrame, *columns: str) -> DataFrame:
@@ -53,3 +54,20 @@ def not_null(rows: DataFrame, *columns: str) -> DataFrame:
 def distinct_keys(rows: DataFrame, *columns: str) -> DataFrame:
     """The distinct combinations of ``columns`` that hold no null."""
     return not_null(rows, *columns).select(*columns).distinct()
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle rows that are about to multiply, into partitions that are not merged for being small."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
+def sharded_join(hosts: DataFrame, visitors: DataFrame, keys: Sequence[str], hosts_per_shard: int) -> DataFrame:
+    """An inner join for keys with many rows on both sides, whose few bytes adaptive execution would not split.
+
+    A key's hosts are cut into shards, and its visitors are copied to each. The sides are aliased ``a`` and ``b``.
+    """
+    shards = hosts.groupBy(*keys).agg(F.ceil(F.count("*") / hosts_per_shard).alias("_shards"))
+    one_shard = lookup(hosts, shards, keys).withColumn("_shard", F.pmod(F.xxhash64(*hosts.columns), "_shards"))
+    every_shard = lookup(visitors, shards, keys).withColumn("_shard", F.expr("explode(sequence(0, _shards - 1))"))
+    a, b = (spread(side.drop("_shards"), *keys, "_shard") for side in (one_shard, every_shard))
+    return a.alias("a").join(b.alias("b"), [*keys, "_shard"]).drop("_shard")

@@ -8,8 +8,10 @@ from quadrangle.plans.intake.appends import (
     append_volunteer_batches,
     event_ranking_after_append,
     event_totals_after_append,
+    load_and_apply_feed,
     resume_intake_after_stop,
 )
+from quadrangle.plans.intake.deadlines import intake_late_lines
 from quadrangle.plans.intake.inspection import (
     check_column_list,
     coerce_types,
@@ -34,6 +36,8 @@ __all__ = [
     "event_totals_after_append",
     "intake_delays",
     "intake_fault_summary",
+    "intake_late_lines",
+    "load_and_apply_feed",
     "offered_tickets",
     "provisional_keys",
     "resume_intake_after_stop",

@@ -1,8 +1,9 @@
 """Jobs that apply the insert feed to the stored tables.
 
 In all of them, redelivered lines count once and one faulty line rejects its whole batch. Accepted
-lines get consecutive keys by ``batch_id`` and then ``line_id``, after the largest stored key. A
-table that ``target`` lacks starts as a copy of the staged one. Rejected lines are in the table's
+lines get consecutive keys by ``batch_id`` and then ``line_id``, after the highest key so far. A
+table that ``target`` lacks starts as a copy of the staged one. A line's parents must be staged, and
+also stored if ``target`` holds their table, so no job adds an orphan. Rejected lines are in the table's
 quarantine, and the outcomes and reasons of all batches under ``<target>/intake_ledger``.
 """
 
@@ -15,6 +16,9 @@ from quadrangle.model.tables import CAMPUS_EVENT, EVENT_VOLUNTEER, FEEDBACK, REG
 from quadrangle.operators.joins import union_all
 from quadrangle.operators.parallel import map_concurrently
 from quadrangle.plans.intake.batches import appended_rows, apply_batches, ensure_stored
+from quadrangle.plans.integrity.audit import verify
+from quadrangle.plans.loading.full_load import load_tables
+from quadrangle.plans.loading.judging import parents_first
 from quadrangle.plans.reports import publishing
 from quadrangle.plans.reports.computed import with_duration
 from quadrangle.sources.feed import FEED_TARGETS
@@ -76,6 +80,29 @@ def resume_intake_after_stop(
     return union_all(ledgers).drop("reason")
 
 
+def load_and_apply_feed(
+    spark: SparkSession, source: Source, target: str | None = None, *, reload: bool = True
+) -> DataFrame:
+    """Load all tables, then insert the feed's batches under the stored tables' own keys.
+
+    Without ``reload`` the feed is applied to the tables that ``target`` holds, where batches that were
+    applied since their load add nothing. New events go first, so other lines may refer to them. A sound batch
+    with a parent that is not stored is ``orphaned``. The tables are audited afterwards. Returns the ledger.
+    """
+    staged, warehouse = open_tables(spark, source), Warehouse(spark, target)
+    if reload:
+        load_tables(staged, warehouse)
+
+    def apply(spec: TableSpec) -> DataFrame:
+        if spec.name not in warehouse:
+            raise ValueError(f"{warehouse.root} lacks {spec.name}; run a full load first")
+        return apply_batches(warehouse, staged, spec, stored_parents=True)
+
+    ledgers = parents_first(spark, FEED_TARGETS, apply)
+    verify(spark, warehouse)
+    return union_all(ledgers).drop("reason")
+
+
 def event_totals_after_append(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Insert ticket batches, reading every event's published total before and after."""
     staged = open_tables(spark, source)

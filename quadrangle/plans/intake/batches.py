@@ -2,7 +2,7 @@
 
 One run decides all pending batches of a table together and stores the decision in a single write:
 accepted rows in the table, the lines of rejected batches in its quarantine. The outcome of each
-line is then copied from that write to the ledger, which outlives later rewrites of the table. A run
+line is then copied from that write to the ledger, which lasts until the table is next loaded. A run
 that stops before the write has changed nothing, and one that stops after it leaves the next run
 only the ledger to complete.
 """
@@ -12,19 +12,16 @@ from pyspark.sql import functions as F
 
 from quadrangle.model.spec import TableSpec
 from quadrangle.operators.claims import losing_batches
-from quadrangle.operators.joins import distinct_keys, lookup, union_all
+from quadrangle.operators.joins import distinct_keys, lookup, not_null, union_all
 from quadrangle.operators.parallel import run_concurrently
 from quadrangle.plans.intake.lines import judge_lines
 from quadrangle.plans.loading.inserts import key_conflict_reason, with_identity
 from quadrangle.sources.feed import distinct_lines
 from quadrangle.sources.scratch import materialize, materialize_counted
 from quadrangle.sources.staged import Tables
-from quadrangle.sources.versioned import WRITE_ID
-from quadrangle.sources.warehouse import Warehouse
+from quadrangle.sources.warehouse import INTAKE, Warehouse
 
-_INTAKE_LABEL = "intake"
-_LATE = "late"
-_LEDGER_SCHEMA = "line_id bigint, batch_id bigint, outcome string, new_id bigint, reason string"
+LATE = "late"
 
 
 def ensure_stored(warehouse: Warehouse, staged: Tables, name: str) -> None:
@@ -33,76 +30,92 @@ def ensure_stored(warehouse: Warehouse, staged: Tables, name: str) -> None:
         warehouse.replace(name, staged[name])
 
 
+def known_parents(warehouse: Warehouse, staged: Tables, spec: TableSpec) -> Tables:
+    """The staged ids of a table's parents, less those that a stored parent table has rejected or lost."""
+    parents = {}
+    for key in spec.foreign_keys:
+        ids = staged[key.parent].select(key.name)
+        parents[key.parent] = ids.join(warehouse[key.parent], key.name, "semi") if key.parent in warehouse else ids
+    return parents
+
+
 def apply_batches(
-    warehouse: Warehouse, staged: Tables, spec: TableSpec, through_batch: int | None = None
+    warehouse: Warehouse, staged: Tables, spec: TableSpec, through_batch: int | None = None, stored_parents: bool = False
 ) -> DataFrame:
     """Apply the batches for one table that its ledger does not list yet; returns all batch outcomes.
 
     The outcome is that of taking them one by one in ascending ``batch_id``, up to and including
-    ``through_batch``. Parents are looked up in ``staged``. A batch is decided on the lines present
-    at that moment; a line that turns up afterwards is quarantined as ``late``.
+    ``through_batch``. A line whose parent is not among the ``known_parents`` makes its batch ``faulty``.
+    With ``stored_parents`` it is the warehouse alone that counts, and the outcome is ``orphaned``. A batch
+    is decided on the lines present at that moment; one that turns up afterwards is quarantined as ``late``.
     """
     lines = distinct_lines(staged["intake_line"], spec)
     if through_batch is not None:
         lines = lines.where(F.col("batch_id") <= through_batch)
 
-    ledger, late = _completed_ledger(warehouse, spec), []
+    ledger, late = warehouse.ledger(spec.name), []
     if ledger is not None:
-        lines, n_unseen = materialize_counted(_unseen(lines, ledger))
+        lines, n_unseen = materialize_counted(unseen_lines(lines, ledger))
         if n_unseen == 0:
             warehouse.refresh_catalog(spec.name)
             return _batch_outcomes(ledger, spec)
         late, lines = [lines.where("rejection IS NOT NULL")], lines.where("rejection IS NULL")
 
-    stored = warehouse[spec.name] if spec.name in warehouse else staged[spec.name]
-    _, decided = run_concurrently(
-        warehouse.spark,
-        lambda: ensure_stored(warehouse, staged, spec.name),
-        lambda: _decide(materialize(judge_lines(lines, spec, staged)), spec, stored),
-    )
-    warehouse.append(spec.name, union_all([decided, *late]), _INTAKE_LABEL)
-    return _batch_outcomes(_completed_ledger(warehouse, spec), spec)
+    ensure_stored(warehouse, staged, spec.name)
+    parents = warehouse if stored_parents else known_parents(warehouse, staged, spec)
+    decided = decide_batches(warehouse, lines, spec, parents, "orphaned" if stored_parents else "faulty")
+    warehouse.append(spec.name, union_all([decided, *late]), INTAKE)
+    return _batch_outcomes(warehouse.ledger(spec.name), spec)
 
 
 def appended_rows(warehouse: Warehouse, spec: TableSpec) -> DataFrame:
     """The stored rows that came from the feed: key, ``line_id``, then the other columns."""
     others = [name for name in spec.columns if name not in spec.primary_key]
-    from_feed = warehouse.stored(spec.name).where(F.col(WRITE_ID).endswith(_INTAKE_LABEL))
-    return from_feed.select(*spec.primary_key, "line_id", *others)
+    return not_null(warehouse.stored(spec.name), "line_id").select(*spec.primary_key, "line_id", *others)
 
 
-def _unseen(lines: DataFrame, ledger: DataFrame) -> DataFrame:
+def unseen_lines(lines: DataFrame, ledger: DataFrame | None) -> DataFrame:
     """The lines that no earlier run has handled, with a ``rejection`` if their batch is decided."""
-    decided = ledger.selectExpr("batch_id", f"'{_LATE}' AS rejection").distinct()
+    if ledger is None:
+        return lines.withColumn("rejection", F.lit(None).cast("string"))
+    decided = ledger.selectExpr("batch_id", f"'{LATE}' AS rejection").distinct()
     return lookup(lines.join(ledger, "line_id", "anti"), decided, ["batch_id"], "left")
 
 
-def _decide(lines: DataFrame, spec: TableSpec, stored: DataFrame) -> DataFrame:
-    """Accepted lines as keyed rows, and the others with their cells and ``rejection``."""
-    rejections = _rejected_batches(lines, spec, stored)
+def decide_batches(
+    warehouse: Warehouse, lines: DataFrame, spec: TableSpec, parents: Tables, without_parent: str = "faulty"
+) -> DataFrame:
+    """Accepted lines as keyed rows, and the others with their cells and their batch's ``rejection``."""
+    lines, last_id = run_concurrently(
+        warehouse.spark,
+        lambda: materialize(judge_lines(lines, spec, parents)),
+        lambda: spec.identity and warehouse.highest_id(spec.name),
+    )
+    objection = F.when(F.col("fault") == "bad_reference", without_parent).when(F.isnotnull("fault"), "faulty")
+    rejections = _rejected_batches(lines.withColumn("objection", objection), spec, warehouse[spec.name])
     accepted = lookup(lines.drop("cells", "fault", "reason"), rejections, ["batch_id"], "anti")
+    if spec.identity:
+        accepted = with_identity(accepted, spec, last_id, ["batch_id", "line_id"])
     reason = F.expr(f"if(rejection = 'duplicate', '{key_conflict_reason(spec)}', reason)")
-    rejected = lookup(lines.drop("fault"), rejections, ["batch_id"]).withColumn("reason", reason)
-    return union_all([with_identity(accepted, spec, stored, ["batch_id", "line_id"]), rejected])
+    return union_all([accepted, lookup(lines.drop("fault"), rejections, ["batch_id"]).withColumn("reason", reason)])
 
 
 def _rejected_batches(lines: DataFrame, spec: TableSpec, stored: DataFrame) -> DataFrame:
-    """``batch_id, rejection`` of the batches that are ``faulty`` or else ``duplicate``."""
+    """``batch_id, rejection`` of the batches that are ``faulty``, else ``orphaned``, else ``duplicate``."""
     key = spec.supplied_key
-    is_faulty = F.col("fault").isNotNull()
     if not key:
-        return lines.where(is_faulty).select("batch_id", F.lit("faulty").alias("rejection")).distinct()
+        return not_null(lines, "objection").groupBy("batch_id").agg(F.min("objection").alias("rejection"))
 
     claims = lines.groupBy("batch_id", *key).agg(
-        F.bool_or(is_faulty).alias("faulty"), (F.count("*") > 1).alias("repeated")
+        F.min("objection").alias("objection"), (F.count("*") > 1).alias("repeated")
     )
     # Narrowing the table to the offered keys first lets a small feed be checked without shuffling it.
     offered_before = lookup(stored.select(*key), distinct_keys(lines, *key), key, "semi")
     stored_keys = offered_before.distinct().withColumn("stored", F.lit(True))
-    rejection = F.when(F.bool_or("faulty"), "faulty").otherwise("duplicate")
+    rejection = F.coalesce(F.min("objection"), F.lit("duplicate"))
     hopeless = materialize(
         lookup(claims, stored_keys, key, "left")
-        .where(F.col("faulty") | F.col("repeated") | F.col("stored"))
+        .where(F.isnotnull("objection") | F.col("repeated") | F.col("stored"))
         .groupBy("batch_id")
         .agg(rejection.alias("rejection"))
     )
@@ -111,27 +124,9 @@ def _rejected_batches(lines: DataFrame, spec: TableSpec, stored: DataFrame) -> D
     return hopeless.unionByName(outrun)
 
 
-def _completed_ledger(warehouse: Warehouse, spec: TableSpec) -> DataFrame | None:
-    """Record any feed writes that the ledger lacks, and read it; None before the first one."""
-    ledger = warehouse.files(f"intake_ledger/{spec.name}")
-    recorded = ledger.current_writes()
-    for write_id in warehouse.files(spec.name).appends(_INTAKE_LABEL):
-        if not any(entry.endswith(write_id) for entry in recorded):
-            outcomes = warehouse.offered(spec.name, [write_id]).selectExpr(
-                "line_id",
-                "batch_id",
-                "coalesce(rejection, 'accepted') AS outcome",
-                f"bigint({spec.identity or 'NULL'}) AS new_id",
-                "reason",
-            )
-            ledger.append(outcomes, label=write_id)
-    recorded = ledger.current_writes()
-    return ledger.read(_LEDGER_SCHEMA, recorded) if recorded else None
-
-
 def _batch_outcomes(ledger: DataFrame, spec: TableSpec) -> DataFrame:
     return (
-        ledger.where(F.col("outcome") != _LATE)
+        ledger.where(F.col("outcome") != LATE)
         .groupBy(F.lit(spec.name).alias("target_table"), "batch_id", "outcome")
         .agg(
             F.count("*").alias("n_lines"),

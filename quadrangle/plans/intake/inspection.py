@@ -26,8 +26,7 @@ _VALUE_COLUMNS = {
 def _cells(lines: DataFrame) -> DataFrame:
     """One row per cell, with its lower-cased ``column_name`` and whether it is that name's first."""
     return (
-        without_copies(lines.select("line_id", "target_table", "cells"))
-        .withColumn("names", F.expr(CELL_NAMES_SQL))
+        lines.withColumn("names", F.expr(CELL_NAMES_SQL))
         .select("line_id", "target_table", "names", F.posexplode("cells").alias("offset", "cell"))
         .withColumn("column_name", F.get("names", "offset"))
         .withColumn("is_first", F.array_position("names", F.col("column_name")) == F.col("offset") + 1)
@@ -48,7 +47,8 @@ def check_column_list(spark: SparkSession, source: Source) -> DataFrame:
         )
         suspect.append(f"target_table = '{spec.name}' AND {has_stray_cell_sql(CELL_NAMES_SQL, insertable)}")
         problems.append(F.when(F.col("target_table") == spec.name, problem))
-    cells = _cells(open_tables(spark, source)["intake_line"].where(any_of(suspect)))
+    lines = open_tables(spark, source)["intake_line"].where(any_of(suspect))
+    cells = _cells(without_copies(lines.select("line_id", "target_table", "cells")))
     return cells.select(
         "line_id",
         (F.col("offset") + 1).alias("cell_position"),
@@ -80,10 +80,11 @@ def coerce_types(spark: SparkSession, source: Source) -> DataFrame:
 
     values = {name: converted(kind).cast(shown) for kind, (name, shown) in _VALUE_COLUMNS.items()}
     is_converted = any_of(f"{name} IS NOT NULL" for name in values)
+    typed_targets = [spec.name for spec in FEED_TARGETS if any(field.type != "string" for field in spec.value_fields)]
+    lines = open_tables(spark, source)["intake_line"].where(F.col("target_table").isin(typed_targets))
+    cells = _cells(lines).where(f"is_first AND ({any_of(types)})")
     return (
-        _cells(open_tables(spark, source)["intake_line"])
-        .where(f"is_first AND ({any_of(types)})")
-        .withColumn("raw_value", F.col("cell.value"))
+        without_copies(cells.selectExpr("line_id", "target_table", "column_name", "cell.value AS raw_value"))
         .withColumns(values)
         .withColumn("failed", F.expr(f"raw_value IS NOT NULL AND NOT ({is_converted})"))
         .select("line_id", "column_name", "raw_value", *values, "failed")
@@ -153,7 +154,7 @@ def provisional_keys(spark: SparkSession, source: Source) -> DataFrame:
     tables = open_tables(spark, source)
     order = ["batch_id", "line_id"]
     lines = without_copies(lines_for(tables["intake_line"], REGISTRATION).select(order))
-    return with_identity(lines, REGISTRATION, tables["registration"], order)
+    return with_identity(lines, REGISTRATION, tables["registration"].agg(F.max("registration_id")).first()[0], order)
 
 
 def intake_delays(spark: SparkSession, source: Source) -> DataFrame:

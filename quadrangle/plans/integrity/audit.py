@@ -31,6 +31,12 @@ def audit(spark: SparkSession, tables: Tables) -> DataFrame:
     )
 
 
+def verify(spark: SparkSession, tables: Tables) -> None:
+    """Raise ``RuntimeError`` if the tables break any declared rule."""
+    if broken := audit(spark, tables).where("violating_rows > 0").collect():
+        raise RuntimeError(f"the stored tables break these rules: {sorted(map(tuple, broken))}")
+
+
 def _violations(tables: Tables, spec: TableSpec, has_unique_ids: bool) -> DataFrame:
     rows = tables[spec.name]
     broken = {name: rules.any_of(family(spec).values()) for name, family in rules.ROW_RULES.items()}

@@ -2,6 +2,7 @@
 
 import logging
 import uuid
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from quadrangle.model.tables import TABLES
 from quadrangle.plans.reports.profile import profile_students
 from quadrangle.sources.csv_files import MALFORMED, read_csv, write_csv
+from quadrangle.sources.folders import matching_paths, rename
 from quadrangle.sources.staged import Source, open_tables
 from quadrangle.sources.warehouse import Warehouse
 
@@ -42,11 +44,18 @@ def load_events_from_files(spark: SparkSession, source: Source, target: str | No
 def export_student_profiles(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Export the student profile with one folder per graduation year, and count what was written.
 
-    The export replaces the earlier one under ``<target>/student_profile_export``. Students without
-    a year get a folder of their own. All counts come from the files read back.
+    ``<target>/student_profile_export`` is plain Parquet that holds nothing but the current export. That is
+    put in place only once complete, and the earlier one is kept under ``student_profile_archive``. Students
+    without a year get a folder of their own. All counts come from the files read back.
     """
-    export = Warehouse(spark, target).files("student_profile_export")
-    written = export.replace(profile_students(open_tables(spark, source)), partition_by=["year"])
+    root, profile = Warehouse(spark, target).root, profile_students(open_tables(spark, source))
+    export = f"{root}/student_profile_export"
+    version = f"{root}/student_profile_archive/{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    profile.write.parquet(f"{version}-new", partitionBy="year")
+    if matching_paths(spark, export):
+        rename(spark, export, f"{version}-replaced")
+    rename(spark, f"{version}-new", export)
+    written = spark.read.schema(profile.schema).parquet(export)
     return written.groupBy("year").agg(
         F.count("*").alias("profile_rows"),
         F.count_distinct("student_id").alias("students"),

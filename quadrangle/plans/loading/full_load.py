@@ -1,6 +1,6 @@
 """Rebuilding the stored tables from staged rows."""
 
-from collections.abc import Iterable
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,82 +8,55 @@ from pyspark.sql import functions as F
 from quadrangle.model.spec import TableSpec
 from quadrangle.model.tables import TABLES, with_ancestors
 from quadrangle.operators import rules
-from quadrangle.operators.duplicates import KeyCensus, flag_repeats, take_census
+from quadrangle.operators.duplicates import take_census
 from quadrangle.operators.joins import name_rows, union_all
 from quadrangle.operators.parallel import map_concurrently
 from quadrangle.plans.integrity.audit import audit
+from quadrangle.plans.loading.judging import REJECTIONS, judge_rows, parents_first
 from quadrangle.plans.reports import publishing
 from quadrangle.sources.staged import Source, Tables, open_tables
-from quadrangle.sources.warehouse import Reload, Warehouse
-
-# What can become of a staged row. Of the three rejections, the first that applies is recorded.
-FATES = ("loaded", "invalid", "orphaned", "duplicate")
+from quadrangle.sources.warehouse import Change, Warehouse
 
 # From about this many rows on, a parent's keys are too many to broadcast.
 LARGE_PARENT_ROWS = 1_000_000
 
 
-def judge_staged_rows(
-    rows: DataFrame, spec: TableSpec, parents: Tables, census: dict[tuple[str, str], KeyCensus]
-) -> DataFrame:
-    """Add ``rejection`` and ``reason``, both null for the rows that load.
-
-    ``census`` measures each key by table and rule. With it, whole rows are shuffled only for a key
-    that has repeats, or for a large parent of which many ids are missing.
-    """
-    large = [name for name in spec.parents if census[name, "primary_key"].n_rows > LARGE_PARENT_ROWS]
-    checked = rules.with_missing_parents(rows, spec, parents, large)
-    judged = checked.withColumn("broken_rules", rules.broken_row_rules(spec)).selectExpr(
-        *spec.columns,
-        "CASE WHEN broken_rules IS NOT NULL THEN 'invalid'"
-        " WHEN missing_parents IS NOT NULL THEN 'orphaned' END AS rejection",
-        "coalesce(broken_rules, missing_parents) AS reason",
-    )
-    for family, key in spec.keys.items():
-        largest_group = census[spec.name, family].largest_group
-        if largest_group > 1:
-            # The id is the first column, so the smallest wins. The rest make a rerun choose alike.
-            judged = flag_repeats(
-                judged,
-                rules.key_values(spec, key),
-                order_by=spec.columns,
-                among="rejection IS NULL",
-                largest_group=largest_group,
-            ).selectExpr(
-                *spec.columns,
-                "if(is_repeat, 'duplicate', rejection) AS rejection",
-                f"if(is_repeat, '{family}:{'+'.join(key)}', reason) AS reason",
-            )
-    return judged
-
-
-def load_tables(staged: Tables, warehouse: Warehouse, names: Iterable[str] = TABLES) -> None:
+def load_tables(staged: Tables, warehouse: Warehouse, names: Collection[str] = TABLES) -> None:
     """Replace the named tables and their ancestors, quarantining the rows that break a rule.
 
-    Children are checked against the parents as loaded, so rejections cascade. Tables whose
-    parents are all loaded are written side by side, each in a single pass. Readers keep seeing the
-    earlier tables until the last new one is complete.
+    Children are checked against the parents as loaded, so rejections cascade. Any other tables that the
+    warehouse holds are loaded too, or they could lose their parents. All tables switch in one commit.
+
+    A census of the keys comes first. With it, whole rows are shuffled only if they repeat a key, or if
+    very many keys are repeated or very many ids of a large parent are missing.
     """
-    waiting = with_ancestors(names)
+    specs = with_ancestors([*names, *(name for name in TABLES if name not in names and name in warehouse)])
     census = take_census(
         {
             (spec.name, family): staged[spec.name].selectExpr(rules.key_values(spec, key))
-            for spec in waiting
+            for spec in specs
             for family, key in spec.keys.items()
         }
     )
-    reload = Reload(warehouse)
+    large = [spec.name for spec in specs if census[spec.name, "primary_key"].n_rows > LARGE_PARENT_ROWS]
+    change = Change(warehouse)
 
     def load(spec: TableSpec) -> None:
-        judged = judge_staged_rows(staged[spec.name], spec, reload, census)
-        reload.stage(spec.name, rules.as_stored(judged, spec))
+        own_census = {family: census[spec.name, family] for family in spec.keys}
+        judged = judge_rows(staged[spec.name], spec, change, census=own_census, large_parents=large)
+        change.load(spec.name, judged, is_snapshot=True)
+
+    parents_first(warehouse.spark, specs, load)
+    change.commit()
+
 
-    while waiting:
-        unloaded = {spec.name for spec in waiting}
-        ready = [spec for spec in waiting if unloaded.isdisjoint(spec.parents)]
-        map_concurrently(warehouse.spark, load, ready)
-        waiting = [spec for spec in waiting if spec not in ready]
-    reload.commit()
+def ensure_loaded(staged: Tables, warehouse: Warehouse) -> None:
+    """Load an empty warehouse. Raises ``ValueError`` rather than overwrite one that holds only some tables."""
+    missing = [name for name in TABLES if name not in warehouse]
+    if len(missing) == len(TABLES):
+        load_tables(staged, warehouse)
+    elif missing:
+        raise ValueError(f"{warehouse.root} lacks {', '.join(missing)}; run a full load first")
 
 
 def load_summary(warehouse: Warehouse) -> DataFrame:
@@ -93,7 +66,7 @@ def load_summary(warehouse: Warehouse) -> DataFrame:
         last_load = warehouse.offered(name, warehouse.files(name).current_writes()[:1])
         return last_load.selectExpr(f"'{name}' AS table_name", "coalesce(rejection, 'loaded') AS fate")
 
-    counts = [F.count_if(F.col("fate") == fate).alias(f"{fate}_rows") for fate in FATES]
+    counts = [F.count_if(F.col("fate") == fate).alias(f"{fate}_rows") for fate in ("loaded", *REJECTIONS)]
     return (
         union_all([*map(fates, TABLES), name_rows(warehouse.spark, "table_name", TABLES)])
         .groupBy("table_name")
@@ -128,11 +101,11 @@ def load_dataset_strict(
     report = warehouse.files("load_audit").replace(audit(spark, staged))
     is_clean = report.where(F.col("violating_rows") > 0).isEmpty()
     if is_clean:
-        reload = Reload(warehouse)
+        change = Change(warehouse)
         map_concurrently(
-            spark, lambda name: reload.stage(name, rules.as_stored(staged[name], TABLES[name])), TABLES
+            spark, lambda name: change.load(name, rules.as_stored(staged[name], TABLES[name]), is_snapshot=True), TABLES
         )
-        reload.commit()
+        change.commit()
         publishing.publish_all(warehouse)
     return report.withColumn("published", F.lit(is_clean))
 

@@ -41,14 +41,9 @@ def key_conflict_reason(spec: TableSpec) -> str:
     return f"duplicate:{'+'.join(spec.supplied_key)}"
 
 
-def with_identity(
-    rows: DataFrame, spec: TableSpec, stored: DataFrame, order_by: Sequence[Column | str]
-) -> DataFrame:
-    """Give new rows consecutive keys after the largest in ``stored``, or from 1 if it is empty."""
-    if not spec.identity:
-        return rows
-    last = stored.agg(F.max(spec.identity)).first()[0]
-    return number_rows(rows, order_by, spec.identity, start=(last or 0) + 1)
+def with_identity(rows: DataFrame, spec: TableSpec, last_id: int | None, order_by: Sequence[Column | str]) -> DataFrame:
+    """Give new rows consecutive keys after ``last_id``, or from 1 if there has been none."""
+    return number_rows(rows, order_by, spec.identity, start=(last_id or 0) + 1)
 
 
 def create_tables(warehouse: Warehouse) -> None:
@@ -87,8 +82,9 @@ def insert(
     )
     if found["offenders"]:
         raise RejectedInsert(table, found["offenders"], found["example"], not_null(judged, "reason"))
-    keyed = with_identity(judged, spec, stored, [*order_by, *offered.columns])
-    return warehouse.append(table, keyed.select(spec.columns))
+    if spec.identity:
+        judged = with_identity(judged, spec, warehouse.highest_id(table), [*order_by, *offered.columns])
+    return warehouse.append(table, judged.select(spec.columns))
 
 
 def _with_key_conflicts(rows: DataFrame, spec: TableSpec, stored: DataFrame) -> DataFrame:

@@ -1,46 +1,57 @@
 """Reloading tables with gapless keys that restart at 1."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quadrangle.model.spec import TableSpec
-from quadrangle.model.tables import CAMPUS_EVENT, REGISTRATION, STUDENT
-from quadrangle.operators.joins import lookup
+from quadrangle.model.tables import CAMPUS_EVENT, REGISTRATION, STUDENT, TABLES
+from quadrangle.operators.joins import lookup, not_null
 from quadrangle.operators.ordering import number_rows
 from quadrangle.operators.parallel import map_concurrently
 from quadrangle.sources.staged import Source, open_tables
-from quadrangle.sources.warehouse import Reload, Warehouse
+from quadrangle.sources.warehouse import Change, Warehouse
+
+_RENUMBERED = (CAMPUS_EVENT, STUDENT, REGISTRATION)
 
 
 def renumber_keys(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Renumber events, students and tickets from 1 in order of their old ids.
 
-    Tickets follow their event and student to the new ids; one that was unknown becomes null.
-    The three tables are written to ``target``, each with a ``<table>_id_map`` of old to new ids.
-    Returns each ticket's old id and its three new ones.
+    A table that ``target`` holds is renumbered in place, and one that it lacks is taken from ``source``.
+    Every stored or quarantined row and every ledger entry follows to the new ids in the same commit; a
+    reference that was unknown becomes null. Ids found only in quarantine are numbered after the stored ones.
+    Each of the three gets a ``<table>_id_map``. Returns each ticket's old id and its three new ones.
     """
     tables, warehouse = open_tables(spark, source), Warehouse(spark, target)
-    specs = (CAMPUS_EVENT, STUDENT, REGISTRATION)
-
-    def renumber(spec: TableSpec) -> DataFrame:
-        rows = tables[spec.name].withColumnRenamed(spec.identity, _old_id(spec))
-        return number_rows(rows, [_old_id(spec)], spec.identity)
-
-    numbered = dict(zip(specs, map_concurrently(spark, renumber, specs)))
-    id_maps = {spec: numbered[spec].select(_old_id(spec), spec.identity) for spec in specs}
-    for parent in (CAMPUS_EVENT, STUDENT):
-        tickets = numbered[REGISTRATION].withColumnRenamed(parent.identity, _old_id(parent))
-        numbered[REGISTRATION] = lookup(tickets, id_maps[parent], [_old_id(parent)], "left")
-
-    reload = Reload(warehouse)
-
-    def store(spec: TableSpec) -> DataFrame:
-        warehouse.files(f"{spec.name}_id_map").replace(id_maps[spec])
-        return reload.stage(spec.name, numbered[spec].select(*spec.columns, _old_id(spec)))
-
-    *_, tickets = map_concurrently(spark, store, specs)
-    reload.commit()
+    change = Change(warehouse)
+
+    def id_map(spec: TableSpec) -> DataFrame:
+        rows, old_id = not_null(warehouse.contents(spec.name, tables), spec.identity), f"old_{spec.identity}"
+        is_rejected = F.every(F.isnotnull("rejection")).alias("is_rejected")
+        ids = rows.groupBy(F.col(spec.identity).alias(old_id)).agg(is_rejected)
+        numbered = number_rows(ids, ["is_rejected", old_id], spec.identity).drop("is_rejected")
+        return change.record(warehouse.files(f"{spec.name}_id_map"), numbered)
+
+    id_maps = dict(zip((spec.identity for spec in _RENUMBERED), map_concurrently(spark, id_map, _RENUMBERED)))
+
+    def follow(rows: DataFrame, key: str) -> DataFrame:
+        return lookup(rows.withColumnRenamed(key, f"old_{key}"), id_maps[key], [f"old_{key}"], "left")
+
+    def rewrite(spec: TableSpec) -> DataFrame:
+        rows = contents = warehouse.contents(spec.name, tables)
+        for key in filter(id_maps.__contains__, spec.columns):
+            rows = follow(rows, key)
+        if spec not in _RENUMBERED:
+            return change.rewrite(spec.name, rows.select(contents.columns))
+        if (ledger := warehouse.ledger(spec.name)) is not None:
+            entries = follow(ledger.withColumnRenamed("new_id", spec.identity), spec.identity)
+            entries = entries.withColumnRenamed(spec.identity, "new_id").select(ledger.columns)
+            change.record(warehouse.files_of_load("intake_ledger", spec.name), entries)
+        return change.rewrite(spec.name, rows.select(*contents.columns, f"old_{spec.identity}"), restart_ids=True)
+
+    affected = (spec for spec in TABLES.values() if id_maps.keys() & spec.columns)
+    specs = [spec for spec in affected if spec in _RENUMBERED or spec.name in warehouse]
+    written = dict(zip(specs, map_concurrently(spark, rewrite, specs)))
+    change.commit()
+    tickets = written[REGISTRATION].where("rejection IS NULL")
     return tickets.select("old_registration_id", "registration_id", "event_id", "student_id")
-
-
-def _old_id(spec: TableSpec) -> str:
-    return f"old_{spec.identity}"

@@ -1,20 +1,25 @@
 """Merging and removing student accounts without leaving a child row behind.
 
-Both jobs write all five tables before they switch to any. A warehouse can therefore be both source
-and target, and running again after a stop finishes the work.
+A table that ``target`` holds is changed in place, quarantine included, and one that it lacks is taken
+from ``source``. All five tables switch in one commit, so running again after a stop finishes the work.
 """
 
+import logging
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadrangle.functions.numbers import or_zero
 from quadrangle.functions.text import email_address, normalized
+from quadrangle.model.tables import TABLES
 from quadrangle.operators.joins import lookup, name_rows, not_null, union_all
 from quadrangle.operators.parallel import map_concurrently
+from quadrangle.sources.scratch import materialize
 from quadrangle.sources.staged import Source, Tables, open_tables
-from quadrangle.sources.warehouse import Reload, Warehouse
+from quadrangle.sources.warehouse import Change, Warehouse
+
+log = logging.getLogger(__name__)
 
 # The tables that name a student, and what the merge report calls their rows.
 _CHILDREN = {
@@ -24,7 +29,7 @@ _CHILDREN = {
     "event_volunteer": "volunteer_rows",
 }
 
-_TICKET_HOLDER_COLUMNS = ("student_id", "external_name", "external_email")
+_TICKET_HOLDER_COLUMNS = ("student_id", "external_name", "external_email", "cells")
 
 
 def merge_duplicate_students(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
@@ -34,23 +39,24 @@ def merge_duplicate_students(spark: SparkSession, source: Source, target: str |
     or two volunteer rows for, one event, both stay and are listed in ``<target>/merge_collisions``
     for a person to settle. Returns each retired account with the number of rows that moved.
     """
-    before, warehouse = _snapshot(open_tables(spark, source)), Warehouse(spark, target)
-    retired = warehouse.files("retired_students").replace(_retired_accounts(before["student"]))
+    warehouse = Warehouse(spark, target)
+    contents, before = _snapshot(warehouse, open_tables(spark, source))
+    change = Change(warehouse)
+    retired = change.record(warehouse.files("retired_students"), _retired_accounts(before["student"]))
 
-    def with_kept_id(name: str) -> DataFrame:
-        rows = lookup(before[name], retired, ["student_id"], "left")
+    def with_kept_id(rows: DataFrame) -> DataFrame:
+        rows = lookup(rows, retired, ["student_id"], "left")
         return rows.withColumn("kept_student_id", F.coalesce("kept_student_id", "student_id"))
 
     def merged(name: str) -> DataFrame:
         if name == "student":
-            return before[name].join(retired, "student_id", "anti")
-        return with_kept_id(name).withColumn("student_id", F.col("kept_student_id")).drop("kept_student_id")
+            return contents[name].join(retired, "student_id", "anti")
+        return with_kept_id(contents[name]).withColumn("student_id", F.col("kept_student_id")).drop("kept_student_id")
 
-    paired = {name: with_kept_id(name) for name in ("feedback", "event_volunteer")}
-    warehouse.files("merge_collisions").replace(_collisions(paired, retired))
-    reload = Reload(warehouse)
-    map_concurrently(spark, lambda name: reload.stage(name, merged(name)), before)
-    reload.commit()
+    paired = {name: with_kept_id(before[name]) for name in ("feedback", "event_volunteer")}
+    change.record(warehouse.files("merge_collisions"), _collisions(paired, retired))
+    map_concurrently(spark, lambda name: _rewrite(change, name, contents[name], merged(name)), contents)
+    change.commit()
 
     counts = [F.count_if(F.col("table_name") == name).alias(rows) for name, rows in _CHILDREN.items()]
     mentions = lookup(_student_mentions(before, _CHILDREN), retired, ["student_id"], "semi")
@@ -95,31 +101,46 @@ def purge_graduated_students(
 
     Their tickets are anonymized instead, so event totals do not change. The written tables are
     checked for any remaining mention before they take effect. Returns the rows before, deleted,
-    anonymized and after. Replaced files keep the old rows until their folders are expired.
+    anonymized and after.
+
+    The replaced files still hold the old rows. Those that this run wrote are removed. Those of earlier
+    runs are never deleted by the library: they are listed in ``<target>/purge_leftovers`` for you to expire.
     """
-    before, warehouse = _snapshot(open_tables(spark, source)), Warehouse(spark, target)
-    has_graduated = F.coalesce(F.col("year") < before_year, F.lit(False))
-    purged = before["student"].where(has_graduated).select("student_id", F.lit(True).alias("purged"))
-    stays = F.col("purged").isNull()
+    warehouse = Warehouse(spark, target)
+    contents, before = _snapshot(warehouse, open_tables(spark, source))
+    graduated = has_graduated(before_year)
+    # Where an id is both stored and quarantined, the stored row decides.
+    verdict = F.max(F.struct(F.isnull("rejection"), graduated.alias("purged")))["purged"]
+    students = not_null(contents["student"], "student_id").groupBy("student_id").agg(verdict.alias("purged"))
+    purged, stays = materialize(students.where("purged")), F.col("purged").isNull()
 
     def remaining(name: str) -> DataFrame:
-        if name == "student":
-            return before[name].where(~has_graduated)
-        rows = lookup(before[name], purged, ["student_id"], "left")
+        rows = lookup(contents[name], purged, ["student_id"], "left")
         if name == "registration":
             holder = {column: F.when(stays, F.col(column)) for column in _TICKET_HOLDER_COLUMNS}
             return rows.withColumns(holder).drop("purged")
-        return rows.where(stays).drop("purged")
+        return rows.where(stays & ~graduated if name == "student" else stays).drop("purged")
 
-    reload = Reload(warehouse)
-    map_concurrently(spark, lambda name: reload.stage(name, remaining(name)), before)
-    report = warehouse.files("purge_report").replace(_purge_report(before, reload, purged))
+    change = Change(warehouse)
+    map_concurrently(spark, lambda name: _rewrite(change, name, contents[name], remaining(name)), contents)
+    report = change.record(warehouse.files("purge_report"), _purge_report(before, change, purged))
     if not report.where(F.col("left_behind") > 0).isEmpty():
-        raise RuntimeError(f"written rows still name purged students; see {warehouse.root}/purge_report")
-    reload.commit()
+        raise RuntimeError("written rows still name purged students, so the purge was not committed")
+    change.commit()
+
+    leftovers = [folder for name in contents for folder in warehouse.files(name).expire()]
+    warehouse.files("purge_leftovers").replace(name_rows(spark, "folder", leftovers))
+    if leftovers:
+        log.warning(
+            "%d folders of earlier runs may hold purged rows; see %s/purge_leftovers", len(leftovers), warehouse.root
+        )
     return report.drop("left_behind")
 
 
+def has_graduated(before_year: int) -> Column:
+    return F.coalesce(F.col("year") < before_year, F.lit(False))
+
+
 def _purge_report(before: dict[str, DataFrame], after: Tables, purged: DataFrame) -> DataFrame:
     was, is_now = F.col("moment") == "before", F.col("moment") == "after"
     is_ticket = F.col("table_name") == "registration"
@@ -141,9 +162,18 @@ def _purge_report(before: dict[str, DataFrame], after: Tables, purged: DataFrame
     )
 
 
-def _snapshot(tables: Tables) -> dict[str, DataFrame]:
-    """Students and their rows as they are now, unaffected by later writes to the same warehouse."""
-    return {name: tables[name] for name in ("student", *_CHILDREN)}
+def _snapshot(warehouse: Warehouse, source: Tables) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
+    """The five tables as they are now, unaffected by later writes: with their quarantines, and without."""
+    contents = {name: warehouse.contents(name, source) for name in ("student", *_CHILDREN)}
+    return contents, {name: rows.where("rejection IS NULL") for name, rows in contents.items()}
+
+
+def _rewrite(change: Change, name: str, old: DataFrame, new: DataFrame) -> None:
+    """The ids of dropped rows stay used up, even if the table comes from outside the warehouse."""
+    if name in change.warehouse or not TABLES[name].identity:
+        change.rewrite(name, new)
+    else:
+        change.load(name, new, highest_id=old.agg(F.max(TABLES[name].identity)).first()[0])
 
 
 def _student_mentions(tables: Tables, names: Iterable[str]) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from quadrangle.model.tables import EVENT_VOLUNTEER
 from quadrangle.operators.joins import not_null, union_all
 from quadrangle.plans.facts import PAIR, only_known
+from quadrangle.plans.intake.batches import known_parents
 from quadrangle.plans.intake.lines import cell_value
 from quadrangle.sources.feed import lines_for
 from quadrangle.sources.staged import Source, open_tables
@@ -18,15 +19,18 @@ def merge_volunteer_hours(spark: SparkSession, source: Source, target: str | Non
     A timesheet is any volunteer line with a known event and student and readable hours; its batch
     does not matter. A pair that was staged twice starts with its greatest hours, and an existing
     role is kept. Returns every pair with its hours, whether it was ``kept``, ``updated`` or
-    ``inserted``, and the winning line. Merging the same lines again changes no hours.
+    ``inserted``, and the winning line. Merging the same lines again changes no hours. If ``target``
+    holds the table, it is that which is updated, and its quarantine and ledger stay.
     """
-    tables = open_tables(spark, source)
-    held = not_null(tables["event_volunteer"], *PAIR).select(
-        *PAIR, F.struct("hours_worked", "role").alias("held")
+    tables, warehouse = open_tables(spark, source), Warehouse(spark, target)
+    contents = warehouse.contents(EVENT_VOLUNTEER.name, tables)
+    held = not_null(contents.where("rejection IS NULL"), *PAIR).select(
+        *PAIR, F.struct("hours_worked", "role", "line_id", "batch_id").alias("held")
     )
     hours = cell_value(EVENT_VOLUNTEER.field("hours_worked"))
+    parents = known_parents(warehouse, tables, EVENT_VOLUNTEER)
     timesheets = (
-        only_known(lines_for(tables["intake_line"], EVENT_VOLUNTEER), tables, *EVENT_VOLUNTEER.parents)
+        only_known(lines_for(tables["intake_line"], EVENT_VOLUNTEER), parents, *EVENT_VOLUNTEER.parents)
         .select(*PAIR, F.struct("submitted_at", "line_id", hours).alias("timesheet"))
         .where(F.col("timesheet.hours_worked").isNotNull())
     )
@@ -41,10 +45,13 @@ def merge_volunteer_hours(spark: SparkSession, source: Source, target: str | Non
         *PAIR,
         F.coalesce("latest.hours_worked", "held.hours_worked").alias("hours_worked"),
         "held.role",
+        "held.line_id",
+        "held.batch_id",
         F.when(F.col("held").isNull(), "inserted")
         .when(F.col("latest").isNull(), "kept")
         .otherwise("updated")
         .alias("action"),
-        "latest.line_id",
+        F.col("latest.line_id").alias("timesheet"),
     )
-    return Warehouse(spark, target).replace(EVENT_VOLUNTEER.name, merged).drop("role")
+    written = warehouse.rewrite(EVENT_VOLUNTEER.name, union_all([merged, not_null(contents, "rejection")]))
+    return written.where("rejection IS NULL").selectExpr(*PAIR, "hours_worked", "action", "timesheet AS line_id")

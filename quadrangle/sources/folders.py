@@ -3,14 +3,17 @@
 import logging
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Iterator, Sequence
+from contextlib import closing, contextmanager
 from functools import cache
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 log = logging.getLogger(__name__)
 
+# The output folders that this run has made. No other output is ever removed.
+_own_folders: set[str] = set()
+
 
 @cache
 def _hadoop(spark: SparkSession):
@@ -39,20 +42,64 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
 
 
+def file_sizes(spark: SparkSession, pattern: str) -> list[int]:
+    file_system, location = _resolve(spark, pattern)
+    return [status.getLen() for status in file_system.globStatus(location) or ()]
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Make a new, small file."""
+    file_system, location = _resolve(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(bytearray(text.encode()))
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    file_system, location = _resolve(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a folder an unused name, in one step on a file system that has real folders."""
+    (file_system, location), (_, destination) = _resolve(spark, path), _resolve(spark, new_path)
+    if file_system.exists(destination) or not file_system.rename(location, destination):
+        raise OSError(f"cannot rename {path} to {new_path}")
+
+
+def write_new(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
+    """Write Parquet to a folder that must not exist yet, and remember that this run made it."""
+    rows.write.parquet(folder, mode="errorifexists", partitionBy=list(partition_by))
+    _own_folders.add(folder)
+
+
+def remove_if_own(spark: SparkSession, folder: str) -> bool:
+    """Remove a folder only if ``write_new`` made it in this run, and say whether it is gone."""
+    if folder not in _own_folders:
+        return False
+    _own_folders.remove(folder)
+    file_system, location = _resolve(spark, folder)
+    return file_system.delete(location, True)
+
+
 def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``."""
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
     if not is_local(spark):
         raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="quadrangle-"))
-    return context.getCheckpointDir()
+    return _local_stand_in()
+
+
+@cache
+def _local_stand_in() -> str:
+    """On one machine any folder is shared. The session's own settings stay as they are."""
+    return f"file:{tempfile.mkdtemp(prefix='quadrangle-')}"
 
 
 def _unused_path(spark: SparkSession, purpose: str) -> str:

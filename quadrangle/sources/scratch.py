@@ -5,7 +5,7 @@ an RDD checkpoint it can be read column by column, and it gives the optimizer it
 """
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from functools import cache
 from typing import Any
@@ -20,15 +20,15 @@ def _session_folder(spark: SparkSession) -> str:
     return make_scratch_folder(spark)
 
 
-def _write_and_read(rows: DataFrame, path: str, reader: SparkSession) -> DataFrame:
-    rows.write.parquet(path)
+def _write_and_read(rows: DataFrame, path: str, reader: SparkSession, partition_by: Sequence[str] = ()) -> DataFrame:
+    rows.write.parquet(path, partitionBy=list(partition_by) or None)
     return reader.read.schema(rows.schema).parquet(path)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``rows`` once and read them back. They stay readable until the application exits."""
     spark = rows.sparkSession
-    return _write_and_read(rows, f"{_session_folder(spark)}/{uuid.uuid4().hex}", spark)
+    return _write_and_read(rows, f"{_session_folder(spark)}/{uuid.uuid4().hex}", spark, partition_by)
 
 
 @contextmanager

@@ -29,8 +29,17 @@ STAGED_SCHEMAS = {
         "received_at timestamp_ntz, event_id bigint, student_id bigint, category_id bigint, "
         f"venue_id bigint, organizer_id bigint, cells {CELLS_TYPE}"
     ),
+    "correction": "correction_id bigint, table_name string, column_name string, new_value string, "
+    + ", ".join(f"{spec.identity} bigint" for spec in TABLES.values() if spec.identity),
 }
 
+# The next snapshot has two tables of its own, and these together in next_record. Surveys are not sent again.
+_NEXT_TABLES = ("student", "registration")
+_NEXT_RECORDS = "event_category venue equipment organizer coordinator campus_event event_assignment feedback".split()
+_RECORD_COLUMNS = dict.fromkeys(column for name in _NEXT_RECORDS for column in STAGED_SCHEMAS[name].split(", "))
+STAGED_SCHEMAS |= {f"next_{name}": STAGED_SCHEMAS[name] for name in _NEXT_TABLES}
+STAGED_SCHEMAS["next_record"] = ", ".join(["source_table string", *_RECORD_COLUMNS])
+
 
 class Tables(Protocol):
     """Anything that gives a DataFrame for a table name: staged files, a warehouse or a dict."""
@@ -54,8 +63,7 @@ class StagedTables:
 
     def __getitem__(self, name: str) -> DataFrame:
         if name in LINK_KINDS:
-            of_kind = self["event_assignment"].where(f"kind = '{LINK_KINDS[name]}'")
-            return of_kind.selectExpr(TABLES[name].columns)
+            return _link_table(self["event_assignment"], name)
         if name not in self._opened:
             reader = self.spark.read.schema(STAGED_SCHEMAS[name])
             self._opened.setdefault(name, reader.parquet(f"{self.folder}/{name}.parquet"))
@@ -74,6 +82,25 @@ class StagedTables:
         return reader.parquet(path)
 
 
+class NextSnapshot:
+    """The rows offered to a later load, under the names of the staged tables."""
+
+    def __init__(self, staged: Tables):
+        self.staged = staged
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name in LINK_KINDS:
+            return _link_table(self["event_assignment"], name)
+        if name in _NEXT_RECORDS:
+            columns = [column.split()[0] for column in STAGED_SCHEMAS[name].split(", ")]
+            return self.staged["next_record"].where(f"source_table = '{name}'").selectExpr(columns)
+        return self.staged[f"next_{name}" if name in _NEXT_TABLES else name]
+
+
+def _link_table(assignments: DataFrame, name: str) -> DataFrame:
+    return assignments.where(f"kind = '{LINK_KINDS[name]}'").selectExpr(TABLES[name].columns)
+
+
 def open_tables(spark: SparkSession, source: Source) -> Tables:
     """Resolve the ``source`` argument of a job."""
     return StagedTables(spark, source) if isinstance(source, str | os.PathLike) else source

@@ -1,42 +1,81 @@
 """Parquet output that can be replaced or extended without ever being half written.
 
-Each write goes to a new numbered subfolder, and counts only once a marker file is put there.
-Nothing is overwritten, so a job can be stopped at any point and can replace the table that it is
-reading. There must be one writer per table at a time.
+Each write goes to a new numbered subfolder, and counts only once a marker file is put there, or once
+a manifest commits all writes with its token at a stroke. Nothing is overwritten, so a job can be
+stopped at any point and can replace the table that it is reading. There must be one writer per
+table at a time.
 """
 
+import json
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from quadrangle.sources.folders import matching_paths, touch
+from quadrangle.sources.folders import is_file, matching_paths, read_text, remove_if_own, touch, write_new, write_text
 
 WRITE_ID = "write_id"
 """The partition column that names a row's write as ``<number>-<token>-<kind>``; later sorts higher."""
 
 REPLACE = "replace"
+_MERGE = "merge-"
 _MARKER = "_COMMITTED"
+_NOTES = "_notes.json"
+
+
+def new_token() -> str:
+    return uuid.uuid4().hex[:16]
+
+
+def append_kind(label: str) -> str:
+    if not re.fullmatch(r"[\w-]+", label):
+        raise ValueError(f"a label may hold only letters, digits, '_' and '-': {label!r}")
+    return f"append-{label}"
+
+
+def kind_of(write_id: str) -> str:
+    return write_id.split("-", 2)[2]
+
+
+def numbers_of(write_id: str) -> range:
+    """The numbers of the writes that one stands for: its own and those that it replaced or merged."""
+    kind, number = kind_of(write_id), int(write_id.partition("-")[0])
+    if kind.startswith(_MERGE):
+        return range(int(kind.removeprefix(_MERGE)), number + 1)
+    return range(1 if kind == REPLACE else number, number + 1)
 
 
 class VersionedTable:
-    """A table made of its newest committed replacement and the committed appends after it."""
+    """A table made of its newest committed replacement and the committed appends after it.
+
+    ``manifests`` is the folder in which commits that span several tables are recorded.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, manifests: str | None = None):
         self.spark = spark
         self.folder = folder
+        self.manifests = manifests
 
     def path(self, write_id: str) -> str:
         return f"{self.folder}/{WRITE_ID}={write_id}"
 
     def current_writes(self) -> list[str]:
         """The ids of the writes that make up the table, oldest first."""
-        committed = self._write_ids(f"*/{_MARKER}")
-        replacements = [name for name in committed if _kind(name) == REPLACE]
-        return [name for name in committed if name >= max(replacements, default="")]
+        marked, current = set(self._write_ids(f"*/{_MARKER}")), []
+        for write_id in reversed(self._write_ids("*")):
+            is_superseded = current and numbers_of(write_id)[-1] >= numbers_of(current[-1])[0]
+            if not is_superseded and (write_id in marked or self._has_manifest(write_id)):
+                current.append(write_id)
+        return current[::-1]
+
+    def notes(self) -> dict[str, Any]:
+        """What was noted with the current replacement."""
+        paths = [f"{self.path(write_id)}/{_NOTES}" for write_id in self.current_writes()[:1]]
+        return json.loads(read_text(self.spark, paths[0])) if paths and is_file(self.spark, paths[0]) else {}
 
     def superseded_folders(self) -> list[str]:
         """Replaced or abandoned folders, which may be expired once no query reads them."""
@@ -44,10 +83,13 @@ class VersionedTable:
         older = {name for name in self._write_ids("*") if name < max(current, default="")}
         return [self.path(name) for name in sorted(older.difference(current))]
 
+    def expire(self) -> list[str]:
+        """Remove the superseded folders that this run wrote, and return those of earlier runs, which stay."""
+        return [folder for folder in self.superseded_folders() if not remove_if_own(self.spark, folder)]
+
     def appends(self, label: str) -> list[str]:
-        """The ids of all appends ever committed with this label, which a rerun can then skip."""
-        committed = self._write_ids(f"*-{label}/{_MARKER}")
-        return [name for name in committed if _kind(name) == f"append-{label}"]
+        """The ids of the current appends with this label, which a rerun can then skip."""
+        return [name for name in self.current_writes() if kind_of(name) == append_kind(label)]
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make ``rows`` the whole table, and return them as read from the new files."""
@@ -55,15 +97,26 @@ class VersionedTable:
 
     def append(self, rows: DataFrame, label: str = "rows", partition_by: Sequence[str] = ()) -> DataFrame:
         """Add ``rows`` to the table, and return them as read from the new files."""
-        if not re.fullmatch(r"[\w-]+", label):
-            raise ValueError(f"a label may hold only letters, digits, '_' and '-': {label!r}")
-        return self.stage(rows, f"append-{label}", partition_by).commit()
-
-    def stage(self, rows: DataFrame, kind: str, partition_by: Sequence[str] = ()) -> "StagedWrite":
+        return self.stage(rows, append_kind(label), partition_by).commit()
+
+    def merge(self, rows: DataFrame, since: str, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Make ``rows`` stand for the write ``since`` and all after it."""
+        return self.stage(rows, f"{_MERGE}{numbers_of(since)[0]}", partition_by).commit()
+
+    def stage(
+        self,
+        rows: DataFrame,
+        kind: str,
+        partition_by: Sequence[str] = (),
+        token: str | None = None,
+        notes: Mapping[str, Any] | None = None,
+    ) -> "StagedWrite":
         """Write the files of a replacement or an append without making them part of the table yet."""
-        last = max((int(name.partition("-")[0]) for name in self._write_ids("*")), default=0)
-        write_id = f"{last + 1:010d}-{uuid.uuid4().hex[:8]}-{kind}"
-        rows.write.parquet(self.path(write_id), partitionBy=list(partition_by))
+        last = max((numbers_of(name)[-1] for name in self._write_ids("*")), default=0)
+        write_id = f"{last + 1:010d}-{token or new_token()}-{kind}"
+        write_new(rows, self.path(write_id), partition_by)
+        if notes:
+            write_text(self.spark, f"{self.path(write_id)}/{_NOTES}", json.dumps(notes))
         written = self.read(rows.schema, [write_id]).selectExpr([f"`{name}`" for name in rows.columns])
         return StagedWrite(self.path(write_id), written)
 
@@ -77,15 +130,14 @@ class VersionedTable:
             reader = reader.schema(schema)
         return reader.parquet(*map(self.path, writes))
 
+    def _has_manifest(self, write_id: str) -> bool:
+        return bool(self.manifests) and is_file(self.spark, f"{self.manifests}/{write_id.split('-')[1]}")
+
     def _write_ids(self, pattern: str) -> list[str]:
         paths = matching_paths(self.spark, self.path(pattern))
         return sorted(path.rpartition(f"/{WRITE_ID}=")[2].partition("/")[0] for path in paths)
 
 
-def _kind(write_id: str) -> str:
-    return write_id.split("-", 2)[2]
-
-
 @dataclass(frozen=True)
 class StagedWrite:
     """Complete files that readers of the table do not see yet."""

@@ -1,25 +1,44 @@
-"""The stored tables: Parquet folders under one root, optionally visible in the SQL catalog."""
+"""The stored tables: Parquet folders under one root, optionally visible in the SQL catalog.
+
+A *load* gives a table new contents and a fresh start. Appends and *rewrites* continue that load: they
+keep its ledger of feed lines, and never let an id be issued that the table has held since.
+"""
 
 import hashlib
 import re
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quadrangle.functions.text import sql_strings
 from quadrangle.model.tables import TABLES
 from quadrangle.sources.folders import matching_paths, output_folder, touch
-from quadrangle.sources.staged import CELLS_TYPE
-from quadrangle.sources.versioned import REPLACE, WRITE_ID, StagedWrite, VersionedTable
-
-# What the files may hold besides a table's own columns: why a row was rejected, the intake line
-# that it came from, and the two partition columns.
-_AUDIT_COLUMNS = (
-    f"rejection string, reason string, line_id bigint, batch_id bigint, cells {CELLS_TYPE}, "
-    f"{WRITE_ID} string, section string"
+from quadrangle.sources.staged import CELLS_TYPE, Tables
+from quadrangle.sources.versioned import REPLACE, WRITE_ID, StagedWrite, VersionedTable, append_kind, kind_of, new_token
+
+INTAKE = "intake"
+"""The label of appends from the feed, whose lines are recorded in the table's ledger."""
+
+REPLAY = "replay"
+"""The label of an append whose rejected rows are the table's whole quarantine from then on."""
+
+# What the files may hold besides a table's own columns: why a row was rejected, and the feed line that it came from.
+AUDIT_COLUMNS = {
+    "rejection": "string",
+    "reason": "string",
+    "line_id": "bigint",
+    "batch_id": "bigint",
+    "decided_at": "timestamp_ntz",
+    "cells": CELLS_TYPE,
+}
+_LEDGER_SCHEMA = (
+    "line_id bigint, batch_id bigint, outcome string, new_id bigint, reason string, decided_at timestamp_ntz"
 )
 _STORED = "stored"
 _QUARANTINE = "quarantine"
 _PUBLISHED_IN = "_published-in-"
+_BASE_PARTITION = "base"
 
 
 class Warehouse:
@@ -35,6 +54,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str | None = None, database: str | None = None):
         self.spark = spark
         self.root = output_folder(spark, root)
+        self.manifests = f"{self.root}/_commits"
         own_name = f"campus_{hashlib.sha256(self.root.encode()).hexdigest()[:12]}"
         self.database = database or min(self._published_in(), default=own_name)
         if not re.fullmatch(r"\w+", self.database):
@@ -51,25 +71,70 @@ class Warehouse:
 
     def files(self, name: str) -> VersionedTable:
         """The files of a stored table, or of a ledger or report kept beside the tables."""
-        return VersionedTable(self.spark, f"{self.root}/{name}")
+        return VersionedTable(self.spark, f"{self.root}/{name}", self.manifests)
+
+    def files_of_load(self, purpose: str, name: str) -> VersionedTable:
+        """Records about a table that its next load leaves behind."""
+        return self.files(f"{purpose}/{name}/{self.files(name).notes().get('load', 'first')}")
 
     def offered(self, name: str, writes: list[str] | None = None) -> DataFrame:
         """Stored and quarantined rows together, with the audit columns."""
-        return self.files(name).read(f"{TABLES[name].ddl}, {_AUDIT_COLUMNS}", writes)
+        writes = self.files(name).current_writes() if writes is None else writes
+        audit = ", ".join(f"{column} {sql_type}" for column, sql_type in AUDIT_COLUMNS.items())
+        rows = self.files(name).read(f"{TABLES[name].ddl}, {audit}, {WRITE_ID} string, section string", writes)
+        replays = [write_id for write_id in writes if kind_of(write_id) == append_kind(REPLAY)]
+        return rows.where(f"section = '{_STORED}' OR {WRITE_ID} >= '{replays[-1]}'") if replays else rows
 
     def stored(self, name: str) -> DataFrame:
         """The rows of a table with the audit columns, which say where each came from."""
-        return self.offered(name).where(f"section = '{_STORED}'")
+        return self.offered(name).where(f"section = '{_STORED}'").drop("section", WRITE_ID)
 
     def quarantine(self, name: str) -> DataFrame:
-        """The rows rejected since the table was last replaced, with their reasons."""
-        return self.offered(name).where(f"section = '{_QUARANTINE}'").drop("section")
+        """The rows rejected since the table was last loaded, with their reasons."""
+        return self.offered(name).where(f"section = '{_QUARANTINE}'").drop("section", WRITE_ID)
+
+    def contents(self, name: str, otherwise: Tables | None = None) -> DataFrame:
+        """All that a rewrite must carry over. A table that the warehouse lacks starts from ``otherwise``."""
+        if otherwise is None or name in self:
+            return self.offered(name).drop("section", WRITE_ID)
+        blanks = (f"CAST(NULL AS {sql_type}) AS {column}" for column, sql_type in AUDIT_COLUMNS.items())
+        return otherwise[name].selectExpr(*TABLES[name].columns, *blanks)
+
+    def highest_id(self, name: str) -> int | None:
+        """The highest key that any row has had since the load, even if it was quarantined or is gone."""
+        noted = F.lit(self.files(name).notes().get("highest_id"))
+        return self.offered(name).agg(F.greatest(F.max(TABLES[name].identity), noted)).first()[0]
+
+    def ledger(self, name: str) -> DataFrame | None:
+        """The outcome of every feed line applied since the load, or None if there is none.
+
+        Outcomes are copied from the table's own writes, so reading completes what a stopped job left out.
+        """
+        if name not in self:
+            return None
+        files = self.files_of_load("intake_ledger", name)
+        recorded = set(map(kind_of, files.current_writes()))
+        for write_id in self.files(name).appends(INTAKE):
+            if append_kind(write_id) not in recorded:
+                outcome = "coalesce(rejection, 'accepted') AS outcome"
+                new_id = f"bigint({TABLES[name].identity or 'NULL'}) AS new_id"
+                columns = ["line_id", "batch_id", outcome, new_id, "reason", "decided_at"]
+                files.append(self.offered(name, [write_id]).selectExpr(columns), label=write_id)
+        writes = files.current_writes()
+        return files.read(_LEDGER_SCHEMA, writes).drop(WRITE_ID) if writes else None
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the contents of a table, and return them as written."""
-        reload = Reload(self)
-        written = reload.stage(name, rows)
-        reload.commit()
+        """Load a table afresh with ``rows``, and return them as written."""
+        change = Change(self)
+        written = change.load(name, rows)
+        change.commit()
+        return written
+
+    def rewrite(self, name: str, rows: DataFrame) -> DataFrame:
+        """Make ``rows`` the contents of a table within its present load, and return them as written."""
+        change = Change(self)
+        written = change.rewrite(name, rows)
+        change.commit()
         return written
 
     def append(self, name: str, rows: DataFrame, label: str = "rows") -> DataFrame:
@@ -107,44 +172,81 @@ class Warehouse:
         return [path.rpartition(_PUBLISHED_IN)[2] for path in notes]
 
 
-class Reload:
-    """New contents for several tables, kept from readers until all of them are written.
+class Change:
+    """Writes to several tables that readers see all at once or not at all, each table being written once.
 
-    Writing takes nearly all the time of a job, and a stop during it changes no table.
+    The methods that write return the rows as written. Creating one manifest file commits them all.
     """
 
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
+        self._token = new_token()
         self._staged: dict[str, StagedWrite] = {}
+        self._appended: set[str] = set()
 
     def __getitem__(self, name: str) -> DataFrame:
-        """The rows that a staged table is going to hold."""
-        return self._staged[name].rows.where(f"section = '{_STORED}'").selectExpr(TABLES[name].columns)
+        """The rows that a table is going to hold."""
+        if name not in self._staged:
+            return self.warehouse[name]
+        new = self._staged[name].rows.where(f"section = '{_STORED}'").selectExpr(TABLES[name].columns)
+        return self.warehouse[name].union(new) if name in self._appended else new
+
+    def load(self, name: str, rows: DataFrame, **notes: Any) -> DataFrame:
+        """Give a table new contents and a fresh start."""
+        return self._stage(name, rows, REPLACE, {"load": self._token} | notes)
+
+    def rewrite(self, name: str, rows: DataFrame, *, restart_ids: bool = False, **notes: Any) -> DataFrame:
+        """Give a table new contents, but keep its ledger and, unless ids restart, its highest id."""
+        if name not in self.warehouse:
+            return self.load(name, rows, **notes)
+        self.warehouse.ledger(name)
+        if TABLES[name].identity and not restart_ids:
+            notes["highest_id"] = self.warehouse.highest_id(name)
+        return self.load(name, rows, **notes | {"load": self.warehouse.files(name).notes().get("load", "first")})
 
-    def stage(self, name: str, rows: DataFrame) -> DataFrame:
-        """Write the new contents of a table, and return them as written."""
-        self._staged[name] = self.warehouse.files(name).stage(_with_section(rows), REPLACE, ["section"])
-        return self._staged[name].rows.drop("section")
+    def append(self, name: str, rows: DataFrame, label: str = "rows") -> DataFrame:
+        self._appended.add(name)
+        return self._stage(name, rows, append_kind(label), {})
+
+    def record(self, files: VersionedTable, rows: DataFrame) -> DataFrame:
+        """Replace a report or ledger that has to agree with the tables."""
+        self._staged[files.folder] = files.stage(rows, REPLACE, token=self._token)
+        return self._staged[files.folder].rows
 
     def commit(self) -> None:
-        """Switch to the new contents, children first so that a removed parent strands none."""
-        names = [name for name in reversed(TABLES) if name in self._staged]
-        for name in names:
-            self._staged[name].commit()
-        for name in names:
-            self.warehouse.refresh_catalog(name)
+        """The markers set after the manifest only spare readers from looking it up."""
+        touch(self.warehouse.spark, f"{self.warehouse.manifests}/{self._token}")
+        staged, self._staged = self._staged, {}
+        for write in staged.values():
+            write.commit()
+        for name in reversed(TABLES):
+            if name in staged:
+                self.warehouse.refresh_catalog(name)
+
+    def _stage(self, name: str, rows: DataFrame, kind: str, notes: dict[str, Any]) -> DataFrame:
+        files = self.warehouse.files(name)
+        self._staged[name] = files.stage(_with_section(rows), kind, ["section"], self._token, notes)
+        return self._staged[name].rows.drop("section")
 
 
 def _point_partitions(table: str, files: VersionedTable) -> None:
-    """The table is external, so dropping a partition leaves its files alone."""
+    """The first write's partition is moved, not dropped, so a view never reads the table empty or twice.
+
+    The table is external, so dropping a partition leaves its files alone.
+    """
     sql = files.spark.sql
     registered = {row.partition.partition("=")[2] for row in sql(f"SHOW PARTITIONS {table}").collect()}
-    current = set(files.current_writes())
-    for write_id in sorted(registered - current, reverse=True):
-        sql(f"ALTER TABLE {table} DROP PARTITION ({WRITE_ID} = '{write_id}')")
-    for write_id in sorted(current - registered):
+    first, *appends = files.current_writes()
+    wanted = {_BASE_PARTITION: first} | {write_id: write_id for write_id in appends}
+    for name in sorted(registered - set(wanted), reverse=True):
+        sql(f"ALTER TABLE {table} DROP PARTITION ({WRITE_ID} = '{name}')")
+    for name, write_id in wanted.items():
+        partition = f"PARTITION ({WRITE_ID} = '{name}')"
         location = sql_strings(f"{files.path(write_id)}/section={_STORED}")
-        sql(f"ALTER TABLE {table} ADD PARTITION ({WRITE_ID} = '{write_id}') LOCATION {location}")
+        if name not in registered:
+            sql(f"ALTER TABLE {table} ADD {partition} LOCATION {location}")
+        elif name == _BASE_PARTITION:
+            sql(f"ALTER TABLE {table} {partition} SET LOCATION {location}")
 
 
 def _with_section(rows: DataFrame) -> DataFrame:

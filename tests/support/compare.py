@@ -8,6 +8,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from quadrangle import Warehouse
+from quadrangle.model.tables import TABLES
+from quadrangle.operators.joins import union_all
 from quadrangle.sources.staged import STAGED_SCHEMAS
 from quadrangle.statements import statement
 
@@ -62,3 +65,11 @@ def assert_matches_statement(result: DataFrame, name: str, folder: str | Path) -
     expected_schema = from_arrow_schema(expected.schema, prefer_timestamp_ntz=True)
     assert result.schema.simpleString() == expected_schema.simpleString()
     assert_rows(result, expected)
+
+
+def whole_contents(warehouse: Warehouse) -> DataFrame:
+    """Every stored and quarantined row of a warehouse as text."""
+    held = (name for name in TABLES if name in warehouse)
+    return union_all(
+        warehouse.contents(name).selectExpr(f"'{name}' AS name", "string(struct(*)) AS row") for name in held
+    )

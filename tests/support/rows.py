@@ -87,6 +87,11 @@ def feedback(feedback_id: int, event_id: int | None, student_id: int | None, rat
     return {"feedback_id": feedback_id, "event_id": event_id, "student_id": student_id, "rating": rating} | values
 
 
+def link(kind: str, event_id: int | None, member_id: int | None, **values) -> dict:
+    member = "student_id" if kind == "volunteer" else f"{kind}_id"
+    return {"kind": kind, "event_id": event_id, member: member_id} | values
+
+
 def line(line_id: int, batch_id: int, target_table: str, cells: dict | None = None, **values) -> dict:
     return {
         "line_id": line_id,
@@ -109,3 +114,9 @@ def parents(events: int = 1, students: int = 1) -> dict[str, list[dict]]:
         "campus_event": [event(number) for number in range(1, events + 1)],
         "student": [student(number) for number in range(1, students + 1)],
     }
+
+
+def next_snapshot(tables: dict[str, list[dict]]) -> dict[str, list[dict]]:
+    """Staged tables in the form in which a later snapshot offers them."""
+    own = {f"next_{name}": tables.get(name, []) for name in ("student", "registration")}
+    return own | {"next_record": [row | {"source_table": name} for name, rows in tables.items() for row in rows]}

@@ -1,10 +1,11 @@
 """Applying the feed: batch outcomes, the ledger, and resuming after a stop."""
 
-from collections import ChainMap
+from datetime import timedelta
 
 import pytest
 
 from quadrangle import StagedTables
+from quadrangle.cli import main
 from quadrangle.model.tables import FEEDBACK, REGISTRATION
 from quadrangle.plans import intake
 from quadrangle.plans.intake.batches import appended_rows, apply_batches
@@ -13,7 +14,7 @@ from quadrangle.plans.loading import load_dataset
 from quadrangle.sources.feed import FEED_TARGETS
 from tests.support.compare import assert_matches_statement, assert_rows
 from tests.support.faults import Stopped, stopping_at
-from tests.support.rows import add_file, feedback, line, parents, ticket
+from tests.support.rows import NOON, add_file, feedback, line, parents, ticket
 
 
 def test_a_rejected_batch_blocks_nothing_and_uses_no_key(spark, stage, warehouse):
@@ -66,8 +67,7 @@ def test_a_run_stopped_anywhere_resumes_to_the_result_of_an_unbroken_one(spark,
 def test_a_feed_checked_against_a_loaded_warehouse_keeps_it_valid_and_published(spark, messy, target, warehouse):
     load_dataset(spark, messy, target, database="fed")
     tickets_before = warehouse["registration"].count()
-    feed = {"intake_line": StagedTables(spark, messy)["intake_line"]}
-    intake.resume_intake_after_stop(spark, ChainMap(feed, warehouse), target)
+    main(["load_and_apply_feed", messy, "--target", target, "--no-reload"])
 
     assert audit(spark, warehouse).where("violating_rows > 0").isEmpty()
     published = spark.sql("SELECT sum(total_registrations) FROM fed.event").first()[0]
@@ -84,7 +84,35 @@ def test_a_later_run_applies_new_batches_and_quarantines_late_lines(spark, stage
     assert_rows(warehouse["registration"].select("registration_id"), [(7,), (8,), (9,)])
     assert_rows(warehouse.quarantine("registration").select("line_id", "rejection"), [(3, "late")])
 
-    warehouse.replace("registration", warehouse["registration"])
+    warehouse.rewrite("registration", warehouse["registration"])
     ledger = apply_batches(warehouse, StagedTables(spark, folder), REGISTRATION)
     assert_rows(ledger.select("batch_id", "n_lines", "outcome"), [(1, 1, "accepted"), (2, 1, "accepted")])
     assert warehouse.offered("registration").count() == 3
+
+
+def test_batches_are_decided_at_their_deadline_however_the_lines_are_delivered(spark, stage, target, warehouse):
+    def rating(line_id: int, batch_id: int, student_id: int, value: str = "4", **after) -> dict:
+        received = {"student_id": student_id, "received_at": NOON + timedelta(**after)}
+        return line(line_id, batch_id, "feedback", {"rating": value}, **received)
+
+    first = [
+        rating(1, 9, 1),
+        rating(2, 5, 2, hours=1),
+        rating(3, 9, 2, hours=24),
+        rating(4, 9, 3, "bad", hours=24, microseconds=1),
+    ]
+    second = [rating(5, 5, 3, hours=24.5), rating(6, 9, 3, hours=25), rating(7, 2, 3, hours=26), first[0], first[3]]
+    deadlines = {batch: NOON + timedelta(hours=hours) for batch, hours in [(9, 24), (5, 25), (2, 50)]}
+    fates = [(1, 9, "stored"), (3, 9, "stored"), (4, 9, "late"), (6, 9, "late"), (7, 2, "stored")]
+    expected = [(line_id, "feedback", batch, deadlines[batch], "accepted", fate) for line_id, batch, fate in fates]
+    expected += [(line_id, "feedback", 5, deadlines[5], "duplicate", "rejected") for line_id in (2, 5)]
+
+    def deliver(lines: list[dict], *to: str, **options):
+        return intake.intake_late_lines(spark, stage(**parents(students=3), intake_line=lines), *to, **options)
+
+    assert_rows(deliver(first + second), expected)
+    assert_rows(deliver(first, target, final=False), expected[:3])
+    assert_rows(deliver(second, target), expected)
+    assert_rows(warehouse["feedback"].select("feedback_id", "student_id"), [(1, 1), (2, 2), (3, 3)])
+    quarantined = warehouse.quarantine("feedback").select("line_id", "rejection")
+    assert_rows(quarantined, [(2, "duplicate"), (5, "duplicate"), (4, "late"), (6, "late")])

@@ -4,6 +4,7 @@ from datetime import datetime
 from itertools import cycle, product
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
@@ -11,10 +12,11 @@ from quadrangle import StagedTables, Warehouse
 from quadrangle.plans import loading
 from quadrangle.plans.loading.exchange import import_csv
 from quadrangle.sources.folders import shared_folder
-from quadrangle.sources.scratch import materialize_counted
+from quadrangle.sources.scratch import Generations, materialize_counted
 from quadrangle.sources.versioned import VersionedTable
-from quadrangle.sources.warehouse import Reload
+from quadrangle.sources.warehouse import Change
 from tests.support.compare import assert_rows
+from tests.support.faults import Stopped, stopping_at
 from tests.support.rows import event, student
 
 
@@ -46,18 +48,42 @@ def test_a_write_without_its_marker_is_invisible(spark, target):
     assert ids(table) == [0, 7]
 
 
-def test_a_reload_changes_no_table_until_it_is_committed(spark, stage, warehouse):
+def test_a_change_takes_effect_on_all_tables_or_none_wherever_it_stops(spark, stage, warehouse):
     staged = StagedTables(spark, stage(student=[student(1)], campus_event=[event(1)]))
     warehouse.replace("student", staged["student"].where("false"))
-    reload = Reload(warehouse)
+    change = Change(warehouse)
     for name in ("student", "campus_event"):
-        reload.stage(name, staged[name])
-    assert (reload["student"].count(), warehouse["student"].count()) == (1, 0)
+        change.load(name, staged[name])
+    assert (change["student"].count(), warehouse["student"].count()) == (1, 0)
     assert "campus_event" not in warehouse
-    reload.commit()
+    with stopping_at("student", after_commit=True), pytest.raises(Stopped):
+        change.commit()
     assert (warehouse["student"].count(), warehouse["campus_event"].count()) == (1, 1)
 
 
+def test_only_superseded_folders_of_this_run_are_expired(spark, target, monkeypatch):
+    table = VersionedTable(spark, target)
+    table.replace(spark.range(1))
+    monkeypatch.setattr("quadrangle.sources.folders._own_folders", set())
+    table.replace(spark.range(2))
+    table.replace(spark.range(3))
+    earlier_run, this_run = table.superseded_folders()
+    assert table.expire() == [earlier_run] and ids(table) == [0, 1, 2]
+    assert Path(earlier_run).is_dir() and not Path(this_run).exists()
+
+
+def test_an_iterative_job_keeps_only_the_newest_copy_of_a_table(spark):
+    def exists(rows) -> bool:
+        return Path(urlparse(rows.inputFiles()[0]).path).exists()
+
+    with Generations() as scratch:
+        first = scratch.advance("state", spark.range(3))
+        second = scratch.advance("state", first.selectExpr("id + 1 AS id"))
+        assert (exists(first), exists(second)) == (False, True)
+        assert_rows(second, [(1,), (2,), (3,)])
+    assert not exists(second)
+
+
 def test_a_registered_table_follows_the_writes_of_jobs_that_do_not_name_its_database(spark, stage, tmp_path):
     warehouse = Warehouse(spark, tmp_path / "dean's office", database="deanery")
     students = StagedTables(spark, stage(student=[student(1)]))["student"]
@@ -112,11 +138,11 @@ def test_csv_records_that_do_not_fit_are_quarantined(warehouse, tmp_path):
     assert sorted(row.reason.strip() for row in warehouse.quarantine("venue").collect()) == corrupted
 
 
-def test_an_export_has_a_folder_per_year_and_replaces_the_one_before(spark, stage, target, warehouse):
+def test_an_export_has_a_folder_per_year_and_replaces_the_one_before(spark, stage, target):
     loading.export_student_profiles(spark, stage(student=[student(1, year=1999)]), target)
     counts = loading.export_student_profiles(spark, stage(student=[student(1), student(2, year=None)]), target)
     assert_rows(counts, [(2026, 1, 1, 0, 0), (None, 1, 1, 0, 0)])
-    exported = warehouse.files("student_profile_export").read().drop("write_id")
-    assert len(exported.columns) == 19
+    exported = spark.read.parquet(f"{target}/student_profile_export")
+    assert (len(exported.columns), exported.count()) == (19, 2)
     years = {Path(file).parent.name for file in exported.inputFiles()}
     assert years == {"year=2026", "year=__HIVE_DEFAULT_PARTITION__"}

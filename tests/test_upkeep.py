@@ -2,12 +2,13 @@
 
 from datetime import timedelta
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
 from quadrangle import StagedTables
-from quadrangle.plans import upkeep
-from tests.support.compare import assert_rows
+from quadrangle.plans import intake, upkeep
+from tests.support.compare import assert_rows, rows_of, whole_contents
 from tests.support.faults import Stopped, stopping_at
 from tests.support.rows import NOON, feedback, line, parents, student, ticket
 
@@ -64,3 +65,32 @@ def test_a_purge_in_place_is_finished_by_a_rerun(spark, stage, target, warehouse
         warehouse["registration"].select("registration_id", "student_id", *guest),
         [(1, None, None, None), (2, 2, None, None), (3, None, *guest.values())],
     )
+
+
+def test_a_purge_frees_no_id(spark, stage, target):
+    newcomers = [
+        student(50, year=2020), student(20, year=2024), student(30, year=None), student(10), student(40, name=None)
+    ]
+    folder = stage(student=[student(1), student(7, year=2019)], next_student=[student(1), *newcomers])
+    expected = [(20, 8, 2024, False), (50, 9, 2020, False), (10, 10, 2026, True), (30, 11, None, True)]
+    with stopping_at("purge_leftovers"), pytest.raises(Stopped):
+        upkeep.append_after_purge(spark, folder, target)
+    assert_rows(upkeep.append_after_purge(spark, folder, target), expected)
+
+
+def test_compaction_merges_files_and_keeps_rows_quarantine_and_ledger(spark, stage, target, warehouse):
+    lines = [line(1, 1, "registration"), line(2, 2, "registration", {"price": "x"})]
+    folder = stage(**parents(), registration=[ticket(7, None, None)] * 2, intake_line=lines)
+    intake.append_registration_batches(spark, folder, target)
+    view, before = warehouse.register("registration"), rows_of(whole_contents(warehouse))
+    foreign = Path(target, "registration", "README")
+    foreign.write_text("not the library's")
+
+    with stopping_at("target/registration"), pytest.raises(Stopped):
+        upkeep.compact_stored_tables(spark, folder, target)
+    writes = warehouse.files("registration").current_writes()
+    assert_rows(upkeep.compact_stored_tables(spark, folder, target), [("registration", 3, 3, 3, 1)])
+    intake.append_registration_batches(spark, folder, target)
+    assert writes == warehouse.files("registration").current_writes()
+    assert_rows(whole_contents(warehouse), before)
+    assert spark.table(view).count() == 3 and foreign.exists()
