@@ -10,54 +10,50 @@ from pyspark.sql import functions as F
 
 from quadrangle.operators.joins import lookup, with_group_totals
 from quadrangle.operators.parallel import map_concurrently
-from quadrangle.sources.scratch import materialize_counted, materialize_measured
+from quadrangle.sources.scratch import Generations, materialize
 
 
-def member_communities(memberships: DataFrame, hints: DataFrame, min_gain: float, max_sweeps: int) -> DataFrame:
+def member_communities(memberships: DataFrame, hints: DataFrame) -> DataFrame:
     """Label the members in distinct rows of ``set_id, member``.
 
     The search only climbs, so it starts from the better of two groupings of the sets: the one in
-    ``hints`` (``set_id, community``) and every set by itself. Sweeps end once modularity, which is
-    at most 1, grows by less than ``min_gain``. Returns ``member, community, degree, links``: how
-    many sets the member is in, and how many of those are of their community.
+    ``hints`` (``set_id, community``) and every set by itself. It ends when a sweep over both sides no longer
+    raises modularity, which is counted in whole numbers and so must happen. Returns ``member, community,
+    degree, links``: how many sets the member is in, and how many of those are of their community.
     """
     edges = with_group_totals(memberships, ["member"], member_degree=F.count("*"))
-    edges = with_group_totals(edges, ["set_id"], set_id_degree=F.count("*"))
-    edges, n_edges = materialize_counted(edges)
-    sets = edges.groupBy("set_id").agg(F.count("*").alias("degree"))
-    starts = map_concurrently(
-        edges.sparkSession,
-        lambda grouping: _choose(edges, n_edges, "member", grouping, "set_id"),
-        [sets.join(hints, "set_id"), sets.withColumn("community", F.col("set_id"))],
-    )
-
-    members, modularity = max(starts, key=lambda start: start[1])
-    for _ in range(max_sweeps):
-        sets, _ = _choose(edges, n_edges, "set_id", members, "member")
-        members, improved = _choose(edges, n_edges, "member", sets, "set_id")
-        if improved - modularity < min_gain:
-            break
-        modularity = improved
-    return members.select("member", "community", "degree", "links")
-
-
-def _choose(
-    edges: DataFrame, n_edges: int, side: str, neighbours: DataFrame, other_side: str
-) -> tuple[DataFrame, float]:
-    """Move each node of one side to its best community; also returns the new modularity."""
-    volumes = neighbours.groupBy("community").agg(F.sum("degree").alias("volume"))
+    with Generations() as scratch:
+        edges = scratch.advance("edges", with_group_totals(edges, ["set_id"], set_id_degree=F.count("*")))
+        n_edges = edges.count()
+
+        def place_members(name: str, sets: DataFrame) -> tuple[DataFrame, int]:
+            members = scratch.advance(name, _choose(edges, n_edges, "member", sets, "set_id"))
+            return members, members.agg(F.sum("surplus")).first()[0] or 0
+
+        sets = edges.groupBy("set_id").agg(F.count("*").alias("degree"))
+        groupings = {"hinted": sets.join(hints, "set_id"), "apart": sets.withColumn("community", F.col("set_id"))}
+        starts = map_concurrently(edges.sparkSession, lambda name: place_members(name, groupings[name]), groupings)
+        members, modularity = max(starts, key=lambda start: start[1])
+        while True:
+            sets = scratch.advance("sets", _choose(edges, n_edges, "set_id", members, "member"))
+            members, improved = place_members("members", sets)
+            if improved <= modularity:
+                return materialize(members.select("member", "community", "degree", "links"))
+            modularity = improved
+
+
+def _choose(edges: DataFrame, n_edges: int, side: str, neighbours: DataFrame, other_side: str) -> DataFrame:
+    """Move each node of one side to its best community. The surpluses sum to modularity times ``n_edges`` squared."""
+    volumes = neighbours.groupBy("community").agg(F.sum("degree").cast("decimal(19, 0)").alias("volume"))
     options = (
         lookup(edges, neighbours.select(other_side, "community"), [other_side])
         .groupBy(side, F.col(f"{side}_degree").alias("degree"), "community")
         .agg(F.count("*").alias("links"))
     )
-    surplus = F.col("links") - F.col("volume") / max(n_edges, 1) * F.col("degree")
+    surplus = F.col("links").cast("decimal(19, 0)") * n_edges - F.col("volume") * F.col("degree")
     best = (
         lookup(options, volumes, ["community"])
         .groupBy(side, "degree")
         .agg(F.max(F.struct(surplus.alias("surplus"), "community", "links")).alias("best"))
     )
-    chosen, measured = materialize_measured(
-        best.select(side, "degree", "best.*"), surplus=F.sum("surplus")
-    )
-    return chosen, (measured["surplus"] or 0.0) / max(n_edges, 1)
+    return best.select(side, "degree", "best.*")

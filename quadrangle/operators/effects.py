@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quadrangle.operators.joins import lookup, with_group_totals
-from quadrangle.sources.scratch import materialize, materialize_measured
+from quadrangle.sources.scratch import Generations, materialize, materialize_measured
 
 
 def adjusted_item_means(
@@ -32,22 +32,27 @@ def adjusted_item_means(
         mean=F.try_divide(F.sum("total"), F.sum("n")),
     )
     mean = overall["mean"] or 0.0
-    state = _initial_state(cells, mean, penalty)
+    with Generations() as scratch:
+        state = scratch.advance("state", _initial_state(cells, mean, penalty))
+        solved = _solve(state, cells, penalty, tolerance, max_steps, scratch)
+        return materialize(solved.select("item", "n", (mean + F.col("effect")).alias("adjusted")))
+
+
+def _solve(
+    state: DataFrame, cells: DataFrame, penalty: float, tolerance: float, max_steps: int, scratch: Generations
+) -> DataFrame:
     residual, probe, response = F.col("residual"), F.col("probe"), F.col("response")
     last_energy = step = None
 
     for _ in range(max_steps):
-        state, measured = materialize_measured(
-            _with_response(state.withColumn("probe", residual / F.col("diagonal")), cells, penalty),
-            energy=F.sum(residual * probe),
-            curvature=F.sum(response * probe),
-            worst=F.max(F.abs(residual)),
-        )
-        if (measured["worst"] or 0.0) <= tolerance * penalty:
-            return state.select("item", "n", (mean + F.col("effect")).alias("adjusted"))
-        energy = measured["energy"]
+        probed = state.withColumn("probe", residual / F.col("diagonal"))
+        state = scratch.advance("state", _with_response(probed, cells, penalty))
+        measures = F.sum(residual * probe), F.sum(response * probe), F.max(F.abs(residual))
+        energy, curvature, worst = state.agg(*measures).first()
+        if (worst or 0.0) <= tolerance * penalty:
+            return state
         carry = energy / last_energy if last_energy else 0.0
-        step = energy / (measured["curvature"] - (carry * energy / step if step else 0.0))
+        step = energy / (curvature - (carry * energy / step if step else 0.0))
         last_energy = energy
         direction = probe + carry * F.col("direction")
         direction_response = response + carry * F.col("direction_response")
@@ -74,7 +79,7 @@ def _initial_state(cells: DataFrame, mean: float, penalty: float) -> DataFrame:
         F.sum(surplus - n / F.col("weight") * F.col("leaning")).alias("residual"),
     )
     zeros = dict.fromkeys(("effect", "direction", "direction_response"), F.lit(0.0))
-    return materialize(state.withColumns(zeros))
+    return state.withColumns(zeros)
 
 
 def _with_response(state: DataFrame, cells: DataFrame, penalty: float) -> DataFrame:

@@ -19,7 +19,7 @@ from quadrangle.sources.warehouse import Warehouse
 
 # A student's own record weighs as much as the average once they have had this many tickets.
 _PRIOR_TICKETS = 6
-_LONGEST_LEAD_DAYS = 120
+# The reported area under the ROC curve treats probabilities within one of this many levels as tied.
 _SCORE_LEVELS = 10_000
 
 
@@ -94,7 +94,8 @@ def _features() -> list[Column]:
     used = F.col("used") - F.coalesce(own_label, F.lit(0))
     lead = days_booked_ahead()
     return [
-        F.least(F.greatest(lead, F.lit(0)), F.lit(_LONGEST_LEAD_DAYS)),
+        F.log1p(F.greatest(lead, F.lit(0))),
+        F.log1p(F.greatest(-lead, F.lit(0))),
         lead.isNull(),
         F.col("price") > 0,
         F.col("is_enrolled"),

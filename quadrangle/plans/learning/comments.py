@@ -17,6 +17,8 @@ from quadrangle.sources.scratch import materialize_measured
 from quadrangle.sources.staged import Source, open_tables
 from quadrangle.sources.warehouse import Warehouse
 
+TOLERANCE = 1e-6
+
 _WORD_BUCKETS = 1 << 15
 
 
@@ -64,7 +66,7 @@ def predict_rating_from_comment(
 def _train(model: SavedModel, examples: DataFrame) -> None:
     stages = [
         HashingTF(inputCol="words", outputCol="features", numFeatures=_WORD_BUCKETS, binary=True),
-        LinearRegression(labelCol="rating", regParam=1e-3, standardization=False, maxIter=30),
+        LinearRegression(labelCol="rating", regParam=1e-3, standardization=False, tol=TOLERANCE),
     ]
     mid_scale = (LOWEST_RATING + HIGHEST_RATING) / 2
     model.train(stages, examples, words=F.array().cast("array<string>"), rating=F.lit(mid_scale))

@@ -22,6 +22,9 @@ log = logging.getLogger(__name__)
 DEFAULT_SPLIT_DATE = date(2025, 3, 1)
 """Models learn from events that start before the split date and score the others."""
 
+MAX_ITERATIONS = 5_000
+"""Fits stop at their tolerance. One that has not met it after this many iterations is an error."""
+
 
 @dataclass(frozen=True)
 class SavedModel:
@@ -48,11 +51,14 @@ class SavedModel:
         return self.output.spark.read.parquet(f"{self.folder}/history")
 
     def train(self, stages: list[Estimator | Transformer], examples: DataFrame, **neutral_row: Column) -> None:
-        """Fit and save the pipeline. Without examples it learns to predict ``neutral_row``'s label."""
+        """Fit the pipeline to convergence and save it. Without examples it learns ``neutral_row``'s label."""
         if examples.isEmpty():
             log.warning("%s has no training rows, so every prediction will be the same", self.name)
             examples = self.output.spark.range(1).withColumns(neutral_row)
-        Pipeline(stages=stages).fit(examples).save(f"{self.folder}/pipeline")
+        *preparation, learner = stages
+        pipeline = Pipeline(stages=[*preparation, learner.setMaxIter(MAX_ITERATIONS)]).fit(examples)
+        require_convergence(self.name, pipeline.stages[-1].summary.totalIterations)
+        pipeline.save(f"{self.folder}/pipeline")
 
     def score(self, rows: DataFrame) -> DataFrame:
         return PipelineModel.load(f"{self.folder}/pipeline").transform(rows)
@@ -62,6 +68,12 @@ class SavedModel:
         report_quality(self.output, self.name, quality.withColumn("model_folder", F.lit(self.folder)))
 
 
+def require_convergence(name: str, iterations: int) -> None:
+    if iterations >= MAX_ITERATIONS:
+        raise RuntimeError(f"the {name} model did not converge in {MAX_ITERATIONS} iterations")
+    log.info("the %s model converged in %d iterations", name, iterations)
+
+
 def report_quality(output: Warehouse, name: str, quality: DataFrame) -> None:
     """Store and log one row of measures."""
     written = output.files(f"{name}_quality").replace(quality)

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from quadrangle.operators.joins import lookup, not_null
 from quadrangle.operators.ordering import number_rows
 from quadrangle.plans.facts import only_known
+from quadrangle.plans.learning.models import MAX_ITERATIONS, require_convergence
 from quadrangle.sources.scratch import materialize_counted
 from quadrangle.sources.staged import Source, open_tables
 from quadrangle.sources.warehouse import Warehouse
@@ -19,8 +20,9 @@ def student_segments(
 ) -> DataFrame:
     """Group students by k-means on the share of their tickets that each category has.
 
-    Covers known students with a ticket for a known event that has a category. Each segment's size
-    and centre, one row per category, are written to ``<target>/student_segment_centres``.
+    Covers known students with a ticket for a known event that has a category. The fit runs until no
+    centre moves. Each segment's size and centre, one row per category, are written to
+    ``<target>/student_segment_centres``.
     """
     tables = open_tables(spark, source)
     events = not_null(tables["campus_event"], "category_id")
@@ -43,8 +45,9 @@ def student_segments(
         only_known(mixes, tables, "student").withColumn("features", features)
     )
     if n_students:
-        clustering = KMeans(k=segments, seed=seed, maxIter=100, tol=1e-3, predictionCol="segment")
-        students = clustering.fit(students).transform(students)
+        model = KMeans(k=segments, seed=seed, maxIter=MAX_ITERATIONS, tol=1e-9, predictionCol="segment").fit(students)
+        require_convergence("segments", model.summary.numIter)
+        students = model.transform(students)
     else:
         students = students.withColumn("segment", F.lit(0))
     Warehouse(spark, target).files("student_segment_centres").replace(_centres(students))

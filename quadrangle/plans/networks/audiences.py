@@ -23,20 +23,19 @@ def audience_overlap(
     return nearest.toDF("event_id", "place", "other_event_id", "shared_students", "jaccard")
 
 
-def audience_communities(
-    spark: SparkSession, source: Source, *, min_gain: float = 0.02, max_sweeps: int = 10
-) -> DataFrame:
+def audience_communities(spark: SparkSession, source: Source) -> DataFrame:
     """Find communities of students who keep going to the same events.
 
     Covers each known student with an active ticket for a known event. A community is named by its
     smallest student id. ``loyalty`` is the share of the student's ``events`` that belong to it.
+    The search runs until no move of a student or an event improves the grouping.
     """
     tables = open_tables(spark, source)
     tickets = only_known(tables["registration"].where(is_active()), tables, "student", "campus_event")
     memberships = distinct_keys(tickets, *PAIR).toDF("set_id", "member")
     by_organizer = tables["campus_event"].select("event_id", "organizer_id").toDF("set_id", "community")
     members = with_group_totals(
-        member_communities(memberships, by_organizer, min_gain, max_sweeps),
+        member_communities(memberships, by_organizer),
         ["community"],
         community_id=F.min("member"),
         community_size=F.count("*"),

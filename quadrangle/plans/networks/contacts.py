@@ -10,7 +10,7 @@ from quadrangle.functions.campus import is_attended
 from quadrangle.functions.times import day_of, midnight
 from quadrangle.operators.joins import distinct_keys, lookup, not_null
 from quadrangle.plans.facts import PAIR
-from quadrangle.sources.scratch import materialize, materialize_measured
+from quadrangle.sources.scratch import Generations, materialize
 from quadrangle.sources.staged import Source, open_tables
 
 
@@ -39,7 +39,9 @@ def attendance_contact_chains(
 
     events = events.where(day.between(day_zero, day_zero + days - 1))
     visits = materialize(lookup(used_tickets, events, ["event_id"]).distinct())
-    reached = _spread(visits, events.where(day == day_zero).select("event_id", F.lit(0).alias("hops")))
+    origins = events.where(day == day_zero).select("event_id", F.lit(0).alias("hops"))
+    with Generations() as scratch:
+        reached = materialize(_spread(visits, origins, scratch))
     return (
         lookup(visits, reached, ["event_id"])
         .groupBy("student_id")
@@ -47,7 +49,7 @@ def attendance_contact_chains(
     )
 
 
-def _spread(visits: DataFrame, reached: DataFrame) -> DataFrame:
+def _spread(visits: DataFrame, reached: DataFrame, scratch: Generations) -> DataFrame:
     """Extend ``event_id, hops`` breadth first until no further event can be reached."""
     for hops in count(1):
         newest = reached.where(F.col("hops") == hops - 1)
@@ -61,9 +63,7 @@ def _spread(visits: DataFrame, reached: DataFrame) -> DataFrame:
             .where(F.col("scheduled_start") > F.col("since"))
             .select("event_id", F.lit(hops).alias("hops"))
         )
-        reached, measured = materialize_measured(
-            reached.unionByName(onward).groupBy("event_id").agg(F.min("hops").alias("hops")),
-            farthest=F.max("hops"),
-        )
-        if measured["farthest"] != hops:
+        nearest = reached.unionByName(onward).groupBy("event_id").agg(F.min("hops").alias("hops"))
+        reached = scratch.advance("reached", nearest)
+        if reached.agg(F.max("hops")).first()[0] != hops:
             return reached
