@@ -1,75 +1,122 @@
 """Themes in the free-text suggestions.
 
 Suggestions are a few words long, too short for topic models, so they are grouped by their frequent
-phrases instead (Beil, Ester and Xu, "Frequent term-based text clustering", 2002). This needs no
-number of themes, no iterations and no seed, and every theme comes with a readable name.
+phrases instead (Beil, Ester and Xu, "Frequent term-based text clustering", 2002). Phrases that keep
+turning up at the same events are then taken as wordings of one theme. This needs no number of themes
+and no seed, and every theme comes with a readable name.
 """
 
 from pyspark.ml.feature import NGram, StopWordsRemover
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quadrangle.functions.answers import SUGGESTION, answer_to, parse_answers
 from quadrangle.functions.text import words
+from quadrangle.operators.components import connected_components
 from quadrangle.operators.joins import lookup, not_null, with_group_totals
 from quadrangle.operators.ordering import top_per_group
-from quadrangle.sources.scratch import materialize
+from quadrangle.sources.scratch import materialize, materialize_counted, materialize_measured
 from quadrangle.sources.staged import Source, Tables, open_tables
 
 _CLAUSE_BREAK = r"[,;.!?\n]+"
 # A pair of words says more than one, so it wins over a word that is up to this much more common.
 _PAIR_PREFERENCE = 3
+# A filler is in this share of all clauses and in this many different suggestions, but is seldom said alone.
+_FILLER_SHARE, _FILLER_SUGGESTIONS, _FILLER_ALONE = 0.05, 5, 0.1
+# Two phrases are one theme if they meet this many times as often as by chance, and this many deviations more.
+_THEME_LIFT, _THEME_SURPRISE = 1.5, 4
+_MENTIONS_PER_QUEUE = 1_000
 
 
 def survey_suggestion_topics(spark: SparkSession, source: Source, *, min_mentions: int = 3) -> DataFrame:
     """Discover recurring themes in the suggestions and give their weight for each organizer.
 
-    One suggestion often makes several points, so it is cut into clauses. A clause's ``theme`` is
-    its most widely used word or pair of neighbouring words, stop words aside, or null if none has
-    ``min_mentions``. ``example`` is the theme's commonest clause, ``mentions`` counts the
+    One suggestion often makes several points, so it is cut into clauses. A clause's phrase is its most
+    widely used word or pair of neighbouring words, leaving out stop words and fillers that merely accompany
+    other points. A ``theme`` is named after the commonest of its phrases, and is null for clauses without
+    a phrase of ``min_mentions``. ``example`` is the theme's commonest clause, ``mentions`` counts the
     organizer's clauses in the theme, and ``weight`` is their share of all the organizer's clauses.
     """
-    said = materialize(_clause_mentions(open_tables(spark, source)))
-    total = F.sum("mentions").alias("mentions")
-    themes = materialize(_themes(said.groupBy("clause").agg(total), min_mentions))
+    said, n_said = materialize_counted(_mentions(open_tables(spark, source)))
+    clauses = said.groupBy("clause").agg(F.count("*").alias("mentions"))
+    phrases = materialize(_phrases(clauses, _fillers(said, n_said), min_mentions))
+    themes = materialize(_themes(phrases, lookup(not_null(said, "event_id"), phrases, ["clause"])))
     examples = top_per_group(themes, ["theme"], [F.desc("mentions"), "clause"], 1)
 
     themed = lookup(not_null(said, "organizer_id"), themes.drop("mentions"), ["clause"], "left")
-    mentions = themed.groupBy("organizer_id", "theme").agg(total)
+    mentions = themed.groupBy("organizer_id", "theme").agg(F.count("*").alias("mentions"))
     totalled = with_group_totals(mentions, ["organizer_id"], overall=F.sum("mentions"))
     return totalled.join(examples.selectExpr("theme", "clause AS example"), "theme", "left").selectExpr(
         "organizer_id", "theme", "example", "mentions", "mentions / overall AS weight"
     )
 
 
-def _clause_mentions(tables: Tables) -> DataFrame:
-    """Per organizer and clause, the number of responses whose suggestion holds the clause."""
+def _mentions(tables: Tables) -> DataFrame:
+    """A row for each different clause of each response, with a hash of its whole ``suggestion``."""
     clauses = F.transform(F.split("suggestion", _CLAUSE_BREAK), lambda part: F.array_join(words(part), " "))
     suggestions = (
         tables["survey_response"]
         .distinct()
         .withColumn("parsed", parse_answers("answers"))
-        .select("event_id", answer_to(F.col("parsed"), SUGGESTION).alias("suggestion"))
+        .select("survey_id", "event_id", answer_to(F.col("parsed"), SUGGESTION).alias("suggestion"))
+        .withColumn("clauses", F.array_except(clauses, F.array(F.lit(""))))
+        .withColumns({"suggestion": F.xxhash64("clauses"), "is_alone": F.size("clauses") == 1})
     )
-    return (
-        lookup(suggestions, tables["campus_event"], ["event_id"], "left")
-        .withColumn("clause", F.explode(F.array_except(clauses, F.array(F.lit("")))))
-        .groupBy("organizer_id", "clause")
-        .agg(F.count("*").alias("mentions"))
+    return lookup(suggestions, tables["campus_event"], ["event_id"], "left").select(
+        "survey_id", "event_id", "organizer_id", "suggestion", "is_alone", F.explode("clauses").alias("clause")
     )
 
 
-def _themes(clauses: DataFrame, min_mentions: int) -> DataFrame:
-    """``clause, mentions, theme`` of the clauses that hold a recurring phrase."""
+def _fillers(said: DataFrame, n_said: int) -> DataFrame:
+    """The words that are added to suggestions of every kind."""
+    uses = said.select("suggestion", "is_alone", F.explode(F.array_distinct(F.split("clause", " "))).alias("word"))
+    n_uses = F.count("*")
+    is_filler = (
+        (n_uses >= _FILLER_SHARE * n_said)
+        & (F.count_distinct("suggestion") >= _FILLER_SUGGESTIONS)
+        & (F.count_if("is_alone") <= _FILLER_ALONE * n_uses)
+    )
+    return uses.groupBy("word").agg(is_filler.alias("is_filler")).where("is_filler").select("word")
+
+
+def _phrases(clauses: DataFrame, fillers: DataFrame, min_mentions: int) -> DataFrame:
+    """``clause, mentions, phrase`` of the clauses that hold a recurring phrase, and its hash as ``node``."""
     terms = StopWordsRemover(inputCol="words", outputCol="terms", caseSensitive=True)
     pairs = NGram(n=2, inputCol="terms", outputCol="pairs")
-    phrases = pairs.transform(terms.transform(clauses.withColumn("words", F.split("clause", " "))))
+    split = pairs.transform(terms.transform(clauses.withColumn("words", F.split("clause", " "))))
     # A digest stands in for the clause, which would otherwise be copied for each of its phrases.
-    uses = phrases.select(
-        F.md5("clause").alias("digest"), "mentions", F.explode(F.array_union("terms", "pairs")).alias("theme")
+    uses = split.select(
+        F.md5("clause").alias("digest"), "mentions", F.explode(F.array_union("terms", "pairs")).alias("phrase")
     )
-    supported = with_group_totals(uses, ["theme"], support=F.sum("mentions"))
-    strength = F.col("support") * F.when(F.col("theme").contains(" "), _PAIR_PREFERENCE).otherwise(1)
+    for end in (1, -1):
+        uses = lookup(uses.withColumn("word", F.substring_index("phrase", " ", end)), fillers, ["word"], "anti")
+    supported = with_group_totals(uses, ["phrase"], support=F.sum("mentions"))
+    strength = F.col("support") * F.when(F.col("phrase").contains(" "), _PAIR_PREFERENCE).otherwise(1)
     recurring = supported.where(F.col("support") >= min_mentions)
-    strongest = top_per_group(recurring, ["digest"], [strength.desc(), "theme"], 1).select("digest", "theme")
-    return clauses.join(strongest, F.md5("clause") == F.col("digest")).drop("digest")
+    strongest = top_per_group(recurring, ["digest"], [strength.desc(), "phrase"], 1).select("digest", "phrase")
+    named = clauses.join(strongest, F.md5("clause") == F.col("digest"))
+    return named.drop("digest").withColumn("node", F.xxhash64("phrase"))
+
+
+def _themes(phrases: DataFrame, mentions: DataFrame) -> DataFrame:
+    """``clause, mentions, theme``. Each event's mentions queue up at random and only neighbours meet."""
+    draw = F.xxhash64("survey_id", "clause")
+    queue = Window.partitionBy("event_id", "queue").orderBy("draw")
+    neighbours = (
+        with_group_totals(mentions, ["event_id"], queues=F.ceil(F.count("*") / _MENTIONS_PER_QUEUE))
+        .select("event_id", "node", draw.alias("draw"), F.pmod(draw, "queues").alias("queue"))
+        .withColumn("others", F.array(F.lag("node").over(queue), F.lead("node").over(queue)))
+        .select(F.col("node").alias("a"), F.explode(F.array_compact("others")).alias("b"))
+    )
+    met, measured = materialize_measured(neighbours.groupBy("a", "b").count(), total=F.sum("count"))
+    for end in ("a", "b"):
+        met = with_group_totals(met, [end], **{f"n_{end}": F.sum("count")})
+    by_chance, n_met = F.col("n_a") / (measured["total"] or 1) * F.col("n_b"), F.col("count")
+    surprise = (n_met - by_chance) / F.sqrt(by_chance + 1)
+    related = met.where((n_met >= _THEME_LIFT * by_chance) & (surprise >= _THEME_SURPRISE))
+
+    grouped = lookup(phrases, connected_components(related), ["node"], "left")
+    grouped = with_group_totals(grouped, ["phrase"], support=F.sum("mentions"))
+    grouped = grouped.withColumn("component", F.coalesce("component", "node"))
+    named = with_group_totals(grouped, ["component"], theme=F.min_by("phrase", F.struct(-F.col("support"), "phrase")))
+    return named.select("clause", "mentions", "theme")

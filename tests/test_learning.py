@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 from datetime import datetime
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from quadrangle.jobs import JOBS
@@ -198,6 +199,40 @@ def test_planted_communities_are_found_despite_an_event_that_everyone_attends(sp
     assert_rows(found, [(key, circle or 3, 30, 6) for key, circle in circles.items()])
 
 
+def test_communities_are_settled(spark, messy):
+    query = f"""
+        SELECT DISTINCT student_id, event_id FROM ({statement("classified_tickets")})
+        SEMI JOIN student USING (student_id) SEMI JOIN campus_event USING (event_id) WHERE is_active
+    """
+    edges = run_sql(messy, query).to_pandas()
+    linked = pd.crosstab(edges.student_id, edges.event_id).to_numpy()
+    surplus = linked * linked.sum() - np.outer(linked.sum(axis=1), linked.sum(axis=0))
+    found = audience_communities(spark, messy).toPandas().sort_values("student_id")
+    members = pd.get_dummies(found.community_id).to_numpy(int)
+
+    # Every event goes where it gains most. For some way of breaking ties, moving students then gains nothing.
+    gains, draw = surplus.T @ members, np.random.default_rng(0)
+    placements = (np.eye(gains.shape[1])[(gains + draw.random(gains.shape)).argmax(axis=1)] for _ in range(50))
+    assert any((surplus @ events).max(axis=1).sum() == gains.max(axis=1).sum() for events in placements)
+
+
+@pytest.mark.parametrize("job", [learning.predict_rating_from_comment, learning.student_segments])
+def test_a_fit_that_is_cut_short_raises(spark, sample, monkeypatch, job):
+    for module in ("models", "segments"):
+        monkeypatch.setattr(f"quadrangle.plans.learning.{module}.MAX_ITERATIONS", 2)
+    with pytest.raises(RuntimeError, match="did not converge"):
+        job(spark, sample)
+
+
+def test_further_iterations_do_not_change_the_predicted_ratings(spark, messy, monkeypatch):
+    def predictions() -> list[float]:
+        return [row[-1] for row in rows_of(learning.predict_rating_from_comment(spark, messy))]
+
+    settled = predictions()
+    monkeypatch.setattr("quadrangle.plans.learning.comments.TOLERANCE", 1e-12)
+    assert predictions() == pytest.approx(settled, abs=1e-3)
+
+
 def test_communities_cover_each_active_student_once(spark, messy):
     query = f"""
         SELECT student_id, count(DISTINCT event_id) FROM ({statement("classified_tickets")})
@@ -237,6 +272,24 @@ def test_planted_suggestion_themes_are_found_and_weighed(spark, stage):
     )
 
 
+def test_wordings_of_one_theme_are_joined_and_a_filler_is_no_theme(spark, stage):
+    # Made-up suggestions: each event has one concern, put in two ways and mostly padded with thanks.
+    rng, concerns = random.Random(2), [
+        ("Cheaper entry", "Lower fee"), ("Late bus", "Bike racks"), ("Hot drinks", "Vegan snacks")
+    ]
+    said = [
+        (n, rng.choices(concerns[n % 3], [2, 1])[0] + rng.choice(["", ", thanks", ", thanks"]))
+        for n in list(range(12)) * 50
+    ]
+    responses = [
+        {"survey_id": n, "event_id": key, "answers": json.dumps({"q3": text})} for n, (key, text) in enumerate(said)
+    ]
+    found = survey_suggestion_topics(spark, stage(campus_event=list(map(event, range(12))), survey_response=responses))
+    assert_rows(
+        found.where("theme IS NOT NULL").select("theme", "mentions"), [(first.lower(), 200) for first, _ in concerns]
+    )
+
+
 @pytest.mark.parametrize(
     "name", [*learning.__all__, "audience_communities", "survey_suggestion_topics", "rater_adjusted_scores"]
 )
