@@ -4,7 +4,11 @@ Taken one by one in ascending order, a batch wins unless an earlier winner holds
 Whether it wins can thus hang on a chain of earlier batches of any length. Only keys claimed by
 several batches matter, and those claims are cut into ordered blocks of bounded size. Each task
 settles what it can within its block, and batches that depend on another block wait for the next
-pass. Every pass settles at least the first block and all batches with no earlier rival.
+pass. That ends most rivalries, however many batches take part in them.
+
+Passes go on only while each halves the claims. What is left then are long chains. They are split
+into groups with no key in common, which are settled side by side, and the blocks of any group too
+large for a task are walked once in order. Either way a claim is read a bounded number of times.
 """
 
 import math
@@ -17,8 +21,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quadrangle.operators.joins import lookup, union_all
-from quadrangle.sources.scratch import materialize, materialize_counted, materialize_measured
+from quadrangle.operators.components import connected_components
+from quadrangle.operators.joins import lookup, union_all, with_group_totals
+from quadrangle.operators.ordering import number_rows
+from quadrangle.sources.scratch import Generations, materialize, materialize_counted, materialize_measured
 
 CLAIMS_PER_TASK = 500_000
 
@@ -30,13 +36,17 @@ def losing_batches(
     claims: DataFrame, key: Sequence[str], claims_per_task: int = CLAIMS_PER_TASK
 ) -> DataFrame:
     """The distinct ``batch_id`` values that lose; ``claims`` has one row per batch and key."""
-    losers = [claims.select("batch_id").limit(0)]
+    losers, n_before = [claims.select("batch_id").limit(0)], math.inf
     while True:
         contested, n_claims = materialize_counted(_contested(claims, key))
         if n_claims == 0:
             return union_all(losers)
+        n_blocks = math.ceil(n_claims / claims_per_task)
+        if n_blocks > 1 and n_claims > n_before / 2:
+            return union_all([*losers, _chain_losers(contested, key, n_blocks, claims_per_task)])
+        n_before = n_claims
         verdicts, measured = materialize_measured(
-            _block_verdicts(contested, key, math.ceil(n_claims / claims_per_task)),
+            _block_verdicts(contested.repartitionByRange(n_blocks, "batch_id", *key), key, self_contained=False),
             waiting=F.count_if(F.col("verdict") == _WAITS),
         )
         winners, waiting, lost = (verdicts.where(f"verdict = {code}").drop("verdict") for code in _VERDICTS)
@@ -62,13 +72,48 @@ def _contested(claims: DataFrame, key: Sequence[str]) -> DataFrame:
     return lookup(claims, rivalries, key).select("batch_id", "first_claimant", *key)
 
 
-def _block_verdicts(contested: DataFrame, key: Sequence[str], n_blocks: int) -> DataFrame:
-    """``batch_id, verdict``. The task's function is nested so that it ships without this package."""
+def _chain_losers(contested: DataFrame, key: Sequence[str], n_blocks: int, claims_per_task: int) -> DataFrame:
+    rivalries = contested.select(F.col("batch_id").alias("a"), F.col("first_claimant").alias("b"))
+    grouped = lookup(contested, connected_components(rivalries).toDF("batch_id", "group"), ["batch_id"])
+    grouped = materialize(with_group_totals(grouped, ["group"], fits=F.count("*") <= claims_per_task))
+    side_by_side = _block_losers(grouped.where("fits").repartition(n_blocks, "group"), key)
+    return union_all([materialize(side_by_side), *_walk(grouped.where("NOT fits"), key, claims_per_task)])
+
+
+def _walk(claims: DataFrame, key: Sequence[str], claims_per_task: int) -> Iterator[DataFrame]:
+    """The losers of each block of whole batches in turn. Only taken keys that later blocks want are carried on."""
+    numbered = number_rows(claims.select("batch_id", *key), ["batch_id", *key], "number", start=0)
+    blocked = with_group_totals(numbered, ["batch_id"], block=F.floor(F.min("number") / claims_per_task))
+    blocked = with_group_totals(blocked, key, last_block=F.max("block"))
+    blocked = materialize(blocked.repartition("block", F.floor(F.col("number") / claims_per_task)), ["block"])
+    last_block = blocked.agg(F.max("block")).first()[0]
+
+    with Generations() as scratch:
+        taken = blocked.select(*key, "last_block").limit(0)
+        for number in range(0 if last_block is None else last_block + 1):
+            block = blocked.where(F.col("block") == number)
+            beaten = lookup(block, taken.select(*key), key, "semi").select("batch_id").distinct()
+            hopeful = lookup(block, beaten, ["batch_id"], "anti")
+            lost = materialize(beaten.union(_block_losers(_contested(hopeful, key).repartition(1), key)))
+            yield lost
+            won = lookup(block, lost, ["batch_id"], "anti").select(taken.columns)
+            taken = scratch.advance("taken", taken.union(won).where(F.col("last_block") > number))
+
+
+def _block_losers(blocks: DataFrame, key: Sequence[str]) -> DataFrame:
+    return _block_verdicts(blocks, key, self_contained=True).where(F.col("verdict") == _LOSES).select("batch_id")
+
+
+def _block_verdicts(blocks: DataFrame, key: Sequence[str], self_contained: bool) -> DataFrame:
+    """``batch_id, verdict`` for partitions that are ordered ranges, or else have no rivals outside them.
+
+    The task's function is nested so that it ships without this package.
+    """
 
     def settle_block(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         claims = (claim for chunk in chunks for claim in zip(*chunk.to_pydict().values()))
         # Batches up to the horizon may have claims in earlier blocks, so their fate is unknown.
-        horizon = -math.inf if TaskContext.get().partitionId() == 0 else None
+        horizon = -math.inf if self_contained or TaskContext.get().partitionId() == 0 else None
         taken, in_doubt, verdicts = set(), set(), {}
         for batch, own_claims in groupby(claims, itemgetter(0)):
             horizon = batch if horizon is None else horizon
@@ -90,7 +135,7 @@ def _block_verdicts(contested: DataFrame, key: Sequence[str], n_blocks: int) ->
         )
 
     return (
-        contested.repartitionByRange(n_blocks, "batch_id", *key)
+        blocks.select("batch_id", "first_claimant", *key)
         .sortWithinPartitions("batch_id")
         .mapInArrow(settle_block, "batch_id bigint, verdict int")
         .groupBy("batch_id")

@@ -4,10 +4,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quadrangle.functions.times import epoch_micros
+from quadrangle.operators.joins import sharded_join
 from quadrangle.sources.scratch import materialize_measured
 
 # Each grid's cells are 2^4 times as wide as those of the one before.
 _BITS_PER_GRID = 4
+_RESIDENTS_PER_SHARD = 16
 
 
 def overlapping_pairs(rows: DataFrame, group: str, key: str, start: str, end: str) -> DataFrame:
@@ -20,6 +22,7 @@ def overlapping_pairs(rows: DataFrame, group: str, key: str, start: str, end: st
     cells are as long as it is, where it touches at most two cells, and it looks for partners
     there and on the coarser grids. Only a few intervals that live in one cell can avoid each
     other, so the work follows the number of true overlaps, whatever the mix of durations.
+    A crowded cell is cut into shards, so that its pairs are made by many tasks.
     """
     first, last = epoch_micros(start), epoch_micros(end) - 1
     home_grid = F.ceil(F.log2(last - first + 1) / _BITS_PER_GRID).cast("int")
@@ -30,15 +33,15 @@ def overlapping_pairs(rows: DataFrame, group: str, key: str, start: str, end: st
         coarsest=F.max("home"),
     )
     grids_to_search = F.sequence("home", F.lit(measured["coarsest"] or 0))
-    residents = _in_cells(intervals.withColumn("grid", F.col("home"))).alias("a")
-    visitors = _in_cells(intervals.withColumn("grid", F.explode(grids_to_search))).alias("b")
+    residents = _in_cells(intervals.withColumn("grid", F.col("home")))
+    visitors = _in_cells(intervals.withColumn("grid", F.explode(grids_to_search)))
 
     shared_from = F.greatest("a.first", "b.first")
     overlap = shared_from <= F.least("a.last", "b.last")
     in_first_shared_cell = _cell(shared_from) == F.col("cell")
     one_way_only = (F.col("b.home") < F.col("a.home")) | (F.col(f"b.{key}") < F.col(f"a.{key}"))
     return (
-        residents.join(visitors, [group, "grid", "cell"])
+        sharded_join(residents, visitors, [group, "grid", "cell"], _RESIDENTS_PER_SHARD)
         .where(overlap & in_first_shared_cell & one_way_only)
         .select(
             group,

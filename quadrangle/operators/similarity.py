@@ -4,8 +4,10 @@ A member of ``n`` sets contributes to ``n²`` intersections, so members are hand
 
 * Ordinary members, who are in a bounded number of sets, list the pairs of their own sets.
 * Busy members never pair sets up. Sets with the same busy members form a class, and busy members
-  are counted once per pair of classes. Among the sets with which a class shares equally many of
-  them, a smaller set is always at least as similar, so only the smallest few are candidates.
+  are counted once for each pair of classes that matters. The ordinary pairs give every set a score to
+  beat. Only a set whose busy members alone could reach it looks further, through the rarest of them and
+  among sets that are small enough. Of the sets with which it shares equally many, a smaller one is always
+  at least as similar, so only the smallest few are kept.
 
 A member who is in every set therefore adds one class, not a quadratic number of pairs.
 """
@@ -14,8 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quadrangle.functions.numbers import exact_ratio, or_zero
-from quadrangle.operators.joins import lookup
-from quadrangle.operators.ordering import top_per_group
+from quadrangle.operators.joins import lookup, sharded_join, spread, with_group_totals
+from quadrangle.operators.ordering import number_within, top_per_group
 from quadrangle.sources.scratch import materialize, materialize_counted
 
 BUSY_ABOVE = 256
@@ -39,17 +41,24 @@ def most_similar_sets(
     )
     is_enough = F.col("shared") >= min_shared
     if n_busy:
-        classes, in_common = _classify(lookup(memberships, busy, ["member"], "semi"))
+        classes, class_members = _classify(lookup(memberships, busy, ["member"], "semi"), sizes)
         ordinary = _count_shared(lookup(memberships, busy, ["member"], "anti"))
+        pairs = _both_ways(_with_busy_counted(ordinary, classes, class_members).where(is_enough))
+        best = materialize(_best(pairs, sizes, limit))
+        searches = materialize(_searches(classes, best.where(F.col("place") == limit), min_shared))
+        in_common = _busy_in_common(_classes_in_reach(searches, classes, class_members), class_members)
         pairs = (
-            _both_ways(_with_busy_counted(ordinary, classes, in_common).where(is_enough))
-            .unionByName(_best_through_busy(classes, in_common.where(is_enough), sizes, limit))
+            best.select("set_id", "other_id", "shared")
+            .unionByName(_best_through_busy(searches, classes, in_common.where(is_enough), limit))
             .groupBy("set_id", "other_id")
             .agg(F.max("shared").alias("shared"))
         )
     else:
         pairs = _both_ways(_count_shared(memberships).where(is_enough))
+    return _best(pairs, sizes, limit)
 
+
+def _best(pairs: DataFrame, sizes: DataFrame, limit: int) -> DataFrame:
     candidates = lookup(pairs, sizes, ["set_id"])
     candidates = lookup(candidates, sizes.toDF("other_id", "other_size"), ["other_id"])
     shared = F.col("shared")
@@ -60,16 +69,11 @@ def most_similar_sets(
     )
 
 
-def _spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Shuffle rows that are about to multiply, into partitions that are not merged for being small."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
-
-
 def _count_shared(ordinary: DataFrame) -> DataFrame:
     """The number of ordinary members that two sets share, smaller id first."""
     later_sets = F.slice("sets", F.col("position") + 2, F.size("sets"))
     return (
-        _spread(ordinary, "member")
+        spread(ordinary, "member")
         .groupBy("member")
         .agg(F.sort_array(F.collect_list("set_id")).alias("sets"))
         .select("sets", F.posexplode("sets").alias("position", "set_id"))
@@ -84,50 +88,62 @@ def _both_ways(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.inline(F.array(F.struct("set_id", "other_id"), reverse)), "shared")
 
 
-def _classify(of_busy: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Each set's ``class``, and the number of busy members ``shared`` by each two classes."""
-    # A class is named by a 128-bit digest of its members, which can be built without listing them.
-    halves = (F.hex(F.bit_xor(F.xxhash64(F.lit(half), "member"))) for half in range(2))
-    classes = materialize(of_busy.groupBy("set_id").agg(F.concat_ws("-", *halves).alias("class")))
-    class_members = materialize(lookup(of_busy, classes, ["set_id"]).select("class", "member").distinct())
-    return classes, materialize(_class_overlaps(class_members))
+def _classify(of_busy: DataFrame, sizes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``set_id, class, size`` of the sets with busy members, and the ``class, member`` rows of each class."""
+    # A class is its number of members and a 128-bit digest of them, which can be built without listing them.
+    digest = (F.bit_xor(F.xxhash64(F.lit(half), "member")).alias(f"half_{half}") for half in range(2))
+    named = of_busy.groupBy("set_id").agg(F.struct(F.count("*").alias("n_busy"), *digest).alias("class"))
+    classes = materialize(named.join(sizes, "set_id"))
+    return classes, materialize(lookup(of_busy, classes, ["set_id"]).select("class", "member").distinct())
+
 
+def _busy_in_common(class_pairs: DataFrame, class_members: DataFrame) -> DataFrame:
+    """The busy members ``shared`` by each ``class, other_class``, looking those of the smaller up in the larger."""
+    ends = ("class", "other_class")
+    ordered = class_pairs.select(*ends).distinct().withColumns({"fewer": F.least(*ends), "more": F.greatest(*ends)})
+    probes = ordered.join(class_members.toDF("fewer", "member"), "fewer")
+    found = lookup(probes, class_members.toDF("more", "member"), ["more", "member"], "semi")
+    return found.groupBy(*ends).agg(F.count("*").alias("shared"))
 
-def _with_busy_counted(pairs: DataFrame, classes: DataFrame, in_common: DataFrame) -> DataFrame:
+
+def _with_busy_counted(pairs: DataFrame, classes: DataFrame, class_members: DataFrame) -> DataFrame:
     """Add the busy members that each pair shares to its ordinary ones."""
-    classified = lookup(pairs, classes, ["set_id"], "left")
-    classified = lookup(classified, classes.toDF("other_id", "other_class"), ["other_id"], "left")
+    classified = lookup(pairs, classes.drop("size"), ["set_id"], "left")
+    classified = lookup(classified, classes.drop("size").toDF("other_id", "other_class"), ["other_id"], "left")
+    in_common = _busy_in_common(classified.where("class IS NOT NULL AND other_class IS NOT NULL"), class_members)
     counted = lookup(classified, in_common.withColumnRenamed("shared", "busy"), ["class", "other_class"], "left")
     return counted.select("set_id", "other_id", (F.col("shared") + or_zero("busy")).alias("shared"))
 
 
-def _best_through_busy(classes: DataFrame, in_common: DataFrame, sizes: DataFrame, limit: int) -> DataFrame:
-    """For each set, the partners that could be among its best on busy members alone."""
+def _searches(classes: DataFrame, last_places: DataFrame, min_shared: int) -> DataFrame:
+    """The sets whose last place could still be taken, by a partner sharing ``needed`` and at most ``largest``."""
+    # The margin keeps rounding from cutting off a tie.
+    to_beat, n_busy = F.col("jaccard") * (1 - 1e-9), F.col("class.n_busy")
+    needed = F.greatest(F.ceil(to_beat * F.col("size")), F.lit(max(min_shared, 1)))
+    largest = F.coalesce(n_busy / to_beat + n_busy - F.col("size"), F.lit(float("inf")))
+    bounded = classes.join(last_places, "set_id", "left").where(needed <= n_busy)
+    return bounded.select("set_id", "class", needed.alias("needed"), largest.alias("largest"))
+
+
+def _classes_in_reach(searches: DataFrame, classes: DataFrame, class_members: DataFrame) -> DataFrame:
+    """A class that shares ``needed`` members has one of any ``n_busy - needed + 1``, so the rarest will do."""
+    demands = searches.groupBy("class").agg(F.min("needed").alias("needed"), F.max("largest").alias("largest"))
+    searching = lookup(with_group_totals(class_members, ["member"], n_classes=F.count("*")), demands, ["class"])
+    ranked = number_within(searching, ["class"], ["n_classes", "member"], "rank")
+    prefixes = ranked.where("rank <= class.n_busy - needed + 1")
+    smallest = classes.groupBy("class").agg(F.min("size").alias("smallest"))
+    hosts = lookup(class_members, smallest, ["class"]).withColumnRenamed("class", "other_class")
+    met = sharded_join(hosts, prefixes, ["member"], _CLASSES_PER_SHARD)
+    return met.where("smallest <= largest AND other_class.n_busy >= needed")
+
+
+def _best_through_busy(searches: DataFrame, classes: DataFrame, in_common: DataFrame, limit: int) -> DataFrame:
+    """For each searching set, the partners that could be among its best on busy members alone."""
 
     def smallest(sets: DataFrame, *group: str) -> DataFrame:
         # One more than the limit is kept, because a set can be among its own class's best partners.
         return top_per_group(sets, group, ["size", "other_id"], limit + 1).drop("place")
 
-    delegates = smallest(classes.join(sizes, "set_id").toDF("other_id", "other_class", "size"), "other_class")
+    delegates = smallest(classes.toDF("other_id", "other_class", "size"), "other_class")
     offers = materialize(smallest(in_common.join(delegates, "other_class"), "class", "shared"))
-    return classes.join(offers, "class").where("set_id <> other_id").select("set_id", "other_id", "shared")
-
-
-def _class_overlaps(class_members: DataFrame) -> DataFrame:
-    """The busy members that two classes have in common. A member's classes are cut into shards."""
-    shards = class_members.groupBy("member").agg(
-        F.ceil(F.count("*") / _CLASSES_PER_SHARD).alias("shards")
-    )
-    sharded = lookup(class_members, shards, ["member"])
-    one_shard = sharded.select("class", "member", F.pmod(F.xxhash64("class"), "shards").alias("shard"))
-    every_shard = sharded.select(
-        F.col("class").alias("other_class"),
-        "member",
-        F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard"),
-    )
-    return (
-        _spread(every_shard, "member", "shard")
-        .join(_spread(one_shard, "member", "shard"), ["member", "shard"])
-        .groupBy("class", "other_class")
-        .agg(F.count("*").alias("shared"))
-    )
+    return searches.join(offers, "class").where("set_id <> other_id").select("set_id", "other_id", "shared")

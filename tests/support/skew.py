@@ -4,12 +4,15 @@
 
 The jobs run on a skewed copy of the tables with automatic broadcasts off and Spark's size
 thresholds scaled down, so that they are planned as on a cluster. For each job, one line of JSON
-gives the largest share of any sizeable shuffle that a single task read, from Spark's event log.
+gives the largest share that a single task had of the rows which any sizeable stage read from a shuffle
+or joined, from Spark's event log.
 """
 
 import json
+import re
 import sys
 from collections import defaultdict
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
@@ -90,19 +93,33 @@ def write_skewed_copy(source: str, folder: Path, mode: str) -> None:
             pq.write_table(every_nth, folder / f"{table}.parquet" / f"part-{part}.parquet")
 
 
+def _join_output_metrics(plan: dict) -> Iterator[int]:
+    if "Join" in plan["nodeName"]:
+        yield from (metric["accumulatorId"] for metric in plan["metrics"] if metric["name"] == "number of output rows")
+    for child in plan["children"]:
+        yield from _join_output_metrics(child)
+
+
 def busiest_task_shares(event_log: Path) -> dict[str, tuple[float, int, int]]:
-    """Per job: the largest share of a sizeable shuffle read by one task, its rows and its stage."""
-    job_of_stage, rows_read = {}, defaultdict(list)
+    """Per job: one task's largest share of a sizeable shuffle or of the joins on one, those rows and the stage."""
+    job_of_stage, rows_handled, join_outputs = {}, defaultdict(list), set()
     with event_log.open() as lines:
-        events = (json.loads(text) for text in lines if "JobStart" in text[:40] or "TaskEnd" in text[:40])
+        events = (
+            json.loads(text) for text in lines if re.search("JobStart|TaskEnd|Execution(Start|Update)", text[:99])
+        )
         for event in events:
-            if "Stage IDs" in event:
+            if "sparkPlanInfo" in event:
+                join_outputs.update(_join_output_metrics(event["sparkPlanInfo"]))
+            elif "Stage IDs" in event:
                 job_of_stage |= dict.fromkeys(event["Stage IDs"], event["Properties"].get("skew.job"))
             elif "Task Metrics" in event:
                 read = event["Task Metrics"]["Shuffle Read Metrics"]["Total Records Read"]
-                rows_read[event["Stage ID"]].append(read)
+                rows_handled[event["Stage ID"], "read"].append(read)
+                for metric in event["Task Info"]["Accumulables"]:
+                    if read and metric["ID"] in join_outputs:
+                        rows_handled[event["Stage ID"], metric["ID"]].append(int(metric["Update"]))
     worst = dict.fromkeys(job_of_stage.values(), (0.0, 0, 0))
-    for stage, per_task in rows_read.items():
+    for (stage, _), per_task in rows_handled.items():
         if sum(per_task) >= SIZEABLE_SHUFFLE_ROWS:
             job = job_of_stage[stage]
             worst[job] = max(worst[job], (round(max(per_task) / sum(per_task), 3), sum(per_task), stage))
