@@ -67,8 +67,14 @@ def stream_one_feedback(
         .select(*PAIR, "first.line_id", "first.rating", "attempts")
     )
     ratings = UpsertTable(job.files("ratings"), firsts.schema, PAIR)
-    rated_before = distinct_keys(job.staged["feedback"], *PAIR)
-    job.run(firsts, lambda changed, _: ratings.upsert(lookup(changed, rated_before, PAIR, "anti")))
+
+    def store(batch: DataFrame, _: int) -> None:
+        # Narrowing the table to the batch's pairs first means that a small batch does not shuffle it.
+        with temporary_copy(batch, reader=spark) as changed:
+            rated_before = lookup(job.staged["feedback"], changed.select(*PAIR), PAIR, "semi")
+            ratings.upsert(lookup(changed, distinct_keys(rated_before, *PAIR), PAIR, "anti"))
+
+    job.run(firsts, store)
     return ratings.read()
 
 

@@ -72,21 +72,21 @@ def stream_ticket_feedback(
     """Pair each ticket line with the feedback lines for it that are submitted within 30 days.
 
     Either line may arrive first; the pair is appended by the micro-batch that brings the second.
-    Earlier lines wait in a table rather than in join state, so only those near the batch in time
-    are read again, and Spark can split the join if one student and event dominate it.
+    Earlier lines wait in a table rather than in join state, so only the 30-day periods next to a
+    new line are read again, and Spark can split the join if one student and event dominate it.
     """
     job = StreamJob(spark, source, target, "ticket_feedback", pace)
     lines = without_copies(
         not_null(job.read("intake_line"), *PAIR, "submitted_at")
         .where(F.col("target_table").isin(REGISTRATION.name, FEEDBACK.name))
         .select("line_id", "target_table", *PAIR, "submitted_at")
-        .withColumn("minute", epoch_minute("submitted_at"))
+        .withColumn("period", F.floor(epoch_minute("submitted_at") / _FEEDBACK_WITHIN_MINUTES))
     )
 
     def stamped(batch: DataFrame, batch_id: int) -> DataFrame:
         return batch.withColumn("arrival", F.lit(batch_id).cast("bigint"))
 
-    seen = AppendOnceTable(job.files("lines"), stamped(lines, 0).schema)
+    seen = AppendOnceTable(job.files("lines"), stamped(lines, 0).schema, ["period"])
     pairs = AppendOnceTable(job.files("pairs"), _follow_ups(lines, lines).schema)
 
     def store(batch: DataFrame, batch_id: int) -> None:
@@ -99,19 +99,18 @@ def stream_ticket_feedback(
 
 
 def _completed_pairs(new: DataFrame, earlier: DataFrame) -> DataFrame:
-    """The pairs of which at least one line is new."""
-    reach = _FEEDBACK_WITHIN_MINUTES
-    first, last = new.agg(F.min("minute") - reach, F.max("minute") + reach).first()
-    near = earlier.where(F.col("minute").between(F.lit(first), F.lit(last)))
+    """The pairs of which at least one line is new. The batch's periods, a dozen a year, are all that is collected."""
+    periods = {period + shift for (period,) in new.select("period").distinct().collect() for shift in (-1, 0, 1)}
+    near = earlier.where(F.col("period").isin(sorted(periods)))
     return _follow_ups(new, near.unionByName(new)).unionByName(_follow_ups(near, new))
 
 
 def _follow_ups(ticket_side: DataFrame, feedback_side: DataFrame) -> DataFrame:
     """Match on 30-day periods as well, so that lines far apart in time are never compared."""
-    period = F.floor(F.col("minute") / _FEEDBACK_WITHIN_MINUTES)
+    period = F.col("period")
     tickets = lines_for(ticket_side, REGISTRATION).select(
         *PAIR,
-        period.alias("period"),
+        period,
         F.col("line_id").alias("ticket_line_id"),
         F.col("submitted_at").alias("booked_at"),
     )

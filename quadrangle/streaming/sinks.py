@@ -1,4 +1,8 @@
-"""Tables that micro-batches are written to. Writing the same batch again changes nothing."""
+"""Tables that micro-batches are written to. Writing the same batch again changes nothing.
+
+Both kinds keep a bounded number of live folders. Superseded ones that the running stream wrote are removed
+one compaction later, which gives readers time to finish.
+"""
 
 from collections.abc import Sequence
 
@@ -6,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quadrangle.sources.versioned import WRITE_ID, VersionedTable
+from quadrangle.sources.versioned import WRITE_ID, VersionedTable, numbers_of
 
 
 class UpsertTable:
@@ -26,6 +30,7 @@ class UpsertTable:
         """Store the new values of some keys, and return them as written."""
         written = self.files.append(changes)
         if len(self.files.current_writes()) > self.compact_after:
+            self.files.expire()
             self.files.replace(self.read())
         return written
 
@@ -39,18 +44,38 @@ class UpsertTable:
 
 
 class AppendOnceTable:
-    """A table to which each micro-batch adds its rows once."""
+    """A table to which each micro-batch adds its rows once.
+
+    At ``compact_after`` folders the newer half are merged, together with any older ones that stand for no
+    more batches than they do. Old, large folders are thus rewritten ever more rarely.
+    """
 
-    def __init__(self, files: VersionedTable, schema: StructType, partition_by: Sequence[str] = ()):
+    def __init__(
+        self, files: VersionedTable, schema: StructType, partition_by: Sequence[str] = (), compact_after: int = 16
+    ):
         self.files = files
         self.schema = schema
         self.partition_by = partition_by
+        self.compact_after = compact_after
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
+        # Merging comes first, so the only batch that can be handed over again still has its own folder.
         label = f"batch-{batch_id}"
         if not self.files.appends(label):
+            self._compact()
             self.files.append(rows, label, self.partition_by)
 
+    def _compact(self) -> None:
+        writes = self.files.current_writes()
+        if len(writes) < self.compact_after:
+            return
+        spans, first = [len(numbers_of(write_id)) for write_id in writes], len(writes) // 2
+        while first and spans[first - 1] <= sum(spans[first:]):
+            first -= 1
+        self.files.expire()
+        rows = self.files.read(self.schema, writes[first:]).select(self.schema.names)
+        self.files.merge(rows, writes[first], self.partition_by)
+
     def read(self) -> DataFrame:
         return _read(self.files, self.schema, self.files.current_writes()).select(self.schema.names)
 

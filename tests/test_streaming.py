@@ -12,7 +12,7 @@ from pyspark.errors import StreamingQueryException
 from quadrangle import streaming
 from quadrangle.sources.versioned import VersionedTable
 from quadrangle.streaming.runner import Pace
-from quadrangle.streaming.sinks import UpsertTable
+from quadrangle.streaming.sinks import AppendOnceTable, UpsertTable
 from tests.support.compare import assert_matches_statement, assert_rows
 from tests.support.faults import stopping_at
 from tests.support.messy import messy_tables
@@ -96,3 +96,15 @@ def test_upserts_keep_the_latest_value_through_compaction(spark, target):
         table.upsert(batch(number))
     assert len(table.files.current_writes()) == 2
     assert_rows(table.read(), [(0, 0), (1, 1), (2, 2), (3, 3), (4, 3)])
+
+
+def test_fifty_micro_batches_leave_a_bounded_number_of_folders(spark, target):
+    def batch(number: int):
+        return spark.range(number, number + 1, numPartitions=1).selectExpr("id", "id % 2 AS side")
+
+    table = AppendOnceTable(VersionedTable(spark, target), batch(0).schema, ["side"], compact_after=8)
+    for number in range(50):
+        table.append(batch(number), number)
+        table.append(batch(number), number)
+        assert len(table.files.current_writes()) <= 8 and len(os.listdir(target)) <= 16
+    assert_rows(table.read(), [(number, number % 2) for number in range(50)])
