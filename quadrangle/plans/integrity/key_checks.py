@@ -1,6 +1,8 @@
 """Reports of repeated keys and missing parents."""
 
 from collections.abc import Sequence
+from itertools import groupby
+from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -107,15 +109,14 @@ def check_optional_foreign_key(spark: SparkSession, source: Source) -> DataFrame
 
 
 def _missing_ids(tables: Tables, keys: list[tuple[TableSpec, Field]]) -> DataFrame:
-    """Check any number of foreign keys with one join, after reducing children to a row per id."""
+    """Check any number of foreign keys with one scan of each child and one join, on a row per id."""
 
-    def ids(table: str, column: str) -> DataFrame:
-        return not_null(tables[table], column).selectExpr(
-            f"'{table}' AS table_name", f"'{column}' AS column_name", f"{column} AS missing_id"
-        )
+    def ids(table: str, columns: list[str]) -> DataFrame:
+        unpivoted = tables[table].unpivot([], columns, "column_name", "missing_id")
+        return not_null(unpivoted, "missing_id").selectExpr(f"'{table}' AS table_name", "*")
 
-    named = union_all(ids(spec.name, field.name) for spec, field in keys)
-    parents = {field.parent: field.name for _, field in keys}
+    named = union_all(ids(spec.name, [field.name for _, field in own]) for spec, own in groupby(keys, itemgetter(0)))
+    parents = {field.parent: [field.name] for _, field in keys}
     present = union_all(ids(*parent) for parent in parents.items()).drop("table_name").distinct()
     counted = named.groupBy(named.columns).agg(F.count("*").alias("n_rows"))
     matched = counted.join(present.withColumn("present", F.lit(True)), present.columns, "left")

@@ -5,6 +5,7 @@ These are SQL text because a catalog view must be. The same text serves DataFram
 """
 
 from quadrangle.functions.times import minutes_between_sql
+from quadrangle.model.tables import HIGHEST_RATING, LOWEST_RATING
 
 DURATION_MINUTES = minutes_between_sql("scheduled_start", "scheduled_end")
 
@@ -18,22 +19,28 @@ FEEDBACK_TALLIES = """
     GROUP BY event_id
 """
 
-RATED_EVENTS = """
-    SELECT e.event_id AS Event_id,
-           e.title AS EventName,
-           o.organizer_id,
-           o.name AS OrganizerName,
-           t.average_rating AS AverageRating,
-           CAST(t.feedbacks AS INT) AS TotalFeedbacks
-    FROM {tallies} t
+_RATED_COLUMNS = """
+    e.event_id AS Event_id,
+    e.title AS EventName,
+    o.organizer_id,
+    o.name AS OrganizerName,
+    t.average_rating AS AverageRating,
+    CAST(t.feedbacks AS INT) AS TotalFeedbacks
+"""
+_WITH_HOSTS = """
     JOIN {campus_event} e ON e.event_id = t.event_id
     JOIN {organizer} o ON o.organizer_id = e.organizer_id
 """
+RATED_EVENTS = f"SELECT {_RATED_COLUMNS} FROM {{tallies}} t {_WITH_HOSTS}"
+
+_ON_SCALE = f"BETWEEN {LOWEST_RATING} AND {HIGHEST_RATING}"
 
 # A RANK() over all events would sort them in one task. Ranks come instead from the number of
 # events per average. Unvalidated averages can be any int, so these are split into at most 65,537
-# bands of at most 65,536 values, which bounds both windows. Counting TotalFeedbacks rather than *
-# makes all readers of `rated` need the same aggregates, so that feedback is scanned once.
+# bands of at most 65,536 values, which bounds both windows. The six ranks of null and of the scale's
+# own values are broadcast, so only events with an average off the scale are shuffled by it.
+# Counting TotalFeedbacks rather than * makes all readers of the tallies need the same aggregates,
+# so that feedback is scanned once.
 EVENT_RANKING = f"""
     WITH rated AS ({RATED_EVENTS}),
     ties AS (
@@ -53,10 +60,19 @@ EVENT_RANKING = f"""
                  + sum(t.events) OVER (PARTITION BY t.band ORDER BY t.AverageRating DESC) AS RateRank
         FROM ties t
         JOIN bands b ON b.band <=> t.band
+    ),
+    ranked AS (
+        SELECT /*+ BROADCAST(r) */ t.*, r.RateRank
+        FROM {{tallies}} t
+        JOIN (SELECT * FROM ranks WHERE AverageRating IS NULL OR AverageRating {_ON_SCALE}) r
+            ON r.AverageRating <=> t.average_rating
+        UNION ALL
+        SELECT t.*, r.RateRank
+        FROM {{tallies}} t
+        JOIN ranks r ON r.AverageRating <=> t.average_rating
+        WHERE t.average_rating NOT {_ON_SCALE}
     )
-    SELECT rated.*, ranks.RateRank
-    FROM rated
-    JOIN ranks ON ranks.AverageRating <=> rated.AverageRating
+    SELECT {_RATED_COLUMNS}, t.RateRank FROM ranked t {_WITH_HOSTS}
 """
 
 # In effect students are left-joined to tickets, events and feedback. Spark cannot split a hot

@@ -1,5 +1,7 @@
 """Lists of individual tickets that need attention."""
 
+from enum import Enum
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,15 +13,21 @@ from quadrangle.plans.facts import count_tickets, event_capacities
 from quadrangle.sources.staged import Source, open_tables
 
 
+class Pick(Enum):
+    """An event that is chosen by the data rather than by its id."""
+
+    BUSIEST = "busiest"
+
+
 def tickets_of_event(registration: DataFrame, event_id: int | None) -> DataFrame:
     """All tickets of one event. A null id matches nothing, not even tickets without an event."""
     return registration.where(F.col("event_id") == F.lit(event_id))
 
 
-def filter_by_event(spark: SparkSession, source: Source, *, event_id: int | None = None) -> DataFrame:
-    """List all tickets of one event, by default the one that has the most."""
+def filter_by_event(spark: SparkSession, source: Source, *, event_id: int | Pick | None = Pick.BUSIEST) -> DataFrame:
+    """List all tickets of one event, by default the one that has the most. A null id gives no rows."""
     registration = open_tables(spark, source)["registration"]
-    if event_id is None:
+    if event_id is Pick.BUSIEST:
         busiest = count_tickets(registration).orderBy(F.desc("tickets"), "event_id").first()
         event_id = busiest["event_id"] if busiest else None
     return tickets_of_event(registration, event_id)

@@ -6,7 +6,10 @@ import pytest
 
 from quadrangle import StagedTables
 from quadrangle.jobs import JOBS
-from quadrangle.plans import integrity, reports, tickets
+from quadrangle.model.tables import FEEDBACK
+from quadrangle.plans import intake, integrity, reports, tickets
+from quadrangle.plans.loading import judging
+from tests.support.rows import feedback, parents
 
 
 @pytest.fixture
@@ -33,6 +36,33 @@ def test_the_ranking_reads_two_columns_of_feedback_once(spark, messy, plan_of, a
     assert scans(plan_of(reports.event_ranking(spark, messy)), "feedback") == ["event_id:bigint,rating:int"]
 
 
+def test_only_averages_off_the_scale_are_shuffled_for_their_rank(spark, messy, capsys, as_on_a_cluster):
+    reports.event_ranking(spark, messy).explain()
+    on_scale, off_scale = re.split(r"SortMergeJoin \[coalesce\(average_rating", capsys.readouterr().out)
+    assert "BroadcastHashJoin [coalesce(average_rating" in on_scale
+    assert "hashpartitioning(coalesce(average_rating" not in on_scale
+    assert re.search(r"Filter .* < 1\) OR .* > 5\)", off_scale.split("HashAggregate")[0])
+
+
+def test_a_load_sorts_only_the_rows_of_repeated_keys(spark, stage, monkeypatch):
+    flag_repeats, n_sorted = judging.flag_repeats, []
+
+    def counting(rows, *args, **options):
+        n_sorted.append(rows.count())
+        return flag_repeats(rows, *args, **options)
+
+    monkeypatch.setattr(judging, "flag_repeats", counting)
+    staged = StagedTables(spark, stage(**parents(1, 50), feedback=[feedback(n, 1, max(n, 1), 5) for n in range(50)]))
+    assert judging.judge_rows(staged["feedback"], FEEDBACK, staged).where("rejection IS NULL").count() == 49
+    assert n_sorted == [2]
+
+
+def test_foreign_keys_are_read_in_one_scan_of_each_child(spark, messy, plan_of, as_on_a_cluster):
+    assert scans(
+        plan_of(integrity.check_foreign_key(spark, messy)), "registration"
+    ) == ["event_id:bigint,student_id:bigint"]
+
+
 def test_the_profile_joins_tickets_to_events_once(spark, messy, plan_of, as_on_a_cluster):
     plan = plan_of(reports.student_profile(spark, messy))
     assert plan.count("SortMergeJoin LeftOuter") == 1
@@ -47,6 +77,7 @@ def test_an_unread_total_costs_no_scan_of_the_tickets(spark, messy, plan_of):
 def test_filters_reach_the_files(spark, messy, plan_of):
     assert "EqualTo(event_id,7)" in plan_of(tickets.filter_by_event(spark, messy, event_id=7))
     assert "LessThan(price,0.00)" in plan_of(integrity.check_value_ranges(spark, messy))
+    assert "In(target_table" in plan_of(intake.coerce_types(spark, messy))
     assert "EqualTo(kind,volunteer)" in plan_of(StagedTables(spark, messy)["event_volunteer"])
 
 

@@ -93,6 +93,7 @@ def test_one_events_tickets(spark, stage):
     assert_rows(filter_by_event(spark, folder, event_id=6).select("registration_id"), [(3,)])
     assert_rows(filter_by_event(spark, folder).select("registration_id"), [(1,), (2,)])
     assert tickets_of_event(StagedTables(spark, folder)["registration"], None).isEmpty()
+    assert filter_by_event(spark, folder, event_id=None).isEmpty()
 
 
 def test_a_job_accepts_plain_dataframes(spark):
