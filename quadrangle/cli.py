@@ -9,7 +9,7 @@ import dataclasses
 import inspect
 import logging
 import typing
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
 from quadrangle.jobs import JOBS
@@ -18,10 +18,10 @@ from quadrangle.sources.warehouse import Warehouse
 from quadrangle.streaming.runner import Pace
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="quadrangle", description="Campus event data jobs on Spark.")
+def build_parser(jobs: Mapping[str, Callable] = JOBS) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="quadrangle", description="Data jobs on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(
             name,
@@ -33,7 +33,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--output", help="new folder to write the result to as Parquet")
         command.add_argument("--master", help="Spark master, unless spark-submit supplies it")
         parameters = inspect.signature(job).parameters
-        if "pace" not in parameters:
+        if "source" in parameters and "pace" not in parameters:
             command.add_argument("--stored", action="store_true", help="source is the target of a load")
         for parameter in list(parameters.values())[2:]:
             _add_option(command, parameter)
@@ -56,8 +56,8 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     )
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(argv))
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> None:
+    options = vars(build_parser(jobs).parse_args(argv))
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("quadrangle").setLevel(logging.INFO)
 
@@ -68,7 +68,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     if "every" in options:
         options["pace"] = Pace(*(options.pop(field.name) for field in dataclasses.fields(Pace)))
 
-    result = JOBS[name](spark, source, **options)
+    result = jobs[name](spark, source, **options)
     if output:
         result.write.parquet(output)
     else:
