@@ -22,7 +22,7 @@ from quadrangle.operators.joins import not_null, union_all
 from quadrangle.sources.scratch import materialize
 
 MAX_GRADES = 16
-STEM_CHARS = 5
+STEM_CHARS = (3, 5, 7)
 
 _FEATURE_BITS = 40
 # Each feature is taken to have occurred in this many more texts of average grade.
@@ -45,7 +45,7 @@ def fit_severity(
     *,
     examples_per_grade: int = 8_000,
     max_features: int = 2_048,
-    penalty: float = 0.01,
+    penalty: float = 0.3,
 ) -> SeverityModel:
     """Learn from the ``doc_id, text`` rows that ``grades`` gives a whole-number ``grade``, 0 being harmless.
 
@@ -140,9 +140,8 @@ def _select_features(sample: DataFrame, n_sampled: dict[int, int], limit: int) -
 def _sparse_features(texts: pa.Array, wanted: np.ndarray | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """``rows, features, values`` in order of row, for the ``wanted`` features or else for all."""
     words = split_words(pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\pL\pM\pN \n]+", " "))
-    stems = pc.utf8_slice_codeunits(words.vocabulary, 0, STEM_CHARS)
     cells = []
-    for hashes in (hash_strings(words.vocabulary), ~hash_strings(stems)):
+    for hashes in (hash_strings(words.vocabulary), *(_stem_hashes(words.vocabulary, n) for n in STEM_CHARS)):
         features = (hashes >> np.uint64(64 - _FEATURE_BITS)).astype(np.int64)
         used = slice(None) if wanted is None else np.isin(features, wanted)[words.codes]
         cells.append(words.rows[used] << _FEATURE_BITS | features[words.codes[used]])
@@ -151,6 +150,12 @@ def _sparse_features(texts: pa.Array, wanted: np.ndarray | None) -> tuple[np.nda
     return rows, features, np.cbrt(counts / words.per_text[rows])
 
 
+def _stem_hashes(vocabulary: pa.Array, n_chars: int) -> np.ndarray:
+    """The factor tells a stem from a word, or a stem of another length, that is spelt the same."""
+    stems = pc.utf8_slice_codeunits(vocabulary, 0, n_chars).dictionary_encode()
+    return (hash_strings(stems.dictionary) * np.uint64(2 * n_chars + 1))[stems.indices.to_numpy()]
+
+
 def _feature_lists(wanted: np.ndarray | None = None) -> Column:
     @F.arrow_udf("struct<features: array<bigint>, values: array<float>>")
     def feature_lists(texts: pa.Array) -> pa.Array:

@@ -10,6 +10,8 @@ from quadrangle.llm import queries
 from quadrangle.llm.corpus import read_table
 from quadrangle.llm.ordinal import Examples, fit_cumulative_link
 from quadrangle.llm.toxicity import SeverityModel, fit_severity, score_severity
+from quadrangle.operators.joins import union_all
+from quadrangle.operators.parallel import map_concurrently
 from tests.llm.support import documents, prose, read_rows, table
 from tests.support.compare import assert_rows
 
@@ -69,10 +71,13 @@ def test_held_out_labels_are_predicted(spark, data_root):
     docs, labels = (read_table(spark, data_root / "sf0.1", name) for name in ("documents", "labels"))
     # Splitting by the start of the text keeps copies on one side.
     labelled = docs.join(labels.selectExpr("doc_id", "toxic AS grade", "quality"), "doc_id")
-    held_out = F.xxhash64(F.left("text", F.lit(20))) % 4 == 0
-    scored = score_severity(labelled.where(held_out), fit_severity(docs, labelled.where(~held_out)))
+    fold = F.pmod(F.xxhash64(F.left("text", F.lit(20))), F.lit(4))
+
+    def held_out(number: int):
+        return score_severity(labelled.where(fold == number), fit_severity(docs, labelled.where(fold != number)))
+
     # A third of the junk texts that are labelled toxic hold no toxic word any more, so recall leaves junk out.
-    scored = scored.where("quality = 1 OR grade = 0")
+    scored = union_all(map_concurrently(spark, held_out, range(4))).where("quality = 1 OR grade = 0")
     flagged = dict(scored.groupBy("grade").agg(F.avg(F.col("toxic").cast("int"))).collect())
     assert flagged[1] >= 0.97 and flagged[0] <= 0.005
 
