@@ -122,14 +122,17 @@ def _sketches(item_shingles: DataFrame, width: int, share: Fraction) -> DataFram
 
 
 def _candidates(texts: DataFrame, sketches: DataFrame, width: int) -> DataFrame:
-    """``doc_id, fingerprint, item``. With sketches small enough to broadcast, only the hits are shuffled."""
+    """``doc_id, fingerprint, item``. While the bare MinHash values fit a broadcast, only hits are shuffled."""
+    sketches = materialize(sketches)
+    sketched = sized_for_join(sketches.select("hash").distinct(), 8)
     hashed = texts.select(*DOCUMENT_KEY, _shingles(width, F.xxhash64).alias("hashes"))
     # The outer form keeps Spark from hashing every text again in a filter for empty lists.
     probes = hashed.withColumn("document_size", F.size("hashes")).select(
         *DOCUMENT_KEY, "document_size", F.explode_outer("hashes").alias("hash")
     )
     return (
-        probes.join(sized_for_join(sketches, 96), "hash")
+        probes.join(sketched, "hash", "left_semi")
+        .join(sketches, "hash")
         .where(F.col("document_size") >= F.col("least_document_size"))
         .groupBy(*DOCUMENT_KEY, "item", "least_hits")
         .agg(F.count_distinct("hash").alias("hits"))
