@@ -107,3 +107,19 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def jaccard_join(spark: SparkSession, folder: str) -> DataFrame:
     """Group the documents that are linked by a Jaccard similarity of 0.85 or more over 4-word shingles."""
     return jaccard_groups(read_table(spark, folder, "documents"), width=4, threshold=0.85).drop("fingerprint")
+
+
+JOBS = {
+    job.__name__: job
+    for job in (
+        token_counts,
+        secret_scan,
+        url_verdicts,
+        warc_round_trip,
+        toxicity_grades,
+        benchmark_leaks,
+        embedding_duplicates,
+        source_mix,
+        jaccard_join,
+    )
+}

@@ -5,9 +5,10 @@ frequency, which keeps boilerplate out of prefixes, and the others by unrelated
 one text can be in no intersection, so only its number is kept, and a text whose prefixes hold
 nothing else needs no further thought. That is most of a corpus.
 
-Frequencies are counted over all distinct texts, at four bytes a shingle: each chunk of texts sends
-its own counts in packed lists to buckets, and each bucket answers with the totals above one. Chunks
-and buckets have a fixed size, and a shingle costs one entry per chunk however common it is.
+Frequencies are counted over all distinct texts: each chunk of texts sends its own counts in packed
+lists to buckets, and each bucket answers with the totals above one. Chunks and buckets have a fixed
+size, and a shingle costs one entry per chunk however common it is. An entry takes about four bytes.
+From a terabyte or so the lists become short, and at worst it takes a row.
 """
 
 import hashlib

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.readwriter import DataFrameWriter
 
+from quadrangle.cli import main
 from quadrangle.llm import queries
 from quadrangle.statements import statement
 from tests.support.compare import assert_rows
@@ -35,3 +36,8 @@ def test_every_step_stays_in_the_jvm_and_joins_on_keys(spark, corpus, monkeypatc
     getattr(queries, name)(spark, corpus).explain()
     plans = capsys.readouterr().out
     assert plans.count("Physical Plan") > 1 and not re.search("Python|Arrow|CartesianProduct|NestedLoop", plans)
+
+
+def test_a_job_runs_from_the_command_line(spark, corpus, tmp_path, capsys):
+    main(["warc_round_trip", corpus, "--target", str(tmp_path)], queries.JOBS)
+    assert "response" in capsys.readouterr().out and list(tmp_path.glob("*.warc.gz"))
