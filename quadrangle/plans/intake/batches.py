@@ -40,7 +40,11 @@ def known_parents(warehouse: Warehouse, staged: Tables, spec: TableSpec) -> Tabl
 
 
 def apply_batches(
-    warehouse: Warehouse, staged: Tables, spec: TableSpec, through_batch: int | None = None, stored_parents: bool = False
+    warehouse: Warehouse,
+    staged: Tables,
+    spec: TableSpec,
+    through_batch: int | None = None,
+    stored_parents: bool = False,
 ) -> DataFrame:
     """Apply the batches for one table that its ledger does not list yet; returns all batch outcomes.
 
@@ -61,9 +65,7 @@ def apply_batches(
             return _batch_outcomes(ledger, spec)
         late, lines = [lines.where("rejection IS NOT NULL")], lines.where("rejection IS NULL")
 
-    ensure_stored(warehouse, staged, spec.name)
-    parents = warehouse if stored_parents else known_parents(warehouse, staged, spec)
-    decided = decide_batches(warehouse, lines, spec, parents, "orphaned" if stored_parents else "faulty")
+    decided = decide_batches(warehouse, staged, spec, lines, stored_parents)
     warehouse.append(spec.name, union_all([decided, *late]), INTAKE)
     return _batch_outcomes(warehouse.ledger(spec.name), spec)
 
@@ -83,14 +85,18 @@ def unseen_lines(lines: DataFrame, ledger: DataFrame | None) -> DataFrame:
 
 
 def decide_batches(
-    warehouse: Warehouse, lines: DataFrame, spec: TableSpec, parents: Tables, without_parent: str = "faulty"
+    warehouse: Warehouse, staged: Tables, spec: TableSpec, lines: DataFrame, stored_parents: bool = False
 ) -> DataFrame:
     """Accepted lines as keyed rows, and the others with their cells and their batch's ``rejection``."""
-    lines, last_id = run_concurrently(
-        warehouse.spark,
-        lambda: materialize(judge_lines(lines, spec, parents)),
-        lambda: spec.identity and warehouse.highest_id(spec.name),
-    )
+
+    def prepare_table() -> int | None:
+        ensure_stored(warehouse, staged, spec.name)
+        return warehouse.highest_id(spec.name) if spec.identity else None
+
+    parents = warehouse if stored_parents else known_parents(warehouse, staged, spec)
+    without_parent = "orphaned" if stored_parents else "faulty"
+    judged = judge_lines(lines, spec, parents)
+    last_id, lines = run_concurrently(warehouse.spark, prepare_table, lambda: materialize(judged))
     objection = F.when(F.col("fault") == "bad_reference", without_parent).when(F.isnotnull("fault"), "faulty")
     rejections = _rejected_batches(lines.withColumn("objection", objection), spec, warehouse[spec.name])
     accepted = lookup(lines.drop("cells", "fault", "reason"), rejections, ["batch_id"], "anti")

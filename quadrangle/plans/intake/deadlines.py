@@ -10,7 +10,7 @@ from quadrangle.model.spec import TableSpec
 from quadrangle.operators.joins import lookup, union_all
 from quadrangle.operators.ordering import number_rows
 from quadrangle.operators.parallel import map_concurrently
-from quadrangle.plans.intake.batches import LATE, decide_batches, ensure_stored, known_parents, unseen_lines
+from quadrangle.plans.intake.batches import LATE, decide_batches, unseen_lines
 from quadrangle.sources.feed import FEED_TARGETS, distinct_lines
 from quadrangle.sources.scratch import materialize
 from quadrangle.sources.staged import Source, Tables, open_tables
@@ -30,7 +30,6 @@ def intake_late_lines(
     now = None if final else staged["intake_line"].agg(F.max(epoch_micros("received_at"))).first()[0]
 
     def apply(spec: TableSpec) -> DataFrame:
-        ensure_stored(warehouse, staged, spec.name)
         lines = _open_lines(warehouse, staged, spec)
         deadline = F.min("received_at") + timedelta(hours=wait_hours)
         batches = lines.where("rejection IS NULL").groupBy("batch_id").agg(deadline.alias("decided_at"))
@@ -57,8 +56,7 @@ def _settle(warehouse: Warehouse, staged: Tables, spec: TableSpec, lines: DataFr
 
     # Batches are decided in order of their ids, so for that step each goes by the number of its turn.
     in_turn = timely.where("turn IS NOT NULL").withColumn("batch_id", F.col("turn"))
-    parents = known_parents(warehouse, staged, spec)
-    decided = decide_batches(warehouse, in_turn, spec, parents).withColumnRenamed("batch_id", "turn")
+    decided = decide_batches(warehouse, staged, spec, in_turn).withColumnRenamed("batch_id", "turn")
     outcomes = union_all([lookup(decided, due, ["turn"]), dated.where("rejection IS NOT NULL")])
 
     change = Change(warehouse)

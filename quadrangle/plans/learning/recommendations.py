@@ -82,6 +82,11 @@ def _stock_shelves(shelved: DataFrame, training: DataFrame, n_training: int, dep
 
 
 def _best_unbooked(followed: DataFrame, stock: DataFrame, training: DataFrame, places: int) -> DataFrame:
+    # Every student visits the general shelf, so it has a copy for each task, and they pick one by their id.
+    n_tasks = int(stock.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    copies = F.when(F.col("shelf") == _GENERAL_SHELF, n_tasks).otherwise(1)
+    followed = followed.withColumn("copy", F.pmod(F.hash("student_id"), copies))
+    stock = stock.withColumn("copy", F.explode(F.sequence(F.lit(0), copies - 1)))
     # Looking one event deeper for each that is booked already leaves enough to fill every place.
     reach = F.col("booked") + places
     score = F.col("booked") * F.col("organizer_share") + _PRIOR_INTERESTS * F.col("general_share")
@@ -89,14 +94,14 @@ def _best_unbooked(followed: DataFrame, stock: DataFrame, training: DataFrame, p
     # Any one shelf can fill the list by itself, so no event below the end of its reach is needed.
     cutoffs = (
         followed.withColumn("depth", reach)
-        .join(stock, ["shelf", "depth"], "left")
+        .join(stock, ["shelf", "copy", "depth"], "left")
         .groupBy("student_id")
         .agg(F.coalesce(F.max(score), F.lit(0.0)).alias("cutoff"))
     )
     offers = (
         lookup(followed, cutoffs, ["student_id"])
         .withColumn("page", F.explode(F.sequence(F.lit(0), last_page)))
-        .join(stock, ["shelf", "page"])
+        .join(stock, ["shelf", "copy", "page"])
         .where((F.col("depth") <= reach) & (score >= F.col("cutoff")))
         .select(*PAIR, score.alias("score"))
     )
