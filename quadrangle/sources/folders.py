@@ -128,10 +128,9 @@ def temporary_folder(spark: SparkSession) -> Iterator[str]:
 
 
 def output_folder(spark: SparkSession, target: str | None) -> str:
-    """Where a job writes: ``target`` as an absolute path, or else a new folder in the shared one."""
-    if target is not None:
-        file_system, location = _resolve(spark, str(target))
-        return file_system.makeQualified(location).toString()
-    folder = _unused_path(spark, "output")
-    log.info("no target given, writing to %s", folder)
-    return folder
+    """Where a job writes, always spelt in full: ``target``, or else a new folder in the shared one."""
+    if target is None:
+        target = _unused_path(spark, "output")
+        log.info("no target given, writing to %s", target)
+    file_system, location = _resolve(spark, str(target))
+    return file_system.makeQualified(location).toString()

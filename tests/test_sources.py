@@ -111,6 +111,12 @@ def test_scratch_tables_go_to_the_shared_folder(spark):
     assert all(shared_folder(spark).removeprefix("file:") in file for file in written.inputFiles())
 
 
+def test_a_default_target_is_spelt_like_the_same_folder_given_by_name(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("quadrangle.sources.folders.shared_folder", lambda _: str(tmp_path))
+    root = Warehouse(spark).root
+    assert Warehouse(spark, root).root == root
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
