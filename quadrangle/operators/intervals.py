@@ -5,7 +5,10 @@ from pyspark.sql import functions as F
 
 from quadrangle.functions.times import epoch_micros
 from quadrangle.operators.joins import sharded_join
-from quadrangle.sources.scratch import materialize_measured
+from quadrangle.sources.scratch import materialize
+
+CROWDED_ABOVE = 256
+"""Cells are sharded once more intervals than this live in one. It affects only the plan."""
 
 # Each grid's cells are 2^4 times as wide as those of the one before.
 _BITS_PER_GRID = 4
@@ -26,30 +29,28 @@ def overlapping_pairs(rows: DataFrame, group: str, key: str, start: str, end: st
     """
     first, last = epoch_micros(start), epoch_micros(end) - 1
     home_grid = F.ceil(F.log2(last - first + 1) / _BITS_PER_GRID).cast("int")
-    intervals, measured = materialize_measured(
-        rows.select(
-            group, key, start, end, first.alias("first"), last.alias("last"), home_grid.alias("home")
-        ),
-        coarsest=F.max("home"),
+    intervals = materialize(
+        rows.select(group, key, start, end, first.alias("first"), last.alias("last"), home_grid.alias("home"))
     )
-    grids_to_search = F.sequence("home", F.lit(measured["coarsest"] or 0))
+    place = [group, "grid", "cell"]
     residents = _in_cells(intervals.withColumn("grid", F.col("home")))
-    visitors = _in_cells(intervals.withColumn("grid", F.explode(grids_to_search)))
+    coarsest, most_residents = residents.groupBy(place).count().agg(F.max("grid"), F.max("count")).first()
+    visitors = _in_cells(intervals.withColumn("grid", F.explode(F.sequence("home", F.lit(coarsest or 0)))))
+    if (most_residents or 0) > CROWDED_ABOVE:
+        met = sharded_join(residents, visitors, place, _RESIDENTS_PER_SHARD)
+    else:
+        met = residents.alias("a").join(visitors.alias("b"), place)
 
     shared_from = F.greatest("a.first", "b.first")
     overlap = shared_from <= F.least("a.last", "b.last")
     in_first_shared_cell = _cell(shared_from) == F.col("cell")
     one_way_only = (F.col("b.home") < F.col("a.home")) | (F.col(f"b.{key}") < F.col(f"a.{key}"))
-    return (
-        sharded_join(residents, visitors, [group, "grid", "cell"], _RESIDENTS_PER_SHARD)
-        .where(overlap & in_first_shared_cell & one_way_only)
-        .select(
-            group,
-            F.least(f"a.{key}", f"b.{key}").alias(key),
-            F.greatest(f"a.{key}", f"b.{key}").alias(f"other_{key}"),
-            F.greatest(f"a.{start}", f"b.{start}").alias("overlap_start"),
-            F.least(f"a.{end}", f"b.{end}").alias("overlap_end"),
-        )
+    return met.where(overlap & in_first_shared_cell & one_way_only).select(
+        group,
+        F.least(f"a.{key}", f"b.{key}").alias(key),
+        F.greatest(f"a.{key}", f"b.{key}").alias(f"other_{key}"),
+        F.greatest(f"a.{start}", f"b.{start}").alias("overlap_start"),
+        F.least(f"a.{end}", f"b.{end}").alias("overlap_end"),
     )
 
 

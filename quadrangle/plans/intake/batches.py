@@ -7,6 +7,8 @@ that stops before the write has changed nothing, and one that stops after it lea
 only the ledger to complete.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -87,18 +89,32 @@ def unseen_lines(lines: DataFrame, ledger: DataFrame | None) -> DataFrame:
 def decide_batches(
     warehouse: Warehouse, staged: Tables, spec: TableSpec, lines: DataFrame, stored_parents: bool = False
 ) -> DataFrame:
-    """Accepted lines as keyed rows, and the others with their cells and their batch's ``rejection``."""
-
-    def prepare_table() -> int | None:
-        ensure_stored(warehouse, staged, spec.name)
-        return warehouse.highest_id(spec.name) if spec.identity else None
+    """Accepted lines as keyed rows, and the others with their cells and their batch's ``rejection``.
 
+    A table that the warehouse lacks is copied from the staged one while the lines are being judged.
+    """
+    is_stored = spec.name in warehouse
+    stored = (warehouse if is_stored else staged)[spec.name]
     parents = warehouse if stored_parents else known_parents(warehouse, staged, spec)
-    without_parent = "orphaned" if stored_parents else "faulty"
-    judged = judge_lines(lines, spec, parents)
-    last_id, lines = run_concurrently(warehouse.spark, prepare_table, lambda: materialize(judged))
+
+    def highest_id() -> int | None:
+        if not spec.identity:
+            return None
+        return warehouse.highest_id(spec.name) if is_stored else stored.agg(F.max(spec.identity)).first()[0]
+
+    def decide() -> DataFrame:
+        judging = partial(materialize, judge_lines(lines, spec, parents))
+        judged, last_id = run_concurrently(warehouse.spark, judging, highest_id)
+        return _decided(judged, spec, stored, last_id, without_parent="orphaned" if stored_parents else "faulty")
+
+    return run_concurrently(warehouse.spark, decide, partial(ensure_stored, warehouse, staged, spec.name))[0]
+
+
+def _decided(
+    lines: DataFrame, spec: TableSpec, stored: DataFrame, last_id: int | None, without_parent: str
+) -> DataFrame:
     objection = F.when(F.col("fault") == "bad_reference", without_parent).when(F.isnotnull("fault"), "faulty")
-    rejections = _rejected_batches(lines.withColumn("objection", objection), spec, warehouse[spec.name])
+    rejections = _rejected_batches(lines.withColumn("objection", objection), spec, stored)
     accepted = lookup(lines.drop("cells", "fault", "reason"), rejections, ["batch_id"], "anti")
     if spec.identity:
         accepted = with_identity(accepted, spec, last_id, ["batch_id", "line_id"])

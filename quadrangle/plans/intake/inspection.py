@@ -26,7 +26,8 @@ _VALUE_COLUMNS = {
 def _cells(lines: DataFrame) -> DataFrame:
     """One row per cell, with its lower-cased ``column_name`` and whether it is that name's first."""
     return (
-        lines.withColumn("names", F.expr(CELL_NAMES_SQL))
+        without_copies(lines.select("line_id", "target_table", "cells"))
+        .withColumn("names", F.expr(CELL_NAMES_SQL))
         .select("line_id", "target_table", "names", F.posexplode("cells").alias("offset", "cell"))
         .withColumn("column_name", F.get("names", "offset"))
         .withColumn("is_first", F.array_position("names", F.col("column_name")) == F.col("offset") + 1)
@@ -47,8 +48,7 @@ def check_column_list(spark: SparkSession, source: Source) -> DataFrame:
         )
         suspect.append(f"target_table = '{spec.name}' AND {has_stray_cell_sql(CELL_NAMES_SQL, insertable)}")
         problems.append(F.when(F.col("target_table") == spec.name, problem))
-    lines = open_tables(spark, source)["intake_line"].where(any_of(suspect))
-    cells = _cells(without_copies(lines.select("line_id", "target_table", "cells")))
+    cells = _cells(open_tables(spark, source)["intake_line"].where(any_of(suspect)))
     return cells.select(
         "line_id",
         (F.col("offset") + 1).alias("cell_position"),
@@ -63,12 +63,8 @@ def coerce_types(spark: SparkSession, source: Source) -> DataFrame:
 
     The result is in the value column of its type. A null does not fail; ranges are not checked.
     """
-    types = {
-        f"target_table = '{spec.name}' AND column_name = '{field.name}'": field.type
-        for spec in FEED_TARGETS
-        for field in spec.value_fields
-        if field.type != "string"
-    }
+    typed = [(spec.name, field) for spec in FEED_TARGETS for field in spec.value_fields if field.type != "string"]
+    types = {f"target_table = '{table}' AND column_name = '{field.name}'": field.type for table, field in typed}
 
     def converted(kind: str) -> Column:
         cases = (
@@ -80,11 +76,16 @@ def coerce_types(spark: SparkSession, source: Source) -> DataFrame:
 
     values = {name: converted(kind).cast(shown) for kind, (name, shown) in _VALUE_COLUMNS.items()}
     is_converted = any_of(f"{name} IS NOT NULL" for name in values)
-    typed_targets = [spec.name for spec in FEED_TARGETS if any(field.type != "string" for field in spec.value_fields)]
-    lines = open_tables(spark, source)["intake_line"].where(F.col("target_table").isin(typed_targets))
-    cells = _cells(lines).where(f"is_first AND ({any_of(types)})")
+    typed_names = [field.name for _, field in typed]
+    lines = (
+        open_tables(spark, source)["intake_line"]
+        .where(F.col("target_table").isin([table for table, _ in typed]))
+        .withColumn("cells", F.filter("cells", lambda cell: F.lower(cell["name"]).isin(typed_names)))
+    )
     return (
-        without_copies(cells.selectExpr("line_id", "target_table", "column_name", "cell.value AS raw_value"))
+        _cells(lines)
+        .where(f"is_first AND ({any_of(types)})")
+        .withColumn("raw_value", F.col("cell.value"))
         .withColumns(values)
         .withColumn("failed", F.expr(f"raw_value IS NOT NULL AND NOT ({is_converted})"))
         .select("line_id", "column_name", "raw_value", *values, "failed")

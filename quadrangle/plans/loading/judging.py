@@ -11,7 +11,7 @@ from quadrangle.operators import rules
 from quadrangle.operators.duplicates import KeyCensus, flag_repeats, repeated_keys
 from quadrangle.operators.joins import distinct_keys, lookup, union_all
 from quadrangle.operators.parallel import map_concurrently
-from quadrangle.sources.scratch import materialize, materialize_measured
+from quadrangle.sources.scratch import materialize_measured
 from quadrangle.sources.staged import Tables
 
 Result = TypeVar("Result")
@@ -19,6 +19,8 @@ Result = TypeVar("Result")
 # Why a row does not load. The first that applies is recorded.
 REJECTIONS = ("invalid", "orphaned", "duplicate")
 
+BROADCAST_KEYS = 1_000_000
+
 
 def parents_first(spark: SparkSession, specs: Iterable[TableSpec], work: Callable[[TableSpec], Result]) -> list[Result]:
     """Work on each table after its parents, and side by side on those that are ready."""
@@ -66,7 +68,7 @@ def judge_rows(
         flags = held.select(*key, F.lit(True).alias("is_repeat")).distinct()
         judged = _rejecting_repeats(lookup(judged.withColumns(key), flags, list(key), "left"), spec, family)
     for family in spec.keys:
-        judged = _settle_repeats(judged, rows, spec, family, census and census[family].largest_group)
+        judged = _settle_repeats(judged, rows, spec, family, census and census[family])
     return judged
 
 
@@ -75,18 +77,21 @@ def _compared(spec: TableSpec, family: str) -> dict[str, Column]:
     return {f"_key_{name}": F.expr(value) for name, value in zip(key, rules.key_values(spec, key))}
 
 
-def _settle_repeats(judged: DataFrame, rows: DataFrame, spec: TableSpec, family: str, largest: int | None) -> DataFrame:
+def _settle_repeats(
+    judged: DataFrame, rows: DataFrame, spec: TableSpec, family: str, census: KeyCensus | None
+) -> DataFrame:
     """Repeats are found from the key columns alone, and only their rows are sorted."""
-    if largest is not None and largest <= 1:
+    if census and census.largest_group <= 1:
         return judged
     key = _compared(spec, family)
     repeats = repeated_keys(rows.withColumns(key), list(key))
-    if largest is None:
+    if census and census.n_rows <= BROADCAST_KEYS:
+        repeats, largest = F.broadcast(repeats), census.largest_group
+    else:
+        # Once they are written, Spark knows their true size and broadcasts them if they are few.
         repeats, measured = materialize_measured(repeats, largest=F.max("n_rows"))
         if not (largest := measured["largest"]):
             return judged
-    else:
-        repeats = materialize(repeats)
     alone, rivals = (lookup(judged.withColumns(key), repeats, list(key), how) for how in ("anti", "semi"))
     flagged = flag_repeats(rivals, list(key), order_by=spec.columns, among="rejection IS NULL", largest_group=largest)
     return union_all([alone.drop(*key), _rejecting_repeats(flagged, spec, family)])

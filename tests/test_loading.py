@@ -37,6 +37,7 @@ def test_a_stopped_load_is_completed_by_a_rerun_and_stores_only_valid_rows(spark
 
 def test_the_plans_for_large_parents_and_large_groups_load_the_same_rows(spark, messy, monkeypatch):
     monkeypatch.setattr("quadrangle.plans.loading.full_load.LARGE_PARENT_ROWS", 0)
+    monkeypatch.setattr("quadrangle.plans.loading.judging.BROADCAST_KEYS", 0)
     monkeypatch.setattr("quadrangle.operators.duplicates.MAX_WINDOW_ROWS", 1)
     assert_matches_statement(loading.load_dataset(spark, messy), "load_dataset", messy)
 
