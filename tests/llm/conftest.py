@@ -12,3 +12,10 @@ def rng() -> random.Random:
 def corpus(request, data_root) -> str:
     """The folder of sample tables that the queries run on."""
     return str(data_root / (request.config.getoption("tables") or ["sf0.01"])[-1])
+
+
+@pytest.fixture(scope="module", autouse=True)
+def forget_cached_tables(spark):
+    """Spark compares every later plan with each cached one."""
+    yield
+    spark.catalog.clearCache()
