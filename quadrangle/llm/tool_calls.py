@@ -146,17 +146,27 @@ def _dependencies(call: Column) -> Column:
 
 
 def _depths(calls: Column) -> Column:
-    """Kahn's layering of one message's calls: each pass places those whose needs are met. Cycles stay null."""
+    """Kahn's layering of one message's calls: each pass places those whose needs are met. Cycles stay null.
+
+    A pass that places nothing is the last, so the work is the number of calls times that of layers.
+    """
+
+    def progress(depths: Column, goes_on: Column) -> Column:
+        return F.struct(depths.alias("depths"), goes_on.alias("goes_on"))
 
     def layered(needs: Column) -> Column:
-        def next_layer(depths: Column, depth: Column) -> Column:
+        def next_layer(so_far: Column, depth: Column) -> Column:
+            depths = so_far["depths"]
+
             def is_ready(positions: Column) -> Column:
                 return F.forall(positions, lambda position: F.get(depths, position.cast("int") - 1).isNotNull())
 
-            return F.zip_with(depths, needs, lambda own, positions: F.coalesce(own, F.when(is_ready(positions), depth)))
+            placed = F.zip_with(depths, needs, lambda own, needed: F.coalesce(own, F.when(is_ready(needed), depth)))
+            advanced = let(placed, lambda now: progress(now, F.array_contains(now, depth)))
+            return F.when(so_far["goes_on"], advanced).otherwise(so_far)
 
-        unplaced = F.array_repeat(F.lit(None).cast("int"), F.size(needs))
-        return F.aggregate(F.sequence(F.lit(0), F.size(needs)), unplaced, next_layer)
+        unplaced = progress(F.array_repeat(F.lit(None).cast("int"), F.size(needs)), F.lit(True))
+        return F.aggregate(F.sequence(F.lit(0), F.size(needs)), unplaced, next_layer)["depths"]
 
     def needed_positions(ids: Column) -> Column:
         def of_call(call: Column) -> Column:

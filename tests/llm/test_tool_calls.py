@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quadrangle.llm.argument_schemas import schema_violations
-from quadrangle.llm.tool_calls import format_conversations
+from quadrangle.llm.tool_calls import format_conversations, link_tool_calls
 from tests.llm.support import table
 
 MESSAGES = "conv_id long, turn long, role string, text string"
@@ -109,6 +109,13 @@ def test_nulls_ties_and_long_texts_are_kept(formatted):
     assert first == {"content": "", "role": "unknown"} and sorted(one["content"] for one in tied) == ["", LONG_TEXT]
 
 
+def test_thousands_of_calls_in_one_message_are_layered(spark):
+    text = call("last", "0") + "".join(call(str(n), "first") for n in range(5_000)) + call("first") + call("own", "own")
+    lines = link_tool_calls(table(spark, MESSAGES, [(1, 1, "assistant", text)]), {"look": {}})
+    per_layer = sorted(lines.where("kind = 'call'").groupBy("place.depth").count().collect())
+    assert [n_calls for _, n_calls in per_layer] == [1, 5_000, 1, 1]
+
+
 def test_no_messages_give_no_conversations(spark):
     assert format_conversations(table(spark, MESSAGES, []), {}).isEmpty()
 
