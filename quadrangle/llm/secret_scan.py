@@ -5,6 +5,7 @@ whole corpus by distinct repositories and owners. A value that many owners hold
 manual, whereas a random-looking one that a single owner holds is probably in use.
 """
 
+from itertools import groupby
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -19,22 +20,35 @@ MASK = "<SECRET>"
 
 
 class Kind(NamedTuple):
-    """Matches of ``pattern`` whose ``value_group``, which ends the match, has ``least_chars`` or more."""
+    """Matches of ``pattern`` whose ``value_group``, which ends the match, has ``least_chars`` or more.
+
+    ``screen`` is a much cheaper pattern that fits every text with such a match, once a space is put before it.
+    """
 
     name: str
     pattern: str
+    screen: str
     value_group: int = 0
     least_chars: int = 1
 
 
+# The start of a long run of ASCII from "+" to "z", a single range that holds all letters and digits.
+_LONG_RUN = r"[^+-z][+-z]{24}"
+
 # Shapes of credentials that are reported wherever they occur.
 BASE_KINDS = (
-    Kind("assign", r"""(?i:(password|passwd|secret|token|api_?key))["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
-    Kind("access", r"AKIA[A-Z0-9]{16,}"),
-    Kind("hex", r"[0-9a-f]{24,}"),
+    Kind(
+        "assign",
+        r"""(?i:(password|passwd|secret|token|api_?key))["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""",
+        screen=r"""[:=] *["']?[+-z]{6}""",
+        value_group=2,
+        least_chars=6,
+    ),
+    Kind("access", r"AKIA[A-Z0-9]{16,}", screen="AKIA"),
+    Kind("hex", r"[0-9a-f]{24,}", screen=_LONG_RUN),
 )
 # Any other long token of mixed case is reported only if ownership marks it as live.
-OPAQUE = Kind("opaque", r"[A-Za-z0-9+_-]{32,}")
+OPAQUE = Kind("opaque", r"[A-Za-z0-9+_-]{32,}", screen=_LONG_RUN)
 KINDS = (*BASE_KINDS, OPAQUE)
 
 
@@ -107,7 +121,13 @@ def mask_secrets(docs: DataFrame, **scan_options) -> DataFrame:
 
 
 def _has_candidate(text: str) -> Column:
-    return F.greatest(*(or_empty(text).rlike(kind.pattern) for kind in KINDS))
+    """The patterns run only on the few texts that pass their screen."""
+    padded = F.concat(F.lit(" "), or_empty(text))
+    tests = (
+        padded.rlike(screen) & padded.rlike("|".join(kind.pattern for kind in kinds))
+        for screen, kinds in groupby(KINDS, lambda kind: kind.screen)
+    )
+    return F.greatest(*tests)
 
 
 def _matches(kind: Kind) -> Column:

@@ -45,6 +45,19 @@ def test_spans_equal_a_plain_scan_on_awkward_texts(spark, rng, tmp_path):
     assert_rows(found.select(found.columns[:6]), [plain_summary(doc_id, text) for doc_id, text, _ in rows])
 
 
+def test_the_screens_lose_no_lone_secret_of_the_least_length(spark):
+    shortest = [("access", ACCESS), ("hex", HEX[:24]), ("opaque", f"+{OPAQUE[:14]}_{OPAQUE[15:30]}-")]
+    shortest += [("assign", f"Token{joint}+/_.=-") for joint in (":", "=", "'  =  '", '": "')]
+    cases = [
+        (kind, before + value + after)
+        for kind, value in shortest
+        for before in ("", "\n", "/", "🎈")
+        for after in ("", "é")
+    ]
+    docs = table(spark, SCHEMA, [(n, text, None) for n, (_, text) in enumerate(cases)])
+    assert_rows(scan_secrets(docs).select("doc_id", "kind"), [(n, kind) for n, (kind, _) in enumerate(cases)])
+
+
 def test_the_query_equals_a_plain_scan_of_the_corpus(spark, corpus):
     found = queries.secret_scan(spark, corpus)
     expected = [plain_summary(*row) for row in read_rows(corpus, "documents", "doc_id", "text")]
