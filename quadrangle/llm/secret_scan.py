@@ -18,6 +18,8 @@ from quadrangle.sources.scratch import materialize
 
 MASK = "<SECRET>"
 
+_BLOCK_CHARS = 1_024
+
 
 class Kind(NamedTuple):
     """Matches of ``pattern`` whose ``value_group``, which ends the match, has ``least_chars`` or more.
@@ -110,16 +112,29 @@ def mask_secrets(docs: DataFrame, **scan_options) -> DataFrame:
     suspects = materialize(docs.where(_has_candidate("text")))
     spans = _spans_to_hide(scan_secrets(suspects, **scan_options))
     text = F.col("document.text")
-    kept_pieces = F.zip_with(
-        F.array_prepend(F.col("spans.end"), 0),
-        F.array_append(F.col("spans.start"), F.length(text)),
-        lambda start, end: F.substring(text, start + 1, end - start),
-    )
+    kept_pieces = _pieces_around(text, F.col("spans"))
     masked = F.col("document").withField("text", F.coalesce(F.array_join(kept_pieces, MASK), text))
     rewritten = lookup(keyed_documents(suspects), spans, DOCUMENT_KEY, "left").select(masked.alias("document"))
     return docs.where(~_has_candidate("text")).union(rewritten.select("document.*"))
 
 
+def _pieces_around(text: Column, spans: Column) -> Column:
+    """The text before, between and after ordered spans.
+
+    ``substring`` walks from a string's start, so pieces are cut from short blocks and not from the whole text.
+    """
+
+    def pieces(blocks: Column) -> Column:
+        def piece(start: Column, end: Column) -> Column:
+            first, last = (F.floor(position / _BLOCK_CHARS).cast("int") for position in (start, end))
+            nearby = F.array_join(F.slice(blocks, first + 1, last - first + 1), "")
+            return F.substring(nearby, start % _BLOCK_CHARS + 1, end - start)
+
+        return F.zip_with(F.array_prepend(spans["end"], 0), F.array_append(spans["start"], F.length(text)), piece)
+
+    return let(F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_BLOCK_CHARS}}}"), 0), pieces)
+
+
 def _has_candidate(text: str) -> Column:
     """The patterns run only on the few texts that pass their screen."""
     padded = F.concat(F.lit(" "), or_empty(text))

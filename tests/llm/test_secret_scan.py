@@ -92,3 +92,11 @@ def test_masking_hides_values_once_and_spares_examples(spark):
     assert masked.columns == docs.columns
     assert_rows(masked.select(docs.columns[:3]), [*untouched, hidden, hidden, (7, "same id", "a"), (None, MASK, "a")])
     assert mask_secrets(table(spark, SCHEMA, [])).isEmpty()
+
+
+def test_masking_keeps_all_that_lies_between_the_secrets_of_long_texts(spark):
+    templates = ["🎈 sum {0}\r\n" * 10_000, "é" * 5_000 + " {0} " + "🎈\n" * 5_000]
+    templates += ["é" * n + "{0}" + after for n in (991, 992, 993, 1_023, 1_024) for after in ("", " é")]
+    docs = table(spark, SCHEMA, [(n, template.format(HEX), "a") for n, template in enumerate(templates)])
+    expected = [(n, template.format(MASK)) for n, template in enumerate(templates)]
+    assert_rows(mask_secrets(docs).select("doc_id", "text"), expected)
