@@ -35,44 +35,45 @@ RATED_EVENTS = f"SELECT {_RATED_COLUMNS} FROM {{tallies}} t {_WITH_HOSTS}"
 
 _ON_SCALE = f"BETWEEN {LOWEST_RATING} AND {HIGHEST_RATING}"
 
-# A RANK() over all events would sort them in one task. Ranks come instead from the number of
-# events per average. Unvalidated averages can be any int, so these are split into at most 65,537
-# bands of at most 65,536 values, which bounds both windows. The six ranks of null and of the scale's
-# own values are broadcast, so only events with an average off the scale are shuffled by it.
-# Counting TotalFeedbacks rather than * makes all readers of the tallies need the same aggregates,
+# Bands are ordered like their averages. Null and each value of the scale have one to themselves.
+# Unvalidated averages can be any int, and fall into 65,537 more of at most 65,536 values each.
+_BAND = f"""
+    CASE WHEN average_rating {_ON_SCALE} THEN average_rating
+         ELSE shiftright(average_rating, 16) + if(average_rating > {HIGHEST_RATING}, {HIGHEST_RATING + 1}, 0)
+    END
+"""
+
+# A RANK() over all events would sort them in one task. Ranks come instead from the number of events
+# per band, a bounded table that is broadcast. Only events with an average off the scale are shuffled
+# by it, to add those ahead of them within their band.
+# Counting by feedbacks rather than * makes all readers of the tallies need the same aggregates,
 # so that feedback is scanned once.
 EVENT_RANKING = f"""
-    WITH rated AS ({RATED_EVENTS}),
-    ties AS (
-        SELECT AverageRating, shiftright(AverageRating, 16) AS band,
-               count_if(TotalFeedbacks > 0) AS events
-        FROM rated
-        GROUP BY AverageRating
-    ),
+    WITH banded AS (SELECT *, {_BAND} AS band FROM {{tallies}}),
+    rated AS (SELECT t.band, t.average_rating, int(t.feedbacks > 0) AS events FROM banded t {_WITH_HOSTS}),
     bands AS (
         SELECT band, sum(sum(events)) OVER (ORDER BY band DESC) - sum(events) AS ahead
-        FROM ties
+        FROM rated
         GROUP BY band
     ),
-    ranks AS (
-        SELECT /*+ BROADCAST(b) */ t.AverageRating,
-               1 + b.ahead - t.events
-                 + sum(t.events) OVER (PARTITION BY t.band ORDER BY t.AverageRating DESC) AS RateRank
-        FROM ties t
-        JOIN bands b ON b.band <=> t.band
+    off_scale AS (
+        SELECT average_rating,
+               sum(sum(events)) OVER (PARTITION BY band ORDER BY average_rating DESC) - sum(events) AS ahead
+        FROM rated
+        WHERE average_rating NOT {_ON_SCALE}
+        GROUP BY band, average_rating
     ),
-    ranked AS (
-        SELECT /*+ BROADCAST(r) */ t.*, r.RateRank
-        FROM {{tallies}} t
-        JOIN (SELECT * FROM ranks WHERE AverageRating IS NULL OR AverageRating {_ON_SCALE}) r
-            ON r.AverageRating <=> t.average_rating
+    placed AS (
+        SELECT *, 0 AS ahead FROM banded WHERE average_rating IS NULL OR average_rating {_ON_SCALE}
         UNION ALL
-        SELECT t.*, r.RateRank
-        FROM {{tallies}} t
-        JOIN ranks r ON r.AverageRating <=> t.average_rating
+        SELECT t.*, s.ahead
+        FROM banded t
+        JOIN off_scale s ON s.average_rating <=> t.average_rating
         WHERE t.average_rating NOT {_ON_SCALE}
     )
-    SELECT {_RATED_COLUMNS}, t.RateRank FROM ranked t {_WITH_HOSTS}
+    SELECT /*+ BROADCAST(b) */ {_RATED_COLUMNS}, 1 + b.ahead + t.ahead AS RateRank
+    FROM placed t {_WITH_HOSTS}
+    JOIN bands b ON b.band <=> t.band
 """
 
 # In effect students are left-joined to tickets, events and feedback. Spark cannot split a hot

@@ -39,7 +39,8 @@ def test_the_ranking_reads_two_columns_of_feedback_once(spark, messy, plan_of, a
 def test_only_averages_off_the_scale_are_shuffled_for_their_rank(spark, messy, capsys, as_on_a_cluster):
     reports.event_ranking(spark, messy).explain()
     on_scale, off_scale = re.split(r"SortMergeJoin \[coalesce\(average_rating", capsys.readouterr().out)
-    assert "BroadcastHashJoin [coalesce(average_rating" in on_scale
+    assert "BroadcastHashJoin [coalesce(band" in on_scale
+    assert "hashpartitioning(coalesce(band" not in on_scale + off_scale
     assert "hashpartitioning(coalesce(average_rating" not in on_scale
     assert re.search(r"Filter .* < 1\) OR .* > 5\)", off_scale.split("HashAggregate")[0])
 

@@ -33,6 +33,14 @@ def test_ranking_orders_averages_across_the_whole_int_range(spark, stage):
     assert dict(ranking.select("Event_id", "RateRank").collect()) == {1: 1, 2: 2, 3: 3, 4: 3, 5: 5, 6: 6, 7: 7}
 
 
+def test_ranking_orders_averages_at_the_edges_of_the_scale_and_of_bands(spark, stage):
+    descending = [131_072, 131_071, 65_536, 7, 6, 6, 5, 1, 0, 0, -1, -65_536, -65_537]
+    given = {event: [average] for event, average in enumerate(descending, start=1)}
+    ranking = reports.event_ranking(spark, stage(**parents(events=len(given)), feedback=ratings(given)))
+    expected = [(average, descending.index(average) + 1) for average in descending]
+    assert_rows(ranking.select("AverageRating", "RateRank"), expected)
+
+
 def test_publishing_again_replaces_the_views_and_the_function(spark, stage):
     for n in (1, 2):
         folder = stage(
