@@ -1,6 +1,7 @@
 """Checking JSON values, held as Spark variants, against the schemas that tools declare."""
 
 import json
+import operator
 from collections.abc import Iterator, Mapping
 from typing import Any
 
@@ -17,49 +18,120 @@ _TYPE_PATTERNS = {
     "boolean": "true|false",
     "null": "null",
 }
-_CHECKED = {"type", "enum", "minimum", "maximum", "required", "properties", "additionalProperties", "items"}
-_DESCRIPTIVE = {"title", "description", "default", "examples", "format", "$schema"}
+# The type that each bound applies to, and the comparison that breaks it.
+_BOUNDS = {
+    "minimum": ("number", operator.lt),
+    "maximum": ("number", operator.gt),
+    "exclusiveMinimum": ("number", operator.le),
+    "exclusiveMaximum": ("number", operator.ge),
+    "minLength": ("string", operator.lt),
+    "maxLength": ("string", operator.gt),
+    "minItems": ("array", operator.lt),
+    "maxItems": ("array", operator.gt),
+}
+_CHECKED = {
+    *("type", "enum", "const", "pattern", *_BOUNDS),
+    *("required", "properties", "additionalProperties", "items", "uniqueItems"),
+    *("allOf", "anyOf", "oneOf", "$ref"),
+}
+_DESCRIPTIVE = {"title", "description", "default", "examples", "format", "$schema", "$defs"}
 
+Schema = Mapping[str, Any]
 
-def schema_violations(value: Column, schema: Mapping[str, Any], path: str = "$") -> Column:
+
+def schema_violations(value: Column, schema: Schema) -> Column:
     """The distinct ``<keyword> <path>`` of each rule that a variant breaks; a missing value breaks none.
 
-    Raises ``ValueError`` for a JSON Schema keyword that is not supported, rather than let values pass.
+    A ``pattern`` is a Java regular expression, and a ``$ref`` names one of the outermost schema's ``$defs``.
+    Raises ``ValueError`` for a recursive reference or a keyword that is not supported, rather than let values pass.
     """
-    return F.array_distinct(F.array_compact(F.concat(F.array().cast("array<string>"), *_checks(value, schema, path))))
+    definitions = {f"#/$defs/{name}": inner for name, inner in schema.get("$defs", {}).items()}
+    return _violations(value, schema, "$", definitions)
 
 
-def _checks(value: Column, schema: Mapping[str, Any], path: str) -> Iterator[Column]:
+def _violations(value: Column, schema: Schema, path: str, definitions: Mapping[str, Schema]) -> Column:
     if unknown := set(schema) - _CHECKED - _DESCRIPTIVE:
         raise ValueError(f"unsupported schema keywords at {path}: {sorted(unknown)}")
-    if not isinstance(schema.get("additionalProperties", True), bool):
-        raise ValueError(f"additionalProperties at {path} must be true or false")
+    checks = (
+        *_value_checks(value, schema, path),
+        *_object_checks(value, schema, path, definitions),
+        *_array_checks(value, schema, path, definitions),
+        *_combined_checks(value, schema, path, definitions),
+    )
+    return F.array_distinct(F.array_compact(F.concat(F.array().cast("array<string>"), *checks)))
+
+
+def _broken(condition: Column, keyword: str, path: str) -> Column:
+    return F.array(F.when(condition, f"{keyword} {path}"))
+
+
+def _value_checks(value: Column, schema: Schema, path: str) -> Iterator[Column]:
     text = F.to_json(value)
-    fields = value.try_cast("map<string, variant>")
 
     def has_type(*names: str) -> Column:
         return text.rlike(f"^(?:{'|'.join(_TYPE_PATTERNS[name] for name in names)})")
 
-    def broken(condition: Column, keyword: str, where: str = path) -> Column:
-        return F.array(F.when(condition, f"{keyword} {where}"))
+    def is_among(*allowed: Any) -> Column:
+        return text.isin(*(F.to_json(F.parse_json(F.lit(json.dumps(one)))) for one in allowed))
 
-    number = F.when(has_type("number"), value.try_cast("double"))
+    string = F.when(has_type("string"), value.try_cast("string"))
+    measures = {
+        "number": F.when(has_type("number"), value.try_cast("double")),
+        "string": F.length(string),
+        "array": F.array_size(value.try_cast("array<variant>")),
+    }
     if "type" in schema:
-        yield broken(~has_type(*([schema["type"]] if isinstance(schema["type"], str) else schema["type"])), "type")
+        types = [schema["type"]] if isinstance(schema["type"], str) else schema["type"]
+        yield _broken(~has_type(*types), "type", path)
     if "enum" in schema:
-        yield broken(~text.isin(*(F.to_json(F.parse_json(F.lit(json.dumps(one)))) for one in schema["enum"])), "enum")
-    if "minimum" in schema:
-        yield broken(number < schema["minimum"], "minimum")
-    if "maximum" in schema:
-        yield broken(number > schema["maximum"], "maximum")
+        yield _broken(~is_among(*schema["enum"]), "enum", path)
+    if "const" in schema:
+        yield _broken(~is_among(schema["const"]), "const", path)
+    if "pattern" in schema:
+        yield _broken(~string.rlike(schema["pattern"]), "pattern", path)
+    for keyword, (json_type, breaks) in _BOUNDS.items():
+        if keyword in schema:
+            yield _broken(breaks(measures[json_type], schema[keyword]), keyword, path)
+
+
+def _object_checks(value: Column, schema: Schema, path: str, definitions: Mapping[str, Schema]) -> Iterator[Column]:
+    fields, properties = value.try_cast("map<string, variant>"), schema.get("properties", {})
     for name in schema.get("required", ()):
-        yield broken(~F.map_contains_key(fields, name), "required", f"{path}.{name}")
-    properties = schema.get("properties", {})
-    if not schema.get("additionalProperties", True):
-        yield broken(F.exists(F.map_keys(fields), lambda name: ~name.isin(*properties)), "additionalProperties")
+        yield _broken(~F.map_contains_key(fields, name), "required", f"{path}.{name}")
+    if (additional := schema.get("additionalProperties", True)) is not True:
+        undeclared = F.map_values(F.map_filter(fields, lambda name, _: ~name.isin(*properties)))
+        if additional is False:
+            yield _broken(F.array_size(undeclared) > 0, "additionalProperties", path)
+        else:
+            yield _violations_of_each(undeclared, additional, f"{path}.*", definitions)
     for name, inner in properties.items():
-        yield from _checks(F.try_element_at(fields, F.lit(name)), inner, f"{path}.{name}")
+        yield _violations(F.try_element_at(fields, F.lit(name)), inner, f"{path}.{name}", definitions)
+
+
+def _array_checks(value: Column, schema: Schema, path: str, definitions: Mapping[str, Schema]) -> Iterator[Column]:
+    items = value.try_cast("array<variant>")
     if "items" in schema:
-        items = value.try_cast("array<variant>")
-        per_item = F.transform(items, lambda item: schema_violations(item, schema["items"], f"{path}[]"))
-        yield F.coalesce(F.flatten(per_item), F.array())
+        yield _violations_of_each(items, schema["items"], f"{path}[]", definitions)
+    if schema.get("uniqueItems"):
+        different = F.array_distinct(F.transform(items, lambda item: F.to_json(item)))
+        yield _broken(F.array_size(different) < F.array_size(items), "uniqueItems", path)
+
+
+def _combined_checks(value: Column, schema: Schema, path: str, definitions: Mapping[str, Schema]) -> Iterator[Column]:
+    for inner in schema.get("allOf", ()):
+        yield _violations(value, inner, path, definitions)
+    for keyword, breaks in (("anyOf", operator.lt), ("oneOf", operator.ne)):
+        if keyword in schema:
+            outcomes = F.array(*(_violations(value, inner, path, definitions) for inner in schema[keyword]))
+            n_fitting = F.size(F.filter(outcomes, lambda found: F.size(found) == 0))
+            yield _broken(value.isNotNull() & breaks(n_fitting, 1), keyword, path)
+    if reference := schema.get("$ref"):
+        if reference not in definitions:
+            raise ValueError(f"the reference {reference} at {path} is unknown or recursive")
+        others = {name: inner for name, inner in definitions.items() if name != reference}
+        yield _violations(value, definitions[reference], path, others)
+
+
+def _violations_of_each(values: Column, schema: Schema, path: str, definitions: Mapping[str, Schema]) -> Column:
+    per_value = F.transform(values, lambda value: _violations(value, schema, path, definitions))
+    return F.coalesce(F.flatten(per_value), F.array())

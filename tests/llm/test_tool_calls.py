@@ -133,5 +133,5 @@ def test_schemas_are_checked_at_every_depth(spark):
     }
     values = spark.range(1).select(F.explode(F.lit(list(cases))).alias("text"))
     assert dict(values.select("text", schema_violations(F.parse_json("text"), BOOKING)).collect()) == cases
-    with pytest.raises(ValueError, match="oneOf"):
-        schema_violations(F.parse_json("text"), {"items": {"oneOf": []}})
+    with pytest.raises(ValueError, match="patternProperties"):
+        schema_violations(F.parse_json("text"), {"items": {"patternProperties": {}}})
