@@ -5,6 +5,7 @@ whole corpus by distinct repositories and owners. A value that many owners hold
 manual, whereas a random-looking one that a single owner holds is probably in use.
 """
 
+import string
 from itertools import groupby
 from typing import NamedTuple
 
@@ -19,6 +20,8 @@ from quadrangle.sources.scratch import materialize
 MASK = "<SECRET>"
 
 _BLOCK_CHARS = 1_024
+# Every character that a value of any kind can hold.
+_VALUE_ALPHABET = string.ascii_letters + string.digits + "+/_.=-"
 
 
 class Kind(NamedTuple):
@@ -166,14 +169,18 @@ def _matches(kind: Kind) -> Column:
 
 
 def _running_totals(strides: Column) -> Column:
-    """Prefix sums of positive lengths, by counting each down. Folding would copy the list at every step."""
-    countdown = F.flatten(F.transform(strides, lambda stride: F.sequence(stride, F.lit(1))))
-    return F.array_compact(F.transform(countdown, lambda left, position: F.when(left == 1, position + 1)))
+    """Prefix sums in passes that each reach twice as far back. Folding would copy the list for every entry."""
+
+    def widened(sums: Column, reach: Column) -> Column:
+        added = F.transform(sums, lambda own, i: own + F.coalesce(F.get(sums, i - reach), F.lit(0)))
+        return F.when(reach < F.size(sums), added).otherwise(sums)
+
+    return F.aggregate(F.lit([1 << bit for bit in range(31)]), strides, widened)
 
 
 def _looks_random(value: Column, mixed_case: bool) -> Column:
     classes = ("[0-9]", "[a-z]", "[A-Z]") if mixed_case else ("[0-9]", "[A-Za-z]")
-    n_different = F.size(F.array_distinct(F.split(value, "")))
+    n_different = F.size(F.filter(F.split(F.lit(_VALUE_ALPHABET), ""), lambda char: value.contains(char)))
     varied = F.least(*map(value.rlike, classes)) & (n_different >= 8)
     return varied if mixed_case else varied | (n_different >= 12)
 
