@@ -15,7 +15,7 @@ from quadrangle.llm.mixing import mix_sources
 from quadrangle.llm.queries import severity_model
 from quadrangle.llm.secret_scan import MASK, mask_secrets
 from quadrangle.llm.toxicity import score_severity
-from quadrangle.sources.scratch import materialize
+from quadrangle.sources.scratch import Generations, materialize
 
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,8 +64,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is written as Parquet and read again."""
+    """Apply the stages to the folder's documents.
+
+    Each result is written as Parquet and read again, and is freed once the next one is complete.
+    """
+    *cleaning, last = (stage for _, stage in STAGES)
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    with Generations() as scratch:
+        for stage in cleaning:
+            docs = scratch.advance("docs", stage(spark, docs, sf_dir))
+        return materialize(last(spark, docs, sf_dir))
