@@ -6,8 +6,9 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
-from quadrangle.llm.corpus import DOCUMENT_COLUMNS
+from quadrangle.llm.corpus import DOCUMENT_COLUMNS, read_table
 from quadrangle.llm.secret_scan import MASK
+from quadrangle.sources.folders import is_file
 from tests.llm.support import prose, table
 from tests.support.compare import assert_rows
 
@@ -73,3 +74,18 @@ def test_the_whole_run_gives_a_clean_stream_with_the_small_source_repeated(spark
     assert {row.doc_id for row in rows} <= {*range(100), None, 102, 500}
     assert not any("q7Zx2M4n8B1v" in row.text for row in rows)
     assert Counter(row.doc_id for row in rows if row.source == "books") == dict.fromkeys(range(0, 100, 10), 4)
+
+
+def test_a_run_frees_the_documents_of_finished_stages(spark, folder, monkeypatch):
+    inputs, n_copies = [], []
+
+    def copy(spark, docs, sf_dir):
+        inputs.append(docs.inputFiles()[0])
+        n_copies.append(sum(is_file(spark, path) for path in inputs[1:]))
+        return docs
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("copy", copy)] * 4)
+    result = corpus_pipeline.run(spark, folder)
+    assert n_copies == [0, 1, 1, 1]
+    assert [is_file(spark, path) for path in inputs] == [True, False, False, False]
+    assert result.count() == read_table(spark, folder, "documents").count()
