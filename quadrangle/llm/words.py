@@ -47,3 +47,15 @@ def list_column(values: np.ndarray, groups: np.ndarray, n_groups: int) -> pa.Lis
     """One list of ``values`` for each group number below ``n_groups``. ``groups`` must be ascending."""
     offsets = np.searchsorted(groups, np.arange(n_groups + 1)).astype(np.int32)
     return pa.ListArray.from_arrays(offsets, values)
+
+
+def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The UTF-8 bytes of all texts in a row, and the offsets at which they start and end. Null counts as empty."""
+    _, offsets, data = (whole := texts.fill_null("").cast(pa.large_string())).buffers()
+    offsets = np.frombuffer(offsets, np.int64)[whole.offset : whole.offset + len(whole) + 1]
+    return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
+
+
+def from_text_bytes(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """The inverse of ``text_bytes``."""
+    return pa.StringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data))
