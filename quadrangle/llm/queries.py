@@ -3,10 +3,13 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quadrangle.llm.corpus import read_table
+from quadrangle.llm.corpus import or_empty, read_table
 from quadrangle.llm.decontamination import find_contamination
+from quadrangle.llm.divergence import audit_sources
+from quadrangle.llm.infilling import fill_in_middle, restored_text
 from quadrangle.llm.jaccard import jaccard_groups
 from quadrangle.llm.mixing import mix_sources
+from quadrangle.llm.personal_data import DETECTORS, find_personal_data
 from quadrangle.llm.secret_scan import BASE_KINDS, KINDS, masking_edits, scan_secrets
 from quadrangle.llm.token_counts import count_tokens
 from quadrangle.llm.toxicity import SeverityModel, fit_severity, score_severity
@@ -109,6 +112,48 @@ def jaccard_join(spark: SparkSession, folder: str) -> DataFrame:
     return jaccard_groups(read_table(spark, folder, "documents"), width=4, threshold=0.85).drop("fingerprint")
 
 
+def infilling_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """Make every document a fill-in-the-middle example, and digest both it and the text restored from it."""
+    return fill_in_middle(read_table(spark, folder, "documents")).select(
+        "doc_id",
+        F.length(or_empty("text")).cast("bigint").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored_text(), 256).alias("restored_sha256"),
+    )
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Summarise each document's email and IP addresses, card and phone numbers.
+
+    Spans are ``kind:start:end``, by kind and then by start. The counts per kind and ``base_sha256`` cover those
+    that stand in the text plainly, and ``spans`` also holds the ``n_disguised`` others.
+    """
+    findings = F.col("findings")
+    plain = F.filter(findings, lambda one: ~one["disguised"])
+
+    def n_plain(kind: str) -> Column:
+        return F.size(F.filter(plain, lambda one: one["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+
+    def listed(some: Column) -> Column:
+        return F.array_join(F.transform(some, lambda one: F.concat_ws(":", one["kind"], one["start"], one["end"])), ",")
+
+    return find_personal_data(read_table(spark, folder, "documents")).select(
+        "doc_id",
+        *map(n_plain, DETECTORS),
+        F.sha2(listed(plain), 256).alias("base_sha256"),
+        listed(findings).alias("spans"),
+        (F.size(findings) - F.size(plain)).cast("bigint").alias("n_disguised"),
+    )
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """Rank how far each source is from the others of its language, and the 200 terms that it overuses most."""
+    return audit_sources(read_table(spark, folder, "documents"))
+
+
 JOBS = {
     job.__name__: job
     for job in (
@@ -121,5 +166,8 @@ JOBS = {
         embedding_duplicates,
         source_mix,
         jaccard_join,
+        infilling_examples,
+        personal_data,
+        source_divergence,
     )
 }

@@ -9,11 +9,11 @@ from pyspark.sql.readwriter import DataFrameWriter
 
 from quadrangle.cli import main
 from quadrangle.llm import queries
-from quadrangle.statements import statement
+from quadrangle.statements import statement, statement_files
 from tests.support.compare import assert_rows
 
 
-@pytest.mark.parametrize("name", ["url_verdicts", "benchmark_leaks", "embedding_duplicates", "jaccard_join"])
+@pytest.mark.parametrize("name", [name for name in queries.JOBS if name in statement_files()])
 def test_query_matches_its_statement(spark, corpus, name):
     with duckdb.connect() as connection:
         for table in ("documents", "pages", "benchmark", "embeddings"):
