@@ -7,6 +7,7 @@ an RDD checkpoint it can be read column by column, and it gives the optimizer it
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from functools import cache
 from typing import Any
 
@@ -14,6 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from quadrangle.sources.folders import make_scratch_folder, temporary_folder
 
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+
 
 @cache
 def _session_folder(spark: SparkSession) -> str:
@@ -26,9 +29,21 @@ def _write_and_read(rows: DataFrame, path: str, reader: SparkSession, partition_
 
 
 def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Compute ``rows`` once and read them back. They stay readable until the application exits."""
+    """Compute ``rows`` once and read them back. They stay readable until the application or their scope ends."""
     spark = rows.sparkSession
-    return _write_and_read(rows, f"{_session_folder(spark)}/{uuid.uuid4().hex}", spark, partition_by)
+    folder = _scope_folder.get() or _session_folder(spark)
+    return _write_and_read(rows, f"{folder}/{uuid.uuid4().hex}", spark, partition_by)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free all that this thread materializes within a block when the block ends."""
+    with temporary_folder(spark) as folder:
+        outer = _scope_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(outer)
 
 
 @contextmanager
