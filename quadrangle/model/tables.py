@@ -166,6 +166,8 @@ TABLES = {
     )
 }
 
+FOREIGN_KEYS = [(spec, field) for spec in TABLES.values() for field in spec.foreign_keys]
+
 
 def with_ancestors(names: Iterable[str]) -> list[TableSpec]:
     """The named tables and every table they refer to, parents first."""

@@ -11,10 +11,12 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+_MAX_THREADS = 32
+
 
 def run_concurrently(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
-    """Call a few steps, each in its own thread and under the caller's job group."""
-    with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:
+    """Call steps side by side in threads, under the caller's job group."""
+    with ThreadPoolExecutor(max_workers=_MAX_THREADS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [future.result() for future in running]
 

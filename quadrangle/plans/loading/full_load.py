@@ -27,8 +27,9 @@ def load_tables(staged: Tables, warehouse: Warehouse, names: Collection[str] = T
     Children are checked against the parents as loaded, so rejections cascade. Any other tables that the
     warehouse holds are loaded too, or they could lose their parents. All tables switch in one commit.
 
-    A census of the keys comes first. With it, whole rows are shuffled only if they repeat a key, or if
-    very many keys are repeated or very many ids of a large parent are missing.
+    A census of the keys comes first. With it, judging shuffles whole rows only if they repeat a key, or if
+    very many keys are repeated or very many ids of a large parent are missing. A table of more than one
+    key range is then shuffled once, into its ranges.
     """
     specs = with_ancestors([*names, *(name for name in TABLES if name not in names and name in warehouse)])
     census = take_census(
@@ -44,18 +45,18 @@ def load_tables(staged: Tables, warehouse: Warehouse, names: Collection[str] = T
     def load(spec: TableSpec) -> None:
         own_census = {family: census[spec.name, family] for family in spec.keys}
         judged = judge_rows(staged[spec.name], spec, change, census=own_census, large_parents=large)
-        change.load(spec.name, judged, is_snapshot=True)
+        change.load(spec.name, judged, warehouse.ranges_for(own_census["primary_key"].n_rows), is_snapshot=True)
 
     parents_first(warehouse.spark, specs, load)
     change.commit()
 
 
-def ensure_loaded(staged: Tables, warehouse: Warehouse) -> None:
-    """Load an empty warehouse. Raises ``ValueError`` rather than overwrite one that holds only some tables."""
-    missing = [name for name in TABLES if name not in warehouse]
-    if len(missing) == len(TABLES):
-        load_tables(staged, warehouse)
-    elif missing:
+def ensure_loaded(staged: Tables, warehouse: Warehouse, names: Collection[str] = TABLES) -> None:
+    """Load the named tables into an empty warehouse. Raises ``ValueError`` rather than overwrite a partial one."""
+    held = [name for name in TABLES if name in warehouse]
+    if not held:
+        load_tables(staged, warehouse, names)
+    elif missing := [spec.name for spec in with_ancestors(names) if spec.name not in held]:
         raise ValueError(f"{warehouse.root} lacks {', '.join(missing)}; run a full load first")
 
 

@@ -3,15 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quadrangle.functions.text import row_digest
 from quadrangle.model.spec import TableSpec
 from quadrangle.model.tables import TABLES
 from quadrangle.operators import rules
+from quadrangle.operators.differences import row_versions
 from quadrangle.operators.joins import lookup, union_all
+from quadrangle.operators.parallel import run_concurrently
 from quadrangle.plans.loading.full_load import ensure_loaded
 from quadrangle.plans.loading.judging import judge_rows, parents_first, row_address
 from quadrangle.plans.reports import publishing
-from quadrangle.sources.scratch import materialize, materialize_counted
+from quadrangle.sources.scratch import materialize
 from quadrangle.sources.staged import NextSnapshot, Source, Tables, open_tables
 from quadrangle.sources.warehouse import Change, Warehouse
 
@@ -35,43 +36,40 @@ def incremental_load(
 def apply_snapshot(warehouse: Warehouse, earlier: Tables, later: Tables) -> DataFrame:
     """Make a load of ``earlier`` into what a full load of ``later`` would be, quarantine included.
 
-    Only the keys that changed or are affected by a change are judged again, and only tables in which
+    Only the keys that changed or are affected by a change are judged again, and only the key ranges in which
     that makes a difference are written, all in one commit. Applying a snapshot again changes nothing.
-    Raises ``ValueError`` if other jobs have changed the tables since their load.
+    Raises ``ValueError`` if other jobs have changed the tables since their load; ``update_rows``,
+    ``delete_rows`` and ``insert_related`` work on such tables.
     """
-    for name in TABLES:
-        files = warehouse.files(name)
-        if len(files.current_writes()) != 1 or not files.notes().get("is_snapshot"):
-            raise ValueError(f"{name} no longer holds just a loaded snapshot; run a full load instead")
-    change, differences = Change(warehouse), {}
+    specs = [spec for spec in TABLES.values() if spec.name in warehouse]
+    for spec in specs:
+        if not warehouse.holds_snapshot(spec.name):
+            raise ValueError(f"{spec.name} no longer holds just a loaded snapshot; run a full load instead")
+    spark, change, differences = warehouse.spark, Change(warehouse), {}
 
     def advance(spec: TableSpec) -> DataFrame:
-        key, contents = spec.primary_key, warehouse.contents(spec.name)
+        key = spec.primary_key
         affected = materialize(_affected_keys(spec, earlier[spec.name], later[spec.name], differences))
-        offered = materialize(lookup(later[spec.name], affected, key, "semi"))
-        unaffected = lookup(contents, affected, key, "anti")
-        holders = {"unique": unaffected.where("rejection IS NULL")} if spec.unique else {}
-        judged = materialize(judge_rows(offered, spec, change, holders=holders))
-        differing, n_differing = materialize_counted(_difference(spec, lookup(contents, affected, key, "semi"), judged))
-        differences[spec.name] = differing
-        if n_differing:
-            change.rewrite(spec.name, union_all([unaffected, judged]), is_snapshot=True)
-        reported = lookup(differing.where("action IS NOT NULL"), affected, key)
+
+        def judge() -> DataFrame:
+            offered = materialize(lookup(later[spec.name], affected, key, "semi"))
+            holders = {"unique": lookup(warehouse[spec.name], affected, key, "anti")} if spec.unique else {}
+            return materialize(judge_rows(offered, spec, change, holders=holders))
+
+        held, judged = run_concurrently(spark, lambda: materialize(warehouse.find(spec.name, affected)), judge)
+        differing = differences[spec.name] = materialize(_difference(spec, held, judged))
+        change.patch(spec.name, *(_differing_rows(rows, differing, key) for rows in (held, judged)), is_snapshot=True)
+        reported = lookup(differing.where("is_stored"), affected, key)
         return reported.select(*row_address(spec), "action", (~F.col("is_edited")).alias("cascaded"))
 
-    changes = parents_first(warehouse.spark, TABLES.values(), advance)
+    changes = parents_first(spark, specs, advance)
     change.commit()
     return union_all(changes)
 
 
 def _sides(earlier: DataFrame, later: DataFrame, columns: list[str], *kept: str) -> DataFrame:
     """The ``kept`` columns of each version of a row that the sides hold unequally often, with both counts."""
-    both = union_all(
-        rows.select(*kept, row_digest(columns).alias("version"), F.lit(is_later).alias("is_later"))
-        for rows, is_later in ((earlier, False), (later, True))
-    )
-    counts = F.count_if(~F.col("is_later")).alias("n_earlier"), F.count_if("is_later").alias("n_later")
-    return both.groupBy(*kept, "version").agg(*counts).where("n_earlier != n_later")
+    return row_versions(earlier, later, columns, *kept).where("n_earlier != n_later")
 
 
 def _affected_keys(
@@ -92,8 +90,13 @@ def _affected_keys(
 
 
 def _difference(spec: TableSpec, before: DataFrame, after: DataFrame) -> DataFrame:
-    """The primary keys whose rows differ, with a null ``action`` if only their quarantined rows do."""
+    """The primary keys whose stored row or whose quarantined rows differ, and for a stored row the ``action``."""
     versions = _sides(before, after, [*spec.columns, "rejection", "reason"], *spec.primary_key, "rejection")
     left, came = (F.bool_or(F.expr(f"rejection IS NULL AND {side} > 0")) for side in ("n_earlier", "n_later"))
     action = F.when(left & came, "updated").when(left, "deleted").when(came, "inserted")
-    return versions.groupBy(*spec.primary_key).agg(action.alias("action"))
+    return versions.groupBy(*spec.primary_key, F.isnull("rejection").alias("is_stored")).agg(action.alias("action"))
+
+
+def _differing_rows(rows: DataFrame, differing: DataFrame, key: tuple[str, ...]) -> DataFrame:
+    marked = rows.withColumn("is_stored", F.isnull("rejection"))
+    return lookup(marked, differing, [*key, "is_stored"], "semi").drop("is_stored")

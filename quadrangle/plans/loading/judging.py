@@ -24,13 +24,21 @@ BROADCAST_KEYS = 1_000_000
 
 def parents_first(spark: SparkSession, specs: Iterable[TableSpec], work: Callable[[TableSpec], Result]) -> list[Result]:
     """Work on each table after its parents, and side by side on those that are ready."""
-    waiting, results = list(specs), []
+    return [result for level in _levels(specs) for result in map_concurrently(spark, work, level)]
+
+
+def parents_last(spark: SparkSession, specs: Iterable[TableSpec], work: Callable[[TableSpec], Result]) -> list[Result]:
+    """Work on each table after its children, and side by side on those that are ready."""
+    return [result for level in reversed(_levels(specs)) for result in map_concurrently(spark, work, level)]
+
+
+def _levels(specs: Iterable[TableSpec]) -> list[list[TableSpec]]:
+    waiting, levels = list(specs), []
     while waiting:
         unfinished = {spec.name for spec in waiting}
-        ready = [spec for spec in waiting if unfinished.isdisjoint(spec.parents)]
-        results += map_concurrently(spark, work, ready)
-        waiting = [spec for spec in waiting if spec not in ready]
-    return results
+        levels.append([spec for spec in waiting if unfinished.isdisjoint(spec.parents)])
+        waiting = [spec for spec in waiting if spec not in levels[-1]]
+    return levels
 
 
 def row_address(spec: TableSpec) -> list[Column]:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from quadrangle.functions.text import row_digest
 from quadrangle.model.tables import TABLES
-from quadrangle.operators.joins import union_all
+from quadrangle.operators.joins import name_rows, union_all
 from quadrangle.operators.parallel import map_concurrently
 from quadrangle.plans.intake.appends import resume_intake_after_stop
 from quadrangle.sources.folders import file_sizes
@@ -25,39 +25,48 @@ def compact_stored_tables(
 
     An empty ``target`` first gets the feed of ``source`` applied. Quarantines, ledgers and highest ids keep
     their content. Returns each table's rows and data files before and after, superseded files included.
-    Those that this run wrote are removed; those of earlier runs are logged for you to expire.
+    Those that this run wrote are removed. Those of earlier runs are never deleted by the library: they are
+    listed in ``<target>/compaction_leftovers`` for you to expire, and count among the files until then.
     """
     warehouse = Warehouse(spark, target)
     if not any(name in warehouse for name in TABLES):
         resume_intake_after_stop(spark, source, warehouse.root)
     held = [name for name in TABLES if name in warehouse]
-    return union_all(map_concurrently(spark, lambda name: compact(warehouse, name, file_mb << 20), held))
+    report = union_all(map_concurrently(spark, lambda name: compact(warehouse, name, file_mb << 20), held))
+    leftovers = [folder for name in held for folder in warehouse.files(name).superseded_folders()]
+    warehouse.files("compaction_leftovers").replace(name_rows(spark, "folder", leftovers))
+    if leftovers:
+        log.warning("%d superseded folders can be expired; see %s/compaction_leftovers", len(leftovers), warehouse.root)
+    return report
 
 
 def compact(warehouse: Warehouse, name: str, file_bytes: int) -> DataFrame:
     """Compact one table unless it is compact already, and return its row of the report."""
     files = warehouse.files(name)
 
-    def data_files(write_id: str = "*", section: str = "stored") -> list[int]:
-        return file_sizes(warehouse.spark, f"{files.path(write_id)}/section={section}/part-*.parquet")
+    def data_files(part: str = "*/section=stored/*") -> list[int]:
+        return file_sizes(warehouse.spark, f"{files.path(part)}/part-*.parquet")
 
-    def merged(rows: DataFrame, section: str) -> tuple[DataFrame, bool]:
-        sizes = [size for write_id in writes for size in data_files(write_id, section)]
-        n_files = max(math.ceil(sum(sizes) / file_bytes), 1)
-        return rows.coalesce(n_files), n_files < len(sizes)
+    def current_files(section: str) -> list[int]:
+        return [size for part in files.current_parts(f"section={section}/*") for size in data_files(part)]
 
-    writes, files_before, before = files.current_writes(), len(data_files()), _checksum(warehouse.contents(name))
-    stored, is_scattered = merged(warehouse.stored(name), "stored")
-    if is_scattered:
+    def files_needed(sizes: list[int]) -> int:
+        return max(math.ceil(sum(sizes) / file_bytes), 1)
+
+    files_before, before, sizes = len(data_files()), _checksum(warehouse.contents(name)), current_files("stored")
+    # Files that are half full on average are left alone. Tiny ones can shrink so much that they merge a second time.
+    while len(sizes) > files_needed(sizes) and sum(sizes) < len(sizes) * file_bytes / 2:
+        stored, quarantine, n_files = warehouse.stored(name), warehouse.quarantine(name), files_needed(sizes)
+        if n_files == 1:
+            stored, quarantine = stored.coalesce(1), quarantine.coalesce(files_needed(current_files("quarantine")))
         change = Change(warehouse)
-        rows = stored.union(merged(warehouse.quarantine(name), "quarantine")[0])
-        is_snapshot = len(writes) == 1 and files.notes().get("is_snapshot", False)
-        if _checksum(change.rewrite(name, rows, is_snapshot=is_snapshot)) != before:
+        merged = change.rewrite(name, stored.union(quarantine), n_files, is_snapshot=warehouse.holds_snapshot(name))
+        if _checksum(merged) != before:
             raise RuntimeError(f"the merged files of {name} do not hold the same rows, so they were not committed")
         change.commit()
+        sizes = current_files("stored")
     warehouse.refresh_catalog(name)
-    if left := files.expire():
-        log.warning("these superseded folders are from earlier runs and can be expired: %s", ", ".join(left))
+    files.expire()
 
     figures = {"rows_before": before.n_stored, "rows_after": warehouse[name].count()}
     figures |= {"files_before": files_before, "files_after": len(data_files())}

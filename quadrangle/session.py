@@ -8,8 +8,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Stored and quarantined rows then go to their folders without being sorted first.
-    "spark.sql.maxConcurrentOutputFileWriters": "3",
+    # Stored, quarantined and logged rows then go to their folders without being sorted first.
+    "spark.sql.maxConcurrentOutputFileWriters": "5",
     # Loads and iterative jobs come back to more generated classes than the default of 100.
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording a Python call site for every expression slows the building of plans.

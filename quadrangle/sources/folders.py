@@ -3,11 +3,11 @@
 import logging
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator
 from contextlib import closing, contextmanager
 from functools import cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 log = logging.getLogger(__name__)
 
@@ -47,6 +47,11 @@ def file_sizes(spark: SparkSession, pattern: str) -> list[int]:
     return [status.getLen() for status in file_system.globStatus(location) or ()]
 
 
+def folder_bytes(spark: SparkSession, folder: str) -> int:
+    file_system, location = _resolve(spark, folder)
+    return file_system.getContentSummary(location).getLength()
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Make a new, small file."""
     file_system, location = _resolve(spark, path)
@@ -67,17 +72,18 @@ def rename(spark: SparkSession, path: str, new_path: str) -> None:
         raise OSError(f"cannot rename {path} to {new_path}")
 
 
-def write_new(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
-    """Write Parquet to a folder that must not exist yet, and remember that this run made it."""
-    rows.write.parquet(folder, mode="errorifexists", partitionBy=list(partition_by))
+def write_new(folder: str, write: Callable[[str], None]) -> None:
+    """Have ``write`` fill a folder whose name has never been used, and remember that this run made it."""
+    write(folder)
     _own_folders.add(folder)
 
 
 def remove_if_own(spark: SparkSession, folder: str) -> bool:
-    """Remove a folder only if ``write_new`` made it in this run, and say whether it is gone."""
-    if folder not in _own_folders:
+    """Remove a folder only if it is, or lies in, one that ``write_new`` made in this run. Says whether it is gone."""
+    steps = folder.split("/")
+    if ".." in steps or _own_folders.isdisjoint("/".join(steps[: n + 1]) for n in range(len(steps))):
         return False
-    _own_folders.remove(folder)
+    _own_folders.discard(folder)
     file_system, location = _resolve(spark, folder)
     return file_system.delete(location, True)
 

@@ -4,12 +4,14 @@ Each write goes to a new numbered subfolder, and counts only once a marker file
 a manifest commits all writes with its token at a stroke. Nothing is overwritten, so a job can be
 stopped at any point and can replace the table that it is reading. There must be one writer per
 table at a time.
+
+A *part* is one partition folder of a write. A *patch* is a write that stands in for some parts of earlier ones.
 """
 
 import json
 import re
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 
@@ -21,7 +23,11 @@ from quadrangle.sources.folders import is_file, matching_paths, read_text, remov
 WRITE_ID = "write_id"
 """The partition column that names a row's write as ``<number>-<token>-<kind>``; later sorts higher."""
 
+REPLACED_PARTS = "replaced_parts"
+"""The note in which a patch lists the parts that it and earlier patches stand in for, as ``<write id>/<folders>``."""
+
 REPLACE = "replace"
+PATCH = "patch"
 _MERGE = "merge-"
 _MARKER = "_COMMITTED"
 _NOTES = "_notes.json"
@@ -50,7 +56,7 @@ def numbers_of(write_id: str) -> range:
 
 
 class VersionedTable:
-    """A table made of its newest committed replacement and the committed appends after it.
+    """A table made of its newest committed replacement and the committed appends and patches after it.
 
     ``manifests`` is the folder in which commits that span several tables are recorded.
     """
@@ -72,16 +78,34 @@ class VersionedTable:
                 current.append(write_id)
         return current[::-1]
 
-    def notes(self) -> dict[str, Any]:
-        """What was noted with the current replacement."""
-        paths = [f"{self.path(write_id)}/{_NOTES}" for write_id in self.current_writes()[:1]]
+    def notes(self, writes: Sequence[str] | None = None) -> dict[str, Any]:
+        """What was noted with the newest patch among the current writes, or else with their replacement."""
+        writes = self.current_writes() if writes is None else writes
+        noting = [*writes[:1], *(write_id for write_id in writes if kind_of(write_id) == PATCH)]
+        paths = [f"{self.path(write_id)}/{_NOTES}" for write_id in noting[-1:]]
         return json.loads(read_text(self.spark, paths[0])) if paths and is_file(self.spark, paths[0]) else {}
 
+    def replaced_parts(self, writes: Sequence[str]) -> list[str]:
+        """The parts that the patches among ``writes`` stand in for."""
+        return self.notes(writes)[REPLACED_PARTS] if PATCH in map(kind_of, writes) else []
+
+    def parts(self, pattern: str) -> list[str]:
+        """The parts of any write whose folders match a pattern and still exist."""
+        paths = matching_paths(self.spark, self.path(f"*/{pattern}"))
+        return [path.rpartition(f"/{WRITE_ID}=")[2] for path in paths]
+
+    def current_parts(self, pattern: str) -> list[str]:
+        writes = self.current_writes()
+        current, replaced = set(writes), set(self.replaced_parts(writes))
+        return [part for part in self.parts(pattern) if part.partition("/")[0] in current and part not in replaced]
+
     def superseded_folders(self) -> list[str]:
-        """Replaced or abandoned folders, which may be expired once no query reads them."""
+        """Replaced or abandoned writes and parts, which may be expired once no query reads them."""
         current = self.current_writes()
-        older = {name for name in self._write_ids("*") if name < max(current, default="")}
-        return [self.path(name) for name in sorted(older.difference(current))]
+        older = {name for name in self._write_ids("*") if name < max(current, default="")}.difference(current)
+        if replaced := self.replaced_parts(current):
+            older |= set(replaced).intersection(self.parts("/".join("*" * replaced[0].count("/"))))
+        return [self.path(name) for name in sorted(older)]
 
     def expire(self) -> list[str]:
         """Remove the superseded folders that this run wrote, and return those of earlier runs, which stay."""
@@ -110,18 +134,19 @@ class VersionedTable:
         partition_by: Sequence[str] = (),
         token: str | None = None,
         notes: Mapping[str, Any] | None = None,
+        write: Callable[[str], None] | None = None,
     ) -> "StagedWrite":
-        """Write the files of a replacement or an append without making them part of the table yet."""
+        """Write files without making them part of the table yet. ``write`` puts the rows in a folder its own way."""
         last = max((numbers_of(name)[-1] for name in self._write_ids("*")), default=0)
         write_id = f"{last + 1:010d}-{token or new_token()}-{kind}"
-        write_new(rows, self.path(write_id), partition_by)
+        write_new(self.path(write_id), write or rows.write.partitionBy(*partition_by).parquet)
         if notes:
             write_text(self.spark, f"{self.path(write_id)}/{_NOTES}", json.dumps(notes))
         written = self.read(rows.schema, [write_id]).selectExpr([f"`{name}`" for name in rows.columns])
         return StagedWrite(self.path(write_id), written)
 
     def read(self, schema: StructType | str | None = None, writes: Sequence[str] | None = None) -> DataFrame:
-        """The rows of the table, or of some of its writes, with their ``write_id``."""
+        """The rows of the table, or of some of its writes, with their ``write_id``. Replaced parts are included."""
         writes = self.current_writes() if writes is None else writes
         if not writes:
             raise FileNotFoundError(f"nothing has been written to {self.folder}")
@@ -145,6 +170,10 @@ class StagedWrite:
     folder: str
     rows: DataFrame
 
+    @property
+    def write_id(self) -> str:
+        return self.folder.rpartition(f"/{WRITE_ID}=")[2]
+
     def commit(self) -> DataFrame:
         """Make the write part of its table, and return its rows."""
         touch(self.rows.sparkSession, f"{self.folder}/{_MARKER}")

@@ -1,11 +1,16 @@
 """The stored tables: Parquet folders under one root, optionally visible in the SQL catalog.
 
-A *load* gives a table new contents and a fresh start. Appends and *rewrites* continue that load: they
+A *load* gives a table new contents and a fresh start. Appends, *patches* and *rewrites* continue that load: they
 keep its ledger of feed lines, and never let an id be issued that the table has held since.
+
+Every large write is cut into sorted ranges of the primary key. A patch changes rows by writing again just the
+ranges that hold them, and logs the rows that went and came, from which summaries can be kept current.
 """
 
 import hashlib
 import re
+from collections.abc import Iterable, Sequence
+from itertools import accumulate
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,9 +18,27 @@ from pyspark.sql import functions as F
 
 from quadrangle.functions.text import sql_strings
 from quadrangle.model.tables import TABLES
-from quadrangle.sources.folders import matching_paths, output_folder, touch
+from quadrangle.operators.joins import lookup, union_all
+from quadrangle.sources import catalog
+from quadrangle.sources.folders import folder_bytes, matching_paths, output_folder, remove_if_own, touch
+from quadrangle.sources.key_ranges import KEY_RANGE, ROWS_PER_RANGE, in_key_ranges, near_ids
 from quadrangle.sources.staged import CELLS_TYPE, Tables
-from quadrangle.sources.versioned import REPLACE, WRITE_ID, StagedWrite, VersionedTable, append_kind, kind_of, new_token
+from quadrangle.sources.versioned import (
+    PATCH,
+    REPLACE,
+    REPLACED_PARTS,
+    WRITE_ID,
+    StagedWrite,
+    VersionedTable,
+    append_kind,
+    kind_of,
+    new_token,
+)
+
+ROWS_PER_RANGE_SETTING = "spark.quadrangle.rowsPerRange"
+
+PART = "part"
+"""The column in which ``Warehouse.find`` names the folder that holds a row."""
 
 INTAKE = "intake"
 """The label of appends from the feed, whose lines are recorded in the table's ledger."""
@@ -23,7 +46,7 @@ INTAKE = "intake"
 REPLAY = "replay"
 """The label of an append whose rejected rows are the table's whole quarantine from then on."""
 
-# What the files may hold besides a table's own columns: why a row was rejected, and the feed line that it came from.
+# What the files may hold besides a table's own columns: why a row was rejected, and the line or file it came from.
 AUDIT_COLUMNS = {
     "rejection": "string",
     "reason": "string",
@@ -31,14 +54,19 @@ AUDIT_COLUMNS = {
     "batch_id": "bigint",
     "decided_at": "timestamp_ntz",
     "cells": CELLS_TYPE,
+    "source_file": "string",
 }
 _LEDGER_SCHEMA = (
     "line_id bigint, batch_id bigint, outcome string, new_id bigint, reason string, decided_at timestamp_ntz"
 )
 _STORED = "stored"
 _QUARANTINE = "quarantine"
+_WENT = "went"
+_CAME = "came"
+_LEAST_ROW_BYTES = 2
 _PUBLISHED_IN = "_published-in-"
-_BASE_PARTITION = "base"
+_PLACE = (WRITE_ID, "section", KEY_RANGE)
+_PART = f"concat({WRITE_ID}, '/section=', section, '/{KEY_RANGE}=', {KEY_RANGE})"
 
 
 class Warehouse:
@@ -59,6 +87,7 @@ class Warehouse:
         self.database = database or min(self._published_in(), default=own_name)
         if not re.fullmatch(r"\w+", self.database):
             raise ValueError(f"not a plain database name: {self.database!r}")
+        self.rows_per_range = int(spark.conf.get(ROWS_PER_RANGE_SETTING, str(ROWS_PER_RANGE)))
         self._registered: set[str] = set()
 
     def __contains__(self, name: str) -> bool:
@@ -80,26 +109,64 @@ class Warehouse:
     def offered(self, name: str, writes: list[str] | None = None) -> DataFrame:
         """Stored and quarantined rows together, with the audit columns."""
         writes = self.files(name).current_writes() if writes is None else writes
-        audit = ", ".join(f"{column} {sql_type}" for column, sql_type in AUDIT_COLUMNS.items())
-        rows = self.files(name).read(f"{TABLES[name].ddl}, {audit}, {WRITE_ID} string, section string", writes)
+        rows = self._read(name, writes)
+        if PATCH in map(kind_of, writes):
+            rows = _without_parts(rows, self.files(name).replaced_parts(writes))
+            rows = rows.where(f"section IN ('{_STORED}', '{_QUARANTINE}')")
         replays = [write_id for write_id in writes if kind_of(write_id) == append_kind(REPLAY)]
         return rows.where(f"section = '{_STORED}' OR {WRITE_ID} >= '{replays[-1]}'") if replays else rows
 
     def stored(self, name: str) -> DataFrame:
         """The rows of a table with the audit columns, which say where each came from."""
-        return self.offered(name).where(f"section = '{_STORED}'").drop("section", WRITE_ID)
+        return self.offered(name).where(f"section = '{_STORED}'").drop(*_PLACE)
 
     def quarantine(self, name: str) -> DataFrame:
         """The rows rejected since the table was last loaded, with their reasons."""
-        return self.offered(name).where(f"section = '{_QUARANTINE}'").drop("section", WRITE_ID)
+        return self.offered(name).where(f"section = '{_QUARANTINE}'").drop(*_PLACE)
 
     def contents(self, name: str, otherwise: Tables | None = None) -> DataFrame:
         """All that a rewrite must carry over. A table that the warehouse lacks starts from ``otherwise``."""
         if otherwise is None or name in self:
-            return self.offered(name).drop("section", WRITE_ID)
+            return self.offered(name).drop(*_PLACE)
         blanks = (f"CAST(NULL AS {sql_type}) AS {column}" for column, sql_type in AUDIT_COLUMNS.items())
         return otherwise[name].selectExpr(*TABLES[name].columns, *blanks)
 
+    def find(self, name: str, keys: DataFrame) -> DataFrame:
+        """The contents with one of the distinct primary ``keys``, and the ``part`` of each. ``keys`` is read twice."""
+        key = TABLES[name].primary_key
+        nearby = self.offered(name).where(near_ids(keys, key[0])).withColumn(PART, F.expr(_PART)).drop(*_PLACE)
+        return lookup(nearby, keys.select(*key), key, "semi")
+
+    def changes_since(self, name: str, write_id: str) -> DataFrame | None:
+        """The stored rows that went or came after a write, as the structs ``old`` and ``new``, of which one is null.
+
+        No other row is read. The result is None if the changes are no longer on record, as after a rewrite.
+        """
+        files = self.files(name)
+        if write_id not in (writes := files.current_writes()):
+            return None
+        later = writes[writes.index(write_id) + 1 :]
+        appends = {write for write in later if kind_of(write) != PATCH}
+        overtaken = {part for part in files.replaced_parts(writes) if part.partition("/")[0] in appends}
+        if overtaken and not overtaken <= set(files.parts("*/*")):
+            return None
+        rows = self._read(name, later or writes).where(F.lit(bool(later)))
+        is_change = f"section IN ('{_WENT}', '{_CAME}') OR (section = '{_STORED}' AND {WRITE_ID} LIKE '%-append-%')"
+        row, went = F.struct(*TABLES[name].columns), F.col("section") == _WENT
+        return rows.where(is_change).select(F.when(went, row).alias("old"), F.when(~went, row).alias("new"))
+
+    def holds_snapshot(self, name: str) -> bool:
+        """Whether a table is just what a full or incremental load left."""
+        writes = self.files(name).current_writes()
+        return set(map(kind_of, writes[1:])) <= {PATCH} and self.files(name).notes(writes).get("is_snapshot", False)
+
+    def is_large(self, name: str, parts: Iterable[str] | None = None) -> bool:
+        """Whether a table, or some of its writes or parts, takes enough bytes to hold over a range of rows."""
+        files = self.files(name)
+        folders = map(files.path, files.current_writes() if parts is None else parts)
+        n_bytes = accumulate(folder_bytes(self.spark, folder) for folder in folders)
+        return any(so_far > _LEAST_ROW_BYTES * self.rows_per_range for so_far in n_bytes)
+
     def highest_id(self, name: str) -> int | None:
         """The highest key that any row has had since the load, even if it was quarantined or is gone."""
         noted = F.lit(self.files(name).notes().get("highest_id"))
@@ -139,33 +206,61 @@ class Warehouse:
 
     def append(self, name: str, rows: DataFrame, label: str = "rows") -> DataFrame:
         """Add ``rows`` to a table, and return them as written."""
-        written = self.files(name).append(_with_section(rows), label, ["section"])
+        written = self.stage(name, rows, append_kind(label)).commit()
         self.refresh_catalog(name)
-        return written.drop("section")
+        return written.drop(*_PLACE)
+
+    def ranges_for(self, n_rows: int) -> int:
+        """Rounding to the nearest lets a range grow by half before it is split."""
+        return max(round(n_rows / self.rows_per_range), 1)
+
+    def stage(self, name: str, rows: DataFrame, kind: str, n_ranges: int | None = None, **options: Any) -> StagedWrite:
+        """Write rows in ``n_ranges`` key ranges, without committing them.
+
+        Rows of unknown number are written as they come, and written again only if they turn out to be many.
+        """
+        arranged = in_key_ranges(_with_section(rows), TABLES[name].primary_key, n_ranges or 1, ["section"])
+        written = self.files(name).stage(arranged, kind, _PLACE[1:], **options)
+        may_be_many = n_ranges is None and self.is_large(name, [written.write_id])
+        if not may_be_many or (n_ranges := self.ranges_for(written.rows.count())) == 1:
+            return written
+        in_ranges = self.stage(name, written.rows, kind, n_ranges, **options)
+        if not remove_if_own(self.spark, written.folder):
+            raise OSError(f"cannot withdraw the first draft of a write, {written.folder}")
+        return in_ranges
 
     def qualified(self, name: str) -> str:
         """The SQL name of a table, view or function of this warehouse."""
         return f"{self.database}.{name}"
 
     def register(self, name: str) -> str:
-        """Expose a table as an external catalog table that follows later writes."""
+        """Expose a table in the SQL catalog, where it follows later writes."""
         if name not in self._registered:
             touch(self.spark, f"{self.root}/{name}/{_PUBLISHED_IN}{self.database}")
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {sql_strings(self.root)}")
-            self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {self.qualified(name)} "
-                f"({TABLES[name].ddl}, {WRITE_ID} string) USING parquet "
-                f"PARTITIONED BY ({WRITE_ID}) LOCATION {sql_strings(self.files(name).folder)}"
-            )
-            self.refresh_catalog(name)
+            self.create_database()
+            self._show(self.database, name)
             self._registered.add(name)
         return self.qualified(name)
 
+    def create_database(self) -> None:
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {sql_strings(self.root)}")
+
     def refresh_catalog(self, name: str) -> None:
-        """Point a table's partitions at its current writes wherever it is registered."""
+        """Show a table's current rows wherever it is registered."""
         for database in self._published_in(name):
             if self.spark.catalog.tableExists(f"{database}.{name}"):
-                _point_partitions(f"{database}.{name}", self.files(name))
+                self._show(database, name)
+
+    def _show(self, database: str, name: str) -> None:
+        files = self.files(name)
+        folders = map(files.path, files.current_parts(f"section={_STORED}/{KEY_RANGE}=*"))
+        ranges = {catalog.partition_of(folder): folder for folder in folders}
+        catalog.show_ranges(self.spark, f"{database}.{name}", TABLES[name], files.folder, ranges)
+
+    def _read(self, name: str, writes: Sequence[str]) -> DataFrame:
+        columns = AUDIT_COLUMNS | dict.fromkeys(_PLACE, "string")
+        extra = ", ".join(f"{column} {sql_type}" for column, sql_type in columns.items())
+        return self.files(name).read(f"{TABLES[name].ddl}, {extra}", writes)
 
     def _published_in(self, name: str = "*") -> list[str]:
         notes = matching_paths(self.spark, f"{self.root}/{name}/{_PUBLISHED_IN}*")
@@ -182,35 +277,75 @@ class Change:
         self.warehouse = warehouse
         self._token = new_token()
         self._staged: dict[str, StagedWrite] = {}
-        self._appended: set[str] = set()
+        # For each table that keeps its earlier writes, the parts of them that are being replaced.
+        self._continued: dict[str, list[str]] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         """The rows that a table is going to hold."""
         if name not in self._staged:
             return self.warehouse[name]
-        new = self._staged[name].rows.where(f"section = '{_STORED}'").selectExpr(TABLES[name].columns)
-        return self.warehouse[name].union(new) if name in self._appended else new
+        rows = [self._staged[name].rows]
+        if name in self._continued:
+            rows.append(_without_parts(self.warehouse.offered(name), self._continued[name]))
+        return union_all(part.where(f"section = '{_STORED}'").selectExpr(TABLES[name].columns) for part in rows)
 
-    def load(self, name: str, rows: DataFrame, **notes: Any) -> DataFrame:
+    def __contains__(self, name: str) -> bool:
+        """Whether this change writes to a table."""
+        return name in self._staged
+
+    def load(self, name: str, rows: DataFrame, n_ranges: int | None = None, **notes: Any) -> DataFrame:
         """Give a table new contents and a fresh start."""
-        return self._stage(name, rows, REPLACE, {"load": self._token} | notes)
+        return self._stage(name, rows, REPLACE, n_ranges, {"load": self._token} | notes)
 
-    def rewrite(self, name: str, rows: DataFrame, *, restart_ids: bool = False, **notes: Any) -> DataFrame:
+    def rewrite(
+        self, name: str, rows: DataFrame, n_ranges: int | None = None, *, restart_ids: bool = False, **notes: Any
+    ) -> DataFrame:
         """Give a table new contents, but keep its ledger and, unless ids restart, its highest id."""
-        if name not in self.warehouse:
-            return self.load(name, rows, **notes)
-        self.warehouse.ledger(name)
+        warehouse = self.warehouse
+        if name not in warehouse:
+            return self.load(name, rows, n_ranges, **notes)
+        warehouse.ledger(name)
         if TABLES[name].identity and not restart_ids:
-            notes["highest_id"] = self.warehouse.highest_id(name)
-        return self.load(name, rows, **notes | {"load": self.warehouse.files(name).notes().get("load", "first")})
+            notes["highest_id"] = warehouse.highest_id(name)
+        if n_ranges is None and warehouse.is_large(name):
+            n_ranges = warehouse.ranges_for(warehouse.offered(name).count())
+        return self.load(name, rows, n_ranges, **notes | {"load": warehouse.files(name).notes().get("load", "first")})
 
     def append(self, name: str, rows: DataFrame, label: str = "rows") -> DataFrame:
-        self._appended.add(name)
-        return self._stage(name, rows, append_kind(label), {})
+        self._continued[name] = []
+        return self._stage(name, rows, append_kind(label), None, {})
+
+    def patch(self, name: str, old: DataFrame, new: DataFrame, *, is_snapshot: bool = False) -> None:
+        """Exchange the ``old`` rows, as ``Warehouse.find`` gave them, for ``new`` ones. Both are read several times.
 
-    def record(self, files: VersionedTable, rows: DataFrame) -> DataFrame:
-        """Replace a report or ledger that has to agree with the tables."""
-        self._staged[files.folder] = files.stage(rows, REPLACE, token=self._token)
+        Only the ranges that hold an old row are written again, and nothing is written if there are no rows.
+        """
+        warehouse, spec = self.warehouse, TABLES[name]
+        highest_ids = dict(old.groupBy(PART).agg(F.max(spec.primary_key[0])).collect())
+        if not highest_ids and new.isEmpty():
+            return
+        warehouse.ledger(name)
+        parts, notes = sorted(highest_ids), warehouse.files(name).notes()
+        notes |= {REPLACED_PARTS: [*notes.get(REPLACED_PARTS, ()), *parts], "is_snapshot": is_snapshot}
+        if spec.identity:
+            notes["highest_id"] = max({notes.get("highest_id"), *highest_ids.values()} - {None}, default=None)
+
+        address = [PART, *spec.primary_key]
+        touched = warehouse.offered(name).where(_is_in_parts(parts)).withColumn(PART, F.expr(_PART)).drop(*_PLACE)
+        kept = lookup(touched, old.select(address).distinct(), address, "anti")
+        logged = (
+            rows.where("rejection IS NULL").select(*spec.columns, F.lit(section).alias("section"))
+            for section, rows in ((_WENT, old), (_CAME, new))
+        )
+        rows = union_all([_with_section(union_all([kept, new]).drop(PART)), *logged])
+        is_large = warehouse.is_large(name, parts)
+        n_ranges = warehouse.ranges_for(touched.count() - old.count() + new.count()) if is_large else None
+        self._continued[name] = parts
+        self._stage(name, rows, PATCH, n_ranges, notes)
+
+    def record(self, files: VersionedTable, rows: DataFrame, **options: Any) -> DataFrame:
+        """Replace a report, ledger or copy that has to agree with the tables; see ``VersionedTable.stage``."""
+        self._staged[files.folder] = files.stage(rows, REPLACE, token=self._token, **options)
         return self._staged[files.folder].rows
 
     def commit(self) -> None:
@@ -223,32 +358,22 @@ class Change:
             if name in staged:
                 self.warehouse.refresh_catalog(name)
 
-    def _stage(self, name: str, rows: DataFrame, kind: str, notes: dict[str, Any]) -> DataFrame:
-        files = self.warehouse.files(name)
-        self._staged[name] = files.stage(_with_section(rows), kind, ["section"], self._token, notes)
-        return self._staged[name].rows.drop("section")
+    def _stage(self, name: str, rows: DataFrame, kind: str, n_ranges: int | None, notes: dict[str, Any]) -> DataFrame:
+        self._staged[name] = self.warehouse.stage(name, rows, kind, n_ranges, token=self._token, notes=notes)
+        return self._staged[name].rows.drop(*_PLACE)
 
 
-def _point_partitions(table: str, files: VersionedTable) -> None:
-    """The first write's partition is moved, not dropped, so a view never reads the table empty or twice.
+def _is_in_parts(parts: Sequence[str]) -> str:
+    """A condition on partition columns alone, so the files of other parts are not opened."""
+    return f"{_PART} IN ({sql_strings(*parts)})" if parts else "false"
 
-    The table is external, so dropping a partition leaves its files alone.
-    """
-    sql = files.spark.sql
-    registered = {row.partition.partition("=")[2] for row in sql(f"SHOW PARTITIONS {table}").collect()}
-    first, *appends = files.current_writes()
-    wanted = {_BASE_PARTITION: first} | {write_id: write_id for write_id in appends}
-    for name in sorted(registered - set(wanted), reverse=True):
-        sql(f"ALTER TABLE {table} DROP PARTITION ({WRITE_ID} = '{name}')")
-    for name, write_id in wanted.items():
-        partition = f"PARTITION ({WRITE_ID} = '{name}')"
-        location = sql_strings(f"{files.path(write_id)}/section={_STORED}")
-        if name not in registered:
-            sql(f"ALTER TABLE {table} ADD {partition} LOCATION {location}")
-        elif name == _BASE_PARTITION:
-            sql(f"ALTER TABLE {table} {partition} SET LOCATION {location}")
+
+def _without_parts(rows: DataFrame, parts: Sequence[str]) -> DataFrame:
+    return rows.where(f"NOT {_is_in_parts(parts)}")
 
 
 def _with_section(rows: DataFrame) -> DataFrame:
+    if "section" in rows.columns:
+        return rows
     is_rejected = "rejection IS NOT NULL" if "rejection" in rows.columns else "false"
     return rows.selectExpr("*", f"if({is_rejected}, '{_QUARANTINE}', '{_STORED}') AS section")

@@ -4,8 +4,8 @@ from pathlib import Path
 import pytest
 
 from quadrangle import Warehouse, build_session
-from tests.support.messy import messy_tables
-from tests.support.rows import write_tables
+from tests.support.messy import messy_tables, revised_tables
+from tests.support.rows import next_snapshot, write_tables
 
 
 def pytest_addoption(parser):
@@ -48,7 +48,8 @@ def data_root() -> Path:
 @pytest.fixture(scope="session")
 def messy(request, tmp_path_factory) -> str:
     """A folder of small staged tables that are dense with awkward rows."""
-    return write_tables(tmp_path_factory.mktemp("messy"), **messy_tables(request.config.getoption("messy_seed")))
+    tables = messy_tables(request.config.getoption("messy_seed"))
+    return write_tables(tmp_path_factory.mktemp("messy"), **tables, **next_snapshot(revised_tables(tables)))
 
 
 @pytest.fixture(scope="session")

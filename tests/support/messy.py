@@ -7,6 +7,8 @@ import random
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 
+from quadrangle.sources.staged import STAGED_SCHEMAS
+
 # Moments around both clock changes, a month's end, the academic year's start and the epoch.
 MOMENTS = [
     datetime(2025, 3, 9, 1, 30),
@@ -258,3 +260,18 @@ def messy_tables(seed: int = 1) -> dict[str, list[dict]]:
         ),
         "intake_line": make.with_copies([make.line(key) for key in make.some_ids(1800)]),
     }
+
+
+def revised_tables(earlier: dict[str, list[dict]], seed: int = 1) -> dict[str, list[dict]]:
+    """A later snapshot of ``earlier``, in which rows were dropped, added, or given a null or another row's value."""
+    rng, later = random.Random(seed), {}
+    for name, rows in earlier.items():
+        key = STAGED_SCHEMAS[name].split()[0]
+
+        def edited(row: dict) -> dict:
+            column = rng.choice([column for column in row if column not in (key, "kind")])
+            return row | {column: rng.choice(rows).get(column) if rng.random() < 0.8 else None}
+
+        later[name] = [edited(row) if rng.random() < 0.3 else row for row in rows if rng.random() < 0.93]
+        later[name] += [edited(row) | {key: 7_000_000 + number} for number, row in enumerate(rows[::12])]
+    return later
