@@ -92,15 +92,20 @@ def load_and_apply_feed(
     staged, warehouse = open_tables(spark, source), Warehouse(spark, target)
     if reload:
         load_tables(staged, warehouse)
+    ledger = apply_feed(warehouse, staged)
+    verify(spark, warehouse)
+    return ledger
+
+
+def apply_feed(warehouse: Warehouse, staged: Tables) -> DataFrame:
+    """Insert the batches that a loaded warehouse has not seen under its own keys, and return the ledger."""
 
     def apply(spec: TableSpec) -> DataFrame:
         if spec.name not in warehouse:
             raise ValueError(f"{warehouse.root} lacks {spec.name}; run a full load first")
         return apply_batches(warehouse, staged, spec, stored_parents=True)
 
-    ledgers = parents_first(spark, FEED_TARGETS, apply)
-    verify(spark, warehouse)
-    return union_all(ledgers).drop("reason")
+    return union_all(parents_first(warehouse.spark, FEED_TARGETS, apply)).drop("reason")
 
 
 def event_totals_after_append(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:

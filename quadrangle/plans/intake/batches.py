@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quadrangle.model.spec import TableSpec
+from quadrangle.operators.bloom import might_be_among
 from quadrangle.operators.claims import losing_batches
-from quadrangle.operators.joins import distinct_keys, lookup, not_null, union_all
+from quadrangle.operators.joins import lookup, not_null, union_all
 from quadrangle.operators.parallel import run_concurrently
 from quadrangle.plans.intake.lines import judge_lines
 from quadrangle.plans.loading.inserts import key_conflict_reason, with_identity
@@ -131,9 +132,8 @@ def _rejected_batches(lines: DataFrame, spec: TableSpec, stored: DataFrame) -> D
     claims = lines.groupBy("batch_id", *key).agg(
         F.min("objection").alias("objection"), (F.count("*") > 1).alias("repeated")
     )
-    # Narrowing the table to the offered keys first lets a small feed be checked without shuffling it.
-    offered_before = lookup(stored.select(*key), distinct_keys(lines, *key), key, "semi")
-    stored_keys = offered_before.distinct().withColumn("stored", F.lit(True))
+    # Screening the table where it is scanned keeps the shuffle in proportion to the feed.
+    stored_keys = might_be_among(stored.select(*key), lines, key).distinct().withColumn("stored", F.lit(True))
     rejection = F.coalesce(F.min("objection"), F.lit("duplicate"))
     hopeless = materialize(
         lookup(claims, stored_keys, key, "left")

@@ -9,14 +9,15 @@ from pyspark.sql import functions as F
 
 from quadrangle.functions.text import folded
 from quadrangle.model.spec import Field, TableSpec
-from quadrangle.model.tables import EVENT_VOLUNTEER, FEEDBACK, TABLES
+from quadrangle.model.tables import EVENT_VOLUNTEER, FEEDBACK, FOREIGN_KEYS, TABLES
+from quadrangle.operators.bloom import might_be_among
 from quadrangle.operators.duplicates import repeated_keys, take_census
 from quadrangle.operators.joins import lookup, not_null, union_all
+from quadrangle.operators.parallel import map_concurrently
 from quadrangle.sources.feed import lines_for
+from quadrangle.sources.scratch import materialize_counted
 from quadrangle.sources.staged import Source, Tables, open_tables
 
-_FOREIGN_KEYS = [(spec, field) for spec in TABLES.values() for field in spec.foreign_keys]
-
 
 def tables_with_unique_ids(tables: Tables) -> set[str]:
     """The tables whose single-column key has no repeat, found by one cheap pass over the ids."""
@@ -76,6 +77,23 @@ def check_one_feedback(spark: SparkSession, source: Source) -> DataFrame:
     return _collisions(ratings, FEEDBACK.unique, F.min("feedback_id").alias("first_feedback_id"))
 
 
+def check_offered_keys(spark: SparkSession, source: Source) -> DataFrame:
+    """Report the ratings and volunteer pairs of the feed that their table holds already.
+
+    Each table is screened where it is scanned by a Bloom filter of the offered keys, so what is shuffled
+    follows the size of the feed and not that of the table. The few false hits drop out in an exact grouping.
+    """
+    tables = open_tables(spark, source)
+
+    def taken(spec: TableSpec) -> DataFrame:
+        offered, n_offered = materialize_counted(not_null(_offered_keys(tables, spec), *spec.supplied_key))
+        suspects = might_be_among(tables[spec.name].select(*spec.supplied_key), offered, spec.supplied_key, n_offered)
+        met = _collisions(union_all([suspects, offered]), spec.supplied_key)
+        return met.where("staged_rows > 0 AND offered_lines > 0").selectExpr(f"'{spec.name}' AS table_name", "*")
+
+    return union_all(map_concurrently(spark, taken, (FEEDBACK, EVENT_VOLUNTEER)))
+
+
 def _offered_keys(tables: Tables, spec: TableSpec) -> DataFrame:
     return lines_for(tables["intake_line"], spec).select("line_id", *spec.supplied_key).distinct()
 
@@ -99,16 +117,16 @@ def check_foreign_key(spark: SparkSession, source: Source) -> DataFrame:
 
     Nulls pass, and an invalid parent still counts as present, so nothing cascades.
     """
-    return _missing_ids(open_tables(spark, source), _FOREIGN_KEYS)
+    return missing_ids(open_tables(spark, source), FOREIGN_KEYS)
 
 
 def check_optional_foreign_key(spark: SparkSession, source: Source) -> DataFrame:
     """Report only the unknown students on tickets, the one parent that a row may go without."""
-    optional = [(spec, field) for spec, field in _FOREIGN_KEYS if not field.required]
-    return _missing_ids(open_tables(spark, source), optional)
+    optional = [(spec, field) for spec, field in FOREIGN_KEYS if not field.required]
+    return missing_ids(open_tables(spark, source), optional)
 
 
-def _missing_ids(tables: Tables, keys: list[tuple[TableSpec, Field]]) -> DataFrame:
+def missing_ids(tables: Tables, keys: list[tuple[TableSpec, Field]]) -> DataFrame:
     """Check any number of foreign keys with one scan of each child and one join, on a row per id."""
 
     def ids(table: str, columns: list[str]) -> DataFrame:

@@ -10,8 +10,9 @@ from quadrangle.model.spec import TableSpec
 from quadrangle.model.tables import TABLES
 from quadrangle.operators import rules
 from quadrangle.operators.binding import align, coerce
+from quadrangle.operators.bloom import might_be_among
 from quadrangle.operators.duplicates import repeated_keys
-from quadrangle.operators.joins import distinct_keys, lookup, not_null
+from quadrangle.operators.joins import lookup, not_null
 from quadrangle.operators.ordering import number_rows
 from quadrangle.operators.parallel import map_concurrently
 from quadrangle.sources.scratch import materialize_measured
@@ -93,8 +94,8 @@ def _with_key_conflicts(rows: DataFrame, spec: TableSpec, stored: DataFrame) ->
     if not key:
         return rows.withColumn("key_conflict", F.lit(None))
     compared = dict(zip((f"_key_{name}" for name in key), map(F.expr, rules.key_values(spec, key))))
-    offered, names = rows.withColumns(compared), list(compared)
-    held = lookup(stored.withColumns(compared), distinct_keys(offered, *names), names, "semi")
+    offered, names = materialize(rows.withColumns(compared)), list(compared)
+    held = might_be_among(stored.withColumns(compared), offered, names)
     conflicts = repeated_keys(offered.select(names).unionByName(held.select(names)), names).select(
         *names, F.lit(key_conflict_reason(spec)).alias("key_conflict")
     )
