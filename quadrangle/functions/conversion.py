@@ -16,6 +16,12 @@ NOTATIONS = {
     "timestamp_ntz": f"{_DATE}[ T]{_TIME}",
 }
 
+# Apart from text, only types of one kind convert to each other.
+_KINDS = {
+    "number": ("tinyint", "smallint", "int", "bigint", "decimal", "float", "double"),
+    "time": ("date", "timestamp", "timestamp_ntz"),
+}
+
 
 def from_text_sql(text: str, sql_type: str) -> str:
     """The typed value, or null if the text is null, malformed, no real date or too large.
@@ -28,10 +34,16 @@ def from_text_sql(text: str, sql_type: str) -> str:
     return rf"if(trim({text}) RLIKE r'\A{notation}\z', try_cast(trim({text}) AS {sql_type}), NULL)"
 
 
+def _kind(sql_type: str) -> str:
+    return next((kind for kind, types in _KINDS.items() if sql_type.partition("(")[0] in types), sql_type)
+
+
 def conversion_sql(value: str, offered_type: str, declared_type: str) -> str:
     """A value of any type in the declared one, or null if it does not fit."""
     if offered_type == "string":
         return from_text_sql(value, declared_type)
+    if declared_type != "string" and _kind(offered_type) != _kind(declared_type):
+        return f"CAST(NULL AS {declared_type})"
     converted = f"try_cast({value} AS {declared_type})"
     # A cast to a whole number would silently drop a fraction.
     return f"if({converted} = {value}, {converted}, NULL)" if declared_type.endswith("int") else converted
