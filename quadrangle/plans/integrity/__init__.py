@@ -1,8 +1,10 @@
 """Reports of the rows that break a declared rule. Nothing is changed."""
 
+from quadrangle.plans.integrity.discovery import discover_keys, discover_references
 from quadrangle.plans.integrity.key_checks import (
     check_composite_key,
     check_foreign_key,
+    check_offered_keys,
     check_one_feedback,
     check_optional_foreign_key,
     check_primary_key,
@@ -26,10 +28,13 @@ __all__ = [
     "check_length",
     "check_lower_bound",
     "check_not_null",
+    "check_offered_keys",
     "check_one_feedback",
     "check_optional_foreign_key",
     "check_primary_key",
     "check_time_order",
     "check_unique_name",
     "check_value_ranges",
+    "discover_keys",
+    "discover_references",
 ]
