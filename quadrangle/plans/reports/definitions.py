@@ -76,16 +76,18 @@ EVENT_RANKING = f"""
     JOIN bands b ON b.band <=> t.band
 """
 
+_PROFILE_EVENTS = f"""
+    SELECT event_id, title AS event_title, category_id, organizer_id,
+           scheduled_start, scheduled_end, {DURATION_MINUTES} AS duration_minutes
+    FROM {{campus_event}}
+"""
+
 # In effect students are left-joined to tickets, events and feedback. Spark cannot split a hot
 # key on the right of a left join, though, so the two one-to-many steps are each written as an
 # inner join, which it can split on both sides, plus the rows that found no partner.
 # `tickets` keeps its columns' names and order, which lets both of its readers share one shuffle.
 STUDENT_PROFILE = f"""
-    WITH events AS (
-        SELECT event_id, title AS event_title, category_id, organizer_id,
-               scheduled_start, scheduled_end, {DURATION_MINUTES} AS duration_minutes
-        FROM {{campus_event}}
-    ),
+    WITH events AS ({_PROFILE_EVENTS}),
     tickets AS (
         SELECT r.registration_id, r.student_id, r.registration_date, r.ticket_status, r.price, e.*
         FROM {{registration}} r
@@ -118,6 +120,27 @@ STUDENT_PROFILE = f"""
     ANTI JOIN (SELECT DISTINCT student_id FROM {{registration}}) r ON r.student_id = s.student_id
 """
 
+# The same rows from tables that are bucketed by student. Events come last, so that the buckets line up until then,
+# and a ticket whose event proves unknown gives its feedback back and stays once. Written as an equality, the test
+# of the event would become a second join key, for which Spark would shuffle both sides after all.
+BUCKETED_STUDENT_PROFILE = f"""
+    WITH events AS ({_PROFILE_EVENTS}),
+    ratings AS (
+        SELECT *, row_number() OVER (PARTITION BY student_id, event_id ORDER BY feedback_id) AS nth FROM {{feedback}}
+    )
+    SELECT /*+ MERGE(r, f) */
+           s.student_id, s.name AS student_name, s.email AS student_email, s.major, s.year,
+           r.registration_id, r.registration_date, r.ticket_status, r.price, e.*,
+           nvl2(e.event_id, f.feedback_id, NULL) AS feedback_id,
+           nvl2(e.event_id, f.rating, NULL) AS feedback_rating,
+           nvl2(e.event_id, f.comment, NULL) AS feedback_comment
+    FROM {{student}} s
+    LEFT JOIN {{registration}} r ON r.student_id = s.student_id
+    LEFT JOIN ratings f ON f.student_id = s.student_id AND f.event_id >= r.event_id AND f.event_id <= r.event_id
+    LEFT JOIN events e ON e.event_id = r.event_id
+    WHERE e.event_id IS NOT NULL OR coalesce(f.nth, 1) = 1
+"""
+
 # Spark inlines the function and turns its subquery into one aggregation and one outer join.
 TOTAL_REGISTRATIONS_FUNCTION = """
     (wanted_event_id BIGINT) RETURNS INT
