@@ -3,10 +3,12 @@
 from quadrangle.plans.networks.audiences import audience_communities, audience_overlap
 from quadrangle.plans.networks.contacts import attendance_contact_chains
 from quadrangle.plans.networks.identities import attendee_identity_clusters
+from quadrangle.plans.networks.lookalikes import student_lookalikes
 
 __all__ = [
     "attendance_contact_chains",
     "attendee_identity_clusters",
     "audience_communities",
     "audience_overlap",
+    "student_lookalikes",
 ]
