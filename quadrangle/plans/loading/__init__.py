@@ -1,5 +1,6 @@
 """Full and incremental loads, replays, inserts, renumbering and file exchange."""
 
+from quadrangle.plans.loading.drift import load_drifted_files
 from quadrangle.plans.loading.exchange import export_student_profiles, load_events_from_files
 from quadrangle.plans.loading.full_load import (
     load_and_profile_students,
@@ -21,6 +22,7 @@ __all__ = [
     "load_and_rank_events",
     "load_dataset",
     "load_dataset_strict",
+    "load_drifted_files",
     "load_events_from_files",
     "rejection_root_causes",
     "renumber_keys",
