@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from quadrangle.operators.joins import lookup, with_group_totals
+from quadrangle.operators.joins import lookup, union_all, with_group_totals
 from quadrangle.sources.scratch import materialize
 
 
@@ -90,6 +90,24 @@ def with_sum_before(
     return joined.withColumn(name, F.col(name) + F.col("_carried")).drop("_band", "_carried")
 
 
+def with_greatest_until(
+    probes: DataFrame, points: DataFrame, name: str, *, band_bits: int, within: Sequence[str] = ()
+) -> DataFrame:
+    """Give each probe the greatest ``value`` among its group's points whose whole-number ``at`` is at most its own.
+
+    Equal positions are merged first, and bands of ``2 ** band_bits`` positions are swept separately. So a task sees
+    at most one band or one row per band, however large a group is. ``probes`` is read twice.
+    """
+    place, stretch = [*within, "at"], [*within, "_band"]
+    steps = union_all([points.select(*place, "value"), probes.select(place)]).groupBy(place).agg(F.max("value"))
+    steps = steps.toDF(*place, "value").withColumn("_band", F.shiftright("at", band_bits))
+    earlier_bands = Window.partitionBy(*within).orderBy("_band").rowsBetween(Window.unboundedPreceding, -1)
+    carried = steps.groupBy(stretch).agg(F.max(F.max("value")).over(earlier_bands).alias("_carried"))
+    local = steps.withColumn("value", F.max("value").over(Window.partitionBy(stretch).orderBy("at")))
+    greatest = lookup(local, carried, stretch).select(*place, F.greatest("value", "_carried").alias(name))
+    return lookup(probes, greatest, place)
+
+
 def with_rank(
     rows: DataFrame, score: str, name: str, *, band_width: float, within: Sequence[str] = ()
 ) -> DataFrame:

@@ -1,5 +1,6 @@
 """Venues, equipment and staff over time."""
 
+from quadrangle.plans.scheduling.relocation import suggest_free_venues
 from quadrangle.plans.scheduling.resources import (
     coordinator_schedule_clashes,
     coordinator_workload,
@@ -13,6 +14,7 @@ __all__ = [
     "coordinator_workload",
     "equipment_peak_demand",
     "event_run_sheet",
+    "suggest_free_venues",
     "venue_double_bookings",
     "venue_monthly_usage",
 ]
