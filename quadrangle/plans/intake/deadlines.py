@@ -16,6 +16,8 @@ from quadrangle.sources.scratch import materialize
 from quadrangle.sources.staged import Source, Tables, open_tables
 from quadrangle.sources.warehouse import INTAKE, Change, Warehouse
 
+HELD_LINES = "intake_held"
+
 
 def intake_late_lines(
     spark: SparkSession, source: Source, target: str | None = None, *, wait_hours: int = 24, final: bool = True
@@ -42,7 +44,7 @@ def intake_late_lines(
 
 def _open_lines(warehouse: Warehouse, staged: Tables, spec: TableSpec) -> DataFrame:
     """The new and the held lines, with a ``rejection`` if an earlier run has decided their batch."""
-    lines, held = distinct_lines(staged["intake_line"], spec), warehouse.files_of_load("intake_held", spec.name)
+    lines, held = distinct_lines(staged["intake_line"], spec), warehouse.files_of_load(HELD_LINES, spec.name)
     if held.current_writes():
         lines = lines.union(held.read(lines.schema).select(lines.columns)).distinct()
     return materialize(unseen_lines(lines, warehouse.ledger(spec.name)))
@@ -61,7 +63,7 @@ def _settle(warehouse: Warehouse, staged: Tables, spec: TableSpec, lines: DataFr
 
     change = Change(warehouse)
     change.append(spec.name, outcomes.drop("turn"), INTAKE)
-    change.record(warehouse.files_of_load("intake_held", spec.name), timely.where("turn IS NULL"))
+    change.record(warehouse.files_of_load(HELD_LINES, spec.name), timely.where("turn IS NULL"))
     change.commit()
 
 

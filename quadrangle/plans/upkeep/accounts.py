@@ -15,8 +15,11 @@ from quadrangle.functions.text import email_address, normalized
 from quadrangle.model.tables import TABLES
 from quadrangle.operators.joins import lookup, name_rows, not_null, union_all
 from quadrangle.operators.parallel import map_concurrently
+from quadrangle.plans.intake.deadlines import HELD_LINES
+from quadrangle.sources.folders import matching_paths
 from quadrangle.sources.scratch import materialize
 from quadrangle.sources.staged import Source, Tables, open_tables
+from quadrangle.sources.versioned import WRITE_ID, VersionedTable
 from quadrangle.sources.warehouse import Change, Warehouse
 
 log = logging.getLogger(__name__)
@@ -31,6 +34,21 @@ _CHILDREN = {
 
 _TICKET_HOLDER_COLUMNS = ("student_id", "external_name", "external_email", "cells")
 
+# What other jobs keep beside the tables that holds nothing about any student. All else is taken to hold something.
+_IMPERSONAL_FOLDERS = (
+    "_commits",
+    "campus_event_csv",
+    "campus_event_id_map",
+    "compaction_leftovers",
+    "event_summary",
+    "file_layouts",
+    "intake_ledger",
+    "load_audit",
+    "purge_leftovers",
+    "purge_report",
+    "unused_corrections",
+)
+
 
 def merge_duplicate_students(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Fold accounts with the same name and email address into the one with the smallest id.
@@ -103,8 +121,10 @@ def purge_graduated_students(
     checked for any remaining mention before they take effect. Returns the rows before, deleted,
     anonymized and after.
 
-    The replaced files still hold the old rows. Those that this run wrote are removed. Those of earlier
-    runs are never deleted by the library: they are listed in ``<target>/purge_leftovers`` for you to expire.
+    Their feed lines that wait for a deadline go too. Replaced files are removed if this run wrote them, but the
+    library never deletes those of earlier runs. ``<target>/purge_leftovers`` lists every folder that may still name
+    a purged student: ``superseded`` ones for you to expire, and ``derived`` ones, such as exports, copies, models
+    and the reports of other jobs, for you to make again or expire.
     """
     warehouse = Warehouse(spark, target)
     contents, before = _snapshot(warehouse, open_tables(spark, source))
@@ -123,20 +143,34 @@ def purge_graduated_students(
 
     change = Change(warehouse)
     map_concurrently(spark, lambda name: _rewrite(change, name, contents[name], remaining(name)), contents)
+    held_lines = [warehouse.files_of_load(HELD_LINES, name) for name in _CHILDREN]
+    for files in filter(VersionedTable.current_writes, held_lines):
+        change.record(files, lookup(files.read().drop(WRITE_ID), purged, ["student_id"], "anti"))
     report = change.record(warehouse.files("purge_report"), _purge_report(before, change, purged))
     if not report.where(F.col("left_behind") > 0).isEmpty():
         raise RuntimeError("written rows still name purged students, so the purge was not committed")
     change.commit()
 
-    leftovers = [folder for name in contents for folder in warehouse.files(name).expire()]
-    warehouse.files("purge_leftovers").replace(name_rows(spark, "folder", leftovers))
-    if leftovers:
-        log.warning(
-            "%d folders of earlier runs may hold purged rows; see %s/purge_leftovers", len(leftovers), warehouse.root
-        )
+    _list_leftovers(warehouse, [*map(warehouse.files, contents), *held_lines])
     return report.drop("left_behind")
 
 
+def _list_leftovers(warehouse: Warehouse, cleansed: list[VersionedTable]) -> None:
+    """Expire what this run can of the ``cleansed`` tables' old files, and write down all else that may be personal."""
+    spark, root = warehouse.spark, warehouse.root
+    of_earlier_loads = set(matching_paths(spark, f"{root}/{HELD_LINES}/{{{','.join(_CHILDREN)}}}/*"))
+    of_earlier_loads -= {files.folder for files in cleansed}
+    accounted_for = {*TABLES, *_IMPERSONAL_FOLDERS, HELD_LINES}
+    leftovers = {
+        "superseded": [*(folder for files in cleansed for folder in files.expire()), *sorted(of_earlier_loads)],
+        "derived": [path for path in matching_paths(spark, f"{root}/*") if path.split("/")[-1] not in accounted_for],
+    }
+    listed = (name_rows(spark, "folder", own).withColumn("kind", F.lit(kind)) for kind, own in leftovers.items())
+    warehouse.files("purge_leftovers").replace(union_all(listed))
+    if n_folders := sum(map(len, leftovers.values())):
+        log.warning("%d folders may still hold purged rows; see %s/purge_leftovers", n_folders, root)
+
+
 def has_graduated(before_year: int) -> Column:
     return F.coalesce(F.col("year") < before_year, F.lit(False))
 

@@ -1,9 +1,12 @@
 """The tables that merges and purges write."""
 
+import subprocess
+import sys
 from datetime import timedelta
 from decimal import Decimal
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from quadrangle import StagedTables
@@ -94,3 +97,47 @@ def test_compaction_merges_files_and_keeps_rows_quarantine_and_ledger(spark, sta
     assert writes == warehouse.files("registration").current_writes()
     assert_rows(whole_contents(warehouse), before)
     assert spark.table(view).count() == 3 and foreign.exists()
+
+
+EARLIER_RUN = """
+import sys
+from quadrangle import build_session
+from quadrangle.plans import intake, loading, upkeep
+
+spark = build_session("earlier run", "local[4]", {"spark.sql.shuffle.partitions": "2"})
+upkeep.merge_duplicate_students(spark, *sys.argv[1:])
+intake.intake_late_lines(spark, *sys.argv[1:], final=False)
+for _ in range(2):
+    loading.export_student_profiles(spark, *sys.argv[1:])
+"""
+
+
+def test_what_another_process_wrote_is_kept_but_listed_for_expiry(spark, stage, target, warehouse):
+    graduate = 987_654
+    twin = student(graduate) | {"student_id": 10**6}
+    folder = stage(
+        **parents() | {"student": [student(1), student(graduate, year=2020), twin]},
+        registration=[ticket(1, 1, graduate)],
+        intake_line=[
+            line(1, 1, "registration"),
+            line(2, 2, "registration", student_id=graduate, received_at=NOON + timedelta(days=3)),
+        ],
+    )
+    command = [sys.executable, "-c", EARLIER_RUN, folder, target]
+    subprocess.run(command, cwd=Path(__file__).parents[1], check=True, capture_output=True, timeout=600)
+
+    def listed(report: str) -> list[Path]:
+        return [Path(row.folder.removeprefix("file:")) for row in warehouse.files(report).read().collect()]
+
+    report = upkeep.compact_stored_tables(spark, folder, target).where("table_name = 'registration'").first()
+    expirable = [file for old in listed("compaction_leftovers") for file in old.glob("section=stored/*/*.parquet")]
+    assert report.files_before == len(expirable) == 2 and report.files_after - len(expirable) == 1
+
+    upkeep.purge_graduated_students(spark, folder, target)
+    files = Path(target).rglob("*.parquet")
+    naming = [file for file in files if f": {graduate}" in str(pq.ParquetFile(file).read().to_pylist())]
+    leftovers = set(listed("purge_leftovers"))
+    assert len({file.relative_to(target).parts[0] for file in naming}) == 6
+    assert all(leftovers.intersection(file.parents) for file in naming)
+    in_use = warehouse["registration"].inputFiles() + warehouse["student"].inputFiles()
+    assert not any(leftovers.intersection(Path(file.removeprefix("file:")).parents) for file in in_use)
