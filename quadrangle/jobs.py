@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame
 
 from quadrangle import streaming
 from quadrangle.plans import (
+    editing,
     estimates,
     intake,
     integrity,
+    layouts,
     learning,
     loading,
     networks,
@@ -26,7 +28,9 @@ SUBJECTS = (
     reports,
     integrity,
     intake,
+    editing,
     upkeep,
+    layouts,
     scheduling,
     ratings,
     surveys,
