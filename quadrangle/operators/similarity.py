@@ -8,6 +8,8 @@ A member of ``n`` sets contributes to ``n²`` intersections, so members are hand
   beat. Only a set whose busy members alone could reach it looks further, through the rarest of them and
   among sets that are small enough. Of the sets with which it shares equally many, a smaller one is always
   at least as similar, so only the smallest few are kept.
+* Classes with only a few busy members are not even paired with each other. Each subset of their members keeps
+  the smallest few sets that hold it, and a set's best partners are among those of its own subsets.
 
 A member who is in every set therefore adds one class, not a quadratic number of pairs.
 """
@@ -22,6 +24,9 @@ from quadrangle.sources.scratch import materialize, materialize_counted
 
 BUSY_ABOVE = 256
 
+FEW_BUSY = 8
+"""Classes of up to this many members are searched by their subsets, once more sets search than there are subsets."""
+
 _CLASSES_PER_SHARD = 1024
 
 
@@ -46,10 +51,9 @@ def most_similar_sets(
         pairs = _both_ways(_with_busy_counted(ordinary, classes, class_members).where(is_enough))
         best = materialize(_best(pairs, sizes, limit))
         searches = materialize(_searches(classes, best.where(F.col("place") == limit), min_shared))
-        in_common = _busy_in_common(_classes_in_reach(searches, classes, class_members), class_members)
         pairs = (
             best.select("set_id", "other_id", "shared")
-            .unionByName(_best_through_busy(searches, classes, in_common.where(is_enough), limit))
+            .unionByName(_best_through_busy(searches, classes, class_members, limit).where(is_enough))
             .groupBy("set_id", "other_id")
             .agg(F.max("shared").alias("shared"))
         )
@@ -125,25 +129,50 @@ def _searches(classes: DataFrame, last_places: DataFrame, min_shared: int) -> Da
     return bounded.select("set_id", "class", needed.alias("needed"), largest.alias("largest"))
 
 
-def _classes_in_reach(searches: DataFrame, classes: DataFrame, class_members: DataFrame) -> DataFrame:
-    """A class that shares ``needed`` members has one of any ``n_busy - needed + 1``, so the rarest will do."""
-    demands = searches.groupBy("class").agg(F.min("needed").alias("needed"), F.max("largest").alias("largest"))
+def _classes_in_reach(demands: DataFrame, classes: DataFrame, class_members: DataFrame, few: int) -> DataFrame:
+    """A class that shares ``needed`` members has one of any ``n_busy - needed + 1``, so the rarest will do.
+
+    Two classes of at most ``few`` members do not meet here.
+    """
     searching = lookup(with_group_totals(class_members, ["member"], n_classes=F.count("*")), demands, ["class"])
     ranked = number_within(searching, ["class"], ["n_classes", "member"], "rank")
-    prefixes = ranked.where("rank <= class.n_busy - needed + 1")
+    lanes = F.expr(f"explode(if(class.n_busy > {few}, array(false, true), array(true)))")
+    prefixes = ranked.where("rank <= class.n_busy - needed + 1").withColumn("is_large", lanes)
     smallest = classes.groupBy("class").agg(F.min("size").alias("smallest"))
-    hosts = lookup(class_members, smallest, ["class"]).withColumnRenamed("class", "other_class")
-    met = sharded_join(hosts, prefixes, ["member"], _CLASSES_PER_SHARD)
+    hosts = lookup(class_members, smallest, ["class"]).withColumn("is_large", F.col("class.n_busy") > few)
+    hosts = hosts.withColumnRenamed("class", "other_class")
+    met = sharded_join(hosts, prefixes, ["member", "is_large"], _CLASSES_PER_SHARD)
     return met.where("smallest <= largest AND other_class.n_busy >= needed")
 
 
-def _best_through_busy(searches: DataFrame, classes: DataFrame, in_common: DataFrame, limit: int) -> DataFrame:
+def _best_through_busy(searches: DataFrame, classes: DataFrame, class_members: DataFrame, limit: int) -> DataFrame:
     """For each searching set, the partners that could be among its best on busy members alone."""
+    few = FEW_BUSY if searches.count() > 1 << FEW_BUSY else 0
+    demands = searches.groupBy("class").agg(F.min("needed").alias("needed"), F.max("largest").alias("largest"))
+    delegates = _smallest(classes.toDF("other_id", "other_class", "size"), limit, "other_class")
+    in_common = _busy_in_common(_classes_in_reach(demands, classes, class_members, few), class_members)
+    found = in_common.join(delegates, "other_class").drop("other_class")
+    if few:
+        small = class_members.where(F.col("class.n_busy") <= few)
+        found = found.unionByName(_found_by_subsets(demands, small, delegates, limit))
+    offers = materialize(_smallest(found, limit, "class", "shared"))
+    return searches.join(offers, "class").where("set_id <> other_id").select("set_id", "other_id", "shared")
 
-    def smallest(sets: DataFrame, *group: str) -> DataFrame:
-        # One more than the limit is kept, because a set can be among its own class's best partners.
-        return top_per_group(sets, group, ["size", "other_id"], limit + 1).drop("place")
 
-    delegates = smallest(classes.toDF("other_id", "other_class", "size"), "other_class")
-    offers = materialize(smallest(in_common.join(delegates, "other_class"), "class", "shared"))
-    return searches.join(offers, "class").where("set_id <> other_id").select("set_id", "other_id", "shared")
+def _found_by_subsets(demands: DataFrame, class_members: DataFrame, delegates: DataFrame, limit: int) -> DataFrame:
+    """``class, other_id, size, shared``. What is shared may be understated, but not for any of the best partners."""
+    listed = class_members.groupBy("class").agg(F.sort_array(F.collect_list("member")).alias("members"))
+    subsets = (
+        spread(listed, "class")
+        .selectExpr("*", "explode(sequence(1, shiftleft(1, size(members)) - 1)) AS mask")
+        .selectExpr("class", "filter(members, (member, at) -> getbit(mask, at) = 1) AS subset")
+    )
+    holders = _smallest(subsets.toDF("other_class", "subset").join(delegates, "other_class"), limit, "subset")
+    asked = lookup(subsets, demands, ["class"]).where("size(subset) >= needed")
+    shared = F.max(F.size("subset")).cast("bigint").alias("shared")
+    return asked.join(holders, "subset").groupBy("class", "other_id", "size").agg(shared)
+
+
+def _smallest(sets: DataFrame, limit: int, *group: str) -> DataFrame:
+    """One more than the limit is kept, because a set can be among its own class's best partners."""
+    return top_per_group(sets, group, ["size", "other_id"], limit + 1).drop("place")
