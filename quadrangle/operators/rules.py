@@ -102,14 +102,23 @@ def broken_row_rules(spec: TableSpec, ignoring: str | None = None) -> Column:
     )
 
 
-def with_missing_parents(rows: DataFrame, spec: TableSpec, parents: Tables, large: Container[str] = ()) -> DataFrame:
+def with_missing_parents(rows: DataFrame, spec: TableSpec, parents: Tables) -> DataFrame:
     """Add ``missing_parents``: the non-null foreign keys that match no parent; null if none.
 
-    Each parent table must hold its keys once. For those named in ``large``, the missing ids are
-    found first from the key column alone. They are usually few, and Spark, which then knows their
-    true size, broadcasts them instead of shuffling whole rows.
+    Each parent table must hold its keys once.
     """
-    flagged, missing = rows, {}
+    return parent_checks(rows, spec, parents)(rows)
+
+
+def parent_checks(
+    rows: DataFrame, spec: TableSpec, parents: Tables, large: Container[str] = ()
+) -> Callable[[DataFrame], DataFrame]:
+    """``with_missing_parents``, prepared once for any parts of ``rows``.
+
+    For the parents named in ``large``, the missing ids are found first from the key column alone. They are usually
+    few, and Spark, which then knows their true size, broadcasts them instead of shuffling whole rows.
+    """
+    lists, missing = {}, {}
     for field in spec.foreign_keys:
         key, flag = field.name, f"_listed_{field.name}"
         ids = not_null(parents[field.parent], key)
@@ -118,8 +127,15 @@ def with_missing_parents(rows: DataFrame, spec: TableSpec, parents: Tables, larg
             missing[f"parent:{key}"] = flag
         else:
             missing[f"parent:{key}"] = f"{key} IS NOT NULL AND {flag} IS NULL"
-        flagged = lookup(flagged, ids.selectExpr(key, f"true AS {flag}"), [key], "left")
-    return flagged.withColumn("missing_parents", names_where(missing)).selectExpr(*rows.columns, "missing_parents")
+        lists[key] = ids.selectExpr(key, f"true AS {flag}")
+
+    def check(some: DataFrame) -> DataFrame:
+        flagged = some
+        for key, ids in lists.items():
+            flagged = lookup(flagged, ids, [key], "left")
+        return flagged.withColumn("missing_parents", names_where(missing)).selectExpr(*some.columns, "missing_parents")
+
+    return check
 
 
 def key_values(spec: TableSpec, key: Iterable[str]) -> list[str]:

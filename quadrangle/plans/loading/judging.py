@@ -21,6 +21,9 @@ REJECTIONS = ("invalid", "orphaned", "duplicate")
 
 BROADCAST_KEYS = 1_000_000
 
+# Up to this many rows, sorting them all costs less than first finding those that repeat a key.
+SORTED_WHOLE_ROWS = 100_000
+
 
 def parents_first(spark: SparkSession, specs: Iterable[TableSpec], work: Callable[[TableSpec], Result]) -> list[Result]:
     """Work on each table after its parents, and side by side on those that are ready."""
@@ -63,21 +66,36 @@ def judge_rows(
     ``census`` has the keys' measurements if the caller took them already.
     """
     rows = rules.as_stored(rows.select(spec.columns), spec)
-    checked = rules.with_missing_parents(rows, spec, parents, large_parents)
-    judged = checked.withColumn("broken_rules", rules.broken_row_rules(spec)).selectExpr(
-        *spec.columns,
-        "CASE WHEN broken_rules IS NOT NULL THEN 'invalid'"
-        " WHEN missing_parents IS NOT NULL THEN 'orphaned' END AS rejection",
-        "coalesce(broken_rules, missing_parents) AS reason",
-    )
-    for family, stored in (holders or {}).items():
-        key = _compared(spec, family)
-        held = lookup(stored.withColumns(key), distinct_keys(rows.withColumns(key), *key), list(key), "semi")
-        flags = held.select(*key, F.lit(True).alias("is_repeat")).distinct()
-        judged = _rejecting_repeats(lookup(judged.withColumns(key), flags, list(key), "left"), spec, family)
     for family in spec.keys:
-        judged = _settle_repeats(judged, rows, spec, family, census and census[family])
-    return judged
+        rows = rows.withColumns(_compared(spec, family))
+    alone, rivals, largest_groups = _split_off_rivals(rows, spec, census or {})
+    parent_checks = rules.parent_checks(rows, spec, parents, large_parents)
+
+    def judged(some: DataFrame) -> DataFrame:
+        checked = parent_checks(some).withColumn("broken_rules", rules.broken_row_rules(spec))
+        verdicts = checked.selectExpr(
+            *rows.columns,
+            "CASE WHEN broken_rules IS NOT NULL THEN 'invalid'"
+            " WHEN missing_parents IS NOT NULL THEN 'orphaned' END AS rejection",
+            "coalesce(broken_rules, missing_parents) AS reason",
+        )
+        for family, stored in (holders or {}).items():
+            key = _compared(spec, family)
+            held = lookup(stored.withColumns(key), distinct_keys(rows, *key), list(key), "semi")
+            flags = held.select(*key, F.lit(True).alias("is_repeat")).distinct()
+            verdicts = _rejecting_repeats(lookup(verdicts, flags, list(key), "left"), spec, family)
+        return verdicts
+
+    def settled(some: DataFrame) -> DataFrame:
+        for family, largest in largest_groups.items():
+            key = list(_compared(spec, family))
+            some = flag_repeats(some, key, order_by=spec.columns, among="rejection IS NULL", largest_group=largest)
+            some = _rejecting_repeats(some, spec, family)
+        return some
+
+    parts = [judged(alone)] if alone is not None else []
+    parts += [settled(judged(rivals))] if rivals is not None else []
+    return union_all(parts).selectExpr(*spec.columns, "rejection", "reason")
 
 
 def _compared(spec: TableSpec, family: str) -> dict[str, Column]:
@@ -85,29 +103,35 @@ def _compared(spec: TableSpec, family: str) -> dict[str, Column]:
     return {f"_key_{name}": F.expr(value) for name, value in zip(key, rules.key_values(spec, key))}
 
 
-def _settle_repeats(
-    judged: DataFrame, rows: DataFrame, spec: TableSpec, family: str, census: KeyCensus | None
-) -> DataFrame:
-    """Repeats are found from the key columns alone, and only their rows are sorted."""
-    if census and census.largest_group <= 1:
-        return judged
-    key = _compared(spec, family)
-    repeats = repeated_keys(rows.withColumns(key), list(key))
-    if census and census.n_rows <= BROADCAST_KEYS:
-        repeats, largest = F.broadcast(repeats), census.largest_group
-    else:
-        # Once they are written, Spark knows their true size and broadcasts them if they are few.
-        repeats, measured = materialize_measured(repeats, largest=F.max("n_rows"))
-        if not (largest := measured["largest"]):
-            return judged
-    alone, rivals = (lookup(judged.withColumns(key), repeats, list(key), how) for how in ("anti", "semi"))
-    flagged = flag_repeats(rivals, list(key), order_by=spec.columns, among="rejection IS NULL", largest_group=largest)
-    return union_all([alone.drop(*key), _rejecting_repeats(flagged, spec, family)])
+def _split_off_rivals(
+    rows: DataFrame, spec: TableSpec, census: Mapping[str, KeyCensus]
+) -> tuple[DataFrame | None, DataFrame | None, dict[str, int]]:
+    """The rows that share no key, those that may and so have to be sorted, and each repeated key's largest group.
+
+    Repeats are found from the key columns alone. A side without rows is None.
+    """
+    if census and census["primary_key"].n_rows <= SORTED_WHOLE_ROWS:
+        largest_groups = {family: own.largest_group for family, own in census.items() if own.largest_group > 1}
+        return (None, rows, largest_groups) if largest_groups else (rows, None, {})
+    alone, rivals, largest_groups = rows, [], {}
+    for family in (family for family in spec.keys if not census or census[family].largest_group > 1):
+        key = list(_compared(spec, family))
+        if census and census[family].n_rows <= BROADCAST_KEYS:
+            repeats, largest = F.broadcast(repeated_keys(rows, key)), census[family].largest_group
+        else:
+            # Once they are written, Spark knows their true size and broadcasts them if they are few.
+            repeats, measured = materialize_measured(repeated_keys(rows, key), largest=F.max("n_rows"))
+            largest = measured["largest"]
+        if largest:
+            largest_groups[family] = largest
+            rivals.append(lookup(alone, repeats, key, "semi"))
+            alone = lookup(alone, repeats, key, "anti")
+    return alone, union_all(rivals) if rivals else None, largest_groups
 
 
 def _rejecting_repeats(flagged: DataFrame, spec: TableSpec, family: str) -> DataFrame:
     return flagged.selectExpr(
-        *spec.columns,
+        "* EXCEPT (is_repeat, rejection, reason)",
         "coalesce(rejection, if(is_repeat, 'duplicate', NULL)) AS rejection",
         f"coalesce(reason, if(is_repeat, '{family}:{'+'.join(spec.keys[family])}', NULL)) AS reason",
     )
