@@ -6,7 +6,7 @@ counting, and the driver sees only a few figures per set or pair of columns.
 
 import math
 from collections import defaultdict
-from collections.abc import Collection, Iterator, Mapping
+from collections.abc import Iterator, Mapping
 from fractions import Fraction
 from typing import NamedTuple
 
@@ -22,6 +22,8 @@ ColumnSet = frozenset[str]
 
 _DIGEST_BYTES = 32
 _SETS_PER_PASS = 32
+_SKETCH_BITS = 16
+_SKETCH_MARGIN = 1 / (1 - 8 * 1.04 / math.sqrt(1 << _SKETCH_BITS))
 _KEYS = pa.schema(
     {
         "table_name": pa.string(),
@@ -58,58 +60,66 @@ def near_keys(spark: SparkSession, tables: Mapping[str, DataFrame], threshold: f
 
 
 class _Lattice:
-    """A level-wise search of one table's column sets (Huhtala and others, "TANE", 1999), with a scan per level.
+    """A level-wise search of one table's column sets (Huhtala and others, "TANE", 1999).
 
-    Besides the supersets of keys, two kinds of sets are never counted: those whose columns have too few values to
-    be a key, and those that lack a column without which not even all the others are one.
+    Counting a set exactly shuffles its values, so that is done only for sets that may be minimal keys. A set is ruled
+    out if it holds a key, if its columns have too few values, or if it lacks a column without which not even all the
+    others are a key. So is one that a sketch, which needs no shuffle, puts more than eight standard errors short.
     """
 
     def __init__(self, rows: DataFrame, tolerance: Fraction):
-        self.rows, self.n_rows = rows, 0
-        # Each set's number of value combinations. It is exact if it reaches ``needed``, and else an upper bound.
-        self.sizes: dict[ColumnSet, int] = {}
-        self._count([frozenset([name]) for name in rows.columns])
+        self.rows, self.n_rows = rows, rows.count()
         self.needed = self.n_rows - math.floor(tolerance * self.n_rows)
+        self._at_most: dict[ColumnSet, float] = {frozenset(): 1}
 
     def minimal_keys(self) -> Iterator[tuple[ColumnSet, int]]:
-        """Each key with its surplus rows."""
-        singles = dict(self.sizes)
-        yield from ((key, self.n_rows - size) for key, size in singles.items() if size >= self.needed)
-        useful = frozenset(name for (name,), size in singles.items() if 1 < size < self.needed)
-        if len(useful) < 2:
+        """Each key with its exact number of surplus rows."""
+        singles = [frozenset([name]) for name in self.rows.columns] if self.n_rows else []
+        keys = self._keys_among(singles)
+        yield from keys.items()
+        useful = frozenset().union(*(column for column in singles if column not in keys and self._at_most[column] >= 2))
+        if len(useful) < 2 or not (hopeful := self._hopeful([useful, *(useful - {name} for name in useful)])):
             return
-        keys = self._keys_among([useful, *(useful - {name} for name in useful)])
-        required = frozenset(name for name in useful if useful - {name} not in keys)
-        level = {required} if keys else set()
+        required = frozenset(name for name in useful if useful - {name} not in hopeful)
+        level = {required}
         while level:
-            failed = level - self._keys_among(level)
-            yield from ((key, self.n_rows - self.sizes[key]) for key in level - failed)
+            keys = self._keys_among([columns for columns in level if len(columns) > 1])
+            yield from keys.items()
+            failed = level - keys.keys()
             wider = {columns | {name} for columns in failed for name in useful - columns}
             level = {columns for columns in wider if all(columns - {name} in failed for name in columns - required)}
 
-    def _keys_among(self, candidates: Collection[ColumnSet]) -> set[ColumnSet]:
-        bounds = {columns: self._bound(columns) for columns in candidates if columns not in self.sizes}
-        self.sizes |= bounds
-        self._count([columns for columns, bound in bounds.items() if bound >= self.needed])
-        return {columns for columns in candidates if self.sizes[columns] >= self.needed}
-
-    def _bound(self, columns: ColumnSet) -> int:
-        alone = {name: self.sizes[frozenset([name])] for name in columns}
-        extended = (self.sizes[columns - {name}] * n for name, n in alone.items() if columns - {name} in self.sizes)
+    def _keys_among(self, candidates: list[ColumnSet]) -> dict[ColumnSet, int]:
+        sizes = (size for batch in _batches(self._hopeful(candidates)) for size in self._count(batch))
+        return {columns: self.n_rows - size for columns, size in sizes if size >= self.needed}
+
+    def _hopeful(self, candidates: list[ColumnSet]) -> list[ColumnSet]:
+        bounds = {columns: self._bound(columns) for columns in candidates if columns not in self._at_most}
+        self._at_most |= bounds
+        for batch in _batches([columns for columns, bound in bounds.items() if bound >= self.needed]):
+            # Hashing each column first keeps a null in one from looking like a null in another.
+            codes = (", ".join(f"xxhash64({name})" for name in sorted(columns)) for columns in batch)
+            sketches = (f"hll_sketch_estimate(hll_sketch_agg(xxhash64({code}), {_SKETCH_BITS}))" for code in codes)
+            self._at_most |= {own: n * _SKETCH_MARGIN for own, n in zip(batch, self.rows.selectExpr(*sketches).first())}
+        return [columns for columns in candidates if self._at_most[columns] >= self.needed]
+
+    def _bound(self, columns: ColumnSet) -> float:
+        alone = {name: self._at_most.get(frozenset([name]), math.inf) for name in columns}
+        extended = (self._at_most.get(columns - {name}, math.inf) * n for name, n in alone.items())
         return min([math.prod(alone.values()), *extended])
 
-    def _count(self, candidates: list[ColumnSet]) -> None:
-        for start in range(0, len(candidates), _SETS_PER_PASS):
-            batch = candidates[start : start + _SETS_PER_PASS]
-            used = sorted(frozenset.union(*batch))
-            copies = (
-                ", ".join([str(number), *(name if name in columns else "NULL" for name in used)])
-                for number, columns in enumerate(batch)
-            )
-            stacked = self.rows.selectExpr(f"stack({len(batch)}, {', '.join(copies)}) AS (number, {', '.join(used)})")
-            combinations = stacked.groupBy("number", *used).count()
-            for number, size, n_rows in combinations.groupBy("number").agg(F.count("*"), F.sum("count")).collect():
-                self.sizes[batch[number]], self.n_rows = size, n_rows
+    def _count(self, batch: list[ColumnSet]) -> list[tuple[ColumnSet, int]]:
+        used = sorted(frozenset.union(*batch))
+        copies = (
+            ", ".join([str(number), *(name if name in columns else "NULL" for name in used)])
+            for number, columns in enumerate(batch)
+        )
+        stacked = self.rows.selectExpr(f"stack({len(batch)}, {', '.join(copies)}) AS (number, {', '.join(used)})")
+        return [(batch[number], size) for number, size in stacked.distinct().groupBy("number").count().collect()]
+
+
+def _batches(candidates: list[ColumnSet]) -> Iterator[list[ColumnSet]]:
+    return (candidates[start : start + _SETS_PER_PASS] for start in range(0, len(candidates), _SETS_PER_PASS))
 
 
 class _Place(NamedTuple):
