@@ -11,7 +11,7 @@ from quadrangle.model.spec import Field, TableSpec
 from quadrangle.model.tables import FOREIGN_KEYS
 from quadrangle.operators.differences import vanished_keys
 from quadrangle.operators.joins import distinct_keys, lookup, union_all
-from quadrangle.plans.editing.requests import decide_once, screened, snapshot_requests
+from quadrangle.plans.editing.requests import decide_once, snapshot_requests
 from quadrangle.plans.integrity.key_checks import missing_ids
 from quadrangle.plans.loading.judging import parents_last, row_address
 from quadrangle.plans.reports import publishing
@@ -85,10 +85,8 @@ def _with_blockers(change: Change, spec: TableSpec, requests: DataFrame) -> Data
     """Add ``n_children`` and ``child_tables`` for the rows that will still refer to each id."""
     warehouse, key = change.warehouse, spec.primary_key
     mentions = [
-        screened(warehouse, child.name, change[child.name], requests, field.name).selectExpr(
-            field.name, f"'{child.name}' AS child"
-        )
-        for child, field in _references(warehouse, spec.name)
+        warehouse.screened(child.name, change[child.name], requests, key).selectExpr(*key, f"'{child.name}' AS child")
+        for child, _ in _references(warehouse, spec.name)
     ]
     if not mentions:
         return requests.withColumns({"n_children": F.lit(None), "child_tables": F.lit(None)})

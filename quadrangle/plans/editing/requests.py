@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 
 from quadrangle.model.spec import TableSpec
 from quadrangle.model.tables import TABLES
-from quadrangle.operators.bloom import might_be_among
 from quadrangle.operators.parallel import map_concurrently, run_concurrently
 from quadrangle.plans.intake.appends import apply_feed
 from quadrangle.plans.loading.full_load import ensure_loaded
@@ -57,8 +56,3 @@ def decide_once(
     recorded = change.record(report, decide(change, specs))
     change.commit()
     return recorded
-
-
-def screened(warehouse: Warehouse, name: str, rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """Thin out ``rows`` of a large table to about those with a ``wanted`` key, so that no join shuffles them all."""
-    return might_be_among(rows, wanted, [key]) if warehouse.is_large(name) else rows

@@ -83,13 +83,15 @@ class EventSummary:
         warehouse, seen = self.warehouse, self._files("current").notes()
         newest = {name: warehouse.files(name).current_writes()[-1] for name in SUMMARISED}
         changes = {name: warehouse.changes_since(name, seen[name]) for name in seen if seen[name] != newest[name]}
+        if seen and not changes:
+            return self.rows()
         change = Change(warehouse)
         if not seen or any(rows is None for rows in changes.values()):
             everything = {name: warehouse[name].withColumn("sign", F.lit(1)) for name in SUMMARISED}
             summary = self._add(change, everything, newest, from_nothing=True)
             if not seen:
                 change.record(self._files("first"), summary)
-        elif changes:
+        else:
             self._add(change, {name: _signed(rows) for name, rows in changes.items()}, newest)
         change.commit()
         return self.rows()

@@ -16,7 +16,7 @@ from quadrangle.operators.duplicates import repeated_keys
 from quadrangle.operators.handovers import refused_moves
 from quadrangle.operators.joins import lookup, not_null, union_all
 from quadrangle.operators.parallel import map_concurrently
-from quadrangle.plans.editing.requests import decide_once, screened, snapshot_requests
+from quadrangle.plans.editing.requests import decide_once, snapshot_requests
 from quadrangle.plans.loading.judging import row_address
 from quadrangle.plans.reports import publishing
 from quadrangle.sources.scratch import materialize
@@ -105,7 +105,7 @@ def _judged(warehouse: Warehouse, spec: TableSpec, changed: DataFrame) -> DataFr
     if any(map(warehouse.is_large, spec.parents)):
         changed = materialize(changed)
     parents = {
-        key.parent: screened(warehouse, key.parent, warehouse[key.parent], changed, key.name)
+        key.parent: warehouse.screened(key.parent, warehouse[key.parent], changed, [key.name])
         for key in spec.foreign_keys
     }
     checked = rules.with_missing_parents(changed, spec, parents)
@@ -127,7 +127,7 @@ def _refusing_taken_keys(warehouse: Warehouse, spec: TableSpec, judged: DataFram
     row_id = F.col(spec.identity).alias("id")
     asking = judged.where("outcome = 'updated'").select("old.*", unique_key("value"))
     moves = asking.select(row_id, "value", unique_key("held")).where("value != held")
-    holders = screened(warehouse, spec.name, warehouse[spec.name].select(row_id, unique_key("value")), moves, "value")
+    holders = warehouse.screened(spec.name, warehouse[spec.name].select(row_id, unique_key("value")), moves, ["value"])
     refused = refused_moves(moves, holders).selectExpr(f"id AS {spec.identity}", "true AS is_taken")
     return judged.join(refused, spec.identity, "left").withColumns(
         {

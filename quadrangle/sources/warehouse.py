@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from quadrangle.functions.text import sql_strings
 from quadrangle.model.tables import TABLES
+from quadrangle.operators.bloom import might_be_among
 from quadrangle.operators.joins import lookup, union_all
 from quadrangle.sources import catalog
 from quadrangle.sources.folders import folder_bytes, matching_paths, output_folder, remove_if_own, touch
@@ -132,10 +133,14 @@ class Warehouse:
         return otherwise[name].selectExpr(*TABLES[name].columns, *blanks)
 
     def find(self, name: str, keys: DataFrame) -> DataFrame:
-        """The contents with one of the distinct primary ``keys``, and the ``part`` of each. ``keys`` is read twice."""
+        """The contents with one of the distinct primary ``keys``, and the ``part`` of each. ``keys`` is read often."""
         key = TABLES[name].primary_key
-        nearby = self.offered(name).where(near_ids(keys, key[0])).withColumn(PART, F.expr(_PART)).drop(*_PLACE)
-        return lookup(nearby, keys.select(*key), key, "semi")
+        nearby = self.screened(name, self.offered(name).where(near_ids(keys, key[0])), keys, key)
+        return lookup(nearby.withColumn(PART, F.expr(_PART)).drop(*_PLACE), keys.select(*key), key, "semi")
+
+    def screened(self, name: str, rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
+        """Thin out ``rows`` of a large table to about those with a ``wanted`` key, so that no join shuffles all."""
+        return might_be_among(rows, wanted, key) if self.is_large(name) else rows
 
     def changes_since(self, name: str, write_id: str) -> DataFrame | None:
         """The stored rows that went or came after a write, as the structs ``old`` and ``new``, of which one is null.

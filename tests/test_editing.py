@@ -17,6 +17,7 @@ from quadrangle.plans.loading.full_load import load_tables
 from quadrangle.plans.loading.inserts import insert
 from quadrangle.plans.reports import publishing
 from quadrangle.sources.staged import NextSnapshot
+from quadrangle.sources.warehouse import ROWS_PER_RANGE_SETTING
 from tests.support.compare import assert_rows, rows_of
 from tests.support.faults import Stopped, stopping_at
 from tests.support.rows import category, event, feedback, parents, ticket
@@ -25,7 +26,10 @@ Keyed = dict[str, dict[tuple, dict]]
 
 
 @pytest.fixture
-def campus(spark, stage, warehouse) -> Warehouse:
+def campus(spark, stage, target, configure) -> Warehouse:
+    """Ranges of three rows make even these tables take the paths of large ones."""
+    configure({ROWS_PER_RANGE_SETTING: "3"})
+    warehouse = Warehouse(spark, target)
     tables = parents(students=3) | {
         "event_category": [category(key) for key in range(1, 7)],
         "campus_event": [event(1), event(2), event(3), event(4, title=None)],
