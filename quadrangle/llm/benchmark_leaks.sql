@@ -2,12 +2,15 @@ WITH texts AS (
     SELECT false AS is_item, doc_id AS id, text FROM documents
     UNION ALL
     SELECT true, item_id, text FROM benchmark
-), split AS (
+), split AS MATERIALIZED (
     SELECT is_item, id, regexp_extract_all(lower(text), '[\pL\pM\pN]+') AS words FROM texts
+), widths AS (
+    SELECT DISTINCT least(len(words), 5) AS width FROM split WHERE is_item AND len(words) > 0
 ), shingles AS (
     SELECT DISTINCT is_item, id, shingle FROM (
-        SELECT is_item, id, unnest([array_to_string(words[i:i + 4], ' ') FOR i IN range(1, len(words) - 3)]) AS shingle
-        FROM split
+        SELECT is_item, id,
+               unnest([array_to_string(words[i + 1:i + width], ' ') FOR i IN range(len(words) - width + 1)]) AS shingle
+        FROM split JOIN widths ON NOT is_item OR width = least(len(words), 5)
     )
 ), items AS (
     SELECT id AS item_id, shingle, count(*) OVER (PARTITION BY id) AS n_item_shingles FROM shingles WHERE is_item

@@ -8,20 +8,24 @@ others, 2016), and the bounds of each partition give its search parameters:
 * its largest item may miss ``m`` shingles, so sketches hold the ``m + SURE_HITS`` lowest hashes;
 * its smallest item needs a certain number of shingles, so shorter documents skip the partition.
 
-A contained item therefore always scores ``SURE_HITS`` hits, and none is lost. Only documents with
-such a candidate are read again, to count the shared shingles exactly, as text.
+A contained item therefore always scores ``SURE_HITS`` hits, or all it has, and none is lost. Items of fewer words
+than a shingle have a partition per length, in which the whole item is the one shingle. A Bloom filter of bounded size
+screens the documents' shingles, so only hits are shuffled, however large the benchmark. Only documents with a
+candidate are read again, and only that candidate's shingles are looked up in them, exactly and as text.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from fractions import Fraction
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quadrangle.llm.corpus import DOCUMENT_KEY, fingerprint, keyed_documents, or_empty
 from quadrangle.llm.frames import let, sized_for_join
+from quadrangle.operators.bloom import might_be_among
 from quadrangle.operators.joins import lookup, with_group_totals
-from quadrangle.sources.scratch import materialize
+from quadrangle.sources.scratch import materialize, materialize_measured
 
 SURE_HITS = 4
 
@@ -35,10 +39,11 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, width: int = 5, th
     """Pair ``doc_id, text`` rows with the ``item_id, text`` rows of which they hold a ``threshold`` share.
 
     The share is that of the item's distinct shingles of ``width`` words, anywhere in the whole document.
-    Words are runs of letters and digits, so case, punctuation and line breaks do not matter. Returns
-    ``doc_id, fingerprint, item_id, n_shared, n_item_shingles, containment``; a tie with the threshold counts.
+    A shorter item must occur whole. Words are runs of letters and digits, so case, punctuation and line breaks do
+    not matter. Returns ``doc_id, fingerprint, item_id, n_shared, n_item_shingles, containment``; a tie with the
+    threshold counts.
 
-    Texts that are null, empty or shorter than a shingle match nothing. Null ids are reported as they are.
+    Texts that are null or have no words match nothing. Null ids are reported as they are.
     Repeated rows are reported once, and items with the same text each under their own id. Other columns
     are ignored, and an empty table on either side gives no rows.
     """
@@ -46,22 +51,20 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, width: int = 5, th
         raise ValueError("width must be positive, and threshold above 0 and at most 1")
     share = Fraction(threshold).limit_denominator(1_000_000)
     items = benchmark.select("item_id", fingerprint().alias("item"), "text").distinct()
-    item_shingles = materialize(
-        items.dropDuplicates(["item"])
-        .select("item", _shingle_texts(width).alias("shingles"))
-        .select("item", F.size("shingles").cast("bigint").alias("size"), "shingles")
-        .select("item", "size", F.explode("shingles").alias("shingle"))
+    item_shingles, found = materialize_measured(
+        _item_shingles(items, width), n=F.count("*"), widths=F.collect_set("width")
     )
+    widths = sorted(found["widths"]) or [width]
     texts = docs.select("doc_id", fingerprint(), "text")
-    candidates = materialize(_candidates(texts, _sketches(item_shingles, width, share), width))
+    candidates = materialize(_candidates(texts, _sketches(item_shingles, width, share), widths))
 
     # Copies of a text are verified once.
     suspects = texts.join(sized_for_join(candidates.select("fingerprint").distinct()), "fingerprint", "left_semi")
+    held = suspects.select("fingerprint", "text").distinct().select("fingerprint", F.explode(_shingle_texts(widths)))
+    held = might_be_among(held.toDF("fingerprint", "shingle"), item_shingles, ["shingle"], found["n"])
+    asked = candidates.select("fingerprint", "item").distinct().join(item_shingles, "item")
     verified = (
-        suspects.select("fingerprint", "text")
-        .distinct()
-        .select("fingerprint", F.explode(_shingle_texts(width)).alias("shingle"))
-        .join(sized_for_join(item_shingles, 80 + F.octet_length("shingle")), "shingle")
+        asked.join(held, ["fingerprint", "shingle"], "left_semi")
         .groupBy("fingerprint", "item", F.col("size").alias("n_item_shingles"))
         .agg(F.count("*").alias("n_shared"))
         .where(F.col("n_shared") >= _needed(F.col("n_item_shingles"), share))
@@ -82,25 +85,39 @@ def _needed(size: Column, share: Fraction) -> Column:
     return F.call_function("div", size * share.numerator + share.denominator - 1, F.lit(share.denominator))
 
 
-def _shingles(width: int, combine: Callable[..., Column]) -> Column:
-    """``combine`` of every ``width`` consecutive words of ``text``."""
+def _words() -> Column:
+    return F.regexp_extract_all(F.lower(or_empty("text")), F.lit(_WORD), 0)
 
-    def windows(words: Column) -> Column:
+
+def _shingles(widths: Iterable[int], combine: Callable[..., Column]) -> Column:
+    """``combine`` of every run of consecutive words of ``text`` that has one of the ``widths``."""
+
+    def windows(words: Column, width: int) -> Column:
         starts = F.sequence(F.lit(0), F.size(words) - width)
         shingles = F.transform(starts, lambda start: combine(*(F.get(words, start + k) for k in range(width))))
-        return F.when(F.size(words) >= width, shingles)
+        return F.when(F.size(words) >= width, shingles).otherwise(F.array())
+
+    return let(_words(), lambda words: reduce(F.concat, (windows(words, width) for width in widths)))
+
 
-    return let(F.regexp_extract_all(F.lower(or_empty("text")), F.lit(_WORD), 0), windows)
+def _shingle_texts(widths: Iterable[int]) -> Column:
+    return F.array_distinct(_shingles(widths, lambda *words: F.concat_ws(" ", *words)))
 
 
-def _shingle_texts(width: int) -> Column:
-    return F.array_distinct(_shingles(width, lambda *words: F.concat_ws(" ", *words)))
+def _item_shingles(items: DataFrame, width: int) -> DataFrame:
+    """A row per item and ``shingle``, with the item's ``size`` and the ``width`` of its shingles."""
+    worded = items.dropDuplicates(["item"]).withColumn("width", F.least(F.size(_words()), F.lit(width)))
+    shingles = F.when(F.col("width") == width, _shingle_texts([width])).otherwise(F.array(F.array_join(_words(), " ")))
+    listed = worded.where("width > 0").select("item", "width", shingles.alias("shingles"))
+    sized = listed.withColumn("size", F.size("shingles").cast("bigint"))
+    return sized.select("item", "width", "size", F.explode("shingles").alias("shingle"))
 
 
 def _sketches(item_shingles: DataFrame, width: int, share: Fraction) -> DataFrame:
     """A row per item and MinHash value, with the hits and the document size that a candidate needs."""
+    # The words that a short item lacks are null, which the hash passes over.
     words = F.split("shingle", " ")
-    hashed = item_shingles.select("item", "size", F.xxhash64(*(words[k] for k in range(width))).alias("hash"))
+    hashed = item_shingles.select("item", "size", F.xxhash64(*(F.get(words, k) for k in range(width))).alias("hash"))
     lowest_first = Window.partitionBy("item").orderBy(F.greatest("n_items", F.lit(STOCK_PHRASE_ITEMS)), "hash")
 
     # A partition holds the sizes from one power of two up to the next.
@@ -121,17 +138,16 @@ def _sketches(item_shingles: DataFrame, width: int, share: Fraction) -> DataFram
     )
 
 
-def _candidates(texts: DataFrame, sketches: DataFrame, width: int) -> DataFrame:
-    """``doc_id, fingerprint, item``. While the bare MinHash values fit a broadcast, only hits are shuffled."""
+def _candidates(texts: DataFrame, sketches: DataFrame, widths: Iterable[int]) -> DataFrame:
+    """``doc_id, fingerprint, item`` wherever a document holds enough of an item's sketch."""
     sketches = materialize(sketches)
-    sketched = sized_for_join(sketches.select("hash").distinct(), 8)
-    hashed = texts.select(*DOCUMENT_KEY, _shingles(width, F.xxhash64).alias("hashes"))
+    hashed = texts.select(*DOCUMENT_KEY, _shingles(widths, F.xxhash64).alias("hashes"))
     # The outer form keeps Spark from hashing every text again in a filter for empty lists.
     probes = hashed.withColumn("document_size", F.size("hashes")).select(
         *DOCUMENT_KEY, "document_size", F.explode_outer("hashes").alias("hash")
     )
     return (
-        probes.join(sketched, "hash", "left_semi")
+        might_be_among(probes, sketches, ["hash"])
         .join(sketches, "hash")
         .where(F.col("document_size") >= F.col("least_document_size"))
         .groupBy(*DOCUMENT_KEY, "item", "least_hits")

@@ -22,20 +22,20 @@ def test_no_contained_item_of_any_size_is_missed(spark, rng, monkeypatch, config
     monkeypatch.setattr("quadrangle.llm.frames.BROADCAST_BYTES", broadcast_bytes)
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     instruction = prose(rng, 12)
-    passages = [prose(rng, n) for n in (4, 5, 6, 9, 14, 19, 20, 35, 36, 300)]
+    passages = [prose(rng, n) for n in (1, 2, 3, 4, 5, 6, 9, 14, 19, 20, 35, 36, 300)]
     passages += [instruction + prose(rng, n) for n in range(12)]
-    texts = [instruction, prose(rng, 60_000) + passages[4]]
+    texts = [instruction, prose(rng, 60_000) + passages[7]]
     for passage in passages:
         for share in (0.5, 0.7, 0.8, 0.86, 0.9, 1.0):
             part = passage[: round(share * len(passage))]
             texts += [prose(rng, 30) + part + prose(rng, 30), [f"{word.upper()},\n" for word in part]]
     docs, items = ([(number, " ".join(words)) for number, words in enumerate(side)] for side in (texts, passages))
 
-    held = {doc_id: shingles(text, width) for doc_id, text in docs}
+    held = {doc_id: set().union(*(shingles(text, n + 1) for n in range(width))) for doc_id, text in docs}
     shared = [
         (doc_id, item_id, len(wanted & held[doc_id]), len(wanted))
         for item_id, text in items
-        if (wanted := shingles(text, width))
+        if (wanted := shingles(text, min(width, len(text.split()))))
         for doc_id in held
     ]
     expected = [(*row, row[2] / row[3]) for row in shared if Fraction(*row[2:]) >= Fraction(threshold)]
@@ -45,16 +45,31 @@ def test_no_contained_item_of_any_size_is_missed(spark, rng, monkeypatch, config
 
 def test_odd_rows_and_a_tie_with_the_threshold(spark):
     item, tie, short_of_it = "a b c d e f g h i", "a b c d e f g h", "a b c d e f g"
-    clean = [(1, None), (2, ""), (3, short_of_it), (None, "too short")]
-    docs = documents(spark, [*clean, (3, tie), (3, tie), (None, item)])
-    items = table(spark, ITEMS, [(1, item), (1, item), (None, item), (2, None), (3, ""), (4, "too short")])
+    clean = [(1, None), (2, ""), (3, short_of_it), (None, "who wrote Moby")]
+    docs = documents(spark, [*clean, (3, tie), (3, tie), (None, item), (4, "WHO wrote\nMoby-Dick")])
+    items = table(spark, ITEMS, [(1, item), (1, item), (None, item), (2, None), (3, ""), (4, "Who wrote Moby Dick?")])
     found = find_contamination(docs, items).select("doc_id", "item_id", "containment")
-    assert_rows(found, [(3, 1, 0.8), (3, None, 0.8), (None, 1, 1.0), (None, None, 1.0)])
+    assert_rows(found, [(3, 1, 0.8), (3, None, 0.8), (None, 1, 1.0), (None, None, 1.0), (4, 4, 1.0)])
     kept = drop_contaminated(docs, items)
     assert kept.columns == docs.columns
     assert_rows(kept.select("doc_id", "text"), clean)
 
 
+def test_items_that_share_an_instruction_are_not_joined_to_each_others_documents(spark, rng, monkeypatch):
+    instruction = prose(rng, 20)
+    texts = [" ".join(instruction + prose(rng, 20)) for _ in range(300)]
+    docs, items = documents(spark, enumerate(texts)), table(spark, ITEMS, enumerate(texts))
+    join, joined = type(docs).join, []
+
+    def recording(*args, **options):
+        joined.append(join(*args, **options))
+        return joined[-1]
+
+    monkeypatch.setattr(type(docs), "join", recording)
+    assert_rows(find_contamination(docs, items).select("doc_id", "item_id"), [(n, n) for n in range(300)])
+    assert max(rows.count() for rows in joined) <= 300 * 36
+
+
 def test_either_table_may_be_empty(spark):
     rows = [(1, "a b c d e")]
     assert find_contamination(documents(spark, []), table(spark, ITEMS, rows)).isEmpty()
