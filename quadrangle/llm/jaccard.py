@@ -23,7 +23,7 @@ from quadrangle.llm.corpus import DOCUMENT_KEY, fingerprint, keyed_documents
 from quadrangle.llm.frames import sized_for_join, with_component
 from quadrangle.llm.shingle_profiles import CHUNK_BYTES, shingle_profiles
 from quadrangle.operators.components import connected_components
-from quadrangle.operators.joins import lookup, with_group_totals
+from quadrangle.operators.joins import lookup, spread, with_group_totals
 from quadrangle.sources.scratch import materialize, materialize_measured
 
 POSTINGS_PER_SHARD = 1_024
@@ -116,23 +116,30 @@ class _Join:
     def pairs_across(self, postings: DataFrame) -> DataFrame:
         """Pair the postings of a shingle that differ in ``component``.
 
-        The postings of a shingle's largest component never meet each other. Only the outsiders visit, and a
-        long list is cut into shards that they visit in different tasks.
+        The postings of a shingle's largest component never meet each other; only the outsiders visit. The smaller
+        set of a link must have enough shingles left for a partner of its own size, which makes its posting *early*.
+        So late postings, such as those of a template that many pages share, never meet each other either. Both
+        kinds are cut into shards that are visited in different tasks, the early ones being numbered below zero.
         """
-        per_component = postings.groupBy("shingle", "component").count()
-        largest = F.max(F.struct("count", "component"))
-        n_shards = F.ceil(F.sum("count") / self.postings_per_shard)
-        census = per_component.groupBy("shingle").agg(
-            largest["component"].alias("main"), n_shards.alias("n_shards"), F.count("*").alias("n_components")
+        postings = postings.withColumn("is_early", self._is_enough(F.col("a.remaining"), 2 * F.col("a.size")))
+        per_component = postings.groupBy("shingle", "component").agg(
+            F.count("*").alias("count"), F.count_if("is_early").alias("n_early")
         )
-        mixed = materialize(lookup(postings, census.where("n_components > 1"), ["shingle"]))
-
-        visitors = mixed.where("component != main").select(
-            "shingle", "a", "component", "main", F.explode(F.sequence(F.lit(0), F.col("n_shards") - 1)).alias("shard")
+        census = per_component.groupBy("shingle").agg(
+            F.max(F.struct("count", "component"))["component"].alias("main"),
+            F.ceil(F.sum("n_early") / self.postings_per_shard).alias("early_shards"),
+            F.ceil(F.sum(F.col("count") - F.col("n_early")) / self.postings_per_shard).alias("late_shards"),
+            F.count("*").alias("n_components"),
         )
-        own_shard = F.pmod(F.xxhash64("node"), "n_shards").alias("shard")
-        hosts = mixed.select("shingle", F.col("a").alias("b"), F.col("component").alias("other"), own_shard)
-        return self._candidates(visitors.join(hosts, ["shingle", "shard"]).where("other = main OR other > component"))
+        mixed = materialize(lookup(postings, census.where("n_components > 1 AND early_shards > 0"), ["shingle"]))
+
+        visited = "explode(sequence(-early_shards, if(is_early, late_shards, 0) - 1)) AS shard"
+        visitors = mixed.where("component != main").selectExpr("shingle", "a", "component", "main", visited)
+        own = "if(is_early, -1 - pmod(xxhash64(node), early_shards), pmod(xxhash64(node), late_shards)) AS shard"
+        hosts = mixed.selectExpr("shingle", "a AS b", "component AS other", own)
+        place = ["shingle", "shard"]
+        met = spread(visitors, *place).join(spread(hosts, *place), place)
+        return self._candidates(met.where("other = main OR other > component"))
 
     def verified(self, pairs: DataFrame) -> DataFrame:
         """The links ``a, b, jaccard`` among candidates. Whole sets are fetched only for those that pass all orders."""

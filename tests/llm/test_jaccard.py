@@ -6,6 +6,7 @@ from fractions import Fraction
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from quadrangle.llm import jaccard
 from quadrangle.llm.jaccard import drop_near_duplicates, jaccard_groups, jaccard_links
@@ -66,6 +67,35 @@ def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(spark, rng, m
     assert sum(n_compared) < 2 * 2_000
 
 
+@pytest.fixture
+def meetings(monkeypatch) -> list[list[int]]:
+    """For each step that pairs postings, how many pairs each of its tasks makes before any filter."""
+    candidates, per_step = jaccard._Join._candidates, []
+
+    def counting(join, met):
+        per_step.append([row["count"] for row in met.groupBy(F.spark_partition_id()).count().collect()])
+        return candidates(join, met)
+
+    monkeypatch.setattr(jaccard._Join, "_candidates", counting)
+    return per_step
+
+
+def test_pages_of_one_template_are_not_paired(spark, rng, meetings):
+    template = prose(rng, 183)
+    pages = [(n, " ".join(template + prose(rng, 20))) for n in range(1_000)]
+    assert jaccard_groups(documents(spark, pages), 4, 0.85).where("component_id = doc_id").count() == 1_000
+    with_leaders, across = map(sum, meetings)
+    assert with_leaders <= 12 * 1_000 and across == 0
+
+
+def test_the_shards_of_a_common_shingle_are_paired_in_several_tasks(spark, meetings):
+    # Each text has the same two shingles, and so a prefix of just one.
+    docs = documents(spark, [(n, "a b c d e f" + " " * n) for n in range(200)])
+    assert jaccard_links(docs, **FINE_GRAINED)[0].count() == 200 * 199 // 2
+    (per_task,) = meetings
+    assert max(per_task) < sum(per_task) / 3
+
+
 def test_odd_texts_and_a_tie_with_the_threshold(spark, rng):
     long_words, tie = prose(rng, 100_000), prose(rng, 23)
     cases = [
