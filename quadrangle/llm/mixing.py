@@ -25,21 +25,24 @@ def mix_sources(
     max_repetition: float = 4.0,
     block_documents: int = 256,
     seed: int = 0,
+    with_documents: bool = True,
 ) -> DataFrame:
     """Draw ``budget`` tokens, by default as many as there are, from ``doc_id, text, source`` rows.
 
     ``tokens`` gives each row's size and defaults to its words. See ``source_weights`` for the two targets.
-    Returns a row per draw: ``doc_id, source, n_tokens, epoch, block, position, weight, exponent``, and the
-    input row as ``document``, where other columns clash with nothing. ``position`` runs from 0 to 1 within
-    each source, so sorting by it interleaves the sources evenly. The result depends only on the rows and
-    the arguments.
+    Returns a row per draw: ``doc_id, source, n_tokens, epoch, block, position, weight, exponent``.
+    ``with_documents`` adds the input row as ``document``, where other columns clash with nothing; without it
+    the texts are read once and never shuffled. ``position`` runs from 0 to 1 within each source, so sorting by
+    it interleaves the sources evenly. The result depends only on the rows and the arguments.
 
     Documents are never cut. The last of a quota is drawn if over half of it fits, so a source misses its
     quota by half a document at most. Rows without tokens, such as null and empty texts, are never drawn.
     Null sources are one source, null ids and repeated rows are drawn like others, and no rows give none.
+    Sources that tie on their size get the same weight, and their draws may tie on the position.
     """
     size = F.regexp_count("text", F.lit(r"\S+")) if tokens is None else tokens
     rows = docs.select(
+        "doc_id",
         "source",
         F.coalesce(size, F.lit(0)).cast("bigint").alias("n_tokens"),
         F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw"),
@@ -58,13 +61,15 @@ def mix_sources(
     in_order = Window.partitionBy("source", "block").orderBy("draw", "n_tokens")
     counted = F.greatest("n_tokens", F.lit(0))
     reached = F.sum(counted).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
-    placed = in_blocks(rows).withColumn("middle", F.when(counted > 0, reached - counted / 2))
+    middle = F.when(counted > 0, reached - counted / 2)
+    placed = in_blocks(rows if with_documents else sizes).withColumn("middle", middle)
     readings = sized_for_join(_readings(in_blocks(sizes), seed), 96 + F.length(F.to_json(F.struct("source"))))
+    columns = ["doc_id", "source", "n_tokens", "epoch", "block", "position", "weight", "exponent"]
     return (
         lookup(placed, readings, ["source", "block"])
         .withColumn("position", (F.col("offset") + F.col("middle")) / F.greatest("quota", F.lit(1)))
         .where("position < 1")
-        .select("document.doc_id", "source", "n_tokens", "epoch", "block", "position", "weight", "exponent", "document")
+        .select([*columns, "document"] if with_documents else columns)
     )
 
 

@@ -104,7 +104,7 @@ def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """List the draws of a training stream as long as the corpus, with its sources evened out."""
-    return mix_sources(read_table(spark, folder, "documents")).drop("document")
+    return mix_sources(read_table(spark, folder, "documents"), with_documents=False)
 
 
 def jaccard_join(spark: SparkSession, folder: str) -> DataFrame:

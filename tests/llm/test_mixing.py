@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pytest
@@ -60,6 +61,32 @@ def test_each_source_fills_its_quota_with_whole_epochs_of_permuted_blocks(stream
     assert first != second and sorted(first) == sorted(second)
 
 
+def test_the_stream_is_that_of_reading_each_source_block_by_block(spark, rows, stream):
+    def hashed(schema: str, keys: list[tuple]) -> dict[tuple, int]:
+        return dict(spark.createDataFrame(keys, schema).selectExpr("struct(*)", "xxhash64(0, *)").collect())
+
+    sources = {source: [row for row in rows if row[2] == source] for *_, source in rows}
+    sizes = np.array([sum(len(text.split()) for _, text, _ in own) for own in sources.values()])
+    too_flat, exponent = 0.0, 1.0
+    for _ in range(21):
+        weights = sizes ** (middle := (too_flat + exponent) / 2) / (sizes**middle).sum()
+        is_too_flat = -weights @ np.log(weights) >= 0.95 * math.log(3) or max(weights * OPTIONS["budget"] / sizes) > 4
+        too_flat, exponent = (middle, exponent) if is_too_flat else (too_flat, middle)
+
+    draws = hashed("doc_id long, text string", [row[:2] for row in rows])
+    turns = hashed("source string, epoch int, block long", list(product(sources, range(5), range(90))))
+    expected = []
+    for (source, own), weight in zip(sources.items(), sizes**exponent / (sizes**exponent).sum()):
+        quota, n_blocks, n_read = round(weight * OPTIONS["budget"]), math.ceil(len(own) / 10), 0
+        for epoch in range(5):
+            placed = ((turns[source, epoch, draws[row[:2]] % n_blocks], draws[row[:2]], *row[:2]) for row in own)
+            for *_, doc_id, text in sorted(placed):
+                n_read += (n_words := len(text.split()))
+                expected += [(doc_id, epoch, (n_read - n_words / 2) / quota)] * (n_read - n_words / 2 < quota)
+    assert_rows([(row.doc_id, row.epoch, row.position) for row in stream], expected)
+    assert_rows(mix_sources(table(spark, DOCS, rows), with_documents=False, **OPTIONS), stream)
+
+
 def test_the_stream_does_not_depend_on_partitioning(spark, stream, rows, many_partitions):
     assert_rows(mix_sources(table(spark, DOCS, reversed(rows)), **OPTIONS).drop("document"), stream)
 
