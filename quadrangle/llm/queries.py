@@ -1,5 +1,7 @@
 """The operators as jobs ``job(spark, folder)`` over the whole tables of a corpus folder."""
 
+import json
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,12 +14,13 @@ from quadrangle.llm.mixing import mix_sources
 from quadrangle.llm.personal_data import DETECTORS, find_personal_data
 from quadrangle.llm.secret_scan import BASE_KINDS, KINDS, masking_edits, scan_secrets
 from quadrangle.llm.token_counts import count_tokens
+from quadrangle.llm.tool_calls import format_conversations
 from quadrangle.llm.toxicity import SeverityModel, fit_severity, score_severity
 from quadrangle.llm.url_filter import filter_urls
 from quadrangle.llm.vector_dedup import near_duplicate_vectors
 from quadrangle.llm.warc import read_warc, write_warc
 from quadrangle.operators.joins import lookup
-from quadrangle.sources.folders import make_scratch_folder
+from quadrangle.sources.folders import make_scratch_folder, read_text
 
 # The host, path and verdict of the rules that pages are judged by.
 URL_RULES = (
@@ -79,8 +82,8 @@ def warc_round_trip(spark: SparkSession, folder: str, target: str | None = None)
 
 
 def severity_model(spark: SparkSession, folder: str) -> SeverityModel:
-    """Fit to ``labels``, read as three grades: 0 is harmless, 1 toxic, and 2 toxic with no quality to redeem it."""
-    grade = F.when(F.col("toxic") == 0, 0).when(F.col("toxic") > 0, F.when(F.col("quality") == 0, 2).otherwise(1))
+    """Fit to ``labels``, read as three grades: 0 is harmless, 1 toxic but garbled, and 2 toxic and readable."""
+    grade = F.when(F.col("toxic") == 0, 0).when(F.col("toxic") > 0, F.when(F.col("quality") == 0, 1).otherwise(2))
     grades = read_table(spark, folder, "labels").select("doc_id", grade.alias("grade"))
     return fit_severity(read_table(spark, folder, "documents"), grades)
 
@@ -102,6 +105,15 @@ def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicate_vectors(read_table(spark, folder, "embeddings"), threshold=0.93)
 
 
+def tool_chats(spark: SparkSession, folder: str, tools: str | None = None) -> DataFrame:
+    """Serialise every conversation with its tool calls linked, ordered and validated.
+
+    ``tools`` is a JSON file that maps each tool's name to the schema of its arguments. Without it no tool is known.
+    """
+    schemas = json.loads(read_text(spark, tools)) if tools else {}
+    return format_conversations(read_table(spark, folder, "conversations"), schemas)
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """List the draws of a training stream as long as the corpus, with its sources evened out."""
     return mix_sources(read_table(spark, folder, "documents"), with_documents=False)
@@ -164,6 +176,7 @@ JOBS = {
         toxicity_grades,
         benchmark_leaks,
         embedding_duplicates,
+        tool_chats,
         source_mix,
         jaccard_join,
         infilling_examples,

@@ -17,13 +17,11 @@ from pyspark.sql import functions as F
 
 from quadrangle.llm.argument_schemas import schema_violations
 from quadrangle.llm.corpus import or_empty
-from quadrangle.llm.frames import let, sized_for_join
-from quadrangle.operators.joins import lookup, union_all
+from quadrangle.llm.frames import let
+from quadrangle.operators.joins import lookup, union_all, with_group_totals
 from quadrangle.operators.ordering import number_within
 from quadrangle.sources.scratch import materialize
 
-MESSAGES_PER_PART = 1_000
-
 _CALL = r"(?s)<tool_call>(.*?)(?:</tool_call>|\z)"
 _CALL_KEY = ["conv_id", "call_id"]
 
@@ -39,7 +37,7 @@ def link_tool_calls(messages: DataFrame, tools: Tools) -> DataFrame:
     * ``malformed``: a call or result that is no JSON object with an id, whose text is kept as ``raw``;
     * ``unknown_tool``, or ``<keyword> <path>`` for each rule of the schema that the arguments break;
     * ``duplicate_id`` and ``duplicate_result``: all but the first in the log, which is the one linked;
-    * ``unanswered`` calls, and ``orphan`` results, which stay at their turn;
+    * ``unanswered`` calls, and ``orphan`` results, which stay at their turn and count as no duplicates;
     * ``unknown_dependency``: the id of no call in the same or an earlier turn;
     * ``cyclic``: a call that is on a cycle of dependencies or waits for one. These come last in their message.
 
@@ -88,26 +86,33 @@ def link_tool_calls(messages: DataFrame, tools: Tools) -> DataFrame:
     )
 
 
-def format_conversations(messages: DataFrame, tools: Tools, messages_per_part: int = MESSAGES_PER_PART) -> DataFrame:
+def format_conversations(messages: DataFrame, tools: Tools, messages_per_part: int | None = None) -> DataFrame:
     """Serialise what ``link_tool_calls`` gives as ``{"messages":[...]}``, with repeated rows taken once.
 
-    Returns ``conv_id, part, n_messages, n_calls, problems, valid, json``. A conversation is one row with
-    ``part`` 0 unless it exceeds ``messages_per_part``. Then it continues in further parts, so that no task
-    has to hold it whole.
+    Returns ``conv_id, part, n_messages, n_calls, problems, valid, json``. By default a conversation is one row with
+    ``part`` 0, which one task has to hold. For logs in which it could outgrow a task, give ``messages_per_part``. It
+    then continues in parts of about that size, cut only before a message, so that every call stays beside its
+    result. ``problems`` and ``valid`` always describe the whole conversation.
     """
-    lines = materialize(link_tool_calls(messages, tools))
-    long_ones = sized_for_join(lines.groupBy("conv_id").count().where(F.col("count") > messages_per_part).drop("count"))
-    parts = lines.withColumn("part", F.lit(0).cast("bigint"))
-    if not long_ones.isEmpty():
-        long_lines = lookup(lines, long_ones, ["conv_id"], "left_semi").distinct()
-        numbered = number_within(long_lines, ["conv_id"], ["place"], "n")
-        continued = numbered.withColumn("part", F.expr(f"(n - 1) div {messages_per_part}")).drop("n")
-        parts = lookup(parts, long_ones, ["conv_id"], "left_anti").unionByName(continued)
+    lines = link_tool_calls(messages, tools)
+    if messages_per_part is None:
+        return _serialised(lines.withColumn("part", F.lit(0).cast("bigint")))
+
+    numbered = number_within(lines.distinct(), ["conv_id"], ["place"], "n").select("*", "place.turn", "place.tie_break")
+    exchanges = with_group_totals(numbered, ["conv_id", "turn", "tie_break"], opening=F.min("n"))
+    slotted = materialize(exchanges.withColumn("slot", F.expr(f"(opening - 1) div {messages_per_part}")))
+    parts = number_within(slotted.select("conv_id", "slot").distinct(), ["conv_id"], ["slot"], "part")
+    found = slotted.select("conv_id", F.explode_outer("problems").alias("problem"))
+    verdicts = lookup(parts, found.groupBy("conv_id").agg(F.collect_set("problem").alias("problems")), ["conv_id"])
+    in_parts = lookup(slotted.drop("problems"), verdicts, ["conv_id", "slot"])
+    return _serialised(in_parts.withColumn("part", F.col("part") - 1))
+
 
+def _serialised(lines: DataFrame) -> DataFrame:
     in_order = F.sort_array(F.collect_set(F.struct("place", "kind", "problems", "json")))
     problems = F.sort_array(F.array_distinct(F.flatten("lines.problems")))
     return (
-        parts.groupBy("conv_id", "part")
+        lines.groupBy("conv_id", "part")
         .agg(in_order.alias("lines"))
         .select(
             "conv_id",

@@ -24,7 +24,7 @@ def test_query_matches_its_statement(spark, corpus, name):
     assert_rows(result, expected)
 
 
-@pytest.mark.parametrize("name", ["secret_scan", "url_verdicts", "benchmark_leaks", "source_mix"])
+@pytest.mark.parametrize("name", ["secret_scan", "url_verdicts", "benchmark_leaks", "tool_chats", "source_mix"])
 def test_every_step_stays_in_the_jvm_and_joins_on_keys(spark, corpus, monkeypatch, capsys, name):
     write = DataFrameWriter.parquet
 

@@ -5,6 +5,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from quadrangle.llm import queries
 from quadrangle.llm.argument_schemas import schema_violations
 from quadrangle.llm.tool_calls import format_conversations, link_tool_calls
 from tests.llm.support import table
@@ -57,7 +58,10 @@ CHATS = {
     "malformed": [("assistant", "<tool_call>[1]</tool_call><tool_call>{broken"), ("tool", "no json"), ("tool", None)],
     "unknown_tool": [("assistant", call("a", name="fly")), result("a")],
     "maximum $.seats": [("assistant", call("a", name="book", arguments={"seats": 9})), result("a")],
-    "long": [("user", str(number)) for number in range(45)],
+    "long": [
+        *(message for n in range(400) for message in [("assistant", call(str(n))), result(str(n))]),
+        ("assistant", call("lost")),
+    ],
 }
 
 
@@ -65,7 +69,7 @@ CHATS = {
 def formatted(spark) -> dict:
     rows = [(n, turn, *message) for n, chat in enumerate(CHATS.values()) for turn, message in enumerate(chat)]
     rows += [(None, None, None, None), (None, 1, "user", LONG_TEXT), (None, 1, "user", "")]
-    found = format_conversations(table(spark, MESSAGES, rows[::-1] + rows[::2]), TOOLS, messages_per_part=20).collect()
+    found = format_conversations(table(spark, MESSAGES, rows[::-1] + rows[::2]), TOOLS).collect()
     return {(dict(enumerate(CHATS)).get(row.conv_id), row.part): row for row in found}
 
 
@@ -99,9 +103,70 @@ def test_each_problem_is_named_and_nothing_is_dropped(formatted, problem):
     assert chat.n_messages == len(CHATS[problem]) + chat.n_calls
 
 
-def test_a_long_conversation_continues_in_parts(formatted):
-    parts = [[one["content"] for one in messages(formatted["long", part])] for part in range(3)]
-    assert list(map(len, parts)) == [20, 20, 5] and sum(parts, []) == [text for _, text in CHATS["long"]]
+def test_a_long_conversation_is_one_row_or_parts_of_whole_exchanges_with_one_verdict(spark, formatted):
+    whole = formatted["long", 0]
+    assert (whole.n_messages, whole.problems) == (1_202, ["unanswered"])
+    log = table(spark, MESSAGES, [(None, turn, *message) for turn, message in enumerate(CHATS["long"])] * 2)
+    parts = format_conversations(log, TOOLS, messages_per_part=500).orderBy("part").collect()
+    assert [(part.part, part.n_messages) for part in parts] == [(0, 501), (1, 501), (2, 200)]
+    assert all((part.problems, part.valid) == (["unanswered"], False) for part in parts)
+    assert sum(map(messages, parts), []) == messages(whole)
+    assert all(outline(part).startswith("assistant") for part in parts)
+
+
+def linked_by_hand(chat: list) -> tuple[str, list[str]]:
+    """The outline and problems of a chat, in which a message is a result's id or a list of ``(id, needs)`` calls."""
+    lines, problems = [], set()
+    for turn, message in enumerate(chat):
+        if isinstance(message, str):
+            lines.append(("tool", message))
+            continue
+        lines.append(("assistant", None))
+        made = {own for earlier in chat[: turn + 1] if isinstance(earlier, list) for own, _ in earlier}
+        problems |= {"unknown_dependency" for _, needs in message if not made.issuperset(needs)}
+        ids, placed = [own for own, _ in message], []
+        waits_for = [{ids.index(need) for need in needs if need in ids} for _, needs in message]
+        while layer := [n for n, needed in enumerate(waits_for) if n not in placed and needed <= set(placed)]:
+            placed += layer
+        stuck = [n for n in range(len(ids)) if n not in placed]
+        problems |= {"cyclic" for _ in stuck}
+        lines += [("tool_call", ids[n]) for n in placed + stuck]
+
+    calls, results = ([own for role, own in lines if role == wanted] for wanted in ("tool_call", "tool"))
+    for own in set(calls) & set(results):
+        lines.remove(("tool", own))
+        lines.insert(lines.index(("tool_call", own)) + 1, ("tool", own))
+    found = {
+        "duplicate_id": len(set(calls)) < len(calls),
+        "duplicate_result": any(results.count(own) > 1 for own in calls),
+        "unanswered": set(calls) - set(results),
+        "orphan": set(results) - set(calls),
+    }
+    problems |= {problem for problem, applies in found.items() if applies}
+    return " ".join(f"{role}:{own}" if own else role for role, own in lines), sorted(problems)
+
+
+def test_random_chats_equal_those_linked_by_hand(spark, rng):
+    def message() -> str | list:
+        calls = [(rng.choice("abcdef"), rng.sample("abcdef", rng.choice([0, 0, 1, 2]))) for _ in range(4)]
+        return rng.choice([calls[: rng.randrange(5)], *"abcd"[: rng.randrange(5)]])
+
+    def logged(message: str | list) -> tuple[str, str]:
+        is_result = isinstance(message, str)
+        return result(message) if is_result else ("assistant", "".join(call(own, *needs) for own, needs in message))
+
+    chats = [[message() for _ in range(rng.randint(1, 7))] for _ in range(500)]
+    rows = [(n, turn, *logged(one)) for n, chat in enumerate(chats) for turn, one in enumerate(chat)]
+    found = format_conversations(table(spark, MESSAGES, rows), TOOLS).orderBy("conv_id").collect()
+    assert [(outline(row), row.problems) for row in found] == list(map(linked_by_hand, chats))
+
+
+def test_the_job_formats_a_folder_under_the_schemas_of_a_file(spark, tmp_path):
+    rows = [(1, turn, *message) for turn, message in enumerate(CHATS["maximum $.seats"])]
+    table(spark, MESSAGES, rows).write.parquet(str(tmp_path / "conversations.parquet"))
+    (tmp_path / "tools.json").write_text(json.dumps(TOOLS))
+    (chat,) = queries.tool_chats(spark, str(tmp_path), str(tmp_path / "tools.json")).collect()
+    assert (outline(chat), chat.problems) == ("assistant tool_call:a tool:a", ["maximum $.seats"])
 
 
 def test_nulls_ties_and_long_texts_are_kept(formatted):
