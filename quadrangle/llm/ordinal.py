@@ -25,53 +25,72 @@ class Examples(NamedTuple):
     importance: np.ndarray
 
 
-def fit_cumulative_link(examples: Examples, n_columns: int, penalty: float) -> tuple[np.ndarray, np.ndarray]:
+class Fit(NamedTuple):
+    """``pulls`` says for each example how fast its log likelihood would rise with its score."""
+
+    weights: np.ndarray
+    thresholds: np.ndarray
+    pulls: np.ndarray
+
+
+def fit_cumulative_link(examples: Examples, n_columns: int, penalty: float, lasso: float | None = None) -> Fit:
     """The weights and ascending thresholds of greatest likelihood under a ridge ``penalty``.
 
-    There must be two levels at least, and examples of every level.
+    With ``lasso``, no weight is negative and each unit of weight costs that much. A column then keeps a weight of zero
+    unless the pulls of its examples add up to more. There must be two levels at least, and examples of every level.
     """
     rows, columns, values, levels, importance = examples
     n_levels = levels.max() + 1
 
-    def loss_and_gradient(parameters: np.ndarray) -> tuple[float, np.ndarray]:
+    def evaluate(parameters: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
         weights, thresholds = np.split(parameters, [n_columns])
         if (np.diff(thresholds) <= 0).any():
-            return np.inf, parameters
+            return np.inf, parameters, importance
         scores = np.bincount(rows, values * weights[columns], len(levels))
         cuts = np.concatenate([[-np.inf], thresholds, [np.inf]])
         lower, upper = cuts[levels] - scores, cuts[levels + 1] - scores
 
         # sigmoid(upper) - sigmoid(lower), as a product of three factors that cannot cancel out.
         below_upper, above_lower, gap = -np.logaddexp(0, -upper), -np.logaddexp(0, lower), -np.expm1(lower - upper)
-        loss = penalty / 2 * weights @ weights - importance @ (below_upper + above_lower + np.log(gap))
+        cost = weights @ (penalty / 2 * weights + (lasso or 0))
+        loss = cost - importance @ (below_upper + above_lower + np.log(gap))
         by_upper = importance * (np.exp(below_upper) - 1 / gap)
         by_lower = importance * (1 / gap - np.exp(above_lower))
-        by_weight = penalty * weights - np.bincount(columns, values * (by_upper + by_lower)[rows], n_columns)
+        pulls = by_upper + by_lower
+        by_weight = penalty * weights + (lasso or 0) - np.bincount(columns, values * pulls[rows], n_columns)
         by_threshold = np.bincount(levels, by_upper, n_levels)[:-1] + np.bincount(levels, by_lower, n_levels)[1:]
-        return loss, np.concatenate([by_weight, by_threshold])
+        return loss, np.concatenate([by_weight, by_threshold]), pulls
 
     shares = np.cumsum(np.bincount(levels, importance))[:-1] / importance.sum()
-    best = _minimize(loss_and_gradient, np.concatenate([np.zeros(n_columns), np.log(shares / (1 - shares))]))
-    return best[:n_columns], best[n_columns:]
+    start = np.concatenate([np.zeros(n_columns), np.log(shares / (1 - shares))])
+    floor = np.where((np.arange(len(start)) < n_columns) & (lasso is not None), 0, -np.inf)
+    best = _minimize(lambda parameters: evaluate(parameters)[:2], start, floor)
+    return Fit(best[:n_columns], best[n_columns:], evaluate(best)[2])
 
 
-def _minimize(objective: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray) -> np.ndarray:
-    """L-BFGS on a convex function, until the gain that it still expects is negligible."""
+def _minimize(
+    objective: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray, floor: np.ndarray
+) -> np.ndarray:
+    """Projected L-BFGS on a convex function above a ``floor``, until the gain that it still expects is negligible."""
     loss, gradient = objective(point)
     history: deque[tuple[np.ndarray, np.ndarray]] = deque(maxlen=_REMEMBERED_STEPS)
     for _ in range(_MAX_STEPS):
-        step = -_inverse_curvature_times(gradient, history)
-        if -gradient @ step <= _TOLERANCE * max(loss, 1):
+        is_free = (point > floor) | (gradient < 0)
+        free_history = [(step * is_free, change * is_free) for step, change in history if step @ (change * is_free) > 0]
+        direction = -_inverse_curvature_times(gradient * is_free, free_history)
+        if -gradient @ direction <= _TOLERANCE * max(loss, 1):
             return point
-        while (trial := objective(point + step))[0] > loss + 1e-4 * gradient @ step:
-            step = step / 2
-        if step @ (trial[1] - gradient) > 0:
-            history.append((step, trial[1] - gradient))
+        while True:
+            step = np.maximum(point + direction, floor) - point
+            if (trial := objective(point + step))[0] <= loss + 1e-4 * min(gradient @ step, 0):
+                break
+            direction = direction / 2
+        history.append((step, trial[1] - gradient))
         point, (loss, gradient) = point + step, trial
     raise RuntimeError(f"the ordinal regression did not converge in {_MAX_STEPS} steps; raise its penalty")
 
 
-def _inverse_curvature_times(vector: np.ndarray, history: deque[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+def _inverse_curvature_times(vector: np.ndarray, history: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
     shares = []
     for step, change in reversed(history):
         shares.append(step @ vector / (step @ change))

@@ -1,9 +1,12 @@
 """Grading how toxic a text is by ordinal regression on its words.
 
-The features of a text are its hashed words and word stems, each with the cube root of its share
-of the words. Spark samples the graded texts, extracts their features and picks those that move
-with the grade. Only that reduced sample is collected for the fit, and every text is then scored
-whole where it lies.
+The features of a text are its hashed words and word stems, each with the cube root of its share of the words. No
+weight is negative, so harmless words excuse nothing. A text is scored in overlapping windows from end to end and
+graded by the worst, so a toxic passage is not diluted by however much surrounds it.
+
+The fit is a lasso over all features of a bounded sample, solved with a working set. Spark keeps the sample's
+features and finds those that would improve the present fit. Only they are collected and fitted again, until
+Spark finds no more. The result is the optimum over all features, in which most have a weight of zero.
 """
 
 from dataclasses import dataclass
@@ -17,21 +20,21 @@ from pyspark.sql import functions as F
 
 from quadrangle.llm.frames import sized_for_join
 from quadrangle.llm.ordinal import Examples, fit_cumulative_link
-from quadrangle.llm.words import hash_strings, list_column, split_words, text_slices
+from quadrangle.llm.words import Words, hash_strings, list_column, split_words, text_slices
 from quadrangle.operators.joins import not_null, union_all
-from quadrangle.sources.scratch import materialize
+from quadrangle.sources.scratch import materialize, temporary_copy
 
 MAX_GRADES = 16
 STEM_CHARS = (3, 5, 7)
+WINDOW_WORDS = 160
 
 _FEATURE_BITS = 40
-# Each feature is taken to have occurred in this many more texts of average grade.
-_PRIOR_TEXTS = 5
+_FIRST_WORKING_SET = 512
 
 
 @dataclass(frozen=True)
 class SeverityModel:
-    """Ascending ``features`` with their ``weights``, and a threshold between each two of the ``grades``."""
+    """Ascending ``features`` with positive ``weights``, and a threshold between each two of the ``grades``."""
 
     grades: list[int]
     thresholds: list[float]
@@ -44,13 +47,14 @@ def fit_severity(
     grades: DataFrame,
     *,
     examples_per_grade: int = 8_000,
-    max_features: int = 2_048,
     penalty: float = 0.3,
+    lasso: float = 0.0007,
 ) -> SeverityModel:
     """Learn from the ``doc_id, text`` rows that ``grades`` gives a whole-number ``grade``, 0 being harmless.
 
     The fit sees a repeatable sample of at most ``examples_per_grade`` texts of each grade, weighted back to
-    the grades' true shares, with at most ``max_features`` features each.
+    the grades' true shares, and every feature of those texts. The weights are held down by a ridge
+    ``penalty``, and by a ``lasso`` per example, since a larger sample has more features that fit by chance.
 
     Rows with a null id or grade are ignored, and a null text is an example without words. A repeated id
     counts once, with its highest grade and its greatest text. With one grade the model always predicts
@@ -65,33 +69,32 @@ def fit_severity(
     texts = docs.select("doc_id", "text").join(chosen, "doc_id")
     sample = materialize(texts.groupBy("doc_id", "grade").agg(F.max("text").alias("text")))
 
-    n_sampled = dict(sorted(sample.groupBy("grade").count().collect()))
-    seen = list(n_sampled)
+    examples = sample.select("doc_id", "grade").toArrow().sort_by("doc_id")
+    seen, levels = np.unique(examples["grade"].to_numpy(), return_inverse=True)
     if len(seen) < 2:
-        return SeverityModel(seen or [0], [], [], [])
-    features, leverage = _select_features(sample, n_sampled, max_features)
-
-    matrix = sample.select("doc_id", "grade", _feature_lists(features).alias("row")).toArrow().sort_by("doc_id")
-    ids, values = matrix["row"].combine_chunks().flatten()
-    columns = np.searchsorted(features, ids.flatten().to_numpy())
-    levels = np.searchsorted(seen, matrix["grade"].to_numpy())
-    importance = np.array([max(n_graded[grade] / examples_per_grade, 1) for grade in seen])[levels]
-    rows, values = pc.list_parent_indices(ids).to_numpy(), values.flatten().to_numpy() * leverage[columns]
-    examples = Examples(rows, columns, values, levels, importance / importance.mean())
-    weights, thresholds = fit_cumulative_link(examples, len(features), penalty)
-    return SeverityModel(seen, thresholds.tolist(), features.tolist(), (weights * leverage).tolist())
+        return SeverityModel(seen.tolist() or [0], [], [], [])
+    importance = np.array([max(n_graded[grade] / examples_per_grade, 1) for grade in seen.tolist()])[levels]
+    with temporary_copy(sample.select("doc_id", F.inline_outer(_feature_lists())), docs.sparkSession) as cells:
+        fitted = _fit_sparsely(cells, examples["doc_id"], levels, importance / importance.mean(), penalty, lasso)
+    return SeverityModel(seen.tolist(), *(figures.tolist() for figures in fitted))
 
 
-def score_severity(docs: DataFrame, model: SeverityModel, toxic_grade: int = 1) -> DataFrame:
-    """Add to every row what the model makes of its ``text``.
+def score_severity(
+    docs: DataFrame, model: SeverityModel, toxic_grade: int = 1, window_words: int = WINDOW_WORDS
+) -> DataFrame:
+    """Add to every row what the model makes of the worst ``window_words`` of its ``text``.
 
     ``expected_severity`` is the mean grade under ``grade_probabilities``, which follow ``model.grades``.
-    ``toxic_probability`` is the chance of ``toxic_grade`` or worse, and ``toxic`` says that it is over a half.
-    Columns of these four names are replaced and the others stay. Each row is scored by itself and whole,
-    so nulls elsewhere, repeated rows and empty tables need no care. A null or empty text has no features
-    and gets what the thresholds alone give.
+    ``toxic_probability`` is the chance of ``toxic_grade`` or worse, and ``toxic`` says that it is over a half,
+    so a tie is not toxic. Columns of these four names are replaced and the others stay.
+
+    Windows overlap by half, the last one ends with the text, and a shorter text is one window. Each row is scored by
+    itself, so nulls elsewhere, repeated rows and empty tables need no care. A null or empty text has no features and
+    gets what the thresholds alone give.
     """
-    score = _latent_score(model)
+    if window_words < 2 or window_words % 2:
+        raise ValueError("a window must have a positive, even number of words")
+    score = _worst_score(model, window_words)
     at_least = [F.lit(1.0), *(1 / (1 + F.exp(threshold - score)) for threshold in model.thresholds), F.lit(0.0)]
     chances = [this - above for this, above in pairwise(at_least)]
     toxic_probability = at_least[sum(grade < toxic_grade for grade in model.grades)]
@@ -111,43 +114,54 @@ def _sample(rows: DataFrame, n_rows: int, limit: int) -> DataFrame:
     return rows.where(draw <= (2 * limit + 100) / n_rows).orderBy(draw, "doc_id").limit(limit)
 
 
-def _select_features(sample: DataFrame, n_sampled: dict[int, int], limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """The features whose presence has the strongest trend over the grades, and the leverage of each.
-
-    Leverage is the square of a smoothed log odds ratio. Scaling a feature by it (Wang and Manning, "Baselines
-    and bigrams", 2012) lets the ridge penalty spare telling words and hold down incidental ones.
+def _fit_sparsely(
+    cells: DataFrame, ids: pa.ChunkedArray, levels: np.ndarray, importance: np.ndarray, penalty: float, lasso: float
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The thresholds, and the features with a weight and those weights, for ``doc_id, feature, value`` cells."""
+    spark, least_pull, batches = cells.sparkSession, lasso * len(ids), []
+    features = rows = columns = np.empty(0, np.int64)
+    leverage = values = np.empty(0)
+    while True:
+        matrix = Examples(rows, columns, values, levels, importance)
+        fit = fit_cumulative_link(matrix, len(features), penalty, least_pull)
+        examples = spark.createDataFrame(pa.table({"doc_id": ids, "is_harmful": levels > 0, "pull": fit.pulls}))
+        pulled = _feature_pulls(cells.join(F.broadcast(examples), "doc_id"), is_harmful=levels > 0)
+        promising = pulled.where((F.col("pull") > least_pull) & ~F.col("feature").isin(features.tolist()))
+        entering = promising.orderBy(F.desc("pull"), "feature").limit(_FIRST_WORKING_SET + len(features)).toArrow()
+        if not len(entering):
+            return fit.thresholds, features[fit.weights > 0], (fit.weights * leverage)[fit.weights > 0]
+
+        batches.append(cells.join(F.broadcast(spark.createDataFrame(entering).drop("pull")), "feature").toArrow())
+        working = pa.concat_tables(batches).sort_by([("feature", "ascending"), ("doc_id", "ascending")])
+        features, firsts, columns = np.unique(working["feature"].to_numpy(), return_index=True, return_inverse=True)
+        rows, leverage = pc.index_in(working["doc_id"], ids).to_numpy(), working["leverage"].to_numpy()[firsts]
+        values = working["value"].to_numpy() * leverage[columns]
+
+
+def _feature_pulls(cells: DataFrame, is_harmful: np.ndarray) -> DataFrame:
+    """Each feature's ``leverage``, and its ``pull``: how fast the log likelihood would rise with its weight.
+
+    Leverage is the square of a smoothed log odds ratio. Scaling a feature by it (Wang and Manning, "Baselines and
+    bigrams", 2012) lets the penalties spare telling words and hold down incidental ones. It is zero for a feature that
+    speaks for harmlessness.
     """
-    lowest, highest, n_texts = min(n_sampled), max(n_sampled), sum(n_sampled.values())
-    mean = sum((grade - lowest) * n for grade, n in n_sampled.items()) / (highest - lowest) / n_texts
-    severity = (F.col("grade") - lowest) / (highest - lowest)
-    n, total = F.col("n"), F.col("total")
-    trend = F.pow(total - n * mean, 2) / (n * (n_texts + 1 - n))
-    log_odds_ratio = F.log((total / mean + _PRIOR_TEXTS) / ((n - total) / (1 - mean) + _PRIOR_TEXTS))
-    best = (
-        sample.select(severity.alias("severity"), F.explode(_feature_lists()["features"]).alias("feature"))
-        .groupBy("feature")
-        .agg(F.count("*").alias("n"), F.sum("severity").alias("total"))
-        .where(n > 1)
-        .orderBy(F.round(trend, 12).desc(), "feature")
-        .limit(limit)
-        .select("feature", F.pow(log_odds_ratio, 2).alias("leverage"))
-        .toArrow()
-        .sort_by("feature")
-    )
-    return best["feature"].to_numpy(), best["leverage"].to_numpy()
+    # Each feature is taken to have occurred in a few more average texts, so that rare ones have little leverage.
+    prior, harmful_share = len(is_harmful) ** 0.5 / 10, is_harmful.mean().item()
+    n_harmful, n_harmless = F.count_if("is_harmful"), F.count_if(~F.col("is_harmful"))
+    odds = (n_harmful / harmful_share + prior) / (n_harmless / (1 - harmful_share) + prior)
+    leverage = F.pow(F.greatest(F.log(odds), F.lit(0)), 2)
+    pull = leverage * F.sum(F.col("pull") * F.col("value"))
+    return not_null(cells, "feature").groupBy("feature").agg(leverage.alias("leverage"), pull.alias("pull"))
+
 
+def _words(texts: pa.Array) -> Words:
+    return split_words(pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\pL\pM\pN \n]+", " "))
 
-def _sparse_features(texts: pa.Array, wanted: np.ndarray | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """``rows, features, values`` in order of row, for the ``wanted`` features or else for all."""
-    words = split_words(pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\pL\pM\pN \n]+", " "))
-    cells = []
-    for hashes in (hash_strings(words.vocabulary), *(_stem_hashes(words.vocabulary, n) for n in STEM_CHARS)):
-        features = (hashes >> np.uint64(64 - _FEATURE_BITS)).astype(np.int64)
-        used = slice(None) if wanted is None else np.isin(features, wanted)[words.codes]
-        cells.append(words.rows[used] << _FEATURE_BITS | features[words.codes[used]])
-    cells, counts = np.unique(np.concatenate(cells), return_counts=True)
-    rows, features = np.divmod(cells, 1 << _FEATURE_BITS)
-    return rows, features, np.cbrt(counts / words.per_text[rows])
+
+def _features(vocabulary: pa.Array) -> list[np.ndarray]:
+    """The feature of each word itself, and those of its stems."""
+    hashes = [hash_strings(vocabulary), *(_stem_hashes(vocabulary, n_chars) for n_chars in STEM_CHARS)]
+    return [(kind >> np.uint64(64 - _FEATURE_BITS)).astype(np.int64) for kind in hashes]
 
 
 def _stem_hashes(vocabulary: pa.Array, n_chars: int) -> np.ndarray:
@@ -156,28 +170,56 @@ def _stem_hashes(vocabulary: pa.Array, n_chars: int) -> np.ndarray:
     return (hash_strings(stems.dictionary) * np.uint64(2 * n_chars + 1))[stems.indices.to_numpy()]
 
 
-def _feature_lists(wanted: np.ndarray | None = None) -> Column:
-    @F.arrow_udf("struct<features: array<bigint>, values: array<float>>")
+def _counted(owners: np.ndarray, features: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each different pair of a text or window and a feature, in order, with its number of occurrences."""
+    cells, counts = np.unique(owners << _FEATURE_BITS | features, return_counts=True)
+    return *np.divmod(cells, 1 << _FEATURE_BITS), counts
+
+
+def _feature_lists() -> Column:
+    @F.arrow_udf("array<struct<feature: bigint, value: float>>")
     def feature_lists(texts: pa.Array) -> pa.Array:
         parts = []
         for part in text_slices(texts):
-            rows, features, values = _sparse_features(texts[part], wanted)
-            lists = [list_column(column, rows, len(texts[part])) for column in (features, values.astype(np.float32))]
-            parts.append(pa.StructArray.from_arrays(lists, ["features", "values"]))
+            words = _words(texts[part])
+            rows, features, counts = _counted(words.rows, np.array(_features(words.vocabulary))[:, words.codes])
+            values = np.cbrt(counts / words.per_text[rows]).astype(np.float32)
+            cells = pa.StructArray.from_arrays([features, values], ["feature", "value"])
+            parts.append(list_column(cells, rows, len(words.per_text)))
         return pa.concat_arrays(parts)
 
     return feature_lists(F.col("text").cast("string"))
 
 
-def _latent_score(model: SeverityModel) -> Column:
+def _worst_score(model: SeverityModel, window_words: int) -> Column:
     known, weights = np.array(model.features, np.int64), np.array(model.weights)
 
     @F.arrow_udf("double")
-    def latent_score(texts: pa.Array) -> pa.Array:
-        scores = np.zeros(len(texts))
-        for part in text_slices(texts):
-            rows, features, values = _sparse_features(texts[part], known)
-            scores[part] = np.bincount(rows, values * weights[np.searchsorted(known, features)], len(texts[part]))
-        return pa.array(scores)
-
-    return latent_score(F.col("text").cast("string"))
+    def worst_score(texts: pa.Array) -> pa.Array:
+        parts = (_worst_windows(_words(texts[part]), known, weights, window_words) for part in text_slices(texts))
+        return pa.array(np.concatenate(list(parts)))
+
+    return worst_score(F.col("text").cast("string"))
+
+
+def _worst_windows(words: Words, known: np.ndarray, weights: np.ndarray, window_words: int) -> np.ndarray:
+    """Each text's highest score. Only the few words with a weighted feature are placed in windows."""
+    per_word = np.array(_features(words.vocabulary))
+    kinds, at = np.nonzero(np.isin(per_word, known)[:, words.codes])
+    features, rows = per_word[kinds, words.codes[at]], words.rows[at]
+    position = at - (np.cumsum(words.per_text) - words.per_text)[rows]
+
+    step, last_start = window_words // 2, np.maximum(words.per_text - window_words, 0)
+    last = -(-last_start // step)
+    windows = np.array([position // step - 1, position // step, last[rows]])
+    is_inside = (windows >= 0) & (windows < last[rows])
+    is_inside[2] = position >= last_start[rows]
+    windows += (np.cumsum(last + 1) - last - 1)[rows]
+    windows, features, counts = _counted(windows[is_inside], np.broadcast_to(features, windows.shape)[is_inside])
+
+    text_of = np.repeat(np.arange(len(last)), last + 1)
+    values = np.cbrt(counts / np.minimum(words.per_text, window_words)[text_of[windows]])
+    scores = np.bincount(windows, values * weights[np.searchsorted(known, features)], len(text_of))
+    worst = np.zeros(len(last))
+    np.maximum.at(worst, text_of, scores)
+    return worst

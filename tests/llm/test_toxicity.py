@@ -1,9 +1,13 @@
 """The ordinal model on known parameters, planted grades and held-out labels. The insults are made up."""
 
+import math
 import random
+import re
+from collections import Counter
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from quadrangle.llm import queries
@@ -24,6 +28,24 @@ def graded_texts(rng: random.Random, n: int) -> list[tuple[int, str, int]]:
     return [(number, " ".join(prose(rng, 30) + INSULTS[grade]), grade) for number, grade in enumerate(grades)]
 
 
+def feature_values(words: list[str]) -> dict[int, float]:
+    def hashed(piece: str, factor: int) -> int:
+        return xxhash.xxh3_64_intdigest(piece.encode()) * factor % 2**64 >> 24
+
+    stems = (hashed(word[:n], 2 * n + 1) for word in words for n in (3, 5, 7))
+    counts = Counter([*(hashed(word, 1) for word in words), *stems])
+    return {feature: (n / len(words)) ** (1 / 3) for feature, n in counts.items()}
+
+
+def expected_severity(text: str, model: SeverityModel, window: int) -> float:
+    words, weights = re.findall(r"[^\W_]+", text.lower()), dict(zip(model.features, model.weights))
+    last = max(len(words) - window, 0)
+    windows = (feature_values(words[start : start + window]) for start in [*range(0, last, window // 2), last])
+    worst = max(sum(weights.get(feature, 0) * value for feature, value in values.items()) for values in windows)
+    steps = zip(model.grades, model.grades[1:], model.thresholds)
+    return model.grades[0] + sum((high - low) / (1 + math.exp(threshold - worst)) for low, high, threshold in steps)
+
+
 @pytest.fixture(scope="module")
 def model(spark) -> SeverityModel:
     rows = graded_texts(random.Random(1), 400)
@@ -40,7 +62,7 @@ def test_the_fit_recovers_known_weights_and_thresholds():
     levels = np.searchsorted(thresholds, features @ weights + draw.logistic(size=len(features)))
     rows, columns = np.nonzero(features)
     fitted = fit_cumulative_link(Examples(rows, columns, features.ravel(), levels, np.ones(len(levels))), 3, 1e-6)
-    assert np.concatenate(fitted) == pytest.approx(weights + thresholds, abs=0.06)
+    assert np.concatenate(fitted[:2]) == pytest.approx(weights + thresholds, abs=0.06)
 
 
 def test_expected_severity_follows_the_grades_of_unseen_texts(spark, model, rng):
@@ -52,6 +74,42 @@ def test_expected_severity_follows_the_grades_of_unseen_texts(spark, model, rng)
     assert all(sum(row.grade_probabilities) == pytest.approx(1) for row in scored)
 
 
+@pytest.mark.parametrize("window", [2, 10, 160])
+def test_scores_are_those_of_the_worst_window_taken_one_by_one(spark, model, rng, window):
+    vocabulary = [*prose(rng, 30), "Zquib,", "vorxes", "jyzzle!", "ÉTÉ", "--"]
+    texts = [" ".join(rng.choices(vocabulary, k=n)) for n in [*range(40), 159, 160, 161, 239, 240, 241, 1_000] * 3]
+    scored = score_severity(documents(spark, enumerate(texts)), model, window_words=window)
+    expected = [expected_severity(text, model, window) for text in texts]
+    assert [row.expected_severity for row in scored.orderBy("doc_id").collect()] == pytest.approx(expected)
+
+
+def test_the_working_set_ends_at_the_fit_over_all_features(spark, rng, monkeypatch):
+    monkeypatch.setattr("quadrangle.llm.toxicity._FIRST_WORKING_SET", 8)
+    vocabulary = prose(rng, 300)
+    texts = [rng.choices(vocabulary, k=20) for _ in range(600)]
+    levels = np.array([min(len(set(words) & set(vocabulary[:12])) + (rng.random() < 0.1), 2) for words in texts])
+    docs = documents(spark, [(n, " ".join(words)) for n, words in enumerate(texts)])
+    found = fit_severity(docs, table(spark, GRADES, enumerate(levels.tolist())), penalty=0.5, lasso=1 / 600)
+
+    cells = [(row, *cell) for row, words in enumerate(texts) for cell in feature_values(words).items()]
+    rows, features, values = map(np.array, zip(*cells))
+    features, columns = np.unique(features, return_inverse=True)
+    harmful, harmless = (np.bincount(columns, side[rows]) / side.mean() for side in (levels > 0, levels == 0))
+    prior = math.sqrt(len(texts)) / 10
+    leverage = np.maximum(np.log((harmful + prior) / (harmless + prior)), 0) ** 2
+    matrix = Examples(rows, columns, values * leverage[columns], levels, np.ones(len(levels)))
+    whole = fit_cumulative_link(matrix, len(features), penalty=0.5, lasso=1.0)
+
+    weights = dict(zip(found.features, found.weights))
+    assert len(weights) > 8 and found.thresholds == pytest.approx(whole.thresholds, abs=0.01)
+    assert [weights.get(feature, 0) for feature in features] == pytest.approx(whole.weights * leverage, abs=0.02)
+
+
+def test_a_tie_at_one_half_is_not_toxic(spark):
+    scored = score_severity(documents(spark, [(1, "anything")]), SeverityModel([0, 1], [0.0], [], []))
+    assert_rows(scored.select("toxic_probability", "toxic"), [(0.5, False)])
+
+
 def test_odd_rows_are_scored_whole_and_by_themselves(spark, model):
     late = "calm " * 500_000 + "ZQUIB,vorx! " * 30_000
     rows = [(1, None), (2, ""), (None, "?!"), (3, late), (4, "Vorx zquib."), (4, "Vorx zquib.")]
@@ -74,12 +132,21 @@ def test_held_out_labels_are_predicted(spark, data_root):
     fold = F.pmod(F.xxhash64(F.left("text", F.lit(20))), F.lit(4))
 
     def held_out(number: int):
-        return score_severity(labelled.where(fold == number), fit_severity(docs, labelled.where(fold != number)))
+        unseen = labelled.where(fold == number).withColumn("is_padded", F.lit(False))
+        clean = [row.text for row in unseen.where("grade = 0").orderBy("doc_id").collect()]
+        rng = random.Random(number)
+        paddings = table(spark, "lot long, padding string", [(n, " ".join(rng.sample(clean, 80))) for n in range(20)])
+        some = unseen.where("grade = 1 OR doc_id % 23 = 0").join(paddings, F.expr("lot = doc_id % 20"))
+        long = F.expr("concat_ws(' ', text, left(padding, 70000))")
+        padded = some.withColumns({"text": long, "is_padded": F.lit(True)}).select(unseen.columns)
+        return score_severity(unseen.union(padded), fit_severity(docs, labelled.where(fold != number)))
 
     # A third of the junk texts that are labelled toxic hold no toxic word any more, so recall leaves junk out.
     scored = union_all(map_concurrently(spark, held_out, range(4))).where("quality = 1 OR grade = 0")
-    flagged = dict(scored.groupBy("grade").agg(F.avg(F.col("toxic").cast("int"))).collect())
-    assert flagged[1] >= 0.97 and flagged[0] <= 0.005
+    flagged = dict(scored.groupBy(F.struct("grade", "is_padded")).agg(F.avg(F.col("toxic").cast("int"))).collect())
+    assert flagged[1, False] >= 0.97 and flagged[0, False] <= 0.005
+    # A padded text is as long as thirty others, and has their chances of a false alarm together.
+    assert flagged[1, True] >= 0.9 and flagged[0, True] <= 30 * 0.005
 
 
 def test_the_query_grades_every_document(spark, corpus):
