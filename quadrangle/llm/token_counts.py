@@ -20,10 +20,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from quadrangle.llm.corpus import or_empty
-from quadrangle.llm.frames import sized_for_join
+from quadrangle.llm.frames import BROADCAST_BYTES
 from quadrangle.llm.segment_tree import Counter, SegmentTree
 from quadrangle.llm.words import text_slices
-from quadrangle.operators.joins import lookup, not_null
+from quadrangle.operators.bloom import split_by_keys
+from quadrangle.operators.joins import lookup, not_null, union_all
+from quadrangle.sources.scratch import materialize_measured
 
 # How byte-level BPE vocabularies split a text into pre-tokens.
 PRETOKEN_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -67,6 +69,8 @@ def count_tokens(docs: DataFrame, edits: DataFrame | None = None, vocabulary: st
 
 def update_counts(counted: DataFrame, edits: DataFrame | None, vocabulary: str | None = None) -> DataFrame:
     """Apply a revision to an earlier result made with the same vocabulary; see ``count_tokens``."""
+    if not vocabulary and "TOKENIZER_DIR" not in os.environ:
+        raise ValueError(f"give a vocabulary, or set TOKENIZER_DIR to a folder that holds {DEFAULT_VOCABULARY}")
     path = Path(vocabulary) if vocabulary else Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)
     rank_file = counted.sparkSession.sparkContext.broadcast(path.read_bytes())
 
@@ -80,17 +84,26 @@ def update_counts(counted: DataFrame, edits: DataFrame | None, vocabulary: str |
     if edits is None:
         rows = rows.withColumn("edits", F.lit(None).cast(_EDITS_TYPE))
     else:
-        rows = lookup(rows, _revisions(edits), ["doc_id"], "left")
+        rows = _with_revisions(rows, edits)
     return rows.mapInArrow(revise, from_arrow_schema(_COUNTED))
 
 
-def _revisions(edits: DataFrame) -> DataFrame:
-    """Each document's edits in order. With one edit per position, a list grows only with its text."""
+def _with_revisions(rows: DataFrame, edits: DataFrame) -> DataFrame:
+    """Add each document's ``edits`` in order. With one edit per position, a list grows only with its text.
+
+    If the edits are too large to broadcast, a Bloom filter of their ids lets the unedited texts bypass the shuffle.
+    """
     change = F.struct("end", or_empty("replacement").alias("replacement"))
     per_start = not_null(edits, "doc_id", "start", "end").groupBy("doc_id", "start").agg(F.max(change).alias("change"))
     in_order = F.sort_array(F.collect_list(F.struct("start", "change.end", "change.replacement")))
-    revisions = per_start.groupBy("doc_id").agg(in_order.cast(_EDITS_TYPE).alias("edits"))
-    return sized_for_join(revisions, 64 * F.size("edits") + F.octet_length(F.array_join("edits.replacement", "")))
+    revisions, measured = materialize_measured(
+        per_start.groupBy("doc_id").agg(in_order.cast(_EDITS_TYPE).alias("edits")),
+        size=F.sum(64 * F.size("edits") + F.octet_length(F.array_join("edits.replacement", ""))),
+    )
+    if (measured["size"] or 0) <= BROADCAST_BYTES:
+        return lookup(rows, F.broadcast(revisions), ["doc_id"], "left")
+    suspects, unedited = split_by_keys(rows, revisions, ["doc_id"])
+    return union_all([lookup(suspects, revisions, ["doc_id"], "left"), unedited])
 
 
 def _token_counter(rank_file: bytes) -> Counter:

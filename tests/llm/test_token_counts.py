@@ -58,7 +58,15 @@ def test_a_stored_tree_is_updated_by_encoding_only_around_the_edits(spark, count
     assert (second.n_tokens, second.reencoded_chars) == (2, 0)
 
 
-def test_odd_documents_and_edits(spark, count):
+def test_a_missing_vocabulary_is_explained(spark, monkeypatch):
+    monkeypatch.delenv("TOKENIZER_DIR")
+    with pytest.raises(ValueError, match="set TOKENIZER_DIR"):
+        count_tokens(documents(spark, []))
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
+def test_odd_documents_and_edits(spark, count, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr("quadrangle.llm.token_counts.BROADCAST_BYTES", broadcast_bytes)
     docs = [(1, None), (2, None), (3, ""), (4, "one two three"), (4, "one two three"), (None, "no id")]
     edits = [(2, 0, 0, "filled"), (None, 0, 1, "x"), (3, None, 0, "x"), (3, 0, 1, "beyond"), (9, 0, 0, "nobody's")]
     edits += [(4, 0, 3, "1"), (4, 0, 3, "1"), (4, 0, 2, "tie"), (4, 2, 5, "overlap"), (4, 7, 13, None), (4, 5, 4, "x")]
