@@ -5,7 +5,8 @@ each shard as one gzip member per record and rolls to a new file before the size
 its final name, which includes its checksum, only when complete, so a retried task does no harm. The
 archive is whatever its newest committed manifest lists.
 
-Tasks reach the target through ``pyarrow.fs``: a shared mount, HDFS or an object store.
+Tasks reach the target through ``pyarrow.fs``: a shared mount, HDFS or an object store. One that they
+cannot reach raises ``OSError`` before any work is done.
 """
 
 import hashlib
@@ -20,7 +21,7 @@ from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem, LocalFileSystem
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -32,6 +33,7 @@ from quadrangle.llm.words import SLICE_BYTES, text_slices
 from quadrangle.operators.joins import lookup, union_all
 from quadrangle.sources.folders import output_folder
 from quadrangle.sources.scratch import materialize_measured
+from quadrangle.sources.task_files import task_file_system
 from quadrangle.sources.versioned import WRITE_ID, VersionedTable
 
 MAX_SHARDS = 1 << 16
@@ -57,6 +59,8 @@ _PAGES = pa.schema(
     }
 )
 
+Folder = tuple[FileSystem, str]
+
 
 def write_warc(
     pages: DataFrame,
@@ -80,6 +84,7 @@ def write_warc(
     """
     spark = pages.sparkSession
     target, date = output_folder(spark, target), f"{captured_at:%Y-%m-%dT%H:%M:%SZ}"
+    reached = task_file_system(target)
     payloads = pages.select("page_id", "url", fingerprint("html"), or_empty("html").cast("binary").alias("payload"))
     catalog, measured = materialize_measured(
         payloads.select(*_PAGE_KEY, F.octet_length("payload").cast("bigint").alias("size")),
@@ -90,7 +95,7 @@ def write_warc(
     def write_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for part in text_slices(batch["payload"]) for row in batch[part].to_pylist())
         for shard, shard_rows in groupby(rows, itemgetter("shard")):
-            files = _write_shard(target, shard, _records(shard_rows, date), file_bytes, date)
+            files = _write_shard(reached, shard, _records(shard_rows, date), file_bytes, date)
             yield pa.RecordBatch.from_pylist(list(files), _MANIFEST)
 
     # A note that a page is a revisit sorts right before that page, so payloads are shuffled only once.
@@ -111,12 +116,13 @@ def read_warc(spark: SparkSession, target: str) -> DataFrame:
     file``. A revisit has the size and digest of the payload that it stands for, and a null payload.
     """
     target = output_folder(spark, target)
+    reached = task_file_system(target)
     manifest = VersionedTable(spark, f"{target}/manifest").read(from_arrow_schema(_MANIFEST)).drop(WRITE_ID)
 
     def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for entry in batch.to_pylist():
-                yield from _read_file(target, entry)
+                yield from _read_file(reached, entry)
 
     n_tasks = min(max(manifest.count(), 1), MAX_SHARDS)
     return manifest.repartitionByRange(n_tasks, "file").mapInArrow(read_files, from_arrow_schema(_PAGES))
@@ -156,21 +162,14 @@ def _records(rows: Iterable[dict], date: str) -> Iterator[bytes]:
         yield page_record(page_id, url, payload, original, date)
 
 
-def _file_system(folder: str) -> tuple[FileSystem, str]:
-    """Hadoop spells local paths as ``file:/...`` without escaping them, so those are no URIs."""
-    if folder.startswith("file:"):
-        return LocalFileSystem(), folder.removeprefix("file:")
-    return FileSystem.from_uri(folder)
-
-
 def _gzip_member(record: bytes) -> bytes:
     compressor = zlib.compressobj(wbits=_GZIP_FORMAT)
     return compressor.compress(record) + compressor.flush()
 
 
-def _write_shard(target: str, shard: int, records: Iterable[bytes], file_bytes: int, date: str) -> Iterator[dict]:
+def _write_shard(target: Folder, shard: int, records: Iterable[bytes], file_bytes: int, date: str) -> Iterator[dict]:
     """Write the files of one shard, and yield the manifest entry of each."""
-    file_system, folder = _file_system(target)
+    file_system, folder = target
     file_system.create_dir(folder)
     members = map(_gzip_member, records)
     member, number = next(members, None), 0
@@ -191,8 +190,8 @@ def _write_shard(target: str, shard: int, records: Iterable[bytes], file_bytes:
         number += 1
 
 
-def _read_file(target: str, entry: dict) -> Iterator[pa.RecordBatch]:
-    file_system, folder = _file_system(target)
+def _read_file(target: Folder, entry: dict) -> Iterator[pa.RecordBatch]:
+    file_system, folder = target
     pages, held_bytes, n_pages = [], 0, 0
     with file_system.open_input_stream(f"{folder}/{entry['file']}", compression="gzip") as stream:
         for n_pages, page in enumerate(read_pages(io.BufferedReader(stream, SLICE_BYTES)), start=1):
