@@ -15,13 +15,14 @@ from quadrangle.llm.mixing import mix_sources
 from quadrangle.llm.queries import severity_model
 from quadrangle.llm.secret_scan import MASK, mask_secrets
 from quadrangle.llm.toxicity import score_severity
-from quadrangle.sources.scratch import Generations, materialize
+from quadrangle.sources.scratch import Generations, materialize, scratch_scope
 
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a model of the folder's labelled documents finds more likely toxic than not.
 
-    Repeated rows share a fate, and a null or empty text is judged as one without words.
+    A text is judged by its worst passage, and stays in a tie. Repeated rows share a fate, and a null or empty
+    text is judged as one without words.
     """
     scored = score_severity(docs.select(DOCUMENT_COLUMNS), severity_model(spark, sf_dir))
     return scored.where(~F.col("toxic")).select(DOCUMENT_COLUMNS)
@@ -36,12 +37,19 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every row that holds 80% of a benchmark item's 5-word shingles. Null and empty texts stay."""
+    """Drop every row that holds 80% of a benchmark item's 5-word shingles, or the whole of a shorter item.
+
+    A tie at exactly 80% is dropped. Repeated rows share a fate, and null and empty texts stay.
+    """
     return drop_contaminated(docs.select(DOCUMENT_COLUMNS), read_table(spark, sf_dir, "benchmark"))
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask all credentials but widely copied examples, and recount masked texts. Every row stays."""
+    """Mask all credentials but widely copied examples, and recount masked texts.
+
+    Every row stays, null and empty texts as they are. Repeated rows are masked alike, and findings that overlap
+    or tie on a position share one mask.
+    """
     n_chars = F.when(F.col("text").contains(MASK), F.length("text")).otherwise(F.col("n_chars"))
     return mask_secrets(docs.select(DOCUMENT_COLUMNS)).withColumn("n_chars", n_chars)
 
@@ -50,6 +58,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Draw as many words as there are with the sources evened out; train in order of ``position``.
 
     A document comes once for each ``epoch`` that draws it. Null and wordless texts are never drawn.
+    Repeated rows are each drawn, and rows of different sources may tie on the position.
     """
     return mix_sources(docs.select(DOCUMENT_COLUMNS)).select("document.*", "n_tokens", "weight", "epoch", "position")
 
@@ -66,11 +75,13 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents.
 
-    Each result is written as Parquet and read again, and is freed once the next one is complete.
+    Each result is written as Parquet and read again, and is freed once the next one is complete. A stage's
+    working tables are freed as soon as its own result is written.
     """
     *cleaning, last = (stage for _, stage in STAGES)
     docs = read_table(spark, sf_dir, "documents")
     with Generations() as scratch:
         for stage in cleaning:
-            docs = scratch.advance("docs", stage(spark, docs, sf_dir))
+            with scratch_scope(spark):
+                docs = scratch.advance("docs", stage(spark, docs, sf_dir))
         return materialize(last(spark, docs, sf_dir))
