@@ -9,6 +9,7 @@ import corpus_pipeline
 from quadrangle.llm.corpus import DOCUMENT_COLUMNS, read_table
 from quadrangle.llm.secret_scan import MASK
 from quadrangle.sources.folders import is_file
+from quadrangle.sources.scratch import materialize
 from tests.llm.support import prose, table
 from tests.support.compare import assert_rows
 
@@ -62,6 +63,14 @@ def test_a_stage_acts_on_its_cases_and_leaves_the_rest_alone(spark, folder, name
     assert_rows(kept, docs["clean"] + (masked if name == "secret_scan" else []))
 
 
+def test_the_mix_draws_repeated_rows_and_tied_sources_alike(spark, folder):
+    drawn = [document(1, "a b"), document(1, "a b"), document(None, "c d", None), document(2, "e f", None)]
+    wordless = [(3, None, None, None, None), document(4, "")]
+    stream = STAGES["source_mix"](spark, table(spark, DOCUMENTS, drawn + wordless), folder)
+    assert_rows(stream.select(DOCUMENT_COLUMNS), drawn)
+    assert_rows(stream.select("weight", "position"), [(0.5, 0.25), (0.5, 0.75)] * 2)
+
+
 @pytest.mark.parametrize("name", STAGES)
 def test_an_empty_table_stays_empty(spark, folder, name):
     assert STAGES[name](spark, table(spark, DOCUMENTS, []), folder).isEmpty()
@@ -77,15 +86,18 @@ def test_the_whole_run_gives_a_clean_stream_with_the_small_source_repeated(spark
 
 
 def test_a_run_frees_the_documents_of_finished_stages(spark, folder, monkeypatch):
-    inputs, n_copies = [], []
+    inputs, n_copies, working = [], [], []
 
     def copy(spark, docs, sf_dir):
         inputs.append(docs.inputFiles()[0])
         n_copies.append(sum(is_file(spark, path) for path in inputs[1:]))
-        return docs
+        kept = materialize(docs)
+        working.append(kept.inputFiles()[0])
+        return kept
 
     monkeypatch.setattr(corpus_pipeline, "STAGES", [("copy", copy)] * 4)
     result = corpus_pipeline.run(spark, folder)
     assert n_copies == [0, 1, 1, 1]
     assert [is_file(spark, path) for path in inputs] == [True, False, False, False]
+    assert [is_file(spark, path) for path in working] == [False, False, False, True]
     assert result.count() == read_table(spark, folder, "documents").count()
