@@ -1,7 +1,7 @@
 """Finding from the data alone which columns identify rows, and which refer to those of another table.
 
 Values compare exactly, and a null equals a null. Long texts are shuffled as their SHA-256. Spark does all the
-counting, and the driver sees only a few figures per set or pair of columns.
+counting, and only a few figures per set or pair of columns are collected.
 """
 
 import math

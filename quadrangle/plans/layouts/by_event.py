@@ -43,7 +43,8 @@ class ClusteredTickets:
     def write(self, tickets: DataFrame, rows_per_group: int = ROWS_PER_GROUP) -> None:
         """Replace the copy and its index in one commit. Smaller row groups trade footer size for cheaper lookups."""
         tickets, n_ranges = tickets.select(REGISTRATION.columns), self.warehouse.ranges_for(tickets.count())
-        ranges = in_key_ranges(tickets, _ORDER, max(n_ranges, 2))
+        # Every core gets a range, and there are two at least, since a single one would be left unsorted.
+        ranges = in_key_ranges(tickets, _ORDER, max(n_ranges, tickets.sparkSession.sparkContext.defaultParallelism, 2))
         writer = ranges.write.partitionBy(KEY_RANGE).option("parquet.block.row.count.limit", rows_per_group)
 
         change = Change(self.warehouse)

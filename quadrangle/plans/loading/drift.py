@@ -28,8 +28,9 @@ def load_drifted_files(
     """Replace a stored table with the rows of Parquet files whose schemas differ from it and from each other.
 
     Names match in any case and extra columns are left out. A column that a file lacks takes its fixed default or
-    else null, whereas a null stays null. Values convert as in an insert, but no other rule is checked. A row with a
-    value that does not fit is quarantined, with its ``source_file`` and the original values as ``cells``.
+    else null, whereas a null stays null. Values convert as in an insert: decimals are rounded, and a timestamp keeps
+    its date, in the session's zone if it has one. No other rule is checked. A row with a value that does not fit is
+    quarantined, with its ``source_file`` and the original values as ``cells``.
 
     Returns every row with its first ``misfit_column``, if any. How each layout of files departs from the table is
     written to ``<target>/file_layouts/<table>`` in the same commit. A file that is not Parquet stops the load.

@@ -103,9 +103,12 @@ def load_dataset_strict(
     is_clean = report.where(F.col("violating_rows") > 0).isEmpty()
     if is_clean:
         change = Change(warehouse)
-        map_concurrently(
-            spark, lambda name: change.load(name, rules.as_stored(staged[name], TABLES[name]), is_snapshot=True), TABLES
-        )
+
+        def load(spec: TableSpec) -> None:
+            rows = staged[spec.name]
+            change.load(spec.name, rules.as_stored(rows, spec), warehouse.ranges_for(rows.count()), is_snapshot=True)
+
+        map_concurrently(spark, load, TABLES.values())
         change.commit()
         publishing.publish_all(warehouse)
     return report.withColumn("published", F.lit(is_clean))

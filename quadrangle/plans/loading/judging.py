@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from quadrangle.model.spec import TableSpec
 from quadrangle.operators import rules
+from quadrangle.operators.bloom import might_be_among
 from quadrangle.operators.duplicates import KeyCensus, flag_repeats, repeated_keys
-from quadrangle.operators.joins import distinct_keys, lookup, union_all
+from quadrangle.operators.joins import lookup, union_all
 from quadrangle.operators.parallel import map_concurrently
-from quadrangle.sources.scratch import materialize_measured
+from quadrangle.sources.scratch import materialize, materialize_measured
 from quadrangle.sources.staged import Tables
 
 Result = TypeVar("Result")
@@ -70,6 +71,7 @@ def judge_rows(
         rows = rows.withColumns(_compared(spec, family))
     alone, rivals, largest_groups = _split_off_rivals(rows, spec, census or {})
     parent_checks = rules.parent_checks(rows, spec, parents, large_parents)
+    held = {family: _held_keys(stored, rows, _compared(spec, family)) for family, stored in (holders or {}).items()}
 
     def judged(some: DataFrame) -> DataFrame:
         checked = parent_checks(some).withColumn("broken_rules", rules.broken_row_rules(spec))
@@ -79,11 +81,9 @@ def judge_rows(
             " WHEN missing_parents IS NOT NULL THEN 'orphaned' END AS rejection",
             "coalesce(broken_rules, missing_parents) AS reason",
         )
-        for family, stored in (holders or {}).items():
-            key = _compared(spec, family)
-            held = lookup(stored.withColumns(key), distinct_keys(rows, *key), list(key), "semi")
-            flags = held.select(*key, F.lit(True).alias("is_repeat")).distinct()
-            verdicts = _rejecting_repeats(lookup(verdicts, flags, list(key), "left"), spec, family)
+        for family, keys in held.items():
+            flagged = lookup(verdicts, keys.withColumn("is_repeat", F.lit(True)), keys.columns, "left")
+            verdicts = _rejecting_repeats(flagged, spec, family)
         return verdicts
 
     def settled(some: DataFrame) -> DataFrame:
@@ -103,6 +103,11 @@ def _compared(spec: TableSpec, family: str) -> dict[str, Column]:
     return {f"_key_{name}": F.expr(value) for name, value in zip(key, rules.key_values(spec, key))}
 
 
+def _held_keys(stored: DataFrame, rows: DataFrame, key: dict[str, Column]) -> DataFrame:
+    """The stored keys that ``rows`` ask for, and a few others."""
+    return materialize(might_be_among(stored.withColumns(key), rows, list(key)).select(*key).distinct())
+
+
 def _split_off_rivals(
     rows: DataFrame, spec: TableSpec, census: Mapping[str, KeyCensus]
 ) -> tuple[DataFrame | None, DataFrame | None, dict[str, int]]:

@@ -64,7 +64,9 @@ def compact(warehouse: Warehouse, name: str, file_bytes: int) -> DataFrame:
         if _checksum(merged) != before:
             raise RuntimeError(f"the merged files of {name} do not hold the same rows, so they were not committed")
         change.commit()
-        sizes = current_files("stored")
+        n_before, sizes = len(sizes), current_files("stored")
+        if len(sizes) >= n_before:
+            break
     warehouse.refresh_catalog(name)
     files.expire()
 

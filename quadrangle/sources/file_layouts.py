@@ -37,7 +37,7 @@ class FileLayout(NamedTuple):
 def file_layouts(spark: SparkSession, folder: str) -> list[FileLayout]:
     """The layouts of all files at any depth, hidden ones aside, in order of their first file.
 
-    Only the files' names come to the driver, which has to list them for any read.
+    Only the files' names are collected, as they are for any read.
     """
     folder = output_folder(spark, folder)
     listed = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)

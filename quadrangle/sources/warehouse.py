@@ -60,11 +60,16 @@ AUDIT_COLUMNS = {
 _LEDGER_SCHEMA = (
     "line_id bigint, batch_id bigint, outcome string, new_id bigint, reason string, decided_at timestamp_ntz"
 )
+
+# The sections of a write. The last two are the log of a patch.
 _STORED = "stored"
 _QUARANTINE = "quarantine"
 _WENT = "went"
 _CAME = "came"
+
+# Even the key of a row takes this much, so the rows of smaller files need not be counted to know that they are few.
 _LEAST_ROW_BYTES = 2
+
 _PUBLISHED_IN = "_published-in-"
 _PLACE = (WRITE_ID, "section", KEY_RANGE)
 _PART = f"concat({WRITE_ID}, '/section=', section, '/{KEY_RANGE}=', {KEY_RANGE})"
@@ -211,7 +216,7 @@ class Warehouse:
 
     def append(self, name: str, rows: DataFrame, label: str = "rows") -> DataFrame:
         """Add ``rows`` to a table, and return them as written."""
-        written = self.stage(name, rows, append_kind(label)).commit()
+        written = self.stage(name, _with_section(rows), append_kind(label)).commit()
         self.refresh_catalog(name)
         return written.drop(*_PLACE)
 
@@ -220,11 +225,11 @@ class Warehouse:
         return max(round(n_rows / self.rows_per_range), 1)
 
     def stage(self, name: str, rows: DataFrame, kind: str, n_ranges: int | None = None, **options: Any) -> StagedWrite:
-        """Write rows in ``n_ranges`` key ranges, without committing them.
+        """Write rows by their ``section`` and in ``n_ranges`` key ranges, without committing them.
 
         Rows of unknown number are written as they come, and written again only if they turn out to be many.
         """
-        arranged = in_key_ranges(_with_section(rows), TABLES[name].primary_key, n_ranges or 1, ["section"])
+        arranged = in_key_ranges(rows, TABLES[name].primary_key, n_ranges or 1, ["section"])
         written = self.files(name).stage(arranged, kind, _PLACE[1:], **options)
         may_be_many = n_ranges is None and self.is_large(name, [written.write_id])
         if not may_be_many or (n_ranges := self.ranges_for(written.rows.count())) == 1:
@@ -300,7 +305,7 @@ class Change:
 
     def load(self, name: str, rows: DataFrame, n_ranges: int | None = None, **notes: Any) -> DataFrame:
         """Give a table new contents and a fresh start."""
-        return self._stage(name, rows, REPLACE, n_ranges, {"load": self._token} | notes)
+        return self._stage(name, _with_section(rows), REPLACE, n_ranges, {"load": self._token} | notes)
 
     def rewrite(
         self, name: str, rows: DataFrame, n_ranges: int | None = None, *, restart_ids: bool = False, **notes: Any
@@ -318,7 +323,7 @@ class Change:
 
     def append(self, name: str, rows: DataFrame, label: str = "rows") -> DataFrame:
         self._continued[name] = []
-        return self._stage(name, rows, append_kind(label), None, {})
+        return self._stage(name, _with_section(rows), append_kind(label), None, {})
 
     def patch(self, name: str, old: DataFrame, new: DataFrame, *, is_snapshot: bool = False) -> None:
         """Exchange the ``old`` rows, as ``Warehouse.find`` gave them, for ``new`` ones. Both are read several times.
@@ -378,7 +383,5 @@ def _without_parts(rows: DataFrame, parts: Sequence[str]) -> DataFrame:
 
 
 def _with_section(rows: DataFrame) -> DataFrame:
-    if "section" in rows.columns:
-        return rows
     is_rejected = "rejection IS NOT NULL" if "rejection" in rows.columns else "false"
     return rows.selectExpr("*", f"if({is_rejected}, '{_QUARANTINE}', '{_STORED}') AS section")

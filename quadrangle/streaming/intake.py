@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from quadrangle.functions.campus import is_valid_rating
 from quadrangle.functions.times import hour_start
 from quadrangle.model.tables import FEEDBACK, REGISTRATION
+from quadrangle.operators.bloom import might_be_among
 from quadrangle.operators.joins import distinct_keys, lookup, not_null
 from quadrangle.plans.facts import PAIR
 from quadrangle.plans.intake.lines import cell_value, judge_lines
@@ -69,9 +70,9 @@ def stream_one_feedback(
     ratings = UpsertTable(job.files("ratings"), firsts.schema, PAIR)
 
     def store(batch: DataFrame, _: int) -> None:
-        # Narrowing the table to the batch's pairs first means that a small batch does not shuffle it.
+        # Screening the table by the batch's pairs first means that no batch shuffles it.
         with temporary_copy(batch, reader=spark) as changed:
-            rated_before = lookup(job.staged["feedback"], changed.select(*PAIR), PAIR, "semi")
+            rated_before = might_be_among(job.staged["feedback"], changed, PAIR)
             ratings.upsert(lookup(changed, distinct_keys(rated_before, *PAIR), PAIR, "anti"))
 
     job.run(firsts, store)
