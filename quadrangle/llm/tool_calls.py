@@ -9,7 +9,7 @@ Calls and results are hash-joined on conversation and id. Each assistant message
 its calls in topological order, each call by its result, and all other messages keep their turns.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -151,27 +151,37 @@ def _dependencies(call: Column) -> Column:
 
 
 def _depths(calls: Column) -> Column:
-    """Kahn's layering of one message's calls: each pass places those whose needs are met. Cycles stay null.
+    """The layer of each of one message's calls, which is one after the last that it needs. Cycles stay null.
 
-    A pass that places nothing is the last, so the work is the number of calls times that of layers.
+    A sweep in each direction places the chains that were logged in order or in reverse, however long. Passes over
+    all calls, as in Kahn's algorithm, then place the others until one places none.
     """
+    no_depths = F.array().cast("array<int>")
 
-    def progress(depths: Column, goes_on: Column) -> Column:
-        return F.struct(depths.alias("depths"), goes_on.alias("goes_on"))
+    def after(needed: Column, depth_at: Callable[[Column], Column]) -> Column:
+        depths = F.transform(needed, lambda position: depth_at(position.cast("int") - 1))
+        return F.aggregate(depths, F.lit(0), lambda own, it: F.when(own > it, own).when(own <= it, it + 1))
 
-    def layered(needs: Column) -> Column:
-        def next_layer(so_far: Column, depth: Column) -> Column:
-            depths = so_far["depths"]
+    def swept(needs: Column) -> Column:
+        def forward(earlier: Column, needed: Column) -> Column:
+            return F.concat(earlier, F.array(after(needed, lambda at: F.get(earlier, at))))
+
+        def backward(later: Column, needed: Column) -> Column:
+            return F.concat(F.array(after(needed, lambda at: F.get(later, at + F.size(later) - F.size(needs)))), later)
 
-            def is_ready(positions: Column) -> Column:
-                return F.forall(positions, lambda position: F.get(depths, position.cast("int") - 1).isNotNull())
+        sweeps = F.aggregate(needs, no_depths, forward), F.aggregate(F.reverse(needs), no_depths, backward)
+        return F.zip_with(*sweeps, lambda one, other: F.coalesce(one, other))
 
-            placed = F.zip_with(depths, needs, lambda own, needed: F.coalesce(own, F.when(is_ready(needed), depth)))
-            advanced = let(placed, lambda now: progress(now, F.array_contains(now, depth)))
-            return F.when(so_far["goes_on"], advanced).otherwise(so_far)
+    def progress(before: Column, depths: Column) -> Column:
+        return F.struct(depths.alias("depths"), ((depths != before) & F.exists(depths, F.isnull)).alias("goes_on"))
+
+    def layered(needs: Column) -> Column:
+        def next_pass(so_far: Column, _: Column) -> Column:
+            depths = so_far["depths"]
+            placed = F.transform(needs, lambda needed: after(needed, lambda at: F.get(depths, at)))
+            return F.when(so_far["goes_on"], let(placed, lambda now: progress(depths, now))).otherwise(so_far)
 
-        unplaced = progress(F.array_repeat(F.lit(None).cast("int"), F.size(needs)), F.lit(True))
-        return F.aggregate(F.sequence(F.lit(0), F.size(needs)), unplaced, next_layer)["depths"]
+        return F.aggregate(needs, let(swept(needs), lambda depths: progress(no_depths, depths)), next_pass)["depths"]
 
     def needed_positions(ids: Column) -> Column:
         def of_call(call: Column) -> Column:

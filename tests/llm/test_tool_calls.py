@@ -181,6 +181,13 @@ def test_thousands_of_calls_in_one_message_are_layered(spark):
     assert [n_calls for _, n_calls in per_layer] == [1, 5_000, 1, 1]
 
 
+@pytest.mark.parametrize("order", [1, -1])
+def test_a_chain_of_thousands_of_calls_gets_a_layer_each(spark, order):
+    text = "".join([call("0"), *(call(str(n + 1), str(n)) for n in range(4_000))][::order])
+    lines = link_tool_calls(table(spark, MESSAGES, [(1, 1, "assistant", text)]), {"look": {}}).where("kind = 'call'")
+    assert [row.place.depth for row in lines.orderBy("place.index").collect()] == list(range(4_001))[::order]
+
+
 def test_no_messages_give_no_conversations(spark):
     assert format_conversations(table(spark, MESSAGES, []), {}).isEmpty()
 
