@@ -115,12 +115,10 @@ def _scatter(
     data, offsets = text_bytes(texts)
     is_cut, is_spm = ~_is(forms, PLAIN), _is(forms, SPM)
 
-    # Every byte but a UTF-8 continuation byte starts a code point. A plain text is all prefix.
-    char_starts = np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data))
-    first_cut = np.searchsorted(char_starts, offsets[:-1]) + prefix_chars.fill_null(0).to_numpy()
-    second_cut = first_cut + middle_chars.fill_null(0).to_numpy()
-    cuts = (np.where(is_cut, char_starts.take(cut, mode="clip"), len(data)) for cut in (first_cut, second_cut))
-    sizes = np.diff([offsets[:-1], *(np.minimum(cut, offsets[1:]) for cut in cuts), offsets[1:]], axis=0)
+    # A plain text is all prefix.
+    cut_chars = np.cumsum([chars.fill_null(0).to_numpy() for chars in (prefix_chars, middle_chars)], axis=0)
+    cuts = np.where(is_cut, _byte_positions(data, offsets, cut_chars), offsets[1:])
+    sizes = np.diff([offsets[:-1], *cuts, offsets[1:]], axis=0)
 
     mark_sizes = _mark_sizes(sentinels, is_cut)
     prefix, middle, suffix = sizes + mark_sizes
@@ -153,14 +151,22 @@ def _gather(outputs: pa.Array, forms: pa.Array, sentinels: Sentinels) -> pa.Arra
     return pc.if_else(pc.and_(pa.array(is_cut | _is(forms, PLAIN)), outputs.is_valid()), texts, None)
 
 
+def _byte_positions(data: np.ndarray, offsets: np.ndarray, n_chars: np.ndarray) -> np.ndarray:
+    """Where in the batch each text has had so many code points. Only UTF-8 continuation bytes set the two apart."""
+    continuations = np.flatnonzero(data & 0xC0 == 0x80)
+    chars = offsets[:-1] - np.searchsorted(continuations, offsets[:-1]) + n_chars
+    continuations -= np.arange(len(continuations))
+    return np.clip(chars + np.searchsorted(continuations, chars, side="right"), offsets[:-1], offsets[1:])
+
+
 def _destinations(sizes: np.ndarray, output_starts: np.ndarray) -> np.ndarray:
     """Where each byte of the texts lies among the outputs. The arguments are indexed by piece, then by text."""
     text_offsets = _offsets(sizes.T.ravel())
     shifts = output_starts.T.ravel() - text_offsets[:-1]
     # A byte lies one place after the byte before it, except where a piece with another shift begins.
-    steps = np.ones(text_offsets[-1] + 1, np.int64)
-    np.add.at(steps, text_offsets[:-1], np.diff(shifts, prepend=1))
-    return np.cumsum(steps, out=steps)[:-1]
+    steps = np.ones(text_offsets[-1] + 1, np.int32)
+    np.add.at(steps, text_offsets[:-1], np.diff(shifts, prepend=1).astype(np.int32))
+    return np.cumsum(steps, dtype=np.int32, out=steps)[:-1]
 
 
 def _offsets(sizes: np.ndarray) -> np.ndarray:
