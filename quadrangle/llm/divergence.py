@@ -120,8 +120,8 @@ def _pair_divergences(groups: DataFrame, terms: DataFrame, histogram: DataFrame)
     neither = pairs.select("group", "other", (F.col("n_terms") * _divergence(p0, q0)).alias("there"))
 
     # Each term of a group is first taken to be unused by the other. Terms with equal counts are alike in that.
-    alone = histogram.join(pairs, "group").withColumn("p", share(F.col("count"), F.col("total")))
-    one = alone.select(
+    alone = spread(histogram, "group").join(spread(pairs, "group"), "group")
+    one = alone.withColumn("p", share(F.col("count"), F.col("total"))).select(
         "group",
         "other",
         (F.col("n_such") * (_divergence(p, q0) - _divergence(p0, q0))).alias("there"),
