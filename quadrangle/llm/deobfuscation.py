@@ -61,11 +61,11 @@ def _bracketed(names: str) -> str:
 _BRACKETED_AT = _bracketed(f"{AT_NAMES}|@")
 _BRACKETED_DOT = _bracketed(rf"{DOT_NAMES}|point|\.")
 _DISGUISED_DOT = f"{_BRACKETED_DOT}| (?:{DOT_NAMES}) "
+_SPOKEN_CUE = f"(?:{_DIGIT_NAME}|[0-9]){_GAP}{_DIGIT_NAME}|plus (?:{_DIGIT_NAME}|[0-9])"
 
-CUE = f"{_ODD_CHARACTER}|(?i:{_BRACKETED_AT}|{_DISGUISED_DOT}|{_DIGIT_NAME}{_GAP}{_DIGIT_NAME})"
-"""A text without this, a digit or an ``@`` holds no disguise. The pattern suits both ``re`` and RE2."""
+CUE = f"{_ODD_CHARACTER}|(?i:{_BRACKETED_AT}| @ |{_DISGUISED_DOT}|{_SPOKEN_CUE})"
+"""A text without this is its own normal form. The pattern suits both ``re`` and RE2."""
 
-_HOMOGLYPH = re.compile(_ODD_CHARACTER)
 _INVISIBLE_RUN = re.compile(f"[{INVISIBLE}]+")
 # A bare "at" is ordinary prose, as in "look at example.org", unless the domain after it is disguised too.
 _AT = re.compile(rf"{_BRACKETED_AT}| @ | (?:{AT_NAMES}) (?=[a-z0-9.-]+(?:{_DISGUISED_DOT}))", re.IGNORECASE)
@@ -128,7 +128,7 @@ class NormalisedText:
     """A source text without its disguises, as ``text``."""
 
     def __init__(self, source: str):
-        self.text = source.translate(HOMOGLYPHS) if not source.isascii() and _HOMOGLYPH.search(source) else source
+        self.text = source if source.isascii() else source.translate(HOMOGLYPHS)
         self._alignments = []
         for transducer in TRANSDUCERS:
             self._alignments.append(_Alignment(self.text, transducer(self.text)))

@@ -4,8 +4,8 @@ The detectors run on a text as it is, and again after ``deobfuscation`` has undo
 characters, spelled digits and forms such as ``kim [at] post dot example``. What the second run adds is mapped
 back to the characters of the source, so a mask covers the whole disguise and nothing around it.
 
-Texts are scanned where they lie, without a shuffle. One automaton pass over a batch sets aside those that
-have no digit, ``@`` or disguise at all, and every detector takes time in proportion to its text.
+Texts are scanned where they lie, without a shuffle. Two automaton passes over a batch find the few that need
+normalising or have a digit or an ``@``, and every detector takes time in proportion to its text.
 """
 
 import re
@@ -62,8 +62,8 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     @F.arrow_udf(from_arrow_type(_FINDINGS))
     def findings(texts: pa.Array) -> pa.Array:
         found = [[]] * len(texts)
-        for row in np.flatnonzero(_may_hold_any(texts)):
-            found[row] = findings_of(_decoded(texts[row]))
+        for row, _, own in _scanned(texts):
+            found[row] = own
         return pa.array(found, _FINDINGS)
 
     return docs.withColumn("findings", findings(F.col("text").cast("string")))
@@ -77,20 +77,20 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
 
     @F.arrow_udf("string")
     def masked(texts: pa.Array) -> pa.Array:
-        suspects = _may_hold_any(texts)
-        replacements = pa.array([_masked(_decoded(text)) for text in texts.filter(suspects)], texts.type)
-        return pc.replace_with_mask(texts, suspects, replacements)
+        rewritten = {row: _masked(text, own) for row, text, own in _scanned(texts) if own}
+        is_rewritten = np.isin(np.arange(len(texts)), list(rewritten))
+        return pc.replace_with_mask(texts, pa.array(is_rewritten), pa.array(rewritten.values(), texts.type))
 
     return docs.withColumn("text", masked(F.col("text").cast("string")))
 
 
-def findings_of(text: str) -> list[Finding]:
+def findings_of(text: str, may_be_disguised: bool = True) -> list[Finding]:
     """The findings of one text; see ``find_personal_data``."""
-    normalised, found = NormalisedText(text), []
+    normalised, found = NormalisedText(text) if may_be_disguised else None, []
     for kind, detect in DETECTORS.items():
         plain = [Finding(kind, start, end, text[start:end], False) for start, end in detect(text)]
         starts, unmasked = [finding.start for finding in plain], []
-        for span in detect(normalised.text) if normalised.text != text else ():
+        for span in detect(normalised.text) if normalised and normalised.text != text else ():
             start, end = normalised.source_span(*span)
             n_before = bisect_right(starts, start)
             if not n_before or plain[n_before - 1].end < end:
@@ -141,17 +141,20 @@ def _passes_luhn(digits: str) -> bool:
     return (sum(map(int, digits[::-2])) + sum(doubled)) % 10 == 0
 
 
-def _may_hold_any(texts: pa.Array) -> pa.BooleanArray:
-    return pc.match_substring_regex(texts, f"[0-9@]|{CUE}").fill_null(False)
-
-
-def _decoded(text: pa.Scalar) -> str:
-    return text.as_buffer().to_pybytes().decode(errors="replace")
+def _scanned(texts: pa.Array) -> Iterator[tuple[int, str, list[Finding]]]:
+    """The row, text and findings of each text that could have any."""
+    has_cue, has_symbol = (
+        pc.match_substring_regex(texts, pattern).fill_null(False).to_numpy(zero_copy_only=False)
+        for pattern in (CUE, "[0-9@]")
+    )
+    for row in np.flatnonzero(has_cue | has_symbol):
+        text = texts[row].as_buffer().to_pybytes().decode(errors="replace")
+        yield row, text, findings_of(text, has_cue[row])
 
 
-def _masked(text: str) -> str:
+def _masked(text: str, findings: list[Finding]) -> str:
     pieces, covered = [], 0
-    for finding in sorted(findings_of(text), key=lambda one: one.start):
+    for finding in sorted(findings, key=lambda one: one.start):
         if finding.start >= covered:
             pieces += [text[covered : finding.start], f"[{finding.kind.upper()}]"]
         covered = max(covered, finding.end)

@@ -124,7 +124,7 @@ def test_a_plain_finding_stays_beside_the_longer_disguised_one():
 
 
 def test_texts_without_a_cue_have_nothing_to_normalise(rng):
-    pieces = [*"a .,-[](){}é", "at", "dot", "AT", "un", "Six", "FÜNF", "plus", "point", " ", " "]
+    pieces = [*"a .,-[](){}é7@", "at", "dot", "AT", "un", "Six", "FÜNF", "plus", "point", " ", " "]
     texts = ("".join(rng.choices(pieces, k=7)) for _ in range(30_000))
     assert all(NormalisedText(text).text == text for text in texts if not re.search(CUE, text))
 
