@@ -2,8 +2,8 @@
 
 Identical vectors become one point. Spark sends each point to the cell of its nearest landmark, and as
 a visitor to each later cell whose border lies within the threshold. Cells are cut into blocks of a
-fixed size, and a task traverses the cover trees of two blocks. So no label or cluster, however large,
-meets in one task, and landmarks affect only the speed.
+fixed number of bytes, and a task traverses the cover trees of two blocks, slice by slice. So no label or
+cluster, however large, meets in one task, and landmarks affect only the speed.
 
 Vectors are compared only if their labels are equal and not null and they have the same length, by
 cosine in double precision; a tie with the threshold is a link. Vectors that are null, empty or zero,
@@ -16,6 +16,7 @@ many dimensions, those of one label cost time in proportion to the square of the
 
 from collections import defaultdict
 from collections.abc import Callable, Iterator
+from itertools import combinations_with_replacement, product
 
 import numpy as np
 import pyarrow as pa
@@ -29,13 +30,16 @@ from quadrangle.llm.frames import with_component
 from quadrangle.llm.words import list_column
 from quadrangle.operators.components import connected_components
 from quadrangle.operators.joins import lookup, with_group_totals
-from quadrangle.sources.scratch import materialize, materialize_counted
+from quadrangle.sources.scratch import materialize
 
-BLOCK_POINTS = 2_048
+BLOCK_BYTES = 4 << 20
+"""A vector is shuffled once per block that it meets, so larger blocks mean less shuffling but longer tasks."""
+
+TREE_POINTS = 2_048
 MAX_LANDMARKS = 2_048
 
 
-def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.93, block_points: int = BLOCK_POINTS) -> DataFrame:
+def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.93, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """``vec_id, n_links, component_id, kept`` for every input row.
 
     ``n_links`` counts the other rows that reach ``threshold``, ``component_id`` is the smallest id reachable
@@ -54,8 +58,8 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.93, block_po
         return pa.table({"a": nodes[linked], "b": nodes[root[linked]], "degree": degree[linked].astype(np.int64)})
 
     rows = _comparable(vectors)
-    points, n_points = _points(rows)
-    forest = materialize(_per_tile(points, n_points, threshold, block_points, summarize, "a long, b long, degree long"))
+    points = _points(rows)
+    forest = materialize(_per_tile(points, threshold, block_bytes, summarize, "a long, b long, degree long"))
 
     degrees = forest.groupBy(F.col("a").alias("node")).agg(F.sum("degree").alias("degree"))
     linked = lookup(points.drop("space", "vector"), degrees, ["node"], "left").fillna({"degree": 0})
@@ -70,7 +74,7 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.93, block_po
     )
 
 
-def similar_vector_pairs(vectors: DataFrame, threshold: float = 0.93, block_points: int = BLOCK_POINTS) -> DataFrame:
+def similar_vector_pairs(vectors: DataFrame, threshold: float = 0.93, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Every link between different vectors as ``vec_id_a, vec_id_b, cosine``, each under its smallest id."""
 
     def list_links(tile: pa.Table) -> pa.Table:
@@ -78,32 +82,34 @@ def similar_vector_pairs(vectors: DataFrame, threshold: float = 0.93, block_poin
         a, b, cosines = map(np.concatenate, zip(no_links, *_links(tile, threshold)))
         return pa.table({"a": tile["first_id"].take(a), "b": tile["first_id"].take(b), "cosine": cosines})
 
-    points, n_points = _points(_comparable(vectors))
-    links = _per_tile(points, n_points, threshold, block_points, list_links, "a long, b long, cosine double")
+    points = _points(_comparable(vectors))
+    links = _per_tile(points, threshold, block_bytes, list_links, "a long, b long, cosine double")
     ids = F.sort_array(F.array("a", "b"))
     return links.select(ids[0].alias("vec_id_a"), ids[1].alias("vec_id_b"), "cosine")
 
 
 def _comparable(vectors: DataFrame) -> DataFrame:
     """``vec_id, space, vector, fingerprint``. Only rows of one space can link, and those without none."""
-    vector = F.col("embedding").cast("array<double>")
+    # Single precision is widened only inside the tasks, which halves what is shuffled.
+    is_single = vectors.schema["embedding"].dataType.simpleString() == "array<float>"
+    vector = F.col("embedding").cast("array<float>" if is_single else "array<double>")
     usable = F.forall(vector, lambda x: F.abs(x) < float("inf")) & F.exists(vector, lambda x: x != 0)
     space = F.when(usable, F.concat(F.size(vector).cast("string"), F.lit(":"), F.col("label").cast("string")))
     rows = vectors.select(F.col("vec_id").cast("bigint"), space.alias("space"), vector.alias("vector"))
     return rows.select("*", fingerprint(F.concat("space", F.col("vector").cast("string"))))
 
 
-def _points(rows: DataFrame) -> tuple[DataFrame, int]:
+def _points(rows: DataFrame) -> DataFrame:
     """The distinct vectors with their smallest id and number of copies. Writing them fixes their node numbers."""
     distinct = rows.where("space IS NOT NULL").groupBy("fingerprint", "space", "vector")
     points = distinct.agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
-    return materialize_counted(points.withColumn("node", F.monotonically_increasing_id()))
+    return materialize(points.withColumn("node", F.monotonically_increasing_id()))
 
 
-def _per_tile(
-    points: DataFrame, n_points: int, threshold: float, block_points: int, work: Callable, schema: str
-) -> DataFrame:
+def _per_tile(points: DataFrame, threshold: float, block_bytes: int, work: Callable, schema: str) -> DataFrame:
     """Apply ``work`` to tiles of one or two blocks. Any two points that could link meet in exactly one."""
+    n_points, longest = points.agg(F.count("*"), F.max(F.size("vector"))).first()
+    block_points = max(block_bytes // (8 * (longest or 1)), 1)
     routed = materialize(_routed(points, _landmarks(points, n_points, block_points), threshold))
     stays = routed.select(*routed.drop("cells").columns, F.posexplode("cells").alias("visit", "cell"))
     at_home = F.col("visit") == 0
@@ -157,7 +163,7 @@ def _cells(points: np.ndarray, landmarks: np.ndarray, threshold: float) -> pa.Ar
     """A partner in another cell lies beyond the plane halfway between the two landmarks."""
     spacing = chord(landmarks @ landmarks.T)
     lists = []
-    for part in np.array_split(points, len(points) // BLOCK_POINTS + 1):
+    for part in np.array_split(points, len(points) // TREE_POINTS + 1):
         cosines = part @ landmarks.T
         home = cosines.argmax(axis=1)
         near_border = cosines.max(axis=1, keepdims=True) - cosines <= chord(threshold) * spacing[home] + ROUNDING
@@ -173,18 +179,23 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
 
 
 def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return _unit(pc.list_flatten(vectors).to_numpy().reshape(len(vectors), -1))
+    return _unit(pc.list_flatten(vectors).to_numpy().astype(np.float64).reshape(len(vectors), -1))
 
 
 def _links(tile: pa.Table, threshold: float) -> Iterator[tuple[np.ndarray, ...]]:
     """Batches of ``row, row, cosine`` between the two blocks of a tile, or within its only one."""
     points, blocks = _matrix(tile["vector"]), tile["block"].to_numpy()
     first, second = (tile[name][0].as_py() for name in ("first_block", "second_block"))
-    ours, theirs = np.flatnonzero(blocks == first), np.flatnonzero(blocks == second)
-    if len(ours) and len(theirs):
-        left = CoverTree(points[ours])
-        for a, b, cosines in close_pairs(left, left if first == second else CoverTree(points[theirs]), threshold):
-            once = a < b if first == second else slice(None)
+
+    def trees(block: int) -> list[tuple[np.ndarray, CoverTree]]:
+        rows = np.flatnonzero(blocks == block)
+        slices = (rows[start : start + TREE_POINTS] for start in range(0, len(rows), TREE_POINTS))
+        return [(own, CoverTree(points[own])) for own in slices]
+
+    pairs = combinations_with_replacement(trees(first), 2) if first == second else product(trees(first), trees(second))
+    for (ours, left), (theirs, right) in pairs:
+        for a, b, cosines in close_pairs(left, right, threshold):
+            once = a < b if left is right else slice(None)
             yield ours[a[once]], theirs[b[once]], cosines[once]
 
 

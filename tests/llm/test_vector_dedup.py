@@ -46,7 +46,8 @@ def test_a_traversal_gives_each_close_pair_once(dimensions, threshold):
 
 
 @pytest.mark.parametrize("block_points", [25, 2_048])
-def test_links_and_components_are_exact_however_cells_are_cut(spark, block_points):
+def test_links_and_components_are_exact_however_cells_are_cut(spark, monkeypatch, block_points):
+    monkeypatch.setattr("quadrangle.llm.vector_dedup.TREE_POINTS", 20)
     points = clustered(600, 6)
     labels = np.minimum(np.arange(len(points)) % 5, 2)
     linked = (points @ points.T >= 0.93) & (labels[:, None] == labels) & ~np.eye(len(points), dtype=bool)
@@ -55,8 +56,8 @@ def test_links_and_components_are_exact_however_cells_are_cut(spark, block_point
 
     vectors = table(spark, VECTORS, [(n, (point * (n + 1)).tolist(), int(labels[n])) for n, point in enumerate(points)])
     expected = [(n, int(linked[n].sum()), min(group), n == min(group)) for n, group in groups.items()]
-    assert_rows(near_duplicate_vectors(vectors, block_points=block_points), expected)
-    assert_rows(similar_vector_pairs(vectors, block_points=block_points).drop("cosine"), pairs)
+    assert_rows(near_duplicate_vectors(vectors, block_bytes=block_points * 6 * 8), expected)
+    assert_rows(similar_vector_pairs(vectors, block_bytes=block_points * 6 * 8).drop("cosine"), pairs)
 
 
 def test_odd_vectors_copies_and_a_tie(spark):
