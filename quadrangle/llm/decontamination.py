@@ -142,8 +142,8 @@ def _candidates(texts: DataFrame, sketches: DataFrame, widths: Iterable[int]) ->
     """``doc_id, fingerprint, item`` wherever a document holds enough of an item's sketch."""
     sketches = materialize(sketches)
     hashed = texts.select(*DOCUMENT_KEY, _shingles(widths, F.xxhash64).alias("hashes"))
-    # The outer form keeps Spark from hashing every text again in a filter for empty lists.
-    probes = hashed.withColumn("document_size", F.size("hashes")).select(
+    # The outer form and a size that cannot be null keep Spark from hashing every text again in an inferred filter.
+    probes = hashed.withColumn("document_size", F.coalesce(F.size("hashes"), F.lit(0))).select(
         *DOCUMENT_KEY, "document_size", F.explode_outer("hashes").alias("hash")
     )
     return (

@@ -36,6 +36,8 @@ def test_every_step_stays_in_the_jvm_and_joins_on_keys(spark, corpus, monkeypatc
     getattr(queries, name)(spark, corpus).explain()
     plans = capsys.readouterr().out
     assert plans.count("Physical Plan") > 1 and not re.search("Python|Arrow|CartesianProduct|NestedLoop", plans)
+    shingled_in_a_filter = r"Filter .*transform\(array\(regexp_extract_all.*\n.*FileScan parquet \[doc_id"
+    assert name != "benchmark_leaks" or not re.search(shingled_in_a_filter, plans)
 
 
 def test_a_job_runs_from_the_command_line(spark, corpus, tmp_path, capsys):
