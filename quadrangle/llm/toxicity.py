@@ -9,6 +9,7 @@ features and finds those that would improve the present fit. Only they are colle
 Spark finds no more. The result is the optimum over all features, in which most have a weight of zero.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from quadrangle.llm.frames import sized_for_join
 from quadrangle.llm.ordinal import Examples, fit_cumulative_link
-from quadrangle.llm.words import Words, hash_strings, list_column, split_words, text_slices
+from quadrangle.llm.words import Words, hash_strings, split_words, text_slices
 from quadrangle.operators.joins import not_null, union_all
 from quadrangle.sources.scratch import materialize, temporary_copy
 
@@ -74,7 +75,7 @@ def fit_severity(
     if len(seen) < 2:
         return SeverityModel(seen.tolist() or [0], [], [], [])
     importance = np.array([max(n_graded[grade] / examples_per_grade, 1) for grade in seen.tolist()])[levels]
-    with temporary_copy(sample.select("doc_id", F.inline_outer(_feature_lists())), docs.sparkSession) as cells:
+    with temporary_copy(_cells(sample), docs.sparkSession) as cells:
         fitted = _fit_sparsely(cells, examples["doc_id"], levels, importance / importance.mean(), penalty, lasso)
     return SeverityModel(seen.tolist(), *(figures.tolist() for figures in fitted))
 
@@ -151,7 +152,7 @@ def _feature_pulls(cells: DataFrame, is_harmful: np.ndarray) -> DataFrame:
     odds = (n_harmful / harmful_share + prior) / (n_harmless / (1 - harmful_share) + prior)
     leverage = F.pow(F.greatest(F.log(odds), F.lit(0)), 2)
     pull = leverage * F.sum(F.col("pull") * F.col("value"))
-    return not_null(cells, "feature").groupBy("feature").agg(leverage.alias("leverage"), pull.alias("pull"))
+    return cells.groupBy("feature").agg(leverage.alias("leverage"), pull.alias("pull"))
 
 
 def _words(texts: pa.Array) -> Words:
@@ -176,19 +177,18 @@ def _counted(owners: np.ndarray, features: np.ndarray) -> tuple[np.ndarray, np.n
     return *np.divmod(cells, 1 << _FEATURE_BITS), counts
 
 
-def _feature_lists() -> Column:
-    @F.arrow_udf("array<struct<feature: bigint, value: float>>")
-    def feature_lists(texts: pa.Array) -> pa.Array:
-        parts = []
-        for part in text_slices(texts):
-            words = _words(texts[part])
+def _cells(sample: DataFrame) -> DataFrame:
+    """``doc_id, feature, value`` of whole texts, handed on slice by slice."""
+
+    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for texts in (batch[part] for batch in batches for part in text_slices(batch["text"])):
+            words = _words(texts["text"])
             rows, features, counts = _counted(words.rows, np.array(_features(words.vocabulary))[:, words.codes])
             values = np.cbrt(counts / words.per_text[rows]).astype(np.float32)
-            cells = pa.StructArray.from_arrays([features, values], ["feature", "value"])
-            parts.append(list_column(cells, rows, len(words.per_text)))
-        return pa.concat_arrays(parts)
+            yield pa.record_batch({"doc_id": texts["doc_id"].take(rows), "feature": features, "value": values})
 
-    return feature_lists(F.col("text").cast("string"))
+    schema = f"{sample.select('doc_id').schema.toDDL()}, feature bigint, value float"
+    return sample.select("doc_id", F.col("text").cast("string")).mapInArrow(extract, schema)
 
 
 def _worst_score(model: SeverityModel, window_words: int) -> Column:
@@ -196,8 +196,10 @@ def _worst_score(model: SeverityModel, window_words: int) -> Column:
 
     @F.arrow_udf("double")
     def worst_score(texts: pa.Array) -> pa.Array:
-        parts = (_worst_windows(_words(texts[part]), known, weights, window_words) for part in text_slices(texts))
-        return pa.array(np.concatenate(list(parts)))
+        parts = [_worst_windows(_words(texts[part]), known, weights, window_words) for part in text_slices(texts)]
+        # The worker outlives its task, and would otherwise keep this memory from the stages that follow.
+        pa.default_memory_pool().release_unused()
+        return pa.array(np.concatenate(parts))
 
     return worst_score(F.col("text").cast("string"))
 
