@@ -5,6 +5,7 @@ stretches of the text, and each keeps an alignment of its output with its input.
 is mapped back to the source by taking it through those alignments in reverse.
 """
 
+import html
 import re
 import unicodedata
 from bisect import bisect_right
@@ -25,6 +26,12 @@ LOOK_ALIKES = (
 # The soft hyphen, the zero-width space, non-joiner and joiner, the word joiner and the byte order mark.
 INVISIBLE = "\u00ad\u200b\u200c\u200d\u2060\ufeff"
 
+# The marks, embeddings, overrides and isolates that set the direction of writing.
+DIRECTIONAL = "\u200e\u200f\u202a\u202b\u202c\u202d\u202e\u2066\u2067\u2068\u2069"
+
+# What is drawn over the character before it: underlines, strokes, the keycap, and the text and emoji styles.
+DECORATIONS = "\u0332\u0333\u0335\u0336\u0337\u0338\u20e3\ufe0e\ufe0f"
+
 # The digits from 0 to 9 in English, German, Spanish and French.
 DIGIT_NAMES = (
     "zero one two three four five six seven eight nine",
@@ -35,6 +42,12 @@ DIGIT_NAMES = (
 AT_NAMES = "at|arroba|arobase"
 DOT_NAMES = "dot|punkt|punto"
 
+# Words that say how often the next digit comes.
+REPEATS = {"double": 2, "doble": 2, "triple": 3}
+
+# What a reader is meant to take out of an address.
+FILLERS = "no[ _-]?spam|remove(?:[ _-]?(?:this|me))?"
+
 
 def _homoglyphs() -> dict[int, str]:
     """The look-alikes, the digits of every script, and the wide, circled and mathematical forms of ASCII."""
@@ -51,7 +64,10 @@ HOMOGLYPHS = _homoglyphs()
 _DIGITS = {name: str(digit) for names in DIGIT_NAMES for digit, name in enumerate(names.split())}
 _DIGIT_NAME = f"(?:{'|'.join(sorted(_DIGITS, key=len, reverse=True))})"
 _GAP = "[ ,.()-]{1,3}"
-_ODD_CHARACTER = f"[{''.join(map(chr, HOMOGLYPHS))}{INVISIBLE}]"
+_UNSEEN = INVISIBLE + DIRECTIONAL + DECORATIONS
+_ODD_CHARACTER = f"[{''.join(map(chr, HOMOGLYPHS))}{_UNSEEN}]"
+_REFERENCE = "&(?:#[0-9]{1,7}|#x[0-9a-f]{1,6}|[a-z]{2,16});"
+_HEX_ESCAPE = r"(?:%|\\x|\\u00)[0-7][0-9a-f]"
 
 
 def _bracketed(names: str) -> str:
@@ -60,25 +76,56 @@ def _bracketed(names: str) -> str:
 
 _BRACKETED_AT = _bracketed(f"{AT_NAMES}|@")
 _BRACKETED_DOT = _bracketed(rf"{DOT_NAMES}|point|\.")
-_DISGUISED_DOT = f"{_BRACKETED_DOT}| (?:{DOT_NAMES}) "
+_DISGUISED_DOT = f"{_BRACKETED_DOT}| (?:{DOT_NAMES}) |_(?:{DOT_NAMES})_"
+_INSERTION = f"{_bracketed(FILLERS)}|<!--[^<>]*-->"
+_REPEAT = f"({'|'.join(REPEATS)})[ -]({_DIGIT_NAME}|[0-9])"
 _SPOKEN_CUE = f"(?:{_DIGIT_NAME}|[0-9]){_GAP}{_DIGIT_NAME}|plus (?:{_DIGIT_NAME}|[0-9])"
+_CUES = (_REFERENCE, _HEX_ESCAPE, _INSERTION, _BRACKETED_AT, " @ ", _DISGUISED_DOT, _REPEAT, _SPOKEN_CUE)
 
-CUE = f"{_ODD_CHARACTER}|(?i:{_BRACKETED_AT}| @ |{_DISGUISED_DOT}|{_SPOKEN_CUE})"
+CUE = f"{_ODD_CHARACTER}|(?i:{'|'.join(_CUES)})"
 """A text without this is its own normal form. The pattern suits both ``re`` and RE2."""
 
-_INVISIBLE_RUN = re.compile(f"[{INVISIBLE}]+")
+_ESCAPE = re.compile(f"({_REFERENCE})|{_HEX_ESCAPE}", re.IGNORECASE)
+_INVISIBLE_RUN = re.compile(f"[{_UNSEEN}]+")
+_INSERTED = re.compile(_INSERTION, re.IGNORECASE)
+_SPACED_OUT = re.compile(r"(?<![\w'’@.+-])\w(?: [\w@.+-](?!\w)){4,}+")
 # A bare "at" is ordinary prose, as in "look at example.org", unless the domain after it is disguised too.
-_AT = re.compile(rf"{_BRACKETED_AT}| @ | (?:{AT_NAMES}) (?=[a-z0-9.-]+(?:{_DISGUISED_DOT}))", re.IGNORECASE)
+_AT = re.compile(rf"{_BRACKETED_AT}| @ |[ _](?:{AT_NAMES})[ _](?=[a-z0-9.-]+(?:{_DISGUISED_DOT}))", re.IGNORECASE)
 _DOT = re.compile(_DISGUISED_DOT, re.IGNORECASE)
+_REPEATED_DIGIT = re.compile(rf"\b{_REPEAT}\b", re.IGNORECASE)
 _NUMBER_PART = rf"(?:{_DIGIT_NAME}|[0-9]+)\b"
 _SPOKEN_NUMBER = re.compile(rf"\b(plus )?({_NUMBER_PART}(?:{_GAP}{_NUMBER_PART})+)", re.IGNORECASE)
 _SPOKEN_DIGIT = re.compile(r"([^\W\d]+)([ ,-]+(?=[^\W\d]))?")
 
 
+def _escapes(text: str) -> Iterator[Rewrite]:
+    """The character references of HTML, and ASCII as URLs and string literals escape it."""
+    for match in _ESCAPE.finditer(text):
+        character = html.unescape(match[1]) if match[1] else chr(int(match[0][-2:], 16))
+        if len(character) == 1:
+            yield *match.span(), character.translate(HOMOGLYPHS)
+
+
 def _invisible_characters(text: str) -> Iterator[Rewrite]:
     return ((*run.span(), "") for run in _INVISIBLE_RUN.finditer(text))
 
 
+def _insertions(text: str) -> Iterator[Rewrite]:
+    """An insertion goes with the spaces around it only if it stands beside an at sign or a dot."""
+    for match in _INSERTED.finditer(text):
+        start, end = match.span()
+        if text[end : end + 1] not in ("@", ".") and text[start - 1 : start] != "@":
+            start, end = start + match[0].startswith(" "), end - match[0].endswith(" ")
+        yield start, end, ""
+
+
+def _spaced_letters(text: str) -> Iterator[Rewrite]:
+    """Single characters are closed up only around an at sign, since tables and formulas look much the same."""
+    for run in _SPACED_OUT.finditer(text) if " @ " in text else ():
+        if " @ " in run[0]:
+            yield from ((space, space + 1, "") for space in range(run.start() + 1, run.end(), 2))
+
+
 def _disguised_ats(text: str) -> Iterator[Rewrite]:
     return ((*match.span(), "@") for match in _AT.finditer(text))
 
@@ -87,6 +134,14 @@ def _disguised_dots(text: str) -> Iterator[Rewrite]:
     return ((*match.span(), ".") for match in _DOT.finditer(text))
 
 
+def _repeated_digits(text: str) -> Iterator[Rewrite]:
+    """The word becomes the further copies of its digit, so that "double five" reads "five five"."""
+    for match in _REPEATED_DIGIT.finditer(text):
+        copy = match[2] if match[2].isdigit() else f"{match[2]} "
+        if times := REPEATS.get(match[1].casefold()):
+            yield match.start(), match.start(2), copy * (times - 1)
+
+
 def _spelled_digits(text: str) -> Iterator[Rewrite]:
     """A single digit name at the edge of a number is left alone, as in "call 555-0100 one evening"."""
     for number in _SPOKEN_NUMBER.finditer(text):
@@ -101,7 +156,16 @@ def _spelled_digits(text: str) -> Iterator[Rewrite]:
                 yield *name.span(2), ""
 
 
-TRANSDUCERS = (_invisible_characters, _disguised_ats, _disguised_dots, _spelled_digits)
+TRANSDUCERS = (
+    _escapes,
+    _invisible_characters,
+    _insertions,
+    _spaced_letters,
+    _disguised_ats,
+    _disguised_dots,
+    _repeated_digits,
+    _spelled_digits,
+)
 
 
 class _Alignment:

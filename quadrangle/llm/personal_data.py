@@ -1,8 +1,8 @@
 """Finding and masking email and IP addresses, card and phone numbers, also where they are disguised.
 
-The detectors run on a text as it is, and again after ``deobfuscation`` has undone look-alike and invisible
-characters, spelled digits and forms such as ``kim [at] post dot example``. What the second run adds is mapped
-back to the characters of the source, so a mask covers the whole disguise and nothing around it.
+The detectors run on a text as it is, and again after ``deobfuscation`` has undone escapes, look-alike and
+invisible characters, fillers, spaced letters, spelled digits and forms such as ``kim [at] post dot example``. What
+the second run adds is mapped back to the source, so a mask covers the whole disguise and nothing around it.
 
 Texts are scanned where they lie, without a shuffle. Two automaton passes over a batch find the few that need
 normalising or have a digit or an ``@``, and every detector takes time in proportion to its text.

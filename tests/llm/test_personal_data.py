@@ -32,12 +32,24 @@ DISGUISES = [
     ("email", "kim arroba post punto example", "kim@post.example"),
     ("email", "ｋｉｍ＠ｐｏｓｔ．ｅｘａｍｐｌｅ", "kim@post.example"),
     ("email", "𝐤im@роst.ex\u200bample", "kim@post.example"),
+    ("email", "&#107;im&#64;post&period;exampl&#x65;", "kim@post.example"),
+    ("email", "k&shy;im&commat;p&#1086;st.example", "kim@post.example"),
+    ("email", "kim%40post%2Eexample", "kim@post.example"),
+    ("email", r"kim\u0040post\x2eexample", "kim@post.example"),
+    ("email", "kim (REMOVE THIS) @post.example", "kim@post.example"),
+    ("email", "kim[nospam] at post dot example", "kim@post.example"),
+    ("email", "kim<!-- no bots -->@po<!---->st.example", "kim@post.example"),
+    ("email", "k i m @ p o s t . e x a m p l e", "kim@post.example"),
+    ("email", "kim_at_post_dot_example", "kim@post.example"),
     ("ip", "192[.]0[.]2[.]17", "192.0.2.17"),
     ("ip", "one nine two dot zero dot two dot One-Seven", "192.0.2.17"),
     ("card", "four one one one 1111 1111 1111", "4111 1111 1111 1111"),
     ("card", "4111 1111 1 eins 11 1111", "4111 1111 1 1 11 1111"),
     ("card", "٤١١١ ١١١١–١١١١\u00ad١١١١", "4111 1111-11111111"),
     ("phone", "plus one (five five five) zero, one, zero, zero 123", "+1 (555) 0100 123"),
+    ("card", "double five double 5 5555 5555 4 triple-four", "55 55 5555 5555 4 444"),
+    ("card", "4\ufe0f\u20e3111 1\u0336111 1111 1111", "4111 1111 1111 1111"),
+    ("phone", "%2B1&nbsp;555\u200e 0100123", "+1 555 0100123"),
     ("phone", "+33 six zéro un deux trois quatre cinq", "+33 6012345"),
 ]
 
@@ -109,6 +121,9 @@ def test_random_mixtures_of_disguises_map_back_to_their_characters(rng):
         "Have a look at post.example or meet us at noon.",
         "One, two, three: the dot product of six or seven vectors.",
         "Call +1 555 010 0123 one evening, or un +1 555 010 0123 deux.",
+        "Call look_at_np.array or a_dot_b, 50%25 off at AT&amp;T &bogus; &#0; &#9999999; &#xD800;",
+        "Plan a b c . d e needs a double six, a triple 7 and 1 . 2 . 3 . 4.",
+        "Write to kim@post.example (no spam) today, or <!-- old --> ash@post.example",
         "Сор и шум, σαν καπνός, version 1.2.3 and ½ of x².",
     ],
 )
@@ -125,11 +140,16 @@ def test_a_plain_finding_stays_beside_the_longer_disguised_one():
 
 def test_texts_without_a_cue_have_nothing_to_normalise(rng):
     pieces = [*"a .,-[](){}é7@", "at", "dot", "AT", "un", "Six", "FÜNF", "plus", "point", " ", " "]
+    pieces += ["_", "%40", "&#46;", "double ", "nospam", "<!--", "-->", "a @", " a"]
     texts = ("".join(rng.choices(pieces, k=7)) for _ in range(30_000))
     assert all(NormalisedText(text).text == text for text in texts if not re.search(CUE, text))
 
 
-@pytest.mark.parametrize("unit", ["a", "7", "a@", "1.", "1 ", "+1", " at a", "one ", "[ ", "@a.b", "0" * 5_000 + "."])
+@pytest.mark.parametrize(
+    "unit",
+    ["a", "7", "a@", "1.", "1 ", "+1", " at a", "one ", "[ ", "@a.b", "0" * 5_000 + "."]
+    + ["&#49;", "&a", "%31", "<!--", "<!-- a -- ", "a @ ", "_at_a", "double one "],
+)
 def test_long_repetitive_texts_take_linear_time(unit):
     started = time.perf_counter()
     text = unit * (300_000 // len(unit)) + "\nkim [at] post.example"
