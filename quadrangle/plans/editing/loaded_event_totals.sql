@@ -1,52 +1,12 @@
--- The totals and ranks of the events that a full load stores. Ids may be null or repeated here: of the loadable
--- rows that share one the least is kept, and only then do unique keys apply.
-WITH valid AS MATERIALIZED (
-    SELECT table_name, row_id, unique_key, doc, doc ->> 'title' AS title, doc ->> 'name' AS name,
-           (doc ->> 'category_id')::BIGINT AS category_id, (doc ->> 'venue_id')::BIGINT AS venue_id,
-           (doc ->> 'organizer_id')::BIGINT AS organizer_id, (doc ->> 'event_id')::BIGINT AS event_id,
-           (doc ->> 'student_id')::BIGINT AS student_id, (doc ->> 'rating')::INT AS rating
-    FROM {{staged_rows}} s
-    ANTI JOIN (FROM {{rule_breaches}} WHERE rule_family <> 'reference') b USING (table_name, doc)
-    WHERE row_id IS NOT NULL
-),
-categories AS (
-    SELECT min(row_id)
-    FROM (
-        FROM valid WHERE table_name = 'event_category'
-        QUALIFY 1 = row_number() OVER (PARTITION BY row_id ORDER BY doc ->> 'category_name')
-    )
-    GROUP BY unique_key
-),
-students AS (SELECT row_id FROM valid WHERE table_name = 'student'),
-hosts AS (
-    SELECT organizer_id, left(name, 100 - len(regexp_extract_all(name, '[\x{10000}-\x{10FFFF}]'))) AS organizer_name
-    FROM valid WHERE table_name = 'organizer'
-    QUALIFY 1 = row_number() OVER (PARTITION BY row_id ORDER BY doc ->> 'org_type', name)
-),
-events AS MATERIALIZED (
-    SELECT event_id, left(title, 200 - len(regexp_extract_all(title, '[\x{10000}-\x{10FFFF}]'))) AS shown,
-           organizer_name
-    FROM valid JOIN hosts USING (organizer_id)
-    WHERE table_name = 'campus_event' AND category_id IN (FROM categories)
-      AND venue_id IN (SELECT row_id FROM valid WHERE table_name = 'venue')
-    QUALIFY 1 = row_number() OVER (
-        PARTITION BY row_id ORDER BY shown, doc ->> 'description' NULLS FIRST, category_id, venue_id, organizer_id
-    )
-),
-children AS (FROM valid SEMI JOIN events USING (event_id) WHERE student_id IS NULL OR student_id IN (FROM students)),
-tickets AS (SELECT event_id, count(*) AS n FROM children WHERE table_name = 'registration' GROUP BY ALL),
+-- The totals and ranks of the events among the rows named "loaded".
+WITH hosts AS (SELECT organizer_id, stored_name AS organizer_name FROM loaded WHERE table_name = 'organizer'),
+events AS (SELECT event_id, stored_title, organizer_id FROM loaded WHERE table_name = 'campus_event'),
+tickets AS (SELECT event_id, count(*) AS n FROM loaded WHERE table_name = 'registration' GROUP BY ALL),
 ratings AS (
     SELECT event_id, count(*) AS n, (sum(rating) // count(*))::INT AS average_rating
-    FROM (
-        FROM (
-            FROM children WHERE table_name = 'feedback'
-            QUALIFY 1 = row_number() OVER (PARTITION BY row_id ORDER BY event_id, student_id, rating)
-        )
-        QUALIFY 1 = row_number() OVER (PARTITION BY event_id, student_id ORDER BY row_id)
-    )
-    GROUP BY ALL
+    FROM loaded WHERE table_name = 'feedback' GROUP BY ALL
 )
-SELECT event_id, shown AS title, organizer_name, coalesce(tickets.n, 0)::INT AS total_registrations,
+SELECT event_id, stored_title AS title, organizer_name, coalesce(tickets.n, 0)::INT AS total_registrations,
        coalesce(ratings.n, 0)::INT AS total_feedbacks, average_rating,
        if(average_rating IS NULL, NULL, rank() OVER (ORDER BY average_rating DESC NULLS LAST)) AS rate_rank
-FROM events LEFT JOIN tickets USING (event_id) LEFT JOIN ratings USING (event_id)
+FROM events JOIN hosts USING (organizer_id) LEFT JOIN tickets USING (event_id) LEFT JOIN ratings USING (event_id)

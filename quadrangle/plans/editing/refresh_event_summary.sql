@@ -1,16 +1,4 @@
--- A recomputation over each snapshot. For the later one, its rows stand in under the names of the staged tables.
+-- A recomputation over each snapshot.
 SELECT later.*, earlier.total_registrations AS registrations_before, earlier.rate_rank AS rank_before
-FROM (
-    WITH student AS (FROM next_student),
-    registration AS (FROM next_registration),
-    event_category AS (FROM next_record WHERE source_table = 'event_category'),
-    venue AS (FROM next_record WHERE source_table = 'venue'),
-    organizer AS (SELECT organizer_id, org_type, name FROM next_record WHERE source_table = 'organizer'),
-    campus_event AS (
-        SELECT event_id, title, description, category_id, venue_id, organizer_id, scheduled_start, scheduled_end
-        FROM next_record WHERE source_table = 'campus_event'
-    ),
-    feedback AS (SELECT feedback_id, event_id, student_id, rating FROM next_record WHERE source_table = 'feedback')
-    FROM {{loaded_event_totals}}
-) later
-LEFT JOIN {{loaded_event_totals}} earlier USING (event_id)
+FROM (WITH loaded AS MATERIALIZED {{next_loaded_rows}} FROM {{loaded_event_totals}}) later
+LEFT JOIN (WITH loaded AS MATERIALIZED {{loaded_rows}} FROM {{loaded_event_totals}}) earlier USING (event_id)

@@ -11,6 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quadrangle.operators import deltas
 from quadrangle.operators.joins import lookup, name_rows, union_all
 from quadrangle.operators.ordering import with_rank
 from quadrangle.operators.parallel import map_concurrently
@@ -92,7 +93,7 @@ class EventSummary:
             if not seen:
                 change.record(self._files("first"), summary)
         else:
-            self._add(change, {name: _signed(rows) for name, rows in changes.items()}, newest)
+            self._add(change, {name: deltas.signed(rows) for name, rows in changes.items()}, newest)
         change.commit()
         return self.rows()
 
@@ -106,7 +107,8 @@ class EventSummary:
         receipt = self._files(f"applied/{append_kind(label)}")
         if not receipt.current_writes():
             change = Change(self.warehouse)
-            self._add(change, {name: _signed(rows) for name, rows in changes.items()}, self._files("current").notes())
+            signed = {name: deltas.signed(rows) for name, rows in changes.items()}
+            self._add(change, signed, self._files("current").notes())
             change.record(receipt, name_rows(self.warehouse.spark, "table_name", changes))
             change.commit()
         return self.rows()
@@ -140,13 +142,6 @@ class EventSummary:
         return self._files(part).read().drop(WRITE_ID)
 
 
-def _signed(changes: DataFrame) -> DataFrame:
-    return union_all(
-        changes.where(f"{side} IS NOT NULL").selectExpr(f"{side}.*", f"{sign} AS sign")
-        for side, sign in (("old", -1), ("new", 1))
-    )
-
-
 def _summarised(tallies: DataFrame, events: DataFrame, organizers: DataFrame) -> DataFrame:
     """While changes are outstanding an id can have two versions, of which the greater is shown."""
 

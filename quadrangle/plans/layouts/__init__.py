@@ -1,6 +1,11 @@
-"""Copies of the large tables, laid out for the questions that are asked most. Each is as of when it was made."""
+"""Copies of the large tables, laid out for the questions that are asked most, and kept current from row changes."""
 
-from quadrangle.plans.layouts.by_event import cluster_tickets_by_event
-from quadrangle.plans.layouts.by_student import bucketed_student_profile
+from quadrangle.plans.layouts.by_event import cluster_tickets_by_event, refresh_clustered_tickets
+from quadrangle.plans.layouts.by_student import bucketed_student_profile, refresh_bucketed_profile
 
-__all__ = ["bucketed_student_profile", "cluster_tickets_by_event"]
+__all__ = [
+    "bucketed_student_profile",
+    "cluster_tickets_by_event",
+    "refresh_bucketed_profile",
+    "refresh_clustered_tickets",
+]

@@ -2,23 +2,35 @@
 
 The tickets are sorted by event across key ranges, a large event filling several. A lookup skips at two levels:
 an index of each range's events rules out whole folders, and Parquet's statistics rule out row groups within them.
+Later changes are sorted by event as well, so a lookup skips the row groups of other events there too.
 """
 
+from collections.abc import Mapping
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quadrangle.model.tables import REGISTRATION
-from quadrangle.operators.joins import not_null
-from quadrangle.plans.reports import definitions
+from quadrangle.operators.deltas import SIGN, with_changes
+from quadrangle.operators.joins import not_null, union_all
+from quadrangle.plans.layouts.following import REWRITE_ABOVE, Layout, follow_next_snapshot
 from quadrangle.plans.tickets.listings import tickets_of_event
 from quadrangle.sources.key_ranges import KEY_RANGE, in_key_ranges
 from quadrangle.sources.staged import Source, open_tables
+from quadrangle.sources.versioned import VersionedTable
 from quadrangle.sources.warehouse import Change, Warehouse
 
 ROWS_PER_GROUP = 16_384
 
 _ORDER = ("event_id", "registration_id")
 
+_TOTAL_OF_SIGNS = f"""
+    (wanted_event_id BIGINT) RETURNS INT
+    COMMENT 'The number of tickets of an event, whatever their status; 0 for a null id'
+    RETURN SELECT CAST(coalesce(sum({SIGN}), 0) AS INT) FROM ticket_signs_by_event WHERE event_id = wanted_event_id
+"""
+
 
 def cluster_tickets_by_event(
     spark: SparkSession, source: Source, target: str | None = None, *, rows_per_group: int = ROWS_PER_GROUP
@@ -33,43 +45,65 @@ def cluster_tickets_by_event(
     return layout.lookup_costs()
 
 
-class ClusteredTickets:
+def refresh_clustered_tickets(
+    spark: SparkSession, source: Source, target: str | None = None, *, rewrite_above: float = REWRITE_ABOVE
+) -> DataFrame:
+    """Move to the next snapshot, and read all tickets from a clustered copy that follows by the changed rows.
+
+    An empty ``target`` is first loaded from ``source`` and clustered. The rows are those of the stored table.
+    """
+    layout = ClusteredTickets(Warehouse(spark, target))
+    follow_next_snapshot(layout, open_tables(spark, source), rewrite_above)
+    return layout.tickets()
+
+
+class ClusteredTickets(Layout):
     """The clustered copy under ``<root>/by_event``."""
 
+    folder = "by_event"
+    copied = ("registration",)
+
     def __init__(self, warehouse: Warehouse):
-        self.warehouse = warehouse
-        self._tickets, self._index = (warehouse.files(f"by_event/{name}") for name in ("registration", "index"))
+        super().__init__(warehouse)
+        self._tickets, self._index = self._files("registration"), self._files("index")
 
-    def write(self, tickets: DataFrame, rows_per_group: int = ROWS_PER_GROUP) -> None:
+    def write(self, tickets: DataFrame, rows_per_group: int = ROWS_PER_GROUP, **notes: Any) -> None:
         """Replace the copy and its index in one commit. Smaller row groups trade footer size for cheaper lookups."""
-        tickets, n_ranges = tickets.select(REGISTRATION.columns), self.warehouse.ranges_for(tickets.count())
-        # Every core gets a range, and there are two at least, since a single one would be left unsorted.
-        ranges = in_key_ranges(tickets, _ORDER, max(n_ranges, tickets.sparkSession.sparkContext.defaultParallelism, 2))
-        writer = ranges.write.partitionBy(KEY_RANGE).option("parquet.block.row.count.limit", rows_per_group)
-
-        change = Change(self.warehouse)
-        written = change.record(self._tickets, ranges, write=writer.parquet, notes={"rows_per_group": rows_per_group})
+        change, notes = Change(self.warehouse), notes | {"rows_per_group": rows_per_group}
+        written = self._record_sorted(change, self._tickets, tickets.select(REGISTRATION.columns), notes)
         index = written.groupBy(KEY_RANGE, "_metadata.file_name", "_metadata.file_size").agg(
             F.min("event_id").alias("first_event"), F.max("event_id").alias("last_event"), F.count("*").alias("n_rows")
         )
         change.record(self._index, index)
         change.commit()
 
+    def tickets(self) -> DataFrame:
+        """All tickets, as of the last ``write`` or ``catch_up``."""
+        rows, changes = self._rows().select(REGISTRATION.columns), self.changes("registration")
+        return rows if changes is None else with_changes(rows, changes, REGISTRATION.primary_key)
+
     def tickets_of(self, event_id: int | None) -> DataFrame:
         """All tickets of one event. A null id matches nothing."""
         holding = self._index.read().where(F.lit(event_id).between(F.col("first_event"), F.col("last_event")))
         first, last = holding.agg(F.min(KEY_RANGE), F.max(KEY_RANGE)).first()
         nearby = self._rows().where(F.col(KEY_RANGE).between(first, last))
-        return tickets_of_event(nearby, event_id).select(REGISTRATION.columns)
+        rows, changes = tickets_of_event(nearby, event_id).select(REGISTRATION.columns), self.changes("registration")
+        if changes is None or (own := changes.where(F.col("event_id") == F.lit(event_id))).isEmpty():
+            return rows
+        return with_changes(rows, own, REGISTRATION.primary_key)
 
     def define_total_registrations(self) -> None:
-        """Have the session's ``fn_TotalRegistrations`` count in this copy, where a constant id skips row groups."""
-        self._rows().select(REGISTRATION.columns).createOrReplaceTempView("tickets_by_event")
-        body = definitions.TOTAL_REGISTRATIONS_FUNCTION.format(registration="tickets_by_event")
-        self.warehouse.spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION fn_TotalRegistrations {body}")
+        """Have the session's ``fn_TotalRegistrations`` count in this copy as it is now.
+
+        A constant id skips row groups. Changes are added by their signs, which takes no join.
+        """
+        terms = (self._rows().withColumn(SIGN, F.lit(1)), self.changes("registration"))
+        signs = union_all(rows.select("event_id", SIGN) for rows in terms if rows is not None)
+        signs.createOrReplaceTempView("ticket_signs_by_event")
+        self.spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION fn_TotalRegistrations {_TOTAL_OF_SIGNS}")
 
     def lookup_costs(self) -> DataFrame:
-        """The rows of ``cluster_tickets_by_event``."""
+        """The rows of ``cluster_tickets_by_event``, for the copy as it was last written whole."""
         index, file = self._index.read(), [KEY_RANGE, "file_name"]
         total_bytes = index.agg(F.sum("file_size")).first()[0]
         row_group = F.expr(f"_metadata.row_index DIV {self._tickets.notes()['rows_per_group']} AS row_group")
@@ -88,5 +122,20 @@ class ClusteredTickets:
             )
         )
 
+    def _rewrite(self, notes: Mapping[str, Any]) -> None:
+        self.write(self.warehouse["registration"], self._progress().get("rows_per_group", ROWS_PER_GROUP), **notes)
+
+    def _keep(self, change: Change, nets: Mapping[str, DataFrame], notes: Mapping[str, Any]) -> None:
+        self._record_sorted(change, self._files("registration_changes"), nets["registration"], notes)
+
+    def _record_sorted(
+        self, change: Change, files: VersionedTable, rows: DataFrame, notes: Mapping[str, Any]
+    ) -> DataFrame:
+        # Every core gets a range, and there are two at least, since a single one would be left unsorted.
+        n_ranges = max(self.warehouse.ranges_for(rows.count()), self.spark.sparkContext.defaultParallelism, 2)
+        ranges = in_key_ranges(rows, _ORDER, n_ranges)
+        writer = ranges.write.partitionBy(KEY_RANGE).option("parquet.block.row.count.limit", notes["rows_per_group"])
+        return change.record(files, ranges, write=writer.parquet, notes=notes)
+
     def _rows(self) -> DataFrame:
         return self._tickets.read(f"{REGISTRATION.ddl}, {KEY_RANGE} int")

@@ -2,30 +2,42 @@
 
 A bucket is read by a single task, and Spark cannot split it. So the rows of very busy students, and those without
 a student, are kept out of the buckets in a plain *overflow*, which is joined in the ordinary way.
+A student whose rows change later *moves* there too. The moved ids have matching buckets of their own, so that
+leaving them out takes no shuffle either.
 """
 
+from collections.abc import Mapping
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadrangle.functions.text import sql_strings
 from quadrangle.model.tables import TABLES
-from quadrangle.operators.joins import lookup, union_all
+from quadrangle.operators.bloom import might_be_among
+from quadrangle.operators.deltas import with_changes
+from quadrangle.operators.joins import distinct_keys, lookup, union_all
 from quadrangle.operators.parallel import map_concurrently
+from quadrangle.plans.layouts.following import REWRITE_ABOVE, Layout, follow_next_snapshot
 from quadrangle.plans.reports import definitions
 from quadrangle.plans.reports.profile import profile_students
+from quadrangle.sources.key_ranges import near_ids
 from quadrangle.sources.scratch import materialize
 from quadrangle.sources.staged import Source, Tables, open_tables
-from quadrangle.sources.versioned import WRITE_ID, VersionedTable
+from quadrangle.sources.versioned import WRITE_ID
 from quadrangle.sources.warehouse import Change, Warehouse
 
 BUSY_ABOVE = 2_000
 """A student with more rows than this goes to the overflow. It affects only the plan."""
 
+_MOVED = "moved"
+
 # The bucketed tables, and the order within each bucket.
 _SORT_ORDERS = {
     "student": ("student_id",),
     "registration": ("student_id", "event_id"),
     "feedback": ("student_id", "event_id"),
+    _MOVED: ("student_id",),
 }
 
 
@@ -43,18 +55,30 @@ def bucketed_student_profile(
     return layout.profile(tables["campus_event"])
 
 
-class StudentBuckets:
+def refresh_bucketed_profile(
+    spark: SparkSession, source: Source, target: str | None = None, *, rewrite_above: float = REWRITE_ABOVE
+) -> DataFrame:
+    """Move to the next snapshot, and read the student profile from buckets that follow by the changed rows.
+
+    An empty ``target`` is first loaded from ``source`` and bucketed. The rows are those of the published profile.
+    """
+    layout = StudentBuckets(Warehouse(spark, target))
+    follow_next_snapshot(layout, open_tables(spark, source), rewrite_above)
+    return layout.profile(layout.warehouse["campus_event"])
+
+
+class StudentBuckets(Layout):
     """The bucketed copies under ``<root>/by_student``."""
 
-    def __init__(self, warehouse: Warehouse):
-        self.warehouse = warehouse
-        self.spark = warehouse.spark
+    folder = "by_student"
+    copied = ("student", "registration", "feedback")
 
-    def write(self, tables: Tables, n_buckets: int | None = None, busy_above: int = BUSY_ABOVE) -> None:
+    def write(self, tables: Tables, n_buckets: int | None = None, busy_above: int = BUSY_ABOVE, **notes: Any) -> None:
         """Replace all copies in one commit. By default a bucket holds about as many rows as a key range."""
-        mentions = union_all(tables[name].select("student_id") for name in _SORT_ORDERS)
+        mentions = union_all(tables[name].select("student_id") for name in self.copied)
         is_outsize = F.col("student_id").isNull() | (F.col("count") > busy_above)
         outsize = materialize(mentions.groupBy("student_id").count().where(is_outsize).drop("count"))
+        notes["settings"] = {"n_buckets": n_buckets, "busy_above": busy_above}
         if n_buckets is None:
             wanted = max(self.warehouse.ranges_for(mentions.count()), self.spark.sparkContext.defaultParallelism)
             n_buckets = min(wanted, int(self.spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
@@ -64,47 +88,79 @@ class StudentBuckets:
         def write_table(name: str) -> None:
             rows = tables[name].select(TABLES[name].columns)
             ordinary, overflow = (lookup(rows, outsize, ["student_id"], how) for how in ("anti", "semi"))
-            # Partitions that match the buckets give one file per bucket.
-            writer = ordinary.repartition(n_buckets, "student_id").write.format("parquet")
-            writer = writer.bucketBy(n_buckets, "student_id").sortBy(*_SORT_ORDERS[name])
-
-            def save(folder: str) -> None:
-                writer.saveAsTable(self._table_name(name, folder), path=folder)
-
-            change.record(self._files(name), ordinary, write=save, notes={"n_buckets": n_buckets})
+            self._record_buckets(change, name, ordinary, notes | {"n_buckets": n_buckets})
             change.record(self._files(f"{name}_overflow"), overflow)
 
-        map_concurrently(self.spark, write_table, _SORT_ORDERS)
+        map_concurrently(self.spark, write_table, self.copied)
         change.commit()
 
     def bucketed(self, name: str) -> DataFrame:
-        """A table's rows outside the overflow. Only the catalog knows of buckets, so it is told if need be."""
-        files = self._files(name)
-        if not (writes := files.current_writes()):
-            raise FileNotFoundError(f"no buckets have been written to {files.folder}")
-        table = self._table_name(name, folder := files.path(writes[0]))
-        self.warehouse.create_database()
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {table} ({TABLES[name].ddl}) USING parquet CLUSTERED BY (student_id) "
-            f"SORTED BY ({', '.join(_SORT_ORDERS[name])}) INTO {files.notes(writes)['n_buckets']} BUCKETS "
-            f"LOCATION {sql_strings(folder)}"
-        )
-        return self.spark.table(table)
+        """A table's rows outside the overflow."""
+        rows = self._buckets(name)
+        if self.changes(name) is None:
+            return rows
+        return rows.join(self._buckets(_MOVED), "student_id", "anti").select(rows.columns)
 
     def overflow(self, name: str) -> DataFrame:
-        return self._files(f"{name}_overflow").read(TABLES[name].ddl).drop(WRITE_ID)
+        """A table's rows without a student, or with one who is very busy or has moved out of the buckets."""
+
+        def read(part: str) -> DataFrame:
+            return self._files(f"{name}_{part}").read(TABLES[name].ddl).drop(WRITE_ID)
+
+        if (changes := self.changes(name)) is None:
+            return read("overflow")
+        return with_changes(read("overflow").union(read(_MOVED)), changes, TABLES[name].primary_key)
 
     def profile(self, events: DataFrame) -> DataFrame:
         """The student profile. A filter on one ``student_id`` opens a single bucket of each table."""
-        bucketed = {name: self.bucketed(name) for name in _SORT_ORDERS}
+        # The outdated tickets and feedback of a moved student find no student to join.
+        bucketed = {name: self.bucketed(name) if name == "student" else self._buckets(name) for name in self.copied}
         ordinary = self.spark.sql(definitions.BUCKETED_STUDENT_PROFILE, campus_event=events, **bucketed)
-        overflow = {name: self.overflow(name) for name in _SORT_ORDERS}
+        overflow = {name: self.overflow(name) for name in self.copied}
         if overflow["student"].isEmpty():
             return ordinary
         return ordinary.union(profile_students(overflow | {"campus_event": events}))
 
-    def _files(self, name: str) -> VersionedTable:
-        return self.warehouse.files(f"by_student/{name}")
+    def _rewrite(self, notes: Mapping[str, Any]) -> None:
+        self.write(self.warehouse, **self._progress().get("settings", {}), **notes)
+
+    def _keep(self, change: Change, nets: Mapping[str, DataFrame], notes: Mapping[str, Any]) -> None:
+        """The buckets are scanned for the rows of the moved students, but only about those rows are shuffled."""
+        moved = materialize(distinct_keys(union_all(net.select("student_id") for net in nets.values()), "student_id"))
+        is_near = near_ids(moved, "student_id")
+
+        def keep_table(name: str) -> None:
+            suspects = might_be_among(self._buckets(name).where(is_near), moved, ["student_id"])
+            change.record(self._files(f"{name}_{_MOVED}"), lookup(suspects, moved, ["student_id"], "semi"))
+            change.record(self._files(f"{name}_changes"), nets[name], notes=notes)
+
+        map_concurrently(self.spark, keep_table, self.copied)
+        self._record_buckets(change, _MOVED, moved, notes)
+
+    def _record_buckets(self, change: Change, name: str, rows: DataFrame, notes: Mapping[str, Any]) -> None:
+        # Partitions that match the buckets give one file per bucket.
+        writer = rows.repartition(notes["n_buckets"], "student_id").write.format("parquet")
+        writer = writer.bucketBy(notes["n_buckets"], "student_id").sortBy(*_SORT_ORDERS[name])
+
+        def save(folder: str) -> None:
+            writer.saveAsTable(self._table_name(name, folder), path=folder)
+
+        change.record(self._files(name), rows, write=save, notes=notes)
+
+    def _buckets(self, name: str) -> DataFrame:
+        """A bucketed table as it was written. Only the catalog knows of buckets, so it is told if need be."""
+        files = self._files(name)
+        if not (writes := files.current_writes()):
+            raise FileNotFoundError(f"no buckets have been written to {files.folder}")
+        table = self._table_name(name, folder := files.path(writes[0]))
+        columns = "student_id bigint" if name == _MOVED else TABLES[name].ddl
+        self.warehouse.create_database()
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet CLUSTERED BY (student_id) "
+            f"SORTED BY ({', '.join(_SORT_ORDERS[name])}) INTO {files.notes(writes)['n_buckets']} BUCKETS "
+            f"LOCATION {sql_strings(folder)}"
+        )
+        return self.spark.table(table)
 
     def _table_name(self, name: str, folder: str) -> str:
         """Each write is an external table of its own, so one that is being read never changes."""
