@@ -25,12 +25,14 @@ def netted(signed_rows: Iterable[DataFrame]) -> DataFrame:
     return stacked.groupBy(stacked.drop(SIGN).columns).agg(F.sum(SIGN).alias(SIGN)).where(F.col(SIGN) != 0)
 
 
-def with_changes(rows: DataFrame, net: DataFrame, key: Sequence[str]) -> DataFrame:
-    """``rows`` less those that went and with those that came, copy for copy.
+def applied(rows: DataFrame, net: DataFrame) -> DataFrame:
+    """``rows`` less those that went and with those that came, copy for copy. All of them are shuffled."""
+    present = netted([rows.withColumn(SIGN, F.lit(1)), net]).where(F.col(SIGN) > 0)
+    return present.withColumn(SIGN, F.explode(F.sequence(F.lit(1), SIGN))).drop(SIGN)
+
 
-    Only the rows that share a ``key`` with one that went are compared whole. The key need not be unique or filled.
-    """
+def with_changes(rows: DataFrame, net: DataFrame, key: Sequence[str]) -> DataFrame:
+    """``applied``, but comparing only the rows that share a ``key`` with one that went. Keys may repeat or be null."""
     went = net.where(F.col(SIGN) < 0).select(*key).distinct()
     untouched, touched = (lookup(rows, went, key, how) for how in ("anti", "semi"))
-    present = netted([touched.withColumn(SIGN, F.lit(1)), net]).where(F.col(SIGN) > 0)
-    return untouched.unionByName(present.withColumn(SIGN, F.explode(F.sequence(F.lit(1), SIGN))).drop(SIGN))
+    return untouched.unionByName(applied(touched, net))

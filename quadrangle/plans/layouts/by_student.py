@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from quadrangle.functions.text import sql_strings
 from quadrangle.model.tables import TABLES
 from quadrangle.operators.bloom import might_be_among
-from quadrangle.operators.deltas import with_changes
-from quadrangle.operators.joins import distinct_keys, lookup, union_all
+from quadrangle.operators.deltas import applied, with_changes
+from quadrangle.operators.joins import distinct_keys, lookup, not_null, union_all
 from quadrangle.operators.parallel import map_concurrently
 from quadrangle.plans.layouts.following import REWRITE_ABOVE, Layout, follow_next_snapshot
 from quadrangle.plans.reports import definitions
@@ -103,20 +103,17 @@ class StudentBuckets(Layout):
 
     def overflow(self, name: str) -> DataFrame:
         """A table's rows without a student, or with one who is very busy or has moved out of the buckets."""
-
-        def read(part: str) -> DataFrame:
-            return self._files(f"{name}_{part}").read(TABLES[name].ddl).drop(WRITE_ID)
-
-        if (changes := self.changes(name)) is None:
-            return read("overflow")
-        return with_changes(read("overflow").union(read(_MOVED)), changes, TABLES[name].primary_key)
+        rows, changes = self._unbucketed(name), self.changes(name)
+        if changes is None:
+            return rows
+        return with_changes(rows, changes.where("student_id IS NULL"), TABLES[name].primary_key)
 
     def profile(self, events: DataFrame) -> DataFrame:
         """The student profile. A filter on one ``student_id`` opens a single bucket of each table."""
         # The outdated tickets and feedback of a moved student find no student to join.
         bucketed = {name: self.bucketed(name) if name == "student" else self._buckets(name) for name in self.copied}
         ordinary = self.spark.sql(definitions.BUCKETED_STUDENT_PROFILE, campus_event=events, **bucketed)
-        overflow = {name: self.overflow(name) for name in self.copied}
+        overflow = {name: self._unbucketed(name) for name in self.copied}
         if overflow["student"].isEmpty():
             return ordinary
         return ordinary.union(profile_students(overflow | {"campus_event": events}))
@@ -125,18 +122,29 @@ class StudentBuckets(Layout):
         self.write(self.warehouse, **self._progress().get("settings", {}), **notes)
 
     def _keep(self, change: Change, nets: Mapping[str, DataFrame], notes: Mapping[str, Any]) -> None:
-        """The buckets are scanned for the rows of the moved students, but only about those rows are shuffled."""
+        """Also write the moved students' present rows. The copy is scanned for them, but little else is shuffled."""
         moved = materialize(distinct_keys(union_all(net.select("student_id") for net in nets.values()), "student_id"))
         is_near = near_ids(moved, "student_id")
 
         def keep_table(name: str) -> None:
-            suspects = might_be_among(self._buckets(name).where(is_near), moved, ["student_id"])
-            change.record(self._files(f"{name}_{_MOVED}"), lookup(suspects, moved, ["student_id"], "semi"))
+            nearby = self._buckets(name).union(self._plain(name, "overflow")).where(is_near)
+            earlier = lookup(might_be_among(nearby, moved, ["student_id"]), moved, ["student_id"], "semi")
+            change.record(self._files(f"{name}_{_MOVED}"), applied(earlier, not_null(nets[name], "student_id")))
             change.record(self._files(f"{name}_changes"), nets[name], notes=notes)
 
         map_concurrently(self.spark, keep_table, self.copied)
         self._record_buckets(change, _MOVED, moved, notes)
 
+    def _unbucketed(self, name: str) -> DataFrame:
+        """The ``overflow``, but for changes to rows without a student, which no profile shows."""
+        rows = self._plain(name, "overflow")
+        if self.changes(name) is None:
+            return rows
+        return lookup(rows, self._buckets(_MOVED), ["student_id"], "anti").union(self._plain(name, _MOVED))
+
+    def _plain(self, name: str, part: str) -> DataFrame:
+        return self._files(f"{name}_{part}").read(TABLES[name].ddl).drop(WRITE_ID)
+
     def _record_buckets(self, change: Change, name: str, rows: DataFrame, notes: Mapping[str, Any]) -> None:
         # Partitions that match the buckets give one file per bucket.
         writer = rows.repartition(notes["n_buckets"], "student_id").write.format("parquet")

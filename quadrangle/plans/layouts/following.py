@@ -1,7 +1,7 @@
 """Keeping a rearranged copy of stored tables current without arranging it again.
 
 A few changes in a hundred, scattered as they usually are, touch every bucket and every range. So the copy stays as
-it was written, and the net changes since then are kept beside it and laid over it on reading.
+it was written, and the net changes since then are kept beside it.
 """
 
 from abc import ABC, abstractmethod
