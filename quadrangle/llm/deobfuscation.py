@@ -2,7 +2,7 @@
 
 Look-alike characters are replaced one for one, which moves nothing. A cascade of transducers then rewrites
 stretches of the text, and each keeps an alignment of its output with its input. A span of the normalised text
-is mapped back to the source by taking it through those alignments in reverse.
+is mapped back to the source by taking it through those alignments in reverse. No rewrite spans a line break.
 """
 
 import html
@@ -77,7 +77,7 @@ def _bracketed(names: str) -> str:
 _BRACKETED_AT = _bracketed(f"{AT_NAMES}|@")
 _BRACKETED_DOT = _bracketed(rf"{DOT_NAMES}|point|\.")
 _DISGUISED_DOT = f"{_BRACKETED_DOT}| (?:{DOT_NAMES}) |_(?:{DOT_NAMES})_"
-_INSERTION = f"{_bracketed(FILLERS)}|<!--[^<>]*-->"
+_INSERTION = rf"{_bracketed(FILLERS)}|<!--[^<>\n]*-->"
 _REPEAT = f"({'|'.join(REPEATS)})[ -]({_DIGIT_NAME}|[0-9])"
 _SPOKEN_CUE = f"(?:{_DIGIT_NAME}|[0-9]){_GAP}{_DIGIT_NAME}|plus (?:{_DIGIT_NAME}|[0-9])"
 _CUES = (_REFERENCE, _HEX_ESCAPE, _INSERTION, _BRACKETED_AT, " @ ", _DISGUISED_DOT, _REPEAT, _SPOKEN_CUE)

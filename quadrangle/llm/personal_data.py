@@ -4,8 +4,8 @@ The detectors run on a text as it is, and again after ``deobfuscation`` has undo
 invisible characters, fillers, spaced letters, spelled digits and forms such as ``kim [at] post dot example``. What
 the second run adds is mapped back to the source, so a mask covers the whole disguise and nothing around it.
 
-Texts are scanned where they lie, without a shuffle. Two automaton passes over a batch find the few that need
-normalising or have a digit or an ``@``, and every detector takes time in proportion to its text.
+Texts are scanned where they lie, without a shuffle. Nothing that is found spans a line break, so automaton passes
+over a batch pick the few lines that could hold anything. Every detector takes time in proportion to its line.
 """
 
 import re
@@ -31,6 +31,8 @@ _IP = re.compile(r"[0-9](?<![0-9]{2})[0-9]*(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9]+(?:[ -][0-9]+)*")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _NOT_A_DIGIT = re.compile("[^0-9]")
+# What every plain finding of each kind contains.
+_PLAIN_CUE = r"@[A-Za-z0-9-]+\.|[0-9](?:\.[0-9]+){3}|[0-9](?:[ -]?[0-9]){15}|\+[0-9]"
 
 _FINDINGS = pa.list_(
     pa.struct(
@@ -143,13 +145,24 @@ def _passes_luhn(digits: str) -> bool:
 
 def _scanned(texts: pa.Array) -> Iterator[tuple[int, str, list[Finding]]]:
     """The row, text and findings of each text that could have any."""
-    has_cue, has_symbol = (
-        pc.match_substring_regex(texts, pattern).fill_null(False).to_numpy(zero_copy_only=False)
-        for pattern in (CUE, "[0-9@]")
-    )
-    for row in np.flatnonzero(has_cue | has_symbol):
-        text = texts[row].as_buffer().to_pybytes().decode(errors="replace")
-        yield row, text, findings_of(text, has_cue[row])
+    rows = np.flatnonzero(_holds(texts, f"{CUE}|{_PLAIN_CUE}"))
+    suspects = [texts[row].as_buffer().to_pybytes().decode(errors="replace") for row in rows]
+    split = pc.split_pattern(pa.array(suspects, pa.large_string()), "\n")
+    lines, owners, first_lines = split.flatten(), split.value_parent_indices().to_numpy(), split.offsets.to_numpy()
+    line_starts = np.append(0, np.cumsum(pc.utf8_length(lines).to_numpy() + 1))
+
+    found, has_cue = [[] for _ in suspects], _holds(lines, CUE)
+    for line in np.flatnonzero(has_cue | _holds(lines, _PLAIN_CUE)):
+        shift = int(line_starts[line] - line_starts[first_lines[owners[line]]])
+        for finding in findings_of(lines[line].as_py(), has_cue[line]):
+            found[owners[line]].append(finding._replace(start=finding.start + shift, end=finding.end + shift))
+
+    kinds = list(DETECTORS)
+    return zip(rows, suspects, (sorted(own, key=lambda one: kinds.index(one.kind)) for own in found))
+
+
+def _holds(texts: pa.Array, pattern: str) -> np.ndarray:
+    return pc.match_substring_regex(texts, pattern).fill_null(False).to_numpy(zero_copy_only=False)
 
 
 def _masked(text: str, findings: list[Finding]) -> str:

@@ -84,6 +84,17 @@ def test_plain_findings_are_those_of_the_bare_patterns(spark, rng):
     assert {row.kind for row in found} == set(PATTERNS)
 
 
+def test_screening_by_lines_finds_what_a_scan_of_the_whole_text_does(spark, rng):
+    pieces = [*IDENTIFIERS.values(), *(disguise for _, disguise, _ in DISGUISES), "🎈é", " ", "; ", "\r\n", "\n\n"]
+
+    def broken_anywhere(text: str) -> str:
+        return "".join(character + "\n" * (rng.random() < 0.02) for character in text)
+
+    texts = [broken_anywhere("".join(rng.choices(pieces, k=rng.randint(0, 9)))) for _ in range(3_000)]
+    found = find_personal_data(documents(spark, enumerate(texts))).select("doc_id", F.inline("findings")).collect()
+    assert list(map(tuple, found)) == [(n, *one) for n, text in enumerate(texts) for one in findings_of(text)]
+
+
 def test_a_disguise_is_found_and_masked_exactly_where_it_stands(spark):
     before, after = "🎈\u200b Zwei drei [dot] ﬁn: ", "; and so on"
     docs = documents(spark, [(n, before + disguise + after) for n, (_, disguise, _) in enumerate(DISGUISES)])
