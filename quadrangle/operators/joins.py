@@ -7,6 +7,21 @@ from pyspark.sql import functions as F
 
 from quadrangle.functions.text import sql_strings
 
+BROADCAST_ROWS = 250_000
+"""The most rows that ``sized`` lets Spark broadcast. Even a bare id takes about 100 bytes in a broadcast."""
+
+
+def fits_broadcast(n_rows: int) -> bool:
+    return n_rows <= BROADCAST_ROWS
+
+
+def sized(table: DataFrame, n_rows: int | None = None) -> DataFrame:
+    """``table`` as the side of a join that is shuffled if it has many rows. It is counted unless ``n_rows`` bounds it.
+
+    Left to itself Spark goes by a share of the compressed files, by which millions of ids look small.
+    """
+    return table if fits_broadcast(table.count() if n_rows is None else n_rows) else table.hint("merge")
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, whose keys may be hot, to a ``table`` with one row per key.

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from quadrangle.functions.text import folded_sql, sql_strings
 from quadrangle.model.spec import Field, TableSpec
-from quadrangle.operators.joins import distinct_keys, lookup, not_null
+from quadrangle.operators.joins import distinct_keys, fits_broadcast, lookup, not_null, sized
 from quadrangle.sources.scratch import materialize
 from quadrangle.sources.staged import Tables
 
@@ -102,30 +102,39 @@ def broken_row_rules(spec: TableSpec, ignoring: str | None = None) -> Column:
     )
 
 
-def with_missing_parents(rows: DataFrame, spec: TableSpec, parents: Tables) -> DataFrame:
+def large_parents(spec: TableSpec, parents: Tables) -> list[str]:
+    """The parents of a table that have too many rows to broadcast."""
+    return [name for name in spec.parents if not fits_broadcast(parents[name].count())]
+
+
+def with_missing_parents(
+    rows: DataFrame, spec: TableSpec, parents: Tables, large: Container[str] | None = None
+) -> DataFrame:
     """Add ``missing_parents``: the non-null foreign keys that match no parent; null if none.
 
     Each parent table must hold its keys once.
     """
-    return parent_checks(rows, spec, parents)(rows)
+    return parent_checks(rows, spec, parents, large)(rows)
 
 
 def parent_checks(
-    rows: DataFrame, spec: TableSpec, parents: Tables, large: Container[str] = ()
+    rows: DataFrame, spec: TableSpec, parents: Tables, large: Container[str] | None = None
 ) -> Callable[[DataFrame], DataFrame]:
     """``with_missing_parents``, prepared once for any parts of ``rows``.
 
     For the parents named in ``large``, the missing ids are found first from the key column alone. They are usually
-    few, and Spark, which then knows their true size, broadcasts them instead of shuffling whole rows.
+    few, and are then broadcast instead of shuffling whole rows. Without ``large`` the rows are read only once:
+    each parent is counted, and the rows are shuffled to meet a large one.
     """
     lists, missing = {}, {}
     for field in spec.foreign_keys:
         key, flag = field.name, f"_listed_{field.name}"
         ids = not_null(parents[field.parent], key)
-        if field.parent in large:
-            ids = materialize(distinct_keys(rows, key).join(ids, key, "anti"))
+        if large is not None and field.parent in large:
+            ids = sized(materialize(distinct_keys(rows, key).join(ids.hint("merge"), key, "anti")))
             missing[f"parent:{key}"] = flag
         else:
+            ids = sized(ids) if large is None else ids
             missing[f"parent:{key}"] = f"{key} IS NOT NULL AND {flag} IS NULL"
         lists[key] = ids.selectExpr(key, f"true AS {flag}")
 

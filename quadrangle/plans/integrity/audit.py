@@ -1,5 +1,7 @@
 """A count of the rows that break each family of rules, for every table."""
 
+from collections.abc import Container
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,8 +9,9 @@ from quadrangle.model.spec import TableSpec
 from quadrangle.model.tables import TABLES
 from quadrangle.operators import rules
 from quadrangle.operators.duplicates import repeated_keys
-from quadrangle.operators.joins import distinct_keys, name_rows, not_null, union_all
-from quadrangle.plans.integrity.key_checks import tables_with_unique_ids
+from quadrangle.operators.joins import distinct_keys, fits_broadcast, name_rows, not_null, union_all
+from quadrangle.operators.parallel import map_concurrently
+from quadrangle.plans.integrity.key_checks import id_census
 from quadrangle.sources.staged import Tables
 
 RULE_FAMILIES = (*rules.ROW_RULES, "primary_key", "unique", "reference")
@@ -23,9 +26,12 @@ def audit(spark: SparkSession, tables: Tables) -> DataFrame:
     zeros = name_rows(spark, "table_name", TABLES).withColumns(
         {"rule_family": F.explode(F.lit(list(RULE_FAMILIES))), "n_rows": F.lit(0)}
     )
-    sound = tables_with_unique_ids(tables)
+    census = id_census(tables)
+    sound = {name for name, ids in census.items() if ids.largest_group <= 1}
+    large = {name for name, ids in census.items() if not fits_broadcast(ids.n_rows)}
+    found = map_concurrently(spark, lambda spec: _violations(tables, spec, spec.name in sound, large), TABLES.values())
     return (
-        union_all([zeros, *(_violations(tables, spec, spec.name in sound) for spec in TABLES.values())])
+        union_all([zeros, *found])
         .groupBy("table_name", "rule_family")
         .agg(F.sum("n_rows").alias("violating_rows"))
     )
@@ -37,13 +43,13 @@ def verify(spark: SparkSession, tables: Tables) -> None:
         raise RuntimeError(f"the stored tables break these rules: {sorted(map(tuple, broken))}")
 
 
-def _violations(tables: Tables, spec: TableSpec, has_unique_ids: bool) -> DataFrame:
+def _violations(tables: Tables, spec: TableSpec, has_unique_ids: bool, large: Container[str]) -> DataFrame:
     rows = tables[spec.name]
     broken = {name: rules.any_of(family(spec).values()) for name, family in rules.ROW_RULES.items()}
     found = [rules.one_row_per_breach(rows, broken, "rule_family").selectExpr("rule_family", "bigint(1) AS n_rows")]
     if spec.foreign_keys:
         parents = {key.parent: distinct_keys(tables[key.parent], key.name) for key in spec.foreign_keys}
-        orphans = not_null(rules.with_missing_parents(rows, spec, parents), "missing_parents")
+        orphans = not_null(rules.with_missing_parents(rows, spec, parents, large), "missing_parents")
         found.append(orphans.selectExpr("'reference' AS rule_family", "bigint(1) AS n_rows"))
     for family, key in spec.keys.items():
         if has_unique_ids and key == spec.primary_key:

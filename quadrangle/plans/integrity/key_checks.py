@@ -11,7 +11,7 @@ from quadrangle.functions.text import folded
 from quadrangle.model.spec import Field, TableSpec
 from quadrangle.model.tables import EVENT_VOLUNTEER, FEEDBACK, FOREIGN_KEYS, TABLES
 from quadrangle.operators.bloom import might_be_among
-from quadrangle.operators.duplicates import repeated_keys, take_census
+from quadrangle.operators.duplicates import KeyCensus, repeated_keys, take_census
 from quadrangle.operators.joins import lookup, not_null, union_all
 from quadrangle.operators.parallel import map_concurrently
 from quadrangle.sources.feed import lines_for
@@ -19,10 +19,15 @@ from quadrangle.sources.scratch import materialize_counted
 from quadrangle.sources.staged import Source, Tables, open_tables
 
 
-def tables_with_unique_ids(tables: Tables) -> set[str]:
-    """The tables whose single-column key has no repeat, found by one cheap pass over the ids."""
+def id_census(tables: Tables) -> dict[str, KeyCensus]:
+    """Measure the tables with a single-column key, by one cheap pass over the ids."""
     ids = {spec.name: tables[spec.name].selectExpr(spec.identity) for spec in TABLES.values() if spec.identity}
-    return {name for name, census in take_census(ids).items() if census.largest_group <= 1}
+    return take_census(ids)
+
+
+def tables_with_unique_ids(tables: Tables) -> set[str]:
+    """The tables whose single-column key has no repeat."""
+    return {name for name, census in id_census(tables).items() if census.largest_group <= 1}
 
 
 def check_primary_key(spark: SparkSession, source: Source) -> DataFrame:

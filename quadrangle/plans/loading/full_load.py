@@ -9,7 +9,7 @@ from quadrangle.model.spec import TableSpec
 from quadrangle.model.tables import TABLES, with_ancestors
 from quadrangle.operators import rules
 from quadrangle.operators.duplicates import take_census
-from quadrangle.operators.joins import name_rows, union_all
+from quadrangle.operators.joins import BROADCAST_ROWS, name_rows, union_all
 from quadrangle.operators.parallel import map_concurrently
 from quadrangle.plans.integrity.audit import audit
 from quadrangle.plans.loading.judging import REJECTIONS, judge_rows, parents_first
@@ -18,7 +18,7 @@ from quadrangle.sources.staged import Source, Tables, open_tables
 from quadrangle.sources.warehouse import Change, Warehouse
 
 # From about this many rows on, a parent's keys are too many to broadcast.
-LARGE_PARENT_ROWS = 1_000_000
+LARGE_PARENT_ROWS = BROADCAST_ROWS
 
 
 def load_tables(staged: Tables, warehouse: Warehouse, names: Collection[str] = TABLES) -> None:

@@ -10,7 +10,7 @@ from quadrangle.model.spec import TableSpec
 from quadrangle.operators import rules
 from quadrangle.operators.bloom import might_be_among
 from quadrangle.operators.duplicates import KeyCensus, flag_repeats, repeated_keys
-from quadrangle.operators.joins import lookup, union_all
+from quadrangle.operators.joins import lookup, sized, union_all
 from quadrangle.operators.parallel import map_concurrently
 from quadrangle.sources.scratch import materialize, materialize_measured
 from quadrangle.sources.staged import Tables
@@ -58,18 +58,19 @@ def judge_rows(
     *,
     holders: Mapping[str, DataFrame] | None = None,
     census: Mapping[str, KeyCensus] | None = None,
-    large_parents: Container[str] = (),
+    large_parents: Container[str] | None = None,
 ) -> DataFrame:
     """The rows in their stored form with ``rejection`` and ``reason``, both null for those that load.
 
     ``holders`` gives, by the name of a key's rule, stored rows that keep that key against any of these.
     Of the other rows that share a key the least in column order loads, so the smallest id wins.
-    ``census`` has the keys' measurements if the caller took them already.
+    ``census`` and ``large_parents`` have the measurements of keys and parents if the caller took them already.
     """
     rows = rules.as_stored(rows.select(spec.columns), spec)
     for family in spec.keys:
         rows = rows.withColumns(_compared(spec, family))
     alone, rivals, largest_groups = _split_off_rivals(rows, spec, census or {})
+    large_parents = rules.large_parents(spec, parents) if large_parents is None else large_parents
     parent_checks = rules.parent_checks(rows, spec, parents, large_parents)
     held = {family: _held_keys(stored, rows, _compared(spec, family)) for family, stored in (holders or {}).items()}
 
@@ -105,7 +106,7 @@ def _compared(spec: TableSpec, family: str) -> dict[str, Column]:
 
 def _held_keys(stored: DataFrame, rows: DataFrame, key: dict[str, Column]) -> DataFrame:
     """The stored keys that ``rows`` ask for, and a few others."""
-    return materialize(might_be_among(stored.withColumns(key), rows, list(key)).select(*key).distinct())
+    return sized(materialize(might_be_among(stored.withColumns(key), rows, list(key)).select(*key).distinct()))
 
 
 def _split_off_rivals(
@@ -124,9 +125,9 @@ def _split_off_rivals(
         if census and census[family].n_rows <= BROADCAST_KEYS:
             repeats, largest = F.broadcast(repeated_keys(rows, key)), census[family].largest_group
         else:
-            # Once they are written, Spark knows their true size and broadcasts them if they are few.
-            repeats, measured = materialize_measured(repeated_keys(rows, key), largest=F.max("n_rows"))
-            largest = measured["largest"]
+            # Once they are written and counted, they are broadcast if they are few.
+            repeats, measured = materialize_measured(repeated_keys(rows, key), largest=F.max("n_rows"), n=F.count("*"))
+            repeats, largest = sized(repeats, measured["n"]), measured["largest"]
         if largest:
             largest_groups[family] = largest
             rivals.append(lookup(alone, repeats, key, "semi"))

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from quadrangle.model.spec import TableSpec
 from quadrangle.model.tables import TABLES
-from quadrangle.operators.joins import distinct_keys, lookup, not_null, union_all
+from quadrangle.operators.joins import distinct_keys, lookup, not_null, sized, union_all
+from quadrangle.operators.parallel import map_concurrently
 from quadrangle.plans.integrity.audit import verify
 from quadrangle.plans.loading.full_load import ensure_loaded
 from quadrangle.plans.loading.inserts import with_identity
 from quadrangle.plans.loading.judging import judge_rows, parents_first, row_address
-from quadrangle.sources.scratch import materialize
+from quadrangle.sources.scratch import materialize, materialize_counted
 from quadrangle.sources.staged import NextSnapshot, Source, open_tables
 from quadrangle.sources.versioned import WRITE_ID, append_kind
 from quadrangle.sources.warehouse import Change, Warehouse
@@ -29,10 +30,12 @@ def insert_related_rows(
     staged, warehouse = open_tables(spark, source), Warehouse(spark, target)
     ensure_loaded(staged, warehouse)
     later = NextSnapshot(staged)
-    supplied = {
-        name: lookup(later[name], distinct_keys(staged[name], *spec.primary_key), spec.primary_key, "anti")
-        for name, spec in TABLES.items()
-    }
+
+    def new_rows(spec: TableSpec) -> DataFrame:
+        known = sized(distinct_keys(staged[spec.name], *spec.primary_key), staged[spec.name].count())
+        return lookup(later[spec.name], known, spec.primary_key, "anti")
+
+    supplied = dict(zip(TABLES, map_concurrently(spark, new_rows, TABLES.values())))
     inserted = insert_related(warehouse, supplied, label)
     verify(spark, warehouse)
     return inserted
@@ -55,13 +58,15 @@ def insert_related(warehouse: Warehouse, supplied: Mapping[str, DataFrame], labe
         for spec in specs:
             warehouse.refresh_catalog(spec.name)
         return mapping.read().drop(WRITE_ID)
-    change, offered, id_maps = Change(warehouse), {}, {}
+    change, offered, n_offered, id_maps = Change(warehouse), {}, {}, {}
 
     def unhidden(rows: DataFrame, key: str, parent: str) -> DataFrame:
-        return lookup(rows, distinct_keys(offered[parent], key), [key], "anti") if parent in offered else rows
+        if parent not in offered:
+            return rows
+        return lookup(rows, sized(distinct_keys(offered[parent], key), n_offered[parent]), [key], "anti")
 
     def insert_table(spec: TableSpec) -> tuple[DataFrame, DataFrame]:
-        offered[spec.name] = materialize(supplied[spec.name].select(spec.columns))
+        offered[spec.name], n_offered[spec.name] = materialize_counted(supplied[spec.name].select(spec.columns))
         parents, stored = {}, warehouse[spec.name]
         for field in spec.foreign_keys:
             ids = unhidden(warehouse[field.parent].select(field.name), field.name, field.parent)
@@ -71,8 +76,9 @@ def insert_related(warehouse: Warehouse, supplied: Mapping[str, DataFrame], labe
         judged = materialize(judge_rows(offered[spec.name], spec, parents, holders=holders))
 
         rows = judged.where("rejection IS NULL").select(*row_address(spec), *spec.columns)
-        for key in (field.name for field in spec.foreign_keys if field.name in id_maps):
-            rows = lookup(rows, id_maps[key], [key], "left").withColumn(key, F.coalesce("new_id", key)).drop("new_id")
+        for key, parent in ((field.name, field.parent) for field in spec.foreign_keys if field.name in id_maps):
+            new_ids = sized(id_maps[key], n_offered[parent])
+            rows = lookup(rows, new_ids, [key], "left").withColumn(key, F.coalesce("new_id", key)).drop("new_id")
         if spec.identity:
             rows = with_identity(rows, spec, warehouse.highest_id(spec.name), ["row_id"])
         written = change.append(spec.name, rows, "insert")
