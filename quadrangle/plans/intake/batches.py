@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from quadrangle.model.spec import TableSpec
 from quadrangle.operators.bloom import might_be_among
 from quadrangle.operators.claims import losing_batches
-from quadrangle.operators.joins import lookup, not_null, union_all
+from quadrangle.operators.joins import lookup, not_null, sized, union_all
 from quadrangle.operators.parallel import run_concurrently
+from quadrangle.operators.rules import large_parents
 from quadrangle.plans.intake.lines import judge_lines
 from quadrangle.plans.loading.inserts import key_conflict_reason, with_identity
 from quadrangle.sources.feed import distinct_lines
@@ -38,7 +39,9 @@ def known_parents(warehouse: Warehouse, staged: Tables, spec: TableSpec) -> Tabl
     parents = {}
     for key in spec.foreign_keys:
         ids = staged[key.parent].select(key.name)
-        parents[key.parent] = ids.join(warehouse[key.parent], key.name, "semi") if key.parent in warehouse else ids
+        if key.parent in warehouse:
+            ids = ids.join(sized(warehouse[key.parent]), key.name, "semi")
+        parents[key.parent] = ids
     return parents
 
 
@@ -104,7 +107,7 @@ def decide_batches(
         return warehouse.highest_id(spec.name) if is_stored else stored.agg(F.max(spec.identity)).first()[0]
 
     def decide() -> DataFrame:
-        judging = partial(materialize, judge_lines(lines, spec, parents))
+        judging = partial(materialize, judge_lines(lines, spec, parents, large_parents(spec, parents)))
         judged, last_id = run_concurrently(warehouse.spark, judging, highest_id)
         return _decided(judged, spec, stored, last_id, without_parent="orphaned" if stored_parents else "faulty")
 
@@ -127,7 +130,8 @@ def _rejected_batches(lines: DataFrame, spec: TableSpec, stored: DataFrame) -> D
     """``batch_id, rejection`` of the batches that are ``faulty``, else ``orphaned``, else ``duplicate``."""
     key = spec.supplied_key
     if not key:
-        return not_null(lines, "objection").groupBy("batch_id").agg(F.min("objection").alias("rejection"))
+        objections = not_null(lines, "objection").groupBy("batch_id").agg(F.min("objection").alias("rejection"))
+        return sized(materialize(objections))
 
     claims = lines.groupBy("batch_id", *key).agg(
         F.min("objection").alias("objection"), (F.count("*") > 1).alias("repeated")
@@ -135,15 +139,15 @@ def _rejected_batches(lines: DataFrame, spec: TableSpec, stored: DataFrame) -> D
     # Screening the table where it is scanned keeps the shuffle in proportion to the feed.
     stored_keys = might_be_among(stored.select(*key), lines, key).distinct().withColumn("stored", F.lit(True))
     rejection = F.coalesce(F.min("objection"), F.lit("duplicate"))
-    hopeless = materialize(
+    hopeless, n_hopeless = materialize_counted(
         lookup(claims, stored_keys, key, "left")
         .where(F.isnotnull("objection") | F.col("repeated") | F.col("stored"))
         .groupBy("batch_id")
         .agg(rejection.alias("rejection"))
     )
-    contenders = lookup(lines.select("batch_id", *key), hopeless, ["batch_id"], "anti")
+    contenders = lookup(lines.select("batch_id", *key), sized(hopeless, n_hopeless), ["batch_id"], "anti")
     outrun = losing_batches(contenders, key).withColumn("rejection", F.lit("duplicate"))
-    return hopeless.unionByName(outrun)
+    return sized(hopeless.unionByName(outrun))
 
 
 def _batch_outcomes(ledger: DataFrame, spec: TableSpec) -> DataFrame:

@@ -1,5 +1,7 @@
 """Turning feed lines into rows and judging each line by itself."""
 
+from collections.abc import Container
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -47,10 +49,10 @@ def spread_cells(lines: DataFrame, spec: TableSpec, use_defaults: bool = True) -
     )
 
 
-def judge_lines(lines: DataFrame, spec: TableSpec, parents: Tables) -> DataFrame:
+def judge_lines(lines: DataFrame, spec: TableSpec, parents: Tables, large: Container[str] | None = None) -> DataFrame:
     """Each line with its row's stored values, and its ``fault`` and ``reason`` if it has one."""
     faults = " ".join(f"WHEN {details} IS NOT NULL THEN '{fault}'" for fault, details in FAULTS.items())
-    return judge_offered_rows(spread_cells(lines, spec), spec, parents).selectExpr(
+    return judge_offered_rows(spread_cells(lines, spec), spec, parents, large).selectExpr(
         "line_id",
         "batch_id",
         *(field.name for field in spec.supplied_fields),

@@ -1,6 +1,6 @@
 """Inserting any DataFrame into a stored table, all or nothing."""
 
-from collections.abc import Sequence
+from collections.abc import Container, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -28,14 +28,17 @@ class RejectedInsert(ValueError):
         self.offenders = offenders
 
 
-def judge_offered_rows(rows: DataFrame, spec: TableSpec, parents: Tables) -> DataFrame:
+def judge_offered_rows(
+    rows: DataFrame, spec: TableSpec, parents: Tables, large: Container[str] | None = None
+) -> DataFrame:
     """Convert offered rows to their stored form and check each by itself and against its parents.
 
     Adds ``unconverted``, ``broken_rules`` and ``missing_parents``, which are null on a good row.
+    ``large`` is as in ``rules.parent_checks``.
     """
     typed = rules.as_stored(coerce(rows, spec), spec)
     checked = typed.withColumn("broken_rules", rules.broken_row_rules(spec, ignoring=spec.identity))
-    return rules.with_missing_parents(checked, spec, parents)
+    return rules.with_missing_parents(checked, spec, parents, large)
 
 
 def key_conflict_reason(spec: TableSpec) -> str:

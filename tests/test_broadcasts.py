@@ -6,11 +6,12 @@ from pyspark.sql import DataFrameWriter
 from quadrangle import StagedTables
 from quadrangle.model.tables import TABLES
 from quadrangle.operators.parallel import map_concurrently
+from quadrangle.plans.intake.batches import apply_batches
 from quadrangle.plans.integrity.audit import audit
 from quadrangle.plans.loading.related import insert_related
 from tests.support.compare import assert_rows
 from tests.support.metrics import plan_metrics
-from tests.support.rows import parents, student, ticket
+from tests.support.rows import line, parents, student, ticket
 
 MOST_ROWS = 50
 IDS = range(1, 201)
@@ -52,3 +53,10 @@ def test_related_inserts_and_their_audit_broadcast_no_large_parent(spark, staged
     assert_rows(of_tickets, [(1, 201, 201), (2, 202, 7), (4, 203, None)])
     assert stocked.files("audit").replace(audit(spark, stocked)).where("violating_rows > 0").isEmpty()
     assert max(broadcasts) <= MOST_ROWS
+
+
+def test_the_feed_broadcasts_no_large_parent_and_no_long_list_of_rejections(staged, stocked, broadcasts):
+    feed = staged(intake_line=[line(key, key, "registration", student_id=2 * key) for key in IDS])
+    ledger = apply_batches(stocked, feed, TABLES["registration"], stored_parents=True)
+    assert_rows(ledger.select("batch_id", "outcome"), [(key, "accepted" if key <= 100 else "orphaned") for key in IDS])
+    assert max(broadcasts) <= MOST_ROWS
