@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quadrangle.operators.joins import fits_broadcast, lookup, sized
+
 BITS_PER_KEY = 16
 """This lets about one in a thousand other keys through."""
 
@@ -22,6 +24,30 @@ _BLOCK_BYTES = 8 * _WORDS
 _BITS = [f"shiftleft(1L, int(shiftright(_bits, {6 * word}) & 63))" for word in range(_WORDS)]
 
 
+def only_keys(rows: DataFrame, wanted: DataFrame, key: Sequence[str], n_wanted: int | None = None) -> DataFrame:
+    """Exactly the ``rows`` whose ``key`` is on a row of ``wanted``, as in ``split_exactly``."""
+    return split_exactly(rows, wanted, key, n_wanted)[0]
+
+
+def split_exactly(
+    rows: DataFrame, wanted: DataFrame, key: Sequence[str], n_wanted: int | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The ``rows`` whose ``key`` is on a row of ``wanted``, and the others. Nulls match each other.
+
+    A few keys can be broadcast. Of many only their filter is, and just the rows that pass it are shuffled to meet
+    them. Both tables are then read more than once.
+    """
+    n_wanted = wanted.count() if n_wanted is None else n_wanted
+    keys = wanted.select(*key)
+    if fits_broadcast(n_wanted):
+        return lookup(rows, keys, key, "semi"), lookup(rows, keys, key, "anti")
+    suspects, cleared = split_by_keys(rows, wanted, key, n_wanted)
+    # Spark would move a semi join ahead of the filter, and shuffle every row after all.
+    marked = lookup(suspects, sized(keys.distinct().withColumn("_wanted", F.lit(True)), n_wanted), key, "left")
+    found, false_hits = (marked.where(f"_wanted IS {test}").drop("_wanted") for test in ("NOT NULL", "NULL"))
+    return found, cleared.union(false_hits)
+
+
 def might_be_among(rows: DataFrame, wanted: DataFrame, key: Sequence[str], n_wanted: int | None = None) -> DataFrame:
     """All the ``rows`` whose ``key`` is on a row of ``wanted``, and a few others. Nulls match each other.
 

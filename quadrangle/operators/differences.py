@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quadrangle.functions.text import row_digest
-from quadrangle.operators.joins import distinct_keys, lookup, not_null, union_all
-from quadrangle.sources.scratch import materialize
+from quadrangle.operators.bloom import only_keys
+from quadrangle.operators.joins import distinct_keys, not_null, sized, union_all
+from quadrangle.sources.scratch import materialize_counted
 
 CHANGED_COLUMNS = "changed_columns"
 
@@ -27,12 +28,13 @@ def edited_rows(earlier: DataFrame, later: DataFrame, key: Sequence[str]) -> Dat
     values = [name for name in earlier.columns if name not in key]
     versions = row_versions(not_null(earlier, *key), not_null(later, *key), values, *key)
     is_edited = F.expr("count(*) = 2 AND count_if(n_later = 0) = 1 AND count_if(n_earlier = 0) = 1 AS is_edited")
-    edited = materialize(versions.groupBy(*key).agg(is_edited).where("is_edited").select(*key))
+    edited, n_edited = materialize_counted(versions.groupBy(*key).agg(is_edited).where("is_edited").select(*key))
 
-    old = lookup(earlier, edited, key, "semi").select(*key, F.struct(*values).alias("_old")).distinct()
+    old = only_keys(earlier, edited, key, n_edited).select(*key, F.struct(*values).alias("_old")).distinct()
     differing = ", ".join(f"if({name} <=> _old.{name}, NULL, '{name}')" for name in values)
-    new = lookup(later, edited, key, "semi").distinct()
-    return new.join(old, list(key)).selectExpr(*key, *values, f"array_compact(array({differing})) AS {CHANGED_COLUMNS}")
+    new = only_keys(later, edited, key, n_edited).distinct()
+    paired = new.join(sized(old, n_edited), list(key))
+    return paired.selectExpr(*key, *values, f"array_compact(array({differing})) AS {CHANGED_COLUMNS}")
 
 
 def vanished_keys(earlier: DataFrame, later: DataFrame, key: Sequence[str]) -> DataFrame:

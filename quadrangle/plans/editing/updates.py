@@ -14,12 +14,12 @@ from quadrangle.operators.binding import ColumnListError
 from quadrangle.operators.differences import CHANGED_COLUMNS, edited_rows
 from quadrangle.operators.duplicates import repeated_keys
 from quadrangle.operators.handovers import refused_moves
-from quadrangle.operators.joins import lookup, not_null, union_all
+from quadrangle.operators.joins import lookup, not_null, sized, union_all
 from quadrangle.operators.parallel import map_concurrently
 from quadrangle.plans.editing.requests import decide_once, snapshot_requests
 from quadrangle.plans.loading.judging import row_address
 from quadrangle.plans.reports import publishing
-from quadrangle.sources.scratch import materialize
+from quadrangle.sources.scratch import materialize, materialize_counted
 from quadrangle.sources.staged import Source, open_tables
 from quadrangle.sources.warehouse import AUDIT_COLUMNS, Change, Warehouse
 
@@ -59,7 +59,7 @@ def update_rows(warehouse: Warehouse, updates: Mapping[str, DataFrame], label: s
 
 def _update_table(change: Change, updates: Mapping[str, DataFrame], spec: TableSpec) -> DataFrame:
     warehouse, key = change.warehouse, spec.primary_key
-    requests = materialize(_converted(updates[spec.name], spec))
+    requests, n_requests = materialize_counted(_converted(updates[spec.name], spec))
     if repeated := repeated_keys(requests, key).first():
         raise ValueError(f"{spec.name} has several updates for the key {repeated[:-1]}")
 
@@ -67,7 +67,7 @@ def _update_table(change: Change, updates: Mapping[str, DataFrame], spec: TableS
     values = [f"old.{name}" for name in spec.columns if name not in requests.columns]
     for name in (name for name in spec.columns if name in requests.columns and name not in key):
         values.append(f"if(array_contains({CHANGED_COLUMNS}, '{name}'), {name}, old.{name}) AS {name}")
-    paired = lookup(requests, stored.select(*key, F.struct("*").alias("old")), key, "left")
+    paired = lookup(requests, sized(stored.select(*key, F.struct("*").alias("old")), n_requests), key, "left")
     judged = _judged(warehouse, spec, paired.selectExpr(*key, *values, CHANGED_COLUMNS, "unusable", "old"))
 
     accepted = judged.where("outcome = 'updated'")
@@ -102,13 +102,14 @@ def _converted(updates: DataFrame, spec: TableSpec) -> DataFrame:
 def _judged(warehouse: Warehouse, spec: TableSpec, changed: DataFrame) -> DataFrame:
     """The changed rows in their stored form, with ``outcome`` and ``reason``."""
     changed = rules.as_stored(changed, spec)
-    if any(map(warehouse.is_large, spec.parents)):
+    large = rules.large_parents(spec, warehouse)
+    if large or any(map(warehouse.is_large, spec.parents)):
         changed = materialize(changed)
     parents = {
         key.parent: warehouse.screened(key.parent, warehouse[key.parent], changed, [key.name])
         for key in spec.foreign_keys
     }
-    checked = rules.with_missing_parents(changed, spec, parents)
+    checked = rules.with_missing_parents(changed, spec, parents, large)
     judged = materialize(
         checked.withColumn("broken_rules", F.coalesce("unusable", rules.broken_row_rules(spec))).selectExpr(
             "*",

@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from quadrangle.functions.text import sql_strings
 from quadrangle.model.tables import TABLES
-from quadrangle.operators.bloom import might_be_among
-from quadrangle.operators.joins import lookup, union_all
+from quadrangle.operators.bloom import might_be_among, split_exactly
+from quadrangle.operators.joins import lookup, sized, union_all
 from quadrangle.sources import catalog
 from quadrangle.sources.folders import folder_bytes, matching_paths, output_folder, remove_if_own, touch
 from quadrangle.sources.key_ranges import KEY_RANGE, ROWS_PER_RANGE, in_key_ranges, near_ids
@@ -141,10 +141,14 @@ class Warehouse:
         """The contents with one of the distinct primary ``keys``, and the ``part`` of each. ``keys`` is read often."""
         key = TABLES[name].primary_key
         nearby = self.screened(name, self.offered(name).where(near_ids(keys, key[0])), keys, key)
-        return lookup(nearby.withColumn(PART, F.expr(_PART)).drop(*_PLACE), keys.select(*key), key, "semi")
+        wanted = sized(keys.select(*key).distinct(), keys.count())
+        return lookup(nearby.withColumn(PART, F.expr(_PART)).drop(*_PLACE), wanted, key)
 
     def screened(self, name: str, rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
-        """Thin out ``rows`` of a large table to about those with a ``wanted`` key, so that no join shuffles all."""
+        """Thin out ``rows`` of a large table to about those with a ``wanted`` key, so that no join shuffles all.
+
+        Follow it with an inner join, since Spark would move a semi join ahead of the thinning.
+        """
         return might_be_among(rows, wanted, key) if self.is_large(name) else rows
 
     def changes_since(self, name: str, write_id: str) -> DataFrame | None:
@@ -342,14 +346,15 @@ class Change:
 
         address = [PART, *spec.primary_key]
         touched = warehouse.offered(name).where(_is_in_parts(parts)).withColumn(PART, F.expr(_PART)).drop(*_PLACE)
-        kept = lookup(touched, old.select(address).distinct(), address, "anti")
+        n_old = old.count()
+        _, kept = split_exactly(touched, old.select(address).distinct(), address, n_old)
         logged = (
             rows.where("rejection IS NULL").select(*spec.columns, F.lit(section).alias("section"))
             for section, rows in ((_WENT, old), (_CAME, new))
         )
         rows = union_all([_with_section(union_all([kept, new]).drop(PART)), *logged])
         is_large = warehouse.is_large(name, parts)
-        n_ranges = warehouse.ranges_for(touched.count() - old.count() + new.count()) if is_large else None
+        n_ranges = warehouse.ranges_for(touched.count() - n_old + new.count()) if is_large else None
         self._continued[name] = parts
         self._stage(name, rows, PATCH, n_ranges, notes)
 

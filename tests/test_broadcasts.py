@@ -5,7 +5,9 @@ from pyspark.sql import DataFrameWriter
 
 from quadrangle import StagedTables
 from quadrangle.model.tables import TABLES
+from quadrangle.operators.differences import edited_rows
 from quadrangle.operators.parallel import map_concurrently
+from quadrangle.plans.editing.updates import update_rows
 from quadrangle.plans.intake.batches import apply_batches
 from quadrangle.plans.integrity.audit import audit
 from quadrangle.plans.loading.related import insert_related
@@ -60,3 +62,13 @@ def test_the_feed_broadcasts_no_large_parent_and_no_long_list_of_rejections(stag
     ledger = apply_batches(stocked, feed, TABLES["registration"], stored_parents=True)
     assert_rows(ledger.select("batch_id", "outcome"), [(key, "accepted" if key <= 100 else "orphaned") for key in IDS])
     assert max(broadcasts) <= MOST_ROWS
+
+
+def test_updates_broadcast_neither_their_keys_nor_a_large_parent(staged, stocked, broadcasts):
+    later = staged(registration=[ticket(key, 1, 2 * key) for key in IDS])
+    edits = edited_rows(stocked["registration"], later["registration"], ["registration_id"])
+    report = update_rows(stocked, {"registration": edits}, "one")
+    assert_rows(report.groupBy("outcome").count(), [("updated", 100), ("orphaned", 100)])
+    holders = [(key, 2 * key if key <= 100 else key) for key in IDS]
+    assert_rows(stocked["registration"].select("registration_id", "student_id"), holders)
+    assert max(broadcasts) <= MOST_ROWS
