@@ -11,6 +11,7 @@ from quadrangle.plans.editing.updates import update_rows
 from quadrangle.plans.intake.batches import apply_batches
 from quadrangle.plans.integrity.audit import audit
 from quadrangle.plans.loading.related import insert_related
+from quadrangle.plans.loading.replay import replay
 from tests.support.compare import assert_rows
 from tests.support.metrics import plan_metrics
 from tests.support.rows import line, parents, student, ticket
@@ -72,3 +73,15 @@ def test_updates_broadcast_neither_their_keys_nor_a_large_parent(staged, stocked
     holders = [(key, 2 * key if key <= 100 else key) for key in IDS]
     assert_rows(stocked["registration"].select("registration_id", "student_id"), holders)
     assert max(broadcasts) <= MOST_ROWS
+
+
+def test_a_replay_broadcasts_neither_its_quarantine_nor_its_corrections(staged, stocked, broadcasts):
+    fix = {"table_name": "registration", "column_name": "student_id"}
+    given = staged(
+        registration=[ticket(500 + key, 1, 999) for key in IDS],
+        correction=[fix | {"correction_id": key, "registration_id": 500 + key, "student_id": 2 * key} for key in IDS],
+    )
+    stocked.append("registration", given["registration"].selectExpr("*", "'orphaned' AS rejection"))
+    verdicts = replay(stocked, given["correction"])
+    assert_rows(verdicts.selectExpr("sum(recovered_rows)", "sum(orphaned_rows)"), [(100, 100)])
+    assert max(broadcasts) <= MOST_ROWS
