@@ -38,5 +38,5 @@ def edited_rows(earlier: DataFrame, later: DataFrame, key: Sequence[str]) -> Dat
 
 
 def vanished_keys(earlier: DataFrame, later: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The distinct complete keys that only the earlier snapshot has."""
-    return distinct_keys(earlier, *key).join(distinct_keys(later, *key), list(key), "anti")
+    """The distinct complete keys that only the earlier snapshot has. Neither side's keys are ever broadcast."""
+    return distinct_keys(earlier, *key).join(distinct_keys(later, *key).hint("merge"), list(key), "anti")

@@ -10,12 +10,12 @@ from quadrangle.functions.conversion import conversion_sql
 from quadrangle.model.spec import Field, TableSpec
 from quadrangle.model.tables import FOREIGN_KEYS
 from quadrangle.operators.differences import vanished_keys
-from quadrangle.operators.joins import distinct_keys, lookup, union_all
+from quadrangle.operators.joins import distinct_keys, lookup, sized, union_all
 from quadrangle.plans.editing.requests import decide_once, snapshot_requests
 from quadrangle.plans.integrity.key_checks import missing_ids
 from quadrangle.plans.loading.judging import parents_last, row_address
 from quadrangle.plans.reports import publishing
-from quadrangle.sources.scratch import materialize
+from quadrangle.sources.scratch import materialize, materialize_counted
 from quadrangle.sources.staged import Source, open_tables
 from quadrangle.sources.warehouse import Change, Warehouse
 
@@ -63,10 +63,10 @@ def _references(warehouse: Warehouse, parent: str | None = None) -> list[tuple[T
 def _delete_from_table(change: Change, keys: Mapping[str, DataFrame], spec: TableSpec) -> DataFrame:
     key, given = spec.primary_key, keys[spec.name].select(*spec.primary_key)
     typed = (f"{conversion_sql(name, sql_type, 'bigint')} AS {name}" for name, sql_type in given.dtypes)
-    requests = materialize(distinct_keys(given.selectExpr(*typed), *key))
+    requests, n_requests = materialize_counted(distinct_keys(given.selectExpr(*typed), *key))
     stored = change.warehouse.find(spec.name, requests).where("rejection IS NULL")
     found = stored.select(*key, F.struct("*").alias("old"))
-    paired = lookup(_with_blockers(change, spec, requests), found, key, "left")
+    paired = lookup(_with_blockers(change, spec, requests, n_requests), sized(found, n_requests), key, "left")
     judged = materialize(
         paired.selectExpr(
             *key,
@@ -81,7 +81,7 @@ def _delete_from_table(change: Change, keys: Mapping[str, DataFrame], spec: Tabl
     return judged.select(*row_address(spec), "outcome", "blocking_rows", "blocking_tables")
 
 
-def _with_blockers(change: Change, spec: TableSpec, requests: DataFrame) -> DataFrame:
+def _with_blockers(change: Change, spec: TableSpec, requests: DataFrame, n_requests: int) -> DataFrame:
     """Add ``n_children`` and ``child_tables`` for the rows that will still refer to each id."""
     warehouse, key = change.warehouse, spec.primary_key
     mentions = [
@@ -90,8 +90,8 @@ def _with_blockers(change: Change, spec: TableSpec, requests: DataFrame) -> Data
     ]
     if not mentions:
         return requests.withColumns({"n_children": F.lit(None), "child_tables": F.lit(None)})
-    per_table = lookup(union_all(mentions), requests, key, "semi").groupBy(*key, "child").count()
+    per_table = lookup(union_all(mentions), sized(requests, n_requests), key).groupBy(*key, "child").count()
     blockers = per_table.groupBy(*key).agg(
         F.sum("count").alias("n_children"), F.sort_array(F.collect_list("child")).alias("child_tables")
     )
-    return lookup(requests, blockers, key, "left")
+    return lookup(requests, sized(blockers, n_requests), key, "left")

@@ -142,5 +142,5 @@ def missing_ids(tables: Tables, keys: list[tuple[TableSpec, Field]]) -> DataFram
     parents = {field.parent: [field.name] for _, field in keys}
     present = union_all(ids(*parent) for parent in parents.items()).drop("table_name").distinct()
     counted = named.groupBy(named.columns).agg(F.count("*").alias("n_rows"))
-    matched = counted.join(present.withColumn("present", F.lit(True)), present.columns, "left")
+    matched = counted.join(present.withColumn("present", F.lit(True)).hint("merge"), present.columns, "left")
     return matched.where(F.col("present").isNull()).select(counted.columns)

@@ -5,8 +5,9 @@ from pyspark.sql import DataFrameWriter
 
 from quadrangle import StagedTables
 from quadrangle.model.tables import TABLES
-from quadrangle.operators.differences import edited_rows
+from quadrangle.operators.differences import edited_rows, vanished_keys
 from quadrangle.operators.parallel import map_concurrently
+from quadrangle.plans.editing.deletes import delete_rows
 from quadrangle.plans.editing.updates import update_rows
 from quadrangle.plans.intake.batches import apply_batches
 from quadrangle.plans.integrity.audit import audit
@@ -85,3 +86,13 @@ def test_a_replay_broadcasts_neither_its_quarantine_nor_its_corrections(staged,
     verdicts = replay(stocked, given["correction"])
     assert_rows(verdicts.selectExpr("sum(recovered_rows)", "sum(orphaned_rows)"), [(100, 100)])
     assert max(broadcasts) <= MOST_ROWS
+
+
+def test_deletes_broadcast_neither_the_keys_that_go_nor_those_that_stay(staged, stocked, broadcasts):
+    later = staged(student=CAMPUS["student"][:60], registration=CAMPUS["registration"][:120])
+    names = ("student", "registration")
+    keys = {name: vanished_keys(stocked[name], later[name], TABLES[name].primary_key) for name in names}
+    outcomes = delete_rows(stocked, keys, "one").groupBy("table_name", "outcome").count()
+    assert_rows(outcomes, [("registration", "deleted", 80), ("student", "deleted", 80), ("student", "refused", 60)])
+    assert_rows(stocked["student"].select("student_id"), [(key,) for key in IDS[:120]])
+    assert max(broadcasts) <= MOST_ROWS
