@@ -8,10 +8,18 @@ members costs no more than its rows, and the modularity term keeps it from swall
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quadrangle.operators.joins import lookup, with_group_totals
+from quadrangle.operators.bloom import might_be_among, split_by_keys
+from quadrangle.operators.deltas import SIGN, netted
+from quadrangle.operators.joins import fits_broadcast, lookup, sized, union_all
 from quadrangle.operators.parallel import map_concurrently
 from quadrangle.sources.scratch import Generations, materialize
 
+RECOUNT_ABOVE = 0.1
+"""Links are counted afresh once their corrections exceed this share of the edges. It affects only the cost."""
+
+EDGES_PER_SHARD = 100_000
+"""The links of a node with more edges than this are counted in several tasks."""
+
 
 def member_communities(memberships: DataFrame, hints: DataFrame) -> DataFrame:
     """Label the members in distinct rows of ``set_id, member``.
@@ -21,39 +29,89 @@ def member_communities(memberships: DataFrame, hints: DataFrame) -> DataFrame:
     raises modularity, which is counted in whole numbers and so must happen. Returns ``member, community,
     degree, links``: how many sets the member is in, and how many of those are of their community.
     """
-    edges = with_group_totals(memberships, ["member"], member_degree=F.count("*"))
     with Generations() as scratch:
-        edges = scratch.advance("edges", with_group_totals(edges, ["set_id"], set_id_degree=F.count("*")))
+        edges = pairs = scratch.advance("edges", memberships)
+        for node in ("member", "set_id"):
+            degrees = scratch.advance(f"{node} degrees", pairs.groupBy(node).agg(F.count("*").alias(f"{node}_degree")))
+            edges = lookup(edges, sized(degrees), [node], "left")
+        edges = scratch.advance("edges", edges)
         n_edges = edges.count()
 
-        def place_members(name: str, sets: DataFrame) -> tuple[DataFrame, int]:
-            members = scratch.advance(name, _choose(edges, n_edges, "member", sets, "set_id"))
-            return members, members.agg(F.sum("surplus")).first()[0] or 0
+        def place_members(side: _Side, sets: DataFrame) -> tuple[_Side, DataFrame, int]:
+            members = side.choose(sets)
+            return side, members, members.agg(F.sum("surplus")).first()[0] or 0
 
         sets = edges.groupBy("set_id").agg(F.count("*").alias("degree"))
         groupings = {"hinted": sets.join(hints, "set_id"), "apart": sets.withColumn("community", F.col("set_id"))}
-        starts = map_concurrently(edges.sparkSession, lambda name: place_members(name, groupings[name]), groupings)
-        members, modularity = max(starts, key=lambda start: start[1])
+        trials = [(_Side(name, "member", "set_id", edges, n_edges, scratch), own) for name, own in groupings.items()]
+        starts = map_concurrently(edges.sparkSession, lambda trial: place_members(*trial), trials)
+        member_side, members, modularity = max(starts, key=lambda start: start[2])
+        set_side = _Side("sets", "set_id", "member", edges, n_edges, scratch)
         while True:
-            sets = scratch.advance("sets", _choose(edges, n_edges, "set_id", members, "member"))
-            members, improved = place_members("members", sets)
+            _, members, improved = place_members(member_side, set_side.choose(members))
             if improved <= modularity:
                 return materialize(members.select("member", "community", "degree", "links"))
             modularity = improved
 
 
-def _choose(edges: DataFrame, n_edges: int, side: str, neighbours: DataFrame, other_side: str) -> DataFrame:
-    """Move each node of one side to its best community. The surpluses sum to modularity times ``n_edges`` squared."""
-    volumes = neighbours.groupBy("community").agg(F.sum("degree").cast("decimal(19, 0)").alias("volume"))
-    options = (
-        lookup(edges, neighbours.select(other_side, "community"), [other_side])
-        .groupBy(side, F.col(f"{side}_degree").alias("degree"), "community")
-        .agg(F.count("*").alias("links"))
-    )
-    surplus = F.col("links").cast("decimal(19, 0)") * n_edges - F.col("volume") * F.col("degree")
-    best = (
-        lookup(options, volumes, ["community"])
-        .groupBy(side, "degree")
-        .agg(F.max(F.struct(surplus.alias("surplus"), "community", "links")).alias("best"))
-    )
-    return best.select(side, "degree", "best.*")
+class _Side:
+    """The nodes of one side, with their links to each community of the other.
+
+    Counting the links shuffles every edge. Since few nodes move after the first sweeps, a count is kept and
+    corrected by the edges of the neighbours that have moved since. That gives exactly the figures of a new count.
+    """
+
+    def __init__(self, name: str, node: str, neighbour: str, edges: DataFrame, n_edges: int, scratch: Generations):
+        self.name, self.node, self.neighbour = name, node, neighbour
+        self.edges = edges.select(node, F.col(f"{node}_degree").alias("degree"), neighbour)
+        self.n_edges, self.scratch = n_edges, scratch
+        self._option = [node, "degree", "community"]
+        self._counted: DataFrame | None = None
+        self._counted_labels: DataFrame | None = None
+
+    def choose(self, neighbours: DataFrame) -> DataFrame:
+        """Move each node to its best community. The surpluses sum to modularity times ``n_edges`` squared."""
+        volumes = self._keep("volumes", neighbours.groupBy("community").agg(F.sum("degree").alias("volume")))
+        links, volume = (F.col(name).cast("decimal(19, 0)") for name in ("links", "volume"))
+        surplus = links * self.n_edges - volume * F.col("degree")
+        best = (
+            lookup(self._links(neighbours.select(self.neighbour, "degree", "community")), volumes, ["community"])
+            .groupBy(self.node, "degree")
+            .agg(F.max(F.struct(surplus.alias("surplus"), "community", "links")).alias("best"))
+        )
+        return self._keep("choices", best.select(self.node, "degree", "best.*"))
+
+    def _links(self, labels: DataFrame) -> DataFrame:
+        if self._counted is not None:
+            signed = self._counted_labels.withColumn(SIGN, F.lit(-1)), labels.withColumn(SIGN, F.lit(1))
+            moves = self._keep("moves", netted(signed))
+            n_moves, n_shifts = moves.selectExpr("count(*)", "coalesce(sum(degree), 0)").first()
+            if n_shifts <= RECOUNT_ABOVE * self.n_edges:
+                return self._corrected(moves.drop("degree"), n_moves)
+        self._counted_labels = self._keep("labels", labels)
+        self._counted = self._count(self._counted_labels.drop("degree"))
+        return self._counted
+
+    def _count(self, labels: DataFrame) -> DataFrame:
+        """A node's counts are written side by side, so that choosing among them shuffles one row per node."""
+        shard = F.pmod(F.xxhash64(self.neighbour), F.ceil(F.col("degree") / EDGES_PER_SHARD))
+        labelled = lookup(self.edges, sized(labels), [self.neighbour]).select(*self._option, shard.alias("shard"))
+        shards = labelled.repartition(self.node, "shard").groupBy(*self._option, "shard")
+        counts = self._keep("counts", shards.agg(F.count("*").alias("links")).drop("shard"))
+        is_whole = F.col("degree") <= EDGES_PER_SHARD
+        return counts.where(is_whole).union(counts.where(~is_whole).groupBy(self._option).sum("links"))
+
+    def _corrected(self, moves: DataFrame, n_moves: int) -> DataFrame:
+        """Each gain is also listed by itself, for a community that is new to its node. Otherwise the sum beats it."""
+        key, neighbour = [self.node, "community"], [self.neighbour]
+        nearby = self.edges if fits_broadcast(n_moves) else might_be_among(self.edges, moves, neighbour, n_moves)
+        shifts = self._keep("shifts", netted([lookup(nearby, sized(moves, n_moves), neighbour).drop(*neighbour)]))
+        touched, parts, n_shifts = self._counted, [], shifts.count()
+        if not fits_broadcast(n_shifts):
+            touched, *parts = split_by_keys(touched, shifts, key, n_shifts)
+        summed = lookup(touched, sized(shifts.drop("degree"), n_shifts), key, "left")
+        parts.append(summed.selectExpr(*self._option, f"links + coalesce({SIGN}, 0) AS links"))
+        return union_all([*parts, shifts.withColumnRenamed(SIGN, "links")]).where("links > 0")
+
+    def _keep(self, table: str, rows: DataFrame) -> DataFrame:
+        return self.scratch.advance(f"{self.name} {table}", rows)
