@@ -16,12 +16,12 @@ from quadrangle.functions.text import sql_strings
 from quadrangle.model.tables import TABLES
 from quadrangle.operators.bloom import might_be_among
 from quadrangle.operators.deltas import applied, with_changes
-from quadrangle.operators.joins import distinct_keys, lookup, not_null, union_all
+from quadrangle.operators.joins import distinct_keys, lookup, not_null, sized, union_all
 from quadrangle.operators.parallel import map_concurrently
 from quadrangle.plans.layouts.following import REWRITE_ABOVE, Layout, follow_next_snapshot
 from quadrangle.plans.reports import definitions
 from quadrangle.plans.reports.profile import profile_students
-from quadrangle.sources.key_ranges import near_ids
+from quadrangle.sources.key_ranges import near_ids, tasks_for
 from quadrangle.sources.scratch import materialize
 from quadrangle.sources.staged import Source, Tables, open_tables
 from quadrangle.sources.versioned import WRITE_ID
@@ -74,13 +74,13 @@ class StudentBuckets(Layout):
     copied = ("student", "registration", "feedback")
 
     def write(self, tables: Tables, n_buckets: int | None = None, busy_above: int = BUSY_ABOVE, **notes: Any) -> None:
-        """Replace all copies in one commit. By default a bucket holds about as many rows as a key range."""
+        """Replace all copies in one commit. By default a bucket holds about as many rows as one task should sort."""
         mentions = union_all(tables[name].select("student_id") for name in self.copied)
         is_outsize = F.col("student_id").isNull() | (F.col("count") > busy_above)
         outsize = materialize(mentions.groupBy("student_id").count().where(is_outsize).drop("count"))
         notes["settings"] = {"n_buckets": n_buckets, "busy_above": busy_above}
         if n_buckets is None:
-            wanted = max(self.warehouse.ranges_for(mentions.count()), self.spark.sparkContext.defaultParallelism)
+            wanted = max(tasks_for(mentions.count()), self.spark.sparkContext.defaultParallelism)
             n_buckets = min(wanted, int(self.spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
         self.warehouse.create_database()
         change = Change(self.warehouse)
@@ -124,11 +124,11 @@ class StudentBuckets(Layout):
     def _keep(self, change: Change, nets: Mapping[str, DataFrame], notes: Mapping[str, Any]) -> None:
         """Also write the moved students' present rows. The copy is scanned for them, but little else is shuffled."""
         moved = materialize(distinct_keys(union_all(net.select("student_id") for net in nets.values()), "student_id"))
-        is_near = near_ids(moved, "student_id")
+        is_near, movers = near_ids(moved, "student_id"), sized(moved)
 
         def keep_table(name: str) -> None:
             nearby = self._buckets(name).union(self._plain(name, "overflow")).where(is_near)
-            earlier = lookup(might_be_among(nearby, moved, ["student_id"]), moved, ["student_id"], "semi")
+            earlier = lookup(might_be_among(nearby, moved, ["student_id"]), movers, ["student_id"])
             change.record(self._files(f"{name}_{_MOVED}"), applied(earlier, not_null(nets[name], "student_id")))
             change.record(self._files(f"{name}_changes"), nets[name], notes=notes)
 

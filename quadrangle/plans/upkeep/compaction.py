@@ -59,7 +59,7 @@ def compact(warehouse: Warehouse, name: str, file_bytes: int) -> DataFrame:
         stored, quarantine, n_files = warehouse.stored(name), warehouse.quarantine(name), files_needed(sizes)
         if n_files == 1:
             stored, quarantine = stored.coalesce(1), quarantine.coalesce(files_needed(current_files("quarantine")))
-        change = Change(warehouse)
+        change = Change(warehouse, files_per_range=1)
         merged = change.rewrite(name, stored.union(quarantine), n_files, is_snapshot=warehouse.holds_snapshot(name))
         if _checksum(merged) != before:
             raise RuntimeError(f"the merged files of {name} do not hold the same rows, so they were not committed")

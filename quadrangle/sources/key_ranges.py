@@ -1,5 +1,6 @@
 """Cutting a large write into sorted ranges of its primary key, and reading only the ranges that matter."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -10,6 +11,9 @@ KEY_RANGE = "key_range"
 
 ROWS_PER_RANGE = 4_000_000
 
+ROWS_PER_TASK = 500_000
+"""About the most rows that one task of a large write receives and sorts."""
+
 MAX_RANGES = 1 << 16
 """Ranges grow rather than exceed this number, which bounds the folders of a write."""
 
@@ -17,17 +21,24 @@ _SPAN_BITS = 20
 _MAX_SPANS = 64
 
 
-def in_key_ranges(rows: DataFrame, key: Sequence[str], n_ranges: int, folders: Sequence[str] = ()) -> DataFrame:
+def tasks_for(n_rows: float) -> int:
+    return max(math.ceil(n_rows / ROWS_PER_TASK), 1)
+
+
+def in_key_ranges(
+    rows: DataFrame, key: Sequence[str], n_ranges: int, folders: Sequence[str] = (), files_per_range: int = 1
+) -> DataFrame:
     """Add ``key_range``, and sort each range for a write that is partitioned by ``folders`` and then by range.
 
     A single range needs no shuffle. Copies of one key are told apart by the task they come from, so that
-    even they are shared out between ranges.
+    even they are shared out between ranges. Each file of a range is a stretch of its keys, sorted by its own task.
     """
     if n_ranges <= 1:
         return rows.withColumn(KEY_RANGE, F.lit(0))
     told_apart = rows.withColumn("_origin", F.spark_partition_id())
-    ranges = told_apart.repartitionByRange(min(n_ranges, MAX_RANGES), *key, "_origin").drop("_origin")
-    return ranges.withColumn(KEY_RANGE, F.spark_partition_id()).sortWithinPartitions(*folders, KEY_RANGE, *key)
+    files = told_apart.repartitionByRange(min(n_ranges, MAX_RANGES) * files_per_range, *key, "_origin").drop("_origin")
+    number = F.expr(f"int(spark_partition_id() DIV {files_per_range})")
+    return files.withColumn(KEY_RANGE, number).sortWithinPartitions(*folders, KEY_RANGE, *key)
 
 
 def near_ids(wanted: DataFrame, column: str) -> str:

@@ -22,7 +22,7 @@ from quadrangle.operators.bloom import might_be_among, split_exactly
 from quadrangle.operators.joins import lookup, sized, union_all
 from quadrangle.sources import catalog
 from quadrangle.sources.folders import folder_bytes, matching_paths, output_folder, remove_if_own, touch
-from quadrangle.sources.key_ranges import KEY_RANGE, ROWS_PER_RANGE, in_key_ranges, near_ids
+from quadrangle.sources.key_ranges import KEY_RANGE, ROWS_PER_RANGE, in_key_ranges, near_ids, tasks_for
 from quadrangle.sources.staged import CELLS_TYPE, Tables
 from quadrangle.sources.versioned import (
     PATCH,
@@ -228,17 +228,27 @@ class Warehouse:
         """Rounding to the nearest lets a range grow by half before it is split."""
         return max(round(n_rows / self.rows_per_range), 1)
 
-    def stage(self, name: str, rows: DataFrame, kind: str, n_ranges: int | None = None, **options: Any) -> StagedWrite:
+    def stage(
+        self,
+        name: str,
+        rows: DataFrame,
+        kind: str,
+        n_ranges: int | None = None,
+        files_per_range: int | None = None,
+        **options: Any,
+    ) -> StagedWrite:
         """Write rows by their ``section`` and in ``n_ranges`` key ranges, without committing them.
 
         Rows of unknown number are written as they come, and written again only if they turn out to be many.
+        By default a range has so many files that no task sorts more than a bounded number of rows.
         """
-        arranged = in_key_ranges(rows, TABLES[name].primary_key, n_ranges or 1, ["section"])
+        files_per_range = files_per_range or tasks_for(self.rows_per_range)
+        arranged = in_key_ranges(rows, TABLES[name].primary_key, n_ranges or 1, ["section"], files_per_range)
         written = self.files(name).stage(arranged, kind, _PLACE[1:], **options)
         may_be_many = n_ranges is None and self.is_large(name, [written.write_id])
         if not may_be_many or (n_ranges := self.ranges_for(written.rows.count())) == 1:
             return written
-        in_ranges = self.stage(name, written.rows, kind, n_ranges, **options)
+        in_ranges = self.stage(name, written.rows, kind, n_ranges, files_per_range, **options)
         if not remove_if_own(self.spark, written.folder):
             raise OSError(f"cannot withdraw the first draft of a write, {written.folder}")
         return in_ranges
@@ -285,10 +295,12 @@ class Change:
     """Writes to several tables that readers see all at once or not at all, each table being written once.
 
     The methods that write return the rows as written. Creating one manifest file commits them all.
+    ``files_per_range`` is as in ``Warehouse.stage``.
     """
 
-    def __init__(self, warehouse: Warehouse):
+    def __init__(self, warehouse: Warehouse, files_per_range: int | None = None):
         self.warehouse = warehouse
+        self.files_per_range = files_per_range
         self._token = new_token()
         self._staged: dict[str, StagedWrite] = {}
         # For each table that keeps its earlier writes, the parts of them that are being replaced.
@@ -374,7 +386,9 @@ class Change:
                 self.warehouse.refresh_catalog(name)
 
     def _stage(self, name: str, rows: DataFrame, kind: str, n_ranges: int | None, notes: dict[str, Any]) -> DataFrame:
-        self._staged[name] = self.warehouse.stage(name, rows, kind, n_ranges, token=self._token, notes=notes)
+        self._staged[name] = self.warehouse.stage(
+            name, rows, kind, n_ranges, self.files_per_range, token=self._token, notes=notes
+        )
         return self._staged[name].rows.drop(*_PLACE)
 
 
