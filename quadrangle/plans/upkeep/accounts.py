@@ -204,10 +204,11 @@ def _snapshot(warehouse: Warehouse, source: Tables) -> tuple[dict[str, DataFrame
 
 def _rewrite(change: Change, name: str, old: DataFrame, new: DataFrame) -> None:
     """The ids of dropped rows stay used up, even if the table comes from outside the warehouse."""
+    n_ranges = change.warehouse.ranges_for(old.count())
     if name in change.warehouse or not TABLES[name].identity:
-        change.rewrite(name, new)
+        change.rewrite(name, new, n_ranges)
     else:
-        change.load(name, new, highest_id=old.agg(F.max(TABLES[name].identity)).first()[0])
+        change.load(name, new, n_ranges, highest_id=old.agg(F.max(TABLES[name].identity)).first()[0])
 
 
 def _student_mentions(tables: Tables, names: Iterable[str]) -> DataFrame:

@@ -6,7 +6,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from quadrangle import StagedTables, Warehouse
+from quadrangle.jobs import JOBS
 from quadrangle.plans.layouts.by_student import StudentBuckets
+from quadrangle.sources.versioned import VersionedTable
 from quadrangle.sources.warehouse import ROWS_PER_RANGE_SETTING
 from tests.support.rows import feedback, parents, ticket
 
@@ -27,6 +29,19 @@ def source(stage, configure, monkeypatch) -> str:
     )
 
 
+@pytest.fixture
+def writes(monkeypatch) -> list[str]:
+    """The table of every write, drafts included."""
+    tables, stage = [], VersionedTable.stage
+
+    def noting(files, *args, **options):
+        tables.append(files.folder.rpartition("/target/")[2])
+        return stage(files, *args, **options)
+
+    monkeypatch.setattr(VersionedTable, "stage", noting)
+    return tables
+
+
 def assert_written_by_small_tasks(target: str, table: str = "registration") -> None:
     files = sorted(Path(target, table).glob("*/section=stored/*/*.parquet"))
     ids = [pq.ParquetFile(file).read()[f"{table}_id"].to_pylist() for file in files]
@@ -43,3 +58,9 @@ def test_a_range_is_written_in_sorted_stretches(spark, source, target):
 def test_there_are_enough_buckets_for_each_to_be_sorted_by_a_small_task(spark, source, target):
     StudentBuckets(Warehouse(spark, target)).write(StagedTables(spark, source))
     assert Warehouse(spark, target).files("by_student/student").notes()["n_buckets"] > 2 * len(IDS) / TASK_ROWS
+
+
+def test_a_purge_writes_the_tickets_once_and_by_small_tasks(spark, source, target, writes):
+    JOBS["purge_graduated_students"](spark, source, target)
+    assert writes.count("registration") == 1
+    assert_written_by_small_tasks(target)
