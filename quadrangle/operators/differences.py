@@ -12,11 +12,15 @@ from quadrangle.sources.scratch import materialize_counted
 
 CHANGED_COLUMNS = "changed_columns"
 
+# A digest only has to tell the versions of one key apart, and it is most of what is shuffled.
+_VERSION_BYTES = 16
+
 
 def row_versions(earlier: DataFrame, later: DataFrame, columns: Sequence[str], *kept: str) -> DataFrame:
     """The ``kept`` columns of each different row, with ``n_earlier`` and ``n_later``. Only digests are shuffled."""
+    version = F.substring(row_digest(columns), 1, _VERSION_BYTES).alias("version")
     both = union_all(
-        rows.select(*kept, row_digest(columns).alias("version"), F.lit(is_later).alias("is_later"))
+        rows.select(*kept, version, F.lit(is_later).alias("is_later"))
         for rows, is_later in ((earlier, False), (later, True))
     )
     counts = F.count_if(~F.col("is_later")).alias("n_earlier"), F.count_if("is_later").alias("n_later")

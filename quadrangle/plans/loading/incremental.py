@@ -6,13 +6,14 @@ from pyspark.sql import functions as F
 from quadrangle.model.spec import TableSpec
 from quadrangle.model.tables import TABLES
 from quadrangle.operators import rules
+from quadrangle.operators.bloom import only_keys, split_exactly
 from quadrangle.operators.differences import row_versions
-from quadrangle.operators.joins import lookup, union_all
+from quadrangle.operators.joins import lookup, sized, union_all
 from quadrangle.operators.parallel import run_concurrently
 from quadrangle.plans.loading.full_load import ensure_loaded
 from quadrangle.plans.loading.judging import judge_rows, parents_first, row_address
 from quadrangle.plans.reports import publishing
-from quadrangle.sources.scratch import materialize
+from quadrangle.sources.scratch import materialize, materialize_counted
 from quadrangle.sources.staged import NextSnapshot, Source, Tables, open_tables
 from quadrangle.sources.warehouse import Change, Warehouse
 
@@ -49,17 +50,19 @@ def apply_snapshot(warehouse: Warehouse, earlier: Tables, later: Tables) -> Data
 
     def advance(spec: TableSpec) -> DataFrame:
         key = spec.primary_key
-        affected = materialize(_affected_keys(spec, earlier[spec.name], later[spec.name], differences))
+        affected, n_keys = materialize_counted(_affected_keys(spec, earlier[spec.name], later[spec.name], differences))
 
         def judge() -> DataFrame:
-            offered = materialize(lookup(later[spec.name], affected, key, "semi"))
-            holders = {"unique": lookup(warehouse[spec.name], affected, key, "anti")} if spec.unique else {}
+            offered = materialize(only_keys(later[spec.name], affected, key, n_keys))
+            holders = {"unique": split_exactly(warehouse[spec.name], affected, key, n_keys)[1]} if spec.unique else {}
             return materialize(judge_rows(offered, spec, change, holders=holders))
 
         held, judged = run_concurrently(spark, lambda: materialize(warehouse.find(spec.name, affected)), judge)
         differing = differences[spec.name] = materialize(_difference(spec, held, judged))
-        change.patch(spec.name, *(_differing_rows(rows, differing, key) for rows in (held, judged)), is_snapshot=True)
-        reported = lookup(differing.where("is_stored"), affected, key)
+        exchanged = sized(differing)
+        old, new = (materialize(_differing_rows(rows, exchanged, key)) for rows in (held, judged))
+        change.patch(spec.name, old, new, is_snapshot=True)
+        reported = lookup(differing.where("is_stored"), sized(affected, n_keys), key)
         return reported.select(*row_address(spec), "action", (~F.col("is_edited")).alias("cascaded"))
 
     changes = parents_first(spark, specs, advance)
@@ -80,12 +83,12 @@ def _affected_keys(
     found = [_sides(earlier, later, spec.columns, *key).selectExpr(*key, "least(n_earlier, n_later) = 0 AS is_edited")]
     for field in spec.foreign_keys:
         came_or_went = differences[field.parent].where("action IN ('inserted', 'deleted')").select(field.name)
-        found.append(lookup(later, came_or_went, [field.name], "semi").select(*key))
+        found.append(only_keys(later, came_or_went, [field.name]).select(*key))
     if spec.unique:
         found = [materialize(union_all(found))]
         claim = F.struct(*map(F.expr, rules.key_values(spec, spec.unique))).alias("claim")
-        contested = lookup(earlier.unionByName(later), found[0], key, "semi").select(claim).distinct()
-        found.append(lookup(later.select(*key, claim), contested, ["claim"], "semi").drop("claim"))
+        contested = materialize(only_keys(earlier.unionByName(later), found[0], key).select(claim).distinct())
+        found.append(only_keys(later.select(*key, claim), contested, ["claim"]).drop("claim"))
     return union_all(found).groupBy(*key).agg((F.count_if("is_edited") > 0).alias("is_edited"))
 
 

@@ -11,6 +11,8 @@ from quadrangle.plans.editing.deletes import delete_rows
 from quadrangle.plans.editing.updates import update_rows
 from quadrangle.plans.intake.batches import apply_batches
 from quadrangle.plans.integrity.audit import audit
+from quadrangle.plans.loading.full_load import load_tables
+from quadrangle.plans.loading.incremental import apply_snapshot
 from quadrangle.plans.loading.related import insert_related
 from quadrangle.plans.loading.replay import replay
 from tests.support.compare import assert_rows
@@ -96,3 +98,12 @@ def test_deletes_broadcast_neither_the_keys_that_go_nor_those_that_stay(staged,
     assert_rows(outcomes, [("registration", "deleted", 80), ("student", "deleted", 80), ("student", "refused", 60)])
     assert_rows(stocked["student"].select("student_id"), [(key,) for key in IDS[:120]])
     assert max(broadcasts) <= MOST_ROWS
+
+
+def test_many_changes_between_snapshots_are_found_through_a_filter_of_their_keys(staged, warehouse, broadcasts):
+    earlier, later = staged(), staged(student=[student(key, year=2026 + key % 2) for key in IDS])
+    load_tables(earlier, warehouse, ["student"])
+    changes = apply_snapshot(warehouse, earlier, later)
+    assert_rows(changes.select("row_id", "action"), [(key, "updated") for key in IDS[::2]])
+    assert_rows(warehouse["student"], later["student"])
+    assert max(broadcasts) <= MOST_ROWS
