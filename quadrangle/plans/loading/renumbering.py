@@ -39,15 +39,17 @@ def renumber_keys(spark: SparkSession, source: Source, target: str | None = None
 
     def rewrite(spec: TableSpec) -> DataFrame:
         rows = contents = warehouse.contents(spec.name, tables)
+        n_ranges = warehouse.ranges_for(contents.count())
         for key in filter(id_maps.__contains__, spec.columns):
             rows = follow(rows, key)
         if spec not in _RENUMBERED:
-            return change.rewrite(spec.name, rows.select(contents.columns))
+            return change.rewrite(spec.name, rows.select(contents.columns), n_ranges)
         if (ledger := warehouse.ledger(spec.name)) is not None:
             entries = follow(ledger.withColumnRenamed("new_id", spec.identity), spec.identity)
             entries = entries.withColumnRenamed(spec.identity, "new_id").select(ledger.columns)
             change.record(warehouse.files_of_load("intake_ledger", spec.name), entries)
-        return change.rewrite(spec.name, rows.select(*contents.columns, f"old_{spec.identity}"), restart_ids=True)
+        rows = rows.select(*contents.columns, f"old_{spec.identity}")
+        return change.rewrite(spec.name, rows, n_ranges, restart_ids=True)
 
     affected = (spec for spec in TABLES.values() if id_maps.keys() & spec.columns)
     specs = [spec for spec in affected if spec in _RENUMBERED or spec.name in warehouse]

@@ -64,3 +64,9 @@ def test_a_purge_writes_the_tickets_once_and_by_small_tasks(spark, source, targe
     JOBS["purge_graduated_students"](spark, source, target)
     assert writes.count("registration") == 1
     assert_written_by_small_tasks(target)
+
+
+def test_renumbering_writes_the_tickets_once_and_by_small_tasks(spark, source, target, writes):
+    assert JOBS["renumber_keys"](spark, source, target).count() == len(IDS)
+    assert writes.count("registration") == 1
+    assert_written_by_small_tasks(target)
