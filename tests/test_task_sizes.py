@@ -70,3 +70,9 @@ def test_renumbering_writes_the_tickets_once_and_by_small_tasks(spark, source, t
     assert JOBS["renumber_keys"](spark, source, target).count() == len(IDS)
     assert writes.count("registration") == 1
     assert_written_by_small_tasks(target)
+
+
+def test_a_turn_of_the_year_writes_the_tickets_once_and_by_small_tasks(spark, source, target, writes):
+    JOBS["append_after_purge"](spark, source, target)
+    assert writes.count("registration") == 1
+    assert_written_by_small_tasks(target)
