@@ -8,6 +8,7 @@ from quadrangle.model.tables import TABLES
 from quadrangle.operators.differences import edited_rows, vanished_keys
 from quadrangle.operators.parallel import map_concurrently
 from quadrangle.plans.editing.deletes import delete_rows
+from quadrangle.plans.editing.summary import refresh_event_summary
 from quadrangle.plans.editing.updates import update_rows
 from quadrangle.plans.intake.batches import apply_batches
 from quadrangle.plans.integrity.audit import audit
@@ -17,7 +18,7 @@ from quadrangle.plans.loading.related import insert_related
 from quadrangle.plans.loading.replay import replay
 from tests.support.compare import assert_rows
 from tests.support.metrics import plan_metrics
-from tests.support.rows import line, parents, student, ticket
+from tests.support.rows import line, next_snapshot, parents, student, ticket
 
 MOST_ROWS = 50
 IDS = range(1, 201)
@@ -107,3 +108,10 @@ def test_many_changes_between_snapshots_are_found_through_a_filter_of_their_keys
     assert_rows(changes.select("row_id", "action"), [(key, "updated") for key in IDS[::2]])
     assert_rows(warehouse["student"], later["student"])
     assert max(broadcasts) <= MOST_ROWS
+
+
+def test_the_summary_follows_many_lost_parents_without_broadcasting_them(spark, stage, broadcasts):
+    folder = stage(**CAMPUS, **next_snapshot(CAMPUS | {"student": CAMPUS["student"][:80]}))
+    summary = refresh_event_summary(spark, folder)
+    assert_rows(summary.select("event_id", "registrations_before", "total_registrations"), [(1, 200, 80)])
+    assert max(broadcasts) <= MOST_ROWS
