@@ -76,3 +76,8 @@ def test_a_turn_of_the_year_writes_the_tickets_once_and_by_small_tasks(spark, so
     JOBS["append_after_purge"](spark, source, target)
     assert writes.count("registration") == 1
     assert_written_by_small_tasks(target)
+
+
+def test_drifted_files_are_stored_by_small_tasks(spark, source, target):
+    JOBS["load_drifted_files"](spark, f"{source}/registration.parquet", target)
+    assert_written_by_small_tasks(target)
