@@ -31,7 +31,7 @@ LATE = "late"
 def ensure_stored(warehouse: Warehouse, staged: Tables, name: str) -> None:
     """Start a stored table as a copy of the staged rows, unless the warehouse has it already."""
     if name not in warehouse:
-        warehouse.replace(name, staged[name])
+        warehouse.replace(name, staged[name], warehouse.ranges_for(staged[name].count()))
 
 
 def known_parents(warehouse: Warehouse, staged: Tables, spec: TableSpec) -> Tables:

@@ -204,10 +204,10 @@ class Warehouse:
         writes = files.current_writes()
         return files.read(_LEDGER_SCHEMA, writes).drop(WRITE_ID) if writes else None
 
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
-        """Load a table afresh with ``rows``, and return them as written."""
+    def replace(self, name: str, rows: DataFrame, n_ranges: int | None = None) -> DataFrame:
+        """Load a table afresh with ``rows``, and return them as written. ``n_ranges`` is as in ``stage``."""
         change = Change(self)
-        written = change.load(name, rows)
+        written = change.load(name, rows, n_ranges)
         change.commit()
         return written
 

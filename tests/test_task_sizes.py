@@ -7,6 +7,7 @@ import pytest
 
 from quadrangle import StagedTables, Warehouse
 from quadrangle.jobs import JOBS
+from quadrangle.plans.intake.batches import ensure_stored
 from quadrangle.plans.layouts.by_student import StudentBuckets
 from quadrangle.sources.versioned import VersionedTable
 from quadrangle.sources.warehouse import ROWS_PER_RANGE_SETTING
@@ -81,3 +82,10 @@ def test_a_turn_of_the_year_writes_the_tickets_once_and_by_small_tasks(spark, so
 def test_drifted_files_are_stored_by_small_tasks(spark, source, target):
     JOBS["load_drifted_files"](spark, f"{source}/registration.parquet", target)
     assert_written_by_small_tasks(target)
+
+
+def test_a_staged_table_is_copied_once_and_compacted_into_one_file(spark, source, target, writes):
+    ensure_stored(Warehouse(spark, target), StagedTables(spark, source), "registration")
+    assert writes == ["registration"]
+    report = JOBS["compact_stored_tables"](spark, source, target).first()
+    assert (report.rows_after, report.files_before, report.files_after) == (len(IDS), len(IDS) // TASK_ROWS, 1)
