@@ -5,7 +5,8 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quadrangle.operators.joins import lookup, union_all
+from quadrangle.operators.bloom import split_exactly
+from quadrangle.operators.joins import union_all
 
 SIGN = "sign"
 """How many copies of a row came or, if negative, went."""
@@ -33,6 +34,6 @@ def applied(rows: DataFrame, net: DataFrame) -> DataFrame:
 
 def with_changes(rows: DataFrame, net: DataFrame, key: Sequence[str]) -> DataFrame:
     """``applied``, but comparing only the rows that share a ``key`` with one that went. Keys may repeat or be null."""
-    went = net.where(F.col(SIGN) < 0).select(*key).distinct()
-    untouched, touched = (lookup(rows, went, key, how) for how in ("anti", "semi"))
+    went = net.where(F.col(SIGN) < 0).select(*key)
+    touched, untouched = split_exactly(rows, went.distinct(), key, went.count())
     return untouched.unionByName(applied(touched, net))

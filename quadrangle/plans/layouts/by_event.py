@@ -16,7 +16,7 @@ from quadrangle.operators.deltas import SIGN, with_changes
 from quadrangle.operators.joins import not_null, union_all
 from quadrangle.plans.layouts.following import REWRITE_ABOVE, Layout, follow_next_snapshot
 from quadrangle.plans.tickets.listings import tickets_of_event
-from quadrangle.sources.key_ranges import KEY_RANGE, in_key_ranges
+from quadrangle.sources.key_ranges import KEY_RANGE, in_key_ranges, tasks_for
 from quadrangle.sources.staged import Source, open_tables
 from quadrangle.sources.versioned import VersionedTable
 from quadrangle.sources.warehouse import Change, Warehouse
@@ -131,9 +131,10 @@ class ClusteredTickets(Layout):
     def _record_sorted(
         self, change: Change, files: VersionedTable, rows: DataFrame, notes: Mapping[str, Any]
     ) -> DataFrame:
+        n_rows = rows.count()
         # Every core gets a range, and there are two at least, since a single one would be left unsorted.
-        n_ranges = max(self.warehouse.ranges_for(rows.count()), self.spark.sparkContext.defaultParallelism, 2)
-        ranges = in_key_ranges(rows, _ORDER, n_ranges)
+        n_ranges = max(self.warehouse.ranges_for(n_rows), self.spark.sparkContext.defaultParallelism, 2)
+        ranges = in_key_ranges(rows, _ORDER, n_ranges, files_per_range=tasks_for(n_rows / n_ranges))
         writer = ranges.write.partitionBy(KEY_RANGE).option("parquet.block.row.count.limit", notes["rows_per_group"])
         return change.record(files, ranges, write=writer.parquet, notes=notes)
 

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrameWriter
 
 from quadrangle import StagedTables
 from quadrangle.model.tables import TABLES
+from quadrangle.operators.deltas import with_changes
 from quadrangle.operators.differences import edited_rows, vanished_keys
 from quadrangle.operators.parallel import map_concurrently
 from quadrangle.plans.editing.deletes import delete_rows
@@ -115,3 +116,11 @@ def test_the_summary_follows_many_lost_parents_without_broadcasting_them(spark,
     summary = refresh_event_summary(spark, folder)
     assert_rows(summary.select("event_id", "registrations_before", "total_registrations"), [(1, 200, 80)])
     assert max(broadcasts) <= MOST_ROWS
+
+
+def test_laying_many_changes_over_a_copy_shuffles_only_the_rows_concerned(spark, configure, broadcasts):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows = spark.range(20_000).selectExpr("nullif(id, 0) AS key", "id AS value")
+    current = with_changes(rows, rows.where("value < 100").selectExpr("*", "-1 AS sign"), ["key"])
+    assert sum(plan_metrics(current, "Exchange", "shuffleRecordsWritten")) < 2_000
+    assert_rows(current, rows.where("value >= 100"))
