@@ -89,3 +89,8 @@ def test_a_staged_table_is_copied_once_and_compacted_into_one_file(spark, source
     assert writes == ["registration"]
     report = JOBS["compact_stored_tables"](spark, source, target).first()
     assert (report.rows_after, report.files_before, report.files_after) == (len(IDS), len(IDS) // TASK_ROWS, 1)
+
+
+def test_loading_for_the_ranking_stores_feedback_by_small_tasks(spark, source, target):
+    assert JOBS["load_and_rank_events"](spark, source, target).count() == 24
+    assert_written_by_small_tasks(target, "feedback")
