@@ -94,3 +94,9 @@ def test_a_staged_table_is_copied_once_and_compacted_into_one_file(spark, source
 def test_loading_for_the_ranking_stores_feedback_by_small_tasks(spark, source, target):
     assert JOBS["load_and_rank_events"](spark, source, target).count() == 24
     assert_written_by_small_tasks(target, "feedback")
+
+
+def test_a_full_load_publishes_every_file_that_its_small_tasks_wrote(spark, source, target):
+    JOBS["load_dataset"](spark, source, target)
+    assert_written_by_small_tasks(target)
+    assert spark.table(Warehouse(spark, target).qualified("registration")).count() == len(IDS)
