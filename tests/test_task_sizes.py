@@ -100,3 +100,8 @@ def test_a_full_load_publishes_every_file_that_its_small_tasks_wrote(spark, sour
     JOBS["load_dataset"](spark, source, target)
     assert_written_by_small_tasks(target)
     assert spark.table(Warehouse(spark, target).qualified("registration")).count() == len(IDS)
+
+
+def test_the_ranking_after_an_append_copies_feedback_by_small_tasks(spark, source, target):
+    JOBS["event_ranking_after_append"](spark, source, target)
+    assert_written_by_small_tasks(target, "feedback")
