@@ -105,3 +105,9 @@ def test_a_full_load_publishes_every_file_that_its_small_tasks_wrote(spark, sour
 def test_the_ranking_after_an_append_copies_feedback_by_small_tasks(spark, source, target):
     JOBS["event_ranking_after_append"](spark, source, target)
     assert_written_by_small_tasks(target, "feedback")
+
+
+def test_merging_accounts_writes_the_tickets_once_and_by_small_tasks(spark, source, target, writes):
+    JOBS["merge_duplicate_students"](spark, source, target)
+    assert writes.count("registration") == 1
+    assert_written_by_small_tasks(target)
