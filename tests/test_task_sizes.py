@@ -111,3 +111,9 @@ def test_merging_accounts_writes_the_tickets_once_and_by_small_tasks(spark, sour
     JOBS["merge_duplicate_students"](spark, source, target)
     assert writes.count("registration") == 1
     assert_written_by_small_tasks(target)
+
+
+def test_loading_for_the_profile_stores_both_large_tables_by_small_tasks(spark, source, target):
+    JOBS["load_and_profile_students"](spark, source, target)
+    assert_written_by_small_tasks(target)
+    assert_written_by_small_tasks(target, "feedback")
