@@ -1,5 +1,6 @@
 """Every task of a large write sorts a bounded number of rows, far fewer than a key range. All rows are made up."""
 
+from collections import Counter
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -7,6 +8,7 @@ import pytest
 
 from quadrangle import StagedTables, Warehouse
 from quadrangle.jobs import JOBS
+from quadrangle.model.tables import TABLES
 from quadrangle.plans.intake.batches import ensure_stored
 from quadrangle.plans.layouts.by_student import StudentBuckets
 from quadrangle.sources.versioned import VersionedTable
@@ -117,3 +119,11 @@ def test_loading_for_the_profile_stores_both_large_tables_by_small_tasks(spark,
     JOBS["load_and_profile_students"](spark, source, target)
     assert_written_by_small_tasks(target)
     assert_written_by_small_tasks(target, "feedback")
+
+
+def test_root_causes_count_the_orphans_that_all_small_tasks_set_aside(spark, source, target):
+    staged = StagedTables(spark, source)
+    tables = {name: staged[name] for name in TABLES} | {"student": staged["student"].where("student_id > 1")}
+    assert JOBS["rejection_root_causes"](spark, tables, target).collect() == [("student", 1, "absent", 48)]
+    files = Path(target, "registration").glob("*/section=quarantine/*/*.parquet")
+    assert list(Counter(file.parent for file in files).values()) == [RANGE_ROWS // TASK_ROWS] * 2
