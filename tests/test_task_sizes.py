@@ -127,3 +127,8 @@ def test_root_causes_count_the_orphans_that_all_small_tasks_set_aside(spark, sou
     assert JOBS["rejection_root_causes"](spark, tables, target).collect() == [("student", 1, "absent", 48)]
     files = Path(target, "registration").glob("*/section=quarantine/*/*.parquet")
     assert list(Counter(file.parent for file in files).values()) == [RANGE_ROWS // TASK_ROWS] * 2
+
+
+def test_appending_feedback_copies_the_table_by_small_tasks(spark, source, target):
+    JOBS["append_feedback_batches"](spark, source, target)
+    assert_written_by_small_tasks(target, "feedback")
