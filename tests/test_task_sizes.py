@@ -132,3 +132,8 @@ def test_root_causes_count_the_orphans_that_all_small_tasks_set_aside(spark, sou
 def test_appending_feedback_copies_the_table_by_small_tasks(spark, source, target):
     JOBS["append_feedback_batches"](spark, source, target)
     assert_written_by_small_tasks(target, "feedback")
+
+
+def test_intake_by_deadlines_copies_the_tables_by_small_tasks(spark, source, target):
+    JOBS["intake_late_lines"](spark, source, target)
+    assert_written_by_small_tasks(target)
