@@ -137,3 +137,8 @@ def test_appending_feedback_copies_the_table_by_small_tasks(spark, source, targe
 def test_intake_by_deadlines_copies_the_tables_by_small_tasks(spark, source, target):
     JOBS["intake_late_lines"](spark, source, target)
     assert_written_by_small_tasks(target)
+
+
+def test_resumable_intake_copies_the_tables_by_small_tasks(spark, source, target):
+    JOBS["resume_intake_after_stop"](spark, source, target)
+    assert_written_by_small_tasks(target)
