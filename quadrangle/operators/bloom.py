@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quadrangle.operators.joins import fits_broadcast, lookup, sized
+from quadrangle.operators.joins import fits_broadcast, lookup, sized, union_all
 
 BITS_PER_KEY = 16
 """This lets about one in a thousand other keys through."""
@@ -48,6 +48,17 @@ def split_exactly(
     return found, cleared.union(false_hits)
 
 
+def screened_lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], n_keys: int) -> DataFrame:
+    """A left ``lookup`` in a ``table`` of ``n_keys`` rows, for ``rows`` of which most have no partner there.
+
+    Those stay where they are scanned, so a frequent key that the table lacks, such as null, gathers in no task.
+    """
+    if fits_broadcast(n_keys):
+        return lookup(rows, F.broadcast(table), key, "left")
+    suspects, cleared = split_by_keys(rows, table, key, n_keys)
+    return union_all([cleared, lookup(suspects, sized(table, n_keys), key, "left")])
+
+
 def might_be_among(rows: DataFrame, wanted: DataFrame, key: Sequence[str], n_wanted: int | None = None) -> DataFrame:
     """All the ``rows`` whose ``key`` is on a row of ``wanted``, and a few others. Nulls match each other.
 

@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 from quadrangle.functions.numbers import or_zero
 from quadrangle.functions.text import email_address, normalized
 from quadrangle.model.tables import TABLES
+from quadrangle.operators.bloom import screened_lookup
 from quadrangle.operators.joins import lookup, name_rows, not_null, union_all
 from quadrangle.operators.parallel import map_concurrently
 from quadrangle.plans.intake.deadlines import HELD_LINES
 from quadrangle.sources.folders import matching_paths
-from quadrangle.sources.scratch import materialize
+from quadrangle.sources.scratch import materialize_counted
 from quadrangle.sources.staged import Source, Tables, open_tables
 from quadrangle.sources.versioned import WRITE_ID, VersionedTable
 from quadrangle.sources.warehouse import Change, Warehouse
@@ -132,10 +133,11 @@ def purge_graduated_students(
     # Where an id is both stored and quarantined, the stored row decides.
     verdict = F.max(F.struct(F.isnull("rejection"), graduated.alias("purged")))["purged"]
     students = not_null(contents["student"], "student_id").groupBy("student_id").agg(verdict.alias("purged"))
-    purged, stays = materialize(students.where("purged")), F.col("purged").isNull()
+    purged, n_purged = materialize_counted(students.where("purged"))
+    stays = F.col("purged").isNull()
 
     def remaining(name: str) -> DataFrame:
-        rows = lookup(contents[name], purged, ["student_id"], "left")
+        rows = screened_lookup(contents[name], purged, ["student_id"], n_purged)
         if name == "registration":
             holder = {column: F.when(stays, F.col(column)) for column in _TICKET_HOLDER_COLUMNS}
             return rows.withColumns(holder).drop("purged")
@@ -146,7 +148,7 @@ def purge_graduated_students(
     held_lines = [warehouse.files_of_load(HELD_LINES, name) for name in _CHILDREN]
     for files in filter(VersionedTable.current_writes, held_lines):
         change.record(files, lookup(files.read().drop(WRITE_ID), purged, ["student_id"], "anti"))
-    report = change.record(warehouse.files("purge_report"), _purge_report(before, change, purged))
+    report = change.record(warehouse.files("purge_report"), _purge_report(before, change, purged, n_purged))
     if not report.where(F.col("left_behind") > 0).isEmpty():
         raise RuntimeError("written rows still name purged students, so the purge was not committed")
     change.commit()
@@ -175,14 +177,14 @@ def has_graduated(before_year: int) -> Column:
     return F.coalesce(F.col("year") < before_year, F.lit(False))
 
 
-def _purge_report(before: dict[str, DataFrame], after: Tables, purged: DataFrame) -> DataFrame:
+def _purge_report(before: dict[str, DataFrame], after: Tables, purged: DataFrame, n_purged: int) -> DataFrame:
     was, is_now = F.col("moment") == "before", F.col("moment") == "after"
     is_ticket = F.col("table_name") == "registration"
     mentions = union_all(
         _student_mentions(tables, before).withColumn("moment", F.lit(moment))
         for moment, tables in (("before", before), ("after", after))
     )
-    marked = lookup(mentions, purged, ["student_id"], "left")
+    marked = screened_lookup(mentions, purged, ["student_id"], n_purged)
     return (
         union_all([marked, name_rows(purged.sparkSession, "table_name", before)])
         .groupBy("table_name")

@@ -2,9 +2,11 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from quadrangle import Warehouse, build_session
 from tests.support.messy import messy_tables, revised_tables
+from tests.support.metrics import plan_metrics
 from tests.support.rows import next_snapshot, write_tables
 
 
@@ -96,3 +98,19 @@ def configure(spark):
 def many_partitions(configure):
     """Keep small inputs spread over all shuffle partitions, as large ones would be."""
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+
+
+@pytest.fixture
+def shuffles(configure, monkeypatch) -> list[int]:
+    """The number of rows in every shuffle that a write needs, when more than 20 keys are too many to broadcast."""
+    sizes, write = [], DataFrameWriter.parquet
+
+    def measured(writer, *args, **options) -> None:
+        sizes.extend(plan_metrics(writer._df, "Exchange", "shuffleRecordsWritten"))
+        write(writer, *args, **options)
+
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr("quadrangle.operators.joins.BROADCAST_ROWS", 20)
+    monkeypatch.setattr("quadrangle.plans.loading.full_load.LARGE_PARENT_ROWS", 20)
+    monkeypatch.setattr(DataFrameWriter, "parquet", measured)
+    return sizes

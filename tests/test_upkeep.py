@@ -141,3 +141,16 @@ def test_what_another_process_wrote_is_kept_but_listed_for_expiry(spark, stage,
     assert all(leftovers.intersection(file.parents) for file in naming)
     in_use = warehouse["registration"].inputFiles() + warehouse["student"].inputFiles()
     assert not any(leftovers.intersection(Path(file.removeprefix("file:")).parents) for file in in_use)
+
+
+@pytest.mark.parametrize("n_graduates", [10, 30])
+def test_a_purge_does_not_shuffle_the_tickets_of_guests(spark, stage, target, warehouse, shuffles, n_graduates):
+    folder = stage(
+        student=[student(key, year=2020 if key < n_graduates else 2030) for key in range(40)],
+        registration=[ticket(key, 1, key if key < 40 else None, external_name="Guest") for key in range(1_000)],
+    )
+    report = upkeep.purge_graduated_students(spark, folder, target)
+    assert_rows(report.where("table_name = 'registration'"), [("registration", 1_000, 0, n_graduates, 1_000)])
+    holders = warehouse["registration"].selectExpr("min(student_id)", "count(student_id)", "count(external_name)")
+    assert_rows(holders, [(n_graduates, 40 - n_graduates, 1_000 - n_graduates)])
+    assert max(shuffles) < 200
