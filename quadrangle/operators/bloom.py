@@ -10,7 +10,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
+from quadrangle.operators.bitmaps import id_bitmap, with_membership
 from quadrangle.operators.joins import fits_broadcast, lookup, sized, union_all
 
 BITS_PER_KEY = 16
@@ -34,13 +36,17 @@ def split_exactly(
 ) -> tuple[DataFrame, DataFrame]:
     """The ``rows`` whose ``key`` is on a row of ``wanted``, and the others. Nulls match each other.
 
-    A few keys can be broadcast. Of many only their filter is, and just the rows that pass it are shuffled to meet
-    them. Both tables are then read more than once.
+    A few keys can be broadcast, and so can the bitmap of many ids that lie close together. Otherwise only their filter
+    is, and just the rows that pass it are shuffled to meet them. Both tables are then read more than once.
     """
     n_wanted = wanted.count() if n_wanted is None else n_wanted
     keys = wanted.select(*key)
     if fits_broadcast(n_wanted):
         return lookup(rows, keys, key, "semi"), lookup(rows, keys, key, "anti")
+    is_id = len(key) == 1 and all(isinstance(side.schema[key[0]].dataType, IntegralType) for side in (rows, keys))
+    if is_id and (bitmap := id_bitmap(keys, key[0])) is not None:
+        marked = with_membership(rows, bitmap, key[0], "_wanted")
+        return marked.where("_wanted").drop("_wanted"), marked.where("NOT _wanted").drop("_wanted")
     suspects, cleared = split_by_keys(rows, wanted, key, n_wanted)
     # Spark would move a semi join ahead of the filter, and shuffle every row after all.
     marked = lookup(suspects, sized(keys.distinct().withColumn("_wanted", F.lit(True)), n_wanted), key, "left")

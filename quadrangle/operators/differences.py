@@ -2,10 +2,9 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quadrangle.functions.text import row_digest
 from quadrangle.operators.bloom import only_keys
 from quadrangle.operators.joins import distinct_keys, not_null, sized, union_all
 from quadrangle.sources.scratch import materialize_counted
@@ -15,10 +14,15 @@ CHANGED_COLUMNS = "changed_columns"
 # A digest only has to tell the versions of one key apart, and it is most of what is shuffled.
 _VERSION_BYTES = 16
 
+# Values of these types are never spelled as empty text or with a comma.
+_PLAIN_TYPES = ("int", "bigint", "decimal", "date", "timestamp_ntz")
+
 
 def row_versions(earlier: DataFrame, later: DataFrame, columns: Sequence[str], *kept: str) -> DataFrame:
     """The ``kept`` columns of each different row, with ``n_earlier`` and ``n_later``. Only digests are shuffled."""
-    version = F.substring(row_digest(columns), 1, _VERSION_BYTES).alias("version")
+    shared_types = dict(set(earlier.dtypes) & set(later.dtypes))
+    spelling = F.concat_ws(",", *(_spelled(name, shared_types.get(name, "string")) for name in columns))
+    version = F.unhex(F.substring(F.sha2(spelling, 256), 1, 2 * _VERSION_BYTES)).alias("version")
     both = union_all(
         rows.select(*kept, version, F.lit(is_later).alias("is_later"))
         for rows, is_later in ((earlier, False), (later, True))
@@ -27,6 +31,14 @@ def row_versions(earlier: DataFrame, later: DataFrame, columns: Sequence[str], *
     return both.groupBy(*kept, "version").agg(*counts)
 
 
+def _spelled(name: str, sql_type: str) -> Column:
+    """A value as text that is empty only for null and cannot run into its neighbours. JSON would cost far more."""
+    text = (F.unix_date(name) if sql_type == "date" else F.col(name)).cast("string")
+    if sql_type.partition("(")[0] not in _PLAIN_TYPES:
+        text = F.concat(F.octet_length(text).cast("string"), F.lit(":"), text)
+    return F.coalesce(text, F.lit(""))
+
+
 def edited_rows(earlier: DataFrame, later: DataFrame, key: Sequence[str]) -> DataFrame:
     """The later row of each complete key that has one version on each side, with its ``changed_columns``."""
     values = [name for name in earlier.columns if name not in key]

@@ -45,7 +45,8 @@ def load_tables(staged: Tables, warehouse: Warehouse, names: Collection[str] = T
     def load(spec: TableSpec) -> None:
         own_census = {family: census[spec.name, family] for family in spec.keys}
         judged = judge_rows(staged[spec.name], spec, change, census=own_census, large_parents=large)
-        change.load(spec.name, judged, warehouse.ranges_for(own_census["primary_key"].n_rows), is_snapshot=True)
+        n_ranges = warehouse.ranges_for(own_census["primary_key"].n_rows)
+        change.load(spec.name, judged, n_ranges, keys=staged[spec.name], is_snapshot=True)
 
     parents_first(warehouse.spark, specs, load)
     change.commit()

@@ -3,6 +3,7 @@
 import math
 from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +20,7 @@ MAX_RANGES = 1 << 16
 
 _SPAN_BITS = 20
 _MAX_SPANS = 64
+_SAMPLED_PER_FILE = 1_000
 
 
 def tasks_for(n_rows: float) -> int:
@@ -26,21 +28,43 @@ def tasks_for(n_rows: float) -> int:
 
 
 def in_key_ranges(
-    rows: DataFrame, key: Sequence[str], n_ranges: int, folders: Sequence[str] = (), files_per_range: int = 1
+    rows: DataFrame,
+    key: Sequence[str],
+    n_ranges: int,
+    folders: Sequence[str] = (),
+    files_per_range: int = 1,
+    keys: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``key_range``, and sort each range for a write that is partitioned by ``folders`` and then by range.
 
     A single range needs no shuffle. Copies of one key are told apart by the task they come from, so that
     even they are shared out between ranges. Each file of a range is a stretch of its keys, sorted by its own task.
+
+    Finding the bounds computes all ``rows`` a second time. To spare that, give as ``keys`` a table that is cheap to
+    read and holds about the same ids. It decides only how even the files are.
     """
     if n_ranges <= 1:
         return rows.withColumn(KEY_RANGE, F.lit(0))
-    told_apart = rows.withColumn("_origin", F.spark_partition_id())
-    files = told_apart.repartitionByRange(min(n_ranges, MAX_RANGES) * files_per_range, *key, "_origin").drop("_origin")
+    n_files = min(n_ranges, MAX_RANGES) * files_per_range
+    if keys is None or (files := _cut_at_quantiles(rows, keys, key[0], n_files)) is None:
+        told_apart = rows.withColumn("_origin", F.spark_partition_id())
+        files = told_apart.repartitionByRange(n_files, *key, "_origin").drop("_origin")
     number = F.expr(f"int(spark_partition_id() DIV {files_per_range})")
     return files.withColumn(KEY_RANGE, number).sortWithinPartitions(*folders, KEY_RANGE, *key)
 
 
+def _cut_at_quantiles(rows: DataFrame, keys: DataFrame, column: str, n_files: int) -> DataFrame | None:
+    """``rows`` in stretches of an id that hold equally many ``keys``; None if one id is too frequent for that."""
+    position = F.coalesce(F.col(column).cast("double"), F.lit(-math.inf)).alias("_position")
+    sample = keys.sample(min(n_files * _SAMPLED_PER_FILE / max(keys.count(), 1), 1.0), seed=0).select(position)
+    bounds = sample.approxQuantile("_position", [step / n_files for step in range(n_files + 1)], 0.02 / n_files)
+    if len(set(bounds)) <= n_files:
+        return None
+    cutter = Bucketizer(splits=[-math.inf, *bounds[1:-1], math.inf], inputCol="_position", outputCol="_file")
+    placed = cutter.transform(rows.select("*", position))
+    return placed.repartitionById(n_files, F.col("_file").cast("int")).drop("_position", "_file")
+
+
 def near_ids(wanted: DataFrame, column: str) -> str:
     """A condition that all ``wanted`` ids meet, and by which Parquet skips the other ranges unread.
 

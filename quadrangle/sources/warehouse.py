@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from quadrangle.functions.text import sql_strings
 from quadrangle.model.tables import TABLES
-from quadrangle.operators.bloom import might_be_among, split_exactly
-from quadrangle.operators.joins import lookup, sized, union_all
+from quadrangle.operators.bloom import might_be_among, only_keys, split_exactly
+from quadrangle.operators.joins import fits_broadcast, lookup, union_all
 from quadrangle.sources import catalog
 from quadrangle.sources.folders import folder_bytes, matching_paths, output_folder, remove_if_own, touch
 from quadrangle.sources.key_ranges import KEY_RANGE, ROWS_PER_RANGE, in_key_ranges, near_ids, tasks_for
@@ -139,10 +139,13 @@ class Warehouse:
 
     def find(self, name: str, keys: DataFrame) -> DataFrame:
         """The contents with one of the distinct primary ``keys``, and the ``part`` of each. ``keys`` is read often."""
-        key = TABLES[name].primary_key
-        nearby = self.screened(name, self.offered(name).where(near_ids(keys, key[0])), keys, key)
-        wanted = sized(keys.select(*key).distinct(), keys.count())
-        return lookup(nearby.withColumn(PART, F.expr(_PART)).drop(*_PLACE), wanted, key)
+        key, n_keys = TABLES[name].primary_key, keys.count()
+        nearby = self.offered(name).where(near_ids(keys, key[0]))
+        if fits_broadcast(n_keys):
+            found = lookup(self.screened(name, nearby, keys, key), keys.select(*key).distinct(), key)
+        else:
+            found = only_keys(nearby, keys, key, n_keys)
+        return found.withColumn(PART, F.expr(_PART)).drop(*_PLACE)
 
     def screened(self, name: str, rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
         """Thin out ``rows`` of a large table to about those with a ``wanted`` key, so that no join shuffles all.
@@ -235,15 +238,17 @@ class Warehouse:
         kind: str,
         n_ranges: int | None = None,
         files_per_range: int | None = None,
+        keys: DataFrame | None = None,
         **options: Any,
     ) -> StagedWrite:
         """Write rows by their ``section`` and in ``n_ranges`` key ranges, without committing them.
 
         Rows of unknown number are written as they come, and written again only if they turn out to be many.
         By default a range has so many files that no task sorts more than a bounded number of rows.
+        ``keys`` is as in ``in_key_ranges``.
         """
         files_per_range = files_per_range or tasks_for(self.rows_per_range)
-        arranged = in_key_ranges(rows, TABLES[name].primary_key, n_ranges or 1, ["section"], files_per_range)
+        arranged = in_key_ranges(rows, TABLES[name].primary_key, n_ranges or 1, ["section"], files_per_range, keys)
         written = self.files(name).stage(arranged, kind, _PLACE[1:], **options)
         may_be_many = n_ranges is None and self.is_large(name, [written.write_id])
         if not may_be_many or (n_ranges := self.ranges_for(written.rows.count())) == 1:
@@ -319,9 +324,11 @@ class Change:
         """Whether this change writes to a table."""
         return name in self._staged
 
-    def load(self, name: str, rows: DataFrame, n_ranges: int | None = None, **notes: Any) -> DataFrame:
-        """Give a table new contents and a fresh start."""
-        return self._stage(name, _with_section(rows), REPLACE, n_ranges, {"load": self._token} | notes)
+    def load(
+        self, name: str, rows: DataFrame, n_ranges: int | None = None, *, keys: DataFrame | None = None, **notes: Any
+    ) -> DataFrame:
+        """Give a table new contents and a fresh start. ``keys`` is as in ``in_key_ranges``."""
+        return self._stage(name, _with_section(rows), REPLACE, n_ranges, {"load": self._token} | notes, keys)
 
     def rewrite(
         self, name: str, rows: DataFrame, n_ranges: int | None = None, *, restart_ids: bool = False, **notes: Any
@@ -356,10 +363,9 @@ class Change:
         if spec.identity:
             notes["highest_id"] = max({notes.get("highest_id"), *highest_ids.values()} - {None}, default=None)
 
-        address = [PART, *spec.primary_key]
         touched = warehouse.offered(name).where(_is_in_parts(parts)).withColumn(PART, F.expr(_PART)).drop(*_PLACE)
         n_old = old.count()
-        _, kept = split_exactly(touched, old.select(address).distinct(), address, n_old)
+        kept = _without_rows(touched, old, spec.primary_key, n_old)
         logged = (
             rows.where("rejection IS NULL").select(*spec.columns, F.lit(section).alias("section"))
             for section, rows in ((_WENT, old), (_CAME, new))
@@ -368,7 +374,9 @@ class Change:
         is_large = warehouse.is_large(name, parts)
         n_ranges = warehouse.ranges_for(touched.count() - n_old + new.count()) if is_large else None
         self._continued[name] = parts
-        self._stage(name, rows, PATCH, n_ranges, notes)
+        # An old row moves to the log, whereas a new one is both stored and logged.
+        keys = union_all(some.select(*spec.primary_key) for some in (touched, new, new))
+        self._stage(name, rows, PATCH, n_ranges, notes, keys)
 
     def record(self, files: VersionedTable, rows: DataFrame, **options: Any) -> DataFrame:
         """Replace a report, ledger or copy that has to agree with the tables; see ``VersionedTable.stage``."""
@@ -385,9 +393,17 @@ class Change:
             if name in staged:
                 self.warehouse.refresh_catalog(name)
 
-    def _stage(self, name: str, rows: DataFrame, kind: str, n_ranges: int | None, notes: dict[str, Any]) -> DataFrame:
+    def _stage(
+        self,
+        name: str,
+        rows: DataFrame,
+        kind: str,
+        n_ranges: int | None,
+        notes: dict[str, Any],
+        keys: DataFrame | None = None,
+    ) -> DataFrame:
         self._staged[name] = self.warehouse.stage(
-            name, rows, kind, n_ranges, self.files_per_range, token=self._token, notes=notes
+            name, rows, kind, n_ranges, self.files_per_range, keys, token=self._token, notes=notes
         )
         return self._staged[name].rows.drop(*_PLACE)
 
@@ -401,6 +417,16 @@ def _without_parts(rows: DataFrame, parts: Sequence[str]) -> DataFrame:
     return rows.where(f"NOT {_is_in_parts(parts)}")
 
 
+def _without_rows(rows: DataFrame, old: DataFrame, key: Sequence[str], n_old: int) -> DataFrame:
+    """``rows`` less the ``old`` ones among them. Many are told by their id alone, unless a row that stays shares it."""
+    if len(key) == 1 and not fits_broadcast(n_old):
+        with_old_id, others = split_exactly(rows, old, key, n_old)
+        if with_old_id.count() == n_old:
+            return others
+    address = [PART, *key]
+    return split_exactly(rows, old.select(address).distinct(), address, n_old)[1]
+
+
 def _with_section(rows: DataFrame) -> DataFrame:
     is_rejected = "rejection IS NOT NULL" if "rejection" in rows.columns else "false"
     return rows.selectExpr("*", f"if({is_rejected}, '{_QUARANTINE}', '{_STORED}') AS section")

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from quadrangle import StagedTables, Warehouse
 from quadrangle.plans.editing.deletes import delete_rows
@@ -12,8 +13,8 @@ from quadrangle.plans.editing.updates import update_rows
 from quadrangle.plans.loading.full_load import load_tables
 from quadrangle.plans.loading.incremental import apply_snapshot
 from quadrangle.plans.upkeep.compaction import compact
-from quadrangle.sources.key_ranges import near_ids
-from quadrangle.sources.warehouse import ROWS_PER_RANGE_SETTING
+from quadrangle.sources.key_ranges import in_key_ranges, near_ids
+from quadrangle.sources.warehouse import ROWS_PER_RANGE_SETTING, Change
 from tests.support.compare import assert_rows, rows_of, whole_contents
 from tests.support.metrics import plan_metrics
 from tests.support.rows import parents, ticket
@@ -97,3 +98,32 @@ def test_the_spans_around_wanted_ids_hold_them_all_and_are_few(spark):
     ids = spark.sql(f"SELECT explode(array(NULL, 5L, 9L, {-(2**63)}L, {2**63 - 1}L)) AS id")
     assert ids.where(near_ids(ids, "id")).count() == 5 == spark.range(100).where(near_ids(ids, "id")).count()
     assert near_ids(spark.range(0), "id") == "false" and near_ids(spark.range(0, 1 << 40, 1 << 30), "id") == "true"
+
+
+def test_rows_are_computed_once_if_their_keys_give_the_bounds(spark):
+    keys, computed = spark.range(1_000).selectExpr("nullif(id, 0) AS id"), spark.sparkContext.accumulator(0)
+    rows = keys.withColumn("costly", F.udf(lambda _: computed.add(1), "int")("id"))
+    placed = in_key_ranges(rows, ["id"], 4, keys=keys).collect()
+    assert [row.id for row in placed] == [None, *range(1, 1_000)] and computed.value == 1_000
+    assert all(200 < [row.key_range for row in placed].count(number) < 300 for number in range(4))
+
+
+@pytest.mark.parametrize("frequent", ["7", "NULL"])
+def test_a_frequent_id_among_the_given_keys_is_still_shared_out(spark, frequent):
+    rows = spark.range(0, 4_000, 1, 8).selectExpr(f"if(id % 4 = 0, id, {frequent}) AS id")
+    numbers = [row.key_range for row in in_key_ranges(rows, ["id"], 8, keys=rows).collect()]
+    assert len(numbers) == 4_000 and max(map(numbers.count, range(8))) <= 1_200
+
+
+@pytest.mark.parametrize("quarantined_id", [1, 9])
+def test_a_large_patch_keeps_the_rows_of_other_parts(spark, stage, warehouse, monkeypatch, quarantined_id):
+    monkeypatch.setattr("quadrangle.operators.joins.BROADCAST_ROWS", 0)
+    tickets = [ticket(1, 1, 1), ticket(2, 1, 1), ticket(3, None, 1), ticket(quarantined_id, None, 1)]
+    rows = StagedTables(spark, stage(registration=tickets))["registration"]
+    warehouse.replace("registration", rows.selectExpr("*", "if(event_id IS NULL, 'invalid', NULL) AS rejection"))
+    found = warehouse.find("registration", spark.sql("SELECT explode(array(1, 3)) AS registration_id"))
+    old, change = found.where("rejection IS NULL OR registration_id = 3"), Change(warehouse)
+    change.patch("registration", old, old.limit(0))
+    change.commit()
+    left = warehouse.contents("registration").select("registration_id", "rejection")
+    assert_rows(left, [(2, None), (quarantined_id, "invalid")])

@@ -7,6 +7,7 @@ import pytest
 
 from quadrangle import StagedTables, Warehouse
 from quadrangle.model.tables import TABLES
+from quadrangle.operators.differences import row_versions
 from quadrangle.plans import intake, loading
 from quadrangle.plans.loading.full_load import load_tables
 from quadrangle.sources.staged import NextSnapshot
@@ -188,3 +189,11 @@ def test_the_feed_is_judged_against_the_stored_parents(spark, stage, target):
             ("feedback", 3, 1, "accepted", 7, 7),
         ],
     )
+
+
+def test_versions_tell_apart_all_rows_that_are_spelled_alike(spark):
+    texts = "explode(array(NULL, '', ',', '1', '0:', '1:,', ',0:', 'a,1:a', 'a'))"
+    numbers, days = "explode(array(NULL, 0, 1, 11))", "explode(array(NULL, DATE '1970-01-02', DATE '1970-01-12'))"
+    rows = spark.range(1).selectExpr(f"{texts} AS a", f"{texts} AS b", f"{numbers} AS n", f"{days} AS day")
+    versions = row_versions(rows, rows.withColumn("n", rows["n"].cast("bigint")), rows.columns)
+    assert_rows(versions.groupBy("n_earlier", "n_later").count(), [(1, 1, 9 * 9 * 4 * 3)])
