@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from quadrangle.functions.text import folded_sql, sql_strings
 from quadrangle.model.spec import Field, TableSpec
+from quadrangle.operators.bitmaps import id_bitmap, with_membership
 from quadrangle.operators.joins import distinct_keys, fits_broadcast, lookup, not_null, sized
 from quadrangle.sources.scratch import materialize
 from quadrangle.sources.staged import Tables
@@ -122,15 +123,20 @@ def parent_checks(
 ) -> Callable[[DataFrame], DataFrame]:
     """``with_missing_parents``, prepared once for any parts of ``rows``.
 
-    For the parents named in ``large``, the missing ids are found first from the key column alone. They are usually
-    few, and are then broadcast instead of shuffling whole rows. Without ``large`` the rows are read only once:
-    each parent is counted, and the rows are shuffled to meet a large one.
+    The ids of the parents named in ``large`` are broadcast as a bitmap. If they are too scattered for that, the missing
+    ids are found first from the key column alone. They are usually few, and are then broadcast instead of shuffling
+    whole rows. Without ``large`` the rows are read only once: each parent is counted, and the rows are shuffled to
+    meet a large one.
     """
-    lists, missing = {}, {}
+    bitmaps, lists, missing = {}, {}, {}
     for field in spec.foreign_keys:
         key, flag = field.name, f"_listed_{field.name}"
         ids = not_null(parents[field.parent], key)
         if large is not None and field.parent in large:
+            if (bitmap := id_bitmap(ids, key)) is not None:
+                bitmaps[key, flag] = bitmap
+                missing[f"parent:{key}"] = f"{key} IS NOT NULL AND NOT {flag}"
+                continue
             ids = sized(materialize(distinct_keys(rows, key).join(ids.hint("merge"), key, "anti")))
             missing[f"parent:{key}"] = flag
         else:
@@ -140,6 +146,8 @@ def parent_checks(
 
     def check(some: DataFrame) -> DataFrame:
         flagged = some
+        for (key, flag), bitmap in bitmaps.items():
+            flagged = with_membership(flagged, bitmap, key, flag)
         for key, ids in lists.items():
             flagged = lookup(flagged, ids, [key], "left")
         return flagged.withColumn("missing_parents", names_where(missing)).selectExpr(*some.columns, "missing_parents")

@@ -91,3 +91,19 @@ def test_renumbering_writes_gapless_tables_and_their_id_maps(spark, stage, targe
     assert_rows(loading.renumber_keys(spark, folder, target), [(10, 1, None, None), (30, 2, 2, 1)])
     assert_rows(warehouse["student"].select("student_id", "name"), [(1, "Student 7"), (2, "Student 70")])
     assert_rows(warehouse.files("campus_event_id_map").read().drop("write_id"), [(-4, 1), (2**40, 2)])
+
+
+def test_many_missing_parents_do_not_send_an_events_feedback_to_one_task(spark, stage, warehouse, shuffles):
+    given = [feedback(key, 1 if key < 900 else key, key, 4) for key in range(1, 1_001)]
+    load_tables(StagedTables(spark, stage(**parents(30, 500), feedback=given)), warehouse, ["feedback"])
+    assert_rows(
+        warehouse.offered("feedback").groupBy("reason").count(),
+        [(None, 500), ("parent:student_id", 399), ("parent:event_id, parent:student_id", 101)],
+    )
+    assert max(shuffles) < 200
+
+
+def test_large_parents_with_scattered_ids_load_the_same_rows(spark, messy, monkeypatch):
+    monkeypatch.setattr("quadrangle.plans.loading.full_load.LARGE_PARENT_ROWS", 0)
+    monkeypatch.setattr("quadrangle.operators.bitmaps.MAX_STRETCHES", 0)
+    assert_matches_statement(loading.load_and_rank_events(spark, messy), "load_and_rank_events", messy)
