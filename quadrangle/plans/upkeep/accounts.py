@@ -62,23 +62,26 @@ def merge_duplicate_students(spark: SparkSession, source: Source, target: str |
     contents, before = _snapshot(warehouse, open_tables(spark, source))
     change = Change(warehouse)
     retired = change.record(warehouse.files("retired_students"), _retired_accounts(before["student"]))
+    n_retired = retired.count()
+
+    def with_heir(rows: DataFrame) -> DataFrame:
+        return screened_lookup(rows, retired, ["student_id"], n_retired)
 
     def with_kept_id(rows: DataFrame) -> DataFrame:
-        rows = lookup(rows, retired, ["student_id"], "left")
-        return rows.withColumn("kept_student_id", F.coalesce("kept_student_id", "student_id"))
+        return with_heir(rows).withColumn("kept_student_id", F.coalesce("kept_student_id", "student_id"))
 
     def merged(name: str) -> DataFrame:
         if name == "student":
-            return contents[name].join(retired, "student_id", "anti")
+            return with_heir(contents[name]).where("kept_student_id IS NULL").drop("kept_student_id")
         return with_kept_id(contents[name]).withColumn("student_id", F.col("kept_student_id")).drop("kept_student_id")
 
     paired = {name: with_kept_id(before[name]) for name in ("feedback", "event_volunteer")}
-    change.record(warehouse.files("merge_collisions"), _collisions(paired, retired))
+    change.record(warehouse.files("merge_collisions"), _collisions(paired, retired, n_retired))
     map_concurrently(spark, lambda name: _rewrite(change, name, contents[name], merged(name)), contents)
     change.commit()
 
     counts = [F.count_if(F.col("table_name") == name).alias(rows) for name, rows in _CHILDREN.items()]
-    mentions = lookup(_student_mentions(before, _CHILDREN), retired, ["student_id"], "semi")
+    mentions = _naming(_student_mentions(before, _CHILDREN), retired, "student_id", n_retired)
     return retired.join(mentions.groupBy("student_id").agg(*counts), "student_id", "left").select(
         "student_id", "kept_student_id", *map(or_zero, _CHILDREN.values())
     )
@@ -96,7 +99,13 @@ def _retired_accounts(students: DataFrame) -> DataFrame:
     return matched.where(F.col("student_id") != F.col("kept_student_id"))
 
 
-def _collisions(paired: dict[str, DataFrame], retired: DataFrame) -> DataFrame:
+def _naming(rows: DataFrame, retired: DataFrame, column: str, n_retired: int) -> DataFrame:
+    """The rows whose id in ``column`` is one that ``retired`` has there."""
+    ids = retired.select(column, F.lit(True).alias("is_named")).distinct()
+    return screened_lookup(rows, ids, [column], n_retired).where("is_named").drop("is_named")
+
+
+def _collisions(paired: dict[str, DataFrame], retired: DataFrame, n_retired: int) -> DataFrame:
     """The pairs of event and kept student that rows of different accounts now share."""
     rows = union_all(
         not_null(table, "event_id").select(
@@ -105,7 +114,7 @@ def _collisions(paired: dict[str, DataFrame], retired: DataFrame) -> DataFrame:
         for name, table in paired.items()
     )
     return (
-        lookup(rows, retired.select("kept_student_id").distinct(), ["kept_student_id"], "semi")
+        _naming(rows, retired, "kept_student_id", n_retired)
         .groupBy("table_name", "event_id", "kept_student_id")
         .agg(F.count("*").alias("n_rows"), (F.min("student_id") < F.max("student_id")).alias("mixed"))
         .where("mixed")

@@ -13,6 +13,7 @@ from quadrangle import StagedTables
 from quadrangle.plans import intake, upkeep
 from tests.support.compare import assert_rows, rows_of, whole_contents
 from tests.support.faults import Stopped, stopping_at
+from tests.support.metrics import plan_metrics
 from tests.support.rows import NOON, feedback, line, parents, student, ticket
 
 
@@ -154,3 +155,16 @@ def test_a_purge_does_not_shuffle_the_tickets_of_guests(spark, stage, target, wa
     holders = warehouse["registration"].selectExpr("min(student_id)", "count(student_id)", "count(external_name)")
     assert_rows(holders, [(n_graduates, 40 - n_graduates, 1_000 - n_graduates)])
     assert max(shuffles) < 200
+
+
+@pytest.mark.parametrize("n_retired", [10, 30])
+def test_a_merge_does_not_shuffle_the_tickets_of_guests(spark, stage, target, warehouse, shuffles, n_retired):
+    folder = stage(
+        student=[student(0 if key <= n_retired else key) | {"student_id": key} for key in range(40)],
+        registration=[ticket(key, 1, key if key < 40 else None) for key in range(1_000)],
+    )
+    report = upkeep.merge_duplicate_students(spark, folder, target)
+    assert max(shuffles + plan_metrics(report, "Exchange", "shuffleRecordsWritten")) < 200
+    assert_rows(report, [(key, 0, 1, 0, 0, 0) for key in range(1, n_retired + 1)])
+    holders = warehouse["registration"].selectExpr("count_if(student_id = 0)", "count(student_id)", "count(*)")
+    assert_rows(holders, [(n_retired + 1, 40, 1_000)])
