@@ -82,10 +82,15 @@ _PROFILE_EVENTS = f"""
     FROM {{campus_event}}
 """
 
-# In effect students are left-joined to tickets, events and feedback. Spark cannot split a hot
-# key on the right of a left join, though, so the two one-to-many steps are each written as an
-# inner join, which it can split on both sides, plus the rows that found no partner.
-# `tickets` keeps its columns' names and order, which lets both of its readers share one shuffle.
+MAX_LISTED_RATINGS = 200
+"""The most ratings of one student that travel as a list."""
+
+# In effect students are left-joined to tickets, events and feedback. Students bring their ratings along as a list,
+# so that one shuffle of the tickets serves both. Only the tickets of the few with too many ratings for a list are
+# shuffled again to meet them. Spark cannot split a hot key on the right of a left join, so the one-to-many steps
+# are each written as an inner join, which it can split on both sides, plus the rows that found no partner.
+# Null-safe equality gives those joins shuffles of their own, which splitting needs.
+# `tickets` keeps its columns' names and order, which lets all of its readers share one shuffle.
 STUDENT_PROFILE = f"""
     WITH events AS ({_PROFILE_EVENTS}),
     tickets AS (
@@ -97,23 +102,46 @@ STUDENT_PROFILE = f"""
     ratings AS (
         SELECT * FROM {{feedback}} WHERE student_id IS NOT NULL AND event_id IS NOT NULL
     ),
-    activity AS (
-        SELECT t.*, f.feedback_id, f.rating AS feedback_rating, f.comment AS feedback_comment
-        FROM tickets t
-        JOIN ratings f ON f.student_id = t.student_id AND f.event_id <=> t.event_id
-        UNION ALL
-        SELECT t.*, NULL, NULL, NULL
-        FROM tickets t
-        ANTI JOIN (SELECT DISTINCT student_id, event_id FROM ratings) f
-            ON f.student_id = t.student_id AND f.event_id <=> t.event_id
-    ),
     students AS (
         SELECT student_id, name AS student_name, email AS student_email, major, year
         FROM {{student}}
+    ),
+    prolific AS (SELECT student_id FROM ratings GROUP BY student_id HAVING count(*) > {MAX_LISTED_RATINGS}),
+    listed AS (SELECT /*+ BROADCAST(p) */ * FROM ratings ANTI JOIN prolific p USING (student_id)),
+    unlisted AS (SELECT /*+ BROADCAST(p) */ * FROM ratings SEMI JOIN prolific p USING (student_id)),
+    lists AS (
+        SELECT student_id, collect_list(struct(event_id, feedback_id, rating, comment)) AS given
+        FROM (SELECT * FROM listed DISTRIBUTE BY student_id)
+        GROUP BY student_id
+    ),
+    ordinary AS (
+        SELECT s.*, l.given
+        FROM lists l
+        RIGHT JOIN (SELECT /*+ BROADCAST(p) */ * FROM students ANTI JOIN prolific p USING (student_id)) s
+            ON s.student_id = l.student_id
+    ),
+    of_ordinary AS (
+        SELECT s.* EXCEPT (given), t.* EXCEPT (student_id),
+               f.feedback_id, f.rating AS feedback_rating, f.comment AS feedback_comment
+        FROM ordinary s
+        JOIN tickets t ON t.student_id <=> s.student_id
+        LATERAL VIEW OUTER inline(filter(s.given, one -> one.event_id = t.event_id)) f
+    ),
+    of_prolific AS (
+        SELECT s.*, t.* EXCEPT (student_id)
+        FROM (SELECT /*+ BROADCAST(p) */ * FROM students SEMI JOIN prolific p USING (student_id)) s
+        JOIN tickets t ON t.student_id <=> s.student_id
     )
-    SELECT s.*, a.* EXCEPT (student_id)
-    FROM students s
-    JOIN activity a ON a.student_id = s.student_id
+    SELECT * FROM of_ordinary
+    UNION ALL
+    SELECT t.*, f.feedback_id, f.rating, f.comment
+    FROM of_prolific t
+    JOIN unlisted f ON f.student_id <=> t.student_id AND f.event_id <=> t.event_id
+    UNION ALL
+    SELECT t.*, NULL, NULL, NULL
+    FROM of_prolific t
+    ANTI JOIN (SELECT DISTINCT student_id, event_id FROM unlisted) f
+        ON f.student_id <=> t.student_id AND f.event_id <=> t.event_id
     UNION ALL
     SELECT s.*, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL
     FROM students s

@@ -10,6 +10,7 @@ from quadrangle.plans.facts import count_tickets
 from quadrangle.plans.reports.computed import with_duration, with_total_registrations
 from quadrangle.plans.tickets.listings import filter_by_event, tickets_of_event
 from tests.support.compare import assert_rows
+from tests.support.metrics import plan_metrics
 from tests.support.rows import event, feedback, parents, ticket
 
 
@@ -110,3 +111,18 @@ def test_a_job_accepts_plain_dataframes(spark):
         "registration": spark.range(5).select((F.col("id") % 2).alias("event_id")),
     }
     assert_rows(reports.event_ticket_totals(spark, tables), [(0, 3), (1, 2), (2, 0)])
+
+
+def test_the_profile_shuffles_tickets_only_by_event_and_by_student(spark, stage, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    tickets = [ticket(key, key % 251 + 1, key % 20 + 1) for key in range(3_000)]
+    pairs = [(event_id, 1) for event_id in (1, *range(1, 221), 251)] + [(2, 2), (2, 2), (3, 3), (251, 11)]
+    given = [feedback(key, *pair, 4) for key, pair in enumerate(pairs)]
+    profile = reports.student_profile(spark, stage(**parents(250, 21), registration=tickets, feedback=given))
+    assert sum(n >= len(tickets) for n in plan_metrics(profile, "Exchange", "shuffleRecordsWritten")) == 2
+
+    expected = [(21, None, None)]
+    for row in tickets:
+        own = [key for key, pair in enumerate(pairs) if pair == (row["event_id"], row["student_id"]) and pair[0] <= 250]
+        expected += [(row["student_id"], row["registration_id"], key) for key in own or [None]]
+    assert_rows(profile.select("student_id", "registration_id", "feedback_id"), expected)
