@@ -107,3 +107,16 @@ def test_large_parents_with_scattered_ids_load_the_same_rows(spark, messy, monke
     monkeypatch.setattr("quadrangle.plans.loading.full_load.LARGE_PARENT_ROWS", 0)
     monkeypatch.setattr("quadrangle.operators.bitmaps.MAX_STRETCHES", 0)
     assert_matches_statement(loading.load_and_rank_events(spark, messy), "load_and_rank_events", messy)
+
+
+@pytest.fixture
+def many_orphans(stage) -> str:
+    """Tickets of which most are guests' and for one event, 50 lack their event and 50 their student."""
+    orphans = [ticket(key, key, 1) for key in range(900, 950)] + [ticket(key, 1, key) for key in range(950, 1_000)]
+    return stage(**parents(30, 30), registration=[ticket(key, 1, None) for key in range(900)] + orphans)
+
+
+def test_a_full_load_counts_many_orphans_without_shuffling_the_tickets(spark, many_orphans, shuffles):
+    summary = loading.load_dataset(spark, many_orphans)
+    assert_rows(summary.where("table_name = 'registration'"), [("registration", 1_000, 900, 0, 100, 0)])
+    assert max(shuffles) < 200
