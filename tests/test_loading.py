@@ -120,3 +120,9 @@ def test_a_full_load_counts_many_orphans_without_shuffling_the_tickets(spark, ma
     summary = loading.load_dataset(spark, many_orphans)
     assert_rows(summary.where("table_name = 'registration'"), [("registration", 1_000, 900, 0, 100, 0)])
     assert max(shuffles) < 200
+
+
+def test_many_root_causes_are_found_without_shuffling_the_tickets(spark, many_orphans, shuffles):
+    causes = loading.rejection_root_causes(spark, many_orphans)
+    assert_rows(causes, [("campus_event" if key < 950 else "student", key, "absent", 1) for key in range(900, 1_000)])
+    assert max(shuffles) < 200
