@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from quadrangle.model.spec import TableSpec
 from quadrangle.operators import rules
-from quadrangle.operators.bloom import might_be_among
+from quadrangle.operators.bloom import might_be_among, split_by_keys
 from quadrangle.operators.duplicates import KeyCensus, flag_repeats, repeated_keys
 from quadrangle.operators.joins import lookup, sized, union_all
 from quadrangle.operators.parallel import map_concurrently
@@ -114,7 +114,8 @@ def _split_off_rivals(
 ) -> tuple[DataFrame | None, DataFrame | None, dict[str, int]]:
     """The rows that share no key, those that may and so have to be sorted, and each repeated key's largest group.
 
-    Repeats are found from the key columns alone. A side without rows is None.
+    Repeats are found from the key columns alone, and the rows are split where they are scanned.
+    A side without rows is None.
     """
     if census and census["primary_key"].n_rows <= SORTED_WHOLE_ROWS:
         largest_groups = {family: own.largest_group for family, own in census.items() if own.largest_group > 1}
@@ -124,14 +125,16 @@ def _split_off_rivals(
         key = list(_compared(spec, family))
         if census and census[family].n_rows <= BROADCAST_KEYS:
             repeats, largest = F.broadcast(repeated_keys(rows, key)), census[family].largest_group
+            suspects, cleared = (lookup(alone, repeats, key, how) for how in ("semi", "anti"))
         else:
-            # Once they are written and counted, they are broadcast if they are few.
             repeats, measured = materialize_measured(repeated_keys(rows, key), largest=F.max("n_rows"), n=F.count("*"))
-            repeats, largest = sized(repeats, measured["n"]), measured["largest"]
-        if largest:
-            largest_groups[family] = largest
-            rivals.append(lookup(alone, repeats, key, "semi"))
-            alone = lookup(alone, repeats, key, "anti")
+            if not (largest := measured["largest"]):
+                continue
+            # A row that passes the filter by chance meets no rival in the sort, so no exact join is needed.
+            suspects, cleared = split_by_keys(alone, repeats, key, measured["n"])
+        largest_groups[family] = largest
+        rivals.append(suspects)
+        alone = cleared
     return alone, union_all(rivals) if rivals else None, largest_groups
 
 

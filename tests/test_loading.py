@@ -7,6 +7,7 @@ from quadrangle.model.tables import TABLES, with_ancestors
 from quadrangle.plans import loading, reports
 from quadrangle.plans.integrity.audit import audit
 from quadrangle.plans.loading.full_load import load_tables
+from quadrangle.plans.loading.judging import judge_rows
 from tests.support.compare import assert_matches_statement, assert_rows
 from tests.support.faults import Stopped, stopping_at
 from tests.support.rows import category, event, feedback, parents, student, ticket
@@ -126,3 +127,24 @@ def test_many_root_causes_are_found_without_shuffling_the_tickets(spark, many_or
     causes = loading.rejection_root_causes(spark, many_orphans)
     assert_rows(causes, [("campus_event" if key < 950 else "student", key, "absent", 1) for key in range(900, 1_000)])
     assert max(shuffles) < 200
+
+
+def test_many_repeated_keys_shuffle_only_the_rows_that_hold_them(spark, stage, warehouse, shuffles):
+    given = [feedback(key, key % 900 // 30 + 1, key % 30 + 1, 4) for key in range(950)]
+    staged = StagedTables(spark, stage(**parents(30, 30), feedback=given))
+    judged = judge_rows(staged["feedback"], TABLES["feedback"], staged)
+    # Finding the repeats has shuffled their key columns.
+    shuffles.clear()
+    warehouse.replace("feedback", judged)
+    assert_rows(warehouse["feedback"].select("feedback_id"), [(key,) for key in range(900)])
+    assert_rows(warehouse.quarantine("feedback").groupBy("rejection").count(), [("duplicate", 50)])
+    assert max(shuffles) < 200
+
+
+def test_rows_wrongly_suspected_of_repeating_a_key_keep_their_fate(spark, messy, monkeypatch):
+    monkeypatch.setattr("quadrangle.plans.loading.judging.SORTED_WHOLE_ROWS", 0)
+    monkeypatch.setattr("quadrangle.plans.loading.judging.BROADCAST_KEYS", 0)
+    # With one block and the same bits for all keys, every row passes the filter.
+    monkeypatch.setattr("quadrangle.operators.bloom.MAX_BYTES", 1)
+    monkeypatch.setattr("quadrangle.operators.bloom._BITS", ["1L"])
+    assert_matches_statement(loading.load_dataset(spark, messy), "load_dataset", messy)
