@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from quadrangle.functions.text import folded_sql, sql_strings
 from quadrangle.model.spec import Field, TableSpec
 from quadrangle.operators.bitmaps import id_bitmap, with_membership
+from quadrangle.operators.bloom import screened_lookup
 from quadrangle.operators.joins import distinct_keys, fits_broadcast, lookup, not_null, sized
-from quadrangle.sources.scratch import materialize
+from quadrangle.sources.scratch import materialize_counted
 from quadrangle.sources.staged import Tables
 
 Breaches = dict[str, str]
@@ -123,12 +124,13 @@ def parent_checks(
 ) -> Callable[[DataFrame], DataFrame]:
     """``with_missing_parents``, prepared once for any parts of ``rows``.
 
-    The ids of the parents named in ``large`` are broadcast as a bitmap. If they are too scattered for that, the missing
-    ids are found first from the key column alone. They are usually few, and are then broadcast instead of shuffling
-    whole rows. Without ``large`` the rows are read only once: each parent is counted, and the rows are shuffled to
-    meet a large one.
+    The ids of the parents named in ``large`` are broadcast as a bitmap, and those of the others as they are, so the
+    children of a popular parent gather in no task. If the ids are too scattered for a bitmap, the missing ones are
+    found first from the key column alone. A few are broadcast; to meet many, only rows that may name one are shuffled.
+    Without ``large`` the rows are read only once: each parent is counted, and the rows are shuffled to meet a
+    large one.
     """
-    bitmaps, lists, missing = {}, {}, {}
+    bitmaps, absent, lists, missing = {}, {}, {}, {}
     for field in spec.foreign_keys:
         key, flag = field.name, f"_listed_{field.name}"
         ids = not_null(parents[field.parent], key)
@@ -137,19 +139,22 @@ def parent_checks(
                 bitmaps[key, flag] = bitmap
                 missing[f"parent:{key}"] = f"{key} IS NOT NULL AND NOT {flag}"
                 continue
-            ids = sized(materialize(distinct_keys(rows, key).join(ids.hint("merge"), key, "anti")))
+            ids, n_ids = materialize_counted(distinct_keys(rows, key).join(ids.hint("merge"), key, "anti"))
+            absent[key] = ids.selectExpr(key, f"true AS {flag}"), n_ids
             missing[f"parent:{key}"] = flag
         else:
-            ids = sized(ids) if large is None else ids
+            lists[key] = (sized(ids) if large is None else F.broadcast(ids)).selectExpr(key, f"true AS {flag}")
             missing[f"parent:{key}"] = f"{key} IS NOT NULL AND {flag} IS NULL"
-        lists[key] = ids.selectExpr(key, f"true AS {flag}")
 
     def check(some: DataFrame) -> DataFrame:
         flagged = some
         for (key, flag), bitmap in bitmaps.items():
             flagged = with_membership(flagged, bitmap, key, flag)
         for key, ids in lists.items():
-            flagged = lookup(flagged, ids, [key], "left")
+            # A broadcast needs no splitting, and takes less memory under plain equality.
+            flagged = lookup(flagged, ids, [key], "left") if large is None else flagged.join(ids, key, "left")
+        for key, (ids, n_ids) in absent.items():
+            flagged = screened_lookup(flagged, ids, [key], n_ids)
         return flagged.withColumn("missing_parents", names_where(missing)).selectExpr(*some.columns, "missing_parents")
 
     return check

@@ -27,9 +27,8 @@ def load_tables(staged: Tables, warehouse: Warehouse, names: Collection[str] = T
     Children are checked against the parents as loaded, so rejections cascade. Any other tables that the
     warehouse holds are loaded too, or they could lose their parents. All tables switch in one commit.
 
-    A census of the keys comes first. With it, judging shuffles whole rows only if they may repeat a key, or if
-    very many ids of a large parent are missing. A table of more than one key range is then shuffled once, into
-    its ranges.
+    A census of the keys comes first. With it, judging shuffles whole rows only if they may repeat a key or may lack
+    a parent. A table of more than one key range is then shuffled once, into its ranges.
     """
     specs = with_ancestors([*names, *(name for name in TABLES if name not in names and name in warehouse)])
     census = take_census(

@@ -148,3 +148,19 @@ def test_rows_wrongly_suspected_of_repeating_a_key_keep_their_fate(spark, messy,
     monkeypatch.setattr("quadrangle.operators.bloom.MAX_BYTES", 1)
     monkeypatch.setattr("quadrangle.operators.bloom._BITS", ["1L"])
     assert_matches_statement(loading.load_dataset(spark, messy), "load_dataset", messy)
+
+
+@pytest.mark.parametrize(
+    "limits",
+    [
+        {"plans.loading.full_load.LARGE_PARENT_ROWS": 30, "operators.joins.BROADCAST_ROWS": 30},
+        {"operators.bitmaps.MAX_STRETCHES": 0},
+    ],
+    ids=["small_parents", "scattered_parents"],
+)
+def test_parents_without_a_bitmap_cause_no_shuffle_of_all_tickets(spark, many_orphans, shuffles, monkeypatch, limits):
+    for name, limit in limits.items():
+        monkeypatch.setattr(f"quadrangle.{name}", limit)
+    causes = loading.rejection_root_causes(spark, many_orphans)
+    assert_rows(causes, [("campus_event" if key < 950 else "student", key, "absent", 1) for key in range(900, 1_000)])
+    assert max(shuffles, default=0) < 200
